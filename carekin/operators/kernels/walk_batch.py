@@ -1,0 +1,69 @@
+"""A task's share of many separate walks, over a copy of a graph of checked size."""
+
+import numpy as np
+import pyarrow as pa
+
+from carekin.operators.kernels.overlap import largest, nine_digits
+
+WALK_SCHEMA = "person_id BIGINT, neighbour_id BIGINT, score DOUBLE"
+_WALKS_AT_ONCE = 32
+_ENTRIES_PER_SLICE = 2048
+
+
+class _SparseMatrix:
+    """Rows of equal length are stacked, so that a product is a few batched dense products."""
+
+    def __init__(self, rows, columns, values, height):
+        self.height, self.slices = height, []
+        lengths = np.bincount(rows, minlength=height)[rows]
+        order = np.lexsort((columns, rows, lengths))
+        for length, first, count in zip(*np.unique(lengths[order], True, return_counts=True)):
+            stack = order[first : first + count].reshape(-1, length)
+            step = max(_ENTRIES_PER_SLICE // length, 1)
+            for part in np.split(stack, range(step, len(stack), step)):
+                self.slices.append((rows[part[:, 0]], columns[part], values[part][:, None, :]))
+
+    def __matmul__(self, dense):
+        product = np.zeros((self.height, dense.shape[1]))
+        for rows, columns, values in self.slices:
+            product[rows] = (values @ dense.take(columns, axis=0))[:, 0]
+        return product
+
+
+def nearest_by_walk(starts, graph, steps, restart, k):
+    """The ``k`` other candidates with the highest positive score in each start's own walk.
+
+    ``graph`` holds adjacency lists ``(is_patient, is_candidate, vertex, features, edges)``. A
+    patient's links lead both ways, a concept's one way.
+    """
+    graph = graph.sort_by([("is_patient", "descending"), ("vertex", "ascending")])
+    vertex, patients = graph["vertex"].to_numpy(), int(graph["is_patient"].to_numpy().sum())
+    lists = graph["features"].combine_chunks()
+    _, places = np.unique(np.r_[vertex[patients:], lists.flatten().to_numpy()], return_inverse=True)
+    owners, dst = np.split(np.r_[np.arange(patients), patients + places], [len(vertex)])
+    src = np.repeat(owners, lists.value_lengths().to_numpy())
+    edges = graph["edges"].combine_chunks().flatten().to_numpy()
+    back = src < patients
+    src, dst, edges = np.r_[src, dst[back]], np.r_[dst, src[back]], np.r_[edges, edges[back]]
+
+    size = max(src.max(), dst.max()) + 1
+    weights = (1 - restart) * edges / np.bincount(src, edges)[src]
+    transitions = _SparseMatrix(dst, src, weights, size)
+    candidates = np.flatnonzero(graph["is_candidate"].to_numpy())
+    origins = np.flatnonzero(np.isin(vertex[:patients], starts["person_id"].to_numpy()))
+
+    found = [(vertex[:0], vertex[:0], np.empty(0))]
+    for first in range(0, len(origins) if len(candidates) else 0, _WALKS_AT_ONCE):
+        batch = origins[first : first + _WALKS_AT_ONCE]
+        home = batch, np.arange(len(batch))
+        scores = np.zeros((size, len(batch)))
+        scores[home] = 1
+        for _ in range(steps):
+            scores = transitions @ scores
+            scores[home] += restart
+        scores[home] = 0
+        scores = np.ascontiguousarray(scores[candidates].T)
+        row, column = largest(nine_digits(scores), k)
+        found.append((vertex[batch[row]], vertex[candidates[column]], scores[row, column]))
+    columns = map(np.concatenate, zip(*found))
+    return pa.table(dict(zip(("person_id", "neighbour_id", "score"), columns)))
