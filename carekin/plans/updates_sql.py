@@ -1,0 +1,15 @@
+"""The result of a first neighbour refresh in ``updates``, stated in DuckDB SQL."""
+
+from carekin.plans.cohort_sql import FELLOWS
+from carekin.plans.inputs_sql import features, neighbours, statement
+
+COHORT_NEIGHBOURS_REFRESH = statement(
+    *FELLOWS,
+    features("earlier", 2023, "start_date < '2024-01-01'"),
+    neighbours("former", "members", "members", "earlier"),
+    """SELECT person_id, neighbour_id, o.rank AS old_rank, n.rank AS new_rank, n.score AS new_score,
+              CASE WHEN o.rank IS NULL THEN 'entered' WHEN n.rank IS NULL THEN 'left'
+                   WHEN o.rank = n.rank THEN 'kept' ELSE 'moved' END AS status
+       FROM former o FULL JOIN fellows n USING (metric, person_id, neighbour_id)
+       WHERE metric = 'Jaccard'""",
+)
