@@ -1,0 +1,78 @@
+"""What the streaming jobs share: file streams in, and exactly-once updates of a table out.
+
+A job's ``output`` folder holds both its result and its progress, so starting the job again on the
+same folder resumes it. No job sets a watermark: a clinical record counts however late it comes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carekin.operators.joins import union_all
+from carekin.operators.patients import DOMAINS, as_records
+from carekin.sources.keyed_table import KeyedTable
+from carekin.sources.outputs import Output, Version
+from carekin.sources.schemas import schema_of
+from carekin.sources.scratch import materialize
+
+
+def read_arrivals(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream with ``table``'s declared schema."""
+    reader = spark.readStream.schema(schema_of(table))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def clinical_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """The streams of the three clinical tables, given by table name, as one stream of records."""
+    return union_all(as_records(streams[domain.table], domain) for domain in DOMAINS)
+
+
+def publish_batches(
+    changes: DataFrame,
+    output: Output,
+    write: Callable[[DataFrame, Version], None],
+    interval: str | None,
+) -> None:
+    """Let ``write`` fill one version of ``output`` for each batch of ``changes``, exactly once.
+
+    This works off what has arrived and returns; with an ``interval`` such as '1 minute' it goes on.
+    After a stop Spark repeats the batch that it hadn't recorded as done. Each version carries its
+    batch's number, so a repeat of one that was published is recognized and passed over.
+    """
+
+    def publish(batch: DataFrame, number: int) -> None:
+        # Storing the batch runs the stream's stateful steps exactly once, for a repeat too. Reading
+        # it back in the job's own session gives the rest adaptive execution, which streams lack.
+        stored = materialize(batch, output.spark)
+        latest, label = next(output.history(), None), f"batch{number}"
+        if latest is None or latest.label != label:
+            with output.publish(label) as version:
+                write(stored, version)
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = changes.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{output.folder}/progress").start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def upsert_batches(
+    changes: DataFrame,
+    table: KeyedTable,
+    to_rows: Callable[[DataFrame], DataFrame],
+    interval: str | None,
+) -> None:
+    """Merge ``to_rows(batch)`` into ``table`` for each batch of ``changes``, exactly once."""
+
+    def write(batch: DataFrame, version: Version) -> None:
+        table.write_changes(version, to_rows(batch))
+
+    publish_batches(changes, table.output, write, interval)
