@@ -6,14 +6,17 @@ import math
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carekin.operators.features import feature_rows
 from carekin.operators.joins import lookup_join
 
+_BALLAST_VALUE = 1e9
 
-def fit(vectors: DataFrame, features: int, penalty: float, max_steps: int = 200) -> tuple[np.ndarray, float]:
+
+def fit(vectors: DataFrame, features: int, penalty: float) -> tuple[np.ndarray, float]:
     """Weights and intercept that minimize mean log loss plus ``penalty`` times the squared weights.
 
     ``vectors`` has ``vector`` and ``dead``. With one class only the intercept is infinite, so that
@@ -22,15 +25,21 @@ def fit(vectors: DataFrame, features: int, penalty: float, max_steps: int = 200)
     patients, dead = vectors.selectExpr("count(*)", "count_if(dead = 1)").first()
     if dead in (0, patients):
         return np.zeros(features), math.nan if not patients else math.inf if dead else -math.inf
-    learner = LogisticRegression(
-        featuresCol="vector",
-        labelCol="dead",
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=max_steps,
-        tol=1e-8,
+
+    # MLlib always searches with features divided by their standard deviation. That blows up the
+    # penalty on rare features, and the search takes hundreds of passes. One extra row of huge values
+    # and vanishing weight adds the penalty's curvature to every variance, which brings it down to
+    # about fifteen, while it moves the gradient by less than a billionth.
+    death_rate = dead / patients
+    added_variance = 2 * penalty / (death_rate * (1 - death_rate))
+    ballast = vectors.sparkSession.range(0, 1, 1, 1).select(
+        array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), features)),
+        F.lit(0),
+        F.lit(patients * added_variance / _BALLAST_VALUE**2),
     )
-    model = learner.fit(vectors)
+    rows = vectors.selectExpr("vector AS features", "dead AS label", "1D AS weight").union(ballast)
+    learner = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-5)
+    model = learner.fit(rows)
     return model.coefficients.toArray(), model.intercept
 
 

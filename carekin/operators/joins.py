@@ -12,6 +12,7 @@ from carekin.sources.scratch import materialize
 
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 20_000
+STREAM_SALTS = 32
 TILE_ROWS = 10_000
 
 
@@ -60,6 +61,11 @@ def lookup_join(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    if facts.isStreaming:
+        # A stream's hot keys can't be counted ahead, so all keys are salted.
+        salted = facts.withColumn("salt", F.expr(f"pmod(hash(*), {STREAM_SALTS})"))
+        copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
+        return salted.join(copies, [*keys, "salt"], how).drop("salt")
     return salted_join(facts, lookup, hot_keys(facts, keys), how)
 
 

@@ -5,7 +5,15 @@ The modules travel inside the task, so executors need NumPy and Arrow but not th
 
 from pyspark import cloudpickle
 
-from carekin.operators.kernels import bootstrap, labels, minhash, overlap, products, walk_batch
+from carekin.operators.kernels import (
+    bootstrap,
+    labels,
+    minhash,
+    overlap,
+    products,
+    selection,
+    walk_batch,
+)
 
-for _module in (bootstrap, labels, minhash, overlap, products, walk_batch):
+for _module in (bootstrap, labels, minhash, overlap, products, selection, walk_batch):
     cloudpickle.register_pickle_by_value(_module)

@@ -2,6 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from carekin.operators.kernels.selection import largest, nine_digits
 
 MATCH_SCHEMA = (
     "measure_no INT, person_id BIGINT, neighbour_id BIGINT, "
@@ -18,19 +21,18 @@ _MATCH_TYPES = {
 # Queries are taken in chunks whose overlap counters stay in the processor's cache.
 _COUNTERS_PER_CHUNK = 1 << 19
 # A feature held by more than this share of the block is cheaper as a column than as a list.
-_DENSE_SHARE = 1 / 16
-_MAX_DENSE_FEATURES = 128
+_DENSE_SHARE = 1 / 10
+_MAX_DENSE_FEATURES = 64
 
 
 class _Sets:
-    """A table of ``(person_id, features[, weights])`` as flat arrays, in order of id."""
+    """A table of ``(person_id, features[, weights])`` as flat arrays."""
 
     def __init__(self, table):
-        table = table.sort_by("person_id")
         lists = table["features"].combine_chunks()
         self.ids = table["person_id"].to_numpy()
-        self.features = lists.flatten().to_numpy()
-        self.rows = np.repeat(np.arange(len(self.ids)), lists.value_lengths().to_numpy())
+        self.features = lists.flatten()
+        self.rows = np.repeat(np.arange(len(self.ids), dtype=np.int32), lists.value_lengths())
         self.weighted = "weights" in table.column_names
         if self.weighted:
             self.weights = table["weights"].combine_chunks().flatten().to_numpy()
@@ -43,12 +45,13 @@ def best_matches(query_table, candidate_table, measures, k):
     """Per measure and query, the ``k`` best candidates that share a feature with it."""
     found = [[np.empty(0, dtype) for dtype in _MATCH_TYPES.values()]]
     if query_table.num_rows and candidate_table.num_rows:
-        queries, candidates = _Sets(query_table), _Sets(candidate_table)
-        for first, shared in _overlaps(queries, candidates):
-            ids, sizes = (a[first : first + len(shared)] for a in (queries.ids, queries.sizes))
+        by_length = np.argsort(query_table["features"].combine_chunks().value_lengths())
+        queries = _Sets(query_table.take(by_length))
+        candidates = _Sets(candidate_table.sort_by("person_id"))
+        for chunk, shared in _overlaps(queries, candidates):
+            ids, sizes = queries.ids[chunk], queries.sizes[chunk]
             for number, measure in enumerate(measures):
-                order = _order(measure, shared, sizes[:, None], candidates.sizes, queries.weighted)
-                row, column = largest(order, k)
+                row, column = _choose(measure, shared, sizes[:, None], candidates, k)
                 pair = (np.full(len(row), number, np.int32), ids[row], candidates.ids[column])
                 found.append([*pair, shared[row, column], sizes[row], candidates.sizes[column]])
     return pa.table(dict(zip(_MATCH_TYPES, map(np.concatenate, zip(*found)))))
@@ -56,72 +59,53 @@ def best_matches(query_table, candidate_table, measures, k):
 
 def _overlaps(queries, candidates):
     """Probe an inverted index of the candidates, yielding the shared weight chunk by chunk."""
-    width = len(candidates.ids)
-    keys, slots, holders = np.unique(candidates.features, return_inverse=True, return_counts=True)
-    postings, ends = candidates.rows[np.argsort(slots, kind="stable")], np.cumsum(holders)
+    width, encoded = len(candidates.ids), candidates.features.dictionary_encode()
+    slots = encoded.indices.to_numpy()
+    holders = np.bincount(slots)
+    postings, ends = candidates.rows[pc.sort_indices(slots).to_numpy()], np.cumsum(holders)
 
     dense = np.argsort(-holders)[:_MAX_DENSE_FEATURES]
     dense = dense[holders[dense] > width * _DENSE_SHARE]
-    dense_no = np.full(len(keys), -1)
+    # The other features get number -1, a spare last row that the product leaves out.
+    dense_no = np.full(len(holders), -1)
     dense_no[dense] = np.arange(len(dense))
     held = np.zeros((len(dense) + 1, width), queries.weights.dtype)
     held[dense_no[slots], candidates.rows] = 1
 
-    slots = np.searchsorted(keys, queries.features).clip(max=len(keys) - 1)
-    known = keys[slots] == queries.features
-    rows, slots, weights = queries.rows[known], slots[known], queries.weights[known]
+    slots = pc.index_in(queries.features, encoded.dictionary).fill_null(-1).to_numpy()
+    rows, weights, slots = (values[slots >= 0] for values in (queries.rows, queries.weights, slots))
 
-    step = max(_COUNTERS_PER_CHUNK // width, 8)
-    for first in range(0, len(queries.ids), step):
-        height = min(step, len(queries.ids) - first)
-        part = slice(*np.searchsorted(rows, [first, first + height]))
-        row, slot, weight = rows[part] - first, slots[part], weights[part]
-        wanted = np.zeros((height, len(dense) + 1), held.dtype)
+    step = max(_COUNTERS_PER_CHUNK // width, 16)
+    firsts = np.arange(0, len(queries.ids) + step, step).clip(max=len(queries.ids))
+    entries = np.searchsorted(rows, firsts)
+    for first, last, start, stop in zip(firsts, firsts[1:], entries, entries[1:]):
+        row, slot, weight = rows[start:stop] - first, slots[start:stop], weights[start:stop]
+        wanted = np.zeros((last - first, len(dense) + 1), held.dtype)
         wanted[row, dense_no[slot]] = weight
         shared = wanted[:, :-1] @ held[:-1]
         hits = np.where(dense_no[slot] < 0, holders[slot], 0)
-        column = postings[np.arange(hits.sum()) + np.repeat(ends[slot] - np.cumsum(hits), hits)]
+        column = postings.take(np.arange(hits.sum()) + np.repeat(ends[slot] - hits.cumsum(), hits))
         np.add.at(shared.ravel(), np.repeat(row * width, hits) + column, np.repeat(weight, hits))
-        yield first, shared.astype(np.float64)
+        yield slice(first, last), shared
+
 
+def _choose(measure, shared, size, candidates, k):
+    """Each query's best columns, compared exactly for counts and at nine digits for weights."""
+    other_size = candidates.sizes
+    # Two fractions of whole numbers stay apart in 32 bits while their cross products are small.
+    span = size.max() * (size.max() + other_size.max()) * (size.max() if measure == "Cosine" else 1)
+    if not candidates.weighted and span < 1 << 22:
+        size, other_size = size.astype(np.float32), other_size.astype(np.float32)
+    else:
+        shared = shared.astype(np.float64, copy=False)
 
-def _order(measure, shared, size, other_size, weighted):
-    """Values that sort like the scores: exactly for counts, at nine digits for weights."""
+    # Cheaper values that rise with the score pick the columns; ``score`` turns them into it.
     if measure == "Minimum":
-        order = shared / np.minimum(size, other_size)
+        values, score = shared / np.minimum(size, other_size), lambda value: value
     elif measure == "Jaccard":
-        order = shared / (size + other_size - shared)
+        values, score = shared / (size + other_size), lambda value: value / (1 - value)
     else:
-        order = shared * shared / (size * other_size)
-    if not weighted:
-        return order
-    return nine_digits(np.sqrt(order) if measure == "Cosine" else order)
-
-
-def nine_digits(values):
-    """Values that aren't negative, at nine significant digits."""
-    scale = 10.0 ** (8 - np.floor(np.log10(values.clip(min=1e-292))))
-    return np.rint(values * scale) / scale
-
-
-def largest(values, k):
-    """Row and column of each row's ``k`` largest positive values, ties to the lower column."""
-    height, width = values.shape
-    run = max(int((width / k) ** 0.5), 1)
-    # The k winners lie in the k runs of neighbouring columns with the largest maxima.
-    runs = np.sort(_leaders(np.maximum.reduceat(values, np.arange(0, width, run), axis=1), k))
-    columns = (runs[:, :, None] * run + np.arange(run)).reshape(height, -1)
-    inside = np.take_along_axis(values, columns.clip(max=width - 1), 1) * (columns < width)
-    places = _leaders(inside.copy(), k)
-    row, place = np.nonzero(np.take_along_axis(inside, places, 1) > 0)
-    return row, columns[row, places[row, place]]
-
-
-def _leaders(values, k):
-    """The columns of each row's ``k`` largest values, earlier ones first. Overwrites ``values``."""
-    rows = np.arange(len(values))
-    leaders = np.empty((len(values), min(k, values.shape[1])), np.intp)
-    for place in range(leaders.shape[1]):
-        leaders[:, place] = values.argmax(axis=1)
-        values[rows, leaders[:, place]] = -1
-    return leaders
+        values, score = shared * shared / other_size, lambda value: np.sqrt(value / size)
+    if candidates.weighted:
+        return largest(values, k, lambda value: nine_digits(score(value)))
+    return largest(values, k)

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from carekin.operators.kernels.overlap import largest, nine_digits
+from carekin.operators.kernels.selection import largest, nine_digits
 
 WALK_SCHEMA = "person_id BIGINT, neighbour_id BIGINT, score DOUBLE"
 _WALKS_AT_ONCE = 32
@@ -16,7 +16,7 @@ class _SparseMatrix:
     def __init__(self, rows, columns, values, height):
         self.height, self.slices = height, []
         lengths = np.bincount(rows, minlength=height)[rows]
-        order = np.lexsort((columns, rows, lengths))
+        order = np.lexsort((columns, lengths * height + rows))
         for length, first, count in zip(*np.unique(lengths[order], True, return_counts=True)):
             stack = order[first : first + count].reshape(-1, length)
             step = max(_ENTRIES_PER_SLICE // length, 1)
@@ -37,33 +37,39 @@ def nearest_by_walk(starts, graph, steps, restart, k):
     patient's links lead both ways, a concept's one way.
     """
     graph = graph.sort_by([("is_patient", "descending"), ("vertex", "ascending")])
-    vertex, patients = graph["vertex"].to_numpy(), int(graph["is_patient"].to_numpy().sum())
+    ids, concepts = np.split(graph["vertex"].to_numpy(), [graph["is_patient"].to_numpy().sum()])
+    origins = np.flatnonzero(np.isin(ids, starts["person_id"].to_numpy()))
+    candidates = np.flatnonzero(graph["is_candidate"].to_numpy())
+
+    # Patients and features are numbered separately, each from 0.
     lists = graph["features"].combine_chunks()
-    _, places = np.unique(np.r_[vertex[patients:], lists.flatten().to_numpy()], return_inverse=True)
-    owners, dst = np.split(np.r_[np.arange(patients), patients + places], [len(vertex)])
-    src = np.repeat(owners, lists.value_lengths().to_numpy())
-    edges = graph["edges"].combine_chunks().flatten().to_numpy()
-    back = src < patients
-    src, dst, edges = np.r_[src, dst[back]], np.r_[dst, src[back]], np.r_[edges, edges[back]]
+    keys, places = np.unique(np.r_[concepts, lists.flatten().to_numpy()], return_inverse=True)
+    near = np.repeat(np.r_[np.arange(len(ids)), places[: len(concepts)]], lists.value_lengths())
+    entries = near, places[len(concepts) :], graph["edges"].combine_chunks().flatten().to_numpy()
+    cut = [lists.offsets[len(ids)].as_py()]
+    (patient, source), (feature, target), (edges, arcs) = (np.split(a, cut) for a in entries)
 
-    size = max(src.max(), dst.max()) + 1
-    weights = (1 - restart) * edges / np.bincount(src, edges)[src]
-    transitions = _SparseMatrix(dst, src, weights, size)
-    candidates = np.flatnonzero(graph["is_candidate"].to_numpy())
-    origins = np.flatnonzero(np.isin(vertex[:patients], starts["person_id"].to_numpy()))
+    degree = np.bincount(feature, edges, len(keys)) + np.bincount(source, arcs, len(keys))
+    outward = (1 - restart) * edges / np.bincount(patient, edges)[patient]
+    to_features = _SparseMatrix(feature, patient, outward, len(keys))
+    to_patients = _SparseMatrix(patient, feature, (1 - restart) * edges / degree[feature], len(ids))
+    between = _SparseMatrix(target, source, (1 - restart) * arcs / degree[source], len(keys))
 
-    found = [(vertex[:0], vertex[:0], np.empty(0))]
+    found = [(ids[:0], ids[:0], np.empty(0))]
     for first in range(0, len(origins) if len(candidates) else 0, _WALKS_AT_ONCE):
         batch = origins[first : first + _WALKS_AT_ONCE]
-        home = batch, np.arange(len(batch))
-        scores = np.zeros((size, len(batch)))
-        scores[home] = 1
-        for _ in range(steps):
-            scores = transitions @ scores
-            scores[home] += restart
-        scores[home] = 0
+        own = np.flatnonzero(np.isin(patient, batch))
+        start = np.zeros((len(keys), len(batch)))
+        start[feature[own], np.searchsorted(batch, patient[own])] = outward[own]
+        # The features' scores in the last two steps decide those in the next.
+        before, now = None, start * (steps > 1)
+        for _ in range(steps - 2):
+            returning = 0 if before is None else to_features @ (to_patients @ before)
+            before, now = now, returning + between @ now + restart * start
+        scores = to_patients @ now
+        scores[batch, np.arange(len(batch))] = 0
         scores = np.ascontiguousarray(scores[candidates].T)
-        row, column = largest(nine_digits(scores), k)
-        found.append((vertex[batch[row]], vertex[candidates[column]], scores[row, column]))
+        row, column = largest(scores, k, nine_digits)
+        found.append((ids[batch[row]], ids[candidates[column]], scores[row, column]))
     columns = map(np.concatenate, zip(*found))
     return pa.table(dict(zip(("person_id", "neighbour_id", "score"), columns)))

@@ -32,8 +32,8 @@ from carekin.sources.scratch import materialize
 LOG = logging.getLogger(__name__)
 
 NEIGHBOURS = 10
-# The most set entries that one task holds of either side: 16 MB of keys.
-BLOCK_ENTRIES = 2_000_000
+# The most set entries that one task holds of either side: 32 MB of keys.
+BLOCK_ENTRIES = 4_000_000
 # How many sets that lie together in a MinHash order are compared with each other.
 WINDOW_SETS = 512
 # About how many patients are searched exactly to measure an approximate search.
@@ -127,8 +127,7 @@ def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _search_with_small_side(
     queries: SetTable, candidates: SetTable, measures: Sequence[str], k: int
 ) -> DataFrame:
-    slice_queries = candidates.entries <= BLOCK_ENTRIES
-    entries = queries.entries if slice_queries else candidates.entries
+    slice_queries, entries = candidates.entries <= queries.entries, max(queries.entries, candidates.entries)
     blocks = max(parallelism(queries.frame.sparkSession), math.ceil(entries / BLOCK_ENTRIES))
     own, every = f"pmod(hash(person_id), {blocks})", f"explode(sequence(0, {blocks - 1}))"
 

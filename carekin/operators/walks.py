@@ -10,10 +10,12 @@ Several walks run side by side as columns, at little more than the cost of one.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from carekin.operators.joins import (
 )
 from carekin.operators.kernels import walk_batch
 from carekin.operators.ranking import running_totals, top_per_group
-from carekin.sources.scratch import checkpoint, materialize, new_folder
+from carekin.sources.scratch import checkpoint, materialize, scratch_path
 
 STEPS = 10
 RESTART = 0.15
@@ -39,6 +41,7 @@ WALKS_PER_WAVE = 24
 # The largest graph that is copied to the tasks when there are too many walks for one wave.
 MAX_COPIED_LINKS = 8_000_000
 _STORED_BYTES_PER_PARTITION = 16 << 20
+_BLENDED_STEPS = 5
 
 
 @dataclass(frozen=True)
@@ -204,7 +207,12 @@ def walk(
 def converged_walk(
     graph: WalkGraph, seeds: DataFrame, tolerance: float, restart: float = RESTART
 ) -> DataFrame:
-    """``(person_id, score)`` of an endless walk, with errors that sum to ``tolerance`` at most."""
+    """``(person_id, score)`` of an endless walk, with errors that sum to ``tolerance`` at most.
+
+    How much a step changes the scores bounds their error, wherever the step started from. So each
+    starts from the blend of the last few results whose changes cancel best (Anderson mixing), which
+    needs a third of the steps.
+    """
     if not 0 < restart < 1:
         raise ValueError(f"the restart probability must lie strictly between 0 and 1, not {restart}")
     damping = 1 - restart
@@ -212,14 +220,31 @@ def converged_walk(
     restarts = seeds.selectExpr("person_id", f"{restart}D * score AS score")
     state = inflow = checkpoint(_total("feature", [graph.features, flow.from_patients(restarts, "{0}")]))
     # Score that is misplaced at a feature can reach patients in every second step at best.
-    reach, change = damping / (1 - damping**2), 1.0
-    while change * reach > tolerance:
+    reach = damping / (1 - damping**2)
+    for step in itertools.count():
+        recent = range(max(step - _BLENDED_STEPS + 1, 0), step + 1)
+        earlier = [f"{kind}_{n}" for kind in ("result", "change") for n in recent[:-1]]
         moved = [flow.through_patients(state, "{0}"), flow.between_concepts(state), inflow]
-        state = checkpoint(_total("feature", [*moved, state.selectExpr("feature", "score AS before")]))
-        change = state.selectExpr("coalesce(sum(abs(score - before)), 0)").first()[0]
+        state = _total("feature", [*moved, state.selectExpr("feature", "score AS start", *earlier)])
+        state = checkpoint(state.selectExpr("*", f"score AS result_{step}", f"score - start AS change_{step}"))
+        products = ", ".join(f"sum(change_{m} * change_{n})" for m in recent for n in recent)
+        change, products = state.selectExpr(f"sum(abs(change_{step}))", f"array({products})").first()
+        if not change or change * reach <= tolerance:
+            break
+        # Plain steps are sure to converge at this rate, so they take over if blending falls behind.
+        if change <= damping**step:
+            blend = " + ".join(f"{w}D * result_{n}" for w, n in zip(_blend(products, len(recent)), recent))
+            state = state.withColumn("score", F.expr(f"greatest({blend}, 0D)"))
     return _total("person_id", [flow.to_patients(state), restarts])
 
 
+def _blend(products: list[float], count: int) -> np.ndarray:
+    """The weights, summing to 1, of the shortest blend of vectors with the given dot products."""
+    gram = np.reshape(products, (count, count))
+    weights = np.linalg.solve(gram + 1e-10 * np.diag(gram.diagonal()), np.ones(count))
+    return weights / weights.sum()
+
+
 def spread_labels(graph: WalkGraph, labels: DataFrame, steps: int, prior: float) -> DataFrame:
     """``(person_id, value)`` for unlabelled persons, after repeatedly averaging over neighbours.
 
@@ -278,11 +303,11 @@ def nearest_by_short_walk(
         "feature", "person_id AS neighbour_id", "edges / degree AS exit_share"
     )
     paths = lookup_join(graph.links.join(starts, "person_id", "left_semi"), materialize(exits), "feature")
-    # Decimals add up the same in any order, which keeps ties and ranks the same on every run.
-    total = "double(sum(cast(share * exit_share AS DECIMAL(28,27))))"
-    score = F.expr(f"{restart * (1 - restart) ** 2}D * {total} AS estimate")
-    scores = paths.groupBy("person_id", "neighbour_id").agg(score)
-    return materialize(closest(scores.withColumn("score", nine_digits("estimate")), k))
+    # Whole numbers add up the same in any order, which keeps ties and ranks the same on every run.
+    total = "sum(ceil(share * exit_share * 1e18)) / 1e18"
+    score = F.expr(f"{restart * (1 - restart) ** 2}D * {total} AS score")
+    found = closest(paths.groupBy("person_id", "neighbour_id").agg(score), k)
+    return materialize(found.withColumn("score", nine_digits("score")))
 
 
 def closest(scores: DataFrame, k: int) -> DataFrame:
@@ -316,7 +341,7 @@ def _waves(
 ) -> DataFrame:
     spark = starts.sparkSession
     numbered = running_totals(starts.selectExpr("*", "0 AS list"), ["list"], ["person_id"], {"place": "1"})
-    numbered, folder = materialize(numbered), new_folder(spark, "waves")
+    numbered, folder = materialize(numbered), scratch_path(spark)
     for first in range(1, numbered.count() + 1, WALKS_PER_WAVE):
         wave = numbered.where(f"place >= {first} AND place < {first + WALKS_PER_WAVE}")
         scores = _wave(graph, [row.person_id for row in wave.collect()], candidates, steps, restart)

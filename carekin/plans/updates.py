@@ -150,6 +150,23 @@ class NeighbourLists:
         return log
 
 
+def merge_clinical_delivery(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Merge the clinical tables of a delivery into the stored edge table, and return that table."""
+    edges = ClinicalEdges(spark, output)
+    edges.merge(Inputs(spark, source).records())
+    return edges.read()
+
+
+def merge_death_notices(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Merge a delivery's death notices into the stored patient table; the first one creates it."""
+    inputs, deaths = Inputs(spark, source), PatientDeaths(spark, output)
+    if deaths.table.exists:
+        deaths.merge(inputs["death"])
+    else:
+        deaths.create(inputs["person"], inputs["death"])
+    return deaths.read()
+
+
 def cohort_neighbours_refresh(
     spark: SparkSession,
     source: Source,

@@ -28,10 +28,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
-def create_marker(spark: SparkSession, path: str) -> bool:
-    """Create an empty file, and tell whether it is new."""
+def create_marker(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
-    return system.createNewFile(location)
+    system.createNewFile(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
 
 
 def signature(spark: SparkSession, path: str) -> tuple[str, int, int, int]:

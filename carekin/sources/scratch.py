@@ -7,10 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carekin.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +35,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped by application so that it is easy to expire."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for something that is to outlast the application."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is removed with its ``scratch_scope``, or else with the application."""
+    return f"{_scope.get() or _application_scratch(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@cache
+def _application_scratch(spark: SparkSession, shared: str) -> str:
+    folder = f"{shared}/scratch-{uuid.uuid4().hex}"
+    files.create_temporary_folder(spark, folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own scratch folder and remove it afterwards, so an endless job doesn't grow."""
+    own_folder = scratch_path(spark)
+    outer = _scope.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        files.remove(spark, own_folder)
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -41,7 +69,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     The table is read back in ``spark``, by default the frame's own session.
     """
     spark = spark or frame.sparkSession
-    path = new_folder(spark, "scratch")
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import islice
 from os import PathLike
 from typing import Protocol
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from carekin.sources import files
 from carekin.sources.csv_tables import read_csv
 from carekin.sources.database import DEFAULT_RANGES, Database, equal_width_ranges
+from carekin.sources.outputs import Output
 from carekin.sources.schemas import SourceError, conform, key_of, schema_of
 
 
@@ -25,14 +27,18 @@ class TableSource(Protocol):
         """A value that changes with the table, so that stale results aren't reused."""
 
 
-Source = str | PathLike | TableSource
+Source = str | PathLike | Sequence[str] | TableSource
 
 
 @dataclass(frozen=True)
 class FolderSource:
-    """A folder with ``<table>.parquet``, ``<table>.csv`` or a Parquet folder ``<table>``."""
+    """Folders with ``<table>.parquet``, ``<table>.csv`` or a Parquet folder ``<table>``.
 
-    folder: str
+    The first folder that has a table gives it. A job's output folder stands for its current
+    version, so what one job loaded or extracted is a source for the next.
+    """
+
+    folders: Sequence[str]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         path = self._locate(spark, table)
@@ -45,11 +51,16 @@ class FolderSource:
         return files.signature(spark, self._locate(spark, table))
 
     def _locate(self, spark: SparkSession, table: str) -> str:
-        for suffix in (".parquet", ".csv", ""):
-            path = f"{self.folder.rstrip('/')}/{table}{suffix}"
-            if files.exists(spark, path):
-                return path
-        raise SourceError(f"table {table} is missing from {self.folder}")
+        for folder in self._places(spark):
+            for suffix in (".parquet", ".csv", ""):
+                if files.exists(spark, path := f"{folder}/{table}{suffix}"):
+                    return path
+        raise SourceError(f"table {table} is missing from {', '.join(self.folders)}")
+
+    def _places(self, spark: SparkSession) -> Iterator[str]:
+        for folder in self.folders:
+            yield folder.rstrip("/")
+            yield from (version.path for version in islice(Output(spark, folder).history(), 1))
 
 
 @dataclass(frozen=True)
@@ -86,7 +97,9 @@ class DatabaseSource:
 
 
 def as_source(source: Source) -> TableSource:
-    return FolderSource(str(source)) if isinstance(source, (str, PathLike)) else source
+    if isinstance(source, (str, PathLike)):
+        source = [source]
+    return FolderSource(tuple(map(str, source))) if isinstance(source, Sequence) else source
 
 
 @lru_cache(maxsize=256)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.functions.measures import JACCARD, MINIMUM
@@ -12,20 +12,22 @@ from carekin.operators.joins import lookup_join, union_all
 from carekin.operators.neighbours import NEIGHBOURS, nearest, nearest_within
 from carekin.operators.patients import listed
 from carekin.operators.votes import vote
-from carekin.plans.inputs import Inputs, StudyList
+from carekin.plans.inputs import AS_OF_YEAR, Inputs, StudyList
 from carekin.sources.keyed_table import KeyedTable
 from carekin.sources.outputs import Output, Version
-from carekin.streaming.runner import publish_batches, upsert_batches
+from carekin.sources.tables import Source
+from carekin.streaming.arrivals import Arrivals
 
 
 def watch_neighbours(
-    records: DataFrame,
-    inputs: Inputs,
+    spark: SparkSession,
+    source: Source,
+    arrivals: Arrivals,
     output: str | None = None,
-    interval: str | None = None,
-    watched: DataFrame | None = None,
+    watched: StudyList = None,
     measure: str = JACCARD,
     k: int = NEIGHBOURS,
+    as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Keep the neighbours of watched patients, by default those in lookup_request, current.
 
@@ -33,8 +35,8 @@ def watch_neighbours(
     neighbour's score can fall as their record grows, so the lists are then searched afresh, in one
     pass over those sets and none over earlier records.
     """
-    folder = Output(inputs.spark, output)
-    watched = inputs["lookup_request"] if watched is None else watched
+    inputs, folder = Inputs(spark, source, as_of_year), Output(spark, output)
+    watched = inputs["lookup_request"] if watched is None else inputs.members(watched)
     schema = "person_id BIGINT, rank INT, neighbour_id BIGINT, score DOUBLE"
     lists = KeyedTable(folder, schema, ["person_id", "rank"])
     sets = KeyedTable(folder.child("sets"), "person_id BIGINT, features ARRAY<BIGINT>", ["person_id"])
@@ -54,18 +56,20 @@ def watch_neighbours(
         # Overlaps never shrink and so neither do lists: writing by rank displaces all old entries.
         return search()
 
-    upsert_batches(keyed(clinical_links(records)).drop("link_type"), lists, extend_and_search, interval)
+    links = keyed(clinical_links(arrivals.records(spark))).drop("link_type")
+    arrivals.upsert_batches(links, lists, extend_and_search)
     if not lists.exists:
         lists.merge(search())
     return lists.read()
 
 
 def answer_requests(
-    arrivals: DataFrame,
-    inputs: Inputs,
+    spark: SparkSession,
+    source: Source,
+    arrivals: Arrivals,
     output: str | None = None,
-    interval: str | None = None,
     k: int = NEIGHBOURS,
+    as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Answer each look-up request once with neighbours and a death vote, from a graph prepared once.
 
@@ -73,7 +77,7 @@ def answer_requests(
     """
     schema = """request_id BIGINT, status STRING, metric_used STRING, neighbour_ids ARRAY<BIGINT>,
                 probability DOUBLE"""
-    folder = Output(inputs.spark, output)
+    inputs, folder = Inputs(spark, source, as_of_year), Output(spark, output)
     sets = SetTable.store(inputs.feature_sets())
     known = inputs["person"].selectExpr("person_id", "'answered' AS status")
     in_order = F.expr("sort_array(collect_list(struct(rank, neighbour_id))).neighbour_id AS ids")
@@ -91,25 +95,26 @@ def answer_requests(
         version.write("answers", answers)
 
     with inputs.walk_graph() as graph:
-        publish_batches(requests.questions(arrivals), folder, append, interval)
+        arrivals.publish_batches(requests.questions(arrivals.stream(spark, "lookup_request")), folder, append)
     return folder.read_appended("answers", schema)
 
 
 def track_death_votes(
-    notices: DataFrame,
-    inputs: Inputs,
+    spark: SparkSession,
+    source: Source,
+    arrivals: Arrivals,
     output: str | None = None,
-    interval: str | None = None,
     study_list: StudyList = None,
     measure: str = MINIMUM,
     k: int = NEIGHBOURS,
+    as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Keep each member's death vote current as notices about their fellow members arrive.
 
     The neighbours are found once, on the first start. A person's first notice then changes their
     own row and the rows of the members who have them as a neighbour, and no others.
     """
-    folder = Output(inputs.spark, output)
+    inputs, folder = Inputs(spark, source, as_of_year), Output(spark, output)
     schema = "person_id BIGINT, dead INT, neighbours INT, dead_neighbours INT, probability DOUBLE"
     table = KeyedTable(folder, schema, ["person_id"])
 
@@ -133,5 +138,6 @@ def track_death_votes(
             "try_divide(dead_neighbours + lost, neighbours) AS probability",
         )
 
-    upsert_batches(notices.select("person_id").dropDuplicates(), table, recount, interval)
+    first_notices = arrivals.stream(spark, "death").select("person_id").dropDuplicates()
+    arrivals.upsert_batches(first_notices, table, recount)
     return table.read()

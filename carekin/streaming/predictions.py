@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.operators import roc
 from carekin.sources.keyed_table import KeyedTable
 from carekin.sources.outputs import Output
-from carekin.streaming.runner import upsert_batches
+from carekin.streaming.arrivals import Arrivals
 
 QUANTILES = 1_000
 _SKETCH_ACCURACY = 10_000
 
 
-def track_auc(lines: DataFrame, output: str | None = None, interval: str | None = None) -> DataFrame:
+def track_auc(spark: SparkSession, arrivals: Arrivals, output: str | None = None) -> DataFrame:
     """Keep each run's exact line counts and its AUC, to within about 0.002, current.
 
     A run's state is one quantile sketch per label, so it stays small however many lines and
@@ -22,14 +22,15 @@ def track_auc(lines: DataFrame, output: str | None = None, interval: str | None
     bands, these stay accurate when the scores bunch together.
     """
     schema = "run_name STRING, positives BIGINT, negatives BIGINT, skipped BIGINT, auc DOUBLE"
-    table = KeyedTable(Output(lines.sparkSession, output), schema, ["run_name"])
+    table = KeyedTable(Output(spark, output), schema, ["run_name"])
     shares = ", ".join(f"{(n + 0.5) / QUANTILES}D" for n in range(QUANTILES))
     sketches = (
         f"""percentile_approx(if(label = {label}, score, NULL), array({shares}), {_SKETCH_ACCURACY})
             AS quantiles_{label}"""
         for label in (0, 1)
     )
-    runs = roc.parse_lines(lines).groupBy("run_name").agg(
+    lines = roc.parse_lines(arrivals.stream(spark, "prediction_line"))
+    runs = lines.groupBy("run_name").agg(
         F.expr("count(if(label = 1, score, NULL)) AS positives"),
         F.expr("count(if(label = 0, score, NULL)) AS negatives"),
         F.expr("count_if(score IS NULL) AS skipped"),
@@ -42,5 +43,5 @@ def track_auc(lines: DataFrame, output: str | None = None, interval: str | None
         areas = roc.area(roc.thresholds(pairs, ["run_name"], few_scores=True), ["run_name"])
         return changed.join(areas.select("run_name", "auc"), "run_name", "left")
 
-    upsert_batches(runs, table, figures, interval)
+    arrivals.upsert_batches(runs, table, figures)
     return table.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.operators.joins import lookup_join, union_all
@@ -13,26 +13,27 @@ from carekin.operators.vocabulary import concepts_of
 from carekin.plans.inputs import Inputs
 from carekin.sources.keyed_table import KeyedTable
 from carekin.sources.outputs import Output, Version
-from carekin.streaming.runner import publish_batches, upsert_batches
+from carekin.sources.tables import Source
+from carekin.streaming.arrivals import Arrivals
 
 _DESTINATIONS = {"stored": "left_semi", "quarantine": "left_anti"}
 
 
 def ingest_observations(
-    observations: DataFrame, inputs: Inputs, output: str | None = None, interval: str | None = None
+    spark: SparkSession, source: Source, arrivals: Arrivals, output: str | None = None
 ) -> DataFrame:
     """Store each lab result once, however late it is sent again; quarantine those of unknown persons.
 
     Returns both outputs together, told apart by ``destination``. The state is the ids seen so far.
     """
-    folder = Output(inputs.spark, output)
-    known = inputs["person"].select("person_id")
+    observations, folder = arrivals.stream(spark, "observation"), Output(spark, output)
+    known = Inputs(spark, source)["person"].select("person_id")
 
     def append(batch: DataFrame, version: Version) -> None:
         for destination, how in _DESTINATIONS.items():
             version.write(destination, lookup_join(batch, known, "person_id", how).select(*batch.columns))
 
-    publish_batches(observations.dropDuplicates(["observation_id"]), folder, append, interval)
+    arrivals.publish_batches(observations.dropDuplicates(["observation_id"]), folder, append)
     return union_all(
         folder.read_appended(destination, observations.schema).withColumn("destination", F.lit(destination))
         for destination in _DESTINATIONS
@@ -40,7 +41,7 @@ def ingest_observations(
 
 
 def track_profiles(
-    records: DataFrame, inputs: Inputs, output: str | None = None, interval: str | None = None
+    spark: SparkSession, source: Source, arrivals: Arrivals, output: str | None = None
 ) -> DataFrame:
     """Keep each patient's counts of distinct concepts and their first and last date current.
 
@@ -48,8 +49,8 @@ def track_profiles(
     """
     schema = """person_id BIGINT, diagnoses BIGINT, medications BIGINT, observations BIGINT,
                 concepts BIGINT, first_date DATE, last_date DATE"""
-    table = KeyedTable(Output(inputs.spark, output), schema, ["person_id"])
-    state = records.groupBy("person_id").agg(
+    table = KeyedTable(Output(spark, output), schema, ["person_id"])
+    state = arrivals.records(spark).groupBy("person_id").agg(
         *(F.expr(f"collect_set(if(domain = '{d.name}', concept_id, NULL)) AS {d.name}") for d in DOMAINS),
         F.expr("min(start_date) AS first_date"),
         F.expr("max(start_date) AS last_date"),
@@ -63,25 +64,27 @@ def track_profiles(
         "first_date",
         "last_date",
     )
-    upsert_batches(profiles, table, lambda batch: batch.join(inputs["person"], "person_id", "left_semi"), interval)
+    person = Inputs(spark, source)["person"]
+    arrivals.upsert_batches(profiles, table, lambda batch: batch.join(person, "person_id", "left_semi"))
     return table.read()
 
 
 def track_top_diagnoses(
-    conditions: DataFrame,
-    inputs: Inputs,
+    spark: SparkSession,
+    source: Source,
+    arrivals: Arrivals,
     output: str | None = None,
-    interval: str | None = None,
     top: int = TOP_NAMES,
 ) -> DataFrame:
     """Keep the diagnoses with the most patients in each month current; late rows correct the past."""
+    inputs, conditions = Inputs(spark, source), arrivals.stream(spark, DIAGNOSIS.table)
     schema = "month_start DATE, rank INT, name STRING, patients BIGINT"
-    table = KeyedTable(Output(inputs.spark, output), schema, ["month_start", "rank"])
+    table = KeyedTable(Output(spark, output), schema, ["month_start", "rank"])
     names = concepts_of(inputs["concept"], [DIAGNOSIS.name]).selectExpr(
         "concept_id AS condition_concept_id", "concept_name AS name"
     )
     counts = (
-        conditions.join(names, "condition_concept_id")
+        lookup_join(conditions, names, "condition_concept_id")
         .selectExpr("trunc(condition_start_date, 'month') AS month_start", "name", "person_id")
         .dropDuplicates()
         .join(inputs["person"].select("person_id"), "person_id")
@@ -95,5 +98,5 @@ def track_top_diagnoses(
         best = union_all([listed, risen]).groupBy("month_start", "name").agg(F.expr("max(patients) AS patients"))
         return top_per_group(best, ["month_start"], [F.desc("patients"), "name"], top)
 
-    upsert_batches(counts, table, new_lists, interval)
+    arrivals.upsert_batches(counts, table, new_lists)
     return table.read()
