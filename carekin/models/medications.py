@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.operators.cooccurrence import holder_counts, pair_counts
+from carekin.operators.cooccurrence import frequent_pairs, holder_counts
 from carekin.operators.joins import lookup_join, union_all
-from carekin.operators.ranking import running_totals, top_per_group
+from carekin.operators.ranking import row_numbers, top_per_group
 
 RULES_PER_DRUG = 30
 # Added to a drug's patients, so that a rule resting on a handful of them weighs little.
@@ -16,22 +16,21 @@ _SHRINKAGE = 10
 
 def learn_popularity(histories: DataFrame) -> DataFrame:
     """``(drug_concept_id, holders, place)`` from rows of distinct ``concepts``; place 1 is the top."""
-    drugs = holder_counts(histories, "concepts").selectExpr("*", "0 AS chart")
-    placed = running_totals(drugs, ["chart"], [F.desc("holders"), "concept_id"], {"place": "1"})
+    drugs = holder_counts(histories, "concepts")
+    placed = row_numbers(drugs, [], [F.desc("holders"), "concept_id"], "place")
     return placed.selectExpr("concept_id AS drug_concept_id", "holders", "place")
 
 
-def learn_rules(histories: DataFrame, popularity: DataFrame) -> DataFrame:
+def learn_rules(histories: DataFrame) -> DataFrame:
     """``(taken, drug_concept_id, confidence)``: each drug's most frequent companions.
 
     The confidence is a decimal, so that sums of it don't depend on their order.
     """
-    pairs = pair_counts(histories.selectExpr("concepts AS firsts", "concepts AS seconds"))
-    takers = popularity.selectExpr("drug_concept_id AS first", "holders")
-    rules = lookup_join(pairs.where("first != second AND together > 1"), takers, "first").selectExpr(
+    baskets = histories.selectExpr("person_id", "concepts AS firsts", "concepts AS seconds")
+    rules = frequent_pairs(baskets, 2, "first != second").selectExpr(
         "first AS taken",
         "second AS drug_concept_id",
-        f"cast(together / (holders + {_SHRINKAGE}) AS DECIMAL(8,7)) AS confidence",
+        f"cast(together / (first_holders + {_SHRINKAGE}) AS DECIMAL(8,7)) AS confidence",
     )
     order = [F.desc("confidence"), "drug_concept_id"]
     return top_per_group(rules, ["taken"], order, RULES_PER_DRUG).drop("rank")

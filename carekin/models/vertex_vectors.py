@@ -8,31 +8,33 @@ from carekin.functions.features import decoded
 from carekin.operators.joins import union_all
 from carekin.operators.walks import WalkGraph, propagate
 
-# How much a walk one step longer counts.
-_DECAY = 0.85
-
 
 def vertex_vectors(graph: WalkGraph, dimensions: int, steps: int, seed: int) -> DataFrame:
-    """``(vertex_type, vertex_id, embedding)`` of length 1, for every vertex that an edge leaves.
+    """``(vertex_type, vertex_id, embedding)`` for every vertex that an edge leaves.
 
     Each feature gets a random vector, shorter the more edges it has, so that hubs don't drown the
-    rest. A vertex's embedding is the expected sum of the vectors met on a walk from it. Vertices
-    whose walks meet the same features, over records or over vocabulary links, point the same way.
+    rest. A vertex's embedding is the direction of the mean vector found ``steps`` or ``steps + 1``
+    steps away. Vertices whose walks end on the same features, over records or over vocabulary
+    links, point the same way. Nearer features don't count, or rare codes would keep everyone apart.
+    A vertex whose walks all run into dead ends gets zeros.
     """
     columns = [f"axis_{n}" for n in range(dimensions)]
     # Scores move against the edges and stand for degree times value, as in ``spread_labels``.
-    signs = (f"if(xxhash64(feature, {seed:d}, {n}) < 0, -1, 1)" for n in range(dimensions))
-    seeds = graph.features.selectExpr(
-        "feature", *(f"{sign} * sqrt(degree) AS {column}" for sign, column in zip(signs, columns))
-    )
-    nobody = graph.links.selectExpr("person_id", *(f"0D AS {column}" for column in columns)).limit(0)
-    sums = propagate(graph.reversed(), nobody, steps, _DECAY, 1, seeds)
+    backward = graph.reversed()
+    drawn = (f"if(xxhash64(feature, {seed:d}, '{c}') < 0, -scale, scale) AS {c}" for c in columns)
+    features = graph.features.selectExpr("feature", "pow(degree, 0.75) AS scale")
+    features = features.selectExpr("feature", *drawn)
+    patients = propagate(backward, None, features, 1, damping=1, refill=0).patients
+    ends = propagate(backward, patients, features, steps, damping=1, refill=0)
+
     vertices = union_all(
         [
-            sums.patients.selectExpr("'patient' AS vertex_type", "person_id AS vertex_id", *columns),
-            sums.features.select(*decoded("feature", "vertex"), *columns),
+            ends.patients.selectExpr("'patient' AS vertex_type", "person_id AS vertex_id", *columns),
+            ends.features.select(*decoded("feature", "vertex"), *columns),
         ]
     )
-    measured = vertices.selectExpr("*", f"sqrt({' + '.join(f'{c} * {c}' for c in columns)}) AS length")
-    unit = ", ".join(f"coalesce(try_divide({column}, length), 0)" for column in columns)
-    return measured.selectExpr("vertex_type", "vertex_id", f"array({unit}) AS embedding")
+    length = f"sqrt({' + '.join(f'{c} * {c}' for c in columns)}) AS length"
+    unit = ", ".join(f"if(length > 0, {c} / length, 0)" for c in columns)
+    return vertices.selectExpr("*", length).selectExpr(
+        "vertex_type", "vertex_id", f"array({unit}) AS embedding"
+    )

@@ -1,7 +1,10 @@
-"""Concepts that occur in the same patients.
+"""Pairs of concepts that occur in the same patients.
 
-The pairs counted here are the result, so they have to be formed; but they are formed from arrays
-inside a task and summed there, and the shuffle carries counts per pair of concepts, not per patient.
+Input is stored ``baskets``: a row per ``person_id`` with two arrays of distinct concepts, ``firsts``
+and ``seconds``. The pairs are the result here, so they have to be formed. They are formed from the
+arrays inside a task and summed there, so the shuffle carries counts per pair of concepts and not per
+patient. The longest record, which may be a placeholder id with half the vocabulary, is never
+expanded in full: it is looked up for the pairs that can matter.
 """
 
 from __future__ import annotations
@@ -9,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.operators.joins import lookup_join, parallelism, union_all
+from carekin.functions.measures import JACCARD, set_score
+from carekin.operators.joins import lookup_join, spread, union_all
+from carekin.operators.ranking import top_per_group
 from carekin.sources.scratch import materialize
 
+# A record with more pairs than this is cut into pieces that different tasks expand.
 PAIRS_PER_ROW = 50_000
 
 
@@ -21,73 +27,71 @@ def holder_counts(baskets: DataFrame, column: str) -> DataFrame:
     return held.groupBy("concept_id").agg(F.expr("count(*) AS holders"))
 
 
-def pair_counts(baskets: DataFrame, ascending: bool = False) -> DataFrame:
-    """``(first, second, together)`` over rows with two arrays of concepts, ``firsts``, ``seconds``.
+def frequent_pairs(baskets: DataFrame, min_together: int, condition: str) -> DataFrame:
+    """The pairs that meet ``condition`` and that at least ``min_together`` patients have.
 
-    Equal rows are counted once with a weight. A very long record is cut into pieces that different
-    tasks expand, so it counts in full without holding one task up. ``ascending`` keeps only the
-    pairs whose first concept is the lower.
+    Returns ``(first, second, together, first_holders, second_holders)``.
     """
+    # A pair that two patients have is also found without the longest record.
+    longest = _longest(baskets) if min_together > 1 else None
+    pairs = _expand(_without(baskets, longest)).where(condition)
+    return _counted(pairs, baskets, longest).where(F.col("together") >= min_together)
+
+
+def nearest_partners(baskets: DataFrame, k: int) -> DataFrame:
+    """Per ``first``, the ``k`` values of ``second`` whose patients have the best Jaccard ``score``."""
+    longest = _longest(baskets)
+    pairs = _expand(_without(baskets, longest))
+    if longest is not None:
+        # Where only the longest record has a pair, the partners with the fewest holders score best.
+        record = baskets.where(F.col("person_id") == longest)
+        own = record.selectExpr("explode(seconds) AS concept_id")
+        rarest = holder_counts(baskets, "seconds").join(own, "concept_id")
+        rarest = [row.concept_id for row in rarest.orderBy("holders", "concept_id").take(k)]
+        proposed = record.selectExpr("explode(firsts) AS first", "0L AS count")
+        pairs = union_all([pairs, proposed.withColumn("second", F.explode(F.lit(rarest)))])
+    score = set_score(JACCARD, "together", "first_holders", "second_holders")
+    scored = _counted(pairs, baskets, longest).withColumn("score", score)
+    return top_per_group(scored, ["first"], [F.desc("score"), "second"], k)
+
+
+def _longest(baskets: DataFrame) -> int | None:
+    """The id of the record with the most pairs, if they are many."""
+    sized = baskets.selectExpr("person_id", "bigint(size(firsts)) * size(seconds) AS pairs")
+    found = sized.where(f"pairs > {PAIRS_PER_ROW}").orderBy(F.desc("pairs")).first()
+    return found.person_id if found else None
+
+
+def _without(baskets: DataFrame, person_id: int | None) -> DataFrame:
+    return baskets if person_id is None else baskets.where(F.col("person_id") != person_id)
+
+
+def _expand(baskets: DataFrame) -> DataFrame:
+    """``(first, second, count)``, where equal records are expanded once and counted."""
     filled = baskets.where("size(firsts) > 0 AND size(seconds) > 0")
-    weighted = filled.groupBy(
-        F.array_sort("firsts").alias("firsts"), F.array_sort("seconds").alias("seconds")
-    ).count()
-    pieces = weighted.selectExpr(
-        "*", f"int(greatest({PAIRS_PER_ROW} div size(seconds), 1)) AS piece"
-    ).selectExpr(
-        "explode(transform(sequence(1, size(firsts), piece), n -> slice(firsts, n, piece))) AS firsts",
-        "seconds",
-        "count",
-    )
-    pairs = (
-        _spread(pieces, "firsts", "seconds")
+    weighted = filled.groupBy(*(F.sort_array(c).alias(c) for c in ("firsts", "seconds"))).count()
+    piece = f"int(greatest({PAIRS_PER_ROW} div size(seconds), 1))"
+    cut = f"transform(sequence(1, size(firsts), {piece}), n -> slice(firsts, n, {piece}))"
+    pieces = weighted.selectExpr(f"explode({cut}) AS firsts", "seconds", "count")
+    return (
+        spread(pieces, "firsts", "seconds")
         .selectExpr("explode(firsts) AS first", "seconds", "count")
         .selectExpr("first", "explode(seconds) AS second", "count")
     )
-    if ascending:
-        pairs = pairs.where("first < second")
-    return pairs.groupBy("first", "second").agg(F.expr("sum(count) AS together"))
-
 
-def frequent_sets(holdings: DataFrame, min_patients: int, max_size: int) -> DataFrame:
-    """``(concepts, patients, dead_patients)`` for each frequent set of 2 to ``max_size`` concepts.
 
-    ``holdings`` has distinct rows ``(person_id, concept_id, dead)``. Sets grow one concept at a time
-    (Apriori): a patient only extends a frequent set, and only by concepts that made its siblings
-    frequent. A patient with thousands of concepts therefore costs no more than the result allows.
-    """
-    support = holdings.groupBy("concept_id").count().where(f"count >= {min_patients}")
-    common = lookup_join(holdings, materialize(support), "concept_id", "left_semi")
-    baskets = common.groupBy("person_id", "dead").agg(F.expr("sort_array(collect_list(concept_id)) AS tail"))
-    totals = F.expr("sum(patients) AS patients"), F.expr("sum(dead_patients) AS dead_patients")
-    baskets = baskets.selectExpr(
-        "cast(array() AS ARRAY<BIGINT>) AS concepts", "tail", "1L AS patients", "dead AS dead_patients"
+def _counted(pairs: DataFrame, baskets: DataFrame, longest: int | None) -> DataFrame:
+    """Sum the pairs, add each end's holders, and count the record ``longest`` where it has both."""
+    counts = pairs.groupBy("first", "second").agg(F.expr("sum(count) AS together"))
+    in_longest = F.bool_or(F.col("person_id").eqNullSafe(longest))
+    for end in ("first", "second"):
+        held = baskets.selectExpr("person_id", f"explode({end}s) AS {end}").groupBy(end)
+        ends = held.agg(F.expr(f"count(*) AS {end}_holders"), in_longest.alias(f"{end}_in_longest"))
+        counts = lookup_join(counts, ends, end)
+    return counts.selectExpr(
+        "first",
+        "second",
+        "together + int(first_in_longest AND second_in_longest) AS together",
+        "first_holders",
+        "second_holders",
     )
-
-    def branches(stems: DataFrame) -> DataFrame:
-        """Each stem once per concept of its tail, which moves over; later concepts stay behind."""
-        return stems.selectExpr("*", "posexplode(tail) AS (place, concept_id)").selectExpr(
-            "array_append(concepts, concept_id) AS concepts",
-            "slice(tail, place + 2, size(tail)) AS tail",
-            "patients",
-            "dead_patients",
-        )
-
-    baskets = baskets.where("size(tail) > 1").groupBy("concepts", "tail").agg(*totals)
-    stems, levels = branches(materialize(_spread(baskets, "tail"))), []
-    for _ in range(2, max_size + 1):
-        grown = stems.withColumn("last", F.explode("tail")).groupBy("concepts", "last").agg(*totals)
-        levels.append(materialize(grown.where(f"patients >= {min_patients}")))
-        siblings = levels[-1].groupBy("concepts").agg(F.expr("collect_list(last) AS frequent"))
-        stems = lookup_join(stems.where("size(tail) > 1"), siblings, "concepts")
-        stems = branches(stems.withColumn("tail", F.array_intersect("tail", "frequent")))
-    return union_all(levels).selectExpr(
-        "array_append(concepts, last) AS concepts", "patients", "dead_patients"
-    )
-
-
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Fix the number of partitions: by their size in bytes, rows about to explode look like few."""
-    spark = rows.sparkSession
-    partitions = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)

@@ -105,6 +105,7 @@ class SetTable:
     frame: DataFrame
     count: int
     entries: int
+    longest: int
 
     @classmethod
     def store(cls, sets: DataFrame) -> SetTable:
@@ -114,8 +115,8 @@ class SetTable:
     def measure(cls, stored: DataFrame) -> SetTable:
         """For sets that are already cheap to read again."""
         frame = stored.where("size(features) > 0")
-        count, entries = frame.selectExpr("count(*)", "coalesce(sum(size(features)), 0)").first()
-        return cls(frame, count, entries)
+        figures = frame.selectExpr("count(*)", "sum(size(features))", "max(size(features))").first()
+        return cls(frame, *(figure or 0 for figure in figures))
 
     @property
     def weighted(self) -> bool:

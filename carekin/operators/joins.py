@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.sources.scratch import materialize
@@ -25,6 +25,27 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, which by their bytes would go to very few tasks."""
+    spark = rows.sparkSession
+    return rows.repartition(max(parallelism(spark), _shuffle_partitions(spark)), *keys)
+
+
+def meet_copy(rows: DataFrame, small: DataFrame, blocks: int) -> PandasCogroupedOps:
+    """Cut ``rows`` into blocks by ``person_id``, each in a task of its own with a copy of ``small``.
+
+    This is a broadcast join for work that needs the small side as a whole, such as an index of it.
+    The caller has measured ``small``.
+    """
+
+    def routed(side: DataFrame, block: str) -> GroupedData:
+        placed = side.withColumn("block", F.expr(block))
+        return placed.repartitionById(blocks, "block").groupBy("block")
+
+    own, every = f"pmod(hash(person_id), {blocks})", f"explode(sequence(0, {blocks - 1}))"
+    return routed(rows, own).cogroup(routed(small, every))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which runs no job."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -75,7 +96,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     There are at most ``MAX_HOT_KEYS``, which bounds their broadcast. A key that isn't among them is
     joined unsalted, and holds less than one ``MAX_HOT_KEYS``-th of the rows.
     """
-    most = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = _shuffle_partitions(facts.sparkSession)
     counts = facts.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
     salts = f"int(least(ceil(count / {ROWS_PER_SALT}), {most})) AS salts"
     return materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr(*keys, salts))
@@ -125,3 +146,7 @@ def tiled_join(
         tiled(right, "right", "left").hint("merge"), [*keys, *tile]
     )
     return pairs.where(condition).drop(*tile)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,9 +24,9 @@ from carekin.functions.measures import (
 )
 from carekin.operators import set_join
 from carekin.operators.features import SetTable, feature_holders, feature_rows
-from carekin.operators.joins import lookup_join, parallelism, union_all
+from carekin.operators.joins import lookup_join, meet_copy, parallelism, union_all
 from carekin.operators.kernels import minhash, overlap
-from carekin.operators.ranking import running_totals, top_per_group
+from carekin.operators.ranking import row_numbers, top_per_group
 from carekin.sources.scratch import materialize
 
 LOG = logging.getLogger(__name__)
@@ -117,7 +117,7 @@ def minhash_keys(features: str, numbers: range, depth: int) -> Column:
 
 def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct sets under their lowest id, and ``(person_id, copy_id)`` for every holder."""
-    keyed = sets.withColumn("content", F.array_sort("features"))
+    keyed = sets.withColumn("content", F.sort_array("features"))
     distinct = materialize(top_per_group(keyed, ["content"], ["person_id"], 1))
     holders = keyed.selectExpr("content", "person_id AS copy_id")
     copies = lookup_join(holders, distinct.select("content", "person_id"), "content")
@@ -127,19 +127,15 @@ def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _search_with_small_side(
     queries: SetTable, candidates: SetTable, measures: Sequence[str], k: int
 ) -> DataFrame:
-    slice_queries, entries = candidates.entries <= queries.entries, max(queries.entries, candidates.entries)
-    blocks = max(parallelism(queries.frame.sparkSession), math.ceil(entries / BLOCK_ENTRIES))
-    own, every = f"pmod(hash(person_id), {blocks})", f"explode(sequence(0, {blocks - 1}))"
+    small, large = sorted((candidates, queries), key=lambda sets: sets.entries)
+    blocks = max(parallelism(large.frame.sparkSession), math.ceil(large.entries / BLOCK_ENTRIES))
+    queries_are_cut = large is queries
 
-    def routed(sets: SetTable, sliced: bool):
-        rows = sets.frame.withColumn("block", F.expr(own if sliced else every))
-        return rows.repartitionById(blocks, "block").groupBy("block")
+    def search(block: pa.Table, copy: pa.Table) -> pa.Table:
+        sides = (block, copy) if queries_are_cut else (copy, block)
+        return overlap.best_matches(*sides, measures, k)
 
-    def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return overlap.best_matches(query_block, candidate_block, measures, k)
-
-    met = routed(queries, slice_queries).cogroup(routed(candidates, not slice_queries))
-    return met.applyInArrow(search, overlap.MATCH_SCHEMA)
+    return meet_copy(large.frame, small.frame, blocks).applyInArrow(search, overlap.MATCH_SCHEMA)
 
 
 def _search_above_bars(
@@ -147,7 +143,7 @@ def _search_above_bars(
 ) -> DataFrame:
     # Equal queries get equal answers, and of equal candidates only the k lowest ids can be chosen.
     asked, copies = collapse_copies(queries.frame)
-    offered = candidates.frame.withColumn("content", F.array_sort("features"))
+    offered = candidates.frame.withColumn("content", F.sort_array("features"))
     offered = materialize(top_per_group(offered, ["content"], ["person_id"], k).drop("content", "rank"))
 
     orders = range(_orders_for(candidates.count) // 2)
@@ -187,7 +183,7 @@ def _search_windows(
             candidates.selectExpr("*", "false AS asks", "true AS answers")
         )
     keyed = sets.select("*", F.posexplode(minhash_keys("features", orders, 3)).alias("pass", "key"))
-    placed = running_totals(keyed, ["pass"], ["key", "person_id", "asks"], {"place": "1"})
+    placed = row_numbers(keyed, ["pass"], ["key", "person_id", "asks"], "place")
     windows = placed.selectExpr(*sets.columns, "pass", f"place div {WINDOW_SETS} AS window")
 
     def search(window: pa.Table) -> pa.Table:

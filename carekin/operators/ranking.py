@@ -25,6 +25,13 @@ def top_per_group(
     return frame.withColumn("rank", rank).where(f"rank <= {k:d}")
 
 
+def row_numbers(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number each group's rows from 1 in column ``name``, however large the group."""
+    return running_totals(frame, groups, order, {name: "1"}).drop(f"all_{name}")
+
+
 def running_totals(
     frame: DataFrame,
     groups: Sequence[str],

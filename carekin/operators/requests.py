@@ -10,7 +10,8 @@ from carekin.operators.features import SetTable
 from carekin.operators.joins import lookup_join, union_all
 from carekin.operators.neighbours import NEIGHBOURS, nearest
 from carekin.operators.patients import listed
-from carekin.operators.walks import WalkGraph, nearest_by_walk
+from carekin.operators.walk_neighbours import nearest_by_walk
+from carekin.operators.walks import WalkGraph
 from carekin.sources.scratch import materialize
 
 

@@ -1,4 +1,4 @@
-"""Random walks over the graph, without ever shuffling its edges or the patients' scores.
+"""Random walks over the graph, without shuffling its edges or the patients' scores at each step.
 
 Patients link only to features (concepts and ages), never to each other. So their links are
 partitioned by patient once, and a step carries scores from the features through each patient and
@@ -16,30 +16,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.measures import nine_digits
 from carekin.operators.features import keyed
 from carekin.operators.joins import (
     broadcast_limit,
     estimated_bytes,
     hot_keys,
-    lookup_join,
     parallelism,
     salted_join,
     union_all,
 )
-from carekin.operators.kernels import walk_batch
-from carekin.operators.ranking import running_totals, top_per_group
-from carekin.sources.scratch import checkpoint, materialize, scratch_path
+from carekin.sources.scratch import checkpoint, materialize
 
 STEPS = 10
 RESTART = 0.15
-WALKS_PER_WAVE = 24
-# The largest graph that is copied to the tasks when there are too many walks for one wave.
-MAX_COPIED_LINKS = 8_000_000
 _STORED_BYTES_PER_PARTITION = 16 << 20
 _BLENDED_STEPS = 5
 
@@ -59,6 +51,7 @@ class WalkGraph:
     ``links`` is ``(person_id, feature, edges, degree, share)``, where ``degree`` counts the
     person's edges and ``share`` is the link's part of them. ``concept_links`` is
     ``(feature, target, edges)``, and ``features`` is ``(feature, degree)`` for outgoing edges.
+    All three rest on stored tables, from which Spark rebuilds what an executor loses.
     """
 
     links: DataFrame
@@ -80,13 +73,12 @@ class WalkGraph:
         needed = math.ceil(estimated_bytes(merged) / _STORED_BYTES_PER_PARTITION)
         by_patient = (
             merged.where("person_id IS NOT NULL")
+            .drop("target")
             .repartition(max(parallelism(links.sparkSession), needed), "person_id")
-            .selectExpr(
-                "person_id", "feature", "edges", "sum(edges) OVER (PARTITION BY person_id) AS degree"
-            )
+            .selectExpr("*", "sum(edges) OVER (PARTITION BY person_id) AS degree")
             .selectExpr("*", "edges / degree AS share")
         )
-        concept_links = merged.where("target IS NOT NULL").select("feature", "target", "edges")
+        concept_links = merged.where("target IS NOT NULL").drop("person_id")
         return cls(by_patient.persist(), concept_links, features.drop("links"), *counts)
 
     def __enter__(self) -> WalkGraph:
@@ -104,106 +96,69 @@ class WalkGraph:
         return self.links.select("person_id", "degree").distinct()
 
 
-class _Flow:
-    """One step of ``columns`` along the edges. A vertex passes on ``damping`` of its score."""
-
-    def __init__(self, graph: WalkGraph, columns: Sequence[str], damping: float):
-        self.graph, self.columns, self.damping = graph, list(columns), f"{float(damping)}D"
-        state_bytes = graph.feature_count * 8 * (len(columns) + 2)
-        self._hot = None
-        if state_bytes > broadcast_limit(graph.links.sparkSession):
-            self._hot = hot_keys(union_all([graph.links, graph.concept_links]), ["feature"])
-
-    def each(self, *templates: str) -> list[str]:
-        """Each template once per walk, with the walk's column in place of ``{0}``."""
-        return [template.format(column) for template in templates for column in self.columns]
-
-    def from_patients(self, scores: DataFrame, name: str) -> DataFrame:
-        """What patients' ``scores`` give their features."""
-        linked = self.graph.links.join(scores, "person_id")
-        return linked.selectExpr("feature", *self.each(f"{self.damping} * share * {{0}} AS {name}"))
-
-    def to_patients(self, state: DataFrame) -> DataFrame:
-        """What each patient receives from the features."""
-        received = self.each("coalesce(sum(edges * {0}), 0D) AS {0}")
-        return self._along(self.graph.links, state).groupBy("person_id").agg(*map(F.expr, received))
-
-    def through_patients(self, state: DataFrame, name: str) -> DataFrame:
-        """What the features get back from the patients, two steps later."""
-        received = "sum(edges * {0}) OVER (PARTITION BY person_id)"
-        passed_on = self.each(f"{self.damping} * share * {received} AS {name}")
-        return self._along(self.graph.links, state).selectExpr("feature", *passed_on)
-
-    def between_concepts(self, state: DataFrame) -> DataFrame:
-        arrived = self.each("edges * {0} AS {0}")
-        return self._along(self.graph.concept_links, state).selectExpr("target AS feature", *arrived)
-
-    def _along(self, links: DataFrame, state: DataFrame) -> DataFrame:
-        per_edge = state.where("degree > 0").selectExpr(
-            "feature", *self.each(f"{self.damping} * {{0}} / degree AS {{0}}")
-        )
-        if self._hot is None:
-            return links.join(F.broadcast(per_edge), "feature", "left")
-        return salted_join(links, per_edge, self._hot, "left")
+def check_walk(steps: int, restart: float) -> None:
+    if steps < 1:
+        raise ValueError(f"a walk takes at least one step, not {steps}")
+    if not 0 <= restart <= 1:
+        raise ValueError(f"the restart probability must lie between 0 and 1, not {restart}")
 
 
-def _total(key: str, parts: Sequence[DataFrame]) -> DataFrame:
-    """Add up all other columns of ``parts`` by ``key``."""
-    rows = union_all(parts)
-    sums = (F.expr(f"coalesce(sum({c}), 0D) AS {c}") for c in rows.columns if c != key)
-    return rows.groupBy(key).agg(*sums)
+def walk(
+    graph: WalkGraph,
+    patient_seeds: DataFrame,
+    steps: int = STEPS,
+    restart: float = RESTART,
+    feature_seeds: DataFrame | None = None,
+) -> Scores:
+    """Random walks that start from the seeds, and return there with probability ``restart``."""
+    check_walk(steps, restart)
+    return propagate(graph, patient_seeds, feature_seeds, steps, 1 - restart, restart)
 
 
 def propagate(
     graph: WalkGraph,
-    seeds: DataFrame,
+    patient_seeds: DataFrame | None,
+    feature_seeds: DataFrame | None,
     steps: int,
     damping: float,
     refill: float,
-    feature_seeds: DataFrame | None = None,
 ) -> Scores:
     """Start from the seeds' scores, and in each of ``steps`` let all vertices move at once.
 
-    A vertex splits its score equally over its outgoing edges, or loses it if it has none. Its new
-    score is ``damping`` times what it receives plus ``refill`` times its seed.
+    Seeds have ``person_id`` or ``feature`` first, then a column per walk. A vertex splits its score
+    equally over its outgoing edges, or loses it if it has none. Its new score is ``damping`` times
+    what it receives plus ``refill`` times its seed.
     """
-    if steps < 1:
-        raise ValueError(f"a walk takes at least one step, not {steps}")
-    flow = _Flow(graph, seeds.columns[1:], damping)
-    # Beside its score, a feature's row holds what is due from the patients in the next step.
-    start = [graph.features.selectExpr("*", *flow.each("0D AS {0}")), flow.from_patients(seeds, "due_{0}")]
+    columns = (feature_seeds if patient_seeds is None else patient_seeds).columns[1:]
+    flow, refilled = _Flow(graph, columns, damping), f"{float(refill)}D * {{0}} AS {{0}}"
+    # Beside its scores, a feature's row holds what is due from the patients in the next step.
+    due = [f"due_{column}" for column in columns]
+    start, restarts = [graph.features.selectExpr("*", *_each("0D AS {0}", columns + due))], []
     if feature_seeds is not None:
         start.append(feature_seeds)
+    if patient_seeds is not None:
+        start.append(flow.from_patients(patient_seeds).toDF("feature", *due))
+        restarts.append(patient_seeds.selectExpr("person_id", *_each(refilled, columns)))
     state = checkpoint(_total("feature", start))
-    refilled = f"{float(refill)}D * {{0}} AS {{0}}", f"{float(refill)}D * due_{{0}} AS due_{{0}}"
-    refills = state.selectExpr("feature", "degree", *flow.each(*refilled))
-
-    def arrivals(state: DataFrame) -> list[DataFrame]:
-        due = state.selectExpr("feature", *flow.each("due_{0} AS {0}"))
-        return [refills, due, flow.between_concepts(state)]
-
-    for _ in range(steps - 1):
-        state = checkpoint(_total("feature", [flow.through_patients(state, "due_{0}"), *arrivals(state)]))
-    restarts = seeds.selectExpr("person_id", *flow.each(refilled[0]))
+    refills = state.selectExpr("feature", "degree", *_each(refilled, columns + due))
+
+    def arrivals(state: DataFrame, sent: DataFrame) -> list[DataFrame]:
+        from_patients = state.selectExpr("feature", *_each("due_{0} AS {0}", columns))
+        return [refills, from_patients, flow.between_concepts(sent)]
+
+    for step in range(1, steps):
+        sent = flow.per_edge(state)
+        parts = arrivals(state, sent)
+        if step > 1 or feature_seeds is not None:
+            parts.append(flow.through_patients(sent).toDF("feature", *due))
+        state = checkpoint(_total("feature", parts))
+    sent = flow.per_edge(state)
     return Scores(
-        patients=_total("person_id", [flow.to_patients(state), restarts]),
-        features=_total("feature", arrivals(state)).select("feature", *flow.columns),
+        patients=_total("person_id", [flow.to_patients(sent), *restarts]),
+        features=_total("feature", arrivals(state, sent)).select("feature", *columns),
     )
 
 
-def walk(
-    graph: WalkGraph,
-    seeds: DataFrame,
-    steps: int = STEPS,
-    restart: float = RESTART,
-    feature_seeds: DataFrame | None = None,
-) -> Scores:
-    """Random walks with restart, from ``seeds`` of ``person_id`` and one score column per walk."""
-    if not 0 <= restart <= 1:
-        raise ValueError(f"the restart probability must lie between 0 and 1, not {restart}")
-    return propagate(graph, seeds, steps, 1 - restart, restart, feature_seeds)
-
-
 def converged_walk(
     graph: WalkGraph, seeds: DataFrame, tolerance: float, restart: float = RESTART
 ) -> DataFrame:
@@ -213,36 +168,31 @@ def converged_walk(
     starts from the blend of the last few results whose changes cancel best (Anderson mixing), which
     needs a third of the steps.
     """
-    if not 0 < restart < 1:
-        raise ValueError(f"the restart probability must lie strictly between 0 and 1, not {restart}")
+    if not 0 < restart < 1 or tolerance < 1e-12:
+        raise ValueError("a walk converges for 0 < restart < 1, to a tolerance of 1e-12 at best")
     damping = 1 - restart
     flow = _Flow(graph, ["score"], damping)
     restarts = seeds.selectExpr("person_id", f"{restart}D * score AS score")
-    state = inflow = checkpoint(_total("feature", [graph.features, flow.from_patients(restarts, "{0}")]))
+    state = inflow = checkpoint(_total("feature", [graph.features, flow.from_patients(restarts)]))
     # Score that is misplaced at a feature can reach patients in every second step at best.
     reach = damping / (1 - damping**2)
     for step in itertools.count():
         recent = range(max(step - _BLENDED_STEPS + 1, 0), step + 1)
-        earlier = [f"{kind}_{n}" for kind in ("result", "change") for n in recent[:-1]]
-        moved = [flow.through_patients(state, "{0}"), flow.between_concepts(state), inflow]
-        state = _total("feature", [*moved, state.selectExpr("feature", "score AS start", *earlier)])
-        state = checkpoint(state.selectExpr("*", f"score AS result_{step}", f"score - start AS change_{step}"))
-        products = ", ".join(f"sum(change_{m} * change_{n})" for m in recent for n in recent)
-        change, products = state.selectExpr(f"sum(abs(change_{step}))", f"array({products})").first()
+        history = _each("result_{0}", recent[:-1]) + _each("change_{0}", recent[:-1])
+        sent, kept = flow.per_edge(state), state.selectExpr("feature", "score AS start", *history)
+        parts = [flow.through_patients(sent), flow.between_concepts(sent), inflow, kept]
+        latest = f"score AS result_{step}", f"score - start AS change_{step}"
+        state = checkpoint(_total("feature", parts).selectExpr("*", *latest))
+
+        products = (f"sum(change_{m} * change_{n})" for m in recent for n in recent)
+        change, *products = state.selectExpr(f"sum(abs(change_{step}))", *products).first()
         if not change or change * reach <= tolerance:
             break
         # Plain steps are sure to converge at this rate, so they take over if blending falls behind.
         if change <= damping**step:
-            blend = " + ".join(f"{w}D * result_{n}" for w, n in zip(_blend(products, len(recent)), recent))
+            blend = " + ".join(f"{w}D * result_{n}" for w, n in zip(_blend(products), recent))
             state = state.withColumn("score", F.expr(f"greatest({blend}, 0D)"))
-    return _total("person_id", [flow.to_patients(state), restarts])
-
-
-def _blend(products: list[float], count: int) -> np.ndarray:
-    """The weights, summing to 1, of the shortest blend of vectors with the given dot products."""
-    gram = np.reshape(products, (count, count))
-    weights = np.linalg.solve(gram + 1e-10 * np.diag(gram.diagonal()), np.ones(count))
-    return weights / weights.sum()
+    return _total("person_id", [flow.to_patients(flow.per_edge(state)), restarts])
 
 
 def spread_labels(graph: WalkGraph, labels: DataFrame, steps: int, prior: float) -> DataFrame:
@@ -250,6 +200,7 @@ def spread_labels(graph: WalkGraph, labels: DataFrame, steps: int, prior: float)
 
     The persons in ``labels`` keep their ``value`` throughout; all other vertices start at ``prior``.
     """
+    check_walk(steps, restart=0)
     # Averaging is a walk against the edges, of each vertex's distance from the prior times its
     # degree. Labelled persons swallow what they receive and are refilled in full.
     degrees = graph.patient_degrees()
@@ -257,118 +208,64 @@ def spread_labels(graph: WalkGraph, labels: DataFrame, steps: int, prior: float)
     seeds = materialize(seeds.selectExpr("person_id", f"(value - {prior}D) * degree AS score"))
     links = graph.links.join(labels, "person_id", "left")
     links = links.withColumn("edges", F.expr("if(value IS NULL, edges, 0D)")).drop("value")
-    scores = propagate(replace(graph.reversed(), links=links), seeds, steps, 1, 1)
+    scores = propagate(replace(graph.reversed(), links=links), seeds, None, steps, 1, refill=1)
     unlabelled = scores.patients.join(labels, "person_id", "left_anti").join(degrees, "person_id")
     return unlabelled.selectExpr("person_id", f"{prior}D + score / degree AS value")
 
 
-def nearest_by_walk(
-    graph: WalkGraph,
-    starts: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    steps: int = STEPS,
-    restart: float = RESTART,
-) -> DataFrame:
-    """Stored ``(person_id, rank, neighbour_id, score)`` from a separate, exact walk per start.
+class _Flow:
+    """The moves of score ``columns`` along the edges. A vertex passes on ``damping`` of its score."""
 
-    Each walk visits the whole graph, so the work is starts times edges however it is arranged.
-    Walks run in waves over the partitioned graph. Where one wave won't do and the graph is measured
-    to be small, the starts are partitioned instead, which needs no shuffle between steps.
-    """
-    starts, candidates = starts.select("person_id"), candidates.select("person_id")
-    first = [row[0] for row in starts.limit(WALKS_PER_WAVE + 1).collect()]
-    if len(first) <= WALKS_PER_WAVE:
-        scores = _wave(graph, first, candidates, steps, restart)
-    elif graph.link_count <= MAX_COPIED_LINKS:
-        scores = _walks_on_copies(graph, starts, candidates, k, steps, restart)
-    else:
-        scores = _waves(graph, starts, candidates, k, steps, restart)
-    return materialize(closest(scores, k))
-
-
-def nearest_by_short_walk(
-    graph: WalkGraph, starts: DataFrame, candidates: DataFrame, k: int, restart: float = RESTART
-) -> DataFrame:
-    """Like ``nearest_by_walk``, but estimated at a cost that is linear in the graph.
+    def __init__(self, graph: WalkGraph, columns: Sequence[str], damping: float):
+        self.graph, self.columns, self.damping = graph, columns, f"{float(damping)}D"
+        # The features' scores are broadcast if their counted size allows; else hubs are salted.
+        self.hot = None
+        if graph.feature_count * 8 * (len(columns) + 2) > broadcast_limit(graph.links.sparkSession):
+            self.hot = hot_keys(union_all([graph.links, graph.concept_links]), ["feature"])
 
-    What sets a start's closest patients apart is the score that reaches them in two steps, through
-    a shared feature, and a feature gives most to the holders with the most edges to it. Summing
-    those paths gives a lower bound of the true score, which serves as the estimate.
-    """
-    holders = graph.links.join(candidates, "person_id", "left_semi")
-    order = [F.desc("edges"), F.desc("degree"), "person_id"]
-    exits = top_per_group(holders, ["feature"], order, 2 * k + 1).drop("degree")
-    exits = exits.join(graph.features, "feature").selectExpr(
-        "feature", "person_id AS neighbour_id", "edges / degree AS exit_share"
-    )
-    paths = lookup_join(graph.links.join(starts, "person_id", "left_semi"), materialize(exits), "feature")
-    # Whole numbers add up the same in any order, which keeps ties and ranks the same on every run.
-    total = "sum(ceil(share * exit_share * 1e18)) / 1e18"
-    score = F.expr(f"{restart * (1 - restart) ** 2}D * {total} AS score")
-    found = closest(paths.groupBy("person_id", "neighbour_id").agg(score), k)
-    return materialize(found.withColumn("score", nine_digits("score")))
+    def from_patients(self, scores: DataFrame) -> DataFrame:
+        """What patients' ``scores`` give their features."""
+        given = _each(f"{self.damping} * share * {{0}} AS {{0}}", self.columns)
+        return self.graph.links.join(scores, "person_id").selectExpr("feature", *given)
 
+    def per_edge(self, state: DataFrame) -> DataFrame:
+        """What each feature sends along one of its edges; the ``sent`` of the moves below."""
+        parts = _each(f"{self.damping} * {{0}} / degree AS {{0}}", self.columns)
+        return state.where("degree > 0").selectExpr("feature", *parts)
 
-def closest(scores: DataFrame, k: int) -> DataFrame:
-    """Rank each ``person_id``'s other ``neighbour_id`` values by positive walk ``score``."""
-    reached = scores.where("score > 0 AND person_id != neighbour_id")
-    ranked = top_per_group(reached, ["person_id"], [nine_digits("score").desc(), "neighbour_id"], k)
-    return ranked.select("person_id", "rank", "neighbour_id", "score")
+    def to_patients(self, sent: DataFrame) -> DataFrame:
+        received = _each("edges * {0} AS {0}", self.columns)
+        return self._along(self.graph.links, sent).selectExpr("person_id", *received)
 
+    def through_patients(self, sent: DataFrame) -> DataFrame:
+        """What the features get back from the patients, one step after the patients got it."""
+        received = "sum(edges * {0}) OVER (PARTITION BY person_id)"
+        passed_on = _each(f"{self.damping} * share * {received} AS {{0}}", self.columns)
+        return self._along(self.graph.links, sent).selectExpr("feature", *passed_on)
 
-def _wave(
-    graph: WalkGraph, starts: list[int], candidates: DataFrame, steps: int, restart: float
-) -> DataFrame:
-    if not starts:
-        return candidates.selectExpr("person_id", "person_id AS neighbour_id", "0D AS score").limit(0)
-    columns = [f"walk_{n}" for n in range(len(starts))]
-    ids = F.array(*(F.lit(start).cast("bigint") for start in starts))
-    numbered = graph.links.sparkSession.range(0, len(starts), 1, 1)
-    seeds = numbered.select(
-        F.get(ids, F.expr("int(id)")).alias("person_id"),
-        *(F.expr(f"double(id = {n}) AS {column}") for n, column in enumerate(columns)),
-    )
-    reached = walk(graph, seeds, steps, restart).patients.join(candidates, "person_id", "left_semi")
-    return reached.select(
-        F.col("person_id").alias("neighbour_id"),
-        F.inline(F.arrays_zip(ids, F.array(*columns))).alias("person_id", "score"),
-    )
+    def between_concepts(self, sent: DataFrame) -> DataFrame:
+        arrived = _each("edges * {0} AS {0}", self.columns)
+        return self._along(self.graph.concept_links, sent).selectExpr("target AS feature", *arrived)
 
+    def _along(self, links: DataFrame, sent: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return links.join(F.broadcast(sent), "feature", "left")
+        return salted_join(links, sent, self.hot, "left")
 
-def _waves(
-    graph: WalkGraph, starts: DataFrame, candidates: DataFrame, k: int, steps: int, restart: float
-) -> DataFrame:
-    spark = starts.sparkSession
-    numbered = running_totals(starts.selectExpr("*", "0 AS list"), ["list"], ["person_id"], {"place": "1"})
-    numbered, folder = materialize(numbered), scratch_path(spark)
-    for first in range(1, numbered.count() + 1, WALKS_PER_WAVE):
-        wave = numbered.where(f"place >= {first} AND place < {first + WALKS_PER_WAVE}")
-        scores = _wave(graph, [row.person_id for row in wave.collect()], candidates, steps, restart)
-        closest(scores, k).drop("rank").write.mode("append").parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def _walks_on_copies(
-    graph: WalkGraph, starts: DataFrame, candidates: DataFrame, k: int, steps: int, restart: float
-) -> DataFrame:
-    def lists(links: DataFrame, owner: str, far_end: str) -> DataFrame:
-        columns = F.expr(f"collect_list({far_end}) AS features"), F.expr("collect_list(edges) AS edges")
-        return links.groupBy(F.col(owner).alias("vertex")).agg(*columns)
 
-    marks = candidates.selectExpr("person_id AS vertex", "true AS is_candidate")
-    patients = lists(graph.links, "person_id", "feature").join(marks, "vertex", "left")
-    concepts = lists(graph.concept_links, "feature", "target")
-    adjacency = union_all([patients.selectExpr("*", "true AS is_patient"), concepts]).fillna(False)
+def _each(template: str, names: Sequence) -> list[str]:
+    return [template.format(name) for name in names]
 
-    blocks = parallelism(starts.sparkSession)
 
-    def routed(rows: DataFrame, block: str):
-        return rows.withColumn("block", F.expr(block)).repartitionById(blocks, "block").groupBy("block")
+def _total(key: str, parts: Sequence[DataFrame]) -> DataFrame:
+    """Add up all other columns of ``parts`` by ``key``."""
+    rows = union_all(parts)
+    sums = (F.expr(f"coalesce(sum({c}), 0D) AS {c}") for c in rows.columns if c != key)
+    return rows.groupBy(key).agg(*sums)
 
-    def run(own_starts: pa.Table, copy: pa.Table) -> pa.Table:
-        return walk_batch.nearest_by_walk(own_starts, copy, steps, restart, k)
 
-    copies = routed(adjacency, f"explode(sequence(0, {blocks - 1}))")
-    shares = routed(starts, f"pmod(hash(person_id), {blocks})")
-    return shares.cogroup(copies).applyInArrow(run, walk_batch.WALK_SCHEMA)
+def _blend(products: list[float]) -> np.ndarray:
+    """The weights, summing to 1, of the shortest blend of vectors with the given dot products."""
+    gram = np.reshape(products, (math.isqrt(len(products)), -1))
+    weights = np.linalg.solve(gram + 1e-10 * np.diag(gram.diagonal()), np.ones(len(gram)))
+    return weights / weights.sum()

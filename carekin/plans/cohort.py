@@ -17,8 +17,8 @@ from carekin.operators.features import SetTable, feature_holders, feature_rows,
 from carekin.operators.joins import lookup_join, union_all
 from carekin.operators.neighbours import NEIGHBOURS, nearest, nearest_within
 from carekin.operators.patients import DIAGNOSIS, with_death_flag
-from carekin.operators.ranking import running_totals, top_per_group
-from carekin.operators.summaries import top_names, with_neighbour_features
+from carekin.operators.ranking import row_numbers, top_per_group
+from carekin.operators.summaries import top_names, top_names_of_neighbours, with_both_sets
 from carekin.operators.vocabulary import concepts_of
 from carekin.plans.inputs import AS_OF_YEAR, Inputs, StudyList
 from carekin.sources.outputs import Output
@@ -43,7 +43,7 @@ def case_control_matching(
     patients = with_death_flag(inputs.patients, inputs["death"]).selectExpr(
         *stratum, "dead", "person_id", f"xxhash64(person_id, {seed:d}) AS draw"
     )
-    numbered = running_totals(patients, [*stratum, "dead"], ["draw", "person_id"], {"pair_no": "1"})
+    numbered = row_numbers(patients, [*stratum, "dead"], ["draw", "person_id"], "pair_no")
     pairs = numbered.groupBy(*stratum, "pair_no").agg(
         F.expr("max(if(dead = 1, person_id, NULL)) AS case_id"),
         F.expr("max(if(dead = 0, person_id, NULL)) AS control_id"),
@@ -60,7 +60,7 @@ def cohort_summary(
     """The top diagnoses, medications, labs, races, genders and ages of dead and of living members."""
     inputs = Inputs(spark, source, as_of_year)
     sets = with_death_flag(inputs.feature_sets(inputs.members(study_list)), inputs["death"])
-    return top_names(sets, inputs["concept"], ["dead"], "person_id")
+    return top_names(sets, inputs["concept"], ["dead"])
 
 
 def cohort_neighbours(
@@ -158,8 +158,7 @@ def cohort_neighbour_summaries(
     """For every member, the six top-five lists of what their nearest fellow members have."""
     inputs = Inputs(spark, source, as_of_year)
     members = inputs.member_sets(study_list)
-    groups = with_neighbour_features(materialize(nearest_within(members, measure, k)), members.frame)
-    return top_names(groups, inputs["concept"], ["person_id"], "neighbour_id")
+    return top_names_of_neighbours(nearest_within(members, measure, k), members, inputs["concept"])
 
 
 def neighbour_diagnosis_suggestions(
@@ -174,10 +173,8 @@ def neighbour_diagnosis_suggestions(
     """For every member, the diagnoses that they lack and the most of their Jaccard neighbours have."""
     inputs = Inputs(spark, source, as_of_year)
     members = inputs.member_sets(study_list)
-    pairs = with_neighbour_features(materialize(nearest_within(members, JACCARD, k)), members.frame)
-    lacking = pairs.join(members.frame.withColumnRenamed("features", "own"), "person_id").selectExpr(
-        "person_id", "explode(array_except(features, own)) AS concept_id"
-    )
+    pairs = with_both_sets(nearest_within(members, JACCARD, k), members.frame)
+    lacking = pairs.selectExpr("person_id", "explode(array_except(theirs, own)) AS concept_id")
     diagnoses = concepts_of(inputs["concept"], [DIAGNOSIS.name]).select("concept_id")
     votes = (
         lookup_join(lacking, diagnoses, "concept_id", "left_semi")

@@ -8,12 +8,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carekin.functions.measures import JACCARD, set_score
-from carekin.operators.cooccurrence import frequent_sets, holder_counts, pair_counts
-from carekin.operators.joins import lookup_join, union_all
+from carekin.operators.cooccurrence import frequent_pairs, nearest_partners
+from carekin.operators.frequent_sets import frequent_sets
+from carekin.operators.joins import union_all
 from carekin.operators.neighbours import NEIGHBOURS
 from carekin.operators.patients import DIAGNOSIS, MEDICATION, with_death_flag
-from carekin.operators.ranking import top_per_group
 from carekin.plans.inputs import Inputs
 from carekin.sources.outputs import Output
 from carekin.sources.scratch import materialize
@@ -28,17 +27,15 @@ def diagnosis_cooccurrence(spark: SparkSession, source: Source, min_patients: in
     """The comorbidity network: pairs of diagnoses that enough patients both have, with their lift."""
     inputs = Inputs(spark, source)
     sets = materialize(inputs.concept_sets(DIAGNOSIS, concepts=_MAPPED))
-    holders = materialize(holder_counts(sets, "concepts").where(F.col("holders") >= min_patients))
-    pairs = pair_counts(sets.selectExpr("concepts AS firsts", "concepts AS seconds"), ascending=True)
-    pairs = materialize(pairs.where(F.col("together") >= min_patients))
-    pairs = lookup_join(pairs, holders.toDF("first", "patients_1"), "first")
-    return lookup_join(pairs, holders.toDF("second", "patients_2"), "second").selectExpr(
+    baskets = sets.selectExpr("person_id", "concepts AS firsts", "concepts AS seconds")
+    patients = inputs["person"].count()
+    return frequent_pairs(baskets, min_patients, "first < second").selectExpr(
         "first AS concept_id_1",
         "second AS concept_id_2",
         "together AS both_patients",
-        "patients_1",
-        "patients_2",
-        f"together * {inputs['person'].count()}D / (double(patients_1) * patients_2) AS lift",
+        "first_holders AS patients_1",
+        "second_holders AS patients_2",
+        f"together * {patients}D / (double(first_holders) * second_holders) AS lift",
     )
 
 
@@ -50,12 +47,12 @@ def diagnosis_nearest_medications(spark: SparkSession, source: Source, k: int =
         firsts=f"{_MAPPED} AND domain = '{DIAGNOSIS.name}'",
         seconds=f"{_MAPPED} AND domain = '{MEDICATION.name}'",
     )
-    sets = materialize(sets)
-    pairs = lookup_join(pair_counts(sets), holder_counts(sets, "firsts").toDF("first", "diagnosed"), "first")
-    pairs = lookup_join(pairs, holder_counts(sets, "seconds").toDF("second", "treated"), "second")
-    scored = pairs.withColumn("score", set_score(JACCARD, "together", "diagnosed", "treated"))
-    return top_per_group(scored, ["first"], [F.desc("score"), "second"], k).selectExpr(
-        "first AS condition_concept_id", "rank", "second AS drug_concept_id", "together AS shared", "score"
+    return nearest_partners(materialize(sets), k).selectExpr(
+        "first AS condition_concept_id",
+        "rank",
+        "second AS drug_concept_id",
+        "together AS shared",
+        "score",
     )
 
 
@@ -66,8 +63,7 @@ def frequent_concept_sets(
     inputs = Inputs(spark, source)
     needed = max(min_patients, math.ceil(Fraction(str(min_share)) * inputs["person"].count()))
     sets = materialize(with_death_flag(inputs.concept_sets(concepts=_MAPPED), inputs["death"]))
-    holdings = sets.selectExpr("person_id", "explode(concepts) AS concept_id", "dead")
-    return frequent_sets(holdings, needed, max_size).selectExpr(
+    return frequent_sets(sets, needed, max_size).selectExpr(
         "array_join(cast(concepts AS ARRAY<STRING>), ',') AS concept_ids",
         "size(concepts) AS set_size",
         "patients",

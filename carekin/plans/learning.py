@@ -119,7 +119,7 @@ def graph_vertex_embeddings(
     source: Source,
     output: str | None = None,
     dimensions: int = 32,
-    steps: int = 4,
+    steps: int = 3,
     seed: int = 0,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
@@ -184,7 +184,7 @@ def medication_link_prediction(
 
     with Output(spark, output).publish() as version:
         popularity = version.write("popularity", medications.learn_popularity(past))
-        rules = version.write("rules", medications.learn_rules(past, popularity))
+        rules = version.write("rules", medications.learn_rules(past))
         found = version.write("suggestions", checked(medications.suggest(past, popularity, rules, suggestions)))
         baseline = checked(medications.suggest(past, popularity, None, suggestions))
         hits = (

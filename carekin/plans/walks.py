@@ -13,6 +13,7 @@ from carekin.operators.joins import union_all
 from carekin.operators.neighbours import NEIGHBOURS
 from carekin.operators.patients import with_death_flag
 from carekin.operators.ranking import top_per_group
+from carekin.operators.walk_neighbours import nearest_by_short_walk
 from carekin.operators.walks import RESTART, STEPS
 from carekin.plans.inputs import AS_OF_YEAR, Inputs, StudyList
 from carekin.sources.scratch import materialize
@@ -107,4 +108,4 @@ def cohort_walk_neighbours_approx(
     """Near-best walk neighbours among all patients for every member, without a walk for each."""
     inputs = Inputs(spark, source, as_of_year)
     with inputs.walk_graph() as graph:
-        return walks.nearest_by_short_walk(graph, inputs.members(study_list), inputs.patients, k)
+        return nearest_by_short_walk(graph, inputs.members(study_list), inputs.patients, k)

@@ -5,7 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from carekin.operators import components, cooccurrence, joins, neighbours, set_join, walks
+from carekin.operators import (
+    components,
+    cooccurrence,
+    joins,
+    neighbours,
+    set_join,
+    summaries,
+    walk_neighbours,
+)
 from carekin.session import start_session
 from tests import odd_tables
 from tests.brute_force import Population
@@ -72,7 +80,8 @@ def as_if_huge(spark, monkeypatch):
         (set_join, "BITMAP_WORDS", 1),
         (components, "REMAINDER_EDGES", 3),
         (cooccurrence, "PAIRS_PER_ROW", 10),
-        (walks, "MAX_COPIED_LINKS", 0),
+        (summaries, "LONG_RECORD", 15),
+        (walk_neighbours, "MAX_COPIED_LINKS", 0),
     ]
     for module, name, value in limits:
         monkeypatch.setattr(module, name, value)

@@ -40,6 +40,7 @@ def test_without_broadcasts_and_with_every_group_split(spark, odd, as_if_huge):
         population.similar_patient_pairs,
         lookup.similar_random_walk,
         lookup.neighbour_summary,
+        cohort.cohort_neighbour_summaries,
         vocabulary.retired_concept_remap,
         vocabulary.concept_rollup_prevalence,
         concepts.frequent_concept_sets,

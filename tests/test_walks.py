@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from carekin.operators import walks
+from carekin.operators import walk_neighbours, walks
 from carekin.plans.inputs import Inputs
 from carekin.plans.walks import cohort_walk_neighbours_approx, walk_scores_converged
 from carekin.session import run_together
@@ -16,14 +16,14 @@ from tests.odd_tables import LONER, row
 def check_separate_walks(spark, population: Population, steps: int) -> None:
     inputs = Inputs(spark, population.folder)
     with inputs.walk_graph() as graph:
-        found = walks.nearest_by_walk(graph, inputs.members(), inputs.patients, 3, steps, 0.4)
+        found = walk_neighbours.nearest_by_walk(graph, inputs.members(), inputs.patients, 3, steps, 0.4)
     expected = population.walk_neighbours(population.members, population.ids, 3, steps=steps, restart=0.4)
     assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("wave", [8, 64], ids=["on copies of the graph", "in one wave"])
 def test_separate_walks_of_few_steps(spark, odd_population, monkeypatch, wave):
-    monkeypatch.setattr(walks, "WALKS_PER_WAVE", wave)
+    monkeypatch.setattr(walk_neighbours, "WALKS_PER_WAVE", wave)
     run_together(spark, lambda steps: check_separate_walks(spark, odd_population, steps), [1, 2, 3, 4])
 
 
