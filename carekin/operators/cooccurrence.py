@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from carekin.functions.measures import JACCARD, set_score
 from carekin.operators.joins import lookup_join, spread, union_all
 from carekin.operators.ranking import top_per_group
-from carekin.sources.scratch import materialize
 
 # A record with more pairs than this is cut into pieces that different tasks expand.
 PAIRS_PER_ROW = 50_000
