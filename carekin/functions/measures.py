@@ -33,7 +33,7 @@ def set_score(measure: str, shared: str, size: str, other_size: str) -> Column:
 def set_order(measure: str, shared: str, size: str, other_size: str) -> Column:
     """A value that sorts like the score, and is equal exactly when the scores are.
 
-    One division of whole numbers has that property. A square root doesn't, so the cosine is squared.
+    One division of whole numbers has that property. A root doesn't, so the cosine is squared.
     """
     return F.expr(_EXACT_ORDERS[measure].format(i=shared, a=size, b=other_size))
 

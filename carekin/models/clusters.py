@@ -16,7 +16,9 @@ _MLLIB_STEPS = 20
 _RESTLESS_SHARE = 0.03
 
 
-def cluster(sets: SetTable, space: FeatureSpace, count: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+def cluster(
+    sets: SetTable, space: FeatureSpace, count: int, seed: int
+) -> tuple[DataFrame, np.ndarray]:
     """The sets with ``cluster_no`` and ``distance`` to their cluster's exact mean, and the means.
 
     MLlib's centres lag one step behind its clusters, and it can't tell how many patients would
@@ -33,18 +35,27 @@ def cluster(sets: SetTable, space: FeatureSpace, count: int, seed: int) -> tuple
         # Clusters that lost all their patients are dropped, and the others numbered without gaps.
         number = F.array_position(F.lit(sorted(sizes)), F.col("nearest")).cast("int") - 1
         members = placed.select("person_id", "features", number.alias("cluster_no"))
-        shares = ", ".join(f"if(cluster_no = {n}, 1 / sqrt(size(features)), 0D)" for n in range(len(sizes)))
-        sums = space.totals(members.selectExpr("features", f"array({shares}) AS share"), "share", len(sizes))
+        shares = ", ".join(
+            f"if(cluster_no = {n}, 1 / sqrt(size(features)), 0D)" for n in range(len(sizes))
+        )
+        sums = space.totals(
+            members.selectExpr("features", f"array({shares}) AS share"), "share", len(sizes)
+        )
         means = sums / np.array([sizes[n] for n in sorted(sizes)])
-        placed = materialize(assign(members, space, means).selectExpr("*", "distances[cluster_no] AS distance"))
-        if placed.where("distance - distances[nearest] > 1e-9").count() <= _RESTLESS_SHARE * sets.count:
+        placed = materialize(
+            assign(members, space, means).selectExpr("*", "distances[cluster_no] AS distance")
+        )
+        if placed.where(
+            "distance - distances[nearest] > 1e-9"
+        ).count() <= _RESTLESS_SHARE * sets.count:
             return placed.drop("distances", "nearest"), means
 
 
 def assign(sets: DataFrame, space: FeatureSpace, centres: np.ndarray) -> DataFrame:
     """Add the squared ``distances`` to the centres, which are columns, and the ``nearest`` one."""
     squares = F.lit((centres**2).sum(axis=0).tolist())
-    distances = "zip_with(dots, squares, (dot, square) -> greatest(1 + square - 2 * dot / sqrt(size(features)), 0D))"
+    distance = "greatest(1 + square - 2 * dot / sqrt(size(features)), 0D)"
+    distances = f"zip_with(dots, squares, (dot, square) -> {distance})"
     return (
         sets.withColumns({"dots": space.times(centres), "squares": squares})
         .selectExpr(*sets.columns, f"{distances} AS distances")

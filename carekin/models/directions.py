@@ -12,10 +12,12 @@ _MAX_PASSES = 20
 _SETTLED = 0.002
 
 
-def principal_directions(sets: DataFrame, space: FeatureSpace, count: int, seed: int = 0) -> np.ndarray:
+def principal_directions(
+    sets: DataFrame, space: FeatureSpace, count: int, seed: int = 0
+) -> np.ndarray:
     """``count`` orthonormal columns with one row per feature; columns of zeros if fewer exist.
 
-    This is subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass multiplies a thin basis
+    This is subspace iteration (Halko et al., 2011). Each pass multiplies a thin basis
     by the features' co-occurrence matrix, straight from the sets and without forming that matrix.
     """
     directions, width = np.zeros((len(space), count)), min(2 * count, len(space))

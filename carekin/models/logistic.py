@@ -27,7 +27,7 @@ def fit(vectors: DataFrame, features: int, penalty: float) -> tuple[np.ndarray,
         return np.zeros(features), math.nan if not patients else math.inf if dead else -math.inf
 
     # MLlib always searches with features divided by their standard deviation. That blows up the
-    # penalty on rare features, and the search takes hundreds of passes. One extra row of huge values
+    # penalty on rare features, and the search takes hundreds of passes. One row of huge values
     # and vanishing weight adds the penalty's curvature to every variance, which brings it down to
     # about fifteen, while it moves the gradient by less than a billionth.
     death_rate = dead / patients
@@ -38,13 +38,15 @@ def fit(vectors: DataFrame, features: int, penalty: float) -> tuple[np.ndarray,
         F.lit(patients * added_variance / _BALLAST_VALUE**2),
     )
     rows = vectors.selectExpr("vector AS features", "dead AS label", "1D AS weight").union(ballast)
-    learner = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-5)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-5
+    )
     model = learner.fit(rows)
     return model.coefficients.toArray(), model.intercept
 
 
 def predict(sets: DataFrame, weights: DataFrame, intercept: float) -> DataFrame:
-    """Replace ``features`` by a ``probability``. A feature without a row in ``weights`` weighs 0."""
+    """Replace ``features`` by a ``probability``. A feature missing from ``weights`` weighs 0."""
     others = [name for name in sets.columns if name != "features"]
     terms = lookup_join(feature_rows(sets), weights.select("feature", "weight"), "feature", "left")
     margin = F.expr("coalesce(sum(weight), 0)") + F.lit(intercept)

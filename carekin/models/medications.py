@@ -15,7 +15,7 @@ _SHRINKAGE = 10
 
 
 def learn_popularity(histories: DataFrame) -> DataFrame:
-    """``(drug_concept_id, holders, place)`` from rows of distinct ``concepts``; place 1 is the top."""
+    """``(drug_concept_id, holders, place)`` from rows of ``concepts``; place 1 is the top."""
     drugs = holder_counts(histories, "concepts")
     placed = row_numbers(drugs, [], [F.desc("holders"), "concept_id"], "place")
     return placed.selectExpr("concept_id AS drug_concept_id", "holders", "place")
@@ -36,22 +36,29 @@ def learn_rules(histories: DataFrame) -> DataFrame:
     return top_per_group(rules, ["taken"], order, RULES_PER_DRUG).drop("rank")
 
 
-def suggest(histories: DataFrame, popularity: DataFrame, rules: DataFrame | None, n: int) -> DataFrame:
+def suggest(
+    histories: DataFrame, popularity: DataFrame, rules: DataFrame | None, n: int
+) -> DataFrame:
     """Each patient's ``n`` best new drugs: by summed confidence, then by popularity.
 
     Without ``rules`` this is the popularity baseline. Among the top ``n`` drugs plus as many as the
     patient has taken there are always ``n`` new ones, so no other drug needs looking at.
     """
     taken = histories.selectExpr("person_id", "explode(concepts) AS taken")
-    places = histories.selectExpr("person_id", f"explode(sequence(1L, size(concepts) + {n:d}L)) AS place")
+    places = histories.selectExpr(
+        "person_id", f"explode(sequence(1L, size(concepts) + {n:d}L)) AS place"
+    )
     chart = popularity.select("drug_concept_id", "place")
     options = [
         taken.selectExpr("person_id", "taken AS drug_concept_id", "true AS known"),
-        lookup_join(places, chart, "place").selectExpr("person_id", "drug_concept_id", "0BD AS confidence"),
+        lookup_join(places, chart, "place").selectExpr(
+            "person_id", "drug_concept_id", "0BD AS confidence"
+        ),
     ]
     if rules is not None:
         options.append(lookup_join(taken, rules, "taken").drop("taken"))
-    scored = union_all(options).repartition("person_id").groupBy("person_id", "drug_concept_id").agg(
+    by_patient = union_all(options).repartition("person_id")
+    scored = by_patient.groupBy("person_id", "drug_concept_id").agg(
         F.expr("sum(confidence) AS confidence"), F.expr("count(known) AS known")
     )
     new = lookup_join(scored.where("known = 0"), chart, "drug_concept_id")

@@ -16,7 +16,9 @@ _SHARE_PER_UPDATE = 0.25
 _MIN_PATIENTS_PER_UPDATE = 2_000
 
 
-def learn(sets: SetTable, space: FeatureSpace, count: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+def learn(
+    sets: SetTable, space: FeatureSpace, count: int, seed: int
+) -> tuple[DataFrame, np.ndarray]:
     """``(person_id, weights)`` over the topics, and the topics as columns that each sum to 1."""
     if not sets.count:
         return sets.frame.selectExpr("person_id", "array(0D) AS weights"), np.zeros((0, count))
@@ -32,7 +34,9 @@ def learn(sets: SetTable, space: FeatureSpace, count: int, seed: int) -> tuple[D
     )
     with cached(space.vectors(sets)) as vectors:
         model = learner.fit(vectors)
-        mixes = model.transform(vectors).select("person_id", vector_to_array("topicDistribution").alias("weights"))
+        mixes = model.transform(vectors).select(
+            "person_id", vector_to_array("topicDistribution").alias("weights")
+        )
         mixes = materialize(mixes)
     topics = model.topicsMatrix().toArray()
     return mixes, topics / topics.sum(axis=0)

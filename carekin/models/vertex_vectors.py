@@ -29,7 +29,9 @@ def vertex_vectors(graph: WalkGraph, dimensions: int, steps: int, seed: int) ->
 
     vertices = union_all(
         [
-            ends.patients.selectExpr("'patient' AS vertex_type", "person_id AS vertex_id", *columns),
+            ends.patients.selectExpr(
+                "'patient' AS vertex_type", "person_id AS vertex_id", *columns
+            ),
             ends.features.select(*decoded("feature", "vertex"), *columns),
         ]
     )

@@ -25,10 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         near = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (vertex, other)")
         leader = F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS component")
         merges.append(materialize(near.groupBy("vertex").agg(leader)))
-        edges = _simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).select("a", "b"))
+        edges = _simple(
+            _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).select("a", "b")
+        )
 
     remainder = edges.withColumn("block", F.lit(0)).groupBy("block")
-    labels = materialize(remainder.applyInArrow(label_components, "vertex BIGINT, component BIGINT"))
+    labels = materialize(
+        remainder.applyInArrow(label_components, "vertex BIGINT, component BIGINT")
+    )
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "component", labels))
     return labels

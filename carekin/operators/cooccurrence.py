@@ -1,8 +1,8 @@
 """Pairs of concepts that occur in the same patients.
 
-Input is stored ``baskets``: a row per ``person_id`` with two arrays of distinct concepts, ``firsts``
-and ``seconds``. The pairs are the result here, so they have to be formed. They are formed from the
-arrays inside a task and summed there, so the shuffle carries counts per pair of concepts and not per
+Input is stored ``baskets``: a row per ``person_id`` with two sets of concepts, ``firsts`` and
+``seconds``. The pairs are the result here, so they have to be formed. They are formed from the
+arrays inside a task and summed there, so the shuffle carries counts per pair of concepts, not per
 patient. The longest record, which may be a placeholder id with half the vocabulary, is never
 expanded in full: it is looked up for the pairs that can matter.
 """
@@ -38,7 +38,7 @@ def frequent_pairs(baskets: DataFrame, min_together: int, condition: str) -> Dat
 
 
 def nearest_partners(baskets: DataFrame, k: int) -> DataFrame:
-    """Per ``first``, the ``k`` values of ``second`` whose patients have the best Jaccard ``score``."""
+    """Per ``first``, the ``k`` values of ``second`` with the best Jaccard ``score`` of holders."""
     longest = _longest(baskets)
     pairs = _expand(_without(baskets, longest))
     if longest is not None:

@@ -96,7 +96,7 @@ def feature_holders(sets: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SetTable:
-    """Stored, non-empty sets ``(person_id, features)``, measured so that a search can pick its plan.
+    """Stored, non-empty sets ``(person_id, features)``, measured for a search to pick its plan.
 
     An optional array ``weights`` runs parallel to ``features``. A feature's weight is positive and
     the same in every set; sizes and overlaps are then sums of weights instead of counts.

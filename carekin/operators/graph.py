@@ -95,7 +95,7 @@ def vertices(recorded: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def kinds_at(frame: DataFrame, recorded: DataFrame, end: str) -> DataFrame:
-    """Add ``<end>_kind`` for the vertex in ``<end>_type`` and ``<end>_id``; 'dangling' if unknown."""
+    """Add ``<end>_kind`` for the vertex ``<end>_type``, ``<end>_id``; 'dangling' if unknown."""
     kinds = recorded.select(*VERTEX_KEY, "kind").toDF(f"{end}_type", f"{end}_id", f"{end}_kind")
     joined = lookup_join(frame, kinds, [f"{end}_type", f"{end}_id"], "left")
     return joined.fillna({f"{end}_kind": DANGLING})

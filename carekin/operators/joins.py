@@ -26,13 +26,13 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply, which by their bytes would go to very few tasks."""
+    """Partition rows that are about to multiply, which by their bytes would go to few tasks."""
     spark = rows.sparkSession
     return rows.repartition(max(parallelism(spark), _shuffle_partitions(spark)), *keys)
 
 
 def meet_copy(rows: DataFrame, small: DataFrame, blocks: int) -> PandasCogroupedOps:
-    """Cut ``rows`` into blocks by ``person_id``, each in a task of its own with a copy of ``small``.
+    """Cut ``rows`` into blocks by ``person_id``, each in its own task with a copy of ``small``.
 
     This is a broadcast join for work that needs the small side as a whole, such as an index of it.
     The caller has measured ``small``.

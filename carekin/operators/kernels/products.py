@@ -5,13 +5,13 @@ import pyarrow as pa
 
 
 def positions(sets, keys):
-    """Per entry of an array of sets: its set's number, and its feature's place in sorted ``keys``."""
+    """Per entry of the sets: its set's number, and its feature's place in the sorted ``keys``."""
     rows = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
     return rows, np.searchsorted(keys, sets.flatten().to_numpy())
 
 
 def gather_sums(targets, sources, matrix, height):
-    """A matrix whose row ``targets[n]`` has had row ``sources[n]`` of ``matrix`` added, for all n."""
+    """Sum each row ``sources[n]`` of ``matrix`` into row ``targets[n]`` of a new matrix."""
     columns = np.ascontiguousarray(matrix.T)
     return np.stack([np.bincount(targets, column[sources], height) for column in columns], axis=1)
 

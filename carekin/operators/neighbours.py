@@ -52,7 +52,9 @@ def nearest_to_one(
         )
     )
     pair = ["neighbour_id", "neighbour_size", "person_id", "size"]
-    overlaps = lookup_join(offered, wanted, "feature").groupBy(*pair).agg(F.expr("count(*) AS shared"))
+    overlaps = (
+        lookup_join(offered, wanted, "feature").groupBy(*pair).agg(F.expr("count(*) AS shared"))
+    )
     matches = overlaps.selectExpr("*", f"explode(sequence(0, {len(measures) - 1})) AS measure_no")
     return _neighbour_lists(matches, measures, k, weighted=False)
 
@@ -144,10 +146,14 @@ def _search_above_bars(
     # Equal queries get equal answers, and of equal candidates only the k lowest ids can be chosen.
     asked, copies = collapse_copies(queries.frame)
     offered = candidates.frame.withColumn("content", F.sort_array("features"))
-    offered = materialize(top_per_group(offered, ["content"], ["person_id"], k).drop("content", "rank"))
+    offered = materialize(
+        top_per_group(offered, ["content"], ["person_id"], k).drop("content", "rank")
+    )
 
     orders = range(_orders_for(candidates.count) // 2)
-    seeds = _best(_search_windows(asked, offered, measures, k, orders), measures, k, queries.weighted)
+    seeds = _best(
+        _search_windows(asked, offered, measures, k, orders), measures, k, queries.weighted
+    )
     last_seeds = materialize(seeds.where(f"rank = {k}"))
     holders = materialize(feature_holders(offered))
     probes, index = set_join.postings(asked, holders), set_join.postings(offered, holders)
@@ -210,8 +216,15 @@ def _best(matches: DataFrame, measures: Sequence[str], k: int, weighted: bool) -
     return top_per_group(scored, ["person_id", "measure_no"], [order.desc(), "neighbour_id"], k)
 
 
-def _neighbour_lists(matches: DataFrame, measures: Sequence[str], k: int, weighted: bool) -> DataFrame:
+def _neighbour_lists(
+    matches: DataFrame, measures: Sequence[str], k: int, weighted: bool
+) -> DataFrame:
     names = ", ".join(f"'{measure}'" for measure in measures)
     return _best(matches.where("person_id != neighbour_id"), measures, k, weighted).selectExpr(
-        f"array({names})[measure_no] AS metric", "person_id", "rank", "neighbour_id", "shared", "score"
+        f"array({names})[measure_no] AS metric",
+        "person_id",
+        "rank",
+        "neighbour_id",
+        "shared",
+        "score",
     )

@@ -17,12 +17,16 @@ from carekin.sources.scratch import materialize
 
 def questions(requests: DataFrame) -> DataFrame:
     """Each request once, batch or stream, as ``(request_id, person_id, metric_used)``."""
-    asked = requests.select("request_id", "person_id", requested_measure("metric").alias("metric_used"))
+    asked = requests.select(
+        "request_id", "person_id", requested_measure("metric").alias("metric_used")
+    )
     return asked.dropDuplicates(["request_id"])
 
 
-def answers(questions: DataFrame, sets: SetTable, graph: WalkGraph, k: int = NEIGHBOURS) -> DataFrame:
-    """The neighbours for each question. A patient is searched for once, however often asked about."""
+def answers(
+    questions: DataFrame, sets: SetTable, graph: WalkGraph, k: int = NEIGHBOURS
+) -> DataFrame:
+    """The neighbours for each question. A patient asked about often is searched for once."""
     by_walk = F.col("metric_used") == RANDOM_WALK
     queries = SetTable.store(listed(sets.frame, questions.where(~by_walk)))
     walked = nearest_by_walk(graph, listed(sets.frame, questions.where(by_walk)), sets.frame, k)

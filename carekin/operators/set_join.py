@@ -59,7 +59,9 @@ def postings(sets: DataFrame, holders: DataFrame) -> DataFrame:
     return materialize(described.withColumn("hidden", F.expr(f"int(hidden - ({visible}))")))
 
 
-def pairs_reaching_bar(probes: DataFrame, index: DataFrame, measure: str, weighted: bool) -> DataFrame:
+def pairs_reaching_bar(
+    probes: DataFrame, index: DataFrame, measure: str, weighted: bool
+) -> DataFrame:
     """Ids of all pairs that may rank at or before a probing set's bar, and a few that don't.
 
     Both sides are ``postings``. The probes also carry a match to beat: its score ``bar``, its
@@ -100,7 +102,9 @@ def count_overlap(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -
     shared = "double(size(array_intersect(features, others)))"
     if "weights" in queries.columns:
         shared = _sum("zip_with(features, weights, (f, w) -> if(array_contains(others, f), w, 0D))")
-    both = lookup_join(lookup_join(materialize(pairs), others, "neighbour_id"), queries, "person_id")
+    both = lookup_join(
+        lookup_join(materialize(pairs), others, "neighbour_id"), queries, "person_id"
+    )
     return both.selectExpr(
         "person_id",
         "neighbour_id",

@@ -25,7 +25,9 @@ def vote(
     """
     dead = deceased.selectExpr("person_id AS neighbour_id").distinct().selectExpr("*", "1 AS died")
     counts = F.expr("int(count(*)) AS neighbours"), F.expr("int(count(died)) AS dead_neighbours")
-    tallies = lookup_join(neighbours, dead, "neighbour_id", "left").groupBy(*keys).agg(*counts, *extras)
+    tallies = (
+        lookup_join(neighbours, dead, "neighbour_id", "left").groupBy(*keys).agg(*counts, *extras)
+    )
     return (
         subjects.join(tallies, list(keys), "left")
         .withColumn("probability", F.expr("dead_neighbours / neighbours"))

@@ -198,7 +198,7 @@ def converged_walk(
 def spread_labels(graph: WalkGraph, labels: DataFrame, steps: int, prior: float) -> DataFrame:
     """``(person_id, value)`` for unlabelled persons, after repeatedly averaging over neighbours.
 
-    The persons in ``labels`` keep their ``value`` throughout; all other vertices start at ``prior``.
+    The persons in ``labels`` keep their ``value`` throughout; other vertices start at ``prior``.
     """
     check_walk(steps, restart=0)
     # Averaging is a walk against the edges, of each vertex's distance from the prior times its
@@ -214,7 +214,7 @@ def spread_labels(graph: WalkGraph, labels: DataFrame, steps: int, prior: float)
 
 
 class _Flow:
-    """The moves of score ``columns`` along the edges. A vertex passes on ``damping`` of its score."""
+    """The moves of score ``columns`` along the edges, each of which passes on ``damping``."""
 
     def __init__(self, graph: WalkGraph, columns: Sequence[str], damping: float):
         self.graph, self.columns, self.damping = graph, columns, f"{float(damping)}D"

@@ -35,7 +35,7 @@ def case_control_matching(
 ) -> DataFrame:
     """Build a study list by pairing dead and living patients of equal gender, race and age decade.
 
-    Each stratum's cases and controls are numbered in an order drawn from ``seed``, and equal numbers
+    A stratum's cases and controls are numbered in an order drawn from ``seed``, and equal numbers
     make a pair. The paired ids are written as text, one per line.
     """
     inputs = Inputs(spark, source, as_of_year)
@@ -50,14 +50,16 @@ def case_control_matching(
     )
     with Output(spark, output).publish() as version:
         pairs = version.write("pairs", pairs.dropna(subset=["case_id", "control_id"]))
-        version.write_lines("study_list", pairs.selectExpr("stack(2, string(case_id), string(control_id))"))
+        version.write_lines(
+            "study_list", pairs.selectExpr("stack(2, string(case_id), string(control_id))")
+        )
     return pairs
 
 
 def cohort_summary(
     spark: SparkSession, source: Source, study_list: StudyList = None, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
-    """The top diagnoses, medications, labs, races, genders and ages of dead and of living members."""
+    """The top diagnoses, medications, labs, races, genders and ages of dead and living members."""
     inputs = Inputs(spark, source, as_of_year)
     sets = with_death_flag(inputs.feature_sets(inputs.members(study_list)), inputs["death"])
     return top_names(sets, inputs["concept"], ["dead"])
@@ -140,10 +142,16 @@ def cohort_neighbours_by_lab_results(
         .agg(F.expr(f"max(struct(observation_date, observation_id, {state} AS state)) AS latest"))
         .selectExpr("person_id", "observation_concept_id", "latest.state", "latest.observation_id")
     )
-    latest, finding = materialize(lookup_join(latest, members, "person_id")), ["observation_concept_id", "state"]
+    latest, finding = (
+        materialize(lookup_join(latest, members, "person_id")), ["observation_concept_id", "state"]
+    )
     # A row shows one finding only, so a finding's lowest row id is a key of its own.
     keys = latest.groupBy(*finding).agg(F.expr("min(observation_id) AS feature"))
-    sets = lookup_join(latest, keys, finding).groupBy("person_id").agg(F.expr("collect_list(feature) AS features"))
+    sets = (
+        lookup_join(latest, keys, finding)
+        .groupBy("person_id")
+        .agg(F.expr("collect_list(feature) AS features"))
+    )
     return nearest_within(SetTable.store(sets), measure, k)
 
 
@@ -170,7 +178,7 @@ def neighbour_diagnosis_suggestions(
     k: int = NEIGHBOURS,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """For every member, the diagnoses that they lack and the most of their Jaccard neighbours have."""
+    """For every member, the diagnoses that they lack and several of their neighbours have."""
     inputs = Inputs(spark, source, as_of_year)
     members = inputs.member_sets(study_list)
     pairs = with_both_sets(nearest_within(members, JACCARD, k), members.frame)
@@ -196,8 +204,14 @@ def measure_agreement(
     """For every member and pair of set measures, how far the two agree on the nearest members."""
     members = Inputs(spark, source, as_of_year).member_sets(study_list)
     lists = nearest(members, members, SET_MEASURES, k).groupBy("person_id").agg(
-        *(F.expr(f"collect_list(if(metric = '{m}', neighbour_id, NULL)) AS {m}") for m in SET_MEASURES),
-        *(F.expr(f"max(if(metric = '{m}' AND rank = 1, neighbour_id, NULL)) AS first_{m}") for m in SET_MEASURES),
+        *(
+            F.expr(f"collect_list(if(metric = '{m}', neighbour_id, NULL)) AS {m}")
+            for m in SET_MEASURES
+        ),
+        *(
+            F.expr(f"max(if(metric = '{m}' AND rank = 1, neighbour_id, NULL)) AS first_{m}")
+            for m in SET_MEASURES
+        ),
     )
     comparisons = [
         f"""struct('{a}' AS metric_1, '{b}' AS metric_2,

@@ -24,7 +24,7 @@ _SKETCH_BITS = 13
 
 
 def diagnosis_cooccurrence(spark: SparkSession, source: Source, min_patients: int = 2) -> DataFrame:
-    """The comorbidity network: pairs of diagnoses that enough patients both have, with their lift."""
+    """The comorbidity network: pairs of diagnoses that enough patients share, with their lift."""
     inputs = Inputs(spark, source)
     sets = materialize(inputs.concept_sets(DIAGNOSIS, concepts=_MAPPED))
     baskets = sets.selectExpr("person_id", "concepts AS firsts", "concepts AS seconds")
@@ -39,7 +39,9 @@ def diagnosis_cooccurrence(spark: SparkSession, source: Source, min_patients: in
     )
 
 
-def diagnosis_nearest_medications(spark: SparkSession, source: Source, k: int = NEIGHBOURS) -> DataFrame:
+def diagnosis_nearest_medications(
+    spark: SparkSession, source: Source, k: int = NEIGHBOURS
+) -> DataFrame:
     """For each diagnosis, the medications given to most nearly the same patients, by Jaccard."""
     sets = Inputs(spark, source).concept_sets(
         DIAGNOSIS,
@@ -57,9 +59,13 @@ def diagnosis_nearest_medications(spark: SparkSession, source: Source, k: int =
 
 
 def frequent_concept_sets(
-    spark: SparkSession, source: Source, min_patients: int = 5, min_share: float = 0.01, max_size: int = 4
+    spark: SparkSession,
+    source: Source,
+    min_patients: int = 5,
+    min_share: float = 0.01,
+    max_size: int = 4,
 ) -> DataFrame:
-    """Combinations of diagnoses, medications and labs that many patients have, with their deaths."""
+    """Combinations of diagnoses, drugs and labs that many patients have, with their deaths."""
     inputs = Inputs(spark, source)
     needed = max(min_patients, math.ceil(Fraction(str(min_share)) * inputs["person"].count()))
     sets = materialize(with_death_flag(inputs.concept_sets(concepts=_MAPPED), inputs["death"]))
@@ -71,13 +77,16 @@ def frequent_concept_sets(
     )
 
 
-def concept_reach_approx(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def concept_reach_approx(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Estimate the distinct persons per concept, by year and for 'all' years, from stored sketches.
 
     The yearly sketches combine into any period without the records being read again.
     """
     concept = ["domain", "concept_id"]
-    yearly = Inputs(spark, source).records().groupBy(*concept, F.expr("year(start_date) AS year")).agg(
+    records = Inputs(spark, source).records()
+    yearly = records.groupBy(*concept, F.expr("year(start_date) AS year")).agg(
         F.expr("count(*) AS row_count"), F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("sketch")
     )
     yearly = Output(spark, output).save("summaries", yearly)

@@ -20,7 +20,9 @@ RUN = ["run_name"]
 
 
 def prediction_lines_parse(
-    spark: SparkSession, source: Source | None = None, lines: Lines = None, output: str | None = None
+    spark: SparkSession, source: Source | None = None, lines: Lines = None, output: str | None = (
+        None
+    )
 ) -> DataFrame:
     """Parse every line; store the usable pairs, and quarantine the others with the reason."""
     parsed = _parsed(spark, source, lines)
@@ -31,29 +33,39 @@ def prediction_lines_parse(
 
 
 def prediction_file_roc(
-    spark: SparkSession, source: Source | None = None, lines: Lines = None, output: str | None = None
+    spark: SparkSession, source: Source | None = None, lines: Lines = None, output: str | None = (
+        None
+    )
 ) -> DataFrame:
     """Store each run's ROC curve for plotting: the origin, then a point per distinct score."""
     thresholds = roc.thresholds(_parsed(spark, source, lines), RUN)
     return Output(spark, output).save("roc_points", roc.curve(thresholds, RUN))
 
 
-def prediction_file_auc(spark: SparkSession, source: Source | None = None, lines: Lines = None) -> DataFrame:
+def prediction_file_auc(
+    spark: SparkSession, source: Source | None = None, lines: Lines = None
+) -> DataFrame:
     """Each run's area under the ROC curve, with the lines used and the lines left out."""
     thresholds = roc.thresholds(_parsed(spark, source, lines), RUN)
     return roc.area(thresholds, RUN).select(*RUN, "positives", "negatives", "skipped", "auc")
 
 
 def prediction_auc_interval(
-    spark: SparkSession, source: Source | None = None, lines: Lines = None, level: float = 0.95, seed: int = 0
+    spark: SparkSession,
+    source: Source | None = None,
+    lines: Lines = None,
+    level: float = 0.95,
+    seed: int = 0,
 ) -> DataFrame:
     """Each run's AUC with a bootstrap confidence interval, for runs that have both labels."""
     thresholds = roc.thresholds(_parsed(spark, source, lines), RUN)
     return roc.area_interval(thresholds, RUN, level, seed=seed)
 
 
-def prediction_operating_point(spark: SparkSession, source: Source | None = None, lines: Lines = None) -> DataFrame:
-    """Each run's best cut-off by Youden's index, its confusion counts, and the average precision."""
+def prediction_operating_point(
+    spark: SparkSession, source: Source | None = None, lines: Lines = None
+) -> DataFrame:
+    """Each run's best cut-off by Youden's index, its confusion counts and average precision."""
     return roc.best_cut_off(roc.thresholds(_parsed(spark, source, lines), RUN), RUN)
 
 

@@ -24,7 +24,8 @@ points AS (
            count(*) FILTER (label = 1) OVER run AS positives,
            count(*) FILTER (label = 0) OVER run AS negatives
     FROM parsed WHERE status = 'ok'
-    WINDOW run AS (PARTITION BY run_name), falling AS (PARTITION BY run_name ORDER BY score DESC))"""
+    WINDOW run AS (PARTITION BY run_name),
+           falling AS (PARTITION BY run_name ORDER BY score DESC))"""
 
 PREDICTION_LINES_PARSE = statement(_PARSED, "SELECT * FROM parsed")
 

@@ -74,7 +74,9 @@ class Inputs:
         """The feature sets of some patients, by default all."""
         if patients is None:
             return features.feature_sets(self.patients, self.records(), **subsets)
-        return features.feature_sets(patients, features.records_of(self.records(), patients), **subsets)
+        return features.feature_sets(
+            patients, features.records_of(self.records(), patients), **subsets
+        )
 
     def member_sets(self, study_list: StudyList = None) -> features.SetTable:
         return features.SetTable.store(self.feature_sets(self.members(study_list)))

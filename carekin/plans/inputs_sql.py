@@ -121,7 +121,9 @@ def features(name: str, year: int = 2024, records: str = "true", demographics: b
 FEATURES = (PATIENTS, RECORDS, features("features"))
 
 
-def neighbours(name: str, queries: str, candidates: str, sets: str = "features", k: int = 10) -> str:
+def neighbours(
+    name: str, queries: str, candidates: str, sets: str = "features", k: int = 10
+) -> str:
     """The best ``k`` candidates for each query under each set measure, by comparing all of them."""
     return f"""
 {name}_sized AS (SELECT *, count(*) OVER (PARTITION BY person_id) AS n FROM {sets}),
@@ -195,7 +197,8 @@ placed AS (
     FROM ({scores})),
 quality AS (
     SELECT {groups}, count(probability) AS scored, count(dead) - scored AS unscored,
-           count(probability) FILTER (dead = 1) AS dead_scored, avg(probability) AS mean_probability,
+           count(probability) FILTER (dead = 1) AS dead_scored,
+           avg(probability) AS mean_probability,
            avg((probability - dead) ** 2) AS brier,
            (sum(place) FILTER (dead = 1 AND probability IS NOT NULL)
             - dead_scored * (dead_scored + 1) / 2)

@@ -36,7 +36,7 @@ def mortality_logistic_model(
     penalty: float = 0.005,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Store a logistic model of death, the baseline for the neighbour vote, and score held-out patients.
+    """Store a logistic model of death as a baseline for the vote, and score held-out patients.
 
     Patients whose id is divisible by five are held out. They are scored from the stored model, and
     their AUC is stored beside it.
@@ -48,8 +48,12 @@ def mortality_logistic_model(
         weights, intercept = logistic.fit(vectors, len(space), penalty)
     with Output(spark, output).publish() as version:
         weights = version.write("weights", space.table(weight=weights))
-        stored = version.write("intercept", spark.range(0, 1, 1, 1).select(F.lit(intercept).alias("intercept")))
-        scores = version.write("scores", logistic.predict(labelled.where("fold = 0"), weights, stored.first()[0]))
+        stored = version.write(
+            "intercept", spark.range(0, 1, 1, 1).select(F.lit(intercept).alias("intercept"))
+        )
+        scores = version.write(
+            "scores", logistic.predict(labelled.where("fold = 0"), weights, stored.first()[0])
+        )
         _report(version, "auc", _auc_by_fold(scores))
     return scores.select("person_id", "dead", "probability")
 
@@ -61,7 +65,7 @@ def mortality_cross_validated_risk(
     penalty: float = 0.0015,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Give every patient a death risk from a model that never saw their fold; store each fold's AUC."""
+    """Give every patient a death risk from a model that never saw their fold; store the AUCs."""
     labelled = SetTable.measure(_labelled_sets(Inputs(spark, source, as_of_year)))
     space = FeatureSpace.of(labelled.frame)
     with cached(space.vectors(labelled)) as vectors:
@@ -71,8 +75,14 @@ def mortality_cross_validated_risk(
             range(FOLDS),
         )
     weights, intercepts = zip(*models)
-    margin = F.get(space.times(np.column_stack(weights)), "fold") + F.get(F.lit(list(intercepts)), "fold")
-    risks = labelled.frame.select("person_id", "fold", "dead", logistic.probability(margin).alias("probability"))
+    margin = (
+        F.get(space.times(np.column_stack(weights)), "fold") + F.get(
+            F.lit(list(intercepts)), "fold"
+        )
+    )
+    risks = labelled.frame.select(
+        "person_id", "fold", "dead", logistic.probability(margin).alias("probability")
+    )
     with Output(spark, output).publish() as version:
         risks = version.write("scores", risks)
         _report(version, "auc", _auc_by_fold(risks))
@@ -92,7 +102,9 @@ def patient_phenotype_clusters(
     space = FeatureSpace.of(sets.frame)
     placed, centres = clusters.cluster(sets, space, count, seed)
     Output(spark, output).save("centres", space.table(centres=centres))
-    return placed.selectExpr("person_id", "bigint(size(features)) AS features", "cluster_no", "distance")
+    return placed.selectExpr(
+        "person_id", "bigint(size(features)) AS features", "cluster_no", "distance"
+    )
 
 
 def patient_embeddings(
@@ -102,12 +114,14 @@ def patient_embeddings(
     dimensions: int = 16,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Store each patient's features as a short vector whose dot products approximate their overlaps."""
+    """Store a short vector per patient, such that dot products approximate their overlaps."""
     sets = materialize(Inputs(spark, source, as_of_year).feature_sets())
     space = FeatureSpace.of(sets)
     directions = principal_directions(sets, space, dimensions)
     embedded = sets.select(
-        "person_id", F.expr("bigint(size(features)) AS features"), space.times(directions).alias("embedding")
+        "person_id", F.expr("bigint(size(features)) AS features"), space.times(directions).alias(
+            "embedding"
+        )
     )
     with Output(spark, output).publish() as version:
         version.write("directions", space.table(directions=directions))
@@ -123,12 +137,14 @@ def graph_vertex_embeddings(
     seed: int = 0,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Store unit vectors for patients, ages and concepts in one space, shaped by walks over the graph.
+    """Store unit vectors for patients, ages and concepts in one space, shaped by random walks.
 
     Patients with different but related codes come out alike, which no set measure can show.
     """
     with Inputs(spark, source, as_of_year).walk_graph() as graph:
-        return Output(spark, output).save("embeddings", vertex_vectors(graph, dimensions, steps, seed))
+        return Output(spark, output).save(
+            "embeddings", vertex_vectors(graph, dimensions, steps, seed)
+        )
 
 
 def phenotype_topics(
@@ -149,7 +165,9 @@ def phenotype_topics(
     space = FeatureSpace.of(sets.frame)
     mixes, weights = topics.learn(sets, space, count, seed)
     with Output(spark, output).publish() as version:
-        weights = version.write("topics", space.table(weights=weights).selectExpr("feature_id AS concept_id", "weights"))
+        weights = version.write(
+            "topics", space.table(weights=weights).selectExpr("feature_id AS concept_id", "weights")
+        )
         mixes = version.write("patient_topics", mixes)
     per_topic = "posexplode(weights) AS (topic_no, weight)"
     weights = weights.selectExpr("'concept' AS element", "concept_id AS element_id", per_topic)
@@ -165,7 +183,7 @@ def medication_link_prediction(
     cut_off: date = date(2024, 1, 1),
     suggestions: int = 10,
 ) -> DataFrame:
-    """Suggest new drugs for each patient from exposures before a date, and check them on later ones.
+    """Suggest new drugs from each patient's exposures before a date, and check them on later ones.
 
     The model is stored with its hits, beside those of suggesting the most popular drugs.
     """
@@ -185,10 +203,14 @@ def medication_link_prediction(
     with Output(spark, output).publish() as version:
         popularity = version.write("popularity", medications.learn_popularity(past))
         rules = version.write("rules", medications.learn_rules(past))
-        found = version.write("suggestions", checked(medications.suggest(past, popularity, rules, suggestions)))
+        found = version.write(
+            "suggestions", checked(medications.suggest(past, popularity, rules, suggestions))
+        )
         baseline = checked(medications.suggest(past, popularity, None, suggestions))
         hits = (
-            rows.selectExpr(f"'{name}' AS model", "count(*) AS suggestions", "count_if(hit) AS hits")
+            rows.selectExpr(
+                f"'{name}' AS model", "count(*) AS suggestions", "count_if(hit) AS hits"
+            )
             for name, rows in (("rules", found), ("popularity", baseline))
         )
         _report(version, "hits", union_all(hits))
@@ -202,7 +224,9 @@ def _labelled_sets(inputs: Inputs) -> DataFrame:
 
 def _auc_by_fold(scores: DataFrame) -> DataFrame:
     pairs = scores.selectExpr("fold", "dead AS label", "probability AS score")
-    return roc.area(roc.thresholds(pairs, ["fold"]), ["fold"]).select("fold", "positives", "negatives", "auc")
+    return roc.area(roc.thresholds(pairs, ["fold"]), ["fold"]).select(
+        "fold", "positives", "negatives", "auc"
+    )
 
 
 def _report(version: Version, name: str, figures: DataFrame) -> None:

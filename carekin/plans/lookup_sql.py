@@ -76,7 +76,8 @@ NEIGHBOUR_SHARED_FEATURES = statement(
     REQUESTED,
     neighbours("by_sets", "requested", "patients"),
     """counted AS (
-        SELECT *, count(*) OVER (PARTITION BY feature_type, feature_id) AS holders FROM features)""",
+        SELECT *, count(*) OVER (PARTITION BY feature_type, feature_id) AS holders
+        FROM features)""",
     """SELECT n.person_id, rank, neighbour_id, own.feature_type, own.feature_id,
               concept_name AS name, holders
        FROM by_sets n

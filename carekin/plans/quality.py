@@ -25,7 +25,9 @@ ROW_CHECKS = {
 REPEATED_ID = "repeated_id"
 
 
-def source_quality_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def source_quality_report(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Count the rows of each clinical table that fail each check, and store their ids."""
     inputs = Inputs(spark, source)
     records = union_all(
@@ -39,7 +41,9 @@ def source_quality_report(spark: SparkSession, source: Source, output: str | Non
     lives = inputs["person"].select("person_id", "year_of_birth")
     lives = lives.join(first_deaths(inputs["death"]), "person_id", "left")
     concepts = inputs["concept"].select("concept_id", "vocabulary_id", "invalid_reason")
-    described = lookup_join(lookup_join(records, concepts, "concept_id", "left"), lives, "person_id", "left")
+    described = lookup_join(
+        lookup_join(records, concepts, "concept_id", "left"), lives, "person_id", "left"
+    )
 
     failed = ", ".join(f"if({test}, '{name}', NULL)" for name, test in ROW_CHECKS.items())
     faults = described.where(" OR ".join(ROW_CHECKS.values())).selectExpr(
@@ -65,12 +69,16 @@ def dangling_concept_codes(spark: SparkSession, source: Source) -> DataFrame:
     concepts = inputs["concept"].select("concept_id", "vocabulary_id")
     records = lookup_join(inputs.records(), concepts, "concept_id", "left")
     in_graph = F.col("vocabulary_id").isin(*VOCABULARY_IDS.values())
-    dangling = records.where(F.col("vocabulary_id").isNull() | ~in_graph).fillna({"source_value": ""})
+    dangling = records.where(F.col("vocabulary_id").isNull() | ~in_graph).fillna(
+        {"source_value": ""}
+    )
     reason = F.expr(
         """CASE WHEN concept_id = 0 THEN 'unmapped'
                 WHEN vocabulary_id IS NULL THEN 'unknown'
                 ELSE 'other_vocabulary' END AS reason"""
     )
     return dangling.groupBy("domain", "concept_id", "source_value", reason).agg(
-        F.expr("count(DISTINCT record_id) AS records"), F.expr("count(DISTINCT person_id) AS persons")
+        F.expr("count(DISTINCT record_id) AS records"), F.expr(
+            "count(DISTINCT person_id) AS persons"
+        )
     )

@@ -42,9 +42,13 @@ class ClinicalEdges:
         if self.table.exists and fresh.isEmpty():
             return
         added = fresh.groupBy(*self.KEY).agg(
-            F.expr("count(*) AS added"), F.expr("min(start_date) AS earliest"), F.expr("max(start_date) AS latest")
+            F.expr("count(*) AS added"), F.expr("min(start_date) AS earliest"), F.expr(
+                "max(start_date) AS latest"
+            )
+        )
+        action = (
+            "if(records IS NULL, 'inserted', 'updated')" if self.table.exists else "'unchanged'"
         )
-        action = "if(records IS NULL, 'inserted', 'updated')" if self.table.exists else "'unchanged'"
         stored = self.table.read(only=added.select(*self.KEY))
         changed = added.join(stored, self.KEY, "left").selectExpr(
             *self.KEY,
@@ -104,7 +108,9 @@ class PatientDeaths:
 
     def merge(self, notices: DataFrame) -> None:
         dates = self._dates(notices)
-        named = materialize(self.table.read(only=dates.select("person_id")).join(dates, "person_id"))
+        named = materialize(
+            self.table.read(only=dates.select("person_id")).join(dates, "person_id")
+        )
         changed = named.where("size(array_except(noticed, dates)) > 0").selectExpr(
             "person_id",
             "array_union(dates, noticed) AS dates",

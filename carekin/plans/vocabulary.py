@@ -31,7 +31,9 @@ def vocabulary_relations(spark: SparkSession, source: Source) -> DataFrame:
     return Inputs(spark, source).relations()
 
 
-def ancestor_closure_rebuild(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def ancestor_closure_rebuild(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Store a new ancestor table from the current parent links, and compare the old one with it.
 
     A pair is 'missing' from the old table, 'extra' in it, the 'same', or 'differs' in its levels.
@@ -40,7 +42,9 @@ def ancestor_closure_rebuild(spark: SparkSession, source: Source, output: str |
     parent_types = inputs["relationship_type"].where("defines_ancestry = 1")
     chains = shortest_chains(current_links(inputs["concept_relationship"], parent_types))
     pair = ["ancestor_concept_id", "descendant_concept_id"]
-    derived = Output(spark, output).save("concept_ancestor", chains.toDF(*pair, "min_levels_of_separation"))
+    derived = Output(spark, output).save(
+        "concept_ancestor", chains.toDF(*pair, "min_levels_of_separation")
+    )
     stored = (
         inputs["concept_ancestor"]
         .where("ancestor_concept_id != descendant_concept_id")
@@ -59,18 +63,26 @@ def ancestor_closure_rebuild(spark: SparkSession, source: Source, output: str |
     )
 
 
-def retired_concept_remap(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def retired_concept_remap(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Follow replacement links from each retired concept to a current one, and store the mapping.
 
     A chain is 'resolved', stops at a 'dead_end' or runs in a 'cycle'. ``clinical_rows`` tells how
     many records use the retired concept, and so how much its mapping matters.
     """
     inputs = Inputs(spark, source)
-    concepts = inputs["concept"].selectExpr("concept_id AS dst", "invalid_reason IS NULL AS is_current")
+    concepts = inputs["concept"].selectExpr(
+        "concept_id AS dst", "invalid_reason IS NULL AS is_current"
+    )
     retired = concepts.where("NOT is_current").selectExpr("dst AS src")
     link_types = inputs["relationship_type"].where(F.col("relationship_name") == REPLACEMENT_LINK)
     links = current_links(inputs["concept_relationship"], link_types)
-    successors = lookup_join(links, concepts, "dst", "left_semi").groupBy("src").agg(F.expr("min(dst) AS dst"))
+    successors = (
+        lookup_join(links, concepts, "dst", "left_semi")
+        .groupBy("src")
+        .agg(F.expr("min(dst) AS dst"))
+    )
     ends = chain_ends(successors.join(retired, "src", "left_semi"))
     outcomes = lookup_join(ends, concepts, "dst", "left").selectExpr(
         "src AS concept_id",
@@ -80,7 +92,9 @@ def retired_concept_remap(spark: SparkSession, source: Source, output: str | Non
         "if(is_current, dst, NULL) AS current_concept_id",
         "if(is_current, int(hops), NULL) AS hops",
     )
-    Output(spark, output).save("concept_mapping", outcomes.where("status = 'resolved'").drop("status"))
+    Output(spark, output).save(
+        "concept_mapping", outcomes.where("status = 'resolved'").drop("status")
+    )
     usage = inputs.records().groupBy("concept_id").agg(F.expr("count(*) AS clinical_rows"))
     return (
         retired.toDF("concept_id")
@@ -98,8 +112,12 @@ def concept_rollup_prevalence(spark: SparkSession, source: Source) -> DataFrame:
     above = ancestor_pairs(inputs["concept"], inputs["concept_ancestor"], kinds).selectExpr(
         "descendant_concept_id AS concept_id", "ancestor_concept_id AS counted_under"
     )
-    above = union_all([above.distinct(), concepts.selectExpr("concept_id", "concept_id AS counted_under")])
-    held = inputs.concept_sets(DIAGNOSIS, MEDICATION).selectExpr("person_id", "explode(concepts) AS concept_id")
+    above = union_all(
+        [above.distinct(), concepts.selectExpr("concept_id", "concept_id AS counted_under")]
+    )
+    held = inputs.concept_sets(DIAGNOSIS, MEDICATION).selectExpr(
+        "person_id", "explode(concepts) AS concept_id"
+    )
     # A patient's rows already lie together, so counting them once per ancestor needs no shuffle.
     reached = lookup_join(held, above, "concept_id").groupBy("person_id", "counted_under")
     counts = (

@@ -21,7 +21,9 @@ from carekin.sources.tables import Source
 
 
 def pagerank_top_vertices(
-    spark: SparkSession, source: Source, steps: int = STEPS, top: int = 5, as_of_year: int = AS_OF_YEAR
+    spark: SparkSession, source: Source, steps: int = STEPS, top: int = 5, as_of_year: int = (
+        AS_OF_YEAR
+    )
 ) -> DataFrame:
     """The most central vertices of each kind, by PageRank with every vertex starting at 1."""
     inputs = Inputs(spark, source, as_of_year)
@@ -29,14 +31,20 @@ def pagerank_top_vertices(
     with inputs.walk_graph() as graph:
         features = graph.features.select("feature").union(named).distinct()
         seeds = graph.patient_degrees().selectExpr("person_id", "1D AS score")
-        final = walks.walk(graph, seeds, steps, RESTART, features.selectExpr("feature", "1D AS score"))
+        final = walks.walk(
+            graph, seeds, steps, RESTART, features.selectExpr("feature", "1D AS score")
+        )
         scores = union_all(
             [
-                final.patients.selectExpr("'patient' AS vertex_type", "person_id AS vertex_id", "score"),
+                final.patients.selectExpr(
+                    "'patient' AS vertex_type", "person_id AS vertex_id", "score"
+                ),
                 final.features.select(*decoded("feature", "vertex"), "score"),
             ]
         )
-        scores = scores.join(inputs.recorded_vertices(), VERTEX_KEY, "left").fillna({"kind": DANGLING})
+        scores = scores.join(inputs.recorded_vertices(), VERTEX_KEY, "left").fillna(
+            {"kind": DANGLING}
+        )
         ranked = top_per_group(scores, ["kind"], [nine_digits("score").desc(), *VERTEX_KEY], top)
         return materialize(ranked.select("kind", "rank", *VERTEX_KEY, "score"))
 
@@ -76,9 +84,13 @@ def cohort_lookalike_walk(
     seeds = members.withColumn("score", F.lit(1 / max(members.count(), 1)))
     others = inputs["person"].select("person_id").join(members, "person_id", "left_anti")
     with inputs.walk_graph() as graph:
-        scores = walks.walk(graph, seeds, steps, restart).patients.join(graph.patient_degrees(), "person_id")
+        scores = walks.walk(graph, seeds, steps, restart).patients.join(
+            graph.patient_degrees(), "person_id"
+        )
         scores = scores.join(others, "person_id", "left_semi")
-        return materialize(scores.selectExpr("person_id", "score", "score / degree AS score_per_edge"))
+        return materialize(
+            scores.selectExpr("person_id", "score", "score / degree AS score_per_edge")
+        )
 
 
 def mortality_label_spreading(

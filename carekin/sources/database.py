@@ -27,7 +27,9 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database:
         """Take ``url``, ``user`` and ``password`` from the session's settings under ``prefix``."""
-        url, user, password = (spark.conf.get(prefix + k, None) for k in ("url", "user", "password"))
+        url, user, password = (
+            spark.conf.get(prefix + k, None) for k in ("url", "user", "password")
+        )
         if not url:
             raise ValueError(f"set {prefix}url to the database's JDBC address")
         return cls(url, user, password)
@@ -37,7 +39,9 @@ class Database:
         given = {"user": self.user, "password": self.password, "fetchsize": str(FETCH_ROWS)}
         return {name: value for name, value in given.items() if value is not None}
 
-    def key_bounds(self, spark: SparkSession, table: str, key: str) -> tuple[int | None, int | None]:
+    def key_bounds(
+        self, spark: SparkSession, table: str, key: str
+    ) -> tuple[int | None, int | None]:
         """The least and greatest key, computed by the database; both None for an empty table."""
         query = f"(SELECT MIN({key}) AS least_key, MAX({key}) AS greatest_key FROM {table}) bounds"
         return tuple(spark.read.jdbc(self.url, query, properties=self.properties).first())

@@ -75,6 +75,8 @@ class KeyedTable:
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if len(log) > 1:
-            newest = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY merge_no DESC)"
+            newest = (
+                f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY merge_no DESC)"
+            )
             rows = rows.withColumn("age_no", F.expr(newest)).where("age_no = 1")
         return rows.where("NOT deleted").select(*self.columns, "deleted")

@@ -23,7 +23,7 @@ from carekin.sources.scratch import materialize, scratch_scope
 class Arrivals:
     """Parquet files that arrive in ``<folder>/<table>``, and the pace at which they are taken.
 
-    A job works off what has arrived and returns; with an ``interval`` such as '1 minute' it goes on.
+    A job works off what has arrived and returns; with an ``interval`` like '1 minute' it goes on.
     """
 
     folder: str

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from carekin.functions.measures import JACCARD, MINIMUM
 from carekin.operators import requests
-from carekin.operators.features import SetTable, clinical_links, demographic_links, keyed, sets_from_links
+from carekin.operators.features import (
+    SetTable,
+    clinical_links,
+    demographic_links,
+    keyed,
+    sets_from_links,
+)
 from carekin.operators.joins import lookup_join, union_all
 from carekin.operators.neighbours import NEIGHBOURS, nearest, nearest_within
 from carekin.operators.patients import listed
@@ -39,7 +45,9 @@ def watch_neighbours(
     watched = inputs["lookup_request"] if watched is None else inputs.members(watched)
     schema = "person_id BIGINT, rank INT, neighbour_id BIGINT, score DOUBLE"
     lists = KeyedTable(folder, schema, ["person_id", "rank"])
-    sets = KeyedTable(folder.child("sets"), "person_id BIGINT, features ARRAY<BIGINT>", ["person_id"])
+    sets = KeyedTable(
+        folder.child("sets"), "person_id BIGINT, features ARRAY<BIGINT>", ["person_id"]
+    )
     if not sets.exists:
         sets.merge(sets_from_links(demographic_links(inputs.patients)))
 
@@ -71,7 +79,7 @@ def answer_requests(
     k: int = NEIGHBOURS,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Answer each look-up request once with neighbours and a death vote, from a graph prepared once.
+    """Answer each request once with neighbours and a death vote, from a graph prepared once.
 
     A request for a missing or unknown patient is answered as 'unknown_patient'.
     """
@@ -95,7 +103,9 @@ def answer_requests(
         version.write("answers", answers)
 
     with inputs.walk_graph() as graph:
-        arrivals.publish_batches(requests.questions(arrivals.stream(spark, "lookup_request")), folder, append)
+        arrivals.publish_batches(
+            requests.questions(arrivals.stream(spark, "lookup_request")), folder, append
+        )
     return folder.read_appended("answers", schema)
 
 
@@ -127,9 +137,15 @@ def track_death_votes(
         table.merge(vote(members, neighbours, deceased=members.limit(0)))
 
     def recount(newly_dead: DataFrame) -> DataFrame:
-        bereaved = lookup_join(neighbours, newly_dead.toDF("neighbour_id"), "neighbour_id", "left_semi")
-        events = union_all([bereaved.selectExpr("person_id", "1 AS lost"), newly_dead.selectExpr("*", "1 AS died")])
-        changes = events.groupBy("person_id").agg(F.expr("count(lost) AS lost"), F.expr("max(died) AS died"))
+        bereaved = lookup_join(
+            neighbours, newly_dead.toDF("neighbour_id"), "neighbour_id", "left_semi"
+        )
+        events = union_all(
+            [bereaved.selectExpr("person_id", "1 AS lost"), newly_dead.selectExpr("*", "1 AS died")]
+        )
+        changes = events.groupBy("person_id").agg(
+            F.expr("count(lost) AS lost"), F.expr("max(died) AS died")
+        )
         return table.read(only=changes.select("person_id")).join(changes, "person_id").selectExpr(
             "person_id",
             "greatest(dead, died) AS dead",

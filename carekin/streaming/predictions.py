@@ -38,7 +38,9 @@ def track_auc(spark: SparkSession, arrivals: Arrivals, output: str | None = None
     )
 
     def figures(changed: DataFrame) -> DataFrame:
-        by_label = changed.selectExpr("run_name", "stack(2, 0, quantiles_0, 1, quantiles_1) AS (label, scores)")
+        by_label = changed.selectExpr(
+            "run_name", "stack(2, 0, quantiles_0, 1, quantiles_1) AS (label, scores)"
+        )
         pairs = by_label.selectExpr("run_name", "label", "explode(scores) AS score")
         areas = roc.area(roc.thresholds(pairs, ["run_name"], few_scores=True), ["run_name"])
         return changed.join(areas.select("run_name", "auc"), "run_name", "left")

@@ -22,7 +22,7 @@ _DESTINATIONS = {"stored": "left_semi", "quarantine": "left_anti"}
 def ingest_observations(
     spark: SparkSession, source: Source, arrivals: Arrivals, output: str | None = None
 ) -> DataFrame:
-    """Store each lab result once, however late it is sent again; quarantine those of unknown persons.
+    """Store each lab result once, however late it is resent; quarantine those of unknown persons.
 
     Returns both outputs together, told apart by ``destination``. The state is the ids seen so far.
     """
@@ -31,11 +31,15 @@ def ingest_observations(
 
     def append(batch: DataFrame, version: Version) -> None:
         for destination, how in _DESTINATIONS.items():
-            version.write(destination, lookup_join(batch, known, "person_id", how).select(*batch.columns))
+            version.write(
+                destination, lookup_join(batch, known, "person_id", how).select(*batch.columns)
+            )
 
     arrivals.publish_batches(observations.dropDuplicates(["observation_id"]), folder, append)
     return union_all(
-        folder.read_appended(destination, observations.schema).withColumn("destination", F.lit(destination))
+        folder.read_appended(destination, observations.schema).withColumn(
+            "destination", F.lit(destination)
+        )
         for destination in _DESTINATIONS
     )
 
@@ -51,7 +55,10 @@ def track_profiles(
                 concepts BIGINT, first_date DATE, last_date DATE"""
     table = KeyedTable(Output(spark, output), schema, ["person_id"])
     state = arrivals.records(spark).groupBy("person_id").agg(
-        *(F.expr(f"collect_set(if(domain = '{d.name}', concept_id, NULL)) AS {d.name}") for d in DOMAINS),
+        *(
+            F.expr(f"collect_set(if(domain = '{d.name}', concept_id, NULL)) AS {d.name}")
+            for d in DOMAINS
+        ),
         F.expr("min(start_date) AS first_date"),
         F.expr("max(start_date) AS last_date"),
     )
@@ -65,7 +72,9 @@ def track_profiles(
         "last_date",
     )
     person = Inputs(spark, source)["person"]
-    arrivals.upsert_batches(profiles, table, lambda batch: batch.join(person, "person_id", "left_semi"))
+    arrivals.upsert_batches(
+        profiles, table, lambda batch: batch.join(person, "person_id", "left_semi")
+    )
     return table.read()
 
 
@@ -76,7 +85,7 @@ def track_top_diagnoses(
     output: str | None = None,
     top: int = TOP_NAMES,
 ) -> DataFrame:
-    """Keep the diagnoses with the most patients in each month current; late rows correct the past."""
+    """Keep each month's most widespread diagnoses current; late rows correct the past."""
     inputs, conditions = Inputs(spark, source), arrivals.stream(spark, DIAGNOSIS.table)
     schema = "month_start DATE, rank INT, name STRING, patients BIGINT"
     table = KeyedTable(Output(spark, output), schema, ["month_start", "rank"])
@@ -95,7 +104,11 @@ def track_top_diagnoses(
     def new_lists(risen: DataFrame) -> DataFrame:
         # Counts only rise, so a month's new list comes from its old one and the counts that rose.
         listed = table.read(only=risen.select("month_start").distinct()).drop("rank")
-        best = union_all([listed, risen]).groupBy("month_start", "name").agg(F.expr("max(patients) AS patients"))
+        best = (
+            union_all([listed, risen])
+            .groupBy("month_start", "name")
+            .agg(F.expr("max(patients) AS patients"))
+        )
         return top_per_group(best, ["month_start"], [F.desc("patients"), "name"], top)
 
     arrivals.upsert_batches(counts, table, new_lists)

@@ -58,7 +58,9 @@ class Population:
         start[self.vertices["patient", person_id]] = 1
         scores = start
         for _ in range(steps):
-            scores = (1 - restart) * np.bincount(dst, scores[src] * weight, len(start)) + restart * start
+            scores = (
+                (1 - restart) * np.bincount(dst, scores[src] * weight, len(start)) + restart * start
+            )
         return {id: float(scores[self.vertices["patient", id]]) for id in self.ids}
 
     def walk_neighbours(self, starts, candidates, k: int, **settings) -> list[tuple]:
@@ -83,7 +85,9 @@ def neighbours(queries: dict, candidates: dict, measure: str, k: int) -> list[tu
         for other_id, other in candidates.items():
             if other_id != person_id and (i := len(own & other)):
                 a, b = len(own), len(other)
-                fraction = {"Minimum": (i, min(a, b)), "Cosine": (i * i, a * b), "Jaccard": (i, a + b - i)}
+                fraction = {
+                    "Minimum": (i, min(a, b)), "Cosine": (i * i, a * b), "Jaccard": (i, a + b - i)
+                }
                 ratios[other_id] = Fraction(*fraction[measure])
         best = sorted(ratios, key=lambda id: (-ratios[id], id))[:k]
         power = 0.5 if measure == "Cosine" else 1.0

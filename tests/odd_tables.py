@@ -34,7 +34,14 @@ ODD_LINES = [
     *("", " \t", "(1,NaN)", "(0,NaN)", "(2,0.5)", "(1,1.5)", "(1,-0.1)", "(1,+0.1)", "(1, 0.5)"),
     *("(1,0.5", "(1,.5)", "(1,1.)", "(1,0.5)(0,0.2)", "(1,٠.5)", "(1,1e999)", "(1,0.5d)", "("),
     *("(1,0.5)\n", "(1,0.5)\r", " (1,0.5)", "INFO done", " (1,0.50)\t", "(0,5E-1)", "(0,1e-999)"),
-    *("(1,1)", "(0,0)", "(1,0.3)", "(0,0.29999999999999993)", "(1,0.8999999999999999)", "(0,001.0)"),
+    *(
+        "(1,1)",
+        "(0,0)",
+        "(1,0.3)",
+        "(0,0.29999999999999993)",
+        "(1,0.8999999999999999)",
+        "(0,001.0)",
+    ),
 ]
 
 _TYPES = {
@@ -45,7 +52,9 @@ _TYPES = {
     "DECIMAL(14,3)": (pa.decimal128(14, 3), Decimal(0)),
     "TIMESTAMP_NTZ": (pa.timestamp("us"), datetime(2024, 12, 31)),
 }
-_DATES = [date(2021, 12, 31), date(2022, 1, 1), date(2023, 12, 1), date(2023, 12, 31), date(2024, 1, 1)]
+_DATES = [
+    date(2021, 12, 31), date(2022, 1, 1), date(2023, 12, 1), date(2023, 12, 31), date(2024, 1, 1)
+]
 
 Tables = dict[str, list[dict]]
 
@@ -55,8 +64,10 @@ def columns(table: str) -> list[list[str]]:
 
 
 def row(table: str, *first, **named) -> dict:
-    """A row with the given first and named values, a filler in other required columns, else null."""
-    filled = {name: _TYPES[kind][1] if required else None for name, kind, *required in columns(table)}
+    """A row with the given values, a filler in the other required columns, and null elsewhere."""
+    filled = {
+        name: _TYPES[kind][1] if required else None for name, kind, *required in columns(table)
+    }
     return filled | dict(zip(filled, first)) | named
 
 
@@ -93,16 +104,25 @@ def _vocabulary(draw: random.Random) -> Tables:
     ]
     concept += [row("concept", id, "unused", vocabulary_id=1) for id in (197, 198, 199)]
     ancestors = [(101, id, 2, draw.choice([1, 2, None])) for id in DIAGNOSES]
-    ancestors += [(102, 103, 1, 1)] * 2 + [(1301, 1302), (601, 602), (101, 801), (801, 802), (404, 102)]
+    ancestors += [(102, 103, 1, 1)] * 2 + [
+        (1301, 1302), (601, 602), (101, 801), (801, 802), (404, 102)
+    ]
 
-    parents = [*zip(range(101, 112), range(102, 113)), (101, 105), (803, 804), (804, 803), (805, 805)]
+    parents = [
+        *zip(range(101, 112), range(102, 113)), (101, 105), (803, 804), (804, 803), (805, 805)
+    ]
     # A chain with a fork, a cycle with a way into it, a self link and two dead ends.
     replaced = [(115, 116), (116, 117), (117, 104), (117, 103), (117, 55), (118, 119), (119, 118)]
     replaced += [(120, 118), (121, 121), (122, 123), (124, 404), (103, 104)]
     links = [(*pair, 1) for pair in parents] + [(*pair, 2) for pair in replaced]
-    links += [(601, 602, 3), (601, 602, 4), (102, 199, 3), (102, 199, 3), (101, 801, 3), (101, 103, 99)]
+    links += [
+        (601, 602, 3), (601, 602, 4), (102, 199, 3), (102, 199, 3), (101, 801, 3), (101, 103, 99)
+    ]
     links += [(1301, 1303, 3), (1201, 1202, 3)]
-    withdrawn = [row("concept_relationship", *link, invalid_reason="D") for link in [(123, 101, 2), (113, 101, 1)]]
+    withdrawn = [
+        row("concept_relationship", *link, invalid_reason="D")
+        for link in [(123, 101, 2), (113, 101, 1)]
+    ]
     types = [(1, "Has kind", 1, 1), (2, "Replaced by"), (3, "Seen with"), (4, "Seen with")]
     return {
         "concept": concept,
@@ -129,17 +149,24 @@ def _people(draw: random.Random) -> Tables:
 def _records(draw: random.Random) -> Tables:
     strays = [0, 404, 7601, LEAST, 101, 801, 1201]
     tables = {}
-    for table, own in ("condition_occurrence", DIAGNOSES), ("drug_exposure", DRUGS), ("observation", LABS):
+    for table, own in ("condition_occurrence", DIAGNOSES), ("drug_exposure", DRUGS), (
+        "observation", LABS
+    ):
         held = [
             (id, draw.choice(own[:4] * 6 + own * 2 + strays))
             for id in [*ORDINARY, STRANGER]
             for _ in range(draw.choice([0, 3, 6, 12]))
         ]
         held += [(id, concept) for id in COPIES for concept in own[:4]]
-        held += [(id, concept) for n, id in enumerate(NEAR_COPIES) for concept in own[n + 2 : n + 6]]
+        held += [
+            (id, concept) for n, id in enumerate(NEAR_COPIES) for concept in own[n + 2 : n + 6]
+        ]
         held += [(1000, concept) for concept in own * 3] + [(STRANGER + 1, 505)]
         ids = [LEAST, GREATEST, *range(-3, len(held))]
-        rows = [row(table, id, *pair, _date(draw)) | _details(table, id, draw) for id, pair in zip(ids, held)]
+        rows = [
+            row(table, id, *pair, _date(draw)) | _details(table, id, draw)
+            for id, pair in zip(ids, held)
+        ]
         tables[table] = rows + draw.sample(rows, 25)
     return tables
 
@@ -147,10 +174,14 @@ def _records(draw: random.Random) -> Tables:
 def _details(table: str, id: int, draw: random.Random) -> dict:
     code = draw.choice([None, "", "a1", "A1", "a1 "])
     if table == "condition_occurrence":
-        return {"condition_source_value": code, "condition_end_date": draw.choice([None, _date(draw)])}
+        return {
+            "condition_source_value": code, "condition_end_date": draw.choice([None, _date(draw)])
+        }
     if table == "drug_exposure":
         sig = AWKWARD_TEXT[id % len(AWKWARD_TEXT)]
-        return {"drug_source_value": code, "sig": sig, "quantity": draw.choice([None, -1, 2**31 - 1])}
+        return {
+            "drug_source_value": code, "sig": sig, "quantity": draw.choice([None, -1, 2**31 - 1])
+        }
     values = [None, *map(Decimal, ["-1", "2", "2.5", "3", "3.001", "99999999999.999"])]
     return {
         "observation_source_value": code,
@@ -163,12 +194,16 @@ def _details(table: str, id: int, draw: random.Random) -> dict:
 
 def _job_inputs(draw: random.Random) -> Tables:
     listed = [*draw.sample(ORDINARY, 25), *COPIES[1:], LONER, WITHOUT_RECORDS[0], STRANGER, None]
-    asked = [(10, "Minimum"), (10, "Minimum"), (10, "Cosine"), (GREATEST, "Jaccard"), (0, "RandomWalk")]
+    asked = [
+        (10, "Minimum"), (10, "Minimum"), (10, "Cosine"), (GREATEST, "Jaccard"), (0, "RandomWalk")
+    ]
     asked += [(20, None), (20, "cosine"), (5003, "Jaccard "), (5013, "Jaccard"), (None, "Cosine")]
     asked += [(-10, "Minimum"), (STRANGER, "RandomWalk"), (LONER, "Cosine"), (LONER, "RandomWalk")]
     requests = [row("lookup_request", n, person_id=id, metric=m) for n, (id, m) in enumerate(asked)]
     runs = {
-        "ward": ODD_LINES + [f"({draw.randint(0, 1)},{draw.randint(0, 10) / 10})" for _ in range(80)],
+        "ward": ODD_LINES + [
+            f"({draw.randint(0, 1)},{draw.randint(0, 10) / 10})" for _ in range(80)
+        ],
         "Ward": [f"({n % 2},{draw.random() * (0.7 + n % 2 * 0.3):.4E})" for n in range(600)],
         "one label": ["(0,0.1)", "(0,0.2)"],
         "one score": ["(0,0.5)", "(1,0.5)", "(1,0.5)"],

@@ -33,7 +33,9 @@ def test_a_stream_works_off_what_has_arrived(spark, tmp_path, capsys):
     (tmp_path / "prediction_line").mkdir()
     lines = odd_tables.as_arrow("prediction_line", odd_tables.build()["prediction_line"])
     pq.write_table(lines, tmp_path / "prediction_line" / "first.parquet")
-    assert cli.main(["track-auc", "--arrivals", str(tmp_path), "--output", str(tmp_path / "out")]) == 0
+    assert cli.main(
+        ["track-auc", "--arrivals", str(tmp_path), "--output", str(tmp_path / "out")]
+    ) == 0
     assert "upside down" in capsys.readouterr().out
 
 
@@ -48,7 +50,11 @@ def test_bad_input_gives_a_plain_message(spark, tmp_path, capsys):
 def test_open_ended_jobs_give_no_rows_for_empty_tables(spark, empty):
     jobs = [job for job in cli.JOBS.values() if job.__module__ == learning.__name__]
     jobs += [population.all_patient_neighbours_approx, population.similar_patient_pairs_approx]
-    jobs += [population.patient_communities, walks.cohort_walk_neighbours_approx, walks.walk_scores_converged]
+    jobs += [
+        population.patient_communities,
+        walks.cohort_walk_neighbours_approx,
+        walks.walk_scores_converged,
+    ]
     jobs += [graph.graph_components, cohort.case_control_matching, concepts.concept_reach_approx]
     jobs += [evaluation.prediction_auc_interval]
     sizes = run_together(spark, lambda job: len(job(spark, empty).collect()), jobs)

@@ -20,8 +20,14 @@ from tests.odd_tables import GREATEST, row
 
 def test_key_ranges_are_balanced_on_keys_that_no_double_can_tell_apart(spark, tmp_path):
     keys = np.array([GREATEST - 3 * n for n in range(30_000)] + [-5] * 15_000)
-    tables = {"cohort_list": [{"person_id": key} for key in keys.tolist()], "death": [], "person": [row("person", 7)]}
-    found = brute_force.grouped(rows_of(ingest.balanced_key_ranges(spark, odd_tables.write(tmp_path, tables), tables)))
+    tables = {
+        "cohort_list": [{"person_id": key} for key in keys.tolist()],
+        "death": [],
+        "person": [row("person", 7)],
+    }
+    found = brute_force.grouped(
+        rows_of(ingest.balanced_key_ranges(spark, odd_tables.write(tmp_path, tables), tables))
+    )
     assert found.pop("person") == [(cut, 7, 1, 7, 7) for cut in range(1, 10)]
     assert list(found) == ["cohort_list"] and len(found["cohort_list"]) == 9
     for cut, key, *figures in found["cohort_list"]:
@@ -41,7 +47,9 @@ def test_concept_reach_is_close_to_the_exact_count(spark, larger_population):
 
 def test_auc_interval_matches_a_bootstrap_of_the_lines(spark, odd_population):
     parsed = odd_population.sql(PREDICTION_LINES_PARSE)
-    runs = brute_force.grouped((run, label, score) for run, _, status, label, score in parsed if status == "ok")
+    runs = brute_force.grouped(
+        (run, label, score) for run, _, status, label, score in parsed if status == "ok"
+    )
     found = rows_of(evaluation.prediction_auc_interval(spark, odd_population.folder))
     assert {run for run, *_ in found} == {"ward", "Ward", "one score", "upside down"}
     assert_rows(evaluation.prediction_auc_interval(spark, odd_population.folder), found)
@@ -49,13 +57,19 @@ def test_auc_interval_matches_a_bootstrap_of_the_lines(spark, odd_population):
     for run, auc, low, high in found:
         labels, scores = map(np.array, zip(*runs[run]))
         sides = scores[labels == 0], scores[labels == 1]
-        redrawn = (np.concatenate([random.choice(side, len(side)) for side in sides]) for _ in range(2000))
-        limits = np.percentile([brute_force.auc(labels, drawn) for drawn in redrawn], [1, 5, 95, 99])
+        redrawn = (
+            np.concatenate([random.choice(side, len(side)) for side in sides]) for _ in range(2000)
+        )
+        limits = np.percentile(
+            [brute_force.auc(labels, drawn) for drawn in redrawn], [1, 5, 95, 99]
+        )
         assert auc == pytest.approx(brute_force.auc(labels, scores))
         assert limits[0] <= low <= limits[1] and limits[2] <= high <= limits[3]
 
 
-def test_matching_pairs_as_many_as_it_can_whatever_the_row_order(spark, odd_population, tmp_path, as_if_huge):
+def test_matching_pairs_as_many_as_it_can_whatever_the_row_order(
+    spark, odd_population, tmp_path, as_if_huge
+):
     patients = odd_population.sql(PATIENT_DEATH_FLAG)
     side = {id: (gender, race, decade, dead) for id, gender, race, _, _, decade, dead in patients}
     sizes = Counter(side.values())
@@ -65,7 +79,9 @@ def test_matching_pairs_as_many_as_it_can_whatever_the_row_order(spark, odd_popu
     assert sorted(pair[:4] for pair in pairs) == sorted(numbers)
     assert all(side[case] == (*s, 1) and side[control] == (*s, 0) for *s, _, case, control in pairs)
 
-    written = read_study_list(spark, Output(spark, tmp_path / "out").current().path_of("study_list"))
+    written = read_study_list(
+        spark, Output(spark, tmp_path / "out").current().path_of("study_list")
+    )
     assert_rows(written, [(id,) for id in {id for pair in pairs for id in pair[4:]}])
     reordered = odd_tables.write(tmp_path / "in", odd_tables.shuffled(odd_tables.build()))
     assert_rows(cohort.case_control_matching(spark, reordered), pairs)

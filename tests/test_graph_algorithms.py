@@ -15,14 +15,19 @@ LINKS = "src BIGINT, dst BIGINT"
 @pytest.mark.parametrize("tables", ["odd_population", "larger_population"])
 def test_graph_components(spark, tables, request):
     population = request.getfixturevalue(tables)
-    parts = {(*min(p), len(p)): p for p in brute_force.components(population.vertices, population.transitions)}
+    parts = {
+        (*min(p), len(p)): p
+        for p in brute_force.components(population.vertices, population.transitions)
+    }
     expected = [(*vertex, *name) for name, part in parts.items() for vertex in part]
     assert_rows(graph_components(spark, population.folder), expected)
 
 
 def test_contraction_handles_long_chains_and_hubs(spark, monkeypatch):
     monkeypatch.setattr(components, "REMAINDER_EDGES", 60)
-    edges = [(n, n + 1) for n in range(400)] + [(-1, n) for n in range(1000, 1300)] * 2 + [(2**62, -5)]
+    edges = (
+        [(n, n + 1) for n in range(400)] + [(-1, n) for n in range(1000, 1300)] * 2 + [(2**62, -5)]
+    )
     found = components.connected_components(spark.createDataFrame([*edges, (777, 777)], LINKS))
     groups = brute_force.grouped((label, vertex) for vertex, label in rows_of(found))
     expected = brute_force.components({end for edge in edges for end in edge}, edges)
@@ -38,7 +43,9 @@ def test_shortest_chains_around_a_long_cycle(spark):
 def test_chain_ends_of_a_long_chain_beside_a_cycle(spark):
     cycle = [(-1, -2), (-2, -3), (-3, -2)]
     found = chain_ends(spark.createDataFrame([(n, n + 1) for n in range(40)] + cycle, LINKS))
-    assert_rows(found, [(n, 40, 40 - n) for n in range(40)] + [(src, None, None) for src, _ in cycle])
+    assert_rows(
+        found, [(n, 40, 40 - n) for n in range(40)] + [(src, None, None) for src, _ in cycle]
+    )
 
 
 def test_integrity_check_notices_missing_and_repeated_vertices(spark, odd):

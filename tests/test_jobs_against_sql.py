@@ -8,7 +8,16 @@ from importlib.util import find_spec
 import pytest
 
 from carekin.cli import JOBS
-from carekin.plans import cohort, concepts, evaluation, graph, ingest, lookup, population, vocabulary
+from carekin.plans import (
+    cohort,
+    concepts,
+    evaluation,
+    graph,
+    ingest,
+    lookup,
+    population,
+    vocabulary,
+)
 from carekin.session import run_together
 from tests.comparison import assert_same, run_sql
 

@@ -14,7 +14,9 @@ from tests.comparison import assert_rows, assert_same, rows_of
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds two thirds of the rows, and some keys are null."""
-    return spark.range(0, 600, 1, 6).selectExpr("nullif(if(id % 3 = 0, id % 50, 0), 9) AS key", "id")
+    return spark.range(0, 600, 1, 6).selectExpr(
+        "nullif(if(id % 3 = 0, id % 50, 0), 9) AS key", "id"
+    )
 
 
 def plan_of(frame, capsys) -> str:
@@ -29,7 +31,9 @@ def test_salted_join_equals_a_plain_one(spark, skewed, as_if_huge, how):
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed, as_if_huge):
-    joined = lookup_join(skewed, spark.range(50).toDF("key"), "key").withColumn("task", F.spark_partition_id())
+    joined = lookup_join(skewed, spark.range(50).toDF("key"), "key").withColumn(
+        "task", F.spark_partition_id()
+    )
     assert len({task for key, _, task in rows_of(joined) if key == 0}) > 1
 
 

@@ -21,23 +21,37 @@ def test_logistic_model_reaches_the_optimum(spark, larger_population, tmp_path):
     weights, intercept = np.zeros(x.shape[1]), 0.0
     for _ in range(600):
         errors = (1 / (1 + np.exp(-x @ weights - intercept)) - dead[~held_out]) / len(x)
-        weights, intercept = weights - 3 * (errors @ x + 0.01 * weights), intercept - 3 * errors.sum()
+        weights, intercept = (
+            weights - 3 * (errors @ x + 0.01 * weights), intercept - 3 * errors.sum()
+        )
     expected = 1 / (1 + np.exp(-people.matrix[held_out] @ weights - intercept))
 
-    ids, labels, found = zip(*sorted(rows_of(learning.mortality_logistic_model(spark, people.folder, tmp_path))))
-    assert list(ids) == np.array(people.ids)[held_out].tolist() and list(labels) == dead[held_out].tolist()
+    ids, labels, found = zip(
+        *sorted(rows_of(learning.mortality_logistic_model(spark, people.folder, tmp_path)))
+    )
+    assert list(ids) == np.array(people.ids)[held_out].tolist() and list(labels) == dead[
+        held_out
+    ].tolist()
     assert np.abs(found - expected).max() < 0.003
-    assert Output(spark, tmp_path).current().read("auc").first().auc == pytest.approx(brute_force.auc(labels, found))
+    assert Output(spark, tmp_path).current().read("auc").first().auc == pytest.approx(
+        brute_force.auc(labels, found)
+    )
 
 
 def test_logistic_model_with_one_class_or_no_training(spark, tmp_path):
     def check(case) -> None:
         ids, dead, probability = case
-        tables = {"person": [row("person", id) for id in ids], "death": [row("death", id) for id in dead]}
+        tables = {
+            "person": [row("person", id) for id in ids], "death": [row("death", id) for id in dead]
+        }
         source = odd_tables.write(tmp_path / str(probability), odd_tables.build() | tables)
-        assert_rows(learning.mortality_logistic_model(spark, source), [(-5, int(-5 in dead), probability)])
+        assert_rows(
+            learning.mortality_logistic_model(spark, source), [(-5, int(-5 in dead), probability)]
+        )
 
-    run_together(spark, check, [([-5, 1, 2], [1, 2], 1.0), ([-5, 1, 2], [-5], 0.0), ([-5], [-5], None)])
+    run_together(
+        spark, check, [([-5, 1, 2], [1, 2], 1.0), ([-5, 1, 2], [-5], 0.0), ([-5], [-5], None)]
+    )
 
 
 def test_out_of_fold_risk_beats_age(spark, larger_population):
@@ -56,14 +70,20 @@ def test_a_folds_deaths_never_reach_its_own_risks(spark, odd, tmp_path):
         found = learning.mortality_cross_validated_risk(spark, source).where("fold = 2")
         return sorted(rows_of(found.select("person_id", "probability")))
 
-    before, after = run_together(spark, risks, [odd, odd_tables.write(tmp_path, odd_tables.shuffled(tables))])
+    before, after = run_together(
+        spark, risks, [odd, odd_tables.write(tmp_path, odd_tables.shuffled(tables))]
+    )
     assert before == after
 
 
 def test_clusters_are_settled_and_distances_exact(spark, larger_population, tmp_path):
-    found = sorted(rows_of(learning.patient_phenotype_clusters(spark, larger_population.folder, tmp_path)))
+    found = sorted(
+        rows_of(learning.patient_phenotype_clusters(spark, larger_population.folder, tmp_path))
+    )
     ids, sizes, numbers, distances = map(np.array, zip(*found))
-    assert ids.tolist() == larger_population.ids and (sizes == larger_population.matrix.sum(axis=1)).all()
+    assert ids.tolist() == larger_population.ids and (
+        sizes == larger_population.matrix.sum(axis=1)
+    ).all()
     assert 15 <= len(set(numbers)) <= 20
     vectors = larger_population.matrix / np.sqrt(sizes)[:, None]
     means = np.array([vectors[numbers == n].mean(axis=0) for n in range(numbers.max() + 1)])
@@ -76,7 +96,9 @@ def test_clusters_are_settled_and_distances_exact(spark, larger_population, tmp_
 
 def test_clusters_do_not_depend_on_row_order(spark, odd, tmp_path):
     reordered = odd_tables.write(tmp_path, odd_tables.shuffled(odd_tables.build()))
-    first, second = run_together(spark, lambda s: learning.patient_phenotype_clusters(spark, s), [odd, reordered])
+    first, second = run_together(
+        spark, lambda s: learning.patient_phenotype_clusters(spark, s), [odd, reordered]
+    )
     assert_rows(first, rows_of(second))
 
 
@@ -86,7 +108,9 @@ def test_embeddings_keep_nearly_all_that_can_be_kept(spark, larger_population, t
     assert (embeddings**2).sum() >= 0.99 * np.linalg.eigvalsh(matrix @ matrix.T)[-16:].sum()
     stored = sorted(rows_of(Output(spark, tmp_path).current().read("directions").drop("feature")))
     directions = np.array([values for *_, values in stored])
-    assert np.allclose(directions.T @ directions, np.eye(16)) and np.allclose(matrix @ directions, embeddings)
+    assert np.allclose(directions.T @ directions, np.eye(16)) and np.allclose(
+        matrix @ directions, embeddings
+    )
 
 
 def test_embeddings_of_few_patients_are_padded_with_zeros(spark, tmp_path):
@@ -94,7 +118,9 @@ def test_embeddings_of_few_patients_are_padded_with_zeros(spark, tmp_path):
     found = sorted(rows_of(learning.patient_embeddings(spark, odd_tables.write(tmp_path, tables))))
     _, sizes, embeddings = map(np.array, zip(*found))
     assert embeddings.shape == (3, 16) and not embeddings[:, 2:].any()
-    assert np.allclose((embeddings**2).sum(axis=1), sizes) and (embeddings[1] == embeddings[2]).all()
+    assert np.allclose((embeddings**2).sum(axis=1), sizes) and (
+        embeddings[1] == embeddings[2]
+    ).all()
 
 
 def wards(folder, concepts_of) -> str:
@@ -102,7 +128,9 @@ def wards(folder, concepts_of) -> str:
     held = [(id, concept) for id in range(60) for concept in concepts_of(id)]
     tables = dict.fromkeys(odd_tables.build(), []) | {
         "person": [row("person", id, 1, 1950) for id in range(60)],
-        "condition_occurrence": [row("condition_occurrence", n, *pair) for n, pair in enumerate(held)],
+        "condition_occurrence": [
+            row("condition_occurrence", n, *pair) for n, pair in enumerate(held)
+        ],
         "concept": [row("concept", id, vocabulary_id=1) for id in range(100, 400)],
         "concept_ancestor": [row("concept_ancestor", c // 100 * 100 + 99, c) for _, c in held] * 2,
     }
@@ -120,10 +148,17 @@ def test_vertex_embeddings_bring_related_codes_together(spark, tmp_path):
 
 
 def test_topics_recover_planted_phenotypes(spark, tmp_path):
-    source = wards(tmp_path, lambda id: [100 * (id % 3 + 1) + n for n in random.Random(id).sample(range(12), 8)])
+    source = wards(
+        tmp_path,
+        lambda id: [100 * (id % 3 + 1) + n for n in random.Random(id).sample(range(12), 8)],
+    )
     found = rows_of(learning.phenotype_topics(spark, source, count=6, top_concepts=5))
-    topics = brute_force.grouped((topic, id) for element, id, topic, _ in found if element == "concept")
-    mixes = brute_force.grouped((id, weight, topic) for element, id, topic, weight in found if element == "patient")
+    topics = brute_force.grouped(
+        (topic, id) for element, id, topic, _ in found if element == "concept"
+    )
+    mixes = brute_force.grouped(
+        (id, weight, topic) for element, id, topic, weight in found if element == "patient"
+    )
     assert len(mixes) == 60
     for person_id, mix in mixes.items():
         assert sum(weight for weight, _ in mix) == pytest.approx(1)
@@ -132,8 +167,12 @@ def test_topics_recover_planted_phenotypes(spark, tmp_path):
 
 def check_suggestions(population, found: list[tuple]) -> None:
     exposures = "SELECT person_id, drug_concept_id, drug_exposure_start_date FROM drug_exposure"
-    taken = [entry for entry in population.sql(exposures) if entry[1] and entry[0] in population.ids]
-    earlier = brute_force.grouped({(id, drug) for id, drug, start in taken if start < date(2024, 1, 1)})
+    taken = [
+        entry for entry in population.sql(exposures) if entry[1] and entry[0] in population.ids
+    ]
+    earlier = brute_force.grouped(
+        {(id, drug) for id, drug, start in taken if start < date(2024, 1, 1)}
+    )
     later = {(id, drug) for id, drug, start in taken if start >= date(2024, 1, 1)}
     known, lists = set().union(*earlier.values()), brute_force.grouped(found)
     assert set(lists) <= set(earlier)
@@ -153,8 +192,12 @@ def test_drug_suggestions_beat_popularity(spark, larger_population, tmp_path):
 
 def test_drug_suggestions_never_see_later_exposures(spark, odd_population, tmp_path):
     tables = odd_tables.shuffled(odd_tables.build())
-    tables["drug_exposure"] = [r for r in tables["drug_exposure"] if r["drug_exposure_start_date"].year < 2024]
+    tables["drug_exposure"] = [
+        r for r in tables["drug_exposure"] if r["drug_exposure_start_date"].year < 2024
+    ]
     sources = [odd_population.folder, odd_tables.write(tmp_path, tables)]
-    found, blind = run_together(spark, lambda s: rows_of(learning.medication_link_prediction(spark, s)), sources)
+    found, blind = run_together(
+        spark, lambda s: rows_of(learning.medication_link_prediction(spark, s)), sources
+    )
     check_suggestions(odd_population, found)
     assert sorted(entry[:3] for entry in found) == sorted(entry[:3] for entry in blind)

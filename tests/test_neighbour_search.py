@@ -19,12 +19,14 @@ from tests.comparison import assert_rows, rows_of
 
 
 def awkward_sets(count: int, seed: int = 0) -> dict[int, set]:
-    """A third are copies, feature 0 is in most, and there is a huge set and one that shares nothing."""
+    """A third are copies, feature 0 is in most, one set is huge and one shares nothing."""
     draw = random.Random(seed)
     sets = {-1: set(range(3000)), 0: {-5}}
     for id in draw.sample(range(1, 10 * count), count):
         rare = {int(draw.paretovariate(0.5)) for _ in range(draw.choice([1, 2, 5, 20]))}
-        sets[id] = {0, 1, 7} if draw.random() < 1 / 3 else rare | ({0} if draw.random() < 0.8 else rare)
+        sets[id] = (
+            {0, 1, 7} if draw.random() < 1 / 3 else rare | ({0} if draw.random() < 0.8 else rare)
+        )
     return sets
 
 
@@ -32,7 +34,9 @@ def as_arrow(sets: dict) -> pa.Table:
     return pa.table({"person_id": list(sets), "features": [list(s) for s in sets.values()]})
 
 
-small_sets = st.dictionaries(st.integers(-50, 50), st.sets(st.integers(0, 40), min_size=1), min_size=1)
+small_sets = st.dictionaries(
+    st.integers(-50, 50), st.sets(st.integers(0, 40), min_size=1), min_size=1
+)
 
 
 @settings(deadline=None, database=None)
@@ -45,9 +49,15 @@ def test_block_search_agrees_with_exact_fractions(queries, candidates, measure,
 
 
 def check_search(spark, queries: dict, candidates: dict) -> None:
-    sides = [SetTable.store(spark.createDataFrame(as_arrow(sets))) for sets in (queries, candidates)]
-    found = neighbours.nearest(sides[0], sides[queries is not candidates], SET_MEASURES, 4).drop("shared")
-    assert_rows(found, [r for m in SET_MEASURES for r in brute_force.neighbours(queries, candidates, m, 4)])
+    sides = [
+        SetTable.store(spark.createDataFrame(as_arrow(sets))) for sets in (queries, candidates)
+    ]
+    found = neighbours.nearest(sides[0], sides[queries is not candidates], SET_MEASURES, 4).drop(
+        "shared"
+    )
+    assert_rows(
+        found, [r for m in SET_MEASURES for r in brute_force.neighbours(queries, candidates, m, 4)]
+    )
 
 
 def check_searches(spark) -> None:
@@ -76,8 +86,14 @@ def test_pairs_at_low_middle_and_full_thresholds(spark, as_if_huge):
 
 
 def test_hashing_finds_pairs_that_lie_exactly_on_the_threshold(spark):
-    sets = {2 * n + side: set(range(20 * n + 4 * side, 20 * n + 4 * side + 12)) for n in range(300) for side in (0, 1)}
-    found = set(rows_of(overlapping_pairs(spark.createDataFrame(as_arrow(sets)), 0.5, hashed_pairs)))
+    sets = {
+        2 * n + side: set(range(20 * n + 4 * side, 20 * n + 4 * side + 12))
+        for n in range(300)
+        for side in (0, 1)
+    }
+    found = set(
+        rows_of(overlapping_pairs(spark.createDataFrame(as_arrow(sets)), 0.5, hashed_pairs))
+    )
     expected = {(2 * n, 2 * n + 1, 8, 0.5) for n in range(300)}
     assert found <= expected and len(found) >= 0.97 * len(expected)
 
@@ -92,7 +108,9 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, odd_population):
 def test_approximate_neighbours_are_near_best_and_repeatable(spark, larger_population, monkeypatch):
     monkeypatch.setattr(neighbours, "WINDOW_SETS", 24)
     sets, job = larger_population.sets, population.all_patient_neighbours_approx
-    found, again = run_together(spark, lambda _: rows_of(job(spark, larger_population.folder)), range(2))
+    found, again = run_together(
+        spark, lambda _: rows_of(job(spark, larger_population.folder)), range(2)
+    )
     assert sorted(found) == sorted(again)
 
     lists = brute_force.grouped(found)
@@ -101,7 +119,9 @@ def test_approximate_neighbours_are_near_best_and_repeatable(spark, larger_popul
         assert [rank for rank, *_ in entries] == list(range(1, 11))
         assert entries == sorted(entries, key=lambda entry: (-entry[2], entry[1]))
         assert len({person_id, *(id for _, id, _ in entries)}) == 11
-        assert all(score == brute_force.jaccard(sets[person_id], sets[id]) for _, id, score in entries)
+        assert all(
+            score == brute_force.jaccard(sets[person_id], sets[id]) for _, id, score in entries
+        )
     shared = larger_population.matrix @ larger_population.matrix.T
     scores = shared / (shared.diagonal()[:, None] + shared.diagonal() - shared)
     scores.sort(axis=1)
@@ -110,11 +130,18 @@ def test_approximate_neighbours_are_near_best_and_repeatable(spark, larger_popul
 
 def test_communities_recover_planted_groups(spark):
     draw = random.Random(0)
-    links = [(v, v // 30 * 30 + n, 1.0) for v in range(120) for n in draw.sample(range(30), 10) if n != v % 30]
+    links = [
+        (v, v // 30 * 30 + n, 1.0)
+        for v in range(120)
+        for n in draw.sample(range(30), 10)
+        if n != v % 30
+    ]
     links += [(v, (v + 30) % 120, 0.5) for v in range(120)]
     found = communities(spark.createDataFrame(links, "a BIGINT, b BIGINT, weight DOUBLE"))
     groups = brute_force.grouped((community, vertex) for vertex, community in rows_of(found))
-    assert sorted(groups.values()) == [[(v,) for v in range(first, first + 30)] for first in range(0, 120, 30)]
+    assert sorted(groups.values()) == [
+        [(v,) for v in range(first, first + 30)] for first in range(0, 120, 30)
+    ]
 
 
 def test_every_patient_gets_one_community_named_by_its_lowest_id(spark, odd_population):

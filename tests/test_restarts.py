@@ -32,7 +32,9 @@ def test_report_goes_on_from_finished_stages(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(report, "write_graph", stop)
     with monkeypatch.context() as patch:
         patch.setattr(report, "nearest_to_one", stop)
-        assert_same(report.similarity_report_run(spark, odd, tmp_path), run_sql(odd, SIMILARITY_REPORT_RUN))
+        assert_same(
+            report.similarity_report_run(spark, odd, tmp_path), run_sql(odd, SIMILARITY_REPORT_RUN)
+        )
     for_unknown = report.similarity_report_run(spark, odd, tmp_path, odd_tables.STRANGER)
     assert_rows(for_unknown, [("vote", 1, "Minimum", None)])
     with pytest.raises(InterruptedError):
@@ -69,11 +71,22 @@ def test_scores_are_written_as_lines_and_replaced_on_a_rerun(spark, odd, tmp_pat
 def test_overlapping_and_repeated_deliveries_count_each_record_once(spark, tmp_path):
     def deliver(name: str, *records: tuple):
         tables = {"observation": [row("observation", *record) for record in records]}
-        tables |= {"condition_occurrence": [row("condition_occurrence", 3, 7, 0, APRIL)], "drug_exposure": []}
-        return updates.merge_clinical_delivery(spark, odd_tables.write(tmp_path / name, tables), tmp_path / "out")
+        tables |= {
+            "condition_occurrence": [row("condition_occurrence", 3, 7, 0, APRIL)],
+            "drug_exposure": [],
+        }
+        return updates.merge_clinical_delivery(
+            spark, odd_tables.write(tmp_path / name, tables), tmp_path / "out"
+        )
 
     deliver("first", (1, 7, 600, APRIL), (1, 7, 600, APRIL), (2, 8, 600, APRIL))
-    second = [(1, 7, 600, APRIL), (2, 8, 600, APRIL), (3, 7, 600, MARCH), (4, 7, 601, MAY), (4, 7, 601, MAY)]
+    second = [
+        (1, 7, 600, APRIL),
+        (2, 8, 600, APRIL),
+        (3, 7, 600, MARCH),
+        (4, 7, 601, MAY),
+        (4, 7, 601, MAY),
+    ]
     expected = [
         ("diagnosis", 7, 0, 1, APRIL, APRIL, "unchanged"),
         ("observation", 7, 600, 2, MARCH, APRIL, "updated"),
@@ -87,8 +100,13 @@ def test_overlapping_and_repeated_deliveries_count_each_record_once(spark, tmp_p
 
 def test_death_notices_merge_once_and_strangers_are_set_aside(spark, tmp_path):
     def deliver(name: str, *notices: tuple):
-        tables = {"person": [row("person", id) for id in range(1, 5)], "death": [row("death", *n) for n in notices]}
-        return updates.merge_death_notices(spark, odd_tables.write(tmp_path / name, tables), tmp_path / "out")
+        tables = {
+            "person": [row("person", id) for id in range(1, 5)],
+            "death": [row("death", *n) for n in notices],
+        }
+        return updates.merge_death_notices(
+            spark, odd_tables.write(tmp_path / name, tables), tmp_path / "out"
+        )
 
     deliver("first", (1, APRIL), (2, APRIL))
     expected = [(1, 1, MARCH, 2, "confirmed"), (2, 1, APRIL, 1, "unchanged")]
@@ -105,5 +123,7 @@ def test_refresh_leaves_exactly_the_new_lists_and_then_changes_nothing(spark, od
     again = updates.cohort_neighbours_refresh(spark, odd, output=tmp_path)
     assert {status for *_, status in rows_of(again)} == {"kept"}
     assert Output(spark, tmp_path).current().read("changes").isEmpty()
-    current = cohort_neighbours(spark, odd, Inputs(spark, odd)["cohort_list"], ["Jaccard"]).drop("metric")
+    current = cohort_neighbours(spark, odd, Inputs(spark, odd)["cohort_list"], ["Jaccard"]).drop(
+        "metric"
+    )
     assert_same(updates.NeighbourLists(spark, tmp_path).read(), current)

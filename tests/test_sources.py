@@ -31,7 +31,13 @@ def database(spark, odd) -> Database:
 
 @pytest.mark.parametrize(
     "path, name",
-    [("data/a.csv", "a"), ("a-b.csv", "b"), ("x.tsv", "tsv"), ("dir/", "dir/"), ("läb_1.csv", "b_1")],
+    [
+        ("data/a.csv", "a"),
+        ("a-b.csv", "b"),
+        ("x.tsv", "tsv"),
+        ("dir/", "dir/"),
+        ("läb_1.csv", "b_1"),
+    ],
 )
 def test_table_name_from_path(path, name):
     assert table_name_from_path(path) == name
@@ -56,7 +62,9 @@ def test_csv_columns_are_matched_by_header_and_registered_for_sql(spark, tmp_pat
 
 def test_schema_faults_are_named(spark, tmp_path):
     pq.write_table(pa.table({"person_id": ["7"], "death_date": [1]}), tmp_path / "death.parquet")
-    with pytest.raises(SourceError, match="person_id is string instead of bigint.*concept_id is missing"):
+    with pytest.raises(
+        SourceError, match="person_id is string instead of bigint.*concept_id is missing"
+    ):
         Inputs(spark, tmp_path)["death"]
     with pytest.raises(SourceError, match="table person is missing"):
         Inputs(spark, tmp_path)["person"]
@@ -86,7 +94,9 @@ def test_extract_copies_every_row_in_ten_tasks(spark, odd, database, tmp_path):
 
 
 def test_a_job_can_read_straight_from_the_database(spark, odd, database):
-    assert_same(lookup.similar_cosine(spark, DatabaseSource(database, 2)), lookup.similar_cosine(spark, odd))
+    assert_same(
+        lookup.similar_cosine(spark, DatabaseSource(database, 2)), lookup.similar_cosine(spark, odd)
+    )
 
 
 def test_credentials_come_from_settings_and_stay_out_of_text(spark, database, capsys):

@@ -37,7 +37,9 @@ def interrupted(tmp_path, monkeypatch):
         def deliver(part: int):
             for table, rows in tables.items():
                 (tmp_path / table).mkdir(exist_ok=True)
-                pq.write_table(odd_tables.as_arrow(table, rows[part::2]), tmp_path / table / f"{part}.parquet")
+                pq.write_table(
+                    odd_tables.as_arrow(table, rows[part::2]), tmp_path / table / f"{part}.parquet"
+                )
             return job(*arguments, Arrivals(str(tmp_path), files_per_batch=1), tmp_path / "out")
 
         monkeypatch.setattr(Output, "publish", publish_and_stop)
@@ -63,7 +65,9 @@ def test_profiles(spark, odd, interrupted):
 
 
 def test_top_diagnoses(spark, odd, interrupted, as_if_huge):
-    found = interrupted(records.track_top_diagnoses, spark, odd, tables=odd_rows("condition_occurrence"))
+    found = interrupted(
+        records.track_top_diagnoses, spark, odd, tables=odd_rows("condition_occurrence")
+    )
     assert_same(found, run_sql(odd, records_sql.MONTHLY_TOP_DIAGNOSES))
 
 
@@ -87,10 +91,18 @@ def test_auc_stays_close_for_bunched_and_tied_scores(spark, interrupted):
     labels = random.integers(0, 2, 6000)
     spread = random.random(6000) + 0.3 * labels
     runs = {"bunched": 0.5 + 1e-9 * spread, "tied": np.floor(spread * 3) / 4}
-    lines = [row("prediction_line", "aborted", n, text) for n, text in enumerate(["(1,NaN)", "(0,0.5)", "x"])]
+    lines = [
+        row("prediction_line", "aborted", n, text)
+        for n, text in enumerate(["(1,NaN)", "(0,0.5)", "x"])
+    ]
     for run, scores in runs.items():
-        lines += [{"run_name": run, "line_no": n, "line_text": f"({labels[n]},{scores[n]})"} for n in range(6000)]
-    found = brute_force.grouped(rows_of(interrupted(predictions.track_auc, spark, tables={"prediction_line": lines})))
+        lines += [
+            {"run_name": run, "line_no": n, "line_text": f"({labels[n]},{scores[n]})"}
+            for n in range(6000)
+        ]
+    found = brute_force.grouped(
+        rows_of(interrupted(predictions.track_auc, spark, tables={"prediction_line": lines}))
+    )
     assert found["aborted"] == [(0, 1, 2, None)]
     for run, scores in runs.items():
         auc = pytest.approx(brute_force.auc(labels, scores), abs=0.002)

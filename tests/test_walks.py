@@ -16,15 +16,21 @@ from tests.odd_tables import LONER, row
 def check_separate_walks(spark, population: Population, steps: int) -> None:
     inputs = Inputs(spark, population.folder)
     with inputs.walk_graph() as graph:
-        found = walk_neighbours.nearest_by_walk(graph, inputs.members(), inputs.patients, 3, steps, 0.4)
-    expected = population.walk_neighbours(population.members, population.ids, 3, steps=steps, restart=0.4)
+        found = walk_neighbours.nearest_by_walk(
+            graph, inputs.members(), inputs.patients, 3, steps, 0.4
+        )
+    expected = population.walk_neighbours(
+        population.members, population.ids, 3, steps=steps, restart=0.4
+    )
     assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("wave", [8, 64], ids=["on copies of the graph", "in one wave"])
 def test_separate_walks_of_few_steps(spark, odd_population, monkeypatch, wave):
     monkeypatch.setattr(walk_neighbours, "WALKS_PER_WAVE", wave)
-    run_together(spark, lambda steps: check_separate_walks(spark, odd_population, steps), [1, 2, 3, 4])
+    run_together(
+        spark, lambda steps: check_separate_walks(spark, odd_population, steps), [1, 2, 3, 4]
+    )
 
 
 def test_separate_walks_in_waves_over_a_large_graph(spark, odd_population, as_if_huge):
@@ -49,7 +55,9 @@ def test_converged_walk_along_a_one_way_cycle(spark, tmp_path):
         "person": [row("person", 1, 100, 1950), row("person", 2, 106, 1990)],
         "concept": [row("concept", id, vocabulary_id=1) for id in ring],
         "relationship_type": [row("relationship_type", 1)],
-        "concept_relationship": [row("concept_relationship", ring[n - 1], ring[n], 1) for n in range(12)] * 20,
+        "concept_relationship": [
+            row("concept_relationship", ring[n - 1], ring[n], 1) for n in range(12)
+        ] * 20,
     }
     check_converged(spark, Population(odd_tables.write(tmp_path, tables)), 1)
 

@@ -13,7 +13,7 @@ from tests.odd_tables import build, row, write
 
 @pytest.fixture(scope="module")
 def clinic(tmp_path_factory) -> str:
-    """Features: 1 has {F, white, 70, flu, gout}; 2 {F, white, 70}; 3 {M, 0, 70, flu}; 4 {M, 0, -10}."""
+    """Sets: 1 {F, white, 70, flu, gout}; 2 {F, white, 70}; 3 {M, 0, 70, flu}; 4 {M, 0, -10}."""
     people = [(1, 11, 1950, 21), (2, 11, 1954, 21), (3, 12, 1945, None), (4, 12, 2039, 0)]
     concepts = [(11, "F", 12), (12, "M", 12), (21, "white", 13), (70, "flu", 1), (71, "gout", 1)]
     diagnoses = [(1, 70), (1, 70), (1, 71), (3, 70), (3, 0)]
@@ -21,7 +21,9 @@ def clinic(tmp_path_factory) -> str:
         "person": [row("person", *values, race_concept_id=race) for *values, race in people],
         "death": [row("death", 3), row("death", 3), row("death", 1)],
         "concept": [row("concept", id, name, vocabulary_id=v) for id, name, v in concepts],
-        "condition_occurrence": [row("condition_occurrence", n, *d) for n, d in enumerate(diagnoses)],
+        "condition_occurrence": [
+            row("condition_occurrence", n, *d) for n, d in enumerate(diagnoses)
+        ],
     }
     return write(tmp_path_factory.mktemp("clinic"), tables)
 
@@ -51,7 +53,9 @@ def test_vote_counts_a_death_once_and_never_the_patients_own(spark, clinic):
 
 def test_unknown_patient_has_no_neighbours_and_no_probability(spark, clinic):
     measures = ["Cosine", "RandomWalk"]
-    assert_rows(lookup.knn_mortality_vote(spark, clinic, 5, measures), [(m, 0, 0, None) for m in measures])
+    assert_rows(
+        lookup.knn_mortality_vote(spark, clinic, 5, measures), [(m, 0, 0, None) for m in measures]
+    )
 
 
 def test_unknown_measure_is_refused(spark, clinic):
@@ -66,12 +70,16 @@ def test_summary_of_the_neighbours(spark, clinic):
 
 
 def test_ages_follow_the_given_year_and_are_cut_toward_zero(spark, clinic):
-    patients = ingest.patient_death_flag(spark, clinic, as_of_year=2032).select("person_id", "age_decade")
+    patients = ingest.patient_death_flag(spark, clinic, as_of_year=2032).select(
+        "person_id", "age_decade"
+    )
     assert dict(rows_of(patients)) == {1: 80, 2: 70, 3: 80, 4: 0}
 
 
 def test_roc_curve_and_area_from_a_text_file(spark, tmp_path):
     (tmp_path / "night run.txt").write_text("(1,0.9)\n(0,0.5)\r\n(1,5E-1)\n(0,0.1)\n(1,NaN)\n")
-    assert_rows(evaluation.prediction_file_auc(spark, lines=tmp_path), [("night run", 2, 2, 1, 3.5 / 4)])
+    assert_rows(
+        evaluation.prediction_file_auc(spark, lines=tmp_path), [("night run", 2, 2, 1, 3.5 / 4)]
+    )
     points = evaluation.prediction_file_roc(spark, lines=tmp_path).select("point_no", "fpr", "tpr")
     assert_rows(points, [(0, 0.0, 0.0), (1, 0.0, 0.5), (2, 0.5, 1.0), (3, 1.0, 1.0)])
