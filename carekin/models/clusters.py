@@ -28,27 +28,14 @@ def cluster(
         return sets.frame.selectExpr("*", "0 AS cluster_no", "0D AS distance"), np.zeros((0, count))
     with cached(space.vectors(sets, unit_length=True)) as vectors:
         model = KMeans(featuresCol="vector", k=count, maxIter=_MLLIB_STEPS, seed=seed).fit(vectors)
-    means = np.column_stack(model.clusterCenters())
-    placed = materialize(assign(sets.frame, space, means))
+
+    placed = materialize(assign(sets.frame, space, np.column_stack(model.clusterCenters())))
     while True:
-        sizes = dict(placed.groupBy("nearest").count().collect())
-        # Clusters that lost all their patients are dropped, and the others numbered without gaps.
-        number = F.array_position(F.lit(sorted(sizes)), F.col("nearest")).cast("int") - 1
-        members = placed.select("person_id", "features", number.alias("cluster_no"))
-        shares = ", ".join(
-            f"if(cluster_no = {n}, 1 / sqrt(size(features)), 0D)" for n in range(len(sizes))
-        )
-        sums = space.totals(
-            members.selectExpr("features", f"array({shares}) AS share"), "share", len(sizes)
-        )
-        means = sums / np.array([sizes[n] for n in sorted(sizes)])
-        placed = materialize(
-            assign(members, space, means).selectExpr("*", "distances[cluster_no] AS distance")
-        )
-        if placed.where(
-            "distance - distances[nearest] > 1e-9"
-        ).count() <= _RESTLESS_SHARE * sets.count:
-            return placed.drop("distances", "nearest"), means
+        members, means = _move_to_nearest(placed, space)
+        placed = materialize(assign(members, space, means))
+        restless = placed.where("distances[cluster_no] - distances[nearest] > 1e-9").count()
+        if restless <= _RESTLESS_SHARE * sets.count:
+            return placed.selectExpr(*members.columns, "distances[cluster_no] AS distance"), means
 
 
 def assign(sets: DataFrame, space: FeatureSpace, centres: np.ndarray) -> DataFrame:
@@ -61,3 +48,14 @@ def assign(sets: DataFrame, space: FeatureSpace, centres: np.ndarray) -> DataFra
         .selectExpr(*sets.columns, f"{distances} AS distances")
         .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS nearest")
     )
+
+
+def _move_to_nearest(placed: DataFrame, space: FeatureSpace) -> tuple[DataFrame, np.ndarray]:
+    """Put each set in its nearest cluster and take the new means. Empty clusters are dropped."""
+    occupied, sizes = zip(*sorted(placed.groupBy("nearest").count().collect()))
+    number = F.array_position(F.lit(list(occupied)), F.col("nearest")).cast("int") - 1
+    members = placed.select("person_id", "features", number.alias("cluster_no"))
+
+    values = (f"if(cluster_no = {n}, 1 / sqrt(size(features)), 0D)" for n in range(len(sizes)))
+    by_cluster = members.selectExpr("features", f"array({', '.join(values)}) AS by_cluster")
+    return members, space.totals(by_cluster, "by_cluster", len(sizes)) / np.array(sizes)

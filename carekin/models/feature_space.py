@@ -56,9 +56,8 @@ class FeatureSpace:
         same model however the source's rows lie and however large the cluster is.
         """
         others = [name for name in sets.frame.columns if name != "features"]
-        positions = self.table(position=np.arange(len(self), dtype=np.int32)).select(
-            "feature", "position"
-        )
+        numbers = np.arange(len(self), dtype=np.int32)
+        positions = self.table(position=numbers).select("feature", "position")
         partitions = max(math.ceil(sets.entries / _ENTRIES_PER_PARTITION), _MIN_PARTITIONS)
         indexed = (
             lookup_join(feature_rows(sets.frame), positions, "feature", "left")
@@ -71,10 +70,9 @@ class FeatureSpace:
         # SQL has no constructor for sparse vectors, but it reads one from JSON inside the JVM.
         parts = f"""named_struct('type', 0, 'size', {len(self)}, 'indices', indices,
                                  'values', array_repeat({value}, size(indices)))"""
-        vector = F.from_json(
-            F.expr(f"to_json(struct({parts} AS v))"), StructType().add("v", VectorUDT())
-        )
-        return indexed.select(*others, vector["v"].alias("vector"))
+        text = F.expr(f"to_json(struct({parts} AS vector))")
+        vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+        return indexed.select(*others, vector.alias("vector"))
 
     def times(self, matrix: np.ndarray) -> Column:
         """The sum of the matrix rows of a set's ``features``, all of which are in this space."""

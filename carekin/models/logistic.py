@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -16,15 +17,22 @@ from carekin.operators.joins import lookup_join
 _BALLAST_VALUE = 1e9
 
 
-def fit(vectors: DataFrame, features: int, penalty: float) -> tuple[np.ndarray, float]:
+class Model(NamedTuple):
+    weights: np.ndarray
+    intercept: float
+
+
+def fit(vectors: DataFrame, features: int, penalty: float) -> Model:
     """Weights and intercept that minimize mean log loss plus ``penalty`` times the squared weights.
 
     ``vectors`` has ``vector`` and ``dead``. With one class only the intercept is infinite, so that
     class is certain; with no rows it is NaN, and there is no prediction.
     """
     patients, dead = vectors.selectExpr("count(*)", "count_if(dead = 1)").first()
+    if not patients:
+        return Model(np.zeros(features), math.nan)
     if dead in (0, patients):
-        return np.zeros(features), math.nan if not patients else math.inf if dead else -math.inf
+        return Model(np.zeros(features), math.inf if dead else -math.inf)
 
     # MLlib always searches with features divided by their standard deviation. That blows up the
     # penalty on rare features, and the search takes hundreds of passes. One row of huge values
@@ -42,7 +50,7 @@ def fit(vectors: DataFrame, features: int, penalty: float) -> tuple[np.ndarray,
         weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-5
     )
     model = learner.fit(rows)
-    return model.coefficients.toArray(), model.intercept
+    return Model(model.coefficients.toArray(), model.intercept)
 
 
 def predict(sets: DataFrame, weights: DataFrame, intercept: float) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.operators.cooccurrence import frequent_pairs, holder_counts
-from carekin.operators.joins import lookup_join, union_all
+from carekin.operators.frames import union_all
+from carekin.operators.joins import lookup_join
 from carekin.operators.ranking import row_numbers, top_per_group
 
 RULES_PER_DRUG = 30
@@ -45,22 +46,22 @@ def suggest(
     patient has taken there are always ``n`` new ones, so no other drug needs looking at.
     """
     taken = histories.selectExpr("person_id", "explode(concepts) AS taken")
-    places = histories.selectExpr(
-        "person_id", f"explode(sequence(1L, size(concepts) + {n:d}L)) AS place"
-    )
     chart = popularity.select("drug_concept_id", "place")
+    places = histories.withColumn("place", F.expr(f"explode(sequence(1L, size(concepts) + {n:d}))"))
+    popular = lookup_join(places, chart, "place")
     options = [
         taken.selectExpr("person_id", "taken AS drug_concept_id", "true AS known"),
-        lookup_join(places, chart, "place").selectExpr(
-            "person_id", "drug_concept_id", "0BD AS confidence"
-        ),
+        popular.selectExpr("person_id", "drug_concept_id", "0BD AS confidence"),
     ]
     if rules is not None:
         options.append(lookup_join(taken, rules, "taken").drop("taken"))
-    by_patient = union_all(options).repartition("person_id")
-    scored = by_patient.groupBy("person_id", "drug_concept_id").agg(
-        F.expr("sum(confidence) AS confidence"), F.expr("count(known) AS known")
+
+    scored = (
+        union_all(options)
+        .repartition("person_id")
+        .groupBy("person_id", "drug_concept_id")
+        .agg(F.expr("sum(confidence) AS confidence"), F.expr("count(known) AS known"))
     )
-    new = lookup_join(scored.where("known = 0"), chart, "drug_concept_id")
+    new = lookup_join(scored.where("known = 0"), chart, "drug_concept_id", costly=True)
     ranked = top_per_group(new, ["person_id"], [F.desc("confidence"), "place"], n)
     return ranked.select("person_id", "rank", "drug_concept_id")

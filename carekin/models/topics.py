@@ -34,9 +34,7 @@ def learn(
     )
     with cached(space.vectors(sets)) as vectors:
         model = learner.fit(vectors)
-        mixes = model.transform(vectors).select(
-            "person_id", vector_to_array("topicDistribution").alias("weights")
-        )
-        mixes = materialize(mixes)
+        weights = vector_to_array("topicDistribution").alias("weights")
+        mixes = materialize(model.transform(vectors).select("person_id", weights))
     topics = model.topicsMatrix().toArray()
     return mixes, topics / topics.sum(axis=0)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from carekin.functions.features import decoded
-from carekin.operators.joins import union_all
 from carekin.operators.walks import WalkGraph, propagate
 
 
@@ -27,16 +25,7 @@ def vertex_vectors(graph: WalkGraph, dimensions: int, steps: int, seed: int) ->
     patients = propagate(backward, None, features, 1, damping=1, refill=0).patients
     ends = propagate(backward, patients, features, steps, damping=1, refill=0)
 
-    vertices = union_all(
-        [
-            ends.patients.selectExpr(
-                "'patient' AS vertex_type", "person_id AS vertex_id", *columns
-            ),
-            ends.features.select(*decoded("feature", "vertex"), *columns),
-        ]
-    )
     length = f"sqrt({' + '.join(f'{c} * {c}' for c in columns)}) AS length"
     unit = ", ".join(f"if(length > 0, {c} / length, 0)" for c in columns)
-    return vertices.selectExpr("*", length).selectExpr(
-        "vertex_type", "vertex_id", f"array({unit}) AS embedding"
-    )
+    measured = ends.by_vertex().selectExpr("*", length)
+    return measured.selectExpr("vertex_type", "vertex_id", f"array({unit}) AS embedding")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.operators.joins import lookup_join, union_all
+from carekin.operators.frames import union_all
+from carekin.operators.joins import lookup_join
 from carekin.sources.scratch import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.operators.joins import lookup_join
-from carekin.operators.kernels.labels import label_components
+from carekin.operators.kernels.labels import least_connected
 from carekin.sources.scratch import materialize
 
 # A graph counted at no more edges than this (8 MB) is finished in one step.
@@ -20,19 +20,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor, chains too, so the passes are logarithmic in number. A component's
     label is one of its vertices.
     """
-    edges, merges = _simple(edges), []
+    edges = _simple(edges)
+    merges = []
     while edges.count() > REMAINDER_EDGES:
         near = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (vertex, other)")
         leader = F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS component")
-        merges.append(materialize(near.groupBy("vertex").agg(leader)))
-        edges = _simple(
-            _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).select("a", "b")
-        )
+        merge = materialize(near.groupBy("vertex").agg(leader))
+        edges = _simple(_relabel(_relabel(edges, "a", merge), "b", merge))
+        merges.append(merge)
 
     remainder = edges.withColumn("block", F.lit(0)).groupBy("block")
-    labels = materialize(
-        remainder.applyInArrow(label_components, "vertex BIGINT, component BIGINT")
-    )
+    labels = remainder.applyInArrow(least_connected, "vertex BIGINT, component BIGINT")
+    labels = materialize(labels)
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "component", labels))
     return labels

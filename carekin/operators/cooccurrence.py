@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.functions.measures import JACCARD, set_score
-from carekin.operators.joins import lookup_join, spread, union_all
+from carekin.operators.frames import spread, union_all
+from carekin.operators.joins import lookup_join
 from carekin.operators.ranking import top_per_group
 
 # A record with more pairs than this is cut into pieces that different tasks expand.
@@ -86,7 +87,7 @@ def _counted(pairs: DataFrame, baskets: DataFrame, longest: int | None) -> DataF
     for end in ("first", "second"):
         held = baskets.selectExpr("person_id", f"explode({end}s) AS {end}").groupBy(end)
         ends = held.agg(F.expr(f"count(*) AS {end}_holders"), in_longest.alias(f"{end}_in_longest"))
-        counts = lookup_join(counts, ends, end)
+        counts = lookup_join(counts, ends, end, costly=True)
     return counts.selectExpr(
         "first",
         "second",

@@ -5,44 +5,41 @@ Patients with equal sets are searched as one, so a large group of copies costs t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.measures import JACCARD, set_score
-from carekin.operators import set_join
 from carekin.operators.components import connected_components
-from carekin.operators.joins import lookup_join, tiled_join, union_all
-from carekin.operators.neighbours import collapse_copies, minhash_keys
+from carekin.operators.features import collapse_copies
+from carekin.operators.frames import union_all
+from carekin.operators.joins import lookup_join, tiled_join
+from carekin.operators.set_join import pairs_at_least
 from carekin.sources.scratch import materialize
 
-# The chance that the hashed search misses a pair whose score is exactly the threshold.
-MISS_RATE = 0.005
-_BITMAP_WORDS = 2
-
 PairSearch = Callable[[DataFrame, float], DataFrame]
 
 
 def overlapping_pairs(
-    sets: DataFrame, threshold: float, search: PairSearch = set_join.pairs_at_least
+    sets: DataFrame, threshold: float, search: PairSearch = pairs_at_least
 ) -> DataFrame:
-    """``(person_id_1, person_id_2, shared, score)`` for Jaccard scores of ``threshold`` or more."""
+    """``(person_id_1, person_id_2, shared, score)`` for Jaccard scores of ``threshold`` or more.
+
+    Copies pair with each other and with all copies of their partners. Those pairs are the result,
+    and are only formed in the last step, by all tasks together.
+    """
     _check(threshold)
     distinct, copies = collapse_copies(sets)
     copied = copies.where("person_id != copy_id").select("person_id").distinct()
     equal = distinct.join(copied, "person_id").selectExpr(
         "person_id", "person_id AS neighbour_id", "size(features) AS shared", "1D AS score"
     )
-    alike = search(distinct, threshold).select(
-        *equal.columns[:3], set_score(JACCARD, "shared", "size", "neighbour_size").alias("score")
-    )
-    found = materialize(union_all([equal, alike]))
-    one_side = materialize(tiled_join(found, copies, ["person_id"], F.lit(True)))
-    others = copies.selectExpr("person_id AS neighbour_id", "copy_id AS other_id")
-    once = F.expr("person_id != neighbour_id OR copy_id < other_id")
-    return tiled_join(one_side, others, ["neighbour_id"], once).selectExpr(
+    found = materialize(union_all([equal, search(distinct, threshold).select(*equal.columns)]))
+
+    one_side = materialize(lookup_join(copies, found, "person_id"))
+    other_side = copies.selectExpr("person_id AS neighbour_id", "copy_id AS other_id")
+    each_once = F.expr("person_id != neighbour_id OR copy_id < other_id")
+    return tiled_join(one_side, other_side, ["neighbour_id"], each_once).selectExpr(
         "least(copy_id, other_id) AS person_id_1",
         "greatest(copy_id, other_id) AS person_id_2",
         "bigint(shared) AS shared",
@@ -50,47 +47,11 @@ def overlapping_pairs(
     )
 
 
-def hashed_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Nearly all pairs that reach ``threshold``: those that agree on one of many MinHash keys.
-
-    Longer keys keep more unrelated sets apart but need more of them, so they grow with the data.
-    """
-    depth = 3 if (count := sets.count()) < 200_000 else 4 if count < 20_000_000 else 5
-    while depth > 2 and threshold**depth < 0.02:
-        depth -= 1
-    chance = min(threshold**depth, 0.99)
-    keys = minhash_keys("features", range(math.ceil(math.log(MISS_RATE, 1 - chance))), depth)
-    words = [f"word_{n}" for n in range(_BITMAP_WORDS)]
-    described = sets.selectExpr(
-        "*", f"transform(features, f -> int(pmod(xxhash64(f), {64 * len(words)}))) AS bits"
-    ).select(
-        "person_id",
-        F.size("features").alias("size"),
-        *(
-            F.expr(
-                f"aggregate(bits, 0L, (w, b) -> w | if(b div 64 = {n}, shiftleft(1L, b % 64), 0L))"
-            ).alias(word)
-            for n, word in enumerate(words)
-        ),
-        keys.alias("keys"),
-    )
-    carried = described.columns[:-1]
-    left = materialize(described).selectExpr(*carried, "posexplode(keys) AS (band, key)")
-    right = left.withColumnsRenamed({name: f"other_{name}" for name in carried})
-    # Every bit on which two bitmaps differ stands for a feature that only one of the sets has.
-    differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in words)
-    best = set_score(JACCARD, f"(size + other_size - ({differing})) div 2", "size", "other_size")
-    possible = F.expr("person_id < other_person_id") & (best >= threshold)
-    pairs = tiled_join(left, right, ["band", "key"], possible)
-    pairs = pairs.selectExpr("person_id", "other_person_id AS neighbour_id").distinct()
-    return set_join.reaching(pairs, sets, threshold)
-
-
 def overlap_components(sets: DataFrame, threshold: float) -> DataFrame:
     """``(person_id, component)``, equal for patients joined by a chain of overlapping pairs."""
     _check(threshold)
     distinct, copies = collapse_copies(sets)
-    links = set_join.pairs_at_least(distinct, threshold).select("person_id", "neighbour_id")
+    links = pairs_at_least(distinct, threshold).select("person_id", "neighbour_id")
     labels = connected_components(links).withColumnRenamed("vertex", "person_id")
     return lookup_join(copies, labels, "person_id", "left").selectExpr(
         "copy_id AS person_id", "coalesce(component, person_id) AS component"

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carekin.functions.features import feature_key
-from carekin.operators.joins import fits_broadcast, union_all
+from carekin.operators.frames import union_all
+from carekin.operators.joins import fits_broadcast, lookup_join
+from carekin.operators.patients import listed
+from carekin.operators.ranking import top_per_group
 from carekin.sources.scratch import materialize
 
+# Concept 0 stands for every code that could not be mapped.
+MAPPED = "concept_id != 0"
+
 
 def demographic_links(patients: DataFrame) -> DataFrame:
     """Three rows ``(person_id, link_type, feature_type, feature_id)`` per patient."""
@@ -43,7 +50,7 @@ def keyed(links: DataFrame) -> DataFrame:
 def records_of(records: DataFrame, patients: DataFrame) -> DataFrame:
     """Drop other persons' records in the scan, if ``patients`` is small enough to broadcast.
 
-    This only saves work: ``feature_sets`` leaves those persons out either way.
+    This only saves work: ``sets_from_links`` leaves those persons out either way.
     """
     ids = patients.select("person_id")
     if not fits_broadcast(ids):
@@ -51,37 +58,32 @@ def records_of(records: DataFrame, patients: DataFrame) -> DataFrame:
     return records.join(F.broadcast(ids), "person_id", "left_semi")
 
 
-def feature_sets(patients: DataFrame, records: DataFrame, **subsets: str) -> DataFrame:
-    """One row per patient with their distinct ``features``; see ``sets_from_links``."""
-    return sets_from_links(patient_links(patients, records), **subsets)
-
-
-def sets_from_links(links: DataFrame, **subsets: str) -> DataFrame:
+def sets_from_links(links: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Gather each patient's distinct ``features``, in one shuffle.
 
     Repeats collapse before the shuffle, so a patient with a huge record costs their distinct
     concepts only. Only a patient has an age link, which spares a join to drop unknown persons.
-    Each of ``subsets`` adds a column with the features of the links that meet a condition.
+    With ``columns``, each of those holds the features of the links that meet its condition instead.
     """
-    sets = (
-        F.expr(f"collect_set(if({test}, feature, NULL))").alias(name)
-        for name, test in {"features": "true", **subsets}.items()
-    )
+    sets = _collect_where("feature", columns or {"features": "true"})
     known = F.expr("bool_or(link_type = 'age') AS known")
     return keyed(links).groupBy("person_id").agg(*sets, known).where("known").drop("known")
 
 
-def concept_sets(person: DataFrame, records: DataFrame, **columns: str) -> DataFrame:
-    """One row per patient with records, holding their distinct concept ids in ``concepts``.
+def concept_sets(person: DataFrame, records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row per patient with records; each column holds the concepts that meet its condition.
 
-    With ``columns``, each of those holds the ids of the records that meet its condition instead.
     Unknown persons are dropped after grouping, where nobody has more than one row.
     """
-    sets = (
-        F.expr(f"collect_set(if({test}, concept_id, NULL))").alias(name)
-        for name, test in (columns or {"concepts": "true"}).items()
-    )
-    return records.groupBy("person_id").agg(*sets).join(person.select("person_id"), "person_id")
+    sets = records.groupBy("person_id").agg(*_collect_where("concept_id", columns))
+    return sets.join(person.select("person_id"), "person_id")
+
+
+def _collect_where(value: str, conditions: Mapping[str, str]) -> list[Column]:
+    return [
+        F.expr(f"collect_set(if({condition}, {value}, NULL))").alias(name)
+        for name, condition in conditions.items()
+    ]
 
 
 def feature_rows(sets: DataFrame) -> DataFrame:
@@ -94,6 +96,20 @@ def feature_holders(sets: DataFrame) -> DataFrame:
     return feature_rows(sets).groupBy("feature").agg(F.expr("count(*) AS holders"))
 
 
+def first_copies(sets: DataFrame, count: int) -> DataFrame:
+    """Of the patients with equal sets, the ``count`` with the lowest ids."""
+    by_content = sets.withColumn("content", F.sort_array("features"))
+    return top_per_group(by_content, ["content"], ["person_id"], count).select(*sets.columns)
+
+
+def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets under their lowest id, and ``(person_id, copy_id)`` for every holder."""
+    distinct = materialize(first_copies(sets, 1))
+    originals = distinct.selectExpr("sort_array(features) AS content", "person_id")
+    holders = sets.selectExpr("sort_array(features) AS content", "person_id AS copy_id")
+    return distinct, materialize(lookup_join(holders, originals, "content").drop("content"))
+
+
 @dataclass(frozen=True)
 class SetTable:
     """Stored, non-empty sets ``(person_id, features)``, measured for a search to pick its plan.
@@ -118,6 +134,10 @@ class SetTable:
         figures = frame.selectExpr("count(*)", "sum(size(features))", "max(size(features))").first()
         return cls(frame, *(figure or 0 for figure in figures))
 
+    def only(self, patients: DataFrame) -> SetTable:
+        """The sets of the patients that another table names."""
+        return SetTable.store(listed(self.frame, patients))
+
     @property
     def weighted(self) -> bool:
         return "weights" in self.frame.columns

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.operators.cooccurrence import holder_counts
-from carekin.operators.joins import lookup_join, spread, union_all
+from carekin.operators.frames import spread, union_all
+from carekin.operators.joins import lookup_join
 from carekin.sources.scratch import materialize
 
 _COUNTS = ("patients", "dead_patients")

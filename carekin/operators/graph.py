@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.operators.joins import lookup_join, union_all
+from carekin.functions.features import decoded, feature_key
+from carekin.operators.components import connected_components
+from carekin.operators.features import feature_rows, keyed
+from carekin.operators.frames import union_all
+from carekin.operators.joins import lookup_join
 from carekin.operators.vocabulary import VOCABULARY_IDS, concepts_of
+from carekin.sources.scratch import materialize
 
 NAMED_DECADES = range(10, 101, 10)
 DANGLING = "dangling"
@@ -97,7 +102,7 @@ def vertices(recorded: DataFrame, links: DataFrame) -> DataFrame:
 def kinds_at(frame: DataFrame, recorded: DataFrame, end: str) -> DataFrame:
     """Add ``<end>_kind`` for the vertex ``<end>_type``, ``<end>_id``; 'dangling' if unknown."""
     kinds = recorded.select(*VERTEX_KEY, "kind").toDF(f"{end}_type", f"{end}_id", f"{end}_kind")
-    joined = lookup_join(frame, kinds, [f"{end}_type", f"{end}_id"], "left")
+    joined = lookup_join(frame, kinds, [f"{end}_type", f"{end}_id"], "left", costly=True)
     return joined.fillna({f"{end}_kind": DANGLING})
 
 
@@ -117,6 +122,25 @@ def degrees(recorded: DataFrame, edges: DataFrame) -> DataFrame:
     return recorded.select(*VERTEX_KEY, "kind").join(sums, VERTEX_KEY, "full").fillna(0, figures)
 
 
+def label_components(named: DataFrame, links: DataFrame, concept_edges: DataFrame) -> DataFrame:
+    """Every vertex with a ``component`` that is equal for the vertices which edges connect.
+
+    Each person is first folded into one of their own features, their anchor, which leaves a graph
+    the size of the vocabulary to be searched.
+    """
+    persons = keyed(links).groupBy("person_id").agg(F.expr("collect_set(feature) AS features"))
+    persons = materialize(persons.selectExpr("*", "array_min(features) AS anchor"))
+    folded = feature_rows(persons).select("anchor", "feature")
+    between = concept_edges.selectExpr("src_id AS anchor", "dst_id AS feature")
+    labels = connected_components(union_all([folded, between])).toDF("anchor", "component")
+
+    keys = folded.select("feature").union(named.select(feature_key(*VERTEX_KEY))).distinct()
+    features = keys.select(F.col("feature").alias("anchor"), *decoded("feature", "vertex"))
+    patients = persons.selectExpr("anchor", "'patient' AS vertex_type", "person_id AS vertex_id")
+    labelled = lookup_join(union_all([features, patients]), labels, "anchor", "left")
+    return labelled.selectExpr(*VERTEX_KEY, "coalesce(component, anchor) AS component")
+
+
 def check_integrity(vertices: DataFrame, edges: DataFrame) -> None:
     """Fail unless every vertex is stored once and every edge end is a stored vertex."""
     ends = edges.selectExpr(
@@ -124,5 +148,6 @@ def check_integrity(vertices: DataFrame, edges: DataFrame) -> None:
     )
     mentions = union_all([vertices.selectExpr(*VERTEX_KEY, "1 AS stored"), ends])
     counts = mentions.groupBy(*VERTEX_KEY).agg(F.expr("sum(stored) AS stored"))
-    for vertex_type, vertex_id, stored in counts.where("stored != 1").take(1):
+    if fault := counts.where("stored != 1").first():
+        vertex_type, vertex_id, stored = fault
         raise ValueError(f"{vertex_type} vertex {vertex_id} is stored {stored} times, not once")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
+from carekin.operators.frames import estimated_bytes, shuffle_partitions, union_all
 from carekin.sources.scratch import materialize
 
 ROWS_PER_SALT = 100_000
@@ -16,41 +16,6 @@ STREAM_SALTS = 32
 TILE_ROWS = 10_000
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name, with null for a column that one lacks."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply, which by their bytes would go to few tasks."""
-    spark = rows.sparkSession
-    return rows.repartition(max(parallelism(spark), _shuffle_partitions(spark)), *keys)
-
-
-def meet_copy(rows: DataFrame, small: DataFrame, blocks: int) -> PandasCogroupedOps:
-    """Cut ``rows`` into blocks by ``person_id``, each in its own task with a copy of ``small``.
-
-    This is a broadcast join for work that needs the small side as a whole, such as an index of it.
-    The caller has measured ``small``.
-    """
-
-    def routed(side: DataFrame, block: str) -> GroupedData:
-        placed = side.withColumn("block", F.expr(block))
-        return placed.repartitionById(blocks, "block").groupBy("block")
-
-    own, every = f"pmod(hash(person_id), {blocks})", f"explode(sequence(0, {blocks - 1}))"
-    return routed(rows, own).cogroup(routed(small, every))
-
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, which runs no job."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -60,33 +25,41 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within the session's broadcast limit.
 
     The optimizer overrates whatever comes out of a filter or a join, so where its estimate is too
-    high the rows are counted, up to the limit.
+    high the rows are counted, up to the limit. That says nothing about rows that hold arrays.
     """
     limit = broadcast_limit(frame.sparkSession)
     if limit < 0:
         return False
     if estimated_bytes(frame) <= limit:
         return True
-    rows = limit // (frame._jdf.schema().defaultSize() + 16)
+    types = [kind for _, kind in frame.dtypes]
+    if any(kind.startswith("array") for kind in types):
+        return False
+    row_bytes = 16 + sum(128 if kind == "string" else 8 for kind in types)
+    rows = limit // row_bytes
     return frame.limit(rows + 1).count() <= rows
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
 ) -> DataFrame:
     """Join rows whose keys may be very uneven to a table with few rows per key.
 
-    ``lookup`` is broadcast if it is found small enough; otherwise the hot keys are salted. ``how``
-    may be inner, left, left_semi or left_anti.
+    ``lookup`` is broadcast if it is found small enough. Otherwise the hot keys are counted and
+    salted, which reads ``facts`` twice; ``costly`` facts are stored first. ``how`` may be inner,
+    left, left_semi or left_anti.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     if facts.isStreaming:
-        # A stream's hot keys can't be counted ahead, so all keys are salted.
-        salted = facts.withColumn("salt", F.expr(f"pmod(hash(*), {STREAM_SALTS})"))
-        copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
-        return salted.join(copies, [*keys, "salt"], how).drop("salt")
+        return _join_with_all_keys_salted(facts, lookup, keys, how)
+    if costly:
+        facts = materialize(facts)
     return salted_join(facts, lookup, hot_keys(facts, keys), how)
 
 
@@ -96,24 +69,33 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     There are at most ``MAX_HOT_KEYS``, which bounds their broadcast. A key that isn't among them is
     joined unsalted, and holds less than one ``MAX_HOT_KEYS``-th of the rows.
     """
-    most = _shuffle_partitions(facts.sparkSession)
     counts = facts.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
-    salts = f"int(least(ceil(count / {ROWS_PER_SALT}), {most})) AS salts"
-    return materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr(*keys, salts))
+    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    salts = f"least(ceil(count / {ROWS_PER_SALT}), {shuffle_partitions(facts.sparkSession)})"
+    return materialize(hottest.selectExpr(*keys, f"int({salts}) AS salts"))
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, hot: DataFrame, how: str) -> DataFrame:
     """Spread the facts of each hot key over its salts, and copy its lookup rows to all of them."""
-    keys = hot.columns[:-1]
-    hot = F.broadcast(hot)
+    keys = hot.drop("salts").columns
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), keys, "left")
+        return marked.withColumn("salt", F.expr(salt)).drop("salts")
+
     # The salt follows the input partition, so a retried task sends each row the same way again.
-    salted = facts.join(hot, keys, "left").withColumn(
-        "salt", F.expr("spark_partition_id() % coalesce(salts, 1)")
-    )
-    copies = lookup.join(hot, keys, "left").withColumn(
-        "salt", F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
-    )
-    return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
+    spread_out = salted(facts, "spark_partition_id() % coalesce(salts, 1)")
+    copies = salted(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return spread_out.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def _join_with_all_keys_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """For a stream, whose hot keys can't be counted ahead."""
+    spread_out = facts.withColumn("salt", F.expr(f"pmod(hash(*), {STREAM_SALTS})"))
+    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
+    return spread_out.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def tiled_join(
@@ -125,10 +107,8 @@ def tiled_join(
     The condition runs inside the join, so a pair that fails it never becomes a row. Both sides are
     read twice, and share no column name but the keys.
     """
-    sides = union_all(
-        [left.selectExpr(*keys, "1 AS on_left"), right.selectExpr(*keys, "1 AS on_right")]
-    )
-    parts = sides.groupBy(*keys).agg(
+    sides = [left.selectExpr(*keys, "1 AS on_left"), right.selectExpr(*keys, "1 AS on_right")]
+    parts = union_all(sides).groupBy(*keys).agg(
         F.expr(f"int(ceil(count(on_left) / {TILE_ROWS})) AS left_parts"),
         F.expr(f"int(ceil(count(on_right) / {TILE_ROWS})) AS right_parts"),
     )
@@ -142,11 +122,21 @@ def tiled_join(
         )
 
     tile = ["left_part", "right_part"]
-    pairs = tiled(left, "left", "right").join(
-        tiled(right, "right", "left").hint("merge"), [*keys, *tile]
-    )
-    return pairs.where(condition).drop(*tile)
+    left_tiles = tiled(left, "left", "right")
+    right_tiles = tiled(right, "right", "left").hint("merge")
+    return left_tiles.join(right_tiles, [*keys, *tile]).where(condition).drop(*tile)
+
 
+def meet_copy(rows: DataFrame, small: DataFrame, blocks: int) -> PandasCogroupedOps:
+    """Cut ``rows`` into blocks by ``person_id``, each in its own task with a copy of ``small``.
+
+    This is a broadcast join for work that needs the small side as a whole, such as an index of it.
+    The caller has measured ``small``.
+    """
+
+    def routed(side: DataFrame, block: str) -> GroupedData:
+        placed = side.withColumn("block", F.expr(block))
+        return placed.repartitionById(blocks, "block").groupBy("block")
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cut = routed(rows, f"pmod(hash(person_id), {blocks})")
+    return cut.cogroup(routed(small, f"explode(sequence(0, {blocks - 1}))"))

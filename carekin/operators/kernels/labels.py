@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def label_components(edges):
+def least_connected(edges):
     """Each end of the edges ``(a, b)`` with the least vertex that it is connected to."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     vertices, places = np.unique(ends, return_inverse=True)

@@ -11,22 +11,23 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.measures import (
-    JACCARD,
-    SET_MEASURES,
-    check_measures,
-    nine_digits,
-    set_order,
-    set_score,
-)
+from carekin.functions.measures import JACCARD, set_order
 from carekin.operators import set_join
-from carekin.operators.features import SetTable, feature_holders, feature_rows
-from carekin.operators.joins import lookup_join, meet_copy, parallelism, union_all
-from carekin.operators.kernels import minhash, overlap
-from carekin.operators.ranking import row_numbers, top_per_group
+from carekin.operators.features import (
+    SetTable,
+    collapse_copies,
+    feature_holders,
+    feature_rows,
+    first_copies,
+)
+from carekin.operators.frames import parallelism, union_all
+from carekin.operators.hashing import orders_needed, search_windows
+from carekin.operators.joins import lookup_join, meet_copy
+from carekin.operators.kernels import overlap
+from carekin.operators.matches import OVERLAP, Ranking
 from carekin.sources.scratch import materialize
 
 LOG = logging.getLogger(__name__)
@@ -34,29 +35,27 @@ LOG = logging.getLogger(__name__)
 NEIGHBOURS = 10
 # The most set entries that one task holds of either side: 32 MB of keys.
 BLOCK_ENTRIES = 4_000_000
-# How many sets that lie together in a MinHash order are compared with each other.
-WINDOW_SETS = 512
 # About how many patients are searched exactly to measure an approximate search.
 AUDITED_SETS = 400
+_MAX_AUDITS = 4
 
 
 def nearest_to_one(
     query: DataFrame, candidates: DataFrame, measures: Sequence[str], k: int = NEIGHBOURS
 ) -> DataFrame:
     """The neighbours of the one set in ``query``, in a single pass over ``candidates``."""
-    check_measures(measures, SET_MEASURES)
-    wanted = feature_rows(query.selectExpr("person_id", "features", "size(features) AS size"))
-    offered = feature_rows(
-        candidates.selectExpr(
-            "person_id AS neighbour_id", "features", "size(features) AS neighbour_size"
-        )
+    ranking = Ranking(measures, k)
+    wanted = query.selectExpr("person_id", "features", "size(features) AS size")
+    offered = candidates.selectExpr(
+        "person_id AS neighbour_id", "features", "size(features) AS neighbour_size"
     )
-    pair = ["neighbour_id", "neighbour_size", "person_id", "size"]
-    overlaps = (
-        lookup_join(offered, wanted, "feature").groupBy(*pair).agg(F.expr("count(*) AS shared"))
+    matches = (
+        lookup_join(feature_rows(offered), feature_rows(wanted), "feature")
+        .groupBy("neighbour_id", "neighbour_size", "person_id", "size")
+        .agg(F.expr("count(*) AS shared"))
+        .selectExpr("*", f"explode(sequence(0, {len(measures) - 1})) AS measure_no")
     )
-    matches = overlaps.selectExpr("*", f"explode(sequence(0, {len(measures) - 1})) AS measure_no")
-    return _neighbour_lists(matches, measures, k, weighted=False)
+    return ranking.lists(matches)
 
 
 def nearest(
@@ -68,12 +67,12 @@ def nearest(
     broadcast join. Otherwise a cheap approximate search sets a bar for each query, and a filtered
     join finds all candidates that clear it.
     """
-    check_measures(measures, SET_MEASURES)
-    fits = min(queries.entries, candidates.entries) <= BLOCK_ENTRIES
-    search = _search_with_small_side if fits else _search_above_bars
-    # One more than k, because a query may find itself.
-    matches = search(queries, candidates, measures, k + 1)
-    return _neighbour_lists(matches, measures, k, queries.weighted)
+    ranking = Ranking(measures, k, queries.weighted)
+    if min(queries.entries, candidates.entries) <= BLOCK_ENTRIES:
+        matches = _search_with_small_side(queries, candidates, ranking.with_room_for_self())
+    else:
+        matches = _search_large_sides(queries, candidates, ranking.with_room_for_self())
+    return ranking.lists(matches)
 
 
 def nearest_within(sets: SetTable, measure: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -84,54 +83,36 @@ def nearest_within(sets: SetTable, measure: str, k: int = NEIGHBOURS) -> DataFra
 def nearest_approximately(sets: SetTable, k: int = NEIGHBOURS, quality: float = 0.93) -> DataFrame:
     """Near-best Jaccard neighbours of every set among the others, with exact scores.
 
-    The work is linear in the sets for each MinHash order. Orders are added until the scores found
-    for an audited group add up to ``quality`` of what the exact search finds for it.
+    The work is linear in the sets for each MinHash order. The orders are doubled until the scores
+    found for an audited group add up to ``quality`` of what the exact search finds for it.
     """
-    share = max(sets.count // AUDITED_SETS, 1)
-    audited = F.expr(f"pmod(xxhash64(person_id), {share}) = 0")
+    ranking = Ranking([JACCARD], k)
+    audited = F.expr(f"pmod(xxhash64(person_id), {max(sets.count // AUDITED_SETS, 1)}) = 0")
 
-    def score_sum(lists: DataFrame) -> float:
+    def audited_score(lists: DataFrame) -> float:
         return lists.where(audited).agg(F.sum("score")).first()[0] or 0.0
 
-    best = score_sum(nearest(SetTable.measure(sets.frame.where(audited)), sets, [JACCARD], k))
-    orders, found = range(_orders_for(sets.count)), []
-    for _ in range(4):
-        matches = _search_windows(sets.frame, sets.frame, [JACCARD], k + 1, orders)
-        found.append(materialize(_best(matches, [JACCARD], k + 1, False).drop("rank")))
-        lists = _neighbour_lists(union_all(found).distinct(), [JACCARD], k, weighted=False)
-        reached = score_sum(lists)
+    best = audited_score(nearest(SetTable.measure(sets.frame.where(audited)), sets, [JACCARD], k))
+    orders = range(orders_needed(sets.count))
+    found = []
+    for _ in range(_MAX_AUDITS):
+        matches = search_windows(sets.frame, sets.frame, ranking.with_room_for_self(), orders)
+        found.append(materialize(matches.drop("rank")))
+        lists = ranking.lists(union_all(found).distinct())
+        reached = audited_score(lists)
         LOG.info("%d orders find scores of %.2f out of %.2f", orders.stop, reached, best)
         if reached >= quality * best:
             return lists
         orders = range(orders.stop, 2 * orders.stop)
+    LOG.warning("hashing doesn't bring these sets' neighbours together; searching exactly")
     return nearest(sets, sets, [JACCARD], k)
 
 
-def minhash_keys(features: str, numbers: range, depth: int) -> Column:
-    """An array with the MinHash keys of the given ``numbers``, each of ``depth`` values."""
-
-    @F.arrow_udf("array<bigint>")
-    def keys(sets: pa.Array) -> pa.Array:
-        return minhash.minhash_keys(sets, numbers.start, len(numbers), depth)
-
-    return keys(features)
-
-
-def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets under their lowest id, and ``(person_id, copy_id)`` for every holder."""
-    keyed = sets.withColumn("content", F.sort_array("features"))
-    distinct = materialize(top_per_group(keyed, ["content"], ["person_id"], 1))
-    holders = keyed.selectExpr("content", "person_id AS copy_id")
-    copies = lookup_join(holders, distinct.select("content", "person_id"), "content")
-    return distinct.select(*sets.columns), materialize(copies.drop("content"))
-
-
-def _search_with_small_side(
-    queries: SetTable, candidates: SetTable, measures: Sequence[str], k: int
-) -> DataFrame:
+def _search_with_small_side(queries: SetTable, candidates: SetTable, ranking: Ranking) -> DataFrame:
     small, large = sorted((candidates, queries), key=lambda sets: sets.entries)
     blocks = max(parallelism(large.frame.sparkSession), math.ceil(large.entries / BLOCK_ENTRIES))
     queries_are_cut = large is queries
+    measures, k = ranking.measures, ranking.k
 
     def search(block: pa.Table, copy: pa.Table) -> pa.Table:
         sides = (block, copy) if queries_are_cut else (copy, block)
@@ -140,91 +121,36 @@ def _search_with_small_side(
     return meet_copy(large.frame, small.frame, blocks).applyInArrow(search, overlap.MATCH_SCHEMA)
 
 
-def _search_above_bars(
-    queries: SetTable, candidates: SetTable, measures: Sequence[str], k: int
-) -> DataFrame:
+def _search_large_sides(queries: SetTable, candidates: SetTable, ranking: Ranking) -> DataFrame:
     # Equal queries get equal answers, and of equal candidates only the k lowest ids can be chosen.
     asked, copies = collapse_copies(queries.frame)
-    offered = candidates.frame.withColumn("content", F.sort_array("features"))
-    offered = materialize(
-        top_per_group(offered, ["content"], ["person_id"], k).drop("content", "rank")
-    )
+    offered = materialize(first_copies(candidates.frame, ranking.k))
 
-    orders = range(_orders_for(candidates.count) // 2)
-    seeds = _best(
-        _search_windows(asked, offered, measures, k, orders), measures, k, queries.weighted
-    )
-    last_seeds = materialize(seeds.where(f"rank = {k}"))
-    holders = materialize(feature_holders(offered))
-    probes, index = set_join.postings(asked, holders), set_join.postings(offered, holders)
+    seeds = search_windows(asked, offered, ranking, range(orders_needed(candidates.count) // 2))
+    last_seeds = materialize(seeds.where(f"rank = {ranking.k}"))
+    answers = materialize(ranking.best(_matches_above(last_seeds, asked, offered, ranking)))
 
-    def search(number: int, measure: str) -> DataFrame:
+    for_all_copies = lookup_join(copies, answers, "person_id")
+    return for_all_copies.selectExpr("measure_no", "copy_id AS person_id", "neighbour_id", *OVERLAP)
+
+
+def _matches_above(
+    last_seeds: DataFrame, queries: DataFrame, candidates: DataFrame, ranking: Ranking
+) -> DataFrame:
+    """All matches at least as good as a query's last seed; all there are if it has none."""
+    holders = materialize(feature_holders(candidates))
+    probes = set_join.postings(queries, holders)
+    index = set_join.postings(candidates, holders)
+    found = []
+    for number, measure in enumerate(ranking.measures):
         bars = last_seeds.where(f"measure_no = {number}").select(
             "person_id",
-            set_score(measure, "shared", "size", "neighbour_size").alias("bar"),
-            set_order(measure, "shared", "size", "neighbour_size").alias("bar_order"),
+            F.col("score").alias("bar"),
+            set_order(measure, *OVERLAP).alias("bar_order"),
             F.col("neighbour_id").alias("bar_id"),
         )
         barred = probes.join(bars, "person_id", "left").fillna(0, ["bar", "bar_order", "bar_id"])
-        pairs = set_join.pairs_reaching_bar(barred, index, measure, queries.weighted)
-        return set_join.count_overlap(pairs, asked, offered).withColumn("measure_no", F.lit(number))
-
-    matches = union_all(search(number, measure) for number, measure in enumerate(measures))
-    answers = materialize(_best(matches, measures, k, queries.weighted).drop("rank"))
-    shared_out = lookup_join(copies, answers, "person_id")
-    return shared_out.drop("person_id").withColumnRenamed("copy_id", "person_id")
-
-
-def _search_windows(
-    queries: DataFrame, candidates: DataFrame, measures: Sequence[str], k: int, orders: range
-) -> DataFrame:
-    """Sort the sets by a MinHash key, once per order, and search within windows of that order.
-
-    Windows have a fixed size however many sets share a key, and are the same on every run.
-    """
-    if queries is candidates:
-        sets = queries.selectExpr("*", "true AS asks", "true AS answers")
-    else:
-        sets = queries.selectExpr("*", "true AS asks", "false AS answers").unionByName(
-            candidates.selectExpr("*", "false AS asks", "true AS answers")
-        )
-    keyed = sets.select("*", F.posexplode(minhash_keys("features", orders, 3)).alias("pass", "key"))
-    placed = row_numbers(keyed, ["pass"], ["key", "person_id", "asks"], "place")
-    windows = placed.selectExpr(*sets.columns, "pass", f"place div {WINDOW_SETS} AS window")
-
-    def search(window: pa.Table) -> pa.Table:
-        asking, answering = window.filter(window["asks"]), window.filter(window["answers"])
-        return overlap.best_matches(asking, answering, measures, k)
-
-    matches = windows.groupBy("pass", "window").applyInArrow(search, overlap.MATCH_SCHEMA)
-    pair = ["measure_no", "person_id", "neighbour_id"]
-    return matches.repartition("person_id").dropDuplicates(pair)
-
-
-def _orders_for(count: int) -> int:
-    """A larger population fills more windows, so a pair needs more chances to share one."""
-    return max(math.ceil(1.75 * math.log2(max(count / WINDOW_SETS, 1))), 4)
-
-
-def _best(matches: DataFrame, measures: Sequence[str], k: int, weighted: bool) -> DataFrame:
-    def per_measure(formula) -> Column:
-        values = [formula(measure, "shared", "size", "neighbour_size") for measure in measures]
-        return F.get(F.array(*values), "measure_no")
-
-    scored = matches.withColumn("score", per_measure(set_score))
-    order = nine_digits("score") if weighted else per_measure(set_order)
-    return top_per_group(scored, ["person_id", "measure_no"], [order.desc(), "neighbour_id"], k)
-
-
-def _neighbour_lists(
-    matches: DataFrame, measures: Sequence[str], k: int, weighted: bool
-) -> DataFrame:
-    names = ", ".join(f"'{measure}'" for measure in measures)
-    return _best(matches.where("person_id != neighbour_id"), measures, k, weighted).selectExpr(
-        f"array({names})[measure_no] AS metric",
-        "person_id",
-        "rank",
-        "neighbour_id",
-        "shared",
-        "score",
-    )
+        pairs = set_join.pairs_reaching_bar(barred, index, measure, ranking.weighted)
+        matches = set_join.count_overlap(pairs, queries, candidates)
+        found.append(matches.withColumn("measure_no", F.lit(number)))
+    return union_all(found)

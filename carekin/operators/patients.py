@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.functions.features import age_decade
+from carekin.operators.joins import lookup_join
 from carekin.sources.schemas import schema_of
+from carekin.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,22 @@ def with_death_flag(patients: DataFrame, death: DataFrame) -> DataFrame:
     return flagged.withColumn("dead", F.expr("coalesce(dead, 0)"))
 
 
+def split_off_strangers(rows: DataFrame, person: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of patients, and the rows of unknown persons.
+
+    The unknown are far fewer than the known, so joining on them rarely needs to shuffle the rows.
+    """
+    strangers = materialize(
+        rows.select("person_id")
+        .distinct()
+        .join(person.selectExpr("person_id", "true AS known"), "person_id", "left")
+        .where("known IS NULL")
+    )
+    accepted = lookup_join(rows, strangers, "person_id", "left_anti")
+    rejected = lookup_join(rows, strangers, "person_id", "left_semi")
+    return accepted.select(*rows.columns), rejected.select(*rows.columns)
+
+
 def listed(patients: DataFrame, entries: DataFrame) -> DataFrame:
     """The patients that ``entries`` names; its null, repeated and unknown ids have no effect."""
     return patients.join(entries.select("person_id").distinct(), "person_id", "left_semi")

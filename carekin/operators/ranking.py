@@ -19,8 +19,6 @@ def top_per_group(
     Spark applies the limit in every input partition before the shuffle, so a huge group sends only
     ``k`` rows per partition to the task that ranks it.
     """
-    if not groups:
-        frame = frame.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("rank", rank).where(f"rank <= {k:d}")
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from carekin.functions.measures import RANDOM_WALK, SET_MEASURES, requested_measure
 from carekin.operators.features import SetTable
-from carekin.operators.joins import lookup_join, union_all
-from carekin.operators.neighbours import NEIGHBOURS, nearest
+from carekin.operators.frames import union_all
+from carekin.operators.joins import lookup_join
+from carekin.operators.neighbours import nearest
 from carekin.operators.patients import listed
 from carekin.operators.walk_neighbours import nearest_by_walk
 from carekin.operators.walks import WalkGraph
@@ -17,23 +18,18 @@ from carekin.sources.scratch import materialize
 
 def questions(requests: DataFrame) -> DataFrame:
     """Each request once, batch or stream, as ``(request_id, person_id, metric_used)``."""
-    asked = requests.select(
-        "request_id", "person_id", requested_measure("metric").alias("metric_used")
-    )
-    return asked.dropDuplicates(["request_id"])
+    measure = requested_measure("metric").alias("metric_used")
+    return requests.select("request_id", "person_id", measure).dropDuplicates(["request_id"])
 
 
-def answers(
-    questions: DataFrame, sets: SetTable, graph: WalkGraph, k: int = NEIGHBOURS
-) -> DataFrame:
+def answers(questions: DataFrame, sets: SetTable, graph: WalkGraph, k: int) -> DataFrame:
     """The neighbours for each question. A patient asked about often is searched for once."""
-    by_walk = F.col("metric_used") == RANDOM_WALK
-    queries = SetTable.store(listed(sets.frame, questions.where(~by_walk)))
-    walked = nearest_by_walk(graph, listed(sets.frame, questions.where(by_walk)), sets.frame, k)
-    lists = union_all(
-        [nearest(queries, sets, SET_MEASURES, k), walked.withColumn("metric", F.lit(RANDOM_WALK))]
-    )
-    lists = materialize(lists.withColumnRenamed("metric", "metric_used"))
-    return lookup_join(questions, lists, ["person_id", "metric_used"]).select(
-        "request_id", "rank", "metric_used", "neighbour_id", "score"
-    )
+    wants_walk = F.col("metric_used") == RANDOM_WALK
+    queries = sets.only(questions.where(~wants_walk))
+    starts = listed(sets.frame, questions.where(wants_walk))
+    by_overlap = nearest(queries, sets, SET_MEASURES, k)
+    by_walk = nearest_by_walk(graph, starts, sets.frame, k).withColumn("metric", F.lit(RANDOM_WALK))
+
+    lists = materialize(union_all([by_overlap, by_walk]).withColumnRenamed("metric", "metric_used"))
+    answered = lookup_join(questions, lists, ["person_id", "metric_used"])
+    return answered.select("request_id", "rank", "metric_used", "neighbour_id", "score")

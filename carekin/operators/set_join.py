@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carekin.functions.measures import JACCARD, set_order, set_score
 from carekin.operators.features import feature_holders
 from carekin.operators.joins import lookup_join, tiled_join
+from carekin.operators.matches import OVERLAP
 from carekin.sources.scratch import materialize
 
 BITMAP_WORDS = 8
@@ -89,9 +90,9 @@ def pairs_at_least(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def reaching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` whose Jaccard score reaches ``threshold``, with their overlap."""
-    score = set_score(JACCARD, "shared", "size", "neighbour_size")
-    return count_overlap(pairs, sets, sets).where(score >= threshold)
+    """Those of ``pairs`` whose Jaccard score reaches ``threshold``, with overlap and ``score``."""
+    scored = count_overlap(pairs, sets, sets).withColumn("score", set_score(JACCARD, *OVERLAP))
+    return scored.where(F.col("score") >= threshold)
 
 
 def count_overlap(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -102,10 +103,8 @@ def count_overlap(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -
     shared = "double(size(array_intersect(features, others)))"
     if "weights" in queries.columns:
         shared = _sum("zip_with(features, weights, (f, w) -> if(array_contains(others, f), w, 0D))")
-    both = lookup_join(
-        lookup_join(materialize(pairs), others, "neighbour_id"), queries, "person_id"
-    )
-    return both.selectExpr(
+    with_others = lookup_join(pairs, others, "neighbour_id", costly=True)
+    return lookup_join(with_others, queries, "person_id", costly=True).selectExpr(
         "person_id",
         "neighbour_id",
         f"{shared} AS shared",

@@ -32,9 +32,8 @@ def ancestor_pairs(
 ) -> DataFrame:
     """The stored pairs of different concepts inside one vocabulary, repeats included."""
     ends = ("ancestor_concept_id", "descendant_concept_id")
-    return _inside(concept_ancestor, ends, concepts_of(concept, kinds)).select(
-        "vocabulary_id", *ends
-    )
+    pairs = _inside(concept_ancestor, ends, concepts_of(concept, kinds))
+    return pairs.select("vocabulary_id", *ends)
 
 
 def named_relations(

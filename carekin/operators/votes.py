@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.operators.joins import lookup_join
@@ -15,18 +15,20 @@ def vote(
     neighbours: DataFrame,
     deceased: DataFrame,
     keys: Sequence[str] = ("person_id",),
-    extras: Sequence[Column] = (),
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``neighbours``, ``dead_neighbours`` and their ratio ``probability`` to each subject.
 
     ``keys`` tie a subject to its rows of ``neighbours``, and ``deceased`` names the dead by
     ``person_id``, any number of times. A subject without neighbours has a null probability.
-    ``extras`` are further aggregates over a subject's neighbours.
+    ``extras`` are further SQL aggregates over a subject's neighbours.
     """
     dead = deceased.selectExpr("person_id AS neighbour_id").distinct().selectExpr("*", "1 AS died")
-    counts = F.expr("int(count(*)) AS neighbours"), F.expr("int(count(died)) AS dead_neighbours")
-    tallies = (
-        lookup_join(neighbours, dead, "neighbour_id", "left").groupBy(*keys).agg(*counts, *extras)
+    ballots = lookup_join(neighbours, dead, "neighbour_id", "left", costly=True)
+    tallies = ballots.groupBy(*keys).agg(
+        F.expr("int(count(*)) AS neighbours"),
+        F.expr("int(count(died)) AS dead_neighbours"),
+        *map(F.expr, extras),
     )
     return (
         subjects.join(tallies, list(keys), "left")

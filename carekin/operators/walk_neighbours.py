@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.functions.measures import nine_digits
-from carekin.operators.joins import lookup_join, meet_copy, parallelism, union_all
+from carekin.operators.frames import parallelism, union_all
+from carekin.operators.joins import lookup_join, meet_copy
 from carekin.operators.kernels import walk_batch
 from carekin.operators.ranking import row_numbers, top_per_group
 from carekin.operators.walks import RESTART, STEPS, WalkGraph, check_walk, walk

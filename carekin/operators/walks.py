@@ -19,15 +19,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carekin.functions.features import decoded
 from carekin.operators.features import keyed
-from carekin.operators.joins import (
-    broadcast_limit,
-    estimated_bytes,
-    hot_keys,
-    parallelism,
-    salted_join,
-    union_all,
-)
+from carekin.operators.frames import estimated_bytes, parallelism, union_all
+from carekin.operators.joins import broadcast_limit, hot_keys, salted_join
 from carekin.sources.scratch import checkpoint, materialize
 
 STEPS = 10
@@ -43,6 +38,13 @@ class Scores:
     patients: DataFrame
     features: DataFrame
 
+    def by_vertex(self) -> DataFrame:
+        """All scores in one table, under ``vertex_type`` and ``vertex_id``."""
+        as_vertex = "'patient' AS vertex_type", "person_id AS vertex_id"
+        patients = self.patients.selectExpr(*as_vertex, "*")
+        features = self.features.select(*decoded("feature", "vertex"), "*")
+        return union_all([patients.drop("person_id"), features.drop("feature")])
+
 
 @dataclass(frozen=True)
 class WalkGraph:
@@ -92,6 +94,11 @@ class WalkGraph:
         turned = self.concept_links.selectExpr("target AS feature", "feature AS target", "edges")
         return replace(self, concept_links=turned)
 
+    def feature_sets(self, patients: DataFrame) -> DataFrame:
+        """The sets of ``patients``, without reading or shuffling their records again."""
+        sets = self.links.groupBy("person_id").agg(F.expr("collect_list(feature) AS features"))
+        return sets.join(patients, "person_id", "left_semi")
+
     def patient_degrees(self) -> DataFrame:
         return self.links.select("person_id", "degree").distinct()
 

@@ -16,7 +16,7 @@ from carekin.functions.measures import COSINE, JACCARD, MINIMUM, SET_MEASURES
 from carekin.operators.features import SetTable, feature_holders, feature_rows, records_of
 from carekin.operators.joins import lookup_join
 from carekin.operators.neighbours import NEIGHBOURS, nearest, nearest_within
-from carekin.operators.patients import DIAGNOSIS, with_death_flag
+from carekin.operators.patients import DIAGNOSIS, DOMAINS, with_death_flag
 from carekin.operators.ranking import row_numbers, top_per_group
 from carekin.operators.summaries import top_names, top_names_of_neighbours, with_both_sets
 from carekin.operators.vocabulary import concepts_of
@@ -50,12 +50,40 @@ def case_control_matching(
     )
     with Output(spark, output).publish() as version:
         pairs = version.write("pairs", pairs.dropna(subset=["case_id", "control_id"]))
-        version.write_lines(
-            "study_list", pairs.selectExpr("stack(2, string(case_id), string(control_id))")
-        )
+        ids = pairs.selectExpr("stack(2, string(case_id), string(control_id))")
+        version.write_lines("study_list", ids)
     return pairs
 
 
+def cohort_balance(
+    spark: SparkSession, source: Source, study_list: StudyList = None, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """How far dead and living members differ in age and in the number of their distinct concepts.
+
+    The difference is in pooled standard deviations. Beyond about 0.1, a vote can score well on the
+    list just by telling long records from short ones.
+    """
+    inputs = Inputs(spark, source, as_of_year)
+    members = inputs.members(study_list)
+    by_domain = {domain.name: f"link_type = '{domain.name}'" for domain in DOMAINS}
+    sets = inputs.feature_sets(members, columns=by_domain)
+    described = with_death_flag(members, inputs["death"]).join(sets, "person_id")
+    values = described.selectExpr(
+        "dead",
+        f"double({as_of_year:d}) - year_of_birth AS age",
+        *(f"double(size({domain.name})) AS {domain.name}" for domain in DOMAINS),
+    ).unpivot("dead", None, "covariate", "value")
+
+    of_dead, of_living = "if(dead = 1, value, NULL)", "if(dead = 0, value, NULL)"
+    moments = values.groupBy("covariate").agg(
+        F.expr(f"avg({of_dead}) AS dead_mean"),
+        F.expr(f"avg({of_living}) AS living_mean"),
+        F.expr(f"sqrt((var_samp({of_dead}) + var_samp({of_living})) / 2) AS deviation"),
+    )
+    difference = "try_divide(dead_mean - living_mean, deviation) AS standardized_difference"
+    return moments.selectExpr("covariate", "dead_mean", "living_mean", difference)
+
+
 def cohort_summary(
     spark: SparkSession, source: Source, study_list: StudyList = None, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
@@ -95,7 +123,7 @@ def cohort_neighbours_by_rarity(
     weights = telling.selectExpr("feature", f"pow(ln({everyone.count} / holders), 2) AS weight")
     members = everyone.frame.join(inputs.members(study_list), "person_id", "left_semi")
     weighted = (
-        lookup_join(feature_rows(members), weights, "feature")
+        lookup_join(feature_rows(members), materialize(weights), "feature", costly=True)
         .groupBy("person_id")
         .agg(F.expr("sort_array(collect_list(struct(feature, weight))) AS entries"))
         .selectExpr("person_id", "entries.feature AS features", "entries.weight AS weights")
@@ -115,7 +143,8 @@ def cohort_neighbours_by_hierarchy(
     inputs = Inputs(spark, source, as_of_year)
     own = feature_rows(inputs.feature_sets(inputs.members(study_list)))
     above = inputs.ancestors().selectExpr("descendant_concept_id AS feature", "ancestor_concept_id")
-    widened = lookup_join(own, materialize(above), "feature", "left").groupBy("person_id").agg(
+    with_ancestors = lookup_join(own, materialize(above), "feature", "left", costly=True)
+    widened = with_ancestors.groupBy("person_id").agg(
         F.expr("array_union(collect_set(feature), collect_set(ancestor_concept_id)) AS features")
     )
     return nearest_within(SetTable.store(widened), measure, k)
@@ -131,28 +160,29 @@ def cohort_neighbours_by_lab_results(
     """Nearest members by whether their latest result of each lab was low, normal or high."""
     inputs = Inputs(spark, source)
     members = inputs.members(study_list).select("person_id")
-    results = inputs["observation"].where("observation_concept_id != 0")
-    results = results.dropna(subset=["value_as_number", "range_low", "range_high"])
+    findings = _latest_findings(records_of(inputs["observation"], members))
+    findings = materialize(findings.join(members, "person_id"))
+
+    # A row shows one finding only, so a finding's lowest row id is a key of its own.
+    finding = ["observation_concept_id", "state"]
+    keys = findings.groupBy(*finding).agg(F.expr("min(observation_id) AS feature"))
+    by_member = lookup_join(findings, keys, finding).groupBy("person_id")
+    sets = SetTable.store(by_member.agg(F.expr("collect_list(feature) AS features")))
+    return nearest_within(sets, measure, k)
+
+
+def _latest_findings(observation: DataFrame) -> DataFrame:
+    """The ``state`` of each person's latest usable result of each lab, and that row's id."""
     state = """CASE WHEN value_as_number < range_low THEN 'low'
                     WHEN value_as_number > range_high THEN 'high'
                     ELSE 'normal' END"""
-    latest = (
-        records_of(results, members)
+    return (
+        observation.where("observation_concept_id != 0")
+        .dropna(subset=["value_as_number", "range_low", "range_high"])
         .groupBy("person_id", "observation_concept_id")
         .agg(F.expr(f"max(struct(observation_date, observation_id, {state} AS state)) AS latest"))
-        .selectExpr("person_id", "observation_concept_id", "latest.state", "latest.observation_id")
+        .select("person_id", "observation_concept_id", "latest.state", "latest.observation_id")
     )
-    latest, finding = (
-        materialize(lookup_join(latest, members, "person_id")), ["observation_concept_id", "state"]
-    )
-    # A row shows one finding only, so a finding's lowest row id is a key of its own.
-    keys = latest.groupBy(*finding).agg(F.expr("min(observation_id) AS feature"))
-    sets = (
-        lookup_join(latest, keys, finding)
-        .groupBy("person_id")
-        .agg(F.expr("collect_list(feature) AS features"))
-    )
-    return nearest_within(SetTable.store(sets), measure, k)
 
 
 def cohort_neighbour_summaries(
@@ -203,21 +233,15 @@ def measure_agreement(
 ) -> DataFrame:
     """For every member and pair of set measures, how far the two agree on the nearest members."""
     members = Inputs(spark, source, as_of_year).member_sets(study_list)
-    lists = nearest(members, members, SET_MEASURES, k).groupBy("person_id").agg(
-        *(
-            F.expr(f"collect_list(if(metric = '{m}', neighbour_id, NULL)) AS {m}")
-            for m in SET_MEASURES
-        ),
-        *(
-            F.expr(f"max(if(metric = '{m}' AND rank = 1, neighbour_id, NULL)) AS first_{m}")
-            for m in SET_MEASURES
-        ),
-    )
+    in_order = "sort_array(collect_list(if(metric = '{0}', struct(rank, neighbour_id), NULL)))"
+    columns = (F.expr(in_order.format(m))["neighbour_id"].alias(m) for m in SET_MEASURES)
+    lists = nearest(members, members, SET_MEASURES, k).groupBy("person_id").agg(*columns)
+
     comparisons = [
         f"""struct('{a}' AS metric_1, '{b}' AS metric_2,
                    coalesce(array_size({a}), 0) AS list_size,
                    coalesce(array_size(array_intersect({a}, {b})), 0) AS in_both,
-                   coalesce(first_{a} = first_{b}, false) AS same_first)"""
+                   coalesce(get({a}, 0) = get({b}, 0), false) AS same_first)"""
         for a, b in combinations(sorted(SET_MEASURES), 2)
     ]
     everyone = members.frame.select("person_id").join(lists, "person_id", "left")

@@ -6,6 +6,7 @@ from carekin.plans.inputs_sql import (
     FEATURES,
     MEMBERS,
     PATIENTS,
+    RECORDS,
     neighbours,
     nine_digits,
     statement,
@@ -15,6 +16,26 @@ from carekin.plans.inputs_sql import (
 FELLOWS = (*FEATURES, MEMBERS, neighbours("fellows", "members", "members"))
 _BY_JACCARD = "SELECT person_id, rank, neighbour_id, score FROM fellows WHERE metric = 'Jaccard'"
 
+COHORT_BALANCE = statement(
+    PATIENTS,
+    MEMBERS,
+    RECORDS,
+    """described AS (
+        SELECT dead, unnest(['age', 'diagnosis', 'medication', 'observation']) AS covariate,
+               unnest([2024 - year_of_birth,
+                       count(DISTINCT concept_id) FILTER (domain = 'diagnosis'),
+                       count(DISTINCT concept_id) FILTER (domain = 'medication'),
+                       count(DISTINCT concept_id) FILTER (domain = 'observation')]) AS x
+        FROM members LEFT JOIN records USING (person_id)
+        GROUP BY person_id, dead, year_of_birth)""",
+    """SELECT covariate, avg(x) FILTER (dead = 1) AS dead_mean,
+              avg(x) FILTER (dead = 0) AS living_mean,
+              (dead_mean - living_mean) / nullif(sqrt(
+                  (var_samp(x) FILTER (dead = 1) + var_samp(x) FILTER (dead = 0)) / 2), 0)
+                  AS standardized_difference
+       FROM described GROUP BY covariate""",
+)
+
 COHORT_SUMMARY = statement(
     *FEATURES,
     MEMBERS,

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.operators.cooccurrence import frequent_pairs, nearest_partners
+from carekin.operators.features import MAPPED
+from carekin.operators.frames import union_all
 from carekin.operators.frequent_sets import frequent_sets
-from carekin.operators.joins import union_all
 from carekin.operators.neighbours import NEIGHBOURS
-from carekin.operators.patients import DIAGNOSIS, MEDICATION, with_death_flag
+from carekin.operators.patients import DIAGNOSIS, DOMAINS, MEDICATION, with_death_flag
 from carekin.plans.inputs import Inputs
 from carekin.sources.outputs import Output
 from carekin.sources.scratch import materialize
 from carekin.sources.tables import Source
 
-_MAPPED = "concept_id != 0"
 # HyperLogLog with 2 ** 13 buckets: 4 KB per summary at most, and a standard error of 1.2%.
 _SKETCH_BITS = 13
 
@@ -26,7 +26,7 @@ _SKETCH_BITS = 13
 def diagnosis_cooccurrence(spark: SparkSession, source: Source, min_patients: int = 2) -> DataFrame:
     """The comorbidity network: pairs of diagnoses that enough patients share, with their lift."""
     inputs = Inputs(spark, source)
-    sets = materialize(inputs.concept_sets(DIAGNOSIS, concepts=_MAPPED))
+    sets = materialize(inputs.concept_sets([DIAGNOSIS], concepts=MAPPED))
     baskets = sets.selectExpr("person_id", "concepts AS firsts", "concepts AS seconds")
     patients = inputs["person"].count()
     return frequent_pairs(baskets, min_patients, "first < second").selectExpr(
@@ -44,10 +44,9 @@ def diagnosis_nearest_medications(
 ) -> DataFrame:
     """For each diagnosis, the medications given to most nearly the same patients, by Jaccard."""
     sets = Inputs(spark, source).concept_sets(
-        DIAGNOSIS,
-        MEDICATION,
-        firsts=f"{_MAPPED} AND domain = '{DIAGNOSIS.name}'",
-        seconds=f"{_MAPPED} AND domain = '{MEDICATION.name}'",
+        [DIAGNOSIS, MEDICATION],
+        firsts=f"{MAPPED} AND domain = '{DIAGNOSIS.name}'",
+        seconds=f"{MAPPED} AND domain = '{MEDICATION.name}'",
     )
     return nearest_partners(materialize(sets), k).selectExpr(
         "first AS condition_concept_id",
@@ -68,8 +67,8 @@ def frequent_concept_sets(
     """Combinations of diagnoses, drugs and labs that many patients have, with their deaths."""
     inputs = Inputs(spark, source)
     needed = max(min_patients, math.ceil(Fraction(str(min_share)) * inputs["person"].count()))
-    sets = materialize(with_death_flag(inputs.concept_sets(concepts=_MAPPED), inputs["death"]))
-    return frequent_sets(sets, needed, max_size).selectExpr(
+    sets = with_death_flag(inputs.concept_sets(DOMAINS, concepts=MAPPED), inputs["death"])
+    return frequent_sets(materialize(sets), needed, max_size).selectExpr(
         "array_join(cast(concepts AS ARRAY<STRING>), ',') AS concept_ids",
         "size(concepts) AS set_size",
         "patients",
@@ -97,5 +96,6 @@ def concept_reach_approx(
         *concept,
         "coalesce(string(year), 'all') AS period",
         "row_count",
-        "hll_sketch_estimate(sketch) AS persons",
+        # A sketch that was never merged gives an estimate that depends on the order of its rows.
+        "hll_sketch_estimate(hll_union(sketch, sketch)) AS persons",
     )

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carekin.operators import features, graph, vocabulary
-from carekin.operators.joins import union_all
-from carekin.operators.patients import DOMAINS, Domain, as_records, demographics, listed
+from carekin.operators.frames import union_all
+from carekin.operators.patients import (
+    DOMAINS,
+    Domain,
+    as_records,
+    demographics,
+    listed,
+    with_death_flag,
+)
 from carekin.operators.walks import WalkGraph
 from carekin.sources.tables import Source, as_source
 from carekin.sources.text_files import read_study_list
@@ -36,13 +45,14 @@ class Inputs:
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._tables:
-            self._tables[table] = self.source.read(self.spark, table)
+        self.require([table])
         return self._tables[table]
 
-    def require(self, tables: Iterable[str]) -> list[DataFrame]:
+    def require(self, tables: Iterable[str]) -> None:
         """Open the tables now, so that a missing table or column stops a job before it starts."""
-        return [self[table] for table in tables]
+        for table in tables:
+            if table not in self._tables:
+                self._tables[table] = self.source.read(self.spark, table)
 
     def signature(self, tables: Iterable[str]) -> tuple:
         """What a stage built from these tables depends on."""
@@ -52,6 +62,10 @@ class Inputs:
     def patients(self) -> DataFrame:
         return demographics(self["person"], self.as_of_year)
 
+    def outcomes(self) -> DataFrame:
+        """Every patient as ``(person_id, dead)``."""
+        return with_death_flag(self["person"].select("person_id"), self["death"])
+
     def members(self, study_list: StudyList = None) -> DataFrame:
         """The patients on a study list, each once."""
         if study_list is None:
@@ -66,24 +80,32 @@ class Inputs:
             person_id = self["person"].selectExpr("coalesce(min(person_id), 0)").first()[0]
         return self.patients.where(f"person_id = {parse_person_id(person_id)}L")
 
-    def records(self, *domains: Domain) -> DataFrame:
+    def records(self, domains: Iterable[Domain] = DOMAINS) -> DataFrame:
         """The rows of the given clinical tables, by default all three, under common names."""
-        return union_all(as_records(self[domain.table], domain) for domain in domains or DOMAINS)
-
-    def feature_sets(self, patients: DataFrame | None = None, **subsets: str) -> DataFrame:
-        """The feature sets of some patients, by default all."""
+        return union_all(as_records(self[domain.table], domain) for domain in domains)
+
+    def feature_sets(
+        self,
+        patients: DataFrame | None = None,
+        before: date | None = None,
+        columns: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """The feature sets of some or all patients, from all records or those ``before`` a date."""
+        records = self.records()
+        if before is not None:
+            records = records.where(F.col("start_date") < before)
         if patients is None:
-            return features.feature_sets(self.patients, self.records(), **subsets)
-        return features.feature_sets(
-            patients, features.records_of(self.records(), patients), **subsets
-        )
+            patients = self.patients
+        else:
+            records = features.records_of(records, patients)
+        return features.sets_from_links(features.patient_links(patients, records), columns)
 
     def member_sets(self, study_list: StudyList = None) -> features.SetTable:
         return features.SetTable.store(self.feature_sets(self.members(study_list)))
 
-    def concept_sets(self, *domains: Domain, **columns: str) -> DataFrame:
-        """Patients' distinct concept ids in the given clinical tables; see ``concept_sets``."""
-        return features.concept_sets(self["person"], self.records(*domains), **columns)
+    def concept_sets(self, domains: Iterable[Domain], **columns: str) -> DataFrame:
+        """Patients' distinct concepts in the given tables, a column for each condition."""
+        return features.concept_sets(self["person"], self.records(domains), columns)
 
     def links(self) -> DataFrame:
         return features.patient_links(self.patients, self.records())

@@ -14,9 +14,9 @@ from carekin.models.directions import principal_directions
 from carekin.models.feature_space import FeatureSpace
 from carekin.models.vertex_vectors import vertex_vectors
 from carekin.operators import roc
-from carekin.operators.features import SetTable
-from carekin.operators.joins import union_all
-from carekin.operators.patients import MEDICATION, with_death_flag
+from carekin.operators.features import MAPPED, SetTable
+from carekin.operators.frames import constant_table, union_all
+from carekin.operators.patients import DOMAINS, MEDICATION, with_death_flag
 from carekin.operators.ranking import top_per_group
 from carekin.plans.inputs import AS_OF_YEAR, Inputs
 from carekin.session import run_together
@@ -27,6 +27,7 @@ from carekin.sources.tables import Source
 LOG = logging.getLogger(__name__)
 
 FOLDS = 5
+_FEATURE_COUNT = "bigint(size(features)) AS features"
 
 
 def mortality_logistic_model(
@@ -42,18 +43,16 @@ def mortality_logistic_model(
     their AUC is stored beside it.
     """
     labelled = _labelled_sets(Inputs(spark, source, as_of_year))
+    held_out = labelled.where("fold = 0")
     training = SetTable.measure(labelled.where("fold != 0"))
     space = FeatureSpace.of(training.frame)
     with cached(space.vectors(training)) as vectors:
-        weights, intercept = logistic.fit(vectors, len(space), penalty)
+        model = logistic.fit(vectors, len(space), penalty)
+
     with Output(spark, output).publish() as version:
-        weights = version.write("weights", space.table(weight=weights))
-        stored = version.write(
-            "intercept", spark.range(0, 1, 1, 1).select(F.lit(intercept).alias("intercept"))
-        )
-        scores = version.write(
-            "scores", logistic.predict(labelled.where("fold = 0"), weights, stored.first()[0])
-        )
+        weights = version.write("weights", space.table(weight=model.weights))
+        intercept = version.write("intercept", constant_table(spark, intercept=[model.intercept]))
+        scores = version.write("scores", logistic.predict(held_out, weights, intercept.first()[0]))
         _report(version, "auc", _auc_by_fold(scores))
     return scores.select("person_id", "dead", "probability")
 
@@ -69,20 +68,15 @@ def mortality_cross_validated_risk(
     labelled = SetTable.measure(_labelled_sets(Inputs(spark, source, as_of_year)))
     space = FeatureSpace.of(labelled.frame)
     with cached(space.vectors(labelled)) as vectors:
-        models = run_together(
-            spark,
-            lambda fold: logistic.fit(vectors.where(f"fold != {fold}"), len(space), penalty),
-            range(FOLDS),
-        )
-    weights, intercepts = zip(*models)
-    margin = (
-        F.get(space.times(np.column_stack(weights)), "fold") + F.get(
-            F.lit(list(intercepts)), "fold"
-        )
-    )
-    risks = labelled.frame.select(
-        "person_id", "fold", "dead", logistic.probability(margin).alias("probability")
-    )
+        others = [vectors.where(f"fold != {fold}") for fold in range(FOLDS)]
+        models = run_together(spark, lambda rows: logistic.fit(rows, len(space), penalty), others)
+
+    sums = space.times(np.column_stack([model.weights for model in models]))
+    intercepts = F.lit([model.intercept for model in models])
+    risk = logistic.probability(F.get(sums, "fold") + F.get(intercepts, "fold"))
+    # Further digits would show the order in which tasks finished. Without training, odds are even.
+    risk = F.coalesce(F.round(risk, 6), F.lit(0.5)).alias("probability")
+    risks = labelled.frame.select("person_id", "fold", "dead", risk)
     with Output(spark, output).publish() as version:
         risks = version.write("scores", risks)
         _report(version, "auc", _auc_by_fold(risks))
@@ -102,9 +96,7 @@ def patient_phenotype_clusters(
     space = FeatureSpace.of(sets.frame)
     placed, centres = clusters.cluster(sets, space, count, seed)
     Output(spark, output).save("centres", space.table(centres=centres))
-    return placed.selectExpr(
-        "person_id", "bigint(size(features)) AS features", "cluster_no", "distance"
-    )
+    return placed.selectExpr("person_id", _FEATURE_COUNT, "cluster_no", "distance")
 
 
 def patient_embeddings(
@@ -118,11 +110,8 @@ def patient_embeddings(
     sets = materialize(Inputs(spark, source, as_of_year).feature_sets())
     space = FeatureSpace.of(sets)
     directions = principal_directions(sets, space, dimensions)
-    embedded = sets.select(
-        "person_id", F.expr("bigint(size(features)) AS features"), space.times(directions).alias(
-            "embedding"
-        )
-    )
+    embedding = space.times(directions).alias("embedding")
+    embedded = sets.select("person_id", F.expr(_FEATURE_COUNT), embedding)
     with Output(spark, output).publish() as version:
         version.write("directions", space.table(directions=directions))
         return version.write("embeddings", embedded)
@@ -142,9 +131,8 @@ def graph_vertex_embeddings(
     Patients with different but related codes come out alike, which no set measure can show.
     """
     with Inputs(spark, source, as_of_year).walk_graph() as graph:
-        return Output(spark, output).save(
-            "embeddings", vertex_vectors(graph, dimensions, steps, seed)
-        )
+        vectors = vertex_vectors(graph, dimensions, steps, seed)
+        return Output(spark, output).save("embeddings", vectors)
 
 
 def phenotype_topics(
@@ -160,20 +148,20 @@ def phenotype_topics(
     Rows of element 'concept' are each topic's heaviest concepts. Rows of element 'patient' are the
     share of every topic in a patient with records, summing to 1. The whole model is stored.
     """
-    concepts = Inputs(spark, source).concept_sets(features="concept_id != 0")
-    sets = SetTable.store(concepts)
+    sets = SetTable.store(Inputs(spark, source).concept_sets(DOMAINS, features=MAPPED))
     space = FeatureSpace.of(sets.frame)
-    mixes, weights = topics.learn(sets, space, count, seed)
+    mixes, matrix = topics.learn(sets, space, count, seed)
+    concepts = space.table(weights=matrix).selectExpr("feature_id AS concept_id", "weights")
     with Output(spark, output).publish() as version:
-        weights = version.write(
-            "topics", space.table(weights=weights).selectExpr("feature_id AS concept_id", "weights")
-        )
+        concepts = version.write("topics", concepts)
         mixes = version.write("patient_topics", mixes)
+
     per_topic = "posexplode(weights) AS (topic_no, weight)"
-    weights = weights.selectExpr("'concept' AS element", "concept_id AS element_id", per_topic)
-    mixes = mixes.selectExpr("'patient' AS element", "person_id AS element_id", per_topic)
-    heaviest = top_per_group(weights, ["topic_no"], [F.desc("weight"), "element_id"], top_concepts)
-    return union_all([heaviest.drop("rank"), mixes])
+    of_concepts = concepts.selectExpr("'concept' AS element", "concept_id AS element_id", per_topic)
+    of_patients = mixes.selectExpr("'patient' AS element", "person_id AS element_id", per_topic)
+    by_weight = [F.desc("weight"), "element_id"]
+    heaviest = top_per_group(of_concepts, ["topic_no"], by_weight, top_concepts).drop("rank")
+    return union_all([heaviest, of_patients])
 
 
 def medication_link_prediction(
@@ -187,34 +175,25 @@ def medication_link_prediction(
 
     The model is stored with its hits, beside those of suggesting the most popular drugs.
     """
-    histories = Inputs(spark, source).concept_sets(
-        MEDICATION,
-        concepts=f"concept_id != 0 AND start_date < DATE '{cut_off:%Y-%m-%d}'",
-        later=f"start_date >= DATE '{cut_off:%Y-%m-%d}'",
+    drugs = Inputs(spark, source).concept_sets(
+        [MEDICATION],
+        concepts=f"{MAPPED} AND start_date < DATE '{cut_off.isoformat()}'",
+        later=f"start_date >= DATE '{cut_off.isoformat()}'",
     )
-    histories = materialize(histories.where("size(concepts) > 0"))
-    past = histories.drop("later")
-
-    def checked(suggested: DataFrame) -> DataFrame:
-        return suggested.join(histories, "person_id").selectExpr(
-            *suggested.columns, "array_contains(later, drug_concept_id) AS hit"
-        )
+    drugs = materialize(drugs.where("size(concepts) > 0"))
+    past = drugs.drop("later")
 
     with Output(spark, output).publish() as version:
         popularity = version.write("popularity", medications.learn_popularity(past))
         rules = version.write("rules", medications.learn_rules(past))
-        found = version.write(
-            "suggestions", checked(medications.suggest(past, popularity, rules, suggestions))
-        )
-        baseline = checked(medications.suggest(past, popularity, None, suggestions))
-        hits = (
-            rows.selectExpr(
-                f"'{name}' AS model", "count(*) AS suggestions", "count_if(hit) AS hits"
-            )
-            for name, rows in (("rules", found), ("popularity", baseline))
-        )
-        _report(version, "hits", union_all(hits))
-    return found
+        by_rules = medications.suggest(past, popularity, rules, suggestions)
+        by_popularity = medications.suggest(past, popularity, None, suggestions)
+
+        checked = version.write("suggestions", _with_hits(by_rules, drugs))
+        baseline = _with_hits(by_popularity, drugs)
+        hits = union_all([_hit_count("rules", checked), _hit_count("popularity", baseline)])
+        _report(version, "hits", hits)
+    return checked
 
 
 def _labelled_sets(inputs: Inputs) -> DataFrame:
@@ -224,9 +203,18 @@ def _labelled_sets(inputs: Inputs) -> DataFrame:
 
 def _auc_by_fold(scores: DataFrame) -> DataFrame:
     pairs = scores.selectExpr("fold", "dead AS label", "probability AS score")
-    return roc.area(roc.thresholds(pairs, ["fold"]), ["fold"]).select(
-        "fold", "positives", "negatives", "auc"
-    )
+    areas = roc.area(roc.thresholds(pairs, ["fold"]), ["fold"])
+    return areas.select("fold", "positives", "negatives", "auc")
+
+
+def _with_hits(suggested: DataFrame, drugs: DataFrame) -> DataFrame:
+    hit = "array_contains(later, drug_concept_id) AS hit"
+    return suggested.join(drugs, "person_id").selectExpr(*suggested.columns, hit)
+
+
+def _hit_count(model: str, checked: DataFrame) -> DataFrame:
+    counts = "count(*) AS suggestions", "count_if(hit) AS hits"
+    return checked.selectExpr(f"'{model}' AS model", *counts)
 
 
 def _report(version: Version, name: str, figures: DataFrame) -> None:

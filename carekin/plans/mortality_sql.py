@@ -113,6 +113,14 @@ COHORT_AUC_BY_SUBGROUP = statement(
        FROM quality""",
 )
 
+NEIGHBOUR_HUBS = statement(
+    *_VOTES_FROM_ALL,
+    """SELECT neighbour_id AS person_id, count(*) AS lists, count(*) FILTER (rank = 1) AS first_on,
+              (SELECT count(*) FROM features f WHERE f.person_id = neighbour_id) AS features, dead
+       FROM nearest JOIN patients p ON p.person_id = neighbour_id
+       WHERE metric = 'Minimum' GROUP BY neighbour_id, dead""",
+)
+
 LANDMARK_MORTALITY_SCORES = statement(
     PATIENTS,
     RECORDS,

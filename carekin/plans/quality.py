@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carekin.operators.joins import lookup_join, union_all
-from carekin.operators.patients import DOMAINS, first_deaths
+from carekin.operators.frames import union_all
+from carekin.operators.joins import lookup_join
+from carekin.operators.patients import DOMAINS, Domain, first_deaths
 from carekin.operators.vocabulary import VOCABULARY_IDS
 from carekin.plans.inputs import Inputs
 from carekin.sources.outputs import Output
@@ -30,55 +31,68 @@ def source_quality_report(
 ) -> DataFrame:
     """Count the rows of each clinical table that fail each check, and store their ids."""
     inputs = Inputs(spark, source)
-    records = union_all(
-        inputs.records(domain).selectExpr(
-            "*",
-            f"'{domain.table}' AS table_name",
-            f"{VOCABULARY_IDS[domain.name]} AS expected_vocabulary_id",
-        )
-        for domain in DOMAINS
-    )
-    lives = inputs["person"].select("person_id", "year_of_birth")
-    lives = lives.join(first_deaths(inputs["death"]), "person_id", "left")
-    concepts = inputs["concept"].select("concept_id", "vocabulary_id", "invalid_reason")
-    described = lookup_join(
-        lookup_join(records, concepts, "concept_id", "left"), lives, "person_id", "left"
-    )
-
-    failed = ", ".join(f"if({test}, '{name}', NULL)" for name, test in ROW_CHECKS.items())
-    faults = described.where(" OR ".join(ROW_CHECKS.values())).selectExpr(
-        "table_name", f"explode(array({failed})) AS check_name", "record_id", "1L AS failing_rows"
-    )
-    repeats = records.groupBy("table_name", "record_id").agg(F.expr("count(*) - 1 AS failing_rows"))
-    repeats = repeats.where("failing_rows > 0").withColumn("check_name", F.lit(REPEATED_ID))
-    faults = union_all([faults.where("check_name IS NOT NULL"), repeats])
+    records = union_all(_records_to_check(inputs, domain) for domain in DOMAINS)
+    faults = union_all([_failed_row_checks(inputs, records), _repeated_ids(records)])
     faults = Output(spark, output).save("failing_rows", faults)
 
-    names = ", ".join(f"'{name}'" for name in (REPEATED_ID, *ROW_CHECKS))
-    totals = union_all(
+    sizes = union_all(
         inputs[domain.table].selectExpr(f"'{domain.table}' AS table_name", "count(*) AS total_rows")
         for domain in DOMAINS
-    ).selectExpr("*", f"explode(array({names})) AS check_name", "0L AS failing_rows")
-    figures = F.expr("sum(failing_rows) AS failing_rows"), F.expr("max(total_rows) AS total_rows")
-    return union_all([totals, faults]).groupBy("table_name", "check_name").agg(*figures)
+    )
+    all_checks = sizes.withColumn("check_name", F.explode(F.lit([REPEATED_ID, *ROW_CHECKS])))
+    by_check = union_all([all_checks, faults]).groupBy("table_name", "check_name")
+    return by_check.agg(
+        F.expr("coalesce(sum(failing_rows), 0) AS failing_rows"),
+        F.expr("max(total_rows) AS total_rows"),
+    )
 
 
 def dangling_concept_codes(spark: SparkSession, source: Source) -> DataFrame:
     """The source codes behind rows whose concept has no named vertex: a work list for mapping."""
     inputs = Inputs(spark, source)
     concepts = inputs["concept"].select("concept_id", "vocabulary_id")
-    records = lookup_join(inputs.records(), concepts, "concept_id", "left")
-    in_graph = F.col("vocabulary_id").isin(*VOCABULARY_IDS.values())
-    dangling = records.where(F.col("vocabulary_id").isNull() | ~in_graph).fillna(
-        {"source_value": ""}
+    reason = """CASE WHEN concept_id = 0 THEN 'unmapped'
+                     WHEN vocabulary_id IS NULL THEN 'unknown'
+                     ELSE 'other_vocabulary' END AS reason"""
+    return (
+        lookup_join(inputs.records(), concepts, "concept_id", "left")
+        .where(f"vocabulary_id IS NULL OR vocabulary_id NOT IN {tuple(VOCABULARY_IDS.values())}")
+        .fillna({"source_value": ""})
+        .groupBy("domain", "concept_id", "source_value", F.expr(reason))
+        .agg(
+            F.expr("count(DISTINCT record_id) AS records"),
+            F.expr("count(DISTINCT person_id) AS persons"),
+        )
     )
-    reason = F.expr(
-        """CASE WHEN concept_id = 0 THEN 'unmapped'
-                WHEN vocabulary_id IS NULL THEN 'unknown'
-                ELSE 'other_vocabulary' END AS reason"""
+
+
+def _records_to_check(inputs: Inputs, domain: Domain) -> DataFrame:
+    return inputs.records([domain]).selectExpr(
+        f"'{domain.table}' AS table_name",
+        f"{VOCABULARY_IDS[domain.name]} AS expected_vocabulary_id",
+        "record_id",
+        "person_id",
+        "concept_id",
+        "start_date",
     )
-    return dangling.groupBy("domain", "concept_id", "source_value", reason).agg(
-        F.expr("count(DISTINCT record_id) AS records"), F.expr(
-            "count(DISTINCT person_id) AS persons"
-        )
+
+
+def _failed_row_checks(inputs: Inputs, records: DataFrame) -> DataFrame:
+    concepts = inputs["concept"].select("concept_id", "vocabulary_id", "invalid_reason")
+    births = inputs["person"].select("person_id", "year_of_birth")
+    lives = births.join(first_deaths(inputs["death"]), "person_id", "left")
+    described = lookup_join(records, lives, "person_id", "left")
+    described = lookup_join(described, concepts, "concept_id", "left", costly=True)
+
+    failed = ", ".join(f"if({test}, '{name}', NULL)" for name, test in ROW_CHECKS.items())
+    return (
+        described.where(" OR ".join(ROW_CHECKS.values()))
+        .selectExpr("table_name", f"explode(array({failed})) AS check_name", "record_id")
+        .where("check_name IS NOT NULL")
+        .selectExpr("*", "1L AS failing_rows")
     )
+
+
+def _repeated_ids(records: DataFrame) -> DataFrame:
+    extra = records.groupBy("table_name", "record_id").agg(F.expr("count(*) - 1 AS failing_rows"))
+    return extra.where("failing_rows > 0").withColumn("check_name", F.lit(REPEATED_ID))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.functions.measures import JACCARD
-from carekin.operators.features import SetTable, feature_sets, records_of
+from carekin.operators.features import SetTable
 from carekin.operators.joins import lookup_join
 from carekin.operators.neighbours import NEIGHBOURS, nearest_within
 from carekin.plans.inputs import AS_OF_YEAR, Inputs, StudyList
@@ -39,16 +41,15 @@ class ClinicalEdges:
     def merge(self, delivery: DataFrame) -> None:
         """Take in clinical records, as ``as_records`` gives them."""
         fresh = materialize(self._unseen(delivery.select(*self.KEY, "record_id", "start_date")))
-        if self.table.exists and fresh.isEmpty():
+        is_first = not self.table.exists
+        if not is_first and fresh.isEmpty():
             return
         added = fresh.groupBy(*self.KEY).agg(
-            F.expr("count(*) AS added"), F.expr("min(start_date) AS earliest"), F.expr(
-                "max(start_date) AS latest"
-            )
-        )
-        action = (
-            "if(records IS NULL, 'inserted', 'updated')" if self.table.exists else "'unchanged'"
+            F.expr("count(*) AS added"),
+            F.expr("min(start_date) AS earliest"),
+            F.expr("max(start_date) AS latest"),
         )
+        action = "'unchanged'" if is_first else "if(records IS NULL, 'inserted', 'updated')"
         stored = self.table.read(only=added.select(*self.KEY))
         changed = added.join(stored, self.KEY, "left").selectExpr(
             *self.KEY,
@@ -66,9 +67,12 @@ class ClinicalEdges:
             return delivery.distinct()
         # A record that comes again has its old date, so ids from other dates needn't be read.
         first, last = delivery.selectExpr("min(start_date)", "max(start_date)").first()
-        seen = self.table.output.read_appended("record_ids", self._RECORD_IDS)
-        seen = seen.where(F.col("start_date").between(first, last))
-        seen = seen.selectExpr("domain", "record_id", "true AS seen")
+        seen = (
+            self.table.output.read_appended("record_ids", self._RECORD_IDS)
+            .where(F.col("start_date").between(first, last))
+            .selectExpr("domain", "record_id", "true AS seen")
+        )
+        # An anti join would be pushed below the distinct, and meet every copy of a record.
         return delivery.distinct().join(seen, ["domain", "record_id"], "left").where("seen IS NULL")
 
 
@@ -108,9 +112,8 @@ class PatientDeaths:
 
     def merge(self, notices: DataFrame) -> None:
         dates = self._dates(notices)
-        named = materialize(
-            self.table.read(only=dates.select("person_id")).join(dates, "person_id")
-        )
+        stored = self.table.read(only=dates.select("person_id"))
+        named = materialize(stored.join(dates, "person_id"))
         changed = named.where("size(array_except(noticed, dates)) > 0").selectExpr(
             "person_id",
             "array_union(dates, noticed) AS dates",
@@ -189,8 +192,7 @@ def cohort_neighbours_refresh(
     if not stored.table.exists:
         last_year = Inputs(spark, source, as_of_year - 1)
         members = last_year.members(study_list)
-        records = last_year.records().where(f"start_date < make_date({as_of_year:d}, 1, 1)")
-        sets = SetTable.store(feature_sets(members, records_of(records, members)))
+        sets = SetTable.store(last_year.feature_sets(members, before=date(as_of_year, 1, 1)))
         stored.table.merge(nearest_within(sets, JACCARD, k))
     current = Inputs(spark, source, as_of_year).member_sets(study_list)
     return stored.refresh(nearest_within(current, JACCARD, k)).drop("old_score")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.operators.chains import chain_ends, shortest_chains
-from carekin.operators.joins import lookup_join, union_all
+from carekin.operators.frames import union_all
+from carekin.operators.joins import lookup_join
 from carekin.operators.patients import DIAGNOSIS, MEDICATION
 from carekin.operators.vocabulary import ancestor_pairs, concepts_of, current_links
 from carekin.plans.inputs import Inputs
 from carekin.sources.outputs import Output
+from carekin.sources.scratch import materialize
 from carekin.sources.tables import Source
 
 REPLACEMENT_LINK = "Replaced by"
@@ -41,18 +43,24 @@ def ancestor_closure_rebuild(
     inputs = Inputs(spark, source)
     parent_types = inputs["relationship_type"].where("defines_ancestry = 1")
     chains = shortest_chains(current_links(inputs["concept_relationship"], parent_types))
-    pair = ["ancestor_concept_id", "descendant_concept_id"]
-    derived = Output(spark, output).save(
-        "concept_ancestor", chains.toDF(*pair, "min_levels_of_separation")
+    rebuilt = chains.selectExpr(
+        "src AS ancestor_concept_id",
+        "dst AS descendant_concept_id",
+        # With cycles allowed there is no longest chain.
+        "int(NULL) AS max_levels_of_separation",
+        "levels AS min_levels_of_separation",
     )
+    rebuilt = Output(spark, output).save("concept_ancestor", rebuilt)
+
+    pair = ["ancestor_concept_id", "descendant_concept_id"]
+    derived = rebuilt.selectExpr(*pair, "min_levels_of_separation AS derived_levels")
     stored = (
         inputs["concept_ancestor"]
         .where("ancestor_concept_id != descendant_concept_id")
         .groupBy(*pair)
         .agg(F.expr("min(min_levels_of_separation) AS stored_levels"), F.expr("true AS is_stored"))
     )
-    compared = derived.toDF(*pair, "derived_levels").join(stored, pair, "full")
-    return compared.selectExpr(
+    return derived.join(stored, pair, "full").selectExpr(
         *pair,
         "derived_levels",
         "stored_levels",
@@ -72,19 +80,19 @@ def retired_concept_remap(
     many records use the retired concept, and so how much its mapping matters.
     """
     inputs = Inputs(spark, source)
-    concepts = inputs["concept"].selectExpr(
-        "concept_id AS dst", "invalid_reason IS NULL AS is_current"
-    )
-    retired = concepts.where("NOT is_current").selectExpr("dst AS src")
+    concept = inputs["concept"]
+    retired = concept.where("invalid_reason IS NOT NULL").select("concept_id")
+    targets = concept.selectExpr("concept_id AS dst", "invalid_reason IS NULL AS is_current")
+
     link_types = inputs["relationship_type"].where(F.col("relationship_name") == REPLACEMENT_LINK)
     links = current_links(inputs["concept_relationship"], link_types)
     successors = (
-        lookup_join(links, concepts, "dst", "left_semi")
+        lookup_join(links, targets, "dst", "left_semi")
         .groupBy("src")
         .agg(F.expr("min(dst) AS dst"))
+        .join(retired.toDF("src"), "src", "left_semi")
     )
-    ends = chain_ends(successors.join(retired, "src", "left_semi"))
-    outcomes = lookup_join(ends, concepts, "dst", "left").selectExpr(
+    ends = lookup_join(chain_ends(successors), targets, "dst", "left").selectExpr(
         "src AS concept_id",
         """CASE WHEN is_current THEN 'resolved'
                 WHEN dst IS NULL THEN 'cycle'
@@ -92,13 +100,11 @@ def retired_concept_remap(
         "if(is_current, dst, NULL) AS current_concept_id",
         "if(is_current, int(hops), NULL) AS hops",
     )
-    Output(spark, output).save(
-        "concept_mapping", outcomes.where("status = 'resolved'").drop("status")
-    )
+    Output(spark, output).save("concept_mapping", ends.where("status = 'resolved'").drop("status"))
+
     usage = inputs.records().groupBy("concept_id").agg(F.expr("count(*) AS clinical_rows"))
     return (
-        retired.toDF("concept_id")
-        .join(outcomes, "concept_id", "left")
+        retired.join(ends, "concept_id", "left")
         .join(usage, "concept_id", "left")
         .fillna({"status": "dead_end", "clinical_rows": 0})
     )
@@ -107,21 +113,21 @@ def retired_concept_remap(
 def concept_rollup_prevalence(spark: SparkSession, source: Source) -> DataFrame:
     """The patients with each diagnosis and medication concept, and with it or any descendant."""
     inputs = Inputs(spark, source)
-    kinds = DIAGNOSIS.name, MEDICATION.name
+    domains = [DIAGNOSIS, MEDICATION]
+    kinds = [domain.name for domain in domains]
     concepts = concepts_of(inputs["concept"], kinds).select("concept_id", "vocabulary_id")
+    itself = concepts.selectExpr("concept_id", "concept_id AS counted_under")
     above = ancestor_pairs(inputs["concept"], inputs["concept_ancestor"], kinds).selectExpr(
         "descendant_concept_id AS concept_id", "ancestor_concept_id AS counted_under"
     )
-    above = union_all(
-        [above.distinct(), concepts.selectExpr("concept_id", "concept_id AS counted_under")]
-    )
-    held = inputs.concept_sets(DIAGNOSIS, MEDICATION).selectExpr(
-        "person_id", "explode(concepts) AS concept_id"
-    )
-    # A patient's rows already lie together, so counting them once per ancestor needs no shuffle.
-    reached = lookup_join(held, above, "concept_id").groupBy("person_id", "counted_under")
+    hierarchy = materialize(union_all([itself, above]))
+
+    sets = inputs.concept_sets(domains, concepts="true")
+    held = sets.selectExpr("person_id", "explode(concepts) AS concept_id")
     counts = (
-        reached.agg(F.expr("bool_or(concept_id = counted_under) AS direct"))
+        lookup_join(held, hierarchy, "concept_id", costly=True)
+        .groupBy("person_id", "counted_under")
+        .agg(F.expr("bool_or(concept_id = counted_under) AS direct"))
         .groupBy(F.expr("counted_under AS concept_id"))
         .agg(F.expr("count_if(direct) AS direct_patients"), F.expr("count(*) AS total_patients"))
     )

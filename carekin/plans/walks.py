@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carekin.functions.features import decoded, feature_key
+from carekin.functions.features import feature_key
 from carekin.functions.measures import nine_digits
 from carekin.operators import walks
 from carekin.operators.graph import DANGLING, VERTEX_KEY, named_features
-from carekin.operators.joins import union_all
 from carekin.operators.neighbours import NEIGHBOURS
 from carekin.operators.patients import with_death_flag
 from carekin.operators.ranking import top_per_group
@@ -21,31 +20,23 @@ from carekin.sources.tables import Source
 
 
 def pagerank_top_vertices(
-    spark: SparkSession, source: Source, steps: int = STEPS, top: int = 5, as_of_year: int = (
-        AS_OF_YEAR
-    )
+    spark: SparkSession,
+    source: Source,
+    steps: int = STEPS,
+    top: int = 5,
+    as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
     """The most central vertices of each kind, by PageRank with every vertex starting at 1."""
     inputs = Inputs(spark, source, as_of_year)
     named = named_features(inputs["concept"]).select(feature_key(*VERTEX_KEY))
     with inputs.walk_graph() as graph:
-        features = graph.features.select("feature").union(named).distinct()
-        seeds = graph.patient_degrees().selectExpr("person_id", "1D AS score")
-        final = walks.walk(
-            graph, seeds, steps, RESTART, features.selectExpr("feature", "1D AS score")
-        )
-        scores = union_all(
-            [
-                final.patients.selectExpr(
-                    "'patient' AS vertex_type", "person_id AS vertex_id", "score"
-                ),
-                final.features.select(*decoded("feature", "vertex"), "score"),
-            ]
-        )
-        scores = scores.join(inputs.recorded_vertices(), VERTEX_KEY, "left").fillna(
-            {"kind": DANGLING}
-        )
-        ranked = top_per_group(scores, ["kind"], [nine_digits("score").desc(), *VERTEX_KEY], top)
+        keys = graph.features.select("feature").union(named).distinct()
+        features = keys.selectExpr("feature", "1D AS score")
+        patients = graph.patient_degrees().selectExpr("person_id", "1D AS score")
+        scores = walks.walk(graph, patients, steps, RESTART, features).by_vertex()
+
+        kinds = scores.join(inputs.recorded_vertices(), VERTEX_KEY, "left").fillna(DANGLING, "kind")
+        ranked = top_per_group(kinds, ["kind"], [nine_digits("score").desc(), *VERTEX_KEY], top)
         return materialize(ranked.select("kind", "rank", *VERTEX_KEY, "score"))
 
 
@@ -84,12 +75,11 @@ def cohort_lookalike_walk(
     seeds = members.withColumn("score", F.lit(1 / max(members.count(), 1)))
     others = inputs["person"].select("person_id").join(members, "person_id", "left_anti")
     with inputs.walk_graph() as graph:
-        scores = walks.walk(graph, seeds, steps, restart).patients.join(
-            graph.patient_degrees(), "person_id"
-        )
-        scores = scores.join(others, "person_id", "left_semi")
+        scores = walks.walk(graph, seeds, steps, restart).patients
         return materialize(
-            scores.selectExpr("person_id", "score", "score / degree AS score_per_edge")
+            scores.join(others, "person_id", "left_semi")
+            .join(graph.patient_degrees(), "person_id")
+            .selectExpr("person_id", "score", "score / degree AS score_per_edge")
         )
 
 
@@ -106,8 +96,7 @@ def mortality_label_spreading(
     labels = materialize(members.selectExpr("person_id", "double(dead) AS value"))
     with inputs.walk_graph() as graph:
         risks = materialize(walks.spread_labels(graph, labels, steps, prior=0.5))
-    outcomes = with_death_flag(inputs["person"].select("person_id"), inputs["death"])
-    return outcomes.join(risks.withColumnRenamed("value", "risk"), "person_id")
+    return inputs.outcomes().join(risks.withColumnRenamed("value", "risk"), "person_id")
 
 
 def cohort_walk_neighbours_approx(

@@ -27,12 +27,10 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database:
         """Take ``url``, ``user`` and ``password`` from the session's settings under ``prefix``."""
-        url, user, password = (
-            spark.conf.get(prefix + k, None) for k in ("url", "user", "password")
-        )
-        if not url:
+        given = {name: spark.conf.get(prefix + name, None) for name in ("url", "user", "password")}
+        if not given["url"]:
             raise ValueError(f"set {prefix}url to the database's JDBC address")
-        return cls(url, user, password)
+        return cls(**given)
 
     @property
     def properties(self) -> dict[str, str]:

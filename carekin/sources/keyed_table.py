@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,8 +75,6 @@ class KeyedTable:
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if len(log) > 1:
-            newest = (
-                f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY merge_no DESC)"
-            )
-            rows = rows.withColumn("age_no", F.expr(newest)).where("age_no = 1")
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("merge_no"))
+            rows = rows.withColumn("place", F.row_number().over(newest_first)).where("place = 1")
         return rows.where("NOT deleted").select(*self.columns, "deleted")

@@ -53,7 +53,7 @@ def _application_scratch(spark: SparkSession, shared: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give a block a new scratch folder and remove it afterwards, so that streams don't fill disks."""
+    """Give a block a new scratch folder and remove it afterwards, as a stream's batches need."""
     own_folder = scratch_path(spark)
     outer = _scope.set(own_folder)
     try:

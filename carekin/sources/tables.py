@@ -16,7 +16,7 @@ from carekin.sources import files
 from carekin.sources.csv_tables import read_csv
 from carekin.sources.database import DEFAULT_RANGES, Database, equal_width_ranges
 from carekin.sources.outputs import Output
-from carekin.sources.schemas import SourceError, conform, key_of, schema_of
+from carekin.sources.schemas import TABLES, SourceError, conform, key_of, schema_of
 
 
 class TableSource(Protocol):
@@ -83,9 +83,10 @@ class DatabaseSource:
     def read_ranges(
         self, spark: SparkSession, table: str, ranges: list[tuple[int, int]], key: str | None = None
     ) -> DataFrame:
+        """A table without a declared schema keeps the types that the database gives it."""
         cuts = [low for low, _ in ranges[1:]]
         rows = self.database.read(spark, self._name(table), key or key_of(table), cuts)
-        return conform(rows, table)
+        return conform(rows, table) if table in TABLES else rows
 
     def signature(self, spark: SparkSession, table: str) -> object:
         """A database keeps no modification time, so this is a checksum of the rows."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_RUN_IN_PATH = r"/([^/]+?)(\.[^./]*)?(/part-[^/]*)?$"
+
 
 def read_study_list(spark: SparkSession, path: str) -> DataFrame:
     """One ``person_id`` per line, null for a blank line. Any other text stops the job."""
@@ -20,14 +22,12 @@ def read_study_list(spark: SparkSession, path: str) -> DataFrame:
 def read_prediction_lines(spark: SparkSession, path: str, run_name: str | None = None) -> DataFrame:
     """Saved lines as ``(run_name, line_text)``.
 
-    All files under ``path`` form one run if ``run_name`` is given. Otherwise each file is a run,
-    named after the file without its extension.
+    All files under ``path`` form one run if ``run_name`` is given. Otherwise a file is a run, named
+    after it without the extension, and so is a folder of part files as Spark writes them.
     """
-    lines = spark.read.text(path)
-    if run_name is not None:
-        return lines.select(F.lit(run_name).alias("run_name"), F.col("value").alias("line_text"))
-    return lines.selectExpr(
-        "regexp_replace(url_decode(replace(_metadata.file_name, '+', '%2B')), '[.][^.]*$', '')"
-        " AS run_name",
-        "value AS line_text",
-    )
+    if run_name is None:
+        place = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        run = F.regexp_extract(place, _RUN_IN_PATH, 1)
+    else:
+        run = F.lit(run_name)
+    return spark.read.text(path).select(run.alias("run_name"), F.col("value").alias("line_text"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carekin.operators.joins import union_all
+from carekin.operators.frames import union_all
 from carekin.operators.patients import DOMAINS, as_records
 from carekin.sources.keyed_table import KeyedTable
 from carekin.sources.outputs import Output, Version

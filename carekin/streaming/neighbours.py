@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.functions.measures import JACCARD, MINIMUM
-from carekin.operators import requests
-from carekin.operators.features import (
-    SetTable,
-    clinical_links,
-    demographic_links,
-    keyed,
-    sets_from_links,
-)
-from carekin.operators.joins import lookup_join, union_all
+from carekin.operators import features, requests
+from carekin.operators.features import SetTable
+from carekin.operators.frames import union_all
+from carekin.operators.joins import lookup_join
 from carekin.operators.neighbours import NEIGHBOURS, nearest, nearest_within
-from carekin.operators.patients import listed
+from carekin.operators.ranking import top_per_group
 from carekin.operators.votes import vote
+from carekin.operators.walks import WalkGraph
 from carekin.plans.inputs import AS_OF_YEAR, Inputs, StudyList
 from carekin.sources.keyed_table import KeyedTable
 from carekin.sources.outputs import Output, Version
+from carekin.sources.scratch import materialize
 from carekin.sources.tables import Source
 from carekin.streaming.arrivals import Arrivals
 
+SETS = "person_id BIGINT, features ARRAY<BIGINT>"
+LISTS = "person_id BIGINT, rank INT, neighbour_id BIGINT, score DOUBLE"
+ANSWERS = """request_id BIGINT, status STRING, metric_used STRING, neighbour_ids ARRAY<BIGINT>,
+             probability DOUBLE"""
+VOTES = "person_id BIGINT, dead INT, neighbours INT, dead_neighbours INT, probability DOUBLE"
+
 
 def watch_neighbours(
     spark: SparkSession,
@@ -31,46 +36,65 @@ def watch_neighbours(
     arrivals: Arrivals,
     output: str | None = None,
     watched: StudyList = None,
-    measure: str = JACCARD,
     k: int = NEIGHBOURS,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Keep the neighbours of watched patients, by default those in lookup_request, current.
+    """Keep the Jaccard neighbours of watched patients, by default those in lookup_request, current.
 
-    Everyone's feature set is kept in a table, which a batch extends for the patients it names. A
-    neighbour's score can fall as their record grows, so the lists are then searched afresh, in one
-    pass over those sets and none over earlier records.
+    Everyone's feature set is kept in a table, which a batch extends for the patients it names. Most
+    lists then only need comparing with those patients. A list is searched afresh among everyone if
+    the batch names its owner or one of its entries, whose score may have fallen.
     """
-    inputs, folder = Inputs(spark, source, as_of_year), Output(spark, output)
-    watched = inputs["lookup_request"] if watched is None else inputs.members(watched)
-    schema = "person_id BIGINT, rank INT, neighbour_id BIGINT, score DOUBLE"
-    lists = KeyedTable(folder, schema, ["person_id", "rank"])
-    sets = KeyedTable(
-        folder.child("sets"), "person_id BIGINT, features ARRAY<BIGINT>", ["person_id"]
-    )
-    if not sets.exists:
-        sets.merge(sets_from_links(demographic_links(inputs.patients)))
-
-    def search() -> DataFrame:
-        everyone = SetTable.store(sets.read())
-        return nearest(SetTable.store(listed(everyone.frame, watched)), everyone, [measure], k)
-
-    def extend_and_search(batch: DataFrame) -> DataFrame:
-        # A union changes nothing the second time, so a repeated batch may reach the sets twice.
-        arrived = batch.groupBy("person_id").agg(F.expr("collect_set(feature) AS arrived"))
-        touched = sets.read(only=arrived.select("person_id")).join(arrived, "person_id")
-        grown = touched.where("size(array_except(arrived, features)) > 0")
-        sets.merge(grown.selectExpr("person_id", "array_union(features, arrived) AS features"))
-        # Overlaps never shrink and so neither do lists: writing by rank displaces all old entries.
-        return search()
-
-    links = keyed(clinical_links(arrivals.records(spark))).drop("link_type")
-    arrivals.upsert_batches(links, lists, extend_and_search)
+    inputs = Inputs(spark, source, as_of_year)
+    watched = inputs.members(inputs["lookup_request"] if watched is None else watched)
+    watched = materialize(watched.select("person_id"))
+    folder = Output(spark, output)
+    lists = KeyedTable(folder, LISTS, ["person_id", "rank"])
+    sets = KeyedTable(folder.child("sets"), SETS, ["person_id"])
     if not lists.exists:
-        lists.merge(search())
+        sets.merge(features.sets_from_links(features.demographic_links(inputs.patients)))
+        lists.merge(_search_everyone(sets, watched, k))
+
+    links = features.keyed(features.clinical_links(arrivals.records(spark))).drop("link_type")
+    # Overlaps never shrink and so neither do lists: writing by rank displaces all old entries.
+    arrivals.upsert_batches(links, lists, partial(_update_lists, sets, lists, watched, k))
     return lists.read()
 
 
+def _update_lists(
+    sets: KeyedTable, lists: KeyedTable, watched: DataFrame, k: int, links: DataFrame
+) -> DataFrame:
+    touched = _extend_sets(sets, links)
+    old = lists.read()
+    involved = union_all([old, watched.selectExpr("person_id", "person_id AS neighbour_id")])
+    named = touched.selectExpr("person_id AS neighbour_id")
+    stale = materialize(involved.join(named, "neighbour_id").select("person_id").distinct())
+    settled = watched.join(stale, "person_id", "left_anti")
+
+    contenders = [old.join(settled, "person_id")]
+    if not settled.isEmpty():
+        queries = SetTable.store(sets.read(only=settled))
+        contenders.append(nearest(queries, SetTable.measure(touched), [JACCARD], k))
+    if not stale.isEmpty():
+        contenders.append(_search_everyone(sets, stale, k))
+    return top_per_group(union_all(contenders), ["person_id"], [F.desc("score"), "neighbour_id"], k)
+
+
+def _extend_sets(sets: KeyedTable, links: DataFrame) -> DataFrame:
+    """Add features to patients' sets and return those. A repeated batch gives the same again."""
+    arrived = links.groupBy("person_id").agg(F.expr("collect_set(feature) AS arrived"))
+    stored = sets.read(only=arrived.select("person_id")).join(arrived, "person_id")
+    extended = stored.selectExpr("person_id", "array_union(features, arrived) AS features")
+    extended = materialize(extended)
+    sets.merge(extended)
+    return extended
+
+
+def _search_everyone(sets: KeyedTable, patients: DataFrame, k: int) -> DataFrame:
+    everyone = SetTable.store(sets.read())
+    return nearest(everyone.only(patients), everyone, [JACCARD], k)
+
+
 def answer_requests(
     spark: SparkSession,
     source: Source,
@@ -83,30 +107,30 @@ def answer_requests(
 
     A request for a missing or unknown patient is answered as 'unknown_patient'.
     """
-    schema = """request_id BIGINT, status STRING, metric_used STRING, neighbour_ids ARRAY<BIGINT>,
-                probability DOUBLE"""
-    inputs, folder = Inputs(spark, source, as_of_year), Output(spark, output)
-    sets = SetTable.store(inputs.feature_sets())
-    known = inputs["person"].selectExpr("person_id", "'answered' AS status")
-    in_order = F.expr("sort_array(collect_list(struct(rank, neighbour_id))).neighbour_id AS ids")
-
-    def append(questions: DataFrame, version: Version) -> None:
-        found = requests.answers(questions, sets, graph, k)
-        asked = lookup_join(questions, known, "person_id", "left")
-        answers = vote(asked, found, inputs["death"], ["request_id"], [in_order]).selectExpr(
-            "request_id",
-            "coalesce(status, 'unknown_patient') AS status",
-            "metric_used",
-            "coalesce(ids, array()) AS neighbour_ids",
-            "probability",
-        )
-        version.write("answers", answers)
-
+    inputs = Inputs(spark, source, as_of_year)
+    questions = requests.questions(arrivals.stream(spark, "lookup_request"))
+    folder = Output(spark, output)
     with inputs.walk_graph() as graph:
-        arrivals.publish_batches(
-            requests.questions(arrivals.stream(spark, "lookup_request")), folder, append
-        )
-    return folder.read_appended("answers", schema)
+        sets = SetTable.store(graph.feature_sets(inputs.patients))
+        arrivals.publish_batches(questions, folder, partial(_write_answers, inputs, graph, sets, k))
+    return folder.read_appended("answers", ANSWERS)
+
+
+def _write_answers(
+    inputs: Inputs, graph: WalkGraph, sets: SetTable, k: int, questions: DataFrame, version: Version
+) -> None:
+    found = requests.answers(questions, sets, graph, k)
+    known = inputs["person"].selectExpr("person_id", "'answered' AS status")
+    asked = lookup_join(questions, known, "person_id", "left")
+    in_order = "sort_array(collect_list(struct(rank, neighbour_id))).neighbour_id AS ids"
+    answers = vote(asked, found, inputs["death"], ["request_id"], [in_order]).selectExpr(
+        "request_id",
+        "coalesce(status, 'unknown_patient') AS status",
+        "metric_used",
+        "coalesce(ids, array()) AS neighbour_ids",
+        "probability",
+    )
+    version.write("answers", answers)
 
 
 def track_death_votes(
@@ -124,36 +148,31 @@ def track_death_votes(
     The neighbours are found once, on the first start. A person's first notice then changes their
     own row and the rows of the members who have them as a neighbour, and no others.
     """
-    inputs, folder = Inputs(spark, source, as_of_year), Output(spark, output)
-    schema = "person_id BIGINT, dead INT, neighbours INT, dead_neighbours INT, probability DOUBLE"
-    table = KeyedTable(folder, schema, ["person_id"])
-
-    def prepare(version: Version) -> None:
-        version.write("neighbours", nearest_within(inputs.member_sets(study_list), measure, k))
-
-    neighbours = folder.stage("neighbours", (), prepare).read("neighbours")
-    if not table.exists:
+    inputs = Inputs(spark, source, as_of_year)
+    folder = Output(spark, output)
+    votes = KeyedTable(folder, VOTES, ["person_id"])
+    lists = folder.child("lists")
+    if not votes.exists:
+        found = lists.save("neighbours", nearest_within(inputs.member_sets(study_list), measure, k))
         members = inputs.members(study_list).selectExpr("person_id", "0 AS dead")
-        table.merge(vote(members, neighbours, deceased=members.limit(0)))
-
-    def recount(newly_dead: DataFrame) -> DataFrame:
-        bereaved = lookup_join(
-            neighbours, newly_dead.toDF("neighbour_id"), "neighbour_id", "left_semi"
-        )
-        events = union_all(
-            [bereaved.selectExpr("person_id", "1 AS lost"), newly_dead.selectExpr("*", "1 AS died")]
-        )
-        changes = events.groupBy("person_id").agg(
-            F.expr("count(lost) AS lost"), F.expr("max(died) AS died")
-        )
-        return table.read(only=changes.select("person_id")).join(changes, "person_id").selectExpr(
-            "person_id",
-            "greatest(dead, died) AS dead",
-            "neighbours",
-            "int(dead_neighbours + lost) AS dead_neighbours",
-            "try_divide(dead_neighbours + lost, neighbours) AS probability",
-        )
+        votes.merge(vote(members, found, deceased=members.limit(0)))
 
+    neighbours = lists.current().read("neighbours")
     first_notices = arrivals.stream(spark, "death").select("person_id").dropDuplicates()
-    arrivals.upsert_batches(first_notices, table, recount)
-    return table.read()
+    arrivals.upsert_batches(first_notices, votes, partial(_recount, votes, neighbours))
+    return votes.read()
+
+
+def _recount(votes: KeyedTable, neighbours: DataFrame, newly_dead: DataFrame) -> DataFrame:
+    """The new rows of the members who have died or have lost a neighbour."""
+    bereaved = lookup_join(neighbours, newly_dead.toDF("neighbour_id"), "neighbour_id", "left_semi")
+    losses = bereaved.groupBy("person_id").agg(F.expr("int(count(*)) AS lost"))
+    changes = losses.join(newly_dead.selectExpr("*", "1 AS died"), "person_id", "full").fillna(0)
+    affected = votes.read(only=changes.select("person_id")).join(changes, "person_id")
+    return affected.selectExpr(
+        "person_id",
+        "greatest(dead, died) AS dead",
+        "neighbours",
+        "dead_neighbours + lost AS dead_neighbours",
+        "try_divide(dead_neighbours + lost, neighbours) AS probability",
+    )

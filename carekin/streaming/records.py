@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carekin.operators.joins import lookup_join, union_all
-from carekin.operators.patients import DIAGNOSIS, DOMAINS
+from carekin.operators.frames import union_all
+from carekin.operators.joins import lookup_join
+from carekin.operators.patients import DIAGNOSIS, DOMAINS, split_off_strangers
 from carekin.operators.ranking import top_per_group
 from carekin.operators.summaries import TOP_NAMES
 from carekin.operators.vocabulary import concepts_of
@@ -16,7 +17,9 @@ from carekin.sources.outputs import Output, Version
 from carekin.sources.tables import Source
 from carekin.streaming.arrivals import Arrivals
 
-_DESTINATIONS = {"stored": "left_semi", "quarantine": "left_anti"}
+PROFILES = """person_id BIGINT, diagnoses BIGINT, medications BIGINT, observations BIGINT,
+              concepts BIGINT, first_date DATE, last_date DATE"""
+MONTHLY_LISTS = "month_start DATE, rank INT, name STRING, patients BIGINT"
 
 
 def ingest_observations(
@@ -26,21 +29,19 @@ def ingest_observations(
 
     Returns both outputs together, told apart by ``destination``. The state is the ids seen so far.
     """
-    observations, folder = arrivals.stream(spark, "observation"), Output(spark, output)
-    known = Inputs(spark, source)["person"].select("person_id")
+    person = Inputs(spark, source)["person"]
+    observations = arrivals.stream(spark, "observation")
+    folder = Output(spark, output)
 
     def append(batch: DataFrame, version: Version) -> None:
-        for destination, how in _DESTINATIONS.items():
-            version.write(
-                destination, lookup_join(batch, known, "person_id", how).select(*batch.columns)
-            )
+        accepted, rejected = split_off_strangers(batch, person)
+        version.write("stored", accepted)
+        version.write("quarantine", rejected)
 
     arrivals.publish_batches(observations.dropDuplicates(["observation_id"]), folder, append)
     return union_all(
-        folder.read_appended(destination, observations.schema).withColumn(
-            "destination", F.lit(destination)
-        )
-        for destination in _DESTINATIONS
+        folder.read_appended(name, observations.schema).withColumn("destination", F.lit(name))
+        for name in ("stored", "quarantine")
     )
 
 
@@ -51,17 +52,10 @@ def track_profiles(
 
     The state is each person's sets of concepts, and a batch rewrites only the profiles it touches.
     """
-    schema = """person_id BIGINT, diagnoses BIGINT, medications BIGINT, observations BIGINT,
-                concepts BIGINT, first_date DATE, last_date DATE"""
-    table = KeyedTable(Output(spark, output), schema, ["person_id"])
-    state = arrivals.records(spark).groupBy("person_id").agg(
-        *(
-            F.expr(f"collect_set(if(domain = '{d.name}', concept_id, NULL)) AS {d.name}")
-            for d in DOMAINS
-        ),
-        F.expr("min(start_date) AS first_date"),
-        F.expr("max(start_date) AS last_date"),
-    )
+    person = Inputs(spark, source)["person"]
+    sets = (f"collect_set(if(domain = '{d.name}', concept_id, NULL)) AS {d.name}" for d in DOMAINS)
+    dates = "min(start_date) AS first_date", "max(start_date) AS last_date"
+    state = arrivals.records(spark).groupBy("person_id").agg(*map(F.expr, [*sets, *dates]))
     profiles = state.selectExpr(
         "person_id",
         "bigint(size(diagnosis)) AS diagnoses",
@@ -71,10 +65,12 @@ def track_profiles(
         "first_date",
         "last_date",
     )
-    person = Inputs(spark, source)["person"]
-    arrivals.upsert_batches(
-        profiles, table, lambda batch: batch.join(person, "person_id", "left_semi")
-    )
+
+    def of_patients(changed: DataFrame) -> DataFrame:
+        return changed.join(person, "person_id", "left_semi")
+
+    table = KeyedTable(Output(spark, output), PROFILES, ["person_id"])
+    arrivals.upsert_batches(profiles, table, of_patients)
     return table.read()
 
 
@@ -86,30 +82,26 @@ def track_top_diagnoses(
     top: int = TOP_NAMES,
 ) -> DataFrame:
     """Keep each month's most widespread diagnoses current; late rows correct the past."""
-    inputs, conditions = Inputs(spark, source), arrivals.stream(spark, DIAGNOSIS.table)
-    schema = "month_start DATE, rank INT, name STRING, patients BIGINT"
-    table = KeyedTable(Output(spark, output), schema, ["month_start", "rank"])
+    inputs = Inputs(spark, source)
     names = concepts_of(inputs["concept"], [DIAGNOSIS.name]).selectExpr(
         "concept_id AS condition_concept_id", "concept_name AS name"
     )
     counts = (
-        lookup_join(conditions, names, "condition_concept_id")
+        lookup_join(arrivals.stream(spark, DIAGNOSIS.table), names, "condition_concept_id")
         .selectExpr("trunc(condition_start_date, 'month') AS month_start", "name", "person_id")
         .dropDuplicates()
         .join(inputs["person"].select("person_id"), "person_id")
         .groupBy("month_start", "name")
         .agg(F.expr("count(*) AS patients"))
     )
+    table = KeyedTable(Output(spark, output), MONTHLY_LISTS, ["month_start", "rank"])
 
     def new_lists(risen: DataFrame) -> DataFrame:
         # Counts only rise, so a month's new list comes from its old one and the counts that rose.
-        listed = table.read(only=risen.select("month_start").distinct()).drop("rank")
-        best = (
-            union_all([listed, risen])
-            .groupBy("month_start", "name")
-            .agg(F.expr("max(patients) AS patients"))
-        )
-        return top_per_group(best, ["month_start"], [F.desc("patients"), "name"], top)
+        old = table.read(only=risen.select("month_start").distinct())
+        contenders = union_all([old, risen]).groupBy("month_start", "name")
+        latest = contenders.agg(F.expr("max(patients) AS patients"))
+        return top_per_group(latest, ["month_start"], [F.desc("patients"), "name"], top)
 
     arrivals.upsert_batches(counts, table, new_lists)
     return table.read()

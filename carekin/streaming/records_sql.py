@@ -19,7 +19,8 @@ PATIENT_PROFILES = statement(
 
 MONTHLY_TOP_DIAGNOSES = """
 SELECT month_start,
-       CAST(row_number() OVER (PARTITION BY month_start ORDER BY patients DESC, name) AS INT) AS rank,
+       CAST(row_number() OVER (PARTITION BY month_start
+                               ORDER BY patients DESC, name) AS INT) AS rank,
        name, patients
 FROM (SELECT CAST(date_trunc('month', condition_start_date) AS DATE) AS month_start,
              concept_name AS name, count(DISTINCT person_id) AS patients

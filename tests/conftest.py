@@ -8,6 +8,7 @@ import pytest
 from carekin.operators import (
     components,
     cooccurrence,
+    hashing,
     joins,
     neighbours,
     set_join,
@@ -75,7 +76,7 @@ def as_if_huge(spark, monkeypatch):
         (joins, "TILE_ROWS", 8),
         (joins, "STREAM_SALTS", 3),
         (neighbours, "BLOCK_ENTRIES", 20),
-        (neighbours, "WINDOW_SETS", 16),
+        (hashing, "WINDOW_SETS", 16),
         (set_join, "HOLDERS_PER_BAND", 4),
         (set_join, "BITMAP_WORDS", 1),
         (components, "REMAINDER_EDGES", 3),

@@ -28,6 +28,7 @@ NAMES = ["Flu", "Flu", "flu", "Flu ", "Café", "Café", "\U0001f9a0", "Ａ", 'a
 AWKWARD_TEXT = [
     *(None, "", "NULL", "null", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"'),
     *("tab\there", "two\nlines", "dos\r\nlines", "mac\rline", "\n", "#note", "ä中", "\\N"),
+    *(" ", "\t", "nul\0", "\r", "\r\n", "line\u2028break\x85", "\ufeffmark", '",', ' "a" '),
 ]
 # Deliberately corrupted scoring output, made up for the tests.
 ODD_LINES = [

@@ -45,6 +45,16 @@ def test_concept_reach_is_close_to_the_exact_count(spark, larger_population):
     assert all(abs(ours[4] - true[4]) <= 0.05 * true[4] for ours, true in zip(found, exact))
 
 
+def test_large_reach_is_close_and_the_same_for_any_order_and_repeats(spark, tmp_path):
+    once = [row("observation") | {"person_id": 7 * n} for n in range(20_000)]
+    estimates = set()
+    for name, rows in {"once": once, "twice": once[::-1] + once}.items():
+        tables = {"observation": rows, "condition_occurrence": [], "drug_exposure": []}
+        found = concepts.concept_reach_approx(spark, odd_tables.write(tmp_path / name, tables))
+        estimates |= {persons for *_, persons in rows_of(found)}
+    assert list(estimates) == [pytest.approx(20_000, rel=0.04)]
+
+
 def test_auc_interval_matches_a_bootstrap_of_the_lines(spark, odd_population):
     parsed = odd_population.sql(PREDICTION_LINES_PARSE)
     runs = brute_force.grouped(

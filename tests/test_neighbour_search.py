@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carekin.functions.measures import SET_MEASURES
-from carekin.operators import neighbours
+from carekin.operators import hashing, neighbours
 from carekin.operators.communities import communities
-from carekin.operators.duplicates import hashed_pairs, overlapping_pairs
+from carekin.operators.duplicates import overlapping_pairs
 from carekin.operators.features import SetTable
 from carekin.operators.kernels import overlap
 from carekin.plans import population
@@ -92,7 +92,7 @@ def test_hashing_finds_pairs_that_lie_exactly_on_the_threshold(spark):
         for side in (0, 1)
     }
     found = set(
-        rows_of(overlapping_pairs(spark.createDataFrame(as_arrow(sets)), 0.5, hashed_pairs))
+        rows_of(overlapping_pairs(spark.createDataFrame(as_arrow(sets)), 0.5, hashing.hashed_pairs))
     )
     expected = {(2 * n, 2 * n + 1, 8, 0.5) for n in range(300)}
     assert found <= expected and len(found) >= 0.97 * len(expected)
@@ -106,7 +106,7 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, odd_population):
 
 
 def test_approximate_neighbours_are_near_best_and_repeatable(spark, larger_population, monkeypatch):
-    monkeypatch.setattr(neighbours, "WINDOW_SETS", 24)
+    monkeypatch.setattr(hashing, "WINDOW_SETS", 24)
     sets, job = larger_population.sets, population.all_patient_neighbours_approx
     found, again = run_together(
         spark, lambda _: rows_of(job(spark, larger_population.folder)), range(2)

@@ -11,6 +11,7 @@ from carekin.plans.cohort import cohort_neighbours
 from carekin.plans.inputs import Inputs
 from carekin.plans.report_sql import SIMILARITY_REPORT_RUN
 from carekin.sources.outputs import Output
+from carekin.sources.text_files import read_prediction_lines
 from tests import odd_tables
 from tests.brute_force import grouped
 from tests.comparison import assert_rows, assert_same, rows_of, run_sql
@@ -44,7 +45,7 @@ def test_report_goes_on_from_finished_stages(spark, odd, tmp_path, monkeypatch):
 def test_evaluation_reuses_written_pairs_until_the_source_changes(spark, tmp_path, monkeypatch):
     source, output = odd_tables.write(tmp_path / "in", odd_tables.build()), tmp_path / "out"
     first = mortality.cohort_mortality_auc(spark, source, output=output)
-    monkeypatch.setattr(mortality, "_member_votes", stop)
+    monkeypatch.setattr(mortality.Study, "votes", stop)
     assert_same(mortality.cohort_mortality_auc(spark, source, output=output), first)
 
     curves = Output(spark, output).current().read("roc_points").select("candidates", "fpr", "tpr")
@@ -64,8 +65,8 @@ def test_scores_are_written_as_lines_and_replaced_on_a_rerun(spark, odd, tmp_pat
     for ids in ("10\n20\n", f"{odd_tables.LONER}\n\n5001\n5001\n"):
         study_list.write_text(ids)
         mortality.cohort_mortality_scores(spark, odd, study_list, "Jaccard", output)
-    lines = spark.read.text(Output(spark, output).current().path_of("pairs"))
-    assert_rows(lines, [("(1,NaN)",), ("(0,0.4)",)])
+    lines = read_prediction_lines(spark, Output(spark, output).current().path_of("pairs"))
+    assert_rows(lines, [("pairs", "(1,NaN)"), ("pairs", "(0,0.4)")])
 
 
 def test_overlapping_and_repeated_deliveries_count_each_record_once(spark, tmp_path):

@@ -16,7 +16,7 @@ from carekin.sources.outputs import Output
 from carekin.streaming import neighbours, neighbours_sql, predictions, records, records_sql
 from carekin.streaming.arrivals import Arrivals
 from tests import brute_force, odd_tables
-from tests.comparison import assert_same, rows_of, run_sql
+from tests.comparison import assert_rows, assert_same, rows_of, run_sql
 from tests.odd_tables import row
 
 CLINICAL = [domain.table for domain in DOMAINS]
@@ -76,6 +76,23 @@ def test_watched_neighbours(spark, odd, interrupted):
     assert_same(found, run_sql(odd, neighbours_sql.WATCHED_NEIGHBOURS))
 
 
+def test_a_newcomer_enters_lists_without_a_search_of_everyone(spark, tmp_path, monkeypatch):
+    tables = {"person": [row("person", id, 1, 1950) for id in (1, 2)] + [row("person", 3, 9, 1950)]}
+    source, watched = odd_tables.write(tmp_path / "in", tables), spark.range(1, 2).toDF("person_id")
+
+    def deliver(name: str, person_id: int, concepts: list[int]):
+        for table in CLINICAL:
+            (tmp_path / table).mkdir(exist_ok=True)
+            rows = [row(table, 0, person_id, concept) for concept in concepts]
+            pq.write_table(odd_tables.as_arrow(table, rows), tmp_path / table / name)
+        arrivals = Arrivals(str(tmp_path))
+        return neighbours.watch_neighbours(spark, source, arrivals, tmp_path / "out", watched, k=1)
+
+    assert_rows(deliver("first.parquet", 1, [5, 6, 7]), [(1, 1, 2, 3 / 6)])
+    monkeypatch.delattr(neighbours, "_search_everyone")
+    assert_rows(deliver("second.parquet", 3, [5, 6]), [(1, 1, 3, 4 / 7)])
+
+
 def test_requests_are_answered_once(spark, odd, interrupted):
     found = interrupted(neighbours.answer_requests, spark, odd, tables=odd_rows("lookup_request"))
     assert_same(found, run_sql(odd, neighbours_sql.REQUEST_VOTES))
