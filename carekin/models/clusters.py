@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from carekin.models.feature_space import FeatureSpace
 from carekin.operators.features import SetTable
 from carekin.sources.scratch import cached, materialize
 
-_MLLIB_STEPS = 20
+_MLLIB_STEPS = 12
 # Clusters count as settled when no more than this share of patients is nearer to another mean.
 _RESTLESS_SHARE = 0.03
 
@@ -21,15 +23,12 @@ def cluster(
 ) -> tuple[DataFrame, np.ndarray]:
     """The sets with ``cluster_no`` and ``distance`` to their cluster's exact mean, and the means.
 
-    MLlib's centres lag one step behind its clusters, and it can't tell how many patients would
-    still move. So its result is followed by whole steps, usually one, until few would.
+    MLlib first clusters by angle: by distance, on such sparse vectors, a few vague centres would
+    draw in nearly everyone. Steps by distance follow, usually one, until few patients would move.
     """
     if not sets.count:
         return sets.frame.selectExpr("*", "0 AS cluster_no", "0D AS distance"), np.zeros((0, count))
-    with cached(space.vectors(sets, unit_length=True)) as vectors:
-        model = KMeans(featuresCol="vector", k=count, maxIter=_MLLIB_STEPS, seed=seed).fit(vectors)
-
-    placed = materialize(assign(sets.frame, space, np.column_stack(model.clusterCenters())))
+    placed = materialize(assign(sets.frame, space, _centres_by_angle(sets, space, count, seed)))
     while True:
         members, means = _move_to_nearest(placed, space)
         placed = materialize(assign(members, space, means))
@@ -50,6 +49,24 @@ def assign(sets: DataFrame, space: FeatureSpace, centres: np.ndarray) -> DataFra
     )
 
 
+def _centres_by_angle(sets: SetTable, space: FeatureSpace, count: int, seed: int) -> np.ndarray:
+    """Copies train as one weighted set, so that they can't take several of the starting centres."""
+    distinct = sets.frame.groupBy(F.sort_array("features").alias("features")).agg(
+        F.expr("min(person_id) AS person_id"), F.expr("count(*) AS copies")
+    )
+    learner = KMeans(
+        featuresCol="vector",
+        weightCol="copies",
+        k=count,
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=_MLLIB_STEPS,
+        seed=seed,
+    )
+    with cached(space.vectors(replace(sets, frame=distinct), unit_length=True)) as vectors:
+        return np.column_stack(learner.fit(vectors).clusterCenters())
+
+
 def _move_to_nearest(placed: DataFrame, space: FeatureSpace) -> tuple[DataFrame, np.ndarray]:
     """Put each set in its nearest cluster and take the new means. Empty clusters are dropped."""
     occupied, sizes = zip(*sorted(placed.groupBy("nearest").count().collect()))

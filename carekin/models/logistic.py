@@ -47,7 +47,7 @@ def fit(vectors: DataFrame, features: int, penalty: float) -> Model:
     )
     rows = vectors.selectExpr("vector AS features", "dead AS label", "1D AS weight").union(ballast)
     learner = LogisticRegression(
-        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-5
+        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-4
     )
     model = learner.fit(rows)
     return Model(model.coefficients.toArray(), model.intercept)

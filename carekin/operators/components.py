@@ -26,14 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         near = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (vertex, other)")
         leader = F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS component")
         merge = materialize(near.groupBy("vertex").agg(leader))
-        edges = _simple(_relabel(_relabel(edges, "a", merge), "b", merge))
+        edges = _simple(relabel(relabel(edges, "a", merge), "b", merge))
         merges.append(merge)
 
     remainder = edges.withColumn("block", F.lit(0)).groupBy("block")
     labels = remainder.applyInArrow(least_connected, "vertex BIGINT, component BIGINT")
     labels = materialize(labels)
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels))
+        labels = materialize(relabel(merge, "component", labels))
     return labels
 
 
@@ -42,7 +42,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renamed = labels.selectExpr(f"vertex AS {column}", "component AS label")
-    joined = lookup_join(frame, renamed, column, "left")
+def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the values of ``column`` by a table of (old, new); other values stay."""
+    joined = lookup_join(frame, labels.toDF(column, "label"), column, "left")
     return joined.withColumn(column, F.coalesce("label", column)).select(*frame.columns)
