@@ -31,7 +31,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        # The tests run many short jobs, for which the JVM's quick compiler alone is faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        f" -XX:+UseParallelGC -Dderby.system.home={home}",
     }
     return start_session("tests", "local[*]", settings)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -37,9 +38,23 @@ def check(spark, job, folder: str) -> None:
         raise
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """On such small tables a job is mostly planning, so all selected cases start together."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=8)
+    yield {
+        (job, tables): pool.submit(check, spark, job, request.getfixturevalue(tables))
+        for job, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty", "sample"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_odd_empty_and_sample_tables(spark, job, odd, empty, sample):
-    run_together(spark, lambda folder: check(spark, job, folder), [odd, empty, sample])
+def test_job_equals_its_statement(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 def test_without_broadcasts_and_with_every_group_split(spark, odd, as_if_huge):
