@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("carekin").setLevel(logging.INFO)
     try:
         run_job(start_session(job.__name__, master), job, options).show(shown, truncate=False)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         print(f"carekin: error: {error}", file=sys.stderr)
         return 2
     return 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,9 @@ _SCORES = {
 _EXACT_ORDERS = {**_SCORES, COSINE: "double({i}) * ({i}) / (double({a}) * ({b}))"}
 
 
-def check_measures(measures: Iterable[str], allowed: Iterable[str] = MEASURES) -> None:
+def check_measures(measures: Sequence[str], allowed: Sequence[str] = MEASURES) -> None:
+    if not measures or len(set(measures)) < len(measures):
+        raise ValueError("name at least one measure, and each only once")
     for measure in measures:
         if measure not in allowed:
             raise ValueError(f"unknown measure {measure!r}; choose from {', '.join(allowed)}")

@@ -33,21 +33,27 @@ class FeatureSpace:
     holders: np.ndarray
 
     @classmethod
-    def of(cls, sets: DataFrame, min_holders: int = 1) -> FeatureSpace:
-        held = feature_holders(sets).where(F.col("holders") >= min_holders)
-        found = held.limit(MAX_FEATURES + 1).toArrow().sort_by("feature")
-        if found.num_rows > MAX_FEATURES:
-            raise ValueError(f"a model takes at most {MAX_FEATURES:,} distinct features")
+    def of(cls, sets: DataFrame) -> FeatureSpace:
+        found = _collect(feature_holders(sets))
         return cls(sets.sparkSession, found["feature"].to_numpy(), found["holders"].to_numpy())
 
+    @classmethod
+    def load(cls, table: DataFrame, column: str) -> tuple[FeatureSpace, np.ndarray]:
+        """The space of a stored ``table``, and the matrix that its array ``column`` holds."""
+        found = _collect(table.select("feature", "holders", column))
+        if not found.num_rows:
+            raise ValueError("the stored model was learned from no patients")
+        space = cls(table.sparkSession, found["feature"].to_numpy(), found["holders"].to_numpy())
+        return space, np.vstack(found[column].to_numpy())
+
     def __len__(self) -> int:
         return len(self.keys)
 
     def table(self, **columns: np.ndarray) -> DataFrame:
         """One row per feature with the given values; the rows of a matrix become arrays."""
         arrays = {n: products.as_lists(v) if v.ndim > 1 else v for n, v in columns.items()}
-        rows = self.spark.createDataFrame(pa.table({"feature": self.keys, **arrays}))
-        return rows.select("feature", *decoded("feature"), *columns)
+        rows = pa.table({"feature": self.keys, "holders": self.holders, **arrays})
+        return self.spark.createDataFrame(rows).select(*decoded("feature"), "*")
 
     def vectors(self, sets: SetTable, unit_length: bool = False) -> DataFrame:
         """The sets with a sparse MLlib ``vector`` of ones, or of equal values if ``unit_length``.
@@ -75,7 +81,7 @@ class FeatureSpace:
         return indexed.select(*others, vector.alias("vector"))
 
     def times(self, matrix: np.ndarray) -> Column:
-        """The sum of the matrix rows of a set's ``features``, all of which are in this space."""
+        """The sum of the matrix rows of a set's ``features``; unknown ones add nothing."""
         shared = self.spark.sparkContext.broadcast((self.keys, matrix))
 
         @F.arrow_udf("array<double>")
@@ -106,3 +112,10 @@ class FeatureSpace:
         totals = np.zeros((len(self), width))
         totals[found["position"].to_numpy()] = np.column_stack(found.columns[1:])
         return totals
+
+
+def _collect(per_feature: DataFrame) -> pa.Table:
+    found = per_feature.limit(MAX_FEATURES + 1).toArrow()
+    if found.num_rows > MAX_FEATURES:
+        raise ValueError(f"a model takes at most {MAX_FEATURES:,} distinct features")
+    return found.sort_by("feature")

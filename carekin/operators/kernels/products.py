@@ -2,12 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def positions(sets, keys):
-    """Per entry of the sets: its set's number, and its feature's place in the sorted ``keys``."""
+    """For each entry of the sets that is among ``keys``: its set's number and its key's place."""
     rows = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
-    return rows, np.searchsorted(keys, sets.flatten().to_numpy())
+    places = pc.index_in(sets.flatten(), pa.array(keys)).fill_null(-1).to_numpy()
+    return rows[places >= 0], places[places >= 0]
 
 
 def gather_sums(targets, sources, matrix, height):

@@ -50,13 +50,21 @@ def mortality_logistic_model(
         model = logistic.fit(vectors, len(space), penalty)
 
     with Output(spark, output).publish() as version:
-        weights = version.write("weights", space.table(weight=model.weights))
-        intercept = version.write("intercept", constant_table(spark, intercept=[model.intercept]))
-        scores = version.write("scores", logistic.predict(held_out, weights, intercept.first()[0]))
+        version.write("weights", space.table(weight=model.weights))
+        version.write("intercept", constant_table(spark, intercept=[model.intercept]))
+        scores = version.write("scores", _predict(held_out, version))
         _report(version, "auc", _auc_by_fold(scores))
     return scores.select("person_id", "dead", "probability")
 
 
+def apply_mortality_model(
+    spark: SparkSession, source: Source, model: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """Score a source's patients by the logistic model stored in the output folder ``model``."""
+    sets = Inputs(spark, source, as_of_year).feature_sets()
+    return _predict(sets, Output(spark, model).current())
+
+
 def mortality_cross_validated_risk(
     spark: SparkSession,
     source: Source,
@@ -99,6 +107,15 @@ def patient_phenotype_clusters(
     return placed.selectExpr("person_id", _FEATURE_COUNT, "cluster_no", "distance")
 
 
+def assign_phenotypes(
+    spark: SparkSession, source: Source, model: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """Give a source's patients the nearest of the centres stored in the output folder ``model``."""
+    space, centres = FeatureSpace.load(Output(spark, model).current().read("centres"), "centres")
+    placed = clusters.assign(Inputs(spark, source, as_of_year).feature_sets(), space, centres)
+    return placed.selectExpr("person_id", "nearest AS cluster_no", "distances[nearest] AS distance")
+
+
 def patient_embeddings(
     spark: SparkSession,
     source: Source,
@@ -201,6 +218,10 @@ def _labelled_sets(inputs: Inputs) -> DataFrame:
     return materialize(labelled.selectExpr("*", f"int(pmod(person_id, {FOLDS})) AS fold"))
 
 
+def _predict(sets: DataFrame, model: Version) -> DataFrame:
+    return logistic.predict(sets, model.read("weights"), model.read("intercept").first()[0])
+
+
 def _auc_by_fold(scores: DataFrame) -> DataFrame:
     pairs = scores.selectExpr("fold", "dead AS label", "probability AS score")
     areas = roc.area(roc.thresholds(pairs, ["fold"]), ["fold"])

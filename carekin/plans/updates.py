@@ -176,23 +176,18 @@ def merge_death_notices(spark: SparkSession, source: Source, output: str) -> Dat
     return deaths.read()
 
 
-def cohort_neighbours_refresh(
+def refresh_neighbour_lists(
     spark: SparkSession,
     source: Source,
+    output: str,
     study_list: StudyList = None,
-    output: str | None = None,
+    records_before: date | None = None,
+    measure: str = JACCARD,
     k: int = NEIGHBOURS,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Bring the stored Jaccard neighbours of a study list up to date, and report what changed.
-
-    If ``output`` holds no lists yet, it first gets those of the end of the year before.
-    """
-    stored = NeighbourLists(spark, output)
-    if not stored.table.exists:
-        last_year = Inputs(spark, source, as_of_year - 1)
-        members = last_year.members(study_list)
-        sets = SetTable.store(last_year.feature_sets(members, before=date(as_of_year, 1, 1)))
-        stored.table.merge(nearest_within(sets, JACCARD, k))
-    current = Inputs(spark, source, as_of_year).member_sets(study_list)
-    return stored.refresh(nearest_within(current, JACCARD, k)).drop("old_score")
+    """Bring the stored neighbour lists of a study list up to date, and report what changed."""
+    inputs = Inputs(spark, source, as_of_year)
+    sets = SetTable.store(inputs.feature_sets(inputs.members(study_list), before=records_before))
+    changes = NeighbourLists(spark, output).refresh(nearest_within(sets, measure, k))
+    return changes.drop("old_score")

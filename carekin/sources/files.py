@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -33,18 +37,30 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    system, location = _resolve(spark, path)
-    system.delete(location, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` for the length of a block."""
+    folder = _make_unique_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _resolve(spark, folder)
+        system.delete(location, True)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent`` that lasts as long as the application."""
+    folder = _make_unique_folder(spark, parent)
+    system, location = _resolve(spark, folder)
     system.deleteOnExit(location)
+    return folder
+
+
+def _make_unique_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    return folder
 
 
 def signature(spark: SparkSession, path: str) -> tuple[str, int, int, int]:

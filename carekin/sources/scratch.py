@@ -16,6 +16,7 @@ from carekin.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folder = cache(files.folder_until_exit)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,26 +42,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that is removed with its ``scratch_scope``, or else with the application."""
-    return f"{_scope.get() or _application_scratch(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-
-
-@cache
-def _application_scratch(spark: SparkSession, shared: str) -> str:
-    folder = f"{shared}/scratch-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    return folder
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a new scratch folder and remove it afterwards, as a stream's batches need."""
-    own_folder = scratch_path(spark)
-    outer = _scope.set(own_folder)
-    try:
-        yield
-    finally:
-        _scope.reset(outer)
-        files.remove(spark, own_folder)
+    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark, shared_folder(spark))
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -102,6 +102,25 @@ def test_clusters_do_not_depend_on_row_order(spark, odd, tmp_path):
     assert_rows(first, rows_of(second))
 
 
+def test_stored_models_apply_to_patients_with_unseen_concepts(spark, odd, tmp_path):
+    trainers = [learning.mortality_logistic_model, learning.patient_phenotype_clusters]
+    risks, clusters = run_together(
+        spark, lambda job: job(spark, odd, tmp_path / job.__name__), trainers
+    )
+    tables = odd_tables.build()
+    tables["observation"].append(row("observation", 777_777, 5001, 123_456))
+    later = odd_tables.write(tmp_path / "later", tables)
+
+    # Patient 5001 is a copy of 5000, but for the new concept.
+    scored = learning.apply_mortality_model(spark, later, tmp_path / "mortality_logistic_model")
+    risk = risks.where("person_id = 5000").first().probability
+    assert_rows(scored.where("person_id IN (5000, 5001)"), [(5000, risk), (5001, risk)])
+    placed = learning.assign_phenotypes(spark, later, tmp_path / "patient_phenotype_clusters")
+    same, changed = sorted(placed.where("person_id IN (5000, 5001)").collect())
+    assert_rows(clusters.where("person_id = 5000").drop("features"), [same])
+    assert changed.cluster_no == same.cluster_no and changed.distance > same.distance
+
+
 def test_embeddings_keep_nearly_all_that_can_be_kept(spark, larger_population, tmp_path):
     found = sorted(rows_of(learning.patient_embeddings(spark, larger_population.folder, tmp_path)))
     matrix, embeddings = larger_population.matrix, np.array([embedding for *_, embedding in found])

@@ -119,9 +119,10 @@ def test_death_notices_merge_once_and_strangers_are_set_aside(spark, tmp_path):
 
 
 def test_refresh_leaves_exactly_the_new_lists_and_then_changes_nothing(spark, odd, tmp_path):
-    first = updates.cohort_neighbours_refresh(spark, odd, output=tmp_path)
+    updates.refresh_neighbour_lists(spark, odd, tmp_path, records_before=MARCH, as_of_year=2023)
+    first = updates.refresh_neighbour_lists(spark, odd, tmp_path)
     assert {status for *_, status in rows_of(first)} == {"entered", "left", "moved", "kept"}
-    again = updates.cohort_neighbours_refresh(spark, odd, output=tmp_path)
+    again = updates.refresh_neighbour_lists(spark, odd, tmp_path)
     assert {status for *_, status in rows_of(again)} == {"kept"}
     assert Output(spark, tmp_path).current().read("changes").isEmpty()
     current = cohort_neighbours(spark, odd, Inputs(spark, odd)["cohort_list"], ["Jaccard"]).drop(
