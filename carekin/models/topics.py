@@ -12,7 +12,8 @@ from carekin.operators.features import SetTable
 from carekin.sources.scratch import cached, materialize
 
 _UPDATES = 24
-_SHARE_PER_UPDATE = 0.25
+# Online training sees a random share of the patients in each update: two passes in all.
+_SHARE_PER_UPDATE = 2 / _UPDATES
 _MIN_PATIENTS_PER_UPDATE = 2_000
 
 

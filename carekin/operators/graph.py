@@ -99,29 +99,73 @@ def vertices(recorded: DataFrame, links: DataFrame) -> DataFrame:
     return recorded.join(ends.distinct(), VERTEX_KEY, "full")
 
 
-def kinds_at(frame: DataFrame, recorded: DataFrame, end: str) -> DataFrame:
-    """Add ``<end>_kind`` for the vertex ``<end>_type``, ``<end>_id``; 'dangling' if unknown."""
-    kinds = recorded.select(*VERTEX_KEY, "kind").toDF(f"{end}_type", f"{end}_id", f"{end}_kind")
-    joined = lookup_join(frame, kinds, [f"{end}_type", f"{end}_id"], "left", costly=True)
-    return joined.fillna({f"{end}_kind": DANGLING})
-
-
-def merge_parallel(edges: DataFrame, *also: str) -> DataFrame:
-    """One row per source, destination and ``also``, with its number of ``edges``."""
-    return edges.groupBy(*SRC_KEY, *DST_KEY, *also).agg(F.expr("count(*) AS edges"))
-
-
-def degrees(recorded: DataFrame, edges: DataFrame) -> DataFrame:
+def degrees(recorded: DataFrame, links: DataFrame, concept_edges: DataFrame) -> DataFrame:
     """Every vertex with its ``out_degree``, ``in_degree`` and distinct ``out_neighbours``."""
     figures = ["out_degree", "in_degree", "out_neighbours"]
-    ends = merge_parallel(edges).selectExpr(
-        f"""stack(2, src_type, src_id, edges, 0L, 1L,
-                     dst_type, dst_id, 0L, edges, 0L) AS ({', '.join(VERTEX_KEY + figures)})"""
+    ends = _merged(links, concept_edges).selectExpr(
+        """stack(2, src_type, src_id, edges, if(two_way, edges, 0), 1L,
+                    dst_type, dst_id, if(two_way, edges, 0), edges, bigint(two_way))"""
     )
-    sums = ends.groupBy(*VERTEX_KEY).agg(*(F.sum(name).alias(name) for name in figures))
+    by_vertex = ends.toDF(*VERTEX_KEY, *figures).groupBy(*VERTEX_KEY)
+    sums = by_vertex.agg(*(F.sum(name).alias(name) for name in figures))
     return recorded.select(*VERTEX_KEY, "kind").join(sums, VERTEX_KEY, "full").fillna(0, figures)
 
 
+def transitions(links: DataFrame, concept_edges: DataFrame) -> DataFrame:
+    """Per source and destination, the ``edges`` and their ``weight`` among all that leave it."""
+    merged = materialize(_merged(links, concept_edges))
+    back = merged.where("two_way").select(*DST_KEY, *SRC_KEY, "edges")
+    pairs = merged.select(*SRC_KEY, *DST_KEY, "edges").union(back)
+    leaving = materialize(pairs.groupBy(*SRC_KEY).agg(F.expr("sum(edges) AS degree")))
+    with_degrees = lookup_join(pairs, leaving, SRC_KEY)
+    return with_degrees.selectExpr(*pairs.columns, "edges / degree AS weight")
+
+
+def census(recorded: DataFrame, links: DataFrame, concept_edges: DataFrame) -> DataFrame:
+    """The edges, pairs and vertices of each ``src_kind``, ``edge_type`` and ``dst_kind``."""
+    merged = _merged(links, concept_edges, "edge_type")
+    with_kinds = _with_kind(_with_kind(merged, recorded, "src"), recorded, "dst")
+    group = ["src_kind", "edge_type", "dst_kind"]
+    one_way = with_kinds.groupBy(*group, "two_way").agg(
+        F.expr("sum(edges) AS edges"),
+        F.expr("count(*) AS pairs"),
+        F.expr("count(DISTINCT src_type, src_id) AS sources"),
+        F.expr("count(DISTINCT dst_type, dst_id) AS targets"),
+    )
+    # The two ways start from different types of vertex, so their distinct counts add up.
+    figures = ["edges", "vertex_pairs", "src_vertices", "dst_vertices"]
+    both_ways = one_way.selectExpr(
+        """stack(2, true, src_kind, edge_type, dst_kind, edges, pairs, sources, targets,
+                    two_way, dst_kind, edge_type, src_kind, edges, pairs, targets, sources)"""
+    ).toDF("occurs", *group, *figures)
+    return both_ways.where("occurs").groupBy(*group).agg(*(F.sum(f).alias(f) for f in figures))
+
+
+def _merged(links: DataFrame, concept_edges: DataFrame, *also: str) -> DataFrame:
+    """Parallel ``edges`` counted per pair. A person's link is a single ``two_way`` row."""
+    outward = links.selectExpr(
+        "true AS two_way",
+        "person_id AS src_id",
+        "feature_type AS dst_type",
+        "feature_id AS dst_id",
+        "link_type AS edge_type",
+    )
+    between = concept_edges.selectExpr("*", "false AS two_way", "'concept' AS dst_type")
+    return (
+        union_all([outward, between])
+        .groupBy("two_way", "src_id", *DST_KEY, *also)
+        .agg(F.expr("count(*) AS edges"))
+        .selectExpr("*", "if(two_way, 'patient', 'concept') AS src_type")
+    )
+
+
+def _with_kind(edges: DataFrame, recorded: DataFrame, end: str) -> DataFrame:
+    """Add ``<end>_kind`` for the vertex ``<end>_type``, ``<end>_id``; 'dangling' if unknown."""
+    key, kind = [f"{end}_type", f"{end}_id"], f"{end}_kind"
+    kinds = recorded.select(*VERTEX_KEY, "kind").toDF(*key, kind)
+    return lookup_join(edges, kinds, key, "left", costly=True).fillna(DANGLING, kind)
+
+
 def label_components(named: DataFrame, links: DataFrame, concept_edges: DataFrame) -> DataFrame:
     """Every vertex with a ``component`` that is equal for the vertices which edges connect.
 

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from carekin.operators.frames import estimated_bytes, shuffle_partitions, union_all
+from carekin.operators.frames import estimated_bytes, parallelism, shuffle_partitions, union_all
 from carekin.sources.scratch import materialize
 
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 20_000
 STREAM_SALTS = 32
 TILE_ROWS = 10_000
+COPIES_PER_TASK = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -138,5 +139,9 @@ def meet_copy(rows: DataFrame, small: DataFrame, blocks: int) -> PandasCogrouped
         placed = side.withColumn("block", F.expr(block))
         return placed.repartitionById(blocks, "block").groupBy("block")
 
+    if blocks > COPIES_PER_TASK:
+        # The few tasks that read the small side shouldn't write all its copies themselves.
+        writers = min(blocks // COPIES_PER_TASK + 1, parallelism(small.sparkSession))
+        small = small.repartition(writers, small.columns[0])
     cut = routed(rows, f"pmod(hash(person_id), {blocks})")
     return cut.cogroup(routed(small, f"explode(sequence(0, {blocks - 1}))"))

@@ -95,22 +95,37 @@ def reaching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("score") >= threshold)
 
 
+def distinct_pairs(met: DataFrame) -> DataFrame:
+    """Each pair of sets that met in a join once, in the form that ``count_overlap`` takes."""
+    ends = "person_id", "other_person_id AS neighbour_id"
+    return met.selectExpr(*ends, "size <= other_size AS own_is_smaller").distinct()
+
+
 def count_overlap(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Give each ``(person_id, neighbour_id)`` its ``shared``, ``size`` and ``neighbour_size``."""
-    others = candidates.selectExpr(
-        "person_id AS neighbour_id", "features AS others", f"{_size(candidates)} AS neighbour_size"
-    )
+    """Give each of the ``distinct_pairs`` its ``shared``, ``size`` and ``neighbour_size``.
+
+    A pair's smaller set travels to the larger, so a huge record isn't shuffled once per partner.
+    """
+    sides = {
+        "person_id": queries.selectExpr("*", f"{_size(queries)} AS size"),
+        "neighbour_id": candidates.selectExpr(
+            "person_id AS neighbour_id",
+            "features AS others",
+            f"{_size(candidates)} AS neighbour_size",
+        ),
+    }
     shared = "double(size(array_intersect(features, others)))"
     if "weights" in queries.columns:
         shared = _sum("zip_with(features, weights, (f, w) -> if(array_contains(others, f), w, 0D))")
-    with_others = lookup_join(pairs, others, "neighbour_id", costly=True)
-    return lookup_join(with_others, queries, "person_id", costly=True).selectExpr(
-        "person_id",
-        "neighbour_id",
-        f"{shared} AS shared",
-        f"{_size(queries)} AS size",
-        "neighbour_size",
-    )
+
+    def counted(part: DataFrame, smaller: str, larger: str) -> DataFrame:
+        with_smaller = lookup_join(part, sides[smaller], smaller)
+        with_both = lookup_join(with_smaller, sides[larger], larger, costly=True)
+        return with_both.withColumn("shared", F.expr(shared)).select(*sides, *OVERLAP)
+
+    pairs = materialize(pairs)
+    upward = counted(pairs.where("own_is_smaller"), "person_id", "neighbour_id")
+    return upward.union(counted(pairs.where("NOT own_is_smaller"), "neighbour_id", "person_id"))
 
 
 def _meet(probes: DataFrame, index: DataFrame, measure: str, condition: Column) -> DataFrame:
@@ -129,8 +144,7 @@ def _meet(probes: DataFrame, index: DataFrame, measure: str, condition: Column)
         "int(least(ceil(rest / size * bands), bands)) AS band",
         *(f"{name} AS other_{name}" for name in carried),
     )
-    met = tiled_join(probes, index, ["feature", "band"], condition)
-    return met.selectExpr("person_id", "other_person_id AS neighbour_id").distinct()
+    return distinct_pairs(tiled_join(probes, index, ["feature", "band"], condition))
 
 
 def _overlap_bound(weighted: bool) -> str:

@@ -40,27 +40,27 @@ class ClinicalEdges:
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in clinical records, as ``as_records`` gives them."""
-        fresh = materialize(self._unseen(delivery.select(*self.KEY, "record_id", "start_date")))
-        is_first = not self.table.exists
-        if not is_first and fresh.isEmpty():
-            return
+        unseen = self._unseen(delivery.select(*self.KEY, "record_id", "start_date"))
+        with self.table.output.publish() as version:
+            fresh = version.write("records", unseen)
+            self.table.write_changes(version, self._changed_edges(fresh))
+
+    def _changed_edges(self, fresh: DataFrame) -> DataFrame:
         added = fresh.groupBy(*self.KEY).agg(
             F.expr("count(*) AS added"),
             F.expr("min(start_date) AS earliest"),
             F.expr("max(start_date) AS latest"),
         )
-        action = "'unchanged'" if is_first else "if(records IS NULL, 'inserted', 'updated')"
         stored = self.table.read(only=added.select(*self.KEY))
-        changed = added.join(stored, self.KEY, "left").selectExpr(
+        return added.join(stored, self.KEY, "left").selectExpr(
             *self.KEY,
             "added + coalesce(records, 0) AS records",
             "least(earliest, first_date) AS first_date",
             "greatest(latest, last_date) AS last_date",
-            f"{action} AS merge_action",
+            f"""CASE WHEN NOT {self.table.exists} THEN 'unchanged'
+                     WHEN records IS NULL THEN 'inserted'
+                     ELSE 'updated' END AS merge_action""",
         )
-        with self.table.output.publish() as version:
-            self.table.write_changes(version, changed)
-            version.write("record_ids", fresh.select("domain", "record_id", "start_date"))
 
     def _unseen(self, delivery: DataFrame) -> DataFrame:
         if not self.table.exists:
@@ -68,12 +68,13 @@ class ClinicalEdges:
         # A record that comes again has its old date, so ids from other dates needn't be read.
         first, last = delivery.selectExpr("min(start_date)", "max(start_date)").first()
         seen = (
-            self.table.output.read_appended("record_ids", self._RECORD_IDS)
+            self.table.output.read_appended("records", self._RECORD_IDS)
             .where(F.col("start_date").between(first, last))
             .selectExpr("domain", "record_id", "true AS seen")
         )
         # An anti join would be pushed below the distinct, and meet every copy of a record.
-        return delivery.distinct().join(seen, ["domain", "record_id"], "left").where("seen IS NULL")
+        marked = delivery.distinct().join(seen, ["domain", "record_id"], "left")
+        return marked.where("seen IS NULL").drop("seen")
 
 
 class PatientDeaths:

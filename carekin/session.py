@@ -20,6 +20,7 @@ SETTINGS = {
     # The streams remember every id that they have seen, which is too much for the JVM's heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops run the same generated code in every step.
     "spark.sql.codegen.cache.maxEntries": "2000",

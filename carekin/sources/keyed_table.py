@@ -1,4 +1,4 @@
-"""Upserts into a Parquet table at a cost that follows the changes, not the table."""
+"""Upserts into a Parquet table that write the changed rows instead of the whole table."""
 
 from __future__ import annotations
 

@@ -77,6 +77,7 @@ def as_if_huge(spark, monkeypatch):
         (joins, "ROWS_PER_SALT", 5),
         (joins, "TILE_ROWS", 8),
         (joins, "STREAM_SALTS", 3),
+        (joins, "COPIES_PER_TASK", 2),
         (neighbours, "BLOCK_ENTRIES", 20),
         (hashing, "WINDOW_SETS", 16),
         (set_join, "HOLDERS_PER_BAND", 4),

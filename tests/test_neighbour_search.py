@@ -63,7 +63,8 @@ def check_search(spark, queries: dict, candidates: dict) -> None:
 def check_searches(spark) -> None:
     everyone = awkward_sets(150)
     some = dict(list(everyone.items())[:40])
-    cases = [(everyone, everyone), (some, everyone), (everyone, some)]
+    few = {0: {-5}, 1: {0, 1, 2}}
+    cases = [(everyone, everyone), (some, everyone), (everyone, some), (few, some)]
     run_together(spark, lambda sides: check_search(spark, *sides), cases)
 
 

@@ -96,7 +96,8 @@ def test_overlapping_and_repeated_deliveries_count_each_record_once(spark, tmp_p
     ]
     assert_rows(deliver("second", *second), expected)
     assert_rows(deliver("again", *second), expected)
-    assert Output(spark, tmp_path / "out").current().read("changes").count() == 2
+    merges = Output(spark, tmp_path / "out").history()
+    assert [merge.read("changes").count() for merge in merges] == [0, 2, 3]
 
 
 def test_death_notices_merge_once_and_strangers_are_set_aside(spark, tmp_path):
