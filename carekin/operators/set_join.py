@@ -31,12 +31,12 @@ def postings(sets: DataFrame, holders: DataFrame) -> DataFrame:
     ``rest`` is the weight of the feature and all more common ones, ``word_*`` their bitmap, and
     ``hidden`` how many of them fell on a bit that was taken.
     """
+    sized = sets.selectExpr("*", f"{_size(sets)} AS size")
     if "weights" in sets.columns:
-        entries = "inline(arrays_zip(features, weights)) AS (feature, weight)"
-        rows = sets.selectExpr("person_id", f"{_size(sets)} AS size", entries)
+        entries = ["inline(arrays_zip(features, weights)) AS (feature, weight)"]
     else:
-        entries = "explode(features) AS feature"
-        rows = sets.selectExpr("person_id", f"{_size(sets)} AS size", entries, "1D AS weight")
+        entries = ["explode(features) AS feature", "1D AS weight"]
+    rows = sized.selectExpr("person_id", "size", *entries)
     rows = lookup_join(rows, holders, "feature").selectExpr(
         "*", f"int(pmod(xxhash64(feature), {64 * BITMAP_WORDS})) AS bit"
     )
