@@ -153,17 +153,20 @@ def propagate(
         from_patients = state.selectExpr("feature", *_each("due_{0} AS {0}", columns))
         return [refills, from_patients, flow.between_concepts(sent)]
 
+    last_return = []
     for step in range(1, steps):
         sent = flow.per_edge(state)
         parts = arrivals(state, sent)
-        if step > 1 or feature_seeds is not None:
+        if step == steps - 1:
+            # Only the features' final scores need this pass, so it is left until they are read.
+            last_return.append(flow.through_patients(sent))
+        elif step > 1 or feature_seeds is not None:
             parts.append(flow.through_patients(sent).toDF("feature", *due))
         state = checkpoint(_total("feature", parts))
+
     sent = flow.per_edge(state)
-    return Scores(
-        patients=_total("person_id", [flow.to_patients(sent), *restarts]),
-        features=_total("feature", arrivals(state, sent)).select("feature", *columns),
-    )
+    features = _total("feature", arrivals(state, sent) + last_return).select("feature", *columns)
+    return Scores(_total("person_id", [flow.to_patients(sent), *restarts]), features)
 
 
 def converged_walk(

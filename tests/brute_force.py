@@ -41,7 +41,8 @@ class Population:
 
     @cached_property
     def vertices(self) -> dict[tuple, int]:
-        return {row[:2]: n for n, row in enumerate(self.sql(GRAPH_VERTICES))}
+        keys = sorted(row[:2] for row in self.sql(GRAPH_VERTICES))
+        return {key: number for number, key in enumerate(keys)}
 
     @cached_property
     def transitions(self) -> list[tuple]:

@@ -5,10 +5,11 @@ import pytest
 
 from carekin.operators import walk_neighbours, walks
 from carekin.plans.inputs import Inputs
+from carekin.plans.mortality import cohort_mortality_auc
 from carekin.plans.walks import cohort_walk_neighbours_approx, walk_scores_converged
 from carekin.session import run_together
 from tests import odd_tables
-from tests.brute_force import Population, grouped
+from tests.brute_force import Population, auc, grouped
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import LONER, row
 
@@ -37,6 +38,16 @@ def test_separate_walks_in_waves_over_a_large_graph(spark, odd_population, as_if
     check_separate_walks(spark, odd_population, 4)
 
 
+def test_whole_evaluation_with_the_walk_as_its_measure(spark, odd_population):
+    people, expected = odd_population, []
+    for name, pool in {"all": people.ids, "cohort": people.members}.items():
+        lists = grouped(people.walk_neighbours(people.members, pool, k=10))
+        dead = [int(member in people.dead) for member in lists]
+        votes = [np.mean([id in people.dead for _, id, _ in found]) for found in lists.values()]
+        expected.append((name, len(lists), 1, sum(dead), auc(dead, votes)))
+    assert_rows(cohort_mortality_auc(spark, people.folder, measure="RandomWalk"), expected)
+
+
 def check_converged(spark, population: Population, person_id: int) -> dict:
     found = dict(rows_of(walk_scores_converged(spark, population.folder, person_id)))
     expected = population.walk(person_id, steps=200)
