@@ -32,7 +32,8 @@ def frequent_sets(sets: DataFrame, min_patients: int, max_size: int) -> DataFram
         .agg(F.expr("count(*) AS patients"), F.expr("sum(dead) AS dead_patients"))
         .selectExpr("*", "cast(array() AS ARRAY<BIGINT>) AS concepts")
     )
-    stems, levels = _branches(materialize(spread(baskets, "tail"))), []
+    stems = _branches(materialize(spread(baskets, "tail")))
+    levels = []
     for _ in range(2, max_size + 1):
         grown = stems.withColumn("last", F.explode("tail")).groupBy("concepts", "last")
         counts = grown.agg(*(F.sum(name).alias(name) for name in _COUNTS))

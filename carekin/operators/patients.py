@@ -79,12 +79,8 @@ def split_off_strangers(rows: DataFrame, person: DataFrame) -> tuple[DataFrame,
 
     The unknown are far fewer than the known, so joining on them rarely needs to shuffle the rows.
     """
-    strangers = materialize(
-        rows.select("person_id")
-        .distinct()
-        .join(person.selectExpr("person_id", "true AS known"), "person_id", "left")
-        .where("known IS NULL")
-    )
+    named = rows.select("person_id").distinct()
+    strangers = materialize(named.join(person, "person_id", "left_anti"))
     accepted = lookup_join(rows, strangers, "person_id", "left_anti")
     rejected = lookup_join(rows, strangers, "person_id", "left_semi")
     return accepted.select(*rows.columns), rejected.select(*rows.columns)

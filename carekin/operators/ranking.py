@@ -49,12 +49,15 @@ def running_totals(
 
     # Range bounds come from a sample, so the slices are stored to keep them fixed under retries.
     sliced = frame.repartitionByRange(*groups, *order).withColumn("slice", F.spark_partition_id())
-    sliced, keys = materialize(sliced), [*groups, "slice"]
+    sliced = materialize(sliced)
+    keys = [*groups, "slice"]
+
     sums = sliced.groupBy(*keys).agg(*(F.expr(f"sum({v}) AS in_{n}") for n, v in totals.items()))
     offsets = sums.withColumns(_window_totals(groups, ["slice"], {n: f"in_{n}" for n in totals}))
     offsets = offsets.selectExpr(
         *keys, *(f"{n} - in_{n} AS before_{n}" for n in totals), *(f"all_{n}" for n in totals)
     )
+
     within = _window_totals(keys, order, totals)
     return (
         lookup_join(sliced, offsets, keys)

@@ -137,10 +137,13 @@ def propagate(
     what it receives plus ``refill`` times its seed.
     """
     columns = (feature_seeds if patient_seeds is None else patient_seeds).columns[1:]
-    flow, refilled = _Flow(graph, columns, damping), f"{float(refill)}D * {{0}} AS {{0}}"
+    flow = _Flow(graph, columns, damping)
+    refilled = f"{float(refill)}D * {{0}} AS {{0}}"
+
     # Beside its scores, a feature's row holds what is due from the patients in the next step.
     due = [f"due_{column}" for column in columns]
-    start, restarts = [graph.features.selectExpr("*", *_each("0D AS {0}", columns + due))], []
+    start = [graph.features.selectExpr("*", *_each("0D AS {0}", columns + due))]
+    restarts = []
     if feature_seeds is not None:
         start.append(feature_seeds)
     if patient_seeds is not None:
@@ -161,6 +164,7 @@ def propagate(
             # Only the features' final scores need this pass, so it is left until they are read.
             last_return.append(flow.through_patients(sent))
         elif step > 1 or feature_seeds is not None:
+            # Before that, no feature has a score to send.
             parts.append(flow.through_patients(sent).toDF("feature", *due))
         state = checkpoint(_total("feature", parts))
 
@@ -189,7 +193,8 @@ def converged_walk(
     for step in itertools.count():
         recent = range(max(step - _BLENDED_STEPS + 1, 0), step + 1)
         history = _each("result_{0}", recent[:-1]) + _each("change_{0}", recent[:-1])
-        sent, kept = flow.per_edge(state), state.selectExpr("feature", "score AS start", *history)
+        kept = state.selectExpr("feature", "score AS start", *history)
+        sent = flow.per_edge(state)
         parts = [flow.through_patients(sent), flow.between_concepts(sent), inflow, kept]
         latest = f"score AS result_{step}", f"score - start AS change_{step}"
         state = checkpoint(_total("feature", parts).selectExpr("*", *latest))

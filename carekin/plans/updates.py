@@ -67,14 +67,9 @@ class ClinicalEdges:
             return delivery.distinct()
         # A record that comes again has its old date, so ids from other dates needn't be read.
         first, last = delivery.selectExpr("min(start_date)", "max(start_date)").first()
-        seen = (
-            self.table.output.read_appended("records", self._RECORD_IDS)
-            .where(F.col("start_date").between(first, last))
-            .selectExpr("domain", "record_id", "true AS seen")
-        )
-        # An anti join would be pushed below the distinct, and meet every copy of a record.
-        marked = delivery.distinct().join(seen, ["domain", "record_id"], "left")
-        return marked.where("seen IS NULL").drop("seen")
+        merged = self.table.output.read_appended("records", self._RECORD_IDS)
+        seen = merged.where(F.col("start_date").between(first, last))
+        return delivery.distinct().join(seen, ["domain", "record_id"], "left_anti")
 
 
 class PatientDeaths:

@@ -46,7 +46,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
-    """1,000 patients: enough for models and approximations to be judged."""
+    """1,000 patients: enough for models and approximations to be measured."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -24,25 +24,19 @@ DIAGNOSES = [20, *range(101, 125)]
 DRUGS = [*range(801, 820), GREATEST]
 LABS = list(range(601, 611))
 # Equal names, and names that differ only in case, a space or Unicode form.
-NAMES = ["Flu", "Flu", "flu", "Flu ", "Café", "Café", "\U0001f9a0", "Ａ", 'a,"b"']
+NAMES = ["Flu", "Flu", "flu", "Flu ", "Caf\u00e9", "Cafe\u0301", "\U0001f9a0", "\uff21", 'a,"b"']
 AWKWARD_TEXT = [
     *(None, "", "NULL", "null", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"'),
-    *("tab\there", "two\nlines", "dos\r\nlines", "mac\rline", "\n", "#note", "ä中", "\\N"),
+    *("tab\there", "two\nlines", "dos\r\nlines", "mac\rline", "\n", "#note", "\u00e4\u4e2d", "\\N"),
     *(" ", "\t", "nul\0", "\r", "\r\n", "line\u2028break\x85", "\ufeffmark", '",', ' "a" '),
 ]
 # Deliberately corrupted scoring output, made up for the tests.
 ODD_LINES = [
     *("", " \t", "(1,NaN)", "(0,NaN)", "(2,0.5)", "(1,1.5)", "(1,-0.1)", "(1,+0.1)", "(1, 0.5)"),
-    *("(1,0.5", "(1,.5)", "(1,1.)", "(1,0.5)(0,0.2)", "(1,٠.5)", "(1,1e999)", "(1,0.5d)", "("),
-    *("(1,0.5)\n", "(1,0.5)\r", " (1,0.5)", "INFO done", " (1,0.50)\t", "(0,5E-1)", "(0,1e-999)"),
-    *(
-        "(1,1)",
-        "(0,0)",
-        "(1,0.3)",
-        "(0,0.29999999999999993)",
-        "(1,0.8999999999999999)",
-        "(0,001.0)",
-    ),
+    *("(1,0.5", "(1,.5)", "(1,1.)", "(1,0.5)(0,0.2)", "(1,\u0660.5)", "(1,1e999)", "(1,0.5d)", "("),
+    *("(1,0.5)\n", "(1,0.5)\r", "\u00a0(1,0.5)", "INFO done"),
+    *(" (1,0.50)\t", "(0,5E-1)", "(0,1e-999)", "(1,1)", "(0,0)", "(0,001.0)"),
+    *("(1,0.3)", "(0,0.29999999999999993)", "(1,0.8999999999999999)"),
 ]
 
 _TYPES = {
@@ -105,9 +99,8 @@ def _vocabulary(draw: random.Random) -> Tables:
     ]
     concept += [row("concept", id, "unused", vocabulary_id=1) for id in (197, 198, 199)]
     ancestors = [(101, id, 2, draw.choice([1, 2, None])) for id in DIAGNOSES]
-    ancestors += [(102, 103, 1, 1)] * 2 + [
-        (1301, 1302), (601, 602), (101, 801), (801, 802), (404, 102)
-    ]
+    ancestors += [(102, 103, 1, 1)] * 2
+    ancestors += [(1301, 1302), (601, 602), (101, 801), (801, 802), (404, 102)]
 
     parents = [
         *zip(range(101, 112), range(102, 113)), (101, 105), (803, 804), (804, 803), (805, 805)
@@ -150,9 +143,8 @@ def _people(draw: random.Random) -> Tables:
 def _records(draw: random.Random) -> Tables:
     strays = [0, 404, 7601, LEAST, 101, 801, 1201]
     tables = {}
-    for table, own in ("condition_occurrence", DIAGNOSES), ("drug_exposure", DRUGS), (
-        "observation", LABS
-    ):
+    usual = {"condition_occurrence": DIAGNOSES, "drug_exposure": DRUGS, "observation": LABS}
+    for table, own in usual.items():
         held = [
             (id, draw.choice(own[:4] * 6 + own * 2 + strays))
             for id in [*ORDINARY, STRANGER]

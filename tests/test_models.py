@@ -21,21 +21,17 @@ def test_logistic_model_reaches_the_optimum(spark, larger_population, tmp_path):
     weights, intercept = np.zeros(x.shape[1]), 0.0
     for _ in range(600):
         errors = (1 / (1 + np.exp(-x @ weights - intercept)) - dead[~held_out]) / len(x)
-        weights, intercept = (
-            weights - 3 * (errors @ x + 0.01 * weights), intercept - 3 * errors.sum()
-        )
+        weights -= 3 * (errors @ x + 0.01 * weights)
+        intercept -= 3 * errors.sum()
     expected = 1 / (1 + np.exp(-people.matrix[held_out] @ weights - intercept))
 
-    ids, labels, found = zip(
-        *sorted(rows_of(learning.mortality_logistic_model(spark, people.folder, tmp_path)))
-    )
-    assert list(ids) == np.array(people.ids)[held_out].tolist() and list(labels) == dead[
-        held_out
-    ].tolist()
+    scores = learning.mortality_logistic_model(spark, people.folder, tmp_path)
+    ids, labels, found = zip(*sorted(rows_of(scores)))
+    assert list(ids) == np.array(people.ids)[held_out].tolist()
+    assert list(labels) == dead[held_out].tolist()
     assert np.abs(found - expected).max() < 0.003
-    assert Output(spark, tmp_path).current().read("auc").first().auc == pytest.approx(
-        brute_force.auc(labels, found)
-    )
+    reported = Output(spark, tmp_path).current().read("auc").first().auc
+    assert reported == pytest.approx(brute_force.auc(labels, found))
 
 
 def test_logistic_model_with_one_class_or_no_training(spark, tmp_path):
@@ -81,9 +77,8 @@ def test_clusters_are_settled_and_distances_exact(spark, larger_population, tmp_
         rows_of(learning.patient_phenotype_clusters(spark, larger_population.folder, tmp_path))
     )
     ids, sizes, numbers, distances = map(np.array, zip(*found))
-    assert ids.tolist() == larger_population.ids and (
-        sizes == larger_population.matrix.sum(axis=1)
-    ).all()
+    assert ids.tolist() == larger_population.ids
+    assert (sizes == larger_population.matrix.sum(axis=1)).all()
     assert 15 <= len(set(numbers)) <= 20
     vectors = larger_population.matrix / np.sqrt(sizes)[:, None]
     means = np.array([vectors[numbers == n].mean(axis=0) for n in range(numbers.max() + 1)])
@@ -127,9 +122,8 @@ def test_embeddings_keep_nearly_all_that_can_be_kept(spark, larger_population, t
     assert (embeddings**2).sum() >= 0.99 * np.linalg.eigvalsh(matrix @ matrix.T)[-16:].sum()
     stored = sorted(rows_of(Output(spark, tmp_path).current().read("directions").drop("feature")))
     directions = np.array([values for *_, values in stored])
-    assert np.allclose(directions.T @ directions, np.eye(16)) and np.allclose(
-        matrix @ directions, embeddings
-    )
+    assert np.allclose(directions.T @ directions, np.eye(16))
+    assert np.allclose(matrix @ directions, embeddings)
 
 
 def test_embeddings_of_few_patients_are_padded_with_zeros(spark, tmp_path):
@@ -137,9 +131,8 @@ def test_embeddings_of_few_patients_are_padded_with_zeros(spark, tmp_path):
     found = sorted(rows_of(learning.patient_embeddings(spark, odd_tables.write(tmp_path, tables))))
     _, sizes, embeddings = map(np.array, zip(*found))
     assert embeddings.shape == (3, 16) and not embeddings[:, 2:].any()
-    assert np.allclose((embeddings**2).sum(axis=1), sizes) and (
-        embeddings[1] == embeddings[2]
-    ).all()
+    assert np.allclose((embeddings**2).sum(axis=1), sizes)
+    assert (embeddings[1] == embeddings[2]).all()
 
 
 def wards(folder, concepts_of) -> str:

@@ -49,15 +49,12 @@ def test_block_search_agrees_with_exact_fractions(queries, candidates, measure,
 
 
 def check_search(spark, queries: dict, candidates: dict) -> None:
-    sides = [
-        SetTable.store(spark.createDataFrame(as_arrow(sets))) for sets in (queries, candidates)
-    ]
-    found = neighbours.nearest(sides[0], sides[queries is not candidates], SET_MEASURES, 4).drop(
-        "shared"
-    )
-    assert_rows(
-        found, [r for m in SET_MEASURES for r in brute_force.neighbours(queries, candidates, m, 4)]
-    )
+    asked = offered = SetTable.store(spark.createDataFrame(as_arrow(queries)))
+    if candidates is not queries:
+        offered = SetTable.store(spark.createDataFrame(as_arrow(candidates)))
+    found = neighbours.nearest(asked, offered, SET_MEASURES, k=4)
+    expected = [brute_force.neighbours(queries, candidates, measure, 4) for measure in SET_MEASURES]
+    assert_rows(found.drop("shared"), sum(expected, []))
 
 
 def check_searches(spark) -> None:

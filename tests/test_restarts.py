@@ -126,7 +126,5 @@ def test_refresh_leaves_exactly_the_new_lists_and_then_changes_nothing(spark, od
     again = updates.refresh_neighbour_lists(spark, odd, tmp_path)
     assert {status for *_, status in rows_of(again)} == {"kept"}
     assert Output(spark, tmp_path).current().read("changes").isEmpty()
-    current = cohort_neighbours(spark, odd, Inputs(spark, odd)["cohort_list"], ["Jaccard"]).drop(
-        "metric"
-    )
-    assert_same(updates.NeighbourLists(spark, tmp_path).read(), current)
+    current = cohort_neighbours(spark, odd, Inputs(spark, odd)["cohort_list"], ["Jaccard"])
+    assert_same(updates.NeighbourLists(spark, tmp_path).read(), current.drop("metric"))
