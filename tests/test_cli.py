@@ -49,6 +49,7 @@ def test_bad_input_gives_a_plain_message(spark, tmp_path, capsys):
 
 def test_open_ended_jobs_give_no_rows_for_empty_tables(spark, empty):
     jobs = [job for job in cli.JOBS.values() if job.__module__ == learning.__name__]
+    jobs = [job for job in jobs if "model" not in inspect.signature(job).parameters]
     jobs += [population.all_patient_neighbours_approx, population.similar_patient_pairs_approx]
     jobs += [
         population.patient_communities,

@@ -97,7 +97,7 @@ def test_clusters_do_not_depend_on_row_order(spark, odd, tmp_path):
     assert_rows(first, rows_of(second))
 
 
-def test_stored_models_apply_to_patients_with_unseen_concepts(spark, odd, tmp_path):
+def test_stored_models_apply_to_patients_with_unseen_concepts(spark, odd, empty, tmp_path):
     trainers = [learning.mortality_logistic_model, learning.patient_phenotype_clusters]
     risks, clusters = run_together(
         spark, lambda job: job(spark, odd, tmp_path / job.__name__), trainers
@@ -115,6 +115,9 @@ def test_stored_models_apply_to_patients_with_unseen_concepts(spark, odd, tmp_pa
     assert_rows(clusters.where("person_id = 5000").drop("features"), [same])
     assert changed.cluster_no == same.cluster_no and changed.distance > same.distance
 
+    for job, trainer in zip([learning.apply_mortality_model, learning.assign_phenotypes], trainers):
+        assert_rows(job(spark, empty, tmp_path / trainer.__name__), [])
+
 
 def test_embeddings_keep_nearly_all_that_can_be_kept(spark, larger_population, tmp_path):
     found = sorted(rows_of(learning.patient_embeddings(spark, larger_population.folder, tmp_path)))
