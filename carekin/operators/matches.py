@@ -55,7 +55,8 @@ class Ranking:
         """``(metric, person_id, rank, neighbour_id, shared, score)`` of the best other patients."""
         metric = F.get(F.lit(list(self.measures)), "measure_no").alias("metric")
         others = self.best(matches.where("person_id != neighbour_id"))
-        return others.select(metric, "person_id", "rank", "neighbour_id", "shared", "score")
+        shared = F.col("shared").cast("double" if self.weighted else "bigint")
+        return others.select(metric, "person_id", "rank", "neighbour_id", shared, "score")
 
     def _per_measure(self, formula: Callable[..., Column]) -> Column:
         values = [formula(measure, *OVERLAP) for measure in self.measures]
