@@ -65,15 +65,26 @@ def lookup_join(
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with the most rows, and the number of ``salts`` to spread each over.
+    """The keys with the most rows, and the number of ``salts`` to spread each over."""
+    return materialize(hottest(facts.groupBy(*keys).count(), keys))
+
+
+def hottest(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``hot_keys``, from a table that already has each key's ``count`` of rows.
 
     There are at most ``MAX_HOT_KEYS``, which bounds their broadcast. A key that isn't among them is
     joined unsalted, and holds less than one ``MAX_HOT_KEYS``-th of the rows.
     """
-    counts = facts.groupBy(*keys).count().where(f"count > {ROWS_PER_SALT}")
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    salts = f"least(ceil(count / {ROWS_PER_SALT}), {shuffle_partitions(facts.sparkSession)})"
-    return materialize(hottest.selectExpr(*keys, f"int({salts}) AS salts"))
+    hot = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"), *keys)
+    salts = f"least(ceil(count / {ROWS_PER_SALT}), {shuffle_partitions(counts.sparkSession)})"
+    return hot.limit(MAX_HOT_KEYS).selectExpr(*keys, f"int({salts}) AS salts")
+
+
+def counted_join(facts: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a stored summary of themselves, whose ``count`` tells which keys to salt."""
+    if estimated_bytes(summary) <= broadcast_limit(facts.sparkSession):
+        return facts.join(F.broadcast(summary), key, how)
+    return salted_join(facts, summary, hottest(summary, [key]), how)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, hot: DataFrame, how: str) -> DataFrame:
