@@ -6,12 +6,28 @@ that two runs or two corpora are cheap to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carekin.llm import byte_bpe, decontamination, jaccard_join, line_dedup, quality_rules
+from carekin.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    kneser_ney,
+    line_dedup,
+    quality_rules,
+    recurrent_lm,
+    suffix_dedup,
+    toxicity,
+)
 from carekin.llm.corpus import read_table
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The text's log10 probability under a recurrent model of six sevenths of the corpus."""
+    return recurrent_lm.score_corpus(read_table(spark, folder, "documents"), _in_fold(2, of=7))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether half or more of any benchmark item is in the document, in any order."""
     docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
@@ -45,9 +61,35 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words in repeats of 50 words or more, and the text without those seen earlier."""
+    return suffix_dedup.report_repeats(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that the text is toxic, learned without the labels of a third of the ids."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = _in_fold(1, of=3)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_on_documents(docs, labels.where(~held_out)))
+    predicted = F.expr("int(score >= 0.7D) AS predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "witness")
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity under a trigram model of good documents; each language's worst tenth goes."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = kneser_ney.fit_ngram_model(kneser_ney.trusted_sample(docs, labels))
+    return kneser_ney.classify_by_perplexity(docs, model)
+
+
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines the document has and loses to other documents, and a digest of the rest."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs)).selectExpr(
         "doc_id", "n_lines", "n_dropped", "sha2(coalesce(kept_text, ''), 256) AS kept_sha256"
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split by checksum of the id, which any other tool can repeat. A null id is in no fold."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")
