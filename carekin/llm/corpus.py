@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carekin.operators.frames import estimated_bytes
-from carekin.operators.joins import broadcast_limit
+from carekin.llm.steps import filter_cells, filter_position
+from carekin.operators.frames import union_all
 
 # The columns that identify a document where its text isn't at hand.
 KEY = ["doc_id", "text_hash"]
+# The same without nulls; the hash of a long is one to one.
+JOIN_KEY = ["id_hash", "text_hash"]
 _KEY_VALUES = ["bigint(doc_id) AS doc_id", "xxhash64(coalesce(text, '')) AS text_hash"]
 
 
@@ -22,18 +24,29 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(*_KEY_VALUES, "coalesce(text, '') AS text")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, with its key and its row of ``findings``.
 
-    ``findings`` is a stored table with at most one row per document. It is broadcast if its files
-    are within the session's limit, and hashed by partition otherwise, so texts are never sorted.
+    ``findings`` is a stored table with at most one row per document. Its columns, and ``found``,
+    are null for the other documents.
     """
-    rows = docs.selectExpr("struct(*) AS doc", *_KEY_VALUES)
-    small = estimated_bytes(findings) <= broadcast_limit(docs.sparkSession)
-    findings = findings.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
-    same = F.expr("doc_id <=> found_id AND text_hash = found_hash")
-    joined = rows.join(findings.hint("broadcast" if small else "shuffle_hash"), same, how)
-    return joined.drop("found_id", "found_hash")
+    return union_all(sift(docs, findings))
+
+
+def sift(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``with_findings`` in two parts: rows that may have a finding, and rows that have none.
+
+    Only the first part is shuffled. A Bloom filter of the ids tells them apart, and is broadcast
+    as a table of at most ``FILTER_CELLS`` rows however many findings there are.
+    """
+    findings = findings.selectExpr("*", "xxhash64(doc_id) AS id_hash", "true AS found")
+    rows = docs.selectExpr("struct(*) AS doc", *_KEY_VALUES, "xxhash64(bigint(doc_id)) AS id_hash")
+    cell, bits = filter_position("id_hash")
+    cells = F.broadcast(filter_cells(findings.select("id_hash")))
+    probed = rows.selectExpr("*", f"{cell} AS cell", f"{bits} AS own").join(cells, "cell", "left")
+    passes = F.expr("bits & own <=> own")
+    suspects, clear = (probed.where(part).select(*rows.columns) for part in (passes, ~passes))
+    return suspects.join(findings.drop("doc_id").hint("shuffle_hash"), JOIN_KEY, "left"), clear
 
 
 def with_text(rows: DataFrame, text: str) -> DataFrame:

@@ -51,7 +51,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """The rows into which no item has leaked, unchanged."""
     leaks = find_leaks(docs, benchmark, **options)
     tainted = materialize(leaks.select(*KEY).distinct())
-    return with_findings(docs, tainted, "left_anti").select("doc.*")
+    return with_findings(docs, tainted).where("found IS NULL").select("doc.*")
 
 
 @self_contained

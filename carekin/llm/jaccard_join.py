@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carekin.llm.corpus import KEY, keyed_texts, with_findings
+from carekin.llm.corpus import JOIN_KEY, KEY, keyed_texts, sift
 from carekin.llm.kernels import shingles
 from carekin.llm.kernels.signature_tree import BOTH, LEFT, RIGHT, candidate_pairs
 from carekin.llm.steps import per_text, self_contained, sum_over_tasks
@@ -40,9 +40,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The first document of each group, with all its columns; of repeated rows, one."""
-    groups = near_duplicate_groups(docs, shingle_words, threshold)
-    firsts = materialize(groups.where("is_first").select(*KEY).distinct())
-    return with_findings(docs, firsts, "left_semi").dropDuplicates(KEY).select("doc.*")
+    groups = near_duplicate_groups(docs, shingle_words, threshold).groupBy(*KEY, "is_first").count()
+    suspects, clear = sift(docs, materialize(groups.where("NOT is_first OR count > 1")))
+    firsts = suspects.where("is_first IS NOT false").dropDuplicates(JOIN_KEY)
+    return clear.select("doc.*").union(firsts.select("doc.*"))
 
 
 @self_contained
@@ -112,8 +113,8 @@ def _blocks(distinct: DataFrame, ratio: Fraction) -> DataFrame:
 def _signed_sets(docs: DataFrame, profiles: DataFrame, blocks: DataFrame, n: int) -> DataFrame:
     """``(member, shingles, signature)`` for the members that are in any block."""
     wanted = profiles.selectExpr(*KEY, "row AS member").join(blocks, "member", "left_semi")
-    texts = with_findings(docs.select("doc_id", "text"), materialize(wanted), "inner")
-    texts = texts.select("member", "doc.text").dropDuplicates(["member"])
+    texts, _ = sift(docs.select("doc_id", "text"), materialize(wanted))
+    texts = texts.where("found").dropDuplicates(JOIN_KEY).select("member", "doc.text")
     signed = per_text(partial(shingles.signed_sets, n=n), "shingles ARRAY<BIGINT>, signature BINARY")
     return texts.select("member", signed.alias("signed")).select("member", "signed.*")
 

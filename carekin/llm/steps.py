@@ -90,13 +90,19 @@ def bloom_filter(hashes: DataFrame) -> BloomFilter:
 
     The more there are, the more strangers it lets through; it never stops one of its own.
     """
-    bits = " | ".join(f"shiftleft(1L, int((hash >> {at}) & 63))" for at in BloomFilter.SHIFTS)
-    filled = (
-        hashes.toDF("hash")
-        .groupBy(F.expr(f"int(hash & {FILTER_CELLS - 1}) AS cell"))
-        .agg(F.expr(f"bit_or({bits}) AS bits"))
-        .toArrow()
-    )
-    cells = np.zeros(FILTER_CELLS, np.int64)
+    filled, cells = filter_cells(hashes).toArrow(), np.zeros(FILTER_CELLS, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return BloomFilter(cells.view(np.uint64))
+
+
+def filter_cells(hashes: DataFrame) -> DataFrame:
+    """The filter of ``bloom_filter`` as a table ``(cell, bits)`` of the cells that aren't empty."""
+    cell, bits = filter_position("hash")
+    by_cell = hashes.toDF("hash").groupBy(F.expr(f"{cell} AS cell"))
+    return by_cell.agg(F.expr(f"bit_or({bits}) AS bits"))
+
+
+def filter_position(hashed: str) -> tuple[str, str]:
+    """Expressions for the cell in which a filter holds a hash, and for the bits that it sets."""
+    bits = (f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in BloomFilter.SHIFTS)
+    return f"int({hashed} & {FILTER_CELLS - 1})", " | ".join(bits)

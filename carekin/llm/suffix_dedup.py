@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.llm.corpus import KEY, keyed_texts, with_findings, with_text
+from carekin.llm.corpus import KEY, keyed_texts, sift, with_findings, with_text
 from carekin.llm.kernels.suffixes import cut_suffixes, minimisers, remove_spans, repeated_spans
 from carekin.llm.kernels.words import slices
 from carekin.llm.steps import per_text, self_contained
@@ -67,8 +67,8 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < 1:
         raise ValueError("a repeat needs at least one word")
     docs = docs.select("doc_id", "text")
-    texts = with_findings(docs, _shared_minimisers(docs, min_words), "inner")
-    suffixes = texts.select(*KEY, "doc.text", "chosen").mapInArrow(
+    texts, _ = sift(docs, _shared_minimisers(docs, min_words))
+    suffixes = texts.where("found").select(*KEY, "doc.text", "chosen").mapInArrow(
         partial(cut_suffixes, window=min_words),
         f"{_DOCUMENT}, seed BIGINT, start INT, left INT, words BINARY",
     )
