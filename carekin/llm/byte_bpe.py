@@ -101,7 +101,8 @@ def _convert(rows: DataFrame, column: str, output: str, start: Callable[[], Call
                 *passed_on, values = batch[part].columns
                 yield pa.record_batch([*passed_on, convert(values)], names=schema.names)
 
-    return rows.select(others["*"], column).mapInArrow(run, schema)
+    numbered = rows.select(others["*"], column).toDF(*(f"c{n}" for n in range(len(schema))))
+    return numbered.mapInArrow(run, schema)
 
 
 def _field(number: int, value: int | float | bytes | dict) -> bytes:
