@@ -42,7 +42,7 @@ class ClinicalEdges:
         """Take in clinical records, as ``as_records`` gives them."""
         unseen = self._unseen(delivery.select(*self.KEY, "record_id", "start_date"))
         with self.table.output.publish() as version:
-            fresh = version.write("records", unseen)
+            fresh = self.table.output.append(version, "records", unseen)
             self.table.write_changes(version, self._changed_edges(fresh))
 
     def _changed_edges(self, fresh: DataFrame) -> DataFrame:
@@ -120,7 +120,8 @@ class PatientDeaths:
     def _publish(self, changed: DataFrame, notices: DataFrame, known: DataFrame) -> None:
         with self.table.output.publish() as version:
             self.table.write_changes(version, changed)
-            version.write("unknown_notices", lookup_join(notices, known, "person_id", "left_anti"))
+            unknown = lookup_join(notices, known, "person_id", "left_anti")
+            self.table.output.append(version, "unknown_notices", unknown)
 
     @staticmethod
     def _dates(notices: DataFrame) -> DataFrame:

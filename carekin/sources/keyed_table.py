@@ -1,39 +1,50 @@
-"""Upserts into a Parquet table that write the changed rows instead of the whole table."""
+"""Upserts into a Parquet table whose reads and writes follow the change, not the whole table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Iterable, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carekin.operators.frames import shuffle_partitions, union_all
+from carekin.sources import files
 from carekin.sources.outputs import Output, Version
 
 MAX_PENDING_CHANGES = 16
+_INDEX = "buckets.json"
 
 
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes made since.
+    """A table with one row per key, stored as a snapshot in buckets and the changes made since.
 
     Each merge publishes its changed rows as one version of ``output``, so it happens entirely or
-    not at all. Every ``MAX_PENDING_CHANGES`` merges a new snapshot keeps reads short.
+    not at all. The first merge, and then one after every ``MAX_PENDING_CHANGES``, folds the changes
+    into the buckets that they touch. It leaves an index of the folder that holds each bucket.
+
+    Buckets go by a hash of the first key, which can't be null. There are as many as the session
+    had shuffle partitions when the table was made.
     """
 
     def __init__(self, output: Output, schema: str, keys: Sequence[str]):
         self.output = output
         self.keys = list(keys)
-        self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, deleted BOOLEAN"
+        self._schema = StructType.fromDDL(f"{schema}, deleted BOOLEAN")
+        self.columns = self._schema.names[:-1]
 
     @property
     def exists(self) -> bool:
         return any(self.output.history())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, those that match one of its rows of key columns."""
-        return self._latest(self._log(), only).drop("deleted")
+        """The current rows; with ``only``, those that match one of its rows of leading keys."""
+        pending, index = self._state()
+        buckets = range(len(index)) if only is None else self._buckets_of(only, index)
+        rows = self._current(pending, index, buckets)
+        return rows if only is None else rows.join(only, only.columns, "left_semi")[self.columns]
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace the rows of ``upserts`` and remove the keys of ``deletes``."""
@@ -44,37 +55,64 @@ class KeyedTable:
         self, version: Version, upserts: DataFrame, deletes: DataFrame | None = None
     ) -> None:
         """Like ``merge``, inside a version that the caller publishes along with other tables."""
-        changes = upserts.selectExpr(*self.columns, "false AS deleted")
+        changes = [upserts.selectExpr(*self.columns, "false AS deleted")]
         if deletes is not None:
-            removals = deletes.selectExpr(*self.keys, "true AS deleted")
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        version.write("changes", changes)
-        log = [(version, "changes"), *self._log()]
-        if len(log) > MAX_PENDING_CHANGES:
-            version.write("snapshot", self._latest(log))
-
-    def _log(self) -> list[tuple[Version, str]]:
-        log = []
+            changes.append(deletes.selectExpr(*self.keys, "true AS deleted"))
+        version.write("changes", union_all(changes))
+        pending, index = self._state()
+        if not index or len(pending) >= MAX_PENDING_CHANGES:
+            self._compact([version, *pending], index or [None] * shuffle_partitions(version.spark))
+
+    def versions_in_use(self) -> set[str]:
+        """The names of the folders that the table needs. It never reads any other again."""
+        pending, index = self._state()
+        recent = islice(self.output.history(), len(pending) + 1)
+        return {version.name for version in recent} | set(filter(None, index))
+
+    def _state(self) -> tuple[list[Version], list[str | None]]:
+        """The versions since the last index, and that index; an empty bucket has no folder."""
+        pending = []
         for version in self.output.history():
-            if version.has("snapshot"):
-                return [*log, (version, "snapshot")]
-            log.append((version, "changes"))
-        return log
-
-    def _latest(self, log: list[tuple[Version, str]], only: DataFrame | None = None) -> DataFrame:
-        spark = self.output.spark
-        if not log:
-            return spark.createDataFrame([], self._stored_schema).limit(0)
-        parts = (
-            spark.read.schema(self._stored_schema)
-            .parquet(version.path_of(name))
-            .selectExpr("*", f"{version.number} AS merge_no")
-            for version, name in log
+            if version.has(_INDEX):
+                return pending, json.loads(files.read_text(version.spark, version.path_of(_INDEX)))
+            pending.append(version)
+        return pending, []
+
+    def _compact(self, pending: list[Version], index: list[str | None]) -> None:
+        version, touched = pending[0], self._buckets_of(self._changes(pending), index)
+        rows = self._current(pending, index, touched).withColumn("bucket", self._bucket(index))
+        snapshot = version.path_of("snapshot")
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(snapshot)
+        written = set(files.children(version.spark, snapshot))
+        for bucket in touched:
+            index[bucket] = version.name if f"bucket={bucket}" in written else None
+        files.write_text(version.spark, version.path_of(_INDEX), json.dumps(index))
+
+    def _current(self, pending: list[Version], index: list, buckets: Iterable[int]) -> DataFrame:
+        """The rows of some buckets, and all pending ones. Only the latter are shuffled to merge."""
+        held = (bucket for bucket in buckets if index[bucket])
+        rows = self._stored(f"{self.output.folder}/{index[n]}/snapshot/bucket={n}" for n in held)
+        if pending:
+            changes = self._changes(pending)
+            newest_first = F.row_number().over(Window.partitionBy(*self.keys).orderBy("age"))
+            latest = changes.withColumn("place", newest_first).where("place = 1 AND NOT deleted")
+            rows = union_all([rows.join(changes, self.keys, "left_anti"), latest])
+        return rows.select(*self.columns)
+
+    def _changes(self, pending: list[Version]) -> DataFrame:
+        return union_all(
+            self._stored([version.path_of("changes")]).withColumn("age", F.lit(age))
+            for age, version in enumerate(pending)
         )
-        rows = reduce(DataFrame.unionByName, parts)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        if len(log) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("merge_no"))
-            rows = rows.withColumn("place", F.row_number().over(newest_first)).where("place = 1")
-        return rows.where("NOT deleted").select(*self.columns, "deleted")
+
+    def _stored(self, paths: Iterable[str]) -> DataFrame:
+        return self.output.spark.read.schema(self._schema).parquet(*paths)
+
+    def _bucket(self, index: list) -> Column:
+        first = self._schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(len(index)))
+
+    def _buckets_of(self, rows: DataFrame, index: list) -> list[int]:
+        if not index:
+            return []
+        return [bucket for (bucket,) in rows.select(self._bucket(index)).distinct().collect()]

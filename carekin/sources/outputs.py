@@ -8,6 +8,7 @@ overwritten or deleted, so this works on object stores and while others are read
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from carekin.sources import files
 from carekin.sources.scratch import new_folder
 
 COMPLETE_MARKER = "_COMPLETE"
+FAN_IN = 16
+_MERGED = "-merged"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
 
 
@@ -32,6 +35,10 @@ class Version:
     number: int
     label: str | None
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -69,10 +76,28 @@ class Output:
             return version
         raise FileNotFoundError(f"{self.folder} holds no complete output")
 
+    def find(self, label: str) -> Version | None:
+        """The newest complete version that was published under ``label``."""
+        labelled = (version for version in self._started() if version.label == label)
+        return next((version for version in labelled if version.has(COMPLETE_MARKER)), None)
+
+    def append(self, version: Version, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table to which every version adds, and return them as stored.
+
+        Every ``FAN_IN``-th version also merges the rows of the last ``FAN_IN``, every ``FAN_IN``-th
+        of those the last merged ones, and so on. Readers thus open few folders, and each row is
+        rewritten only a few times.
+        """
+        stored = version.write(name, rows)
+        if (span := _span(version.number)) > 1:
+            earlier = self._appended_parts(name, after=version.number - span)
+            merged = self.spark.read.schema(rows.schema).parquet(version.path_of(name), *earlier)
+            version.write(f"{name}{_MERGED}", merged.hint("rebalance"))
+        return stored
+
     def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
-        """A table to which every version adds rows."""
-        paths = [version.path_of(name) for version in self.history()]
-        return self.spark.read.schema(schema).parquet(*paths)
+        """All rows that were given to ``append``."""
+        return self.spark.read.schema(schema).parquet(*self._appended_parts(name))
 
     @contextmanager
     def publish(self, label: str | None = None) -> Iterator[Version]:
@@ -90,16 +115,31 @@ class Output:
 
     def stage(self, name: str, inputs: object, build: Callable[[Version], object]) -> Version:
         """Run one stage of a restartable job, unless it has finished before on equal ``inputs``."""
-        label = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
         stage = self.child(f"stages/{name}")
-        for version in stage.history():
-            if version.label == label:
-                return version
-        with stage.publish(label) as version:
-            build(version)
+        if not (version := stage.find(label_of(inputs))):
+            with stage.publish(label_of(inputs)) as version:
+                build(version)
         return version
 
+    def _appended_parts(self, name: str, after: int = 0) -> Iterator[str]:
+        unread = math.inf
+        for version in self._started():
+            if after < version.number <= unread and version.has(COMPLETE_MARKER):
+                merged = version.has(f"{name}{_MERGED}")
+                unread = version.number - (_span(version.number) if merged else 1)
+                yield version.path_of(f"{name}{_MERGED}" if merged else name)
+
     def _started(self) -> list[Version]:
         names = map(_VERSION_NAME.fullmatch, files.children(self.spark, self.folder))
         found = [Version(self.spark, f"{self.folder}/{n[0]}", int(n[1]), n[2]) for n in names if n]
         return sorted(found, key=lambda version: -version.number)
+
+
+def label_of(value: object) -> str:
+    """A label for a version that is safe in a path, whatever the value holds."""
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
+
+def _span(number: int) -> int:
+    """The greatest power of ``FAN_IN`` that divides a version's number."""
+    return FAN_IN * _span(number // FAN_IN) if number % FAN_IN == 0 else 1

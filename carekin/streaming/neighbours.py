@@ -41,9 +41,9 @@ def watch_neighbours(
 ) -> DataFrame:
     """Keep the Jaccard neighbours of watched patients, by default those in lookup_request, current.
 
-    Everyone's feature set is kept in a table, which a batch extends for the patients it names. Most
-    lists then only need comparing with those patients. A list is searched afresh among everyone if
-    the batch names its owner or one of its entries, whose score may have fallen.
+    Everyone's feature set is kept in a table, which a batch extends for the patients it names. The
+    lists are compared with those patients only, and only entries that change are written. All sets
+    are read, never rewritten, when a list's owner changes or an entry sinks below its old last one.
     """
     inputs = Inputs(spark, source, as_of_year)
     watched = inputs.members(inputs["lookup_request"] if watched is None else watched)
@@ -64,20 +64,22 @@ def watch_neighbours(
 def _update_lists(
     sets: KeyedTable, lists: KeyedTable, watched: DataFrame, k: int, links: DataFrame
 ) -> DataFrame:
-    touched = _extend_sets(sets, links)
-    old = lists.read()
-    involved = union_all([old, watched.selectExpr("person_id", "person_id AS neighbour_id")])
-    named = touched.selectExpr("person_id AS neighbour_id")
-    stale = materialize(involved.join(named, "neighbour_id").select("person_id").distinct())
-    settled = watched.join(stale, "person_id", "left_anti")
-
-    contenders = [old.join(settled, "person_id")]
-    if not settled.isEmpty():
-        queries = SetTable.store(sets.read(only=settled))
-        contenders.append(nearest(queries, SetTable.measure(touched), [JACCARD], k))
+    grown = _extend_sets(sets, links)
+    settled = materialize(watched.join(grown, "person_id", "left_anti"))
+    old = lists.read(only=settled)
+    unchanged = old.join(grown.selectExpr("person_id AS neighbour_id"), "neighbour_id", "left_anti")
+    rescored = nearest(SetTable.store(sets.read(only=settled)), SetTable.measure(grown), [JACCARD], k)
+    order = [F.desc("score"), "neighbour_id"]
+    patched = materialize(top_per_group(union_all([unchanged, rescored]), ["person_id"], order, k))
+
+    # Everyone else ranked behind the old last entry, so can only get in if the new one does too.
+    bars = old.where(f"rank = {k:d}").selectExpr("person_id", "score bar", "neighbour_id bar_id")
+    sunk = patched.join(bars, "person_id").where("score < bar OR score = bar AND neighbour_id > bar_id")
+    stale = materialize(watched.join(union_all([grown, sunk]), "person_id", "left_semi"))
+    found = [patched.join(stale, "person_id", "left_anti")]
     if not stale.isEmpty():
-        contenders.append(_search_everyone(sets, stale, k))
-    return top_per_group(union_all(contenders), ["person_id"], [F.desc("score"), "neighbour_id"], k)
+        found.append(_search_everyone(sets, stale, k))
+    return union_all(found).join(old, lists.columns, "left_anti")
 
 
 def _extend_sets(sets: KeyedTable, links: DataFrame) -> DataFrame:
@@ -91,8 +93,8 @@ def _extend_sets(sets: KeyedTable, links: DataFrame) -> DataFrame:
 
 
 def _search_everyone(sets: KeyedTable, patients: DataFrame, k: int) -> DataFrame:
-    everyone = SetTable.store(sets.read())
-    return nearest(everyone.only(patients), everyone, [JACCARD], k)
+    queries = SetTable.store(sets.read(only=patients))
+    return nearest(queries, SetTable.measure(sets.read()), [JACCARD], k)
 
 
 def answer_requests(
@@ -112,25 +114,28 @@ def answer_requests(
     folder = Output(spark, output)
     with inputs.walk_graph() as graph:
         sets = SetTable.store(graph.feature_sets(inputs.patients))
-        arrivals.publish_batches(questions, folder, partial(_write_answers, inputs, graph, sets, k))
+
+        def append(batch: DataFrame, version: Version) -> None:
+            folder.append(version, "answers", _answers(inputs, graph, sets, k, batch))
+
+        arrivals.publish_batches(questions, folder, append)
     return folder.read_appended("answers", ANSWERS)
 
 
-def _write_answers(
-    inputs: Inputs, graph: WalkGraph, sets: SetTable, k: int, questions: DataFrame, version: Version
-) -> None:
+def _answers(
+    inputs: Inputs, graph: WalkGraph, sets: SetTable, k: int, questions: DataFrame
+) -> DataFrame:
     found = requests.answers(questions, sets, graph, k)
     known = inputs["person"].selectExpr("person_id", "'answered' AS status")
     asked = lookup_join(questions, known, "person_id", "left")
     in_order = "sort_array(collect_list(struct(rank, neighbour_id))).neighbour_id AS ids"
-    answers = vote(asked, found, inputs["death"], ["request_id"], [in_order]).selectExpr(
+    return vote(asked, found, inputs["death"], ["request_id"], [in_order]).selectExpr(
         "request_id",
         "coalesce(status, 'unknown_patient') AS status",
         "metric_used",
         "coalesce(ids, array()) AS neighbour_ids",
         "probability",
     )
-    version.write("answers", answers)
 
 
 def track_death_votes(

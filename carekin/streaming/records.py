@@ -35,8 +35,8 @@ def ingest_observations(
 
     def append(batch: DataFrame, version: Version) -> None:
         accepted, rejected = split_off_strangers(batch, person)
-        version.write("stored", accepted)
-        version.write("quarantine", rejected)
+        folder.append(version, "stored", accepted)
+        folder.append(version, "quarantine", rejected)
 
     arrivals.publish_batches(observations.dropDuplicates(["observation_id"]), folder, append)
     return union_all(
