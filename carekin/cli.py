@@ -28,7 +28,6 @@ from carekin.plans import (
     walks,
 )
 from carekin.session import start_session
-from carekin.sources.database import Database
 from carekin.sources.outputs import Output
 from carekin.sources.tables import DatabaseSource
 from carekin.streaming import neighbours, predictions, records
@@ -57,7 +56,7 @@ _PARSING = {
     "date": {"type": date.fromisoformat},
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[str]": {"nargs": "+"},
-    "Source": {"nargs": "+", "help": f"folders of tables, or '{DATABASE}' for the configured one"},
+    "Source": {"nargs": "+", "help": f"folders of tables or of a stored graph, or '{DATABASE}'"},
     "StudyList": {"metavar": "FILE", "help": "text with one person id per line"},
     "Lines": {"metavar": "PATH", "help": "text files of (label,score) lines, one run each"},
     "Arrivals": {"metavar": "FOLDER", "help": "where files arrive, in a subfolder per table"},
@@ -98,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, job: Callable[..., DataFrame], options: dict) -> DataFrame:
     if options.get("source") == [DATABASE]:
-        options["source"] = DatabaseSource(Database.from_settings(spark))
+        options["source"] = DatabaseSource.from_settings(spark)
     if "arrivals" in options:
         pace = options.pop("files_per_batch"), options.pop("interval")
         options["arrivals"] = Arrivals(options["arrivals"], *pace)

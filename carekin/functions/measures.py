@@ -28,8 +28,12 @@ def check_measures(measures: Sequence[str], allowed: Sequence[str] = MEASURES) -
             raise ValueError(f"unknown measure {measure!r}; choose from {', '.join(allowed)}")
 
 
+def score_formula(measure: str, shared: str, size: str, other_size: str) -> str:
+    return _SCORES[measure].format(i=shared, a=size, b=other_size)
+
+
 def set_score(measure: str, shared: str, size: str, other_size: str) -> Column:
-    return F.expr(_SCORES[measure].format(i=shared, a=size, b=other_size))
+    return F.expr(score_formula(measure, shared, size, other_size))
 
 
 def set_order(measure: str, shared: str, size: str, other_size: str) -> Column:

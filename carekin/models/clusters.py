@@ -9,47 +9,56 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.models.feature_space import FeatureSpace
+from carekin.models.feature_space import FeatureSpace, times, totals
 from carekin.operators.features import SetTable
-from carekin.sources.scratch import cached, materialize
+from carekin.sources.scratch import LoopTables, cached, materialize
 
 _MLLIB_STEPS = 12
 # Clusters count as settled when no more than this share of patients is nearer to another mean.
 _RESTLESS_SHARE = 0.03
 
 
-def cluster(
-    sets: SetTable, space: FeatureSpace, count: int, seed: int
-) -> tuple[DataFrame, np.ndarray]:
+def cluster(sets: SetTable, count: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """The sets with ``cluster_no`` and ``distance`` to their cluster's exact mean, and the means.
 
     MLlib first clusters by angle: by distance, on such sparse vectors, a few vague centres would
     draw in nearly everyone. Steps by distance follow, usually one, until few patients would move.
     """
-    if not sets.count:
-        return sets.frame.selectExpr("*", "0 AS cluster_no", "0D AS distance"), np.zeros((0, count))
-    placed = materialize(assign(sets.frame, space, _centres_by_angle(sets, space, count, seed)))
+    if count < 1:
+        raise ValueError(f"the number of clusters must be at least 1, not {count}")
+    if count == 1 or not sets.count:
+        placed = sets.frame.selectExpr("*", "0 AS nearest")
+    else:
+        placed = assign(sets.frame, materialize(_centres_by_angle(sets, count, seed)))
+    tables = LoopTables(sets.frame.sparkSession, keep=2)
+    placed = tables.store(placed)
     while True:
-        members, means = _move_to_nearest(placed, space)
-        placed = materialize(assign(members, space, means))
+        members, means = _move_to_nearest(placed)
+        means = tables.store(means)
+        placed = tables.store(assign(members, means))
         restless = placed.where("distances[cluster_no] - distances[nearest] > 1e-9").count()
         if restless <= _RESTLESS_SHARE * sets.count:
             return placed.selectExpr(*members.columns, "distances[cluster_no] AS distance"), means
 
 
-def assign(sets: DataFrame, space: FeatureSpace, centres: np.ndarray) -> DataFrame:
-    """Add the squared ``distances`` to the centres, which are columns, and the ``nearest`` one."""
-    squares = F.lit((centres**2).sum(axis=0).tolist())
+def assign(sets: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the squared ``distances`` to the columns of ``(feature, centres)``, and the ``nearest``.
+
+    Without any centres there is one, at the origin.
+    """
+    columns = centres.selectExpr("posexplode(centres)").groupBy("pos").agg(F.expr("sum(col * col)"))
+    squares = [square for _, square in sorted(columns.collect())] or [0.0]
     distance = "greatest(1 + square - 2 * dot / sqrt(size(features)), 0D)"
-    distances = f"zip_with(dots, squares, (dot, square) -> {distance})"
+    distances = f"zip_with(centres, squares, (dot, square) -> {distance})"
     return (
-        sets.withColumns({"dots": space.times(centres), "squares": squares})
+        times(sets, centres, "centres", len(squares))
+        .withColumn("squares", F.lit(squares))
         .selectExpr(*sets.columns, f"{distances} AS distances")
         .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS nearest")
     )
 
 
-def _centres_by_angle(sets: SetTable, space: FeatureSpace, count: int, seed: int) -> np.ndarray:
+def _centres_by_angle(sets: SetTable, count: int, seed: int) -> DataFrame:
     """Copies train as one weighted set, so that they can't take several of the starting centres."""
     distinct = sets.frame.groupBy(F.sort_array("features").alias("features")).agg(
         F.expr("min(person_id) AS person_id"), F.expr("count(*) AS copies")
@@ -63,16 +72,18 @@ def _centres_by_angle(sets: SetTable, space: FeatureSpace, count: int, seed: int
         maxIter=_MLLIB_STEPS,
         seed=seed,
     )
+    space = FeatureSpace.of(sets.frame)
     with cached(space.vectors(replace(sets, frame=distinct), unit_length=True)) as vectors:
-        return np.column_stack(learner.fit(vectors).clusterCenters())
+        return space.table(centres=np.column_stack(learner.fit(vectors).clusterCenters()))
 
 
-def _move_to_nearest(placed: DataFrame, space: FeatureSpace) -> tuple[DataFrame, np.ndarray]:
+def _move_to_nearest(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Put each set in its nearest cluster and take the new means. Empty clusters are dropped."""
-    occupied, sizes = zip(*sorted(placed.groupBy("nearest").count().collect()))
+    occupied, sizes = zip(*sorted(placed.groupBy("nearest").count().collect()) or [(0, 1)])
     number = F.array_position(F.lit(list(occupied)), F.col("nearest")).cast("int") - 1
     members = placed.select("person_id", "features", number.alias("cluster_no"))
 
-    values = (f"if(cluster_no = {n}, 1 / sqrt(size(features)), 0D)" for n in range(len(sizes)))
-    by_cluster = members.selectExpr("features", f"array({', '.join(values)}) AS by_cluster")
-    return members, space.totals(by_cluster, "by_cluster", len(sizes)) / np.array(sizes)
+    share = "if(cluster_no = {}, 1 / sqrt(size(features)) / {}, 0D)"
+    shares = ", ".join(share.format(*cluster) for cluster in enumerate(sizes))
+    by_cluster = members.selectExpr("features", f"array({shares}) AS centres")
+    return members, totals(by_cluster, "centres", len(sizes))

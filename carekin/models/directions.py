@@ -2,37 +2,79 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carekin.models.feature_space import times, totals
+from carekin.operators.features import feature_holders
+from carekin.operators.kernels.products import as_lists, as_matrix
+from carekin.sources.scratch import LoopTables
 
-from carekin.models.feature_space import FeatureSpace
+LOG = logging.getLogger(__name__)
 
-_MAX_PASSES = 20
+MAX_PASSES = 20
 # The search ends when a pass adds less than this share to the squared length that is kept.
 _SETTLED = 0.002
 
 
-def principal_directions(
-    sets: DataFrame, space: FeatureSpace, count: int, seed: int = 0
-) -> np.ndarray:
-    """``count`` orthonormal columns with one row per feature; columns of zeros if fewer exist.
+def principal_directions(sets: DataFrame, count: int, seed: int = 0) -> DataFrame:
+    """A table ``(feature, directions)`` of ``count`` orthonormal columns; zeros if fewer exist.
 
-    This is subspace iteration (Halko et al., 2011). Each pass multiplies a thin basis
-    by the features' co-occurrence matrix, straight from the sets and without forming that matrix.
+    This is subspace iteration (Halko et al., 2011). Each pass multiplies a thin basis by the
+    features' co-occurrence matrix, through joins with the sets and without forming that matrix.
+    Only products of the basis with itself, of ``4 * count`` squared numbers, are ever collected.
     """
-    directions, width = np.zeros((len(space), count)), min(2 * count, len(space))
-    if not width:
-        return directions
+    width, tables = 2 * count, LoopTables(sets.sparkSession, keep=2)
     # Common features carry most of the length, so a start that leans toward them saves passes.
-    image = np.random.default_rng(seed).normal(size=(len(space), width)) * space.holders[:, None]
+    drawn = f"transform(sequence(1, {width}), n -> holders * (xxhash64(feature, {seed:d}, n) / 1e19))"
+    basis = tables.store(feature_holders(sets).selectExpr("feature", f"{drawn} AS directions"))
     kept = 0.0
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image)[0]
-        image = space.totals(sets.withColumn("along", space.times(basis)), "along", width)
-        lengths, rotation = np.linalg.eigh(basis.T @ image)
+    for _ in range(MAX_PASSES):
+        image = totals(times(sets, basis, "directions", width), "directions", width)
+        both = basis.join(image.toDF("feature", "image"), "feature")
+        both = tables.store(both.selectExpr("feature", "concat(directions, image) AS values"))
+        products = _column_products(both, 2 * width)
+        unit = _orthonormalising(products[:width, :width])
+        lengths, rotation = np.linalg.eigh(unit.T @ products[:width, width:] @ unit)
         before, kept = kept, lengths[-count:].sum()
         if kept - before <= _SETTLED * kept:
             break
-    best = [n for n in np.argsort(-lengths)[:count] if lengths[n] > 1e-12 * lengths.max()]
-    directions[:, : len(best)] = basis @ rotation[:, best]
-    return directions
+        onward = np.pad(_orthonormalising(products[width:, width:]), [(width, 0), (0, 0)])
+        basis = tables.store(_combined(both, onward))
+    else:
+        LOG.warning("the directions were still improving after %d passes", MAX_PASSES)
+    best = (unit @ rotation * (lengths > 1e-9 * lengths.max()))[:, ::-1][:, :count]
+    return tables.store(_combined(both, np.pad(best, [(0, width), (0, 0)])))
+
+
+def _orthonormalising(products: np.ndarray) -> np.ndarray:
+    """Combinations of columns with these dot products that are orthonormal, or else zero."""
+    squares, axes = np.linalg.eigh(products)
+    independent = squares > 1e-13 * squares.max()
+    return axes * independent / np.sqrt(np.where(independent, squares, 1))
+
+
+def _column_products(matrix: DataFrame, width: int) -> np.ndarray:
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            rows = as_matrix(batch["values"], width)
+            products += rows.T @ rows
+        yield pa.record_batch({"place": np.arange(products.size), "product": products.ravel()})
+
+    parts = matrix.select("values").mapInArrow(of_partition, "place BIGINT, product DOUBLE")
+    found = parts.groupBy("place").sum("product").toArrow().sort_by("place")
+    return found.column(1).to_numpy().reshape(width, width)
+
+
+def _combined(matrix: DataFrame, combinations: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def product(values: pa.Array) -> pa.Array:
+        return as_lists(as_matrix(values, len(combinations)) @ combinations)
+
+    return matrix.select("feature", product("values").alias("directions"))

@@ -1,15 +1,14 @@
-"""Feature sets as vectors: a position for every feature, the same on every run."""
+"""Feature sets as vectors, and products with matrices that are tables with one row per feature."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,43 +16,34 @@ from carekin.functions.features import decoded
 from carekin.operators.features import SetTable, feature_holders, feature_rows
 from carekin.operators.joins import lookup_join
 from carekin.operators.kernels import products
+from carekin.operators.ranking import row_numbers
+from carekin.sources.scratch import materialize
 
-# A model holds a few numbers per feature in each task's memory, which this limit keeps in bounds.
-MAX_FEATURES = 2_000_000
 _ENTRIES_PER_PARTITION = 2_000_000
 _MIN_PARTITIONS = 8
+# Terms are rounded to this many binary places, so that equal sets get equal sums in any order.
+_EXACT_SCALE = f"{2**40}D"
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Feature keys in ascending order. Their number follows the vocabulary, not the patients."""
+    """A stored table ``(feature, holders, position)`` that numbers the features for MLlib."""
 
-    spark: SparkSession
-    keys: np.ndarray
-    holders: np.ndarray
+    features: DataFrame
+    size: int
 
     @classmethod
     def of(cls, sets: DataFrame) -> FeatureSpace:
-        found = _collect(feature_holders(sets))
-        return cls(sets.sparkSession, found["feature"].to_numpy(), found["holders"].to_numpy())
-
-    @classmethod
-    def load(cls, table: DataFrame, column: str) -> tuple[FeatureSpace, np.ndarray]:
-        """The space of a stored ``table``, and the matrix that its array ``column`` holds."""
-        found = _collect(table.select("feature", "holders", column))
-        if not found.num_rows:
-            raise ValueError("the stored model was learned from no patients")
-        space = cls(table.sparkSession, found["feature"].to_numpy(), found["holders"].to_numpy())
-        return space, np.vstack(found[column].to_numpy())
-
-    def __len__(self) -> int:
-        return len(self.keys)
+        numbered = row_numbers(feature_holders(sets), [], ["feature"], "place")
+        numbered = materialize(numbered.selectExpr("feature", "holders", "int(place - 1) position"))
+        return cls(numbered, numbered.count())
 
     def table(self, **columns: np.ndarray) -> DataFrame:
-        """One row per feature with the given values; the rows of a matrix become arrays."""
+        """What MLlib has learned by position, as a row per feature; a matrix gives arrays."""
         arrays = {n: products.as_lists(v) if v.ndim > 1 else v for n, v in columns.items()}
-        rows = pa.table({"feature": self.keys, "holders": self.holders, **arrays})
-        return self.spark.createDataFrame(rows).select(*decoded("feature"), "*")
+        learned = pa.table({"position": np.arange(self.size, dtype=np.int32), **arrays})
+        learned = self.features.sparkSession.createDataFrame(learned)
+        return described(self.features.join(learned, "position").drop("position"))
 
     def vectors(self, sets: SetTable, unit_length: bool = False) -> DataFrame:
         """The sets with a sparse MLlib ``vector`` of ones, or of equal values if ``unit_length``.
@@ -62,11 +52,9 @@ class FeatureSpace:
         same model however the source's rows lie and however large the cluster is.
         """
         others = [name for name in sets.frame.columns if name != "features"]
-        numbers = np.arange(len(self), dtype=np.int32)
-        positions = self.table(position=numbers).select("feature", "position")
         partitions = max(math.ceil(sets.entries / _ENTRIES_PER_PARTITION), _MIN_PARTITIONS)
         indexed = (
-            lookup_join(feature_rows(sets.frame), positions, "feature", "left")
+            lookup_join(feature_rows(sets.frame), self.features.drop("holders"), "feature", "left")
             .repartition(partitions, "person_id")
             .groupBy(*others)
             .agg(F.expr("sort_array(collect_list(position)) AS indices"))
@@ -74,48 +62,31 @@ class FeatureSpace:
         )
         value = "1 / sqrt(greatest(size(indices), 1))" if unit_length else "1D"
         # SQL has no constructor for sparse vectors, but it reads one from JSON inside the JVM.
-        parts = f"""named_struct('type', 0, 'size', {len(self)}, 'indices', indices,
+        parts = f"""named_struct('type', 0, 'size', {self.size}, 'indices', indices,
                                  'values', array_repeat({value}, size(indices)))"""
         text = F.expr(f"to_json(struct({parts} AS vector))")
         vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
         return indexed.select(*others, vector.alias("vector"))
 
-    def times(self, matrix: np.ndarray) -> Column:
-        """The sum of the matrix rows of a set's ``features``; unknown ones add nothing."""
-        shared = self.spark.sparkContext.broadcast((self.keys, matrix))
-
-        @F.arrow_udf("array<double>")
-        def product(sets: pa.Array) -> pa.Array:
-            keys, rows_by_feature = shared.value
-            rows, places = products.positions(sets, keys)
-            return products.as_lists(products.gather_sums(rows, places, rows_by_feature, len(sets)))
-
-        return product("features")
-
-    def totals(self, sets: DataFrame, values: str, width: int) -> np.ndarray:
-        """Per feature, the sum of the arrays in column ``values`` over the sets that hold it."""
-        shared = self.spark.sparkContext.broadcast(self.keys)
-        names = [f"total_{n}" for n in range(width)]
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(shared.value), width))
-            for batch in batches:
-                rows, places = products.positions(batch["features"], shared.value)
-                matrix = batch[values].flatten().to_numpy().reshape(-1, width)
-                sums += products.gather_sums(places, rows, matrix, len(sums))
-            used = np.flatnonzero(sums.any(axis=1))
-            yield pa.record_batch([used, *sums[used].T], ["position", *names])
-
-        schema = ", ".join(["position BIGINT", *(f"{name} DOUBLE" for name in names)])
-        parts = sets.select("features", values).mapInArrow(partial_sums, schema)
-        found = parts.groupBy("position").sum(*names).toArrow()
-        totals = np.zeros((len(self), width))
-        totals[found["position"].to_numpy()] = np.column_stack(found.columns[1:])
-        return totals
-
-
-def _collect(per_feature: DataFrame) -> pa.Table:
-    found = per_feature.limit(MAX_FEATURES + 1).toArrow()
-    if found.num_rows > MAX_FEATURES:
-        raise ValueError(f"a model takes at most {MAX_FEATURES:,} distinct features")
-    return found.sort_by("feature")
+
+def described(matrix: DataFrame) -> DataFrame:
+    """A table with a row per ``feature``, led by the feature's type and id for its readers."""
+    return matrix.select(*decoded("feature"), "*")
+
+
+def times(sets: DataFrame, matrix: DataFrame, column: str, width: int) -> DataFrame:
+    """Give each set the sum of its features' arrays in ``column``; unknown ones add nothing."""
+    held = feature_rows(sets.select("person_id", "features"))
+    terms = lookup_join(held, matrix.select("feature", column), "feature", "left")
+    rounded = f"rint({column}[{{}}] * {_EXACT_SCALE}) / {_EXACT_SCALE}"
+    return sets.join(terms.groupBy("person_id").agg(_sums(rounded, width).alias(column)), "person_id")
+
+
+def totals(sets: DataFrame, column: str, width: int) -> DataFrame:
+    """Per ``feature``, the sum of the arrays in ``column`` over the sets that hold it."""
+    by_feature = feature_rows(sets.select("features", column)).groupBy("feature")
+    return by_feature.agg(_sums(f"{column}[{{}}]", width).alias(column))
+
+
+def _sums(term: str, width: int) -> Column:
+    return F.expr(f"array({', '.join(f'nvl(sum({term.format(n)}), 0)' for n in range(width))})")

@@ -7,14 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carekin.operators.features import feature_rows
 from carekin.operators.joins import lookup_join
 
-_BALLAST_VALUE = 1e9
+MAX_PASSES = 10_000
+_TOLERANCE = 1e-12
 
 
 class Model(NamedTuple):
@@ -34,22 +34,19 @@ def fit(vectors: DataFrame, features: int, penalty: float) -> Model:
     if dead in (0, patients):
         return Model(np.zeros(features), math.inf if dead else -math.inf)
 
-    # MLlib always searches with features divided by their standard deviation. That blows up the
-    # penalty on rare features, and the search takes hundreds of passes. One row of huge values
-    # and vanishing weight adds the penalty's curvature to every variance, which brings it down to
-    # about fifteen, while it moves the gradient by less than a billionth.
-    death_rate = dead / patients
-    added_variance = 2 * penalty / (death_rate * (1 - death_rate))
-    ballast = vectors.sparkSession.range(0, 1, 1, 1).select(
-        array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), features)),
-        F.lit(0),
-        F.lit(patients * added_variance / _BALLAST_VALUE**2),
-    )
-    rows = vectors.selectExpr("vector AS features", "dead AS label", "1D AS weight").union(ballast)
+    # MLlib searches with features divided by their standard deviation. That blows up the penalty on
+    # rare features, so the search takes hundreds of passes.
     learner = LogisticRegression(
-        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-4
+        featuresCol="vector",
+        labelCol="dead",
+        regParam=2 * penalty,
+        standardization=False,
+        maxIter=MAX_PASSES,
+        tol=_TOLERANCE,
     )
-    model = learner.fit(rows)
+    model = learner.fit(vectors)
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise RuntimeError(f"the logistic model didn't converge in {MAX_PASSES} passes")
     return Model(model.coefficients.toArray(), model.intercept)
 
 

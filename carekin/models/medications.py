@@ -10,7 +10,6 @@ from carekin.operators.frames import union_all
 from carekin.operators.joins import lookup_join
 from carekin.operators.ranking import row_numbers, top_per_group
 
-RULES_PER_DRUG = 30
 # Added to a drug's patients, so that a rule resting on a handful of them weighs little.
 _SHRINKAGE = 10
 
@@ -23,18 +22,16 @@ def learn_popularity(histories: DataFrame) -> DataFrame:
 
 
 def learn_rules(histories: DataFrame) -> DataFrame:
-    """``(taken, drug_concept_id, confidence)``: each drug's most frequent companions.
+    """``(taken, drug_concept_id, confidence)``: every two drugs that several patients took.
 
     The confidence is a decimal, so that sums of it don't depend on their order.
     """
     baskets = histories.selectExpr("person_id", "concepts AS firsts", "concepts AS seconds")
-    rules = frequent_pairs(baskets, 2, "first != second").selectExpr(
+    return frequent_pairs(baskets, 2, "first != second").selectExpr(
         "first AS taken",
         "second AS drug_concept_id",
         f"cast(together / (first_holders + {_SHRINKAGE}) AS DECIMAL(8,7)) AS confidence",
     )
-    order = [F.desc("confidence"), "drug_concept_id"]
-    return top_per_group(rules, ["taken"], order, RULES_PER_DRUG).drop("rank")
 
 
 def suggest(

@@ -12,9 +12,6 @@ from carekin.operators.features import SetTable
 from carekin.sources.scratch import cached, materialize
 
 _UPDATES = 24
-# Online training sees a random share of the patients in each update: two passes in all.
-_SHARE_PER_UPDATE = 2 / _UPDATES
-_MIN_PATIENTS_PER_UPDATE = 2_000
 
 
 def learn(
@@ -28,7 +25,8 @@ def learn(
         k=count,
         seed=seed,
         maxIter=_UPDATES,
-        subsamplingRate=min(max(_SHARE_PER_UPDATE, _MIN_PATIENTS_PER_UPDATE / sets.count), 1.0),
+        # Every update sees every patient.
+        subsamplingRate=1.0,
         # The default offset suits thousands of tiny updates. These are few and large.
         learningOffset=1.0,
         optimizeDocConcentration=False,

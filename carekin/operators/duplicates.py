@@ -14,7 +14,7 @@ from carekin.operators.components import connected_components
 from carekin.operators.features import collapse_copies
 from carekin.operators.frames import union_all
 from carekin.operators.joins import lookup_join, tiled_join
-from carekin.operators.set_join import pairs_at_least
+from carekin.operators.set_join import connecting_pairs, pairs_at_least
 from carekin.sources.scratch import materialize
 
 PairSearch = Callable[[DataFrame, float], DataFrame]
@@ -51,7 +51,7 @@ def overlap_components(sets: DataFrame, threshold: float) -> DataFrame:
     """``(person_id, component)``, equal for patients joined by a chain of overlapping pairs."""
     _check(threshold)
     distinct, copies = collapse_copies(sets)
-    links = pairs_at_least(distinct, threshold).select("person_id", "neighbour_id")
+    links = connecting_pairs(distinct, threshold)
     labels = connected_components(links).withColumnRenamed("vertex", "person_id")
     return lookup_join(copies, labels, "person_id", "left").selectExpr(
         "copy_id AS person_id", "coalesce(component, person_id) AS component"

@@ -91,20 +91,22 @@ def feature_rows(sets: DataFrame) -> DataFrame:
     return sets.withColumn("feature", F.explode("features")).drop("features")
 
 
+def set_size(sets: DataFrame) -> str:
+    """An expression for a set's size: the sum of its weights if it has any, or else its length."""
+    if "weights" in sets.columns:
+        return "aggregate(weights, 0D, (total, weight) -> total + weight)"
+    return "double(size(features))"
+
+
 def feature_holders(sets: DataFrame) -> DataFrame:
     """Each ``feature`` with its number of ``holders``."""
     return feature_rows(sets).groupBy("feature").agg(F.expr("count(*) AS holders"))
 
 
-def first_copies(sets: DataFrame, count: int) -> DataFrame:
-    """Of the patients with equal sets, the ``count`` with the lowest ids."""
-    by_content = sets.withColumn("content", F.sort_array("features"))
-    return top_per_group(by_content, ["content"], ["person_id"], count).select(*sets.columns)
-
-
 def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct sets under their lowest id, and ``(person_id, copy_id)`` for every holder."""
-    distinct = materialize(first_copies(sets, 1))
+    by_content = sets.withColumn("content", F.sort_array("features"))
+    distinct = materialize(top_per_group(by_content, ["content"], ["person_id"], 1)[sets.columns])
     originals = distinct.selectExpr("sort_array(features) AS content", "person_id")
     holders = sets.selectExpr("sort_array(features) AS content", "person_id AS copy_id")
     return distinct, materialize(lookup_join(holders, originals, "content").drop("content"))
@@ -112,7 +114,7 @@ def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class SetTable:
-    """Stored, non-empty sets ``(person_id, features)``, measured for a search to pick its plan.
+    """Stored, non-empty sets ``(person_id, features)``, measured for a search to size its blocks.
 
     An optional array ``weights`` runs parallel to ``features``. A feature's weight is positive and
     the same in every set; sizes and overlaps are then sums of weights instead of counts.

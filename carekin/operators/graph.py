@@ -67,6 +67,20 @@ def split_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links, edges.where("src_type = 'concept' AND dst_type = 'concept'")
 
 
+def tables_behind(vertices: DataFrame) -> dict[str, DataFrame]:
+    """What a stored vertex table still knows of the tables ``person``, ``death`` and ``concept``."""
+    patients = vertices.where("kind = 'patient'").selectExpr("vertex_id AS person_id", "dead")
+    cases = " ".join(f"WHEN '{kind}' THEN {number}" for kind, number in VOCABULARY_IDS.items())
+    concepts = vertices.where(F.col("kind").isin(*VOCABULARY_IDS)).selectExpr(
+        "vertex_id AS concept_id",
+        "name AS concept_name",
+        f"CASE kind {cases} END AS vocabulary_id",
+        "string(NULL) AS concept_code",
+    )
+    dead = patients.where("dead = 1")
+    return {"person": patients.drop("dead"), "death": dead.drop("dead"), "concept": concepts}
+
+
 def named_features(concept: DataFrame) -> DataFrame:
     """The age and concept vertices that have a ``kind`` and a ``name``."""
     decades = concept.sparkSession.range(NAMED_DECADES.start, NAMED_DECADES.stop, 10, 1)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from carekin.operators.frames import estimated_bytes, parallelism, shuffle_partitions, union_all
+from carekin.operators.frames import estimated_bytes, shuffle_partitions, union_all
 from carekin.sources.scratch import materialize
 
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 20_000
 STREAM_SALTS = 32
 TILE_ROWS = 10_000
-COPIES_PER_TASK = 16
+MAX_TILE_TASKS = 100_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -139,20 +139,12 @@ def tiled_join(
     return left_tiles.join(right_tiles, [*keys, *tile]).where(condition).drop(*tile)
 
 
-def meet_copy(rows: DataFrame, small: DataFrame, blocks: int) -> PandasCogroupedOps:
-    """Cut ``rows`` into blocks by ``person_id``, each in its own task with a copy of ``small``.
+def by_tile(rows: DataFrame, tile: str, tiles: int) -> GroupedData:
+    """Group rows by the expression ``tile``, from 0 to below ``tiles``, with a task for each.
 
-    This is a broadcast join for work that needs the small side as a whole, such as an index of it.
-    The caller has measured ``small``.
+    Tiles are costly and of even size, so they are dealt out in turn and not by hash.
     """
-
-    def routed(side: DataFrame, block: str) -> GroupedData:
-        placed = side.withColumn("block", F.expr(block))
-        return placed.repartitionById(blocks, "block").groupBy("block")
-
-    if blocks > COPIES_PER_TASK:
-        # The few tasks that read the small side shouldn't write all its copies themselves.
-        writers = min(blocks // COPIES_PER_TASK + 1, parallelism(small.sparkSession))
-        small = small.repartition(writers, small.columns[0])
-    cut = routed(rows, f"pmod(hash(person_id), {blocks})")
-    return cut.cogroup(routed(small, f"explode(sequence(0, {blocks - 1}))"))
+    placed = rows.withColumn("tile", F.expr(tile)).withColumn("tile", F.col("tile").cast("bigint"))
+    tasks = min(tiles, MAX_TILE_TASKS)
+    placed = placed.withColumn("task", F.expr(f"int(tile % {tasks})"))
+    return placed.repartitionById(tasks, "task").groupBy("task", "tile")

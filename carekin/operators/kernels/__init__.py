@@ -3,17 +3,8 @@
 The modules travel inside the task, so executors need NumPy and Arrow but not this package.
 """
 
-from pyspark import cloudpickle
+import sys
 
-from carekin.operators.kernels import (
-    bootstrap,
-    labels,
-    minhash,
-    overlap,
-    products,
-    selection,
-    walk_batch,
-)
+from pyspark import cloudpickle
 
-for _module in (bootstrap, labels, minhash, overlap, products, selection, walk_batch):
-    cloudpickle.register_pickle_by_value(_module)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

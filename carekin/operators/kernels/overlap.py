@@ -1,10 +1,17 @@
-"""The best matches for a block of query sets among a block of candidate sets."""
+"""The best matches for a block of query sets among a block of candidate sets.
+
+A pair is formed only through a feature that few candidates hold. The features that many hold make
+up a candidate's **profile**, and of the candidates with one profile only a few **leaders** can win
+on that alone: the smallest and, where sizes tie, those with the lowest ids.
+"""
+
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carekin.operators.kernels.selection import largest, nine_digits
+from carekin.operators.kernels.selection import nine_digits
 
 MATCH_SCHEMA = (
     "measure_no INT, person_id BIGINT, neighbour_id BIGINT, "
@@ -18,11 +25,16 @@ _MATCH_TYPES = {
     "size": np.float64,
     "neighbour_size": np.float64,
 }
-# Queries are taken in chunks whose overlap counters stay in the processor's cache.
-_COUNTERS_PER_CHUNK = 1 << 19
-# A feature held by more than this share of the block is cheaper as a column than as a list.
-_DENSE_SHARE = 1 / 10
-_MAX_DENSE_FEATURES = 64
+# Values that sort like the scores, each by one division, which keeps equal fractions equal.
+_ORDERS = {
+    "Minimum": lambda shared, a, b: shared / np.minimum(a, b),
+    "Jaccard": lambda shared, a, b: shared / (a + b - shared),
+    "Cosine": lambda shared, a, b: shared * shared / (a * b),
+}
+_PROFILE_SHARE = 1 / 16
+_MAX_PROFILE_FEATURES = 12
+_PAIRS_PER_CHUNK = 1 << 16
+_MAX_CHUNK_QUERIES = 256
 
 
 class _Sets:
@@ -37,75 +49,114 @@ class _Sets:
         if self.weighted:
             self.weights = table["weights"].combine_chunks().flatten().to_numpy()
         else:
-            self.weights = np.ones(len(self.features), np.float32)
+            self.weights = np.ones(len(self.features))
         self.sizes = np.bincount(self.rows, self.weights, len(self.ids))
 
 
+class _Index(_Sets):
+    """Candidates in the order of their ids, by profile and in a list per other feature."""
+
+    def __init__(self, table, k):
+        super().__init__(table.sort_by("person_id"))
+        encoded = self.features.dictionary_encode()
+        self.keys, slots = encoded.dictionary, encoded.indices.to_numpy()
+        self.holders = np.bincount(slots)
+        self.postings = self.rows[pc.sort_indices(slots).to_numpy()]
+        self.posting_ends = np.cumsum(self.holders)
+
+        common = np.argsort(-self.holders)[:_MAX_PROFILE_FEATURES]
+        common = common[self.holders[common] > len(self.ids) * _PROFILE_SHARE]
+        self.bit_of = np.full(len(self.holders), -1)
+        self.bit_of[common], self.holders[common] = np.arange(len(common)), 0
+        masks = np.bincount(self.rows, (1 << self.bit_of + 1 >> 1)[slots]).astype(np.int64)
+        masks, self.profile, counts = np.unique(masks, return_inverse=True, return_counts=True)
+        self.profile_bits = (masks >> np.arange(len(common))[:, None] & 1).astype(float)
+
+        leading = _ranges(np.cumsum(counts) - counts + np.minimum(counts, k), np.minimum(counts, k))
+        by_size = np.lexsort((nine_digits(self.sizes), self.profile))
+        leaders = np.union1d(by_size[leading], np.argsort(self.profile, kind="stable")[leading])
+        self.leaders = leaders[np.argsort(self.profile[leaders])]
+        self.leader_counts = np.bincount(self.profile[leaders])
+        self.smallest = self.sizes[by_size[np.cumsum(counts) - counts]]
+
+
 def best_matches(query_table, candidate_table, measures, k):
     """Per measure and query, the ``k`` best candidates that share a feature with it."""
     found = [[np.empty(0, dtype) for dtype in _MATCH_TYPES.values()]]
     if query_table.num_rows and candidate_table.num_rows:
-        by_length = np.argsort(query_table["features"].combine_chunks().value_lengths())
-        queries = _Sets(query_table.take(by_length))
-        candidates = _Sets(candidate_table.sort_by("person_id"))
-        for chunk, shared in _overlaps(queries, candidates):
+        queries, index = _Sets(query_table), _Index(candidate_table, k)
+        for chunk, *overlaps in _overlaps(queries, index):
             ids, sizes = queries.ids[chunk], queries.sizes[chunk]
             for number, measure in enumerate(measures):
-                row, column = _choose(measure, shared, sizes[:, None], candidates, k)
-                pair = (np.full(len(row), number, np.int32), ids[row], candidates.ids[column])
-                found.append([*pair, shared[row, column], sizes[row], candidates.sizes[column]])
+                row, column, shared = _choose(measure, sizes, *overlaps, index, k)
+                pair = (np.full(len(row), number, np.int32), ids[row], index.ids[column])
+                found.append([*pair, shared, sizes[row], index.sizes[column]])
     return pa.table(dict(zip(_MATCH_TYPES, map(np.concatenate, zip(*found)))))
 
 
-def _overlaps(queries, candidates):
-    """Probe an inverted index of the candidates, yielding the shared weight chunk by chunk."""
-    width, encoded = len(candidates.ids), candidates.features.dictionary_encode()
-    slots = encoded.indices.to_numpy()
-    holders = np.bincount(slots)
-    postings, ends = candidates.rows[pc.sort_indices(slots).to_numpy()], np.cumsum(holders)
-
-    dense = np.argsort(-holders)[:_MAX_DENSE_FEATURES]
-    dense = dense[holders[dense] > width * _DENSE_SHARE]
-    # The other features get number -1, a spare last row that the product leaves out.
-    dense_no = np.full(len(holders), -1)
-    dense_no[dense] = np.arange(len(dense))
-    held = np.zeros((len(dense) + 1, width), queries.weights.dtype)
-    held[dense_no[slots], candidates.rows] = 1
-
-    slots = pc.index_in(queries.features, encoded.dictionary).fill_null(-1).to_numpy()
+def _overlaps(queries, index):
+    """For a few queries at a time: what they share with each profile, and all of their pairs."""
+    slots = pc.index_in(queries.features, index.keys).fill_null(-1).to_numpy()
     rows, weights, slots = (values[slots >= 0] for values in (queries.rows, queries.weights, slots))
-
-    step = max(_COUNTERS_PER_CHUNK // width, 16)
-    firsts = np.arange(0, len(queries.ids) + step, step).clip(max=len(queries.ids))
-    entries = np.searchsorted(rows, firsts)
-    for first, last, start, stop in zip(firsts, firsts[1:], entries, entries[1:]):
-        row, slot, weight = rows[start:stop] - first, slots[start:stop], weights[start:stop]
-        wanted = np.zeros((last - first, len(dense) + 1), held.dtype)
-        wanted[row, dense_no[slot]] = weight
-        shared = wanted[:, :-1] @ held[:-1]
-        hits = np.where(dense_no[slot] < 0, holders[slot], 0)
-        column = postings.take(np.arange(hits.sum()) + np.repeat(ends[slot] - hits.cumsum(), hits))
-        np.add.at(shared.ravel(), np.repeat(row * width, hits) + column, np.repeat(weight, hits))
-        yield slice(first, last), shared
-
-
-def _choose(measure, shared, size, candidates, k):
-    """Each query's best columns, compared exactly for counts and at nine digits for weights."""
-    other_size = candidates.sizes
-    # Two fractions of whole numbers stay apart in 32 bits while their cross products are small.
-    span = size.max() * (size.max() + other_size.max()) * (size.max() if measure == "Cosine" else 1)
-    if not candidates.weighted and span < 1 << 22:
-        size, other_size = size.astype(np.float32), other_size.astype(np.float32)
-    else:
-        shared = shared.astype(np.float64, copy=False)
-
-    # Cheaper values that rise with the score pick the columns; ``score`` turns them into it.
-    if measure == "Minimum":
-        values, score = shared / np.minimum(size, other_size), lambda value: value
-    elif measure == "Jaccard":
-        values, score = shared / (size + other_size), lambda value: value / (1 - value)
-    else:
-        values, score = shared * shared / other_size, lambda value: np.sqrt(value / size)
-    if candidates.weighted:
-        return largest(values, k, lambda value: nine_digits(score(value)))
-    return largest(values, k)
+    work = np.bincount(rows, index.holders[slots], len(queries.ids)) + len(index.smallest)
+    chunk_no = np.cumsum(np.maximum(work, _PAIRS_PER_CHUNK / _MAX_CHUNK_QUERIES)) // _PAIRS_PER_CHUNK
+    firsts = np.flatnonzero(np.diff(chunk_no, prepend=-1, append=-1))
+    shift = len(index.ids).bit_length()
+    for (first, last), ends in zip(pairwise(firsts.tolist()), pairwise(rows.searchsorted(firsts))):
+        row, slot, weight = rows[slice(*ends)] - first, slots[slice(*ends)], weights[slice(*ends)]
+        # The features outside the profile have bit -1: a spare column that the product leaves out.
+        wanted = np.zeros((last - first, len(index.profile_bits) + 1))
+        wanted[row, index.bit_of[slot]] = weight
+        on_profile = wanted[:, :-1] @ index.profile_bits
+
+        hits = index.holders[slot]
+        keys = np.repeat(row << shift, hits) | index.postings[_ranges(index.posting_ends[slot], hits)]
+        if queries.weighted:
+            keys, pair_no = np.unique(keys, return_inverse=True)
+            shared = np.bincount(pair_no, np.repeat(weight, hits))
+        else:
+            keys, shared = np.unique(keys, return_counts=True)
+        row, column = keys.astype(np.intp) >> shift, keys.astype(np.intp) & (1 << shift) - 1
+        shared = shared + on_profile.take(row * on_profile.shape[1] + index.profile[column])
+        yield slice(first, last), on_profile, row, column, shared
+
+
+def _choose(measure, sizes, on_profile, row, column, shared, index, k):
+    """Each query's best pairs, compared exactly for counts and at nine digits for weights."""
+    order_of = _ORDERS[measure]
+    values = order_of(shared, sizes[row], index.sizes[column])
+    heads = order_of(on_profile, sizes[:, None], index.smallest)
+    # The best of several disjoint groups of candidates set a bar that at least k of them reach.
+    groups = 4 << k.bit_length()
+    maxima = np.zeros(len(sizes) * groups)
+    np.maximum.at(maxima, row * groups + (column & groups - 1), values)
+    bar = np.maximum(_kth(maxima.reshape(-1, groups), k), _kth(heads, k)) * (1 - 1e-7)
+
+    asker, profile = np.nonzero(heads > bar[:, None])
+    counts = index.leader_counts[profile]
+    leader = index.leaders[_ranges(np.cumsum(index.leader_counts)[profile], counts)]
+    alone = np.repeat(asker, counts), leader, np.repeat(on_profile[asker, profile], counts)
+    clears = np.flatnonzero(values > bar[row])
+    paired = row[clears], column[clears], shared[clears]
+    row, column, shared = map(np.concatenate, zip(paired, alone))
+    values = order_of(shared, sizes[row], index.sizes[column])
+
+    # A leader that also shares other features is listed twice, and first with its full overlap.
+    kept = np.flatnonzero(values > bar[row])
+    kept = kept[np.unique(row[kept] * len(index.ids) + column[kept], return_index=True)[1]]
+    values = values[kept]
+    if index.weighted:
+        values = nine_digits(np.sqrt(values) if measure == "Cosine" else values)
+    kept = kept[np.lexsort((-values, row[kept]))]
+    kept = kept[np.arange(len(kept)) - np.searchsorted(row[kept], row[kept]) < k]
+    return row[kept], column[kept], shared[kept]
+
+
+def _kth(values, k):
+    """Each row's ``k``-th largest value, or 0 if rows are shorter."""
+    return np.partition(values, -k)[:, -k] if values.shape[1] >= k else np.zeros(len(values))
+
+
+def _ranges(ends, lengths):
+    """All places of the ranges with these ends and lengths, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)

@@ -1,24 +1,32 @@
-"""Products of a batch of 0/1 feature vectors with a matrix that has one row per feature."""
+"""Matrices with one row per table row: to and from Arrow, and weighted sums of their rows."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-
-def positions(sets, keys):
-    """For each entry of the sets that is among ``keys``: its set's number and its key's place."""
-    rows = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
-    places = pc.index_in(sets.flatten(), pa.array(keys)).fill_null(-1).to_numpy()
-    return rows[places >= 0], places[places >= 0]
-
-
-def gather_sums(targets, sources, matrix, height):
-    """Sum each row ``sources[n]`` of ``matrix`` into row ``targets[n]`` of a new matrix."""
-    columns = np.ascontiguousarray(matrix.T)
-    return np.stack([np.bincount(targets, column[sources], height) for column in columns], axis=1)
+_TERMS_AT_ONCE = 2048
 
 
 def as_lists(matrix):
     """The rows of a matrix as an Arrow array of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def as_matrix(lists, width):
+    return lists.flatten().to_numpy().reshape(-1, width)
+
+
+def weighted_sums(targets, sources, weights, matrix, height):
+    """Add ``weights[n]`` times row ``sources[n]`` of ``matrix`` to row ``targets[n]`` of a new one.
+
+    Targets with equally many terms are stacked, which makes their sums one batched product.
+    """
+    sums = np.zeros((height, matrix.shape[1]))
+    terms = np.bincount(targets, minlength=height)[targets]
+    order = np.argsort(terms * height + targets)
+    for count, first, total in zip(*np.unique(terms[order], True, return_counts=True)):
+        stack = order[first : first + total].reshape(-1, count)
+        for part in np.array_split(stack, min(total // _TERMS_AT_ONCE + 1, len(stack))):
+            product = weights[part][:, None] @ matrix.take(sources[part], axis=0)
+            sums[targets[part[:, 0]]] = product[:, 0]
+    return sums

@@ -1,0 +1,83 @@
+"""One step of one block of walks over one shard of the graph.
+
+A shard is adjacency lists ``(vertex, is_patient, is_candidate, walk_no, features, edges)``. Scores
+come and go as ``(feature, scores)``, with one packed double per walk of the block.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+from carekin.operators.kernels.products import weighted_sums
+from carekin.operators.kernels.selection import largest, nine_digits
+
+
+class Step:
+    def __init__(self, scores, shard, width, damping):
+        shard = shard.sort_by("vertex")
+        self.shard, self.block, self.damping = shard, shard["block"][0], damping
+        self.is_patient, vertex = shard["is_patient"].to_numpy(), shard["vertex"].to_numpy()
+        lists = shard["features"].combine_chunks()
+        self.owner = lists.value_parent_indices().to_numpy()
+        self.edges = shard["edges"].combine_chunks().flatten().to_numpy()
+        named = [lists.flatten(), *scores["feature"].chunks, pa.array(vertex[~self.is_patient])]
+        named = pa.concat_arrays(named).dictionary_encode()
+        cuts = np.cumsum([len(self.edges), scores.num_rows])
+        self.features = named.dictionary
+        self.far_end, scored, concepts = np.split(named.indices.to_numpy(), cuts)
+
+        # What every feature sends along each of its edges, and what every list then has for each.
+        sent = np.zeros((len(self.features), width))
+        sent[scored] = _unpacked(scores, width) * (damping / scores["degree"].to_numpy())[:, None]
+        self.received = self._along(self.is_patient, self.owner, self.far_end, sent, len(vertex))
+        self.received[~self.is_patient] = sent[concepts]
+        walk = shard["walk_no"].fill_null(-1).to_numpy() - self.block.as_py() * width
+        starters = np.flatnonzero((walk >= 0) & (walk < width))
+        self.starts = starters, walk[starters]
+
+    def to_features(self, restart):
+        """What arrives now, from concepts and starts, and ``late``, by way of the patients."""
+        share = self.damping / np.bincount(self.owner, self.edges)
+        passed_on = self.received * np.where(self.is_patient, share, 1)[:, None]
+        late = self._arrivals(self.is_patient, passed_on, late=True)
+        sends = ~self.is_patient
+        sends[self.starts[0]], passed_on[self.starts[0]] = True, 0
+        passed_on[self.starts] = restart * share[self.starts[0]]
+        return pa.concat_tables([self._arrivals(sends, passed_on, late=False), late])
+
+    def best_patients(self, k):
+        """For each walk, the ``k`` candidates besides its start that receive most."""
+        self.received[self.starts] = 0
+        scores = (self.received * self.shard["is_candidate"].to_numpy()[:, None]).T.copy()
+        walk, row = largest(scores, k, nine_digits)
+        walk_no, ids = walk + self.block.as_py() * len(scores), self.shard["vertex"].take(row)
+        return pa.table({"walk_no": walk_no, "neighbour_id": ids, "score": scores[walk, row]})
+
+    def _along(self, lists, targets, sources, matrix, height):
+        used = lists[self.owner]
+        return weighted_sums(targets[used], sources[used], self.edges[used], matrix, height)
+
+    def _arrivals(self, lists, amounts, late):
+        sums = self._along(lists, self.far_end, self.owner, amounts, len(self.features))
+        rows = _packed(self.block, self.features, sums)
+        return rows.append_column("late", pa.repeat(late, rows.num_rows))
+
+
+def add_up(parts):
+    """The total of one block's partial scores for each feature."""
+    features = parts["feature"].combine_chunks().dictionary_encode()
+    matrix, rows = _unpacked(parts, -1), np.arange(parts.num_rows)
+    targets, height = features.indices.to_numpy(), len(features.dictionary)
+    sums = weighted_sums(targets, rows, np.ones(len(rows)), matrix, height)
+    return _packed(parts["block"][0], features.dictionary, sums)
+
+
+def _unpacked(rows, width):
+    return np.frombuffer(b"".join(rows["scores"].to_numpy())).reshape(rows.num_rows, width)
+
+
+def _packed(block, features, matrix):
+    reached = np.flatnonzero(matrix.any(axis=1))
+    kind, data = pa.binary(8 * matrix.shape[1]), pa.py_buffer(matrix[reached].tobytes())
+    scores = pa.Array.from_buffers(kind, len(reached), [None, data]).cast(pa.binary())
+    block = pa.repeat(block, len(reached))
+    return pa.table({"block": block, "feature": features.take(reached), "scores": scores})

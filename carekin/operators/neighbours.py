@@ -6,56 +6,46 @@ other candidates with the highest positive score, ties going to the lower id.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.measures import JACCARD, set_order
-from carekin.operators import set_join
-from carekin.operators.features import (
-    SetTable,
-    collapse_copies,
-    feature_holders,
-    feature_rows,
-    first_copies,
-)
+from carekin.functions.measures import JACCARD, score_formula
+from carekin.operators.features import SetTable, set_size
 from carekin.operators.frames import parallelism, union_all
-from carekin.operators.hashing import orders_needed, search_windows
-from carekin.operators.joins import lookup_join, meet_copy
+from carekin.operators.hashing import search_windows
+from carekin.operators.joins import by_tile
 from carekin.operators.kernels import overlap
-from carekin.operators.matches import OVERLAP, Ranking
+from carekin.operators.matches import Ranking
+from carekin.operators.ranking import running_totals
 from carekin.sources.scratch import materialize
 
-LOG = logging.getLogger(__name__)
-
 NEIGHBOURS = 10
 # The most set entries that one task holds of either side: 32 MB of keys.
 BLOCK_ENTRIES = 4_000_000
-# About how many patients are searched exactly to measure an approximate search.
-AUDITED_SETS = 400
-_MAX_AUDITS = 4
+# The effort of an approximate search: in how many MinHash orders the sets are lined up.
+ORDERS = 32
 
 
 def nearest_to_one(
     query: DataFrame, candidates: DataFrame, measures: Sequence[str], k: int = NEIGHBOURS
 ) -> DataFrame:
-    """The neighbours of the one set in ``query``, in a single pass over ``candidates``."""
+    """The neighbours of the one set in ``query``, if any, in a single pass over ``candidates``."""
     ranking = Ranking(measures, k)
-    wanted = query.selectExpr("person_id", "features", "size(features) AS size")
-    offered = candidates.selectExpr(
-        "person_id AS neighbour_id", "features", "size(features) AS neighbour_size"
-    )
-    matches = (
-        lookup_join(feature_rows(offered), feature_rows(wanted), "feature")
-        .groupBy("neighbour_id", "neighbour_size", "person_id", "size")
-        .agg(F.expr("count(*) AS shared"))
-        .selectExpr("*", f"explode(sequence(0, {len(measures) - 1})) AS measure_no")
+    person_id, wanted = query.select("person_id", "features").first() or (0, [])
+    is_wanted = f"feature IN ({', '.join(f'{key}L' for key in wanted)})" if wanted else "false"
+    matches = candidates.selectExpr(
+        f"{person_id}L AS person_id",
+        "person_id AS neighbour_id",
+        f"size(filter(features, feature -> {is_wanted})) AS shared",
+        f"{len(wanted)} AS size",
+        "size(features) AS neighbour_size",
+        f"explode(sequence(0, {len(measures) - 1})) AS measure_no",
     )
-    return ranking.lists(matches)
+    return ranking.lists(matches.where("shared > 0"))
 
 
 def nearest(
@@ -63,15 +53,33 @@ def nearest(
 ) -> DataFrame:
     """The exact neighbours of every query, under each of ``measures``.
 
-    If either side is measured to fit one block, it is copied to the slices of the other, as in a
-    broadcast join. Otherwise a cheap approximate search sets a bar for each query, and a filtered
-    join finds all candidates that clear it.
+    Candidates are cut into blocks by size, and a task searches an inverted index of one block. Each
+    query first visits the block of its own size. It goes on only to the blocks whose sizes and ids
+    could beat what it found there. At worst that is all of them: the search has no cap.
     """
     ranking = Ranking(measures, k, queries.weighted)
-    if min(queries.entries, candidates.entries) <= BLOCK_ENTRIES:
-        matches = _search_with_small_side(queries, candidates, ranking.with_room_for_self())
-    else:
-        matches = _search_large_sides(queries, candidates, ranking.with_room_for_self())
+    roomy = ranking.with_room_for_self()
+    blocks = max(math.ceil(candidates.entries / BLOCK_ENTRIES), 1)
+    to_fill_cluster = min(parallelism(queries.frame.sparkSession) // blocks, queries.count)
+    parts = max(math.ceil(queries.entries / BLOCK_ENTRIES), to_fill_cluster, 1)
+
+    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        return overlap.best_matches(asked, block, measures, k + 1)
+
+    def visit(visitors: DataFrame, offered: DataFrame) -> DataFrame:
+        asked = by_tile(visitors, f"block * {parts} + pmod(hash(person_id), {parts})", blocks * parts)
+        all_parts = f"explode(sequence(block * {parts}, (block + 1) * {parts} - 1))"
+        tiles = asked.cogroup(by_tile(offered, all_parts, blocks * parts))
+        return tiles.applyInArrow(search, overlap.MATCH_SCHEMA)
+
+    offered, extents = _blocks_by_size(candidates, blocks)
+    asking = queries.frame.withColumn("size", F.expr(set_size(queries.frame)))
+    home = "get(filter(extents, e -> e.largest >= size).block, 0)"
+    asking = asking.withColumn("extents", extents).selectExpr("*", f"nvl({home}, 0) AS block")
+    matches = visit(asking.drop("extents"), offered)
+    if blocks > 1:
+        matches = materialize(roomy.best(matches))
+        matches = union_all([matches, visit(_further_visits(asking, matches, roomy), offered)])
     return ranking.lists(matches)
 
 
@@ -80,77 +88,42 @@ def nearest_within(sets: SetTable, measure: str, k: int = NEIGHBOURS) -> DataFra
     return nearest(sets, sets, [measure], k).drop("metric", "shared")
 
 
-def nearest_approximately(sets: SetTable, k: int = NEIGHBOURS, quality: float = 0.93) -> DataFrame:
+def nearest_approximately(sets: SetTable, k: int = NEIGHBOURS, orders: int = ORDERS) -> DataFrame:
     """Near-best Jaccard neighbours of every set among the others, with exact scores.
 
-    The work is linear in the sets for each MinHash order. The orders are doubled until the scores
-    found for an audited group add up to ``quality`` of what the exact search finds for it.
+    The work is linear in the sets and in ``orders``, and more orders never give a worse list.
     """
+    if orders < 1:
+        raise ValueError(f"an approximate search takes at least one order, not {orders}")
     ranking = Ranking([JACCARD], k)
-    audited = F.expr(f"pmod(xxhash64(person_id), {max(sets.count // AUDITED_SETS, 1)}) = 0")
-
-    def audited_score(lists: DataFrame) -> float:
-        return lists.where(audited).agg(F.sum("score")).first()[0] or 0.0
-
-    best = audited_score(nearest(SetTable.measure(sets.frame.where(audited)), sets, [JACCARD], k))
-    orders = range(orders_needed(sets.count))
-    found = []
-    for _ in range(_MAX_AUDITS):
-        matches = search_windows(sets.frame, sets.frame, ranking.with_room_for_self(), orders)
-        found.append(materialize(matches.drop("rank")))
-        lists = ranking.lists(union_all(found).distinct())
-        reached = audited_score(lists)
-        LOG.info("%d orders find scores of %.2f out of %.2f", orders.stop, reached, best)
-        if reached >= quality * best:
-            return lists
-        orders = range(orders.stop, 2 * orders.stop)
-    LOG.warning("hashing doesn't bring these sets' neighbours together; searching exactly")
-    return nearest(sets, sets, [JACCARD], k)
-
-
-def _search_with_small_side(queries: SetTable, candidates: SetTable, ranking: Ranking) -> DataFrame:
-    small, large = sorted((candidates, queries), key=lambda sets: sets.entries)
-    blocks = max(parallelism(large.frame.sparkSession), math.ceil(large.entries / BLOCK_ENTRIES))
-    queries_are_cut = large is queries
-    measures, k = ranking.measures, ranking.k
-
-    def search(block: pa.Table, copy: pa.Table) -> pa.Table:
-        sides = (block, copy) if queries_are_cut else (copy, block)
-        return overlap.best_matches(*sides, measures, k)
-
-    return meet_copy(large.frame, small.frame, blocks).applyInArrow(search, overlap.MATCH_SCHEMA)
-
-
-def _search_large_sides(queries: SetTable, candidates: SetTable, ranking: Ranking) -> DataFrame:
-    # Equal queries get equal answers, and of equal candidates only the k lowest ids can be chosen.
-    asked, copies = collapse_copies(queries.frame)
-    offered = materialize(first_copies(candidates.frame, ranking.k))
-
-    seeds = search_windows(asked, offered, ranking, range(orders_needed(candidates.count) // 2))
-    last_seeds = materialize(seeds.where(f"rank = {ranking.k}"))
-    answers = materialize(ranking.best(_matches_above(last_seeds, asked, offered, ranking)))
-
-    for_all_copies = lookup_join(copies, answers, "person_id")
-    return for_all_copies.selectExpr("measure_no", "copy_id AS person_id", "neighbour_id", *OVERLAP)
-
-
-def _matches_above(
-    last_seeds: DataFrame, queries: DataFrame, candidates: DataFrame, ranking: Ranking
-) -> DataFrame:
-    """All matches at least as good as a query's last seed; all there are if it has none."""
-    holders = materialize(feature_holders(candidates))
-    probes = set_join.postings(queries, holders)
-    index = set_join.postings(candidates, holders)
-    found = []
-    for number, measure in enumerate(ranking.measures):
-        bars = last_seeds.where(f"measure_no = {number}").select(
-            "person_id",
-            F.col("score").alias("bar"),
-            set_order(measure, *OVERLAP).alias("bar_order"),
-            F.col("neighbour_id").alias("bar_id"),
-        )
-        barred = probes.join(bars, "person_id", "left").fillna(0, ["bar", "bar_order", "bar_id"])
-        pairs = set_join.pairs_reaching_bar(barred, index, measure, ranking.weighted)
-        matches = set_join.count_overlap(pairs, queries, candidates)
-        found.append(matches.withColumn("measure_no", F.lit(number)))
-    return union_all(found)
+    return ranking.lists(materialize(search_windows(sets.frame, ranking.with_room_for_self(), orders)))
+
+
+def _blocks_by_size(sets: SetTable, blocks: int) -> tuple[DataFrame, Column]:
+    """The sets with their ``block``, and an array with the sizes and the lowest id of each block."""
+    if blocks == 1:
+        whole = F.expr("array(struct(0L AS block, double('inf') AS largest))")
+        return sets.frame.selectExpr("*", "0L AS block"), whole
+    sized = sets.frame.withColumn("size", F.expr(set_size(sets.frame)))
+    placed = running_totals(sized, [], ["size", "person_id"], {"entries": "size(features)"})
+    placed = materialize(placed.selectExpr(*sized.columns, f"(entries - 1) DIV {BLOCK_ENTRIES} block"))
+    extents = ["min(size) AS smallest", "max(size) AS largest", "min(person_id) AS lowest_id"]
+    extents = placed.groupBy("block").agg(*map(F.expr, extents))
+    return placed, materialize(extents.selectExpr("sort_array(collect_list(struct(*))) AS e")).scalar()
+
+
+def _further_visits(asking: DataFrame, found: DataFrame, ranking: Ranking) -> DataFrame:
+    """Each query once for every other block in which some set might enter one of its lists."""
+    lasts = (
+        F.expr(f"max(if(measure_no = {n}, struct(score, neighbour_id), NULL)) AS last_{n}")
+        for n in range(len(ranking.measures))
+    )
+    lasts = found.where(f"rank = {ranking.k}").groupBy("person_id").agg(*lasts)
+    closest, hopes = "least(greatest(size, e.smallest), e.largest)", []
+    for n, measure in enumerate(ranking.measures):
+        best = score_formula(measure, f"least(size, {closest})", "size", closest)
+        unbeatable = f"last_{n}.score >= 1 AND last_{n}.neighbour_id < e.lowest_id"
+        hopes.append(f"nvl({best} >= last_{n}.score * (1 - 1e-7) AND NOT ({unbeatable}), true)")
+    others = f"filter(extents, e -> e.block != block AND ({' OR '.join(hopes)})).block"
+    going = asking.join(lasts, "person_id", "left")
+    return going.selectExpr(*asking.drop("extents", "block").columns, f"explode({others}) AS block")

@@ -1,4 +1,4 @@
-"""Exact set-similarity joins that never form the pairs which cannot reach a required score.
+"""Exact Jaccard joins that never form the pairs which cannot reach the threshold.
 
 Features are put in one order, rarest first. Two sets meet at the first feature that they share, and
 can then share at most what is left of each from there on. That bounds their score before they meet
@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.measures import JACCARD, set_order, set_score
-from carekin.operators.features import feature_holders
-from carekin.operators.joins import lookup_join, tiled_join
+from carekin.functions.measures import JACCARD, set_score
+from carekin.operators.components import connected_components
+from carekin.operators.features import feature_holders, feature_rows
+from carekin.operators.joins import counted_join, lookup_join, tiled_join
 from carekin.operators.matches import OVERLAP
 from carekin.sources.scratch import materialize
 
@@ -22,141 +23,129 @@ BITMAP_WORDS = 8
 HOLDERS_PER_BAND = 1_000
 MAX_BANDS = 16
 # Bounds computed in floating point are loosened by this factor, so they never lose a pair.
-_SLACK = "0.9999999D"
+_SLACK = 0.9999999
 
 
-def postings(sets: DataFrame, holders: DataFrame) -> DataFrame:
-    """One stored row per set and feature of ``holders``, describing the set from there on.
-
-    ``rest`` is the weight of the feature and all more common ones, ``word_*`` their bitmap, and
-    ``hidden`` how many of them fell on a bit that was taken.
-    """
-    sized = sets.selectExpr("*", f"{_size(sets)} AS size")
-    if "weights" in sets.columns:
-        entries = ["inline(arrays_zip(features, weights)) AS (feature, weight)"]
-    else:
-        entries = ["explode(features) AS feature", "1D AS weight"]
-    rows = sized.selectExpr("person_id", "size", *entries)
-    rows = lookup_join(rows, holders, "feature").selectExpr(
-        "*", f"int(pmod(xxhash64(feature), {64 * BITMAP_WORDS})) AS bit"
-    )
-    onward = """OVER (PARTITION BY person_id ORDER BY weight, holders DESC, feature
-                      ROWS UNBOUNDED PRECEDING)"""
-    words = [f"word_{n}" for n in range(BITMAP_WORDS)]
-    described = rows.selectExpr(
-        "feature",
-        "person_id",
-        "size",
-        "weight",
-        f"int(least(ceil(holders / {HOLDERS_PER_BAND}), {MAX_BANDS})) AS bands",
-        f"sum(weight) {onward} AS rest",
-        f"count(*) {onward} AS hidden",
-        *(
-            f"bit_or(if(bit div 64 = {n}, shiftleft(1L, bit % 64), 0L)) {onward} AS {word}"
-            for n, word in enumerate(words)
-        ),
-    )
-    visible = " + ".join(f"bit_count({word})" for word in words)
-    return materialize(described.withColumn("hidden", F.expr(f"int(hidden - ({visible}))")))
+def pairs_at_least(sets: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of sets whose Jaccard score reaches ``threshold``, once, with its overlap."""
+    listed = _postings(sets, threshold).selectExpr("*", "person_id AS label", "false AS in_core")
+    return reaching(_meet(listed, threshold), sets, threshold)
 
 
-def pairs_reaching_bar(
-    probes: DataFrame, index: DataFrame, measure: str, weighted: bool
-) -> DataFrame:
-    """Ids of all pairs that may rank at or before a probing set's bar, and a few that don't.
+def connecting_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Enough ``(person_id, neighbour_id)`` of ``pairs_at_least`` to connect all that those connect.
 
-    Both sides are ``postings``. The probes also carry a match to beat: its score ``bar``, its
-    ``bar_order`` (see ``set_order``) and the ``bar_id`` that wins ties.
+    The holders of a feature are first compared with just one of them. Near copies mostly link up
+    that way, and in the full join the holders that make up a feature's largest component, its
+    core, no longer meet each other. A clique thus costs a few pairs per member.
     """
-    bound = _overlap_bound(weighted)
-    if weighted:
-        reaches = set_score(measure, bound, "size", "other_size") >= F.expr(f"bar * {_SLACK}")
-    else:
-        # Adding to the bar the least that changes it turns "at least" into "more than".
-        needed = "if(other_person_id <= bar_id, bar_order, bar_order * 1.0000000000000002D)"
-        reaches = set_order(measure, bound, "size", "other_size") >= F.expr(needed)
-    return _meet(probes, index, measure, reaches)
+    listed, ends = _postings(sets, threshold), ["person_id", "neighbour_id"]
+    links = materialize(reaching(_meet_leaders(listed, threshold), sets, threshold).select(*ends))
+    labels = connected_components(links).toDF("person_id", "label")
+    listed = listed.join(labels, "person_id", "left")
+    listed = materialize(listed.withColumn("label", F.coalesce("label", "person_id")))
 
-
-def pairs_at_least(sets: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of sets whose Jaccard score reaches ``threshold``, once, with its overlap."""
-    listed = postings(sets, materialize(feature_holders(sets).where("holders > 1")))
-    # The larger set probes. The smaller one must then lie mostly inside the overlap.
-    index = listed.where(f"rest >= size * {2 * threshold / (1 + threshold)}D * {_SLACK}")
-    probes = listed.withColumn("bar", F.lit(float(threshold)))
-    larger = F.expr("size > other_size OR size = other_size AND person_id > other_person_id")
-    reaches = set_score(JACCARD, _overlap_bound(False), "size", "other_size") >= threshold
-    return reaching(_meet(probes, index, JACCARD, larger & reaches), sets, threshold)
+    cores = listed.groupBy("feature", "label").count().groupBy("feature")
+    cores = cores.agg(F.expr("sum(count) AS count"), F.expr("max(struct(count, label)) AS core"))
+    mixed = counted_join(listed, materialize(cores.where("core.count < count")), "feature")
+    mixed = materialize(mixed.selectExpr(*listed.columns, "label = core.label AS in_core"))
+    return links.union(reaching(_meet(mixed, threshold), sets, threshold).select(*ends))
 
 
 def reaching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` whose Jaccard score reaches ``threshold``, with overlap and ``score``."""
-    scored = count_overlap(pairs, sets, sets).withColumn("score", set_score(JACCARD, *OVERLAP))
-    return scored.where(F.col("score") >= threshold)
+    """Those ``distinct_pairs`` whose score reaches ``threshold``, with overlap and ``score``.
+
+    A pair's smaller set travels to the larger, so a huge record isn't shuffled once per partner.
+    """
+    sides = {
+        "person_id": sets.select("person_id", "features"),
+        "neighbour_id": sets.selectExpr("person_id AS neighbour_id", "features AS others"),
+    }
+
+    def counted(part: DataFrame, smaller: str, larger: str) -> DataFrame:
+        with_smaller = lookup_join(part, sides[smaller], smaller)
+        return lookup_join(with_smaller, sides[larger], larger, costly=True).selectExpr(
+            *sides,
+            "size(array_intersect(features, others)) AS shared",
+            "size(features) AS size",
+            "size(others) AS neighbour_size",
+        )
+
+    pairs = materialize(pairs)
+    upward = counted(pairs.where("own_is_smaller"), "person_id", "neighbour_id")
+    both = upward.union(counted(pairs.where("NOT own_is_smaller"), "neighbour_id", "person_id"))
+    return both.withColumn("score", set_score(JACCARD, *OVERLAP)).where(F.col("score") >= threshold)
 
 
 def distinct_pairs(met: DataFrame) -> DataFrame:
-    """Each pair of sets that met in a join once, in the form that ``count_overlap`` takes."""
+    """Each pair of sets that met in a join once, in the form that ``reaching`` takes."""
     ends = "person_id", "other_person_id AS neighbour_id"
     return met.selectExpr(*ends, "size <= other_size AS own_is_smaller").distinct()
 
 
-def count_overlap(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Give each of the ``distinct_pairs`` its ``shared``, ``size`` and ``neighbour_size``.
+def _postings(sets: DataFrame, threshold: float) -> DataFrame:
+    """One stored row per set and feature at which it can first meet a partner.
 
-    A pair's smaller set travels to the larger, so a huge record isn't shuffled once per partner.
+    ``rest`` counts the feature and all more common ones, ``word_*`` is their bitmap, and ``hidden``
+    how many of them fell on a bit that was taken.
     """
-    sides = {
-        "person_id": queries.selectExpr("*", f"{_size(queries)} AS size"),
-        "neighbour_id": candidates.selectExpr(
-            "person_id AS neighbour_id",
-            "features AS others",
-            f"{_size(candidates)} AS neighbour_size",
+    holders = materialize(feature_holders(sets).toDF("feature", "count").where("count > 1"))
+    rows = feature_rows(sets.selectExpr("person_id", "features", "size(features) AS size"))
+    rows = counted_join(rows, holders, "feature").selectExpr(
+        "*", f"int(pmod(xxhash64(feature), {64 * BITMAP_WORDS})) AS bit"
+    )
+    onward = "OVER (PARTITION BY person_id ORDER BY count DESC, feature ROWS UNBOUNDED PRECEDING)"
+    words = [f"word_{n}" for n in range(BITMAP_WORDS)]
+    described = rows.selectExpr(
+        "feature",
+        f"int(least(ceil(count / {HOLDERS_PER_BAND}), {MAX_BANDS})) AS bands",
+        "person_id",
+        "size",
+        f"count(*) {onward} AS rest",
+        *(
+            f"bit_or(if(bit div 64 = {n}, shiftleft(1L, bit % 64), 0L)) {onward} AS {word}"
+            for n, word in enumerate(words)
         ),
-    }
-    shared = "double(size(array_intersect(features, others)))"
-    if "weights" in queries.columns:
-        shared = _sum("zip_with(features, weights, (f, w) -> if(array_contains(others, f), w, 0D))")
+    )
+    early = described.where(F.col("rest") >= F.col("size") * threshold * _SLACK)
+    visible = " + ".join(f"bit_count({word})" for word in words)
+    return materialize(early.withColumn("hidden", F.expr(f"int(rest - ({visible}))")))
 
-    def counted(part: DataFrame, smaller: str, larger: str) -> DataFrame:
-        with_smaller = lookup_join(part, sides[smaller], smaller)
-        with_both = lookup_join(with_smaller, sides[larger], larger, costly=True)
-        return with_both.withColumn("shared", F.expr(shared)).select(*sides, *OVERLAP)
 
-    pairs = materialize(pairs)
-    upward = counted(pairs.where("own_is_smaller"), "person_id", "neighbour_id")
-    return upward.union(counted(pairs.where("NOT own_is_smaller"), "neighbour_id", "person_id"))
+def _meet_leaders(listed: DataFrame, threshold: float) -> DataFrame:
+    """Pair each holder of a feature with the one that has the least that is rarer."""
+    carried = ", ".join(f"{name} AS other_{name}" for name in listed.columns[2:])
+    leader = F.expr(f"max(struct(rest / size AS share, {carried})) AS leader")
+    leaders = materialize(listed.groupBy("feature").agg(F.expr("count(*) AS count"), leader))
+    met = counted_join(listed, leaders, "feature").select("*", "leader.*")
+    return distinct_pairs(met.where(F.expr("person_id != other_person_id") & _may_reach(threshold)))
 
 
-def _meet(probes: DataFrame, index: DataFrame, measure: str, condition: Column) -> DataFrame:
-    """Join postings on their feature, skipping the parts of its list that cannot reach the bar.
+def _meet(listed: DataFrame, threshold: float) -> DataFrame:
+    """Join postings of different labels on their feature, unless both are in its core.
 
     A common feature's holders are banded by the share of their set that is left. With shares x and
     y left, the best score is that of sets of sizes y and x with x * y in common.
     """
     left, other_left = "rest / size", "band / bands"
-    best = set_score(measure, f"{left} * {other_left}", other_left, left)
-    probes = probes.withColumn("band", F.expr("explode(sequence(1, bands))"))
-    probes = probes.where(best >= F.expr(f"bar * {_SLACK}")).drop("bands")
-    carried = [c for c in index.columns if c not in ("feature", "weight", "bands")]
-    index = index.selectExpr(
+    best = set_score(JACCARD, f"{left} * {other_left}", other_left, left)
+    probes = listed.withColumn("band", F.expr("explode(sequence(1, bands))"))
+    probes = probes.where(best >= threshold * _SLACK).drop("bands")
+    probes = probes.withColumn("lane", F.expr("explode(sequence(0, int(NOT in_core)))"))
+    # The larger set probes. The smaller one must then lie mostly inside the overlap.
+    index = listed.where(F.expr(left) >= 2 * threshold / (1 + threshold) * _SLACK).selectExpr(
         "feature",
         "int(least(ceil(rest / size * bands), bands)) AS band",
-        *(f"{name} AS other_{name}" for name in carried),
+        "int(in_core) AS lane",
+        *(f"{name} AS other_{name}" for name in listed.drop("feature", "bands", "in_core").columns),
     )
-    return distinct_pairs(tiled_join(probes, index, ["feature", "band"], condition))
+    larger = F.expr("size > other_size OR size = other_size AND person_id > other_person_id")
+    wanted = larger & F.expr("label != other_label") & _may_reach(threshold)
+    return distinct_pairs(tiled_join(probes, index, ["feature", "band", "lane"], wanted))
 
 
-def _overlap_bound(weighted: bool) -> str:
-    """The most that two postings' sets can share from their feature on, where weights only fall."""
+def _may_reach(threshold: float) -> Column:
+    """By the most that two postings' sets can share from their feature on."""
     common = " + ".join(f"bit_count(word_{n} & other_word_{n})" for n in range(BITMAP_WORDS))
-    features = f"{common} + least(hidden, other_hidden)"
-    return f"least(rest, other_rest, weight * ({features}))" if weighted else features
-
-
-def _size(sets: DataFrame) -> str:
-    return _sum("weights") if "weights" in sets.columns else "double(size(features))"
-
-
-def _sum(array: str) -> str:
-    return f"aggregate({array}, 0D, (total, value) -> total + value)"
+    most = f"{common} + least(hidden, other_hidden)"
+    return set_score(JACCARD, most, "size", "other_size") >= threshold

@@ -1,26 +1,52 @@
-"""Nearest neighbours by random walk, for many starting patients at once.
+"""Nearest neighbours by random walk: for one patient, for many, and approximately.
 
-Both searches return a stored ``(person_id, rank, neighbour_id, score)``: the at most ``k`` other
+Every search returns a stored ``(person_id, rank, neighbour_id, score)``: the at most ``k`` other
 candidates with the highest positive score at nine significant digits, ties going to the lower id.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from operator import methodcaller
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.functions.measures import nine_digits
-from carekin.operators.frames import parallelism, union_all
-from carekin.operators.joins import lookup_join, meet_copy
-from carekin.operators.kernels import walk_batch
-from carekin.operators.ranking import row_numbers, top_per_group
+from carekin.operators.frames import parallelism, spread, union_all
+from carekin.operators.joins import by_tile, lookup_join
+from carekin.operators.kernels.walk_step import Step, add_up
+from carekin.operators.ranking import row_numbers, running_totals, top_per_group
 from carekin.operators.walks import RESTART, STEPS, WalkGraph, check_walk, walk
-from carekin.sources.scratch import materialize, scratch_path
+from carekin.sources.scratch import LoopTables, materialize
+
+# A task holds one shard's links, and for each of its features one number per walk of one block.
+WALKS_PER_BLOCK = 80
+LINKS_PER_SHARD = 400_000
+MIN_WALKS_PER_BLOCK = 16
+WALKERS = 4096
+_SLOTS_PER_ROW = 1 << 16
+_SCORES = "block BIGINT, feature BIGINT, scores BINARY"
 
-WALKS_PER_WAVE = 24
-# The largest graph that is copied to the tasks when there are too many walks for one wave.
-MAX_COPIED_LINKS = 8_000_000
+
+def nearest_to_one_by_walk(
+    graph: WalkGraph,
+    start: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    steps: int = STEPS,
+    restart: float = RESTART,
+) -> DataFrame:
+    """The neighbours of the one patient in ``start``, if there is any."""
+    check_walk(steps, restart)
+    if not (patient := start.first()):
+        return _closest(start.selectExpr("person_id", "person_id neighbour_id", "0D AS score"), k)
+    seed = start.sparkSession.sql(f"VALUES ({patient.person_id}L, 1D) AS seed(person_id, score)")
+    reached = walk(graph, seed, steps, restart).patients.join(candidates, "person_id", "left_semi")
+    ends = f"{patient.person_id}L AS person_id", "person_id AS neighbour_id"
+    return _closest(reached.selectExpr(*ends, "score"), k)
 
 
 def nearest_by_walk(
@@ -31,98 +57,135 @@ def nearest_by_walk(
     steps: int = STEPS,
     restart: float = RESTART,
 ) -> DataFrame:
-    """The neighbours from a separate, exact walk per start.
+    """The neighbours from a separate, exact walk per start, all of which advance together.
 
-    Each walk visits the whole graph, so the work is starts times edges however it is arranged.
-    Walks run in waves over the partitioned graph. Where one wave won't do and the graph is measured
-    to be small, the starts are partitioned instead, which needs no shuffle between steps.
+    The walks are cut into blocks and the graph into shards. In a step, each block meets each shard
+    in a task of its own, and the features' partial scores are added up by block. The work is starts
+    times edges, as it must be, but the number of Spark jobs depends on ``steps`` alone.
     """
     check_walk(steps, restart)
-    starts, candidates = starts.select("person_id"), candidates.select("person_id")
-    first = [row.person_id for row in starts.take(WALKS_PER_WAVE + 1)]
-    if len(first) <= WALKS_PER_WAVE:
-        scores = _wave(graph, first, candidates, steps, restart)
-    elif graph.link_count <= MAX_COPIED_LINKS:
-        scores = _walks_on_copies(graph, starts, candidates, k, steps, restart)
-    else:
-        scores = _waves(graph, starts, candidates, k, steps, restart)
-    return materialize(_closest(scores, k))
-
-
-def nearest_by_short_walk(
-    graph: WalkGraph, starts: DataFrame, candidates: DataFrame, k: int, restart: float = RESTART
+    spark = starts.sparkSession
+    starts = row_numbers(starts.select("person_id"), [], ["person_id"], "place")
+    starts = materialize(starts.selectExpr("person_id", "place - 1 AS walk_no"))
+    walks = max(starts.count(), 1)
+    width = min(max(math.ceil(walks / parallelism(spark)), MIN_WALKS_PER_BLOCK), WALKS_PER_BLOCK)
+    blocks, shards = math.ceil(walks / width), max(math.ceil(graph.link_count / LINKS_PER_SHARD), 1)
+
+    lists = materialize(_adjacency_lists(graph, starts, candidates, shards))
+    copies = lists.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
+    routes = lists.selectExpr("shard", "explode(if(is_patient, features, array(vertex))) AS feature")
+    routes = materialize(routes.distinct().join(graph.features, "feature"))
+
+    def tiled(rows: DataFrame, shard: str = "shard"):
+        return by_tile(rows, f"block * {shards} + {shard}", blocks * shards)
+
+    def advance(arrivals: DataFrame, finish: Callable[[Step], pa.Table], schema: str) -> DataFrame:
+        def run(scores: pa.Table, shard: pa.Table) -> pa.Table:
+            return finish(Step(scores, shard, width, 1 - restart))
+
+        scores = tiled(arrivals, f"pmod(hash(feature), {shards})").applyInArrow(add_up, _SCORES)
+        return tiled(scores.join(routes, "feature")).cogroup(tiled(copies)).applyInArrow(run, schema)
+
+    tables = LoopTables(spark, keep=2)
+    arrivals = delayed = spark.createDataFrame([], _SCORES).limit(0)
+    for step in range(1, steps):
+        to_features = methodcaller("to_features", 1.0 if step == 1 else restart)
+        sent = tables.store(advance(arrivals, to_features, f"{_SCORES}, late BOOLEAN"))
+        arrivals = delayed.union(sent.where("NOT late").drop("late"))
+        delayed = sent.where("late").drop("late")
+    schema = "walk_no BIGINT, neighbour_id BIGINT, score DOUBLE"
+    best = advance(arrivals, methodcaller("best_patients", k), schema)
+    return _closest(best.join(starts, "walk_no"), k)
+
+
+def nearest_by_sampled_walks(
+    graph: WalkGraph,
+    starts: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    walkers: int = WALKERS,
+    steps: int = STEPS,
+    restart: float = RESTART,
 ) -> DataFrame:
-    """Near-best neighbours, at a cost that is linear in the graph.
+    """Near-best neighbours by an unbiased estimate of the whole walk, over all kinds of edge.
 
-    What sets a start's closest patients apart is the score that reaches them in two steps, through
-    a shared feature, and a feature gives most to the holders with the most edges to it. Summing
-    those paths gives a lower bound of the true score, which serves as the estimate.
+    A start's score is split evenly over a vertex's edges for as long as no part falls below
+    ``1 / walkers``. Then it takes fewer edges, evenly spaced from one that a hash of its path picks.
+    So the work per start is ``walkers`` times ``steps`` however large the graph, the error falls with
+    the root of ``walkers``, and a rerun gives the same rows.
     """
-    holders = graph.links.join(candidates, "person_id", "left_semi")
-    order = [F.desc("edges"), F.desc("degree"), "person_id"]
-    exits = top_per_group(holders, ["feature"], order, 2 * k + 1).drop("degree")
-    exits = exits.join(graph.features, "feature").selectExpr(
-        "feature", "person_id AS neighbour_id", "edges / degree AS exit_share"
-    )
-    entries = graph.links.join(starts, "person_id", "left_semi")
-    paths = lookup_join(entries, materialize(exits), "feature")
+    check_walk(steps, restart)
+    spans, slots = _numbered_edges(graph)
+    paths = spans.where("is_patient").selectExpr("vertex AS person_id", "first", "degree")
+    paths = spread(paths.join(starts, "person_id", "left_semi"), "person_id")
+    paths = paths.selectExpr("*", "1D AS mass", "xxhash64(person_id) AS seed")
+    visits = []
+    for step in range(1, steps + 1):
+        ways = f"greatest(least(degree, floor(mass * {walkers:d})), 1) AS ways"
+        paths = paths.selectExpr("*", ways).selectExpr("*", "explode(sequence(0, ways - 1)) AS way")
+        # A path that has met a dead end asks for edges that don't exist, each for another.
+        slot = "if(degree > 0, first + (way * degree + pmod(seed, degree)) DIV ways, seed | 1L << 63)"
+        onward = "mass / ways AS mass", "xxhash64(seed, way) AS seed", f"{slot} AS slot"
+        paths = paths.selectExpr("person_id", *visits, *onward).join(slots, "slot", "left")
+        visits.append(f"visit_{step}")
+        paths = paths.withColumnRenamed("patient", visits[-1])
+
+    # The chance that the last restart was so many steps ago, or that there was none.
+    chances = [(1 - restart) ** n * (restart if n < steps else 1) for n in range(1, steps + 1)]
+    weighed = ", ".join(f"{visit}, {float(chance)}D" for visit, chance in zip(visits, chances))
+    seen = paths.selectExpr("person_id", "mass", f"stack({steps}, {weighed}) AS (neighbour_id, chance)")
     # Whole numbers add up the same in any order, which keeps ties and ranks the same on every run.
-    total = "sum(ceil(share * exit_share * 1e18)) / 1e18"
-    score = F.expr(f"{restart * (1 - restart) ** 2}D * {total} AS score")
-    found = _closest(paths.groupBy("person_id", "neighbour_id").agg(score), k)
-    return materialize(found.withColumn("score", nine_digits("score")))
+    total = F.expr("sum(ceil(mass * chance * 1e18)) / 1e18 AS score")
+    scores = seen.where("neighbour_id IS NOT NULL").groupBy("person_id", "neighbour_id").agg(total)
+    wanted = candidates.selectExpr("person_id AS neighbour_id")
+    scores = lookup_join(scores, wanted, "neighbour_id", "left_semi", costly=True)
+    return _closest(scores, k).withColumn("score", nine_digits("score"))
 
 
 def _closest(scores: DataFrame, k: int) -> DataFrame:
     reached = scores.where("score > 0 AND person_id != neighbour_id")
     ranked = top_per_group(reached, ["person_id"], [nine_digits("score").desc(), "neighbour_id"], k)
-    return ranked.select("person_id", "rank", "neighbour_id", "score")
+    return materialize(ranked.select("person_id", "rank", "neighbour_id", "score"))
 
 
-def _wave(
-    graph: WalkGraph, starts: list[int], candidates: DataFrame, steps: int, restart: float
-) -> DataFrame:
-    if not starts:
-        nobody = candidates.limit(0)
-        return nobody.selectExpr("person_id", "person_id AS neighbour_id", "0D AS score")
-    walks = {f"walk_{n}": f"{start}L" for n, start in enumerate(starts)}
-    seeds = candidates.sparkSession.sql(f"VALUES {', '.join(walks.values())} AS start(person_id)")
-    seeds = seeds.selectExpr("*", *(f"double(person_id = {id}) AS {w}" for w, id in walks.items()))
-    reached = walk(graph, seeds, steps, restart).patients.join(candidates, "person_id", "left_semi")
-    by_start = ", ".join(f"{start}, {column}" for column, start in walks.items())
-    return reached.selectExpr(
-        "person_id AS neighbour_id", f"stack({len(walks)}, {by_start}) AS (person_id, score)"
-    )
-
-
-def _waves(
-    graph: WalkGraph, starts: DataFrame, candidates: DataFrame, k: int, steps: int, restart: float
-) -> DataFrame:
-    numbered = materialize(row_numbers(starts, [], ["person_id"], "place"))
-    folder = scratch_path(starts.sparkSession)
-    for first in range(1, numbered.count() + 1, WALKS_PER_WAVE):
-        wave = numbered.where(f"place >= {first} AND place < {first + WALKS_PER_WAVE}")
-        ids = [row.person_id for row in wave.take(WALKS_PER_WAVE)]
-        best = _closest(_wave(graph, ids, candidates, steps, restart), k)
-        best.drop("rank").write.mode("append").parquet(folder)
-    return starts.sparkSession.read.parquet(folder)
-
-
-def _walks_on_copies(
-    graph: WalkGraph, starts: DataFrame, candidates: DataFrame, k: int, steps: int, restart: float
+def _adjacency_lists(
+    graph: WalkGraph, starts: DataFrame, candidates: DataFrame, shards: int
 ) -> DataFrame:
     def lists(links: DataFrame, owner: str, far_end: str) -> DataFrame:
         return links.groupBy(F.col(owner).alias("vertex")).agg(
             F.collect_list(far_end).alias("features"), F.collect_list("edges").alias("edges")
         )
 
-    marks = candidates.selectExpr("person_id AS vertex", "true AS is_candidate")
-    patients = lists(graph.links, "person_id", "feature").join(marks, "vertex", "left")
-    concepts = lists(graph.concept_links, "feature", "target")
-    adjacency = union_all([patients.selectExpr("*", "true AS is_patient"), concepts]).fillna(False)
+    patients = (
+        lists(graph.links, "person_id", "feature")
+        .join(candidates.selectExpr("person_id AS vertex", "true AS is_candidate"), "vertex", "left")
+        .join(starts.withColumnRenamed("person_id", "vertex"), "vertex", "left")
+        .withColumn("is_patient", F.lit(True))
+    )
+    everything = union_all([patients, lists(graph.concept_links, "feature", "target")])
+    return everything.fillna(False).withColumn("shard", F.expr(f"pmod(xxhash64(vertex), {shards})"))
+
 
-    def run(own_starts: pa.Table, copy: pa.Table) -> pa.Table:
-        return walk_batch.nearest_by_walk(own_starts, copy, steps, restart, k)
+def _numbered_edges(graph: WalkGraph) -> tuple[DataFrame, DataFrame]:
+    """Each vertex's ``first`` edge number and ``degree``, and for each edge those of its far end.
 
-    blocks = meet_copy(starts, adjacency, parallelism(starts.sparkSession))
-    return blocks.applyInArrow(run, walk_batch.WALK_SCHEMA)
+    Parallel edges have a ``slot`` each. Paths are joined to slots, so a hub is not a hot key.
+    """
+    near, far = ["is_patient", "vertex"], ["to_patient", "target"]
+    both_ways = "stack(2, true, person_id, false, feature, false, feature, true, person_id)"
+    between = graph.concept_links.selectExpr("false", "feature", "false", "target", "bigint(edges)")
+    arcs = graph.links.selectExpr(both_ways, "bigint(edges)").union(between)
+    arcs = running_totals(arcs.toDF(*near, *far, "edges"), [], near + far, {"last": "edges"})
+    arcs = materialize(arcs.select(*near, *far, "edges", "last"))
+    span = F.expr("min(last - edges) AS first"), F.expr("sum(edges) AS degree")
+    spans = materialize(arcs.groupBy(*near).agg(*span))
+
+    runs = lookup_join(arcs, spans.toDF(*far, "first", "degree"), far, "left")
+    runs = runs.selectExpr("*", f"explode(sequence(last - edges, last - 1, {_SLOTS_PER_ROW})) AS low")
+    slots = runs.selectExpr(
+        f"explode(sequence(low, least(low + {_SLOTS_PER_ROW}, last) - 1)) AS slot",
+        "if(to_patient, target, NULL) AS patient",
+        "first",
+        "coalesce(degree, 0) AS degree",
+    )
+    return spans, materialize(slots)

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.features import decoded
+from carekin.functions.features import decoded, feature_key
 from carekin.operators.features import keyed
 from carekin.operators.frames import estimated_bytes, parallelism, union_all
 from carekin.operators.joins import broadcast_limit, hot_keys, salted_join
@@ -67,7 +67,22 @@ class WalkGraph:
         """From ``features.patient_links`` and ``graph.concept_edges``."""
         between = concept_edges.selectExpr("src_id AS feature", "dst_id AS target")
         merged = union_all([keyed(links), between]).groupBy("person_id", "feature", "target")
-        merged = materialize(merged.agg(F.expr("double(count(*)) AS edges")))
+        return cls._of_merged(materialize(merged.agg(F.expr("double(count(*)) AS edges"))))
+
+    @classmethod
+    def from_transitions(cls, transitions: DataFrame) -> WalkGraph:
+        """From a stored table of ``graph.transitions``, whose parallel edges are merged already."""
+        outward = transitions.where("src_type = 'patient'").select(
+            F.col("src_id").alias("person_id"),
+            feature_key("dst_type", "dst_id").alias("feature"),
+            F.col("edges").cast("double"),
+        )
+        between = transitions.where("src_type = 'concept' AND dst_type = 'concept'")
+        between = between.selectExpr("src_id AS feature", "dst_id AS target", "double(edges) edges")
+        return cls._of_merged(union_all([outward, between]))
+
+    @classmethod
+    def _of_merged(cls, merged: DataFrame) -> WalkGraph:
         figures = F.expr("sum(edges) AS degree"), F.expr("count(*) AS links")
         features = materialize(merged.groupBy("feature").agg(*figures))
         counts = features.selectExpr("count(*)", "coalesce(sum(links), 0)").first()
@@ -76,7 +91,7 @@ class WalkGraph:
         by_patient = (
             merged.where("person_id IS NOT NULL")
             .drop("target")
-            .repartition(max(parallelism(links.sparkSession), needed), "person_id")
+            .repartition(max(parallelism(merged.sparkSession), needed), "person_id")
             .selectExpr("*", "sum(edges) OVER (PARTITION BY person_id) AS degree")
             .selectExpr("*", "edges / degree AS share")
         )

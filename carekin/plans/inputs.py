@@ -21,6 +21,7 @@ from carekin.operators.patients import (
     with_death_flag,
 )
 from carekin.operators.walks import WalkGraph
+from carekin.sources.schemas import MissingTable
 from carekin.sources.tables import Source, as_source
 from carekin.sources.text_files import read_study_list
 
@@ -29,14 +30,18 @@ AS_OF_YEAR = 2024
 
 FEATURE_TABLES = ("person", *(domain.table for domain in DOMAINS))
 PATIENT_TABLES = (*FEATURE_TABLES, "death")
-VOCABULARY_TABLES = ("concept", "concept_ancestor", "concept_relationship", "relationship_type")
+GRAPH_TABLES = ("vertices", "edges", "feature_sets", "transitions")
 
 # A table with person_id, the path of a text file with one id per line, or None for cohort_list.
 StudyList = DataFrame | str | None
 
 
 class Inputs:
-    """Lazy views of a source. Nothing is read until a job acts on one of them."""
+    """Lazy views of a source. Nothing is read until a job acts on one of them.
+
+    If the source holds a stored graph or its transition weights, edges, sets and walks come from
+    those, with the ages that they were built with, and the clinical tables aren't needed.
+    """
 
     def __init__(self, spark: SparkSession, source: Source, as_of_year: int = AS_OF_YEAR):
         self.spark = spark
@@ -52,7 +57,25 @@ class Inputs:
         """Open the tables now, so that a missing table or column stops a job before it starts."""
         for table in tables:
             if table not in self._tables:
-                self._tables[table] = self.source.read(self.spark, table)
+                try:
+                    self._tables[table] = self.source.read(self.spark, table)
+                except MissingTable:
+                    if table not in self._known_from_graph:
+                        raise
+                    self._tables[table] = self._known_from_graph[table]
+
+    @cached_property
+    def _graph(self) -> dict[str, DataFrame]:
+        return self.source.stored(self.spark, GRAPH_TABLES)
+
+    @cached_property
+    def _known_from_graph(self) -> dict[str, DataFrame]:
+        if "vertices" in self._graph:
+            return graph.tables_behind(self._graph["vertices"])
+        if "transitions" in self._graph:
+            with_age = self._graph["transitions"].where("src_type = 'patient' AND dst_type = 'age'")
+            return {"person": with_age.selectExpr("src_id AS person_id")}
+        return {}
 
     def signature(self, tables: Iterable[str]) -> tuple:
         """What a stage built from these tables depends on."""
@@ -60,7 +83,9 @@ class Inputs:
 
     @cached_property
     def patients(self) -> DataFrame:
-        return demographics(self["person"], self.as_of_year)
+        """Every patient with their demographics; just the ids if only a graph tells of them."""
+        person = self["person"]
+        return person if person.columns == ["person_id"] else demographics(person, self.as_of_year)
 
     def outcomes(self) -> DataFrame:
         """Every patient as ``(person_id, dead)``."""
@@ -91,6 +116,9 @@ class Inputs:
         columns: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """The feature sets of some or all patients, from all records or those ``before`` a date."""
+        if "feature_sets" in self._graph and before is None and columns is None:
+            sets = self._graph["feature_sets"]
+            return sets if patients is None else listed(sets, patients)
         records = self.records()
         if before is not None:
             records = records.where(F.col("start_date") < before)
@@ -108,17 +136,25 @@ class Inputs:
         return features.concept_sets(self["person"], self.records(domains), columns)
 
     def links(self) -> DataFrame:
+        if "edges" in self._graph:
+            return graph.split_edges(self._graph["edges"])[0]
         return features.patient_links(self.patients, self.records())
 
     def ancestors(self) -> DataFrame:
-        return vocabulary.ancestor_pairs(self["concept"], self["concept_ancestor"])
+        pairs = self._concept_links("concept_ancestor", vocabulary.KINDS_WITH_ANCESTORS)
+        return vocabulary.ancestor_pairs(self["concept"], pairs)
 
     def relations(self) -> DataFrame:
-        return vocabulary.named_relations(
-            self["concept"], self["concept_relationship"], self["relationship_type"]
-        )
+        links = self._concept_links("concept_relationship", vocabulary.KINDS_WITH_RELATIONS)
+        return vocabulary.named_relations(self["concept"], links, self["relationship_type"])
+
+    def _concept_links(self, table: str, kinds: Iterable[str]) -> DataFrame:
+        wanted = [vocabulary.VOCABULARY_IDS[kind] for kind in kinds]
+        return self.source.read(self.spark, table, vocabularies=wanted)
 
     def concept_edges(self) -> DataFrame:
+        if "edges" in self._graph:
+            return graph.split_edges(self._graph["edges"])[1]
         return graph.concept_edges(self.ancestors(), self.relations())
 
     def edges(self) -> DataFrame:
@@ -128,6 +164,8 @@ class Inputs:
         return graph.recorded_vertices(self.patients, self["concept"])
 
     def walk_graph(self) -> WalkGraph:
+        if "transitions" in self._graph:
+            return WalkGraph.from_transitions(self._graph["transitions"])
         return WalkGraph.build(self.links(), self.concept_edges())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carekin.models import clusters, logistic, medications, topics
 from carekin.models.directions import principal_directions
-from carekin.models.feature_space import FeatureSpace
+from carekin.models.feature_space import FeatureSpace, described, times
 from carekin.models.vertex_vectors import vertex_vectors
 from carekin.operators import roc
 from carekin.operators.features import MAPPED, SetTable
@@ -47,7 +47,7 @@ def mortality_logistic_model(
     training = SetTable.measure(labelled.where("fold != 0"))
     space = FeatureSpace.of(training.frame)
     with cached(space.vectors(training)) as vectors:
-        model = logistic.fit(vectors, len(space), penalty)
+        model = logistic.fit(vectors, space.size, penalty)
 
     with Output(spark, output).publish() as version:
         version.write("weights", space.table(weight=model.weights))
@@ -77,14 +77,15 @@ def mortality_cross_validated_risk(
     space = FeatureSpace.of(labelled.frame)
     with cached(space.vectors(labelled)) as vectors:
         others = [vectors.where(f"fold != {fold}") for fold in range(FOLDS)]
-        models = run_together(spark, lambda rows: logistic.fit(rows, len(space), penalty), others)
+        models = run_together(spark, lambda rows: logistic.fit(rows, space.size, penalty), others)
 
-    sums = space.times(np.column_stack([model.weights for model in models]))
+    weights = materialize(space.table(weights=np.column_stack([model.weights for model in models])))
+    summed = times(labelled.frame, weights, "weights", FOLDS)
     intercepts = F.lit([model.intercept for model in models])
-    risk = logistic.probability(F.get(sums, "fold") + F.get(intercepts, "fold"))
+    risk = logistic.probability(F.get("weights", "fold") + F.get(intercepts, "fold"))
     # Further digits would show the order in which tasks finished. Without training, odds are even.
     risk = F.coalesce(F.round(risk, 6), F.lit(0.5)).alias("probability")
-    risks = labelled.frame.select("person_id", "fold", "dead", risk)
+    risks = summed.select("person_id", "fold", "dead", risk)
     with Output(spark, output).publish() as version:
         risks = version.write("scores", risks)
         _report(version, "auc", _auc_by_fold(risks))
@@ -101,9 +102,8 @@ def patient_phenotype_clusters(
 ) -> DataFrame:
     """Cluster all patients by their features, and store the centres for assigning new patients."""
     sets = SetTable.store(Inputs(spark, source, as_of_year).feature_sets())
-    space = FeatureSpace.of(sets.frame)
-    placed, centres = clusters.cluster(sets, space, count, seed)
-    Output(spark, output).save("centres", space.table(centres=centres))
+    placed, centres = clusters.cluster(sets, count, seed)
+    Output(spark, output).save("centres", described(centres))
     return placed.selectExpr("person_id", _FEATURE_COUNT, "cluster_no", "distance")
 
 
@@ -111,8 +111,10 @@ def assign_phenotypes(
     spark: SparkSession, source: Source, model: str, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
     """Give a source's patients the nearest of the centres stored in the output folder ``model``."""
-    space, centres = FeatureSpace.load(Output(spark, model).current().read("centres"), "centres")
-    placed = clusters.assign(Inputs(spark, source, as_of_year).feature_sets(), space, centres)
+    centres = Output(spark, model).current().read("centres")
+    if centres.isEmpty():
+        raise ValueError("the stored model was learned from no patients")
+    placed = clusters.assign(materialize(Inputs(spark, source, as_of_year).feature_sets()), centres)
     return placed.selectExpr("person_id", "nearest AS cluster_no", "distances[nearest] AS distance")
 
 
@@ -125,12 +127,11 @@ def patient_embeddings(
 ) -> DataFrame:
     """Store a short vector per patient, such that dot products approximate their overlaps."""
     sets = materialize(Inputs(spark, source, as_of_year).feature_sets())
-    space = FeatureSpace.of(sets)
-    directions = principal_directions(sets, space, dimensions)
-    embedding = space.times(directions).alias("embedding")
-    embedded = sets.select("person_id", F.expr(_FEATURE_COUNT), embedding)
+    directions = principal_directions(sets, dimensions)
+    embedded = times(sets, directions, "directions", dimensions)
+    embedded = embedded.selectExpr("person_id", _FEATURE_COUNT, "directions AS embedding")
     with Output(spark, output).publish() as version:
-        version.write("directions", space.table(directions=directions))
+        version.write("directions", described(directions))
         return version.write("embeddings", embedded)
 
 

@@ -12,7 +12,7 @@ from carekin.operators.graph import DANGLING, VERTEX_KEY, named_features
 from carekin.operators.neighbours import NEIGHBOURS
 from carekin.operators.patients import with_death_flag
 from carekin.operators.ranking import top_per_group
-from carekin.operators.walk_neighbours import nearest_by_short_walk
+from carekin.operators.walk_neighbours import WALKERS, nearest_by_sampled_walks
 from carekin.operators.walks import RESTART, STEPS
 from carekin.plans.inputs import AS_OF_YEAR, Inputs, StudyList
 from carekin.sources.scratch import materialize
@@ -104,9 +104,14 @@ def cohort_walk_neighbours_approx(
     source: Source,
     study_list: StudyList = None,
     k: int = NEIGHBOURS,
+    walkers: int = WALKERS,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Near-best walk neighbours among all patients for every member, without a walk for each."""
+    """Near-best walk neighbours among all patients for every member, by sampled walks.
+
+    ``walkers`` is the effort per member: scores well above its inverse are told apart reliably.
+    """
     inputs = Inputs(spark, source, as_of_year)
+    members = inputs.members(study_list)
     with inputs.walk_graph() as graph:
-        return nearest_by_short_walk(graph, inputs.members(study_list), inputs.patients, k)
+        return nearest_by_sampled_walks(graph, members, inputs.patients, k, walkers)

@@ -44,6 +44,23 @@ class Database:
         query = f"(SELECT MIN({key}) AS least_key, MAX({key}) AS greatest_key FROM {table}) bounds"
         return tuple(spark.read.jdbc(self.url, query, properties=self.properties).first())
 
+    def key_quantiles(self, spark: SparkSession, table: str, key: str, ranges: int) -> list[int]:
+        """Rising keys that cut ``table`` into ``ranges`` of equal rows, found by the database."""
+        counted = f"(SELECT COUNT({key}) AS key_count FROM {table}) counted"
+        (rows,) = spark.read.jdbc(self.url, counted, properties=self.properties).first()
+        picks = [
+            f"""SELECT cut FROM (
+                    SELECT {key} AS cut FROM {table} WHERE {key} IS NOT NULL
+                    ORDER BY {key} OFFSET {rows * n // ranges} ROWS FETCH FIRST 1 ROW ONLY
+                ) pick_{n}"""
+            for n in range(1, ranges)
+        ]
+        if not picks:
+            return []
+        query = f"({' UNION '.join(picks)}) cuts"
+        found = spark.read.jdbc(self.url, query, properties=self.properties).collect()
+        return sorted(cut for (cut,) in found)
+
     def read(self, spark: SparkSession, table: str, key: str, cuts: Sequence[int]) -> DataFrame:
         """Read ``table`` with one task per key range. Each of the rising ``cuts`` starts a range.
 

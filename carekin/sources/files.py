@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -50,30 +49,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder inside ``parent`` for the length of a block."""
-    folder = _make_unique_folder(spark, parent)
-    try:
-        yield folder
-    finally:
-        system, location = _resolve(spark, folder)
-        system.delete(location, True)
+class OwnFolder:
+    """A new folder inside ``parent``. It is the only kind of path that this library removes."""
 
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
 
-def folder_until_exit(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent`` that lasts as long as the application."""
-    folder = _make_unique_folder(spark, parent)
-    system, location = _resolve(spark, folder)
-    system.deleteOnExit(location)
-    return folder
-
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
 
-def _make_unique_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    return folder
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
 
 
 def signature(spark: SparkSession, path: str) -> tuple[str, int, int, int]:

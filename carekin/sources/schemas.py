@@ -58,6 +58,7 @@ TABLES = {
     "prediction_line": """
         run_name STRING NOT NULL, line_no BIGINT NOT NULL, line_text STRING NOT NULL""",
 }
+VOCABULARY_TABLES = ("concept", "concept_ancestor", "concept_relationship", "relationship_type")
 
 # Stored types that a declared type can take over without losing anything.
 _LOSSLESS = {
@@ -71,6 +72,10 @@ class SourceError(ValueError):
     """A source table is missing or doesn't fit its declared schema."""
 
 
+class MissingTable(SourceError):
+    """A source has no table of the name asked for."""
+
+
 @cache
 def schema_of(table: str) -> StructType:
     if table not in TABLES:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,7 +17,6 @@ from carekin.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_application_folder = cache(files.folder_until_exit)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,12 +48,20 @@ def scratch_path(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a new scratch folder and remove it afterwards, as a stream's batches need."""
-    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
-        outer = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(outer)
+    folder = files.OwnFolder(spark, _scratch_folder(spark))
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
+@cache
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    folder = files.OwnFolder(spark, shared)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def _scratch_folder(spark: SparkSession) -> str:
@@ -71,6 +79,22 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class LoopTables:
+    """Stores the state of a loop, and frees all but the last ``keep`` states as it goes on."""
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self.spark, self.keep = spark, keep
+        self._parent, self._folders = _scratch_folder(spark), deque()
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        self._folders.append(files.OwnFolder(self.spark, self._parent))
+        path = f"{self._folders[-1].path}/state"
+        frame.write.parquet(path)
+        if len(self._folders) > self.keep:
+            self._folders.popleft().remove()
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage of a loop's state. Cheaper than a table when the state is small."""
     shared_folder(frame.sparkSession)

@@ -16,12 +16,26 @@ from carekin.sources import files
 from carekin.sources.csv_tables import read_csv
 from carekin.sources.database import DEFAULT_RANGES, Database, equal_width_ranges
 from carekin.sources.outputs import Output
-from carekin.sources.schemas import TABLES, SourceError, conform, key_of, schema_of
+from carekin.sources.schemas import (
+    TABLES,
+    VOCABULARY_TABLES,
+    MissingTable,
+    conform,
+    key_of,
+    schema_of,
+)
 
 
 class TableSource(Protocol):
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table, with its declared columns and types."""
+    def read(self, spark: SparkSession, table: str, vocabularies: Sequence[int] = ()) -> DataFrame:
+        """The table, with its declared columns and types.
+
+        Of a table that links concepts, the source may leave out the rows that don't lie inside one
+        of ``vocabularies``.
+        """
+
+    def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Those of the named results of earlier jobs that the source holds."""
 
     def signature(self, spark: SparkSession, table: str) -> object:
         """A value that changes with the table, so that stale results aren't reused."""
@@ -40,13 +54,21 @@ class FolderSource:
 
     folders: Sequence[str]
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, vocabularies: Sequence[int] = ()) -> DataFrame:
         path = self._locate(spark, table)
         if path.endswith(".csv"):
             return conform(read_csv(spark, path, schema_of(table)), table)
         stored = _parquet_schema(spark, path, files.modified_at(spark, path))
         return conform(spark.read.schema(stored).parquet(path), table)
 
+    def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
+        found = {}
+        for folder in self._places(spark):
+            for name in names:
+                if name not in found and files.exists(spark, f"{folder}/{name}"):
+                    found[name] = spark.read.parquet(f"{folder}/{name}")
+        return found
+
     def signature(self, spark: SparkSession, table: str) -> object:
         return files.signature(spark, self._locate(spark, table))
 
@@ -55,7 +77,7 @@ class FolderSource:
             for suffix in (".parquet", ".csv", ""):
                 if files.exists(spark, path := f"{folder}/{table}{suffix}"):
                     return path
-        raise SourceError(f"table {table} is missing from {', '.join(self.folders)}")
+        raise MissingTable(f"table {table} is missing from {', '.join(self.folders)}")
 
     def _places(self, spark: SparkSession) -> Iterator[str]:
         for folder in self.folders:
@@ -65,27 +87,52 @@ class FolderSource:
 
 @dataclass(frozen=True)
 class DatabaseSource:
-    """A SQL database. ``stored_names`` gives the tables that are called otherwise there."""
+    """A SQL database, or two if the vocabularies are kept in their own.
+
+    ``stored_names`` gives the tables that are called otherwise there. A table is read in ``ranges``
+    key ranges of about equal rows, so ids that bunch together don't leave one task with them all.
+    """
 
     database: Database
     ranges: int = DEFAULT_RANGES
     stored_names: Mapping[str, str] = field(default_factory=dict)
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return self.read_ranges(spark, table, self.key_ranges(spark, table))
-
-    def key_ranges(
-        self, spark: SparkSession, table: str, key: str | None = None
-    ) -> list[tuple[int, int]]:
-        _, greatest = self.database.key_bounds(spark, self._name(table), key or key_of(table))
-        return equal_width_ranges(greatest, self.ranges)
+    vocabulary_database: Database | None = None
+
+    @classmethod
+    def from_settings(cls, spark: SparkSession, ranges: int = DEFAULT_RANGES) -> DatabaseSource:
+        """From the settings ``spark.carekin.database.*``, ``.vocabularies.*`` and ``.table.*``."""
+        names = {table: spark.conf.get(f"spark.carekin.table.{table}", table) for table in TABLES}
+        prefix = "spark.carekin.vocabularies."
+        second = Database.from_settings(spark, prefix) if spark.conf.get(f"{prefix}url", "") else None
+        return cls(Database.from_settings(spark), ranges, names, second)
+
+    def read(self, spark: SparkSession, table: str, vocabularies: Sequence[int] = ()) -> DataFrame:
+        database, rows = self._locate(table)
+        cuts = database.key_quantiles(spark, rows, key_of(table), self.ranges)
+        if vocabularies:
+            (one, other), (_, concept) = schema_of(table).names[:2], self._locate("concept")
+            rows = f"""(
+                SELECT link.* FROM {rows} link
+                JOIN {concept} a ON a.concept_id = link.{one}
+                JOIN {concept} b ON b.concept_id = link.{other} AND b.vocabulary_id = a.vocabulary_id
+                WHERE a.vocabulary_id IN ({", ".join(map(str, vocabularies))})
+            ) inside"""
+        return conform(database.read(spark, rows, key_of(table), cuts), table)
+
+    def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
+        return {}
+
+    def key_ranges(self, spark: SparkSession, table: str, key: str) -> list[tuple[int, int]]:
+        """Ranges of equal width, which cost the database no more than its greatest key."""
+        database, name = self._locate(table)
+        return equal_width_ranges(database.key_bounds(spark, name, key)[1], self.ranges)
 
     def read_ranges(
-        self, spark: SparkSession, table: str, ranges: list[tuple[int, int]], key: str | None = None
+        self, spark: SparkSession, table: str, ranges: list[tuple[int, int]], key: str
     ) -> DataFrame:
         """A table without a declared schema keeps the types that the database gives it."""
-        cuts = [low for low, _ in ranges[1:]]
-        rows = self.database.read(spark, self._name(table), key or key_of(table), cuts)
+        database, name = self._locate(table)
+        rows = database.read(spark, name, key, [low for low, _ in ranges[1:]])
         return conform(rows, table) if table in TABLES else rows
 
     def signature(self, spark: SparkSession, table: str) -> object:
@@ -93,8 +140,9 @@ class DatabaseSource:
         rows = self.read(spark, table)
         return tuple(rows.selectExpr("count(*)", "sum(cast(xxhash64(*) AS DECIMAL(28)))").first())
 
-    def _name(self, table: str) -> str:
-        return self.stored_names.get(table, table)
+    def _locate(self, table: str) -> tuple[Database, str]:
+        database = self.vocabulary_database if table in VOCABULARY_TABLES else None
+        return database or self.database, self.stored_names.get(table, table)
 
 
 def as_source(source: Source) -> TableSource:

@@ -38,16 +38,22 @@ def spark(tmp_path_factory):
     return start_session("tests", "local[*]", settings)
 
 
+def sample_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The smallest set of sample tables: 100 patients."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
     """1,000 patients: enough for models and approximations to be measured."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -77,15 +83,16 @@ def as_if_huge(spark, monkeypatch):
         (joins, "ROWS_PER_SALT", 5),
         (joins, "TILE_ROWS", 8),
         (joins, "STREAM_SALTS", 3),
-        (joins, "COPIES_PER_TASK", 2),
-        (neighbours, "BLOCK_ENTRIES", 20),
+        (joins, "MAX_TILE_TASKS", 4),
+        (neighbours, "BLOCK_ENTRIES", 100),
         (hashing, "WINDOW_SETS", 16),
         (set_join, "HOLDERS_PER_BAND", 4),
         (set_join, "BITMAP_WORDS", 1),
         (components, "REMAINDER_EDGES", 3),
         (cooccurrence, "PAIRS_PER_ROW", 10),
         (summaries, "LONG_RECORD", 15),
-        (walk_neighbours, "MAX_COPIED_LINKS", 0),
+        (walk_neighbours, "WALKS_PER_BLOCK", 7),
+        (walk_neighbours, "LINKS_PER_SHARD", 300),
     ]
     for module, name, value in limits:
         monkeypatch.setattr(module, name, value)

@@ -18,6 +18,7 @@ from carekin.plans import (
     lookup,
     population,
     vocabulary,
+    walks,
 )
 from carekin.session import run_together
 from tests.comparison import assert_same, run_sql
@@ -63,6 +64,8 @@ def test_without_broadcasts_and_with_every_group_split(spark, odd, as_if_huge):
         population.similar_patient_groups,
         population.similar_patient_pairs,
         lookup.similar_random_walk,
+        walks.mortality_label_spreading,
+        walks.pagerank_top_vertices,
         lookup.neighbour_summary,
         cohort.cohort_neighbour_summaries,
         vocabulary.retired_concept_remap,

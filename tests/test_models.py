@@ -6,6 +6,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from carekin.models import medications
+from carekin.models import topics as topics_model
+from carekin.models.feature_space import times
+from carekin.operators.features import SetTable
 from carekin.plans import learning
 from carekin.session import run_together
 from carekin.sources.outputs import Output
@@ -89,7 +93,20 @@ def test_clusters_are_settled_and_distances_exact(spark, larger_population, tmp_
     assert np.allclose([centres for *_, centres in stored], means.T)
 
 
-def test_clusters_do_not_depend_on_row_order(spark, odd, tmp_path):
+def test_one_cluster_is_centred_on_everyones_mean(spark, odd_population):
+    found = learning.patient_phenotype_clusters(spark, odd_population.folder, count=1)
+    vectors = odd_population.matrix / np.sqrt(odd_population.matrix.sum(axis=1, keepdims=True))
+    distances = ((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1).tolist()
+    assert_rows(found.drop("features"), [(id, 0, d) for id, d in zip(odd_population.ids, distances)])
+
+
+def test_sets_are_scored_against_millions_of_features(spark):
+    matrix = spark.range(2_100_000).selectExpr("id AS feature", "array(id / 1024, 1D) AS sums")
+    sets = spark.sql("VALUES (1L, array(1024L, 2099200L, -1L)) AS sets(person_id, features)")
+    assert times(sets, matrix, "sums", 2).first().sums == [2051, 2]
+
+
+def test_clusters_do_not_depend_on_row_order(spark, odd, tmp_path, as_if_huge):
     reordered = odd_tables.write(tmp_path, odd_tables.shuffled(odd_tables.build()))
     first, second = run_together(
         spark, lambda s: learning.patient_phenotype_clusters(spark, s), [odd, reordered]
@@ -129,7 +146,7 @@ def test_embeddings_keep_nearly_all_that_can_be_kept(spark, larger_population, t
     assert np.allclose(matrix @ directions, embeddings)
 
 
-def test_embeddings_of_few_patients_are_padded_with_zeros(spark, tmp_path):
+def test_embeddings_of_few_patients_are_padded_with_zeros(spark, tmp_path, as_if_huge):
     tables = odd_tables.build() | {"person": [row("person", id) for id in (1000, 5000, 5001)]}
     found = sorted(rows_of(learning.patient_embeddings(spark, odd_tables.write(tmp_path, tables))))
     _, sizes, embeddings = map(np.array, zip(*found))
@@ -180,6 +197,22 @@ def test_topics_recover_planted_phenotypes(spark, tmp_path):
         assert {concept // 100 for (concept,) in topics[mix[-1][1]]} == {person_id % 3 + 1}
 
 
+def test_topics_train_on_everyone_however_many_there_are(spark, monkeypatch):
+    def stop(**settings):
+        raise InterruptedError(settings["subsamplingRate"])
+
+    monkeypatch.setattr(topics_model, "LDA", stop)
+    with pytest.raises(InterruptedError, match="^1.0$"):
+        topics_model.learn(SetTable(None, 10**9, 10**10, 10), None, count=20, seed=0)
+
+
+def test_a_drug_is_suggested_however_far_down_the_rules_it_comes(spark):
+    histories = [list(range(40))] * 5 + [[*range(40), 77]] * 2 + [[88]] * 9
+    past = spark.createDataFrame(enumerate(histories), "person_id BIGINT, concepts ARRAY<BIGINT>")
+    model = medications.learn_popularity(past), medications.learn_rules(past)
+    assert_rows(medications.suggest(past, *model, n=1).where("person_id = 0"), [(0, 1, 77)])
+
+
 def check_suggestions(population, found: list[tuple]) -> None:
     exposures = "SELECT person_id, drug_concept_id, drug_exposure_start_date FROM drug_exposure"
     taken = [

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from functools import partial
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,6 +15,7 @@ from carekin.operators.communities import communities
 from carekin.operators.duplicates import overlapping_pairs
 from carekin.operators.features import SetTable
 from carekin.operators.kernels import overlap
+from carekin.operators.set_join import connecting_pairs
 from carekin.plans import population
 from carekin.session import run_together
 from tests import brute_force
@@ -65,14 +69,45 @@ def check_searches(spark) -> None:
     run_together(spark, lambda sides: check_search(spark, *sides), cases)
 
 
-def test_search_with_a_small_side(spark):
+def test_search_in_one_block(spark):
     check_searches(spark)
 
 
-def test_search_with_two_large_sides(spark, as_if_huge):
+def test_search_in_many_blocks(spark, as_if_huge):
     check_searches(spark)
 
 
+@pytest.mark.parametrize("measure", ["Jaccard", "Minimum"])
+def test_queries_skip_the_blocks_that_cannot_help(spark, as_if_huge, monkeypatch, measure):
+    visits, plan_visits = [], neighbours._further_visits
+
+    def counted(*arguments):
+        visits.append((further := plan_visits(*arguments)).count())
+        return further
+
+    monkeypatch.setattr(neighbours, "_further_visits", counted)
+    sets = {id: set(range(1 + id // 20)) for id in range(200)}
+    stored = SetTable.store(spark.createDataFrame(as_arrow(sets)))
+    found = neighbours.nearest(stored, stored, [measure], k=2)
+    assert_rows(found.drop("shared"), brute_force.neighbours(sets, sets, measure, 2))
+    assert visits[0] < {"Jaccard": 2, "Minimum": 5}[measure] * len(sets)
+
+
+def test_thousands_of_near_copies_are_grouped_by_few_links(spark):
+    sets = {id: {*range(id % 2, 40, 2), 100 + id // 4} - {id % 37} for id in range(3000)}
+    links = rows_of(connecting_pairs(spark.createDataFrame(as_arrow(sets)), 0.5))
+    halves = {frozenset(range(first, 3000, 2)) for first in (0, 1)}
+    assert brute_force.components(sets, links) == halves and len(links) < 15 * len(sets)
+
+
+def test_few_links_connect_what_all_links_do(spark, as_if_huge):
+    draw = random.Random(2)
+    sets = {id: set(draw.sample(range(22), draw.randint(3, 8))) for id in range(150)}
+    links = rows_of(connecting_pairs(spark.createDataFrame(as_arrow(sets)), 0.5))
+    expected = brute_force.components(sets, brute_force.strong_pairs(sets, 0.5))
+    assert brute_force.components(sets, links) == expected and 10 < len(expected) < 100
+
+
 def test_pairs_at_low_middle_and_full_thresholds(spark, as_if_huge):
     sets = awkward_sets(90, seed=1)
     frame = spark.createDataFrame(as_arrow(sets))
@@ -83,15 +118,15 @@ def test_pairs_at_low_middle_and_full_thresholds(spark, as_if_huge):
     run_together(spark, check, [0.2, 0.6, 1.0])
 
 
-def test_hashing_finds_pairs_that_lie_exactly_on_the_threshold(spark):
+@pytest.mark.parametrize("depth", [None, 2, 6])
+def test_hashing_finds_pairs_that_lie_exactly_on_the_threshold(spark, depth):
     sets = {
         2 * n + side: set(range(20 * n + 4 * side, 20 * n + 4 * side + 12))
         for n in range(300)
         for side in (0, 1)
     }
-    found = set(
-        rows_of(overlapping_pairs(spark.createDataFrame(as_arrow(sets)), 0.5, hashing.hashed_pairs))
-    )
+    search = partial(hashing.hashed_pairs, depth=depth)
+    found = set(rows_of(overlapping_pairs(spark.createDataFrame(as_arrow(sets)), 0.5, search)))
     expected = {(2 * n, 2 * n + 1, 8, 0.5) for n in range(300)}
     assert found <= expected and len(found) >= 0.97 * len(expected)
 
@@ -105,6 +140,7 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, odd_population):
 
 def test_approximate_neighbours_are_near_best_and_repeatable(spark, larger_population, monkeypatch):
     monkeypatch.setattr(hashing, "WINDOW_SETS", 24)
+    monkeypatch.delattr(neighbours, "nearest")
     sets, job = larger_population.sets, population.all_patient_neighbours_approx
     found, again = run_together(
         spark, lambda _: rows_of(job(spark, larger_population.folder)), range(2)
@@ -142,9 +178,21 @@ def test_communities_recover_planted_groups(spark):
     ]
 
 
+def test_communities_grow_until_modularity_stops_rising(spark):
+    # The best split of a ring of 400 is into 20 arcs, with a modularity of 0.9.
+    ring = spark.range(400).selectExpr("id", "(id + 1) % 400", "1D")
+    label = dict(rows_of(communities(ring)))
+    inside = sum(label[v] == label[(v + 1) % 400] for v in label) / 400
+    assert inside - sum((size / 400) ** 2 for size in Counter(label.values()).values()) > 0.885
+
+
 def test_every_patient_gets_one_community_named_by_its_lowest_id(spark, odd_population):
     found = rows_of(population.patient_communities(spark, odd_population.folder))
     assert sorted(row[0] for row in found) == odd_population.ids
     groups = brute_force.grouped((community, id, size) for id, community, size in found)
     assert all(members[0] == (name, len(members)) for name, members in groups.items())
     assert 2 < len(groups) < len(found) / 3
+    label, sets = {id: community for id, community, _ in found}, odd_population.sets
+    links = brute_force.neighbours(sets, sets, "Jaccard", 10)
+    inside = sum(score for _, a, _, b, score in links if label[a] == label[b])
+    assert inside > 0.6 * sum(link[-1] for link in links)

@@ -1,17 +1,22 @@
 from __future__ import annotations
 
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from carekin.sources import keyed_table, scratch
+from carekin.sources import keyed_table, outputs, scratch
 from carekin.sources.keyed_table import KeyedTable
 from carekin.sources.outputs import Output
 from tests.comparison import assert_rows
 
 
+def folders_read(frame) -> set[str]:
+    return {Path(file).parent.name for file in frame.inputFiles()}
+
+
 def test_a_rerun_replaces_the_result_and_a_stopped_run_does_not(spark, tmp_path):
     output = Output(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -43,10 +48,40 @@ def test_keyed_table_applies_upserts_and_deletes_across_snapshots(spark, tmp_pat
         expected |= dict.fromkeys(range(2 * merge, 2 * merge + 4), merge)
         expected.pop(merge - 1, None)
         assert_rows(table.read(), list(expected.items()))
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot", "changes"}
+        assert ("changes" in folders_read(table.read())) == (merge in (1, 2))
     assert_rows(table.read(only=spark.range(2, 5)), [(3, 1), (4, 2)])
 
 
+def test_one_key_costs_one_bucket_to_read_and_to_compact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 1)
+    table = KeyedTable(Output(spark, tmp_path), "id BIGINT, merge INT", ["id"])
+    for merge, ids in enumerate([spark.range(100), spark.range(7, 8), spark.range(7, 8)]):
+        table.merge(ids.selectExpr("id", f"{merge} AS merge"))
+    assert len(list(tmp_path.glob("v00000003/snapshot/bucket=*"))) == 1
+    assert len(folders_read(table.read(only=spark.range(7, 8)))) == 1
+    assert table.versions_in_use() == {"v00000001", "v00000003"}
+    assert_rows(table.read(), [(id, 2 * (id == 7)) for id in range(100)])
+
+
+def test_appended_parts_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "FAN_IN", 2)
+    output = Output(spark, tmp_path)
+    for number in range(1, 12):
+        with suppress(InterruptedError), output.publish() as version:
+            output.append(version, "ids", spark.range(number, number + 1, 1, 1))
+            if number == 4:
+                raise InterruptedError
+    found = output.read_appended("ids", "id BIGINT")
+    assert_rows(found, [(id,) for id in range(1, 12) if id != 4])
+    assert len({Path(file).parent for file in found.inputFiles()}) == 3
+
+
+def test_a_loop_frees_its_old_states(spark):
+    tables = scratch.LoopTables(spark, keep=2)
+    files = [tables.store(spark.range(3)).inputFiles()[0] for _ in range(3)]
+    assert [Path(urlparse(file).path).exists() for file in files] == [False, True, True]
+
+
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     def file_of(frame) -> Path:
         return Path(urlparse(frame.inputFiles()[0]).path)

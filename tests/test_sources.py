@@ -5,13 +5,14 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from carekin.plans import ingest, lookup
-from carekin.plans.inputs import FEATURE_TABLES, Inputs
+from carekin.plans import graph, ingest, lookup
+from carekin.plans.inputs import PATIENT_TABLES, Inputs
 from carekin.sources.csv_tables import read_csv, register_csv, table_name_from_path, write_csv
 from carekin.sources.database import Database, equal_width_ranges
 from carekin.sources.outputs import Output
-from carekin.sources.schemas import SourceError, schema_of
+from carekin.sources.schemas import VOCABULARY_TABLES, SourceError, schema_of
 from carekin.sources.tables import DatabaseSource
 from carekin.sources.text_files import read_study_list
 from tests import odd_tables
@@ -19,16 +20,20 @@ from tests.comparison import assert_rows, assert_same, rows_of
 from tests.odd_tables import GREATEST, LEAST, LONER, STRANGER, row
 
 
-@pytest.fixture(scope="module")
-def database(spark, odd) -> Database:
-    """The odd tables in an embedded, in-memory database that opens no port."""
+def new_database(spark, folder: str, names: dict[str, str]) -> Database:
+    """Tables of a folder under the given names, in an embedded database that opens no port."""
     url = f"jdbc:derby:memory:clinic{uuid.uuid4().hex};create=true"
-    for table in FEATURE_TABLES:
-        rows = Inputs(spark, odd)[table]
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, table)
+    for table, name in names.items():
+        rows = Inputs(spark, folder)[table]
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
     return Database(url)
 
 
+@pytest.fixture(scope="module")
+def database(spark, odd) -> Database:
+    return new_database(spark, odd, {table: table for table in PATIENT_TABLES})
+
+
 @pytest.mark.parametrize(
     "path, name",
     [
@@ -99,6 +104,28 @@ def test_a_job_can_read_straight_from_the_database(spark, odd, database):
     )
 
 
+def test_bunched_ids_are_read_in_even_ranges(spark, database):
+    for table in ("person", "observation"):
+        rows = Inputs(spark, DatabaseSource(database))[table]
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) <= sum(sizes) / 5
+
+
+def test_the_graph_is_built_from_two_databases(spark, odd, database):
+    names = {table: table.removesuffix("_type") for table in VOCABULARY_TABLES}
+    session = spark.newSession()
+    session.conf.set("spark.carekin.database.url", database.url)
+    session.conf.set("spark.carekin.vocabularies.url", new_database(spark, odd, names).url)
+    session.conf.set("spark.carekin.table.relationship_type", "relationship")
+    source = DatabaseSource.from_settings(session, ranges=2)
+    assert_same(graph.graph_build(spark, source), graph.graph_build(spark, odd))
+
+    sent = source.read(spark, "concept_ancestor", vocabularies=[8])
+    drugs = {id for id, *_ in rows_of(Inputs(spark, odd)["concept"].where("vocabulary_id = 8"))}
+    stored = rows_of(Inputs(spark, odd)["concept_ancestor"])
+    assert_rows(sent, [pair for pair in stored if {*pair[:2]} <= drugs])
+
+
 def test_credentials_come_from_settings_and_stay_out_of_text(spark, database, capsys):
     # A made-up password, which the test database ignores.
     for name, value in {"url": database.url, "user": "app", "password": "open-sesame"}.items():

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from carekin.operators.patients import DOMAINS
 from carekin.sources.outputs import Output
@@ -78,6 +79,7 @@ def test_watched_neighbours(spark, odd, interrupted):
 
 def test_a_newcomer_enters_lists_without_a_search_of_everyone(spark, tmp_path, monkeypatch):
     tables = {"person": [row("person", id, 1, 1950) for id in (1, 2)] + [row("person", 3, 9, 1950)]}
+    tables["person"] += [row("person", id, 8, 1990) for id in range(100, 200)]
     source, watched = odd_tables.write(tmp_path / "in", tables), spark.range(1, 2).toDF("person_id")
 
     def deliver(name: str, person_id: int, concepts: list[int]):
@@ -89,8 +91,20 @@ def test_a_newcomer_enters_lists_without_a_search_of_everyone(spark, tmp_path, m
         return neighbours.watch_neighbours(spark, source, arrivals, tmp_path / "out", watched, k=1)
 
     assert_rows(deliver("first.parquet", 1, [5, 6, 7]), [(1, 1, 2, 3 / 6)])
-    monkeypatch.delattr(neighbours, "_search_everyone")
-    assert_rows(deliver("second.parquet", 3, [5, 6]), [(1, 1, 3, 4 / 7)])
+    with monkeypatch.context() as patch:
+        patch.delattr(neighbours, "_search_everyone")
+        assert_rows(deliver("second.parquet", 3, [5, 6]), [(1, 1, 3, 4 / 7)])
+
+    # A neighbour who sinks makes way for the runner-up, and still no table of everyone is written.
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path, *options):
+        write(writer, path, *options)
+        written.append(pq.read_table(path).num_rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    assert_rows(deliver("third.parquet", 3, [20, 21, 22]), [(1, 1, 2, 3 / 6)])
+    assert 0 < max(written) < 20
 
 
 def test_requests_are_answered_once(spark, odd, interrupted):

@@ -8,6 +8,7 @@ from carekin.plans.inputs import Inputs
 from carekin.plans.mortality import cohort_mortality_auc
 from carekin.plans.walks import cohort_walk_neighbours_approx, walk_scores_converged
 from carekin.session import run_together
+from carekin.sources.scratch import materialize
 from tests import odd_tables
 from tests.brute_force import Population, auc, grouped
 from tests.comparison import assert_rows, rows_of
@@ -26,16 +27,28 @@ def check_separate_walks(spark, population: Population, steps: int) -> None:
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("wave", [8, 64], ids=["on copies of the graph", "in one wave"])
-def test_separate_walks_of_few_steps(spark, odd_population, monkeypatch, wave):
-    monkeypatch.setattr(walk_neighbours, "WALKS_PER_WAVE", wave)
+def test_separate_walks_of_few_steps(spark, odd_population):
     run_together(
         spark, lambda steps: check_separate_walks(spark, odd_population, steps), [1, 2, 3, 4]
     )
 
 
-def test_separate_walks_in_waves_over_a_large_graph(spark, odd_population, as_if_huge):
-    check_separate_walks(spark, odd_population, 4)
+def test_separate_walks_in_many_blocks_over_many_shards(spark, odd_population, as_if_huge):
+    check_separate_walks(spark, odd_population, 5)
+
+
+def test_more_starts_take_no_more_spark_jobs(spark, odd, monkeypatch):
+    monkeypatch.setattr(walk_neighbours, "WALKS_PER_BLOCK", 8)
+    inputs, context, jobs = Inputs(spark, odd), spark.sparkContext, []
+    with inputs.walk_graph() as graph:
+        graph.links.count()
+        for count in (10, 70):
+            starts = materialize(inputs.patients.limit(count))
+            context.setLocalProperty("spark.jobGroup.id", f"{count} walks")
+            walk_neighbours.nearest_by_walk(graph, starts, inputs.patients, 3, steps=2)
+            jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{count} walks")))
+            context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 2
 
 
 def test_whole_evaluation_with_the_walk_as_its_measure(spark, odd_population):
@@ -56,7 +69,7 @@ def check_converged(spark, population: Population, person_id: int) -> dict:
     return found
 
 
-def test_converged_walk(spark, odd_population):
+def test_converged_walk(spark, odd_population, as_if_huge):
     assert check_converged(spark, odd_population, 10)[LONER] == 0
 
 
@@ -77,18 +90,45 @@ def test_converged_walk_from_an_unknown_person_gives_no_rows(spark, odd):
     assert walk_scores_converged(spark, odd, odd_tables.STRANGER).isEmpty()
 
 
-@pytest.mark.parametrize("tables", ["odd_population", "larger_population"])
+@pytest.fixture
+def cousins(tmp_path) -> Population:
+    """Members whose true neighbours share only an ancestor concept with them, in a like crowd."""
+    members = range(1, 11)
+    held = [(m, 1000 + m) for m in members] * 10
+    held += [(100 * m + n, 2000 + m) for m in members for n in range(10)] * 2
+    ids = {id for id, _ in held} | set(range(5000, 7000))
+    tables = dict.fromkeys(odd_tables.build(), []) | {
+        "person": [row("person", id, 1, 1950) for id in ids],
+        "condition_occurrence": [row("condition_occurrence", n, *p) for n, p in enumerate(held)],
+        "concept": [row("concept", id, vocabulary_id=1) for id in {id for _, id in held}],
+        "concept_ancestor": [row("concept_ancestor", 2000 + m, 1000 + m) for m in members],
+        "cohort_list": [row("cohort_list", m) for m in members],
+    }
+    return Population(odd_tables.write(tmp_path, tables))
+
+
+@pytest.mark.parametrize("tables", ["odd_population", "larger_population", "cousins"])
 def test_approximate_walk_neighbours_are_reachable_and_near_best(spark, tables, request):
     population = request.getfixturevalue(tables)
-    lists, qualities = grouped(rows_of(cohort_walk_neighbours_approx(spark, population.folder))), []
+    lists = grouped(rows_of(cohort_walk_neighbours_approx(spark, population.folder)))
     assert set(lists) == set(population.members) - {LONER}
+    qualities, ratios = [], []
     for member, entries in lists.items():
         true = population.walk(member) | {member: 0}
         assert [rank for rank, *_ in entries] == list(range(1, 11))
         assert entries == sorted(entries, key=lambda entry: (-entry[2], entry[1]))
-        assert all(0 < score <= true[id] for _, id, score in entries)
+        assert all(score > 0 and true[id] > 0 for _, id, score in entries)
         qualities.append(sum(true[id] for _, id, _ in entries) / sum(sorted(true.values())[-10:]))
-    assert np.mean(qualities) >= 0.9
+        ratios += [score / true[id] for _, id, score in entries]
+    assert np.mean(qualities) >= 0.9 and 0.95 < np.median(ratios) < 1.15
+
+
+def test_sampled_walks_do_not_depend_on_row_order(spark, odd, tmp_path, as_if_huge):
+    sources = [odd, odd_tables.write(tmp_path, odd_tables.shuffled(odd_tables.build()))]
+    first, second = run_together(
+        spark, lambda s: rows_of(cohort_walk_neighbours_approx(spark, s, walkers=50)), sources
+    )
+    assert sorted(first) == sorted(second)
 
 
 def test_walk_settings_are_checked(spark):
