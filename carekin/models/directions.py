@@ -31,7 +31,8 @@ def principal_directions(sets: DataFrame, count: int, seed: int = 0) -> DataFram
     """
     width, tables = 2 * count, LoopTables(sets.sparkSession, keep=2)
     # Common features carry most of the length, so a start that leans toward them saves passes.
-    drawn = f"transform(sequence(1, {width}), n -> holders * (xxhash64(feature, {seed:d}, n) / 1e19))"
+    noise = f"xxhash64(feature, {seed:d}, n) / 1e19"
+    drawn = f"transform(sequence(1, {width}), n -> {noise} * holders)"
     basis = tables.store(feature_holders(sets).selectExpr("feature", f"{drawn} AS directions"))
     kept = 0.0
     for _ in range(MAX_PASSES):

@@ -27,7 +27,7 @@ _EXACT_SCALE = f"{2**40}D"
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """A stored table ``(feature, holders, position)`` that numbers the features for MLlib."""
+    """A stored table ``(feature, holders, position)`` that numbers the features for training."""
 
     features: DataFrame
     size: int
@@ -39,34 +39,37 @@ class FeatureSpace:
         return cls(numbered, numbered.count())
 
     def table(self, **columns: np.ndarray) -> DataFrame:
-        """What MLlib has learned by position, as a row per feature; a matrix gives arrays."""
+        """What was learned by position, as a row per feature; a matrix gives arrays."""
         arrays = {n: products.as_lists(v) if v.ndim > 1 else v for n, v in columns.items()}
         learned = pa.table({"position": np.arange(self.size, dtype=np.int32), **arrays})
         learned = self.features.sparkSession.createDataFrame(learned)
         return described(self.features.join(learned, "position").drop("position"))
 
-    def vectors(self, sets: SetTable, unit_length: bool = False) -> DataFrame:
-        """The sets with a sparse MLlib ``vector`` of ones, or of equal values if ``unit_length``.
+    def indexed(self, sets: SetTable) -> DataFrame:
+        """The sets with the ``indices`` of their features, which are their positions in order.
 
-        Partitions and their order follow from the data alone, so that seeded training gives the
-        same model however the source's rows lie and however large the cluster is.
+        Partitions and their order follow from the data alone, so that training gives the same
+        model however the source's rows lie and however large the cluster is.
         """
         others = [name for name in sets.frame.columns if name != "features"]
         partitions = max(math.ceil(sets.entries / _ENTRIES_PER_PARTITION), _MIN_PARTITIONS)
-        indexed = (
+        return (
             lookup_join(feature_rows(sets.frame), self.features.drop("holders"), "feature", "left")
             .repartition(partitions, "person_id")
             .groupBy(*others)
             .agg(F.expr("sort_array(collect_list(position)) AS indices"))
             .sortWithinPartitions("person_id")
         )
+
+    def vectors(self, sets: SetTable, unit_length: bool = False) -> DataFrame:
+        """``indexed`` as a sparse MLlib ``vector`` of ones, scaled down if ``unit_length``."""
         value = "1 / sqrt(greatest(size(indices), 1))" if unit_length else "1D"
         # SQL has no constructor for sparse vectors, but it reads one from JSON inside the JVM.
         parts = f"""named_struct('type', 0, 'size', {self.size}, 'indices', indices,
                                  'values', array_repeat({value}, size(indices)))"""
         text = F.expr(f"to_json(struct({parts} AS vector))")
         vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
-        return indexed.select(*others, vector.alias("vector"))
+        return self.indexed(sets).withColumn("vector", vector).drop("indices")
 
 
 def described(matrix: DataFrame) -> DataFrame:
@@ -79,7 +82,8 @@ def times(sets: DataFrame, matrix: DataFrame, column: str, width: int) -> DataFr
     held = feature_rows(sets.select("person_id", "features"))
     terms = lookup_join(held, matrix.select("feature", column), "feature", "left")
     rounded = f"rint({column}[{{}}] * {_EXACT_SCALE}) / {_EXACT_SCALE}"
-    return sets.join(terms.groupBy("person_id").agg(_sums(rounded, width).alias(column)), "person_id")
+    sums = terms.groupBy("person_id").agg(_sums(rounded, width).alias(column))
+    return sets.join(sums, "person_id")
 
 
 def totals(sets: DataFrame, column: str, width: int) -> DataFrame:

@@ -1,20 +1,30 @@
-"""Logistic regression of death on 0/1 features, with a ridge penalty on all but the intercept."""
+"""Logistic regression of death on 0/1 features, with a ridge penalty on all but the intercept.
+
+MLlib's solver divides features by their standard deviation, which blows up the penalty on rare
+ones: it needs hundreds of passes here, and more the more patients there are. Scaled by their true
+curvature instead, the same search takes a few dozen at any size.
+"""
 
 from __future__ import annotations
 
 import math
+from collections import deque
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carekin.operators.features import feature_rows
 from carekin.operators.joins import lookup_join
 
-MAX_PASSES = 10_000
-_TOLERANCE = 1e-12
+MAX_PASSES = 500
+# The search ends when the gradient proves the weights to be about this close to the best ones.
+_ACCURACY = 1e-3
+_REMEMBERED_STEPS = 8
 
 
 class Model(NamedTuple):
@@ -22,32 +32,29 @@ class Model(NamedTuple):
     intercept: float
 
 
-def fit(vectors: DataFrame, features: int, penalty: float) -> Model:
+def fit(rows: DataFrame, features: int, penalty: float) -> Model:
     """Weights and intercept that minimize mean log loss plus ``penalty`` times the squared weights.
 
-    ``vectors`` has ``vector`` and ``dead``. With one class only the intercept is infinite, so that
-    class is certain; with no rows it is NaN, and there is no prediction.
+    ``rows`` has the ``indices`` of a patient's features, and ``dead``. With one class only the
+    intercept is infinite, so that class is certain; with no rows it is NaN, and predicts nothing.
     """
-    patients, dead = vectors.selectExpr("count(*)", "count_if(dead = 1)").first()
+    if penalty <= 0:
+        raise ValueError(f"the penalty must be positive, not {penalty}")
+    patients, dead = rows.selectExpr("count(*)", "count_if(dead = 1)").first()
     if not patients:
         return Model(np.zeros(features), math.nan)
     if dead in (0, patients):
         return Model(np.zeros(features), math.inf if dead else -math.inf)
 
-    # MLlib searches with features divided by their standard deviation. That blows up the penalty on
-    # rare features, so the search takes hundreds of passes.
-    learner = LogisticRegression(
-        featuresCol="vector",
-        labelCol="dead",
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=MAX_PASSES,
-        tol=_TOLERANCE,
-    )
-    model = learner.fit(vectors)
-    if model.summary.totalIterations >= MAX_PASSES:
-        raise RuntimeError(f"the logistic model didn't converge in {MAX_PASSES} passes")
-    return Model(model.coefficients.toArray(), model.intercept)
+    # The intercept is the weight of one more feature, which everyone has.
+    rows = rows.selectExpr(f"array_append(indices, {features}) AS indices", "dead")
+    ridge, rate = np.append(np.full(features, 2 * penalty), 0), dead / patients
+    start = np.append(np.zeros(features), math.log(rate / (1 - rate)))
+    holders = _by_index(rows.selectExpr("explode(indices) AS index", "1D AS value"), features + 1)
+    curvature = rate * (1 - rate) * holders / patients + ridge
+    loss = partial(_loss, rows, patients, ridge)
+    best = _minimize(loss, start, curvature, slope=2 * penalty * _ACCURACY)
+    return Model(best[:-1], float(best[-1]))
 
 
 def predict(sets: DataFrame, weights: DataFrame, intercept: float) -> DataFrame:
@@ -60,3 +67,56 @@ def predict(sets: DataFrame, weights: DataFrame, intercept: float) -> DataFrame:
 
 def probability(margin: Column) -> Column:
     return F.nanvl(1 / (1 + F.exp(-margin)), F.lit(None))
+
+
+def _loss(
+    rows: DataFrame, patients: int, ridge: np.ndarray, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The loss and its gradient, from one pass over the rows."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(weights) + 1)
+        for batch in batches:
+            index, dead = batch["indices"].flatten().to_numpy(), batch["dead"].to_numpy()
+            row = batch["indices"].value_parent_indices().to_numpy()
+            margins = np.bincount(row, weights[index])
+            np.add.at(sums, index, (0.5 + 0.5 * np.tanh(margins / 2) - dead)[row])
+            sums[-1] += (np.logaddexp(0, margins) - dead * margins).sum()
+        # With their last bits cleared, the partitions' sums add up the same in any order.
+        used = np.flatnonzero(sums)
+        yield pa.record_batch({"index": used, "value": np.rint(sums[used] * 2**30) / 2**30})
+
+    parts = rows.mapInArrow(of_partition, "index BIGINT, value DOUBLE")
+    means = _by_index(parts, len(weights) + 1) / patients
+    return means[-1] + weights @ (ridge * weights) / 2, means[:-1] + ridge * weights
+
+
+def _by_index(values: DataFrame, length: int) -> np.ndarray:
+    index, total = values.groupBy("index").sum("value").toArrow().columns
+    return np.bincount(index.to_numpy(), total.to_numpy(), length)
+
+
+def _minimize(loss: Callable, point: np.ndarray, curvature: np.ndarray, slope: float) -> np.ndarray:
+    """L-BFGS from ``point`` until the gradient is no longer than ``slope``."""
+    (value, gradient), history, length = loss(point), deque(maxlen=_REMEMBERED_STEPS), 1.0
+    for _ in range(MAX_PASSES):
+        if np.linalg.norm(gradient) <= slope:
+            return point
+        step = -length * _newton_step(gradient, list(history), curvature)
+        new_value, new_gradient = loss(point + step)
+        if new_value > value + 1e-4 * gradient @ step:
+            length /= 4
+        else:
+            history.append((step, new_gradient - gradient))
+            point, value, gradient, length = point + step, new_value, new_gradient, 1.0
+    raise RuntimeError(f"the logistic model didn't converge in {MAX_PASSES} passes")
+
+
+def _newton_step(gradient: np.ndarray, history: list, curvature: np.ndarray) -> np.ndarray:
+    """The gradient over the curvature, corrected by how earlier steps changed the gradient."""
+    if not history:
+        return gradient / curvature
+    step, change = history[-1]
+    along = step @ gradient / (step @ change)
+    rest = _newton_step(gradient - along * change, history[:-1], curvature)
+    return rest + step * (along - change @ rest / (step @ change))

@@ -68,7 +68,7 @@ def split_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def tables_behind(vertices: DataFrame) -> dict[str, DataFrame]:
-    """What a stored vertex table still knows of the tables ``person``, ``death`` and ``concept``."""
+    """What stored vertices still tell of the tables ``person``, ``death`` and ``concept``."""
     patients = vertices.where("kind = 'patient'").selectExpr("vertex_id AS person_id", "dead")
     cases = " ".join(f"WHEN '{kind}' THEN {number}" for kind, number in VOCABULARY_IDS.items())
     concepts = vertices.where(F.col("kind").isin(*VOCABULARY_IDS)).selectExpr(

@@ -99,7 +99,7 @@ def _overlaps(queries, index):
     slots = pc.index_in(queries.features, index.keys).fill_null(-1).to_numpy()
     rows, weights, slots = (values[slots >= 0] for values in (queries.rows, queries.weights, slots))
     work = np.bincount(rows, index.holders[slots], len(queries.ids)) + len(index.smallest)
-    chunk_no = np.cumsum(np.maximum(work, _PAIRS_PER_CHUNK / _MAX_CHUNK_QUERIES)) // _PAIRS_PER_CHUNK
+    chunk_no = np.cumsum(work.clip(_PAIRS_PER_CHUNK / _MAX_CHUNK_QUERIES)) // _PAIRS_PER_CHUNK
     firsts = np.flatnonzero(np.diff(chunk_no, prepend=-1, append=-1))
     shift = len(index.ids).bit_length()
     for (first, last), ends in zip(pairwise(firsts.tolist()), pairwise(rows.searchsorted(firsts))):
@@ -110,7 +110,8 @@ def _overlaps(queries, index):
         on_profile = wanted[:, :-1] @ index.profile_bits
 
         hits = index.holders[slot]
-        keys = np.repeat(row << shift, hits) | index.postings[_ranges(index.posting_ends[slot], hits)]
+        holders = index.postings[_ranges(index.posting_ends[slot], hits)]
+        keys = np.repeat(row << shift, hits) | holders
         if queries.weighted:
             keys, pair_no = np.unique(keys, return_inverse=True)
             shared = np.bincount(pair_no, np.repeat(weight, hits))

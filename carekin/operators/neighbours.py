@@ -43,9 +43,9 @@ def nearest_to_one(
         f"size(filter(features, feature -> {is_wanted})) AS shared",
         f"{len(wanted)} AS size",
         "size(features) AS neighbour_size",
-        f"explode(sequence(0, {len(measures) - 1})) AS measure_no",
     )
-    return ranking.lists(matches.where("shared > 0"))
+    measure_no = f"explode(sequence(0, {len(measures) - 1})) AS measure_no"
+    return ranking.lists(matches.where("shared > 0").selectExpr("*", measure_no))
 
 
 def nearest(
@@ -67,7 +67,8 @@ def nearest(
         return overlap.best_matches(asked, block, measures, k + 1)
 
     def visit(visitors: DataFrame, offered: DataFrame) -> DataFrame:
-        asked = by_tile(visitors, f"block * {parts} + pmod(hash(person_id), {parts})", blocks * parts)
+        one_part = f"block * {parts} + pmod(hash(person_id), {parts})"
+        asked = by_tile(visitors, one_part, blocks * parts)
         all_parts = f"explode(sequence(block * {parts}, (block + 1) * {parts} - 1))"
         tiles = asked.cogroup(by_tile(offered, all_parts, blocks * parts))
         return tiles.applyInArrow(search, overlap.MATCH_SCHEMA)
@@ -96,20 +97,23 @@ def nearest_approximately(sets: SetTable, k: int = NEIGHBOURS, orders: int = ORD
     if orders < 1:
         raise ValueError(f"an approximate search takes at least one order, not {orders}")
     ranking = Ranking([JACCARD], k)
-    return ranking.lists(materialize(search_windows(sets.frame, ranking.with_room_for_self(), orders)))
+    matches = search_windows(sets.frame, ranking.with_room_for_self(), orders)
+    return ranking.lists(materialize(matches))
 
 
 def _blocks_by_size(sets: SetTable, blocks: int) -> tuple[DataFrame, Column]:
-    """The sets with their ``block``, and an array with the sizes and the lowest id of each block."""
+    """The sets with their ``block``, and an array of each block's sizes and lowest id."""
     if blocks == 1:
         whole = F.expr("array(struct(0L AS block, double('inf') AS largest))")
         return sets.frame.selectExpr("*", "0L AS block"), whole
     sized = sets.frame.withColumn("size", F.expr(set_size(sets.frame)))
     placed = running_totals(sized, [], ["size", "person_id"], {"entries": "size(features)"})
-    placed = materialize(placed.selectExpr(*sized.columns, f"(entries - 1) DIV {BLOCK_ENTRIES} block"))
+    block = f"(entries - 1) DIV {BLOCK_ENTRIES} AS block"
+    placed = materialize(placed.selectExpr(*sized.columns, block))
     extents = ["min(size) AS smallest", "max(size) AS largest", "min(person_id) AS lowest_id"]
     extents = placed.groupBy("block").agg(*map(F.expr, extents))
-    return placed, materialize(extents.selectExpr("sort_array(collect_list(struct(*))) AS e")).scalar()
+    extents = materialize(extents.selectExpr("sort_array(collect_list(struct(*))) AS extents"))
+    return placed, extents.scalar()
 
 
 def _further_visits(asking: DataFrame, found: DataFrame, ranking: Ranking) -> DataFrame:

@@ -73,7 +73,7 @@ def nearest_by_walk(
 
     lists = materialize(_adjacency_lists(graph, starts, candidates, shards))
     copies = lists.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-    routes = lists.selectExpr("shard", "explode(if(is_patient, features, array(vertex))) AS feature")
+    routes = lists.selectExpr("shard", "explode(if(is_patient, features, array(vertex))) feature")
     routes = materialize(routes.distinct().join(graph.features, "feature"))
 
     def tiled(rows: DataFrame, shard: str = "shard"):
@@ -84,7 +84,8 @@ def nearest_by_walk(
             return finish(Step(scores, shard, width, 1 - restart))
 
         scores = tiled(arrivals, f"pmod(hash(feature), {shards})").applyInArrow(add_up, _SCORES)
-        return tiled(scores.join(routes, "feature")).cogroup(tiled(copies)).applyInArrow(run, schema)
+        routed = tiled(scores.join(routes, "feature"))
+        return routed.cogroup(tiled(copies)).applyInArrow(run, schema)
 
     tables = LoopTables(spark, keep=2)
     arrivals = delayed = spark.createDataFrame([], _SCORES).limit(0)
@@ -110,8 +111,8 @@ def nearest_by_sampled_walks(
     """Near-best neighbours by an unbiased estimate of the whole walk, over all kinds of edge.
 
     A start's score is split evenly over a vertex's edges for as long as no part falls below
-    ``1 / walkers``. Then it takes fewer edges, evenly spaced from one that a hash of its path picks.
-    So the work per start is ``walkers`` times ``steps`` however large the graph, the error falls with
+    ``1 / walkers``. Then it takes fewer edges, evenly spaced from one picked by a hash of its path.
+    So a start costs ``walkers`` times ``steps`` however large the graph, the error falls with
     the root of ``walkers``, and a rerun gives the same rows.
     """
     check_walk(steps, restart)
@@ -124,7 +125,8 @@ def nearest_by_sampled_walks(
         ways = f"greatest(least(degree, floor(mass * {walkers:d})), 1) AS ways"
         paths = paths.selectExpr("*", ways).selectExpr("*", "explode(sequence(0, ways - 1)) AS way")
         # A path that has met a dead end asks for edges that don't exist, each for another.
-        slot = "if(degree > 0, first + (way * degree + pmod(seed, degree)) DIV ways, seed | 1L << 63)"
+        edge = "first + (way * degree + pmod(seed, degree)) DIV ways"
+        slot = f"if(degree > 0, {edge}, seed | 1L << 63)"
         onward = "mass / ways AS mass", "xxhash64(seed, way) AS seed", f"{slot} AS slot"
         paths = paths.selectExpr("person_id", *visits, *onward).join(slots, "slot", "left")
         visits.append(f"visit_{step}")
@@ -133,7 +135,8 @@ def nearest_by_sampled_walks(
     # The chance that the last restart was so many steps ago, or that there was none.
     chances = [(1 - restart) ** n * (restart if n < steps else 1) for n in range(1, steps + 1)]
     weighed = ", ".join(f"{visit}, {float(chance)}D" for visit, chance in zip(visits, chances))
-    seen = paths.selectExpr("person_id", "mass", f"stack({steps}, {weighed}) AS (neighbour_id, chance)")
+    stacked = f"stack({steps}, {weighed}) AS (neighbour_id, chance)"
+    seen = paths.selectExpr("person_id", "mass", stacked)
     # Whole numbers add up the same in any order, which keeps ties and ranks the same on every run.
     total = F.expr("sum(ceil(mass * chance * 1e18)) / 1e18 AS score")
     scores = seen.where("neighbour_id IS NOT NULL").groupBy("person_id", "neighbour_id").agg(total)
@@ -158,7 +161,7 @@ def _adjacency_lists(
 
     patients = (
         lists(graph.links, "person_id", "feature")
-        .join(candidates.selectExpr("person_id AS vertex", "true AS is_candidate"), "vertex", "left")
+        .join(candidates.selectExpr("person_id AS vertex", "true is_candidate"), "vertex", "left")
         .join(starts.withColumnRenamed("person_id", "vertex"), "vertex", "left")
         .withColumn("is_patient", F.lit(True))
     )
@@ -181,7 +184,7 @@ def _numbered_edges(graph: WalkGraph) -> tuple[DataFrame, DataFrame]:
     spans = materialize(arcs.groupBy(*near).agg(*span))
 
     runs = lookup_join(arcs, spans.toDF(*far, "first", "degree"), far, "left")
-    runs = runs.selectExpr("*", f"explode(sequence(last - edges, last - 1, {_SLOTS_PER_ROW})) AS low")
+    runs = runs.selectExpr("*", f"explode(sequence(last - edges, last - 1, {_SLOTS_PER_ROW})) low")
     slots = runs.selectExpr(
         f"explode(sequence(low, least(low + {_SLOTS_PER_ROW}, last) - 1)) AS slot",
         "if(to_patient, target, NULL) AS patient",

@@ -46,8 +46,8 @@ def mortality_logistic_model(
     held_out = labelled.where("fold = 0")
     training = SetTable.measure(labelled.where("fold != 0"))
     space = FeatureSpace.of(training.frame)
-    with cached(space.vectors(training)) as vectors:
-        model = logistic.fit(vectors, space.size, penalty)
+    with cached(space.indexed(training)) as rows:
+        model = logistic.fit(rows, space.size, penalty)
 
     with Output(spark, output).publish() as version:
         version.write("weights", space.table(weight=model.weights))
@@ -75,8 +75,8 @@ def mortality_cross_validated_risk(
     """Give every patient a death risk from a model that never saw their fold; store the AUCs."""
     labelled = SetTable.measure(_labelled_sets(Inputs(spark, source, as_of_year)))
     space = FeatureSpace.of(labelled.frame)
-    with cached(space.vectors(labelled)) as vectors:
-        others = [vectors.where(f"fold != {fold}") for fold in range(FOLDS)]
+    with cached(space.indexed(labelled)) as indexed:
+        others = [indexed.where(f"fold != {fold}") for fold in range(FOLDS)]
         models = run_together(spark, lambda rows: logistic.fit(rows, space.size, penalty), others)
 
     weights = materialize(space.table(weights=np.column_stack([model.weights for model in models])))

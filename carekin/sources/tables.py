@@ -103,7 +103,8 @@ class DatabaseSource:
         """From the settings ``spark.carekin.database.*``, ``.vocabularies.*`` and ``.table.*``."""
         names = {table: spark.conf.get(f"spark.carekin.table.{table}", table) for table in TABLES}
         prefix = "spark.carekin.vocabularies."
-        second = Database.from_settings(spark, prefix) if spark.conf.get(f"{prefix}url", "") else None
+        separate = spark.conf.get(f"{prefix}url", None)
+        second = Database.from_settings(spark, prefix) if separate else None
         return cls(Database.from_settings(spark), ranges, names, second)
 
     def read(self, spark: SparkSession, table: str, vocabularies: Sequence[int] = ()) -> DataFrame:
@@ -114,7 +115,8 @@ class DatabaseSource:
             rows = f"""(
                 SELECT link.* FROM {rows} link
                 JOIN {concept} a ON a.concept_id = link.{one}
-                JOIN {concept} b ON b.concept_id = link.{other} AND b.vocabulary_id = a.vocabulary_id
+                JOIN {concept} b ON b.concept_id = link.{other}
+                                AND b.vocabulary_id = a.vocabulary_id
                 WHERE a.vocabulary_id IN ({", ".join(map(str, vocabularies))})
             ) inside"""
         return conform(database.read(spark, rows, key_of(table), cuts), table)

@@ -68,13 +68,14 @@ def _update_lists(
     settled = materialize(watched.join(grown, "person_id", "left_anti"))
     old = lists.read(only=settled)
     unchanged = old.join(grown.selectExpr("person_id AS neighbour_id"), "neighbour_id", "left_anti")
-    rescored = nearest(SetTable.store(sets.read(only=settled)), SetTable.measure(grown), [JACCARD], k)
+    queries = SetTable.store(sets.read(only=settled))
+    rescored = nearest(queries, SetTable.measure(grown), [JACCARD], k)
     order = [F.desc("score"), "neighbour_id"]
     patched = materialize(top_per_group(union_all([unchanged, rescored]), ["person_id"], order, k))
 
     # Everyone else ranked behind the old last entry, so can only get in if the new one does too.
     bars = old.where(f"rank = {k:d}").selectExpr("person_id", "score bar", "neighbour_id bar_id")
-    sunk = patched.join(bars, "person_id").where("score < bar OR score = bar AND neighbour_id > bar_id")
+    sunk = patched.join(bars, "person_id").where("(-score, neighbour_id) > (-bar, bar_id)")
     stale = materialize(watched.join(union_all([grown, sunk]), "person_id", "left_semi"))
     found = [patched.join(stale, "person_id", "left_anti")]
     if not stale.isEmpty():

@@ -97,7 +97,8 @@ def test_one_cluster_is_centred_on_everyones_mean(spark, odd_population):
     found = learning.patient_phenotype_clusters(spark, odd_population.folder, count=1)
     vectors = odd_population.matrix / np.sqrt(odd_population.matrix.sum(axis=1, keepdims=True))
     distances = ((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1).tolist()
-    assert_rows(found.drop("features"), [(id, 0, d) for id, d in zip(odd_population.ids, distances)])
+    expected = [(id, 0, distance) for id, distance in zip(odd_population.ids, distances)]
+    assert_rows(found.drop("features"), expected)
 
 
 def test_sets_are_scored_against_millions_of_features(spark):
