@@ -20,6 +20,7 @@ from carekin.plans import (
     learning,
     lookup,
     mortality,
+    outcomes,
     population,
     quality,
     report,
@@ -33,14 +34,15 @@ from carekin.sources.tables import DatabaseSource
 from carekin.streaming import neighbours, predictions, records
 from carekin.streaming.arrivals import Arrivals
 
-_BATCH = report, lookup, cohort, mortality, evaluation, population, walks, concepts, learning
+_QUESTIONS = report, lookup, cohort, mortality, outcomes, evaluation
+_STUDIES = population, walks, concepts, learning
 _UPKEEP = ingest, quality, vocabulary, graph, updates
 _STREAMS = records, neighbours, predictions
 
 # A job is a public function of one of those modules whose first parameter is the session.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name.replace("_", "-"): function
-    for module in _BATCH + _UPKEEP + _STREAMS
+    for module in _QUESTIONS + _STUDIES + _UPKEEP + _STREAMS
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -64,7 +64,8 @@ def split_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         "dst_type AS feature_type",
         "dst_id AS feature_id",
     )
-    return links, edges.where("src_type = 'concept' AND dst_type = 'concept'")
+    between = edges.where("src_type = 'concept' AND dst_type = 'concept'")
+    return links, between.drop("src_type", "dst_type")
 
 
 def tables_behind(vertices: DataFrame) -> dict[str, DataFrame]:

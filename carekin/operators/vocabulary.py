@@ -12,6 +12,11 @@ from carekin.operators.joins import lookup_join
 VOCABULARY_IDS = {"diagnosis": 1, "observation": 6, "medication": 8, "gender": 12, "race": 13}
 KINDS_WITH_ANCESTORS = ("diagnosis", "medication", "race")
 KINDS_WITH_RELATIONS = ("diagnosis", "observation", "medication", "race")
+KINDS_IN_GRAPH = {
+    "concept": tuple(VOCABULARY_IDS),
+    "concept_ancestor": KINDS_WITH_ANCESTORS,
+    "concept_relationship": KINDS_WITH_RELATIONS,
+}
 
 
 def concepts_of(concept: DataFrame, kinds: Iterable[str] = VOCABULARY_IDS) -> DataFrame:

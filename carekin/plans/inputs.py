@@ -30,7 +30,7 @@ AS_OF_YEAR = 2024
 
 FEATURE_TABLES = ("person", *(domain.table for domain in DOMAINS))
 PATIENT_TABLES = (*FEATURE_TABLES, "death")
-GRAPH_TABLES = ("vertices", "edges", "feature_sets", "transitions")
+GRAPH_TABLES = ("vertices", "edges", "feature_sets")
 
 # A table with person_id, the path of a text file with one id per line, or None for cohort_list.
 StudyList = DataFrame | str | None
@@ -64,9 +64,14 @@ class Inputs:
                         raise
                     self._tables[table] = self._known_from_graph[table]
 
+    def require_graph(self) -> None:
+        """Stop a job that is to read nothing but a stored graph if there is no complete one."""
+        if missing := [name for name in GRAPH_TABLES if name not in self._graph]:
+            raise MissingTable(f"the source holds no complete graph: {missing[0]} is missing")
+
     @cached_property
     def _graph(self) -> dict[str, DataFrame]:
-        return self.source.stored(self.spark, GRAPH_TABLES)
+        return self.source.stored(self.spark, [*GRAPH_TABLES, "transitions"])
 
     @cached_property
     def _known_from_graph(self) -> dict[str, DataFrame]:
@@ -141,15 +146,15 @@ class Inputs:
         return features.patient_links(self.patients, self.records())
 
     def ancestors(self) -> DataFrame:
-        pairs = self._concept_links("concept_ancestor", vocabulary.KINDS_WITH_ANCESTORS)
+        pairs = self._concept_links("concept_ancestor")
         return vocabulary.ancestor_pairs(self["concept"], pairs)
 
     def relations(self) -> DataFrame:
-        links = self._concept_links("concept_relationship", vocabulary.KINDS_WITH_RELATIONS)
+        links = self._concept_links("concept_relationship")
         return vocabulary.named_relations(self["concept"], links, self["relationship_type"])
 
-    def _concept_links(self, table: str, kinds: Iterable[str]) -> DataFrame:
-        wanted = [vocabulary.VOCABULARY_IDS[kind] for kind in kinds]
+    def _concept_links(self, table: str) -> DataFrame:
+        wanted = [vocabulary.VOCABULARY_IDS[kind] for kind in vocabulary.KINDS_IN_GRAPH[table]]
         return self.source.read(self.spark, table, vocabularies=wanted)
 
     def concept_edges(self) -> DataFrame:

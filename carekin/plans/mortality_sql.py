@@ -121,7 +121,7 @@ NEIGHBOUR_HUBS = statement(
        WHERE metric = 'Minimum' GROUP BY neighbour_id, dead""",
 )
 
-LANDMARK_MORTALITY_SCORES = statement(
+LANDMARK_VOTES = (
     PATIENTS,
     RECORDS,
     MEMBERS,
@@ -132,7 +132,10 @@ LANDMARK_MORTALITY_SCORES = statement(
     features("earlier", 2022, "start_date < '2022-01-01'"),
     neighbours("nearest", "eligible", "eligible", "earlier"),
     votes("votes", "eligible", "nearest", "Minimum", outcomes="eligible"),
-    "SELECT person_id, dead AS outcome, neighbours, probability FROM votes",
+)
+
+LANDMARK_MORTALITY_SCORES = statement(
+    *LANDMARK_VOTES, "SELECT person_id, dead AS outcome, neighbours, probability FROM votes"
 )
 
 FEATURE_MORTALITY_PROFILE = statement(

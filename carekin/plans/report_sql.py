@@ -1,6 +1,15 @@
-"""The result of ``report`` for the patient with the lowest id, stated in DuckDB SQL."""
+"""The reports on the patient with the lowest id and on those requested, stated in DuckDB SQL."""
 
-from carekin.plans.inputs_sql import statement
+from carekin.plans.inputs_sql import (
+    FEATURES,
+    GRAPH,
+    REQUESTED,
+    neighbours,
+    statement,
+    top_names,
+    votes,
+    walk_neighbours,
+)
 from carekin.plans.lookup_sql import BY_ALL, BY_SETS, BY_WALK, SUMMARY
 
 SIMILARITY_REPORT_RUN = statement(
@@ -16,3 +25,18 @@ SIMILARITY_REPORT_RUN = statement(
        UNION ALL
        SELECT facet, rank, name, patients FROM top_names""",
 )
+
+STORED_GRAPH_REPORTS = statement(
+    *GRAPH,
+    *FEATURES,
+    REQUESTED,
+    neighbours("by_sets", "requested", "patients"),
+    walk_neighbours("requested", "patients"),
+    votes("votes", "requested", "by_sets", "Minimum"),
+    top_names("SELECT person_id, neighbour_id FROM by_sets WHERE metric = 'Minimum'"),
+    """SELECT person_id, metric AS section, rank, CAST(neighbour_id AS VARCHAR) AS item,
+              score AS amount
+       FROM (FROM by_sets UNION ALL FROM by_walk)
+       UNION ALL SELECT person_id, 'vote', 1, 'Minimum', probability FROM votes
+       UNION ALL SELECT group_id, facet, rank, name, patients FROM top_names""",
+)

@@ -9,17 +9,20 @@ from itertools import islice
 from os import PathLike
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carekin.sources import files
 from carekin.sources.csv_tables import read_csv
 from carekin.sources.database import DEFAULT_RANGES, Database, equal_width_ranges
-from carekin.sources.outputs import Output
+from carekin.sources.outputs import COMPLETE_MARKER, Output
 from carekin.sources.schemas import (
     TABLES,
     VOCABULARY_TABLES,
     MissingTable,
+    SourceError,
     conform,
     key_of,
     schema_of,
@@ -30,12 +33,12 @@ class TableSource(Protocol):
     def read(self, spark: SparkSession, table: str, vocabularies: Sequence[int] = ()) -> DataFrame:
         """The table, with its declared columns and types.
 
-        Of a table that links concepts, the source may leave out the rows that don't lie inside one
-        of ``vocabularies``.
+        Given ``vocabularies``, the source may leave out other concepts, and all links but those
+        of a known kind between two different concepts of one vocabulary.
         """
 
     def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
-        """Those of the named results of earlier jobs that the source holds."""
+        """Those of the named results of earlier jobs that the source holds complete."""
 
     def signature(self, spark: SparkSession, table: str) -> object:
         """A value that changes with the table, so that stale results aren't reused."""
@@ -64,7 +67,7 @@ class FolderSource:
     def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
         found = {}
         for folder in self._places(spark):
-            for name in names:
+            for name in names if files.exists(spark, f"{folder}/{COMPLETE_MARKER}") else ():
                 if name not in found and files.exists(spark, f"{folder}/{name}"):
                     found[name] = spark.read.parquet(f"{folder}/{name}")
         return found
@@ -108,17 +111,13 @@ class DatabaseSource:
         return cls(Database.from_settings(spark), ranges, names, second)
 
     def read(self, spark: SparkSession, table: str, vocabularies: Sequence[int] = ()) -> DataFrame:
-        database, rows = self._locate(table)
-        cuts = database.key_quantiles(spark, rows, key_of(table), self.ranges)
-        if vocabularies:
-            (one, other), (_, concept) = schema_of(table).names[:2], self._locate("concept")
-            rows = f"""(
-                SELECT link.* FROM {rows} link
-                JOIN {concept} a ON a.concept_id = link.{one}
-                JOIN {concept} b ON b.concept_id = link.{other}
-                                AND b.vocabulary_id = a.vocabulary_id
-                WHERE a.vocabulary_id IN ({", ".join(map(str, vocabularies))})
-            ) inside"""
+        database, name = self._locate(table)
+        try:
+            cuts = database.key_quantiles(spark, name, key_of(table), self.ranges)
+        except (Py4JJavaError, PySparkException) as error:
+            which = "clinical" if database is self.database else "vocabulary"
+            raise SourceError(f"table {name} can't be read from the {which} database") from error
+        rows = f"({self._within(table, vocabularies)}) wanted" if vocabularies else name
         return conform(database.read(spark, rows, key_of(table), cuts), table)
 
     def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -142,6 +141,22 @@ class DatabaseSource:
         rows = self.read(spark, table)
         return tuple(rows.selectExpr("count(*)", "sum(cast(xxhash64(*) AS DECIMAL(28)))").first())
 
+    def _within(self, table: str, vocabularies: Sequence[int]) -> str:
+        """A query for the concepts of some vocabularies, or for the usable links inside them."""
+        rows, concept, kinds = (self._locate(t)[1] for t in (table, "concept", "relationship_type"))
+        wanted = f"vocabulary_id IN ({', '.join(f'{number:d}' for number in vocabularies)})"
+        if table == "concept":
+            return f"SELECT * FROM {rows} WHERE {wanted}"
+        one, other, third = schema_of(table).names[:3]
+        if third == "relationship_id":
+            wanted += f" AND link.{third} IN (SELECT {third} FROM {kinds})"
+        return f"""
+            SELECT link.* FROM {rows} link
+            JOIN {concept} a ON a.concept_id = link.{one}
+            JOIN {concept} b ON b.concept_id = link.{other}
+            WHERE link.{one} <> link.{other} AND a.vocabulary_id = b.vocabulary_id AND a.{wanted}
+        """
+
     def _locate(self, table: str) -> tuple[Database, str]:
         database = self.vocabulary_database if table in VOCABULARY_TABLES else None
         return database or self.database, self.stored_names.get(table, table)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from carekin.operators import (
+    comparators,
     components,
     cooccurrence,
     hashing,
@@ -88,6 +89,7 @@ def as_if_huge(spark, monkeypatch):
         (hashing, "WINDOW_SETS", 16),
         (set_join, "HOLDERS_PER_BAND", 4),
         (set_join, "BITMAP_WORDS", 1),
+        (comparators, "SHORT_LIST", 2),
         (components, "REMAINDER_EDGES", 3),
         (cooccurrence, "PAIRS_PER_ROW", 10),
         (summaries, "LONG_RECORD", 15),

@@ -16,6 +16,7 @@ from carekin.plans import (
     graph,
     ingest,
     lookup,
+    outcomes,
     population,
     vocabulary,
     walks,
@@ -66,6 +67,7 @@ def test_without_broadcasts_and_with_every_group_split(spark, odd, as_if_huge):
         lookup.similar_random_walk,
         walks.mortality_label_spreading,
         walks.pagerank_top_vertices,
+        outcomes.medication_matched_outcomes,
         lookup.neighbour_summary,
         cohort.cohort_neighbour_summaries,
         vocabulary.retired_concept_remap,

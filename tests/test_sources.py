@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from carekin.plans import graph, ingest, lookup
+from carekin.plans import graph, ingest, lookup, report, vocabulary_sql
+from carekin.plans.graph_sql import GRAPH_BUILD
 from carekin.plans.inputs import PATIENT_TABLES, Inputs
+from carekin.plans.report_sql import SIMILARITY_REPORT_RUN
 from carekin.sources.csv_tables import read_csv, register_csv, table_name_from_path, write_csv
 from carekin.sources.database import Database, equal_width_ranges
 from carekin.sources.outputs import Output
@@ -16,7 +19,7 @@ from carekin.sources.schemas import VOCABULARY_TABLES, SourceError, schema_of
 from carekin.sources.tables import DatabaseSource
 from carekin.sources.text_files import read_study_list
 from tests import odd_tables
-from tests.comparison import assert_rows, assert_same, rows_of
+from tests.comparison import assert_rows, assert_same, rows_of, run_sql
 from tests.odd_tables import GREATEST, LEAST, LONER, STRANGER, row
 
 
@@ -111,7 +114,7 @@ def test_bunched_ids_are_read_in_even_ranges(spark, database):
         assert max(sizes) <= sum(sizes) / 5
 
 
-def test_the_graph_is_built_from_two_databases(spark, odd, database):
+def test_graph_and_report_come_from_two_databases(spark, odd, database):
     names = {table: table.removesuffix("_type") for table in VOCABULARY_TABLES}
     session = spark.newSession()
     session.conf.set("spark.carekin.database.url", database.url)
@@ -123,7 +126,21 @@ def test_the_graph_is_built_from_two_databases(spark, odd, database):
     sent = source.read(spark, "concept_ancestor", vocabularies=[8])
     drugs = {id for id, *_ in rows_of(Inputs(spark, odd)["concept"].where("vocabulary_id = 8"))}
     stored = rows_of(Inputs(spark, odd)["concept_ancestor"])
-    assert_rows(sent, [pair for pair in stored if {*pair[:2]} <= drugs])
+    assert_rows(sent, [pair for pair in stored if len({*pair[:2]} & drugs) == 2])
+    with pytest.raises(SourceError, match="relationship_type can't be read from the vocabulary"):
+        replace(source, stored_names={}).read(spark, "relationship_type")
+
+    found = report.database_report_run(session)
+    sizes = found["section"].isin("vertex", "edge", "fetched")
+    assert_same(found.where(~sizes), run_sql(odd, SIMILARITY_REPORT_RUN))
+    used = {
+        "ancestor": vocabulary_sql.VOCABULARY_ANCESTORS,
+        "concept": vocabulary_sql.VOCABULARY_CONCEPTS,
+        "relation": vocabulary_sql.VOCABULARY_RELATIONS,
+    }
+    fetched = [("fetched", item, run_sql(odd, rows).num_rows) for item, rows in used.items()]
+    totals = found.where(sizes).selectExpr("section", "item", "bigint(amount)")
+    assert_rows(totals, rows_of(run_sql(odd, GRAPH_BUILD)) + fetched)
 
 
 def test_credentials_come_from_settings_and_stay_out_of_text(spark, database, capsys):

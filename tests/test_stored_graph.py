@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from carekin.plans import graph, lookup, population, walks
+from carekin.plans import graph, lookup, population, report, walks
+from carekin.sources.outputs import Output
 from carekin.session import run_together
 from carekin.sources.schemas import SourceError
 from tests.comparison import assert_same, run_sql
@@ -32,6 +33,15 @@ def test_jobs_read_the_stored_graph(spark, odd, tmp_path):
         lookup.similar_within_cohort(spark, tmp_path)
 
 
+def test_a_half_written_graph_is_refused(spark, tmp_path):
+    with pytest.raises(InterruptedError), Output(spark, tmp_path).publish() as version:
+        version.write("vertices", spark.range(1))
+        raise InterruptedError
+    for source in (tmp_path, version.path):
+        with pytest.raises(SourceError, match="no complete graph"):
+            report.reports_from_graph(spark, source, spark.range(1).toDF("person_id"))
+
+
 def test_walks_read_the_stored_transition_weights(spark, odd, tmp_path):
     graph.walk_transition_weights(spark, odd, tmp_path)
     check(spark, [lookup.similar_random_walk], tmp_path, odd)

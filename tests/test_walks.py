@@ -1,16 +1,23 @@
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import partial
+from itertools import combinations, product
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 
+from carekin.functions.measures import SET_MEASURES
 from carekin.operators import walk_neighbours, walks
 from carekin.plans.inputs import Inputs
-from carekin.plans.mortality import cohort_mortality_auc
+from carekin.plans.lookup import walk_match_paths
+from carekin.plans.mortality import cohort_mortality_auc, prediction_auc_difference
 from carekin.plans.walks import cohort_walk_neighbours_approx, walk_scores_converged
 from carekin.session import run_together
 from carekin.sources.scratch import materialize
 from tests import odd_tables
-from tests.brute_force import Population, auc, grouped
+from tests.brute_force import Population, auc, grouped, neighbours
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import LONER, row
 
@@ -61,6 +68,64 @@ def test_whole_evaluation_with_the_walk_as_its_measure(spark, odd_population):
     assert_rows(cohort_mortality_auc(spark, people.folder, measure="RandomWalk"), expected)
 
 
+def test_match_paths_equal_a_search_without_bounds(spark, odd_population, empty):
+    people, expected = odd_population, []
+    moves = grouped(people.transitions)
+    names = {("concept", id): name for id, name, *_ in people.sql("FROM concept")}
+    asked = {id for (id,) in people.sql("SELECT person_id FROM lookup_request")} & set(people.ids)
+
+    def best(paths: list[tuple]) -> list[tuple]:
+        return sorted(paths, key=lambda path: (-float(f"{path[0]:.8e}"), spelled(path[1])))[:5]
+
+    def spelled(stops: tuple) -> str:
+        return ",".join(f"{kind}:{id}" for kind, id in stops)
+
+    for start, matches in grouped(people.walk_neighbours(asked, people.ids, 10)).items():
+        under_way, arrived = {("patient", start): [(1.0, ())]}, defaultdict(list)
+        for step in range(1, 11):
+            longer = defaultdict(list)
+            for vertex, paths in under_way.items():
+                for (target, weight), (value, stops) in product(moves.get(vertex, ()), paths):
+                    if target[0] == "patient":
+                        value *= 0.15 if step < 10 else 1
+                        arrived[target[1]].append((value * weight * 0.85, stops))
+                    else:
+                        longer[target].append((value * weight * 0.85, (*stops, target)))
+            under_way = {vertex: best(paths) for vertex, paths in longer.items()}
+        expected += [
+            (start, rank, id, place, spelled(stops), [*map(names.get, stops)], value, value / score)
+            for rank, id, score in matches
+            for place, (value, stops) in enumerate(best(arrived[id]), 1)
+        ]
+    found, none = run_together(spark, partial(walk_match_paths, spark), [people.folder, empty])
+    assert_rows(found, expected)
+    assert_rows(none, [])
+
+
+def test_auc_differences_equal_those_from_all_pairs_of_members(spark, odd_population, empty):
+    people, expected = odd_population, []
+    sets = {id: people.sets[id] for id in people.members}
+    lists = {m: [found[1:] for found in neighbours(sets, sets, m, 10)] for m in SET_MEASURES}
+    lists["RandomWalk"] = people.walk_neighbours(people.members, people.members, 10)
+    wins = {}
+    for measure in sorted(lists):
+        votes = grouped((id, other in people.dead) for id, _, other, _ in lists[measure])
+        is_dead = np.isin(list(votes), list(people.dead))
+        shares = np.array([np.mean(ballots) for ballots in votes.values()])
+        wins[measure] = (np.sign(shares[is_dead, None] - shares[~is_dead]) + 1) / 2
+    for one, other in combinations(wins, 2):
+        gaps, areas = wins[one] - wins[other], (wins[one].mean(), wins[other].mean())
+        error = sum(means.var(ddof=1) / len(means) for means in map(gaps.mean, (0, 1))) ** 0.5
+        bounds = gaps.mean() - 1.96 * error, gaps.mean() + 1.96 * error
+        tails = 2 * NormalDist().cdf(-abs(gaps.mean()) / error)
+        expected.append((one, other, *gaps.shape, *areas, gaps.mean(), error, *bounds, tails))
+
+    job = partial(prediction_auc_difference, spark)
+    found, without_members = run_together(spark, job, [people.folder, empty])
+    assert_rows(found, expected)
+    assert_rows(without_members, [(*pair[:2], 0, 0, *[None] * 7) for pair in expected])
+
+
 def check_converged(spark, population: Population, person_id: int) -> dict:
     found = dict(rows_of(walk_scores_converged(spark, population.folder, person_id)))
     expected = population.walk(person_id, steps=200)
