@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carekin.llm.steps import filter_cells, filter_position
+from carekin.llm.steps import split_by_filter
 from carekin.operators.frames import union_all
 
 # The columns that identify a document where its text isn't at hand.
@@ -34,18 +34,10 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def sift(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``with_findings`` in two parts: rows that may have a finding, and rows that have none.
-
-    Only the first part is shuffled. A Bloom filter of the ids tells them apart, and is broadcast
-    as a table of at most ``FILTER_CELLS`` rows however many findings there are.
-    """
+    """``with_findings`` in two parts: rows that may have a finding, and, unshuffled, the rest."""
     findings = findings.selectExpr("*", "xxhash64(doc_id) AS id_hash", "true AS found")
     rows = docs.selectExpr("struct(*) AS doc", *_KEY_VALUES, "xxhash64(bigint(doc_id)) AS id_hash")
-    cell, bits = filter_position("id_hash")
-    cells = F.broadcast(filter_cells(findings.select("id_hash")))
-    probed = rows.selectExpr("*", f"{cell} AS cell", f"{bits} AS own").join(cells, "cell", "left")
-    passes = F.expr("bits & own <=> own")
-    suspects, clear = (probed.where(part).select(*rows.columns) for part in (passes, ~passes))
+    suspects, clear = split_by_filter(rows, findings, "id_hash")
     return suspects.join(findings.drop("doc_id").hint("shuffle_hash"), JOIN_KEY, "left"), clear
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from carekin.llm.corpus import JOIN_KEY, KEY, keyed_texts, sift
 from carekin.llm.kernels import shingles
 from carekin.llm.kernels.signature_tree import BOTH, LEFT, RIGHT, candidate_pairs
-from carekin.llm.steps import per_text, self_contained, sum_over_tasks
+from carekin.llm.steps import per_text, self_contained, split_by_filter, sum_over_tasks
 from carekin.operators.components import connected_components
 from carekin.operators.joins import counted_join, lookup_join
 from carekin.sources.scratch import materialize
@@ -64,8 +64,7 @@ def near_duplicate_groups(
     members = profiles.where("size > 0").groupBy("digest")
     members = materialize(members.agg(*map(F.expr, ["min(row) member", "count(*) count", first])))
 
-    distinct = profiles.withColumnRenamed("row", "member").join(members, "member", "left_semi")
-    blocks = materialize(_blocks(distinct, ratio))
+    blocks = materialize(_blocks(_without_copies(profiles, members), ratio))
     sets = materialize(_signed_sets(docs, profiles, blocks, shingle_words))
     links = _links(_around_leaders(blocks), sets, ratio)
     more_links = _links(_across_labels(blocks, connected_components(links)), sets, ratio)
@@ -85,6 +84,15 @@ def _profiles(texts: DataFrame, n: int, ratio: Fraction) -> DataFrame:
     return profiles.selectExpr(*KEY, "profile.*", "monotonically_increasing_id() AS row")
 
 
+def _without_copies(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's profile. Those of sets that occur once aren't shuffled."""
+    rows = profiles.withColumnRenamed("row", "member")
+    copied = members.where("count > 1").selectExpr("digest", "count", "member AS chosen")
+    suspects, single = split_by_filter(rows, copied, "xxhash64(digest)")
+    suspects = counted_join(suspects, copied, "digest", "left")
+    return single.union(suspects.where("member = nvl(chosen, member)").select(*rows.columns))
+
+
 def _blocks(distinct: DataFrame, ratio: Fraction) -> DataFrame:
     """``(block, member, size, position)`` such that any two similar members share a block."""
     # Holders of a common shingle are taken to share it, so they needn't meet in one task.

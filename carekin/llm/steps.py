@@ -90,19 +90,32 @@ def bloom_filter(hashes: DataFrame) -> BloomFilter:
 
     The more there are, the more strangers it lets through; it never stops one of its own.
     """
-    filled, cells = filter_cells(hashes).toArrow(), np.zeros(FILTER_CELLS, np.int64)
+    filled, cells = _filter_cells(hashes).toArrow(), np.zeros(FILTER_CELLS, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return BloomFilter(cells.view(np.uint64))
 
 
-def filter_cells(hashes: DataFrame) -> DataFrame:
+def split_by_filter(rows: DataFrame, others: DataFrame, hashed: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner in ``others`` with equal ``hashed``, and those with none.
+
+    Only the first need to be shuffled for a join. The filter is broadcast as a table of at most
+    ``FILTER_CELLS`` rows, however many ``others`` there are.
+    """
+    cell, bits = _filter_position(hashed)
+    cells = F.broadcast(_filter_cells(others.selectExpr(hashed)))
+    probed = rows.selectExpr("*", f"{cell} AS cell", f"{bits} AS own").join(cells, "cell", "left")
+    passes = F.expr("bits & own <=> own")
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
+def _filter_cells(hashes: DataFrame) -> DataFrame:
     """The filter of ``bloom_filter`` as a table ``(cell, bits)`` of the cells that aren't empty."""
-    cell, bits = filter_position("hash")
+    cell, bits = _filter_position("hash")
     by_cell = hashes.toDF("hash").groupBy(F.expr(f"{cell} AS cell"))
     return by_cell.agg(F.expr(f"bit_or({bits}) AS bits"))
 
 
-def filter_position(hashed: str) -> tuple[str, str]:
+def _filter_position(hashed: str) -> tuple[str, str]:
     """Expressions for the cell in which a filter holds a hash, and for the bits that it sets."""
     bits = (f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in BloomFilter.SHIFTS)
     return f"int({hashed} & {FILTER_CELLS - 1})", " | ".join(bits)
