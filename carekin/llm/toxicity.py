@@ -84,7 +84,8 @@ def label_sentences(texts: DataFrame) -> DataFrame:
     its most telling words, and are left out otherwise.
     """
     split = r"explode(split(text, '(?<=[.!?])\\s+|\n')) AS text"
-    sentences = _spelled(texts.selectExpr("xxhash64(text) AS bag", "toxic", split))
+    bags = texts.withColumn("bag", F.xxhash64("text"))
+    sentences = _spelled(bags.selectExpr("bag", "toxic", split))
     cues = _cues(sentences).groupBy("bag").agg(F.collect_list("word").alias("cues"))
     telling = sentences.where("toxic").join(cues, "bag").where("arrays_overlap(words, cues)")
     return sentences.where("NOT toxic").select("text", "toxic").union(telling.select("text", "toxic"))
