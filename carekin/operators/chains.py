@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.operators.frames import union_all
-from carekin.operators.joins import lookup_join
-from carekin.sources.scratch import materialize
+from carekin.operators.joins import lookup_join, tiled_join
+from carekin.sources.scratch import LoopTables
 
 
 def shortest_chains(links: DataFrame) -> DataFrame:
@@ -16,13 +16,14 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     With all pairs up to n levels known, a pair of up to 2n is one of exactly n followed by a known
     one. Extending only those keeps each pass close to the size of its result.
     """
-    known = materialize(links.where("src != dst").distinct().selectExpr("*", "1 AS levels"))
+    tables = LoopTables(links.sparkSession)
+    known = tables.store(links.where("src != dst").distinct().selectExpr("*", "1 AS levels"))
     reach = 1
     while not (longest := known.where(f"levels = {reach}")).isEmpty():
         onward = known.selectExpr("src AS middle", "dst", f"levels + {reach} AS levels")
-        longer = longest.selectExpr("src", "dst AS middle").join(onward, "middle").drop("middle")
-        pairs = union_all([known, longer.where("src != dst")])
-        known = materialize(pairs.groupBy("src", "dst").agg(F.expr("min(levels) AS levels")))
+        inward = longest.selectExpr("src", "dst AS middle")
+        pairs = union_all([known, tiled_join(inward, onward, ["middle"], F.expr("src != dst"))])
+        known = tables.store(pairs.groupBy("src", "dst").agg(F.expr("min(levels) AS levels")))
         reach *= 2
     return known
 
@@ -32,7 +33,8 @@ def chain_ends(successors: DataFrame) -> DataFrame:
 
     Returns ``(src, dst, hops)``, with null ``dst`` and ``hops`` where the chain runs into a cycle.
     """
-    state = materialize(successors.selectExpr("src", "dst", "1L AS hops", "false AS ended"))
+    tables = LoopTables(successors.sparkSession)
+    state = tables.store(successors.selectExpr("src", "dst", "1L AS hops", "false AS ended"))
     open_chains = None
     # While any chain is still on its way to an end, each doubling brings at least one there.
     while (still_open := state.where("NOT ended").count()) not in (0, open_chains):
@@ -44,5 +46,5 @@ def chain_ends(successors: DataFrame) -> DataFrame:
             "hops + coalesce(next_hops, 0) AS hops",
             "coalesce(next_ended, true) AS ended",
         )
-        state = materialize(jumped)
+        state = tables.store(jumped)
     return state.selectExpr("src", "if(ended, dst, NULL) AS dst", "if(ended, hops, NULL) AS hops")

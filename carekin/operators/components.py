@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carekin.operators.joins import lookup_join
 from carekin.operators.kernels.labels import least_connected
-from carekin.sources.scratch import materialize
+from carekin.sources.scratch import LoopTables, materialize
 
 # A graph counted at no more edges than this (8 MB) is finished in one step.
 REMAINDER_EDGES = 500_000
@@ -20,26 +20,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor, chains too, so the passes are logarithmic in number. A component's
     label is one of its vertices.
     """
-    edges = _simple(edges)
+    passes = LoopTables(edges.sparkSession)
+    edges = passes.store(_simple(edges))
     merges = []
     while edges.count() > REMAINDER_EDGES:
         near = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (vertex, other)")
         leader = F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS component")
         merge = materialize(near.groupBy("vertex").agg(leader))
-        edges = _simple(relabel(relabel(edges, "a", merge), "b", merge))
+        edges = passes.store(_simple(relabel(relabel(edges, "a", merge), "b", merge)))
         merges.append(merge)
 
     remainder = edges.withColumn("block", F.lit(0)).groupBy("block")
     labels = remainder.applyInArrow(least_connected, "vertex BIGINT, component BIGINT")
-    labels = materialize(labels)
+    labels = passes.store(labels)
     for merge in reversed(merges):
-        labels = materialize(relabel(merge, "component", labels))
+        labels = passes.store(relabel(merge, "component", labels))
     return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     pairs = edges.toDF("a", "b").where("a != b")
-    return materialize(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """One step of one block of walks over one shard of the graph.
 
 A shard is adjacency lists ``(vertex, is_patient, is_candidate, walk_no, features, edges)``. Scores
-come and go as ``(feature, scores)``, with one packed double per walk of the block.
+come and go as ``(feature, scores)``, with one packed double per walk of the block. Those that come
+are meant either for the shard's patients or for its concepts.
 """
 
 import numpy as np
@@ -25,24 +26,28 @@ class Step:
         self.features = named.dictionary
         self.far_end, scored, concepts = np.split(named.indices.to_numpy(), cuts)
 
-        # What every feature sends along each of its edges, and what every list then has for each.
-        sent = np.zeros((len(self.features), width))
-        sent[scored] = _unpacked(scores, width) * (damping / scores["degree"].to_numpy())[:, None]
-        self.received = self._along(self.is_patient, self.owner, self.far_end, sent, len(vertex))
-        self.received[~self.is_patient] = sent[concepts]
+        # A patient receives from all their features, and a concept passes on its own score.
+        row_of = np.full((2, len(self.features)), -1)
+        row_of[scores["is_patient"].to_numpy().astype(int), scored] = np.arange(scores.num_rows)
+        of_patients = self.is_patient[self.owner]
+        targets = np.concatenate([self.owner[of_patients], np.flatnonzero(~self.is_patient)])
+        rows = np.concatenate([row_of[1, self.far_end[of_patients]], row_of[0, concepts]])
+        edges = np.concatenate([self.edges[of_patients], np.ones(len(concepts))])
+        targets, rows, edges = (values[rows >= 0] for values in (targets, rows, edges))
+        weights = damping * edges / scores["degree"].to_numpy()[rows]
+        self.received = weighted_sums(targets, rows, weights, _unpacked(scores, width), len(vertex))
+
         walk = shard["walk_no"].fill_null(-1).to_numpy() - self.block.as_py() * width
         starters = np.flatnonzero((walk >= 0) & (walk < width))
         self.starts = starters, walk[starters]
 
     def to_features(self, restart):
-        """What arrives now, from concepts and starts, and ``late``, by way of the patients."""
-        share = self.damping / np.bincount(self.owner, self.edges)
-        passed_on = self.received * np.where(self.is_patient, share, 1)[:, None]
-        late = self._arrivals(self.is_patient, passed_on, late=True)
-        sends = ~self.is_patient
-        sends[self.starts[0]], passed_on[self.starts[0]] = True, 0
-        passed_on[self.starts] = restart * share[self.starts[0]]
-        return pa.concat_tables([self._arrivals(sends, passed_on, late=False), late])
+        """What the features get from the shard, once each walk's start is given ``restart``."""
+        self.received[self.starts] += restart
+        share = np.where(self.is_patient, self.damping / np.bincount(self.owner, self.edges), 1)
+        weights = self.edges * share[self.owner]
+        sums = weighted_sums(self.far_end, self.owner, weights, self.received, len(self.features))
+        return _packed(self.block, self.features, sums)
 
     def best_patients(self, k):
         """For each walk, the ``k`` candidates besides its start that receive most."""
@@ -52,15 +57,6 @@ class Step:
         walk_no, ids = walk + self.block.as_py() * len(scores), self.shard["vertex"].take(row)
         return pa.table({"walk_no": walk_no, "neighbour_id": ids, "score": scores[walk, row]})
 
-    def _along(self, lists, targets, sources, matrix, height):
-        used = lists[self.owner]
-        return weighted_sums(targets[used], sources[used], self.edges[used], matrix, height)
-
-    def _arrivals(self, lists, amounts, late):
-        sums = self._along(lists, self.far_end, self.owner, amounts, len(self.features))
-        rows = _packed(self.block, self.features, sums)
-        return rows.append_column("late", pa.repeat(late, rows.num_rows))
-
 
 def add_up(parts):
     """The total of one block's partial scores for each feature."""
@@ -77,7 +73,7 @@ def _unpacked(rows, width):
 
 def _packed(block, features, matrix):
     reached = np.flatnonzero(matrix.any(axis=1))
-    kind, data = pa.binary(8 * matrix.shape[1]), pa.py_buffer(matrix[reached].tobytes())
+    kind, data = pa.binary(8 * matrix.shape[1]), pa.py_buffer(matrix[reached].ravel())
     scores = pa.Array.from_buffers(kind, len(reached), [None, data]).cast(pa.binary())
     block = pa.repeat(block, len(reached))
     return pa.table({"block": block, "feature": features.take(reached), "scores": scores})

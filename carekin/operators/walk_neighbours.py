@@ -11,7 +11,7 @@ from collections.abc import Callable
 from operator import methodcaller
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from carekin.functions.measures import nine_digits
@@ -73,29 +73,33 @@ def nearest_by_walk(
 
     lists = materialize(_adjacency_lists(graph, starts, candidates, shards))
     copies = lists.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-    routes = lists.selectExpr("shard", "explode(if(is_patient, features, array(vertex))) feature")
-    routes = materialize(routes.distinct().join(graph.features, "feature"))
+    needed = "explode(if(is_patient, features, array(vertex))) AS feature"
+    routes = lists.selectExpr("shard", "is_patient", needed).distinct()
+    routes = materialize(routes.join(graph.features, "feature"))
 
-    def tiled(rows: DataFrame, shard: str = "shard"):
+    def tiled(rows: DataFrame, shard: str = "shard") -> GroupedData:
         return by_tile(rows, f"block * {shards} + {shard}", blocks * shards)
 
-    def advance(arrivals: DataFrame, finish: Callable[[Step], pa.Table], schema: str) -> DataFrame:
+    def advance(sent: list[DataFrame], finish: Callable[[Step], pa.Table], kind: str) -> DataFrame:
+        """Bring the first scores to the shards' patients, and the second to their concepts."""
+
         def run(scores: pa.Table, shard: pa.Table) -> pa.Table:
             return finish(Step(scores, shard, width, 1 - restart))
 
-        scores = tiled(arrivals, f"pmod(hash(feature), {shards})").applyInArrow(add_up, _SCORES)
-        routed = tiled(scores.join(routes, "feature"))
-        return routed.cogroup(tiled(copies)).applyInArrow(run, schema)
+        scores = (rows.withColumn("is_patient", F.lit(n == 0)) for n, rows in enumerate(sent))
+        routed = union_all(scores).join(routes, ["feature", "is_patient"])
+        return tiled(routed).cogroup(tiled(copies)).applyInArrow(run, kind)
 
+    # Scores need two steps to pass through patients, so those of the last two decide the next.
     tables = LoopTables(spark, keep=2)
-    arrivals = delayed = spark.createDataFrame([], _SCORES).limit(0)
+    before = now = spark.createDataFrame([], _SCORES).limit(0)
     for step in range(1, steps):
         to_features = methodcaller("to_features", 1.0 if step == 1 else restart)
-        sent = tables.store(advance(arrivals, to_features, f"{_SCORES}, late BOOLEAN"))
-        arrivals = delayed.union(sent.where("NOT late").drop("late"))
-        delayed = sent.where("late").drop("late")
+        parts = advance([before, now], to_features, _SCORES)
+        by_feature = tiled(parts, f"pmod(hash(feature), {shards})")
+        before, now = now, tables.store(by_feature.applyInArrow(add_up, _SCORES))
     schema = "walk_no BIGINT, neighbour_id BIGINT, score DOUBLE"
-    best = advance(arrivals, methodcaller("best_patients", k), schema)
+    best = advance([now], methodcaller("best_patients", k), schema)
     return _closest(best.join(starts, "walk_no"), k)
 
 
