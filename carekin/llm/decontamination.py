@@ -121,7 +121,7 @@ def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
     levels = f"""
         transform(
             sequence(1, size(counts) + {min_match - 1}),
-            at -> array_max(slice(counts, greatest(at - {min_match - 1}, 1), least(at, {min_match})))
+            n -> array_max(slice(counts, greatest(n - {min_match - 1}, 1), least(n, {min_match})))
         )
     """
     limits = spread.withColumn("levels", F.sort_array(F.expr(levels), asc=False))

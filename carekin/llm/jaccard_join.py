@@ -4,7 +4,7 @@ A document's set is its distinct shingles, with A-Z in lower case. A text with f
 shingle has them all as one; a text without words has none and links with nothing.
 
 1. Documents with equal sets collapse into one **member**.
-2. Similar sets must share one of their rarest shingles, so members are put into **blocks** by those.
+2. Similar sets must share one of their rarest shingles, so members go into **blocks** by those.
 3. Blocks are cut into tiles. A task builds a signature tree over each side of a tile, whose nodes
    hold OR-combined bitmaps and size ranges, and descends both, dropping pairs of nodes whose
    greatest possible overlap is too small. The pairs of leaves that remain are checked exactly.
@@ -31,9 +31,12 @@ from carekin.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
+# Blocks of up to this many members go without a leader.
 SMALL_BLOCK = 4
 TREE_LEAVES = 512
+# A shingle is common if its count in the sketch stands out by this much.
 RARE_HOLDERS = 1_000
+_IS_FIRST = "doc_id <=> first.doc_id AND text_hash = first.text_hash"
 
 
 def drop_near_duplicates(
@@ -56,23 +59,55 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id reachable by links, and null only if all of those are.
     ``is_first`` marks one document per group: that with this id, and then the least text hash.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    profiles = materialize(_profiles(keyed_texts(docs), shingle_words, ratio))
+    ratio = _as_ratio(threshold)
+    profiles, members, blocks, sets = _prepare(docs, shingle_words, ratio)
+    links = _links(_around_leaders(blocks), sets, ratio).drop("similarity")
+    more_links = _links(_across_labels(blocks, connected_components(links)), sets, ratio)
+    labels = connected_components(links.union(more_links.drop("similarity")))
+    return _per_row(profiles, members, labels)
+
+
+@self_contained
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """``(doc_id, other_id, similarity)`` for all links, the smaller id first and null last.
+
+    The first document with a set stands for its copies, each of which is paired with it alone.
+    Near copies can have very many links; ``near_duplicate_groups`` doesn't need them all.
+    """
+    ratio = _as_ratio(threshold)
+    profiles, members, blocks, sets = _prepare(docs, shingle_words, ratio)
+    links = _links(blocks.selectExpr("*", "member AS label", "true AS probes"), sets, ratio)
+    for end in ("a", "b"):
+        links = lookup_join(links, members.selectExpr(f"member {end}", f"first first_{end}"), end)
+    ends = (f"{pick}(first_a, first_b).doc_id" for pick in ("least", "greatest"))
+    copies = counted_join(profiles.select(*KEY, "digest"), members.where("count > 1"), "digest")
+    copies = copies.where(f"NOT ({_IS_FIRST})").selectExpr("first.doc_id", "doc_id", "1D")
+    pairs = links.selectExpr(*ends, "similarity").union(copies)
+    return pairs.toDF("doc_id", "other_id", "similarity").distinct()
+
+
+def _as_ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _prepare(docs: DataFrame, n: int, ratio: Fraction) -> tuple[DataFrame, ...]:
+    """The stored tables of the rows' profiles, the members, their blocks and their whole sets."""
+    if n < 1:
+        raise ValueError("a shingle needs at least one word")
+    profiles = materialize(_profiles(keyed_texts(docs), n, ratio))
     first = "min(struct(doc_id IS NULL AS nameless, doc_id, text_hash)) AS first"
     members = profiles.where("size > 0").groupBy("digest")
     members = materialize(members.agg(*map(F.expr, ["min(row) member", "count(*) count", first])))
-
     blocks = materialize(_blocks(_without_copies(profiles, members), ratio))
-    sets = materialize(_signed_sets(docs, profiles, blocks, shingle_words))
-    links = _links(_around_leaders(blocks), sets, ratio)
-    more_links = _links(_across_labels(blocks, connected_components(links)), sets, ratio)
-    return _per_row(profiles, members, connected_components(links.union(more_links)))
+    return profiles, members, blocks, materialize(_signed_sets(docs, profiles, blocks, n))
 
 
 def _profiles(texts: DataFrame, n: int, ratio: Fraction) -> DataFrame:
-    """Any fixed order of shingles gives exact results; a sketch of their counts gives a good one."""
+    """Any fixed order of shingles gives exact results; one by sketched counts gives fast ones."""
     count = partial(shingles.count_shingles, n=n)
     sketch = sum_over_tasks(texts.select("text"), count, shingles.SKETCH_COUNTERS)
     settings = {"sketch": sketch.astype(np.float32), "common": 2 * sketch.mean() + RARE_HOLDERS}
@@ -98,7 +133,7 @@ def _blocks(distinct: DataFrame, ratio: Fraction) -> DataFrame:
     # Holders of a common shingle are taken to share it, so they needn't meet in one task.
     postings = distinct.selectExpr(
         "member", "size", "n_rare", "posexplode(prefix) AS (position, shingle)"
-    ).selectExpr("shingle", "member", "size", "position", "if(position < n_rare, NULL, member) salt")
+    ).withColumn("salt", F.expr("if(position < n_rare, NULL, member)"))
     holders = F.count("*").over(Window.partitionBy("shingle", "salt"))
     shared = postings.withColumn("holders", holders).where("holders > 1 OR salt IS NOT NULL")
 
@@ -123,7 +158,8 @@ def _signed_sets(docs: DataFrame, profiles: DataFrame, blocks: DataFrame, n: int
     wanted = profiles.selectExpr(*KEY, "row AS member").join(blocks, "member", "left_semi")
     texts, _ = sift(docs.select("doc_id", "text"), materialize(wanted))
     texts = texts.where("found").dropDuplicates(JOIN_KEY).select("member", "doc.text")
-    signed = per_text(partial(shingles.signed_sets, n=n), "shingles ARRAY<BIGINT>, signature BINARY")
+    kind = "shingles ARRAY<BIGINT>, signature BINARY"
+    signed = per_text(partial(shingles.signed_sets, n=n), kind)
     return texts.select("member", signed.alias("signed")).select("member", "signed.*")
 
 
@@ -153,7 +189,7 @@ def _across_labels(blocks: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _links(rows: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The links ``(a, b)`` between members of one block and two labels, of which one probes."""
+    """``(a, b, similarity)`` for links across labels within a block, where one end probes."""
     tiles = _tiles(materialize(rows), sets).repartition("tile")
     pairs = tiles.sortWithinPartitions("tile", "side", "size").mapInArrow(
         partial(candidate_pairs, threshold=ratio), "a BIGINT, b BIGINT"
@@ -163,9 +199,10 @@ def _links(rows: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     ends = pairs.selectExpr("a", "b", "explode(array(a, b)) AS member")
     ends = lookup_join(ends, sets.select("member", "shingles"), "member")
     both = ends.groupBy("a", "b").agg(F.collect_list("shingles").alias("sets"))
-    overlap, sizes = "size(array_intersect(sets[0], sets[1]))", "size(sets[0]) + size(sets[1])"
-    similar = f"{ratio.denominator + ratio.numerator}L * {overlap} >= {ratio.numerator}L * ({sizes})"
-    return materialize(both.where(similar).select("a", "b"))
+    counts = "size(array_intersect(sets[0], sets[1])) shared", "size(sets[0]) + size(sets[1]) sizes"
+    similar = f"{ratio.denominator}L * shared >= {ratio.numerator}L * (sizes - shared)"
+    links = both.selectExpr("a", "b", *counts).where(similar)
+    return materialize(links.selectExpr("a", "b", "shared / (sizes - shared) AS similarity"))
 
 
 def _tiles(rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -186,7 +223,7 @@ def _tiles(rows: DataFrame, sets: DataFrame) -> DataFrame:
     )
     return rows.selectExpr(
         "xxhash64(block, least(part, other), greatest(part, other)) AS tile",
-        f"CASE WHEN part < other THEN {LEFT} WHEN part > other THEN {RIGHT} ELSE {BOTH} END AS side",
+        f"if(part = other, {BOTH}, if(part < other, {LEFT}, {RIGHT})) AS side",
         *("member", "size", "position", "label", "signature"),
     )
 
@@ -205,7 +242,7 @@ def _per_row(profiles: DataFrame, members: DataFrame, labels: DataFrame) -> Data
         "n_shingles",
         "first.doc_id AS component_id",
         "component_size",
-        "doc_id <=> first.doc_id AND text_hash = first.text_hash AS is_first",
+        f"{_IS_FIRST} AS is_first",
     )
     alone = rows.where("n_shingles = 0").selectExpr(*KEY, "n_shingles", "doc_id", "1L", "true")
     return grouped.union(alone)

@@ -125,7 +125,7 @@ class WordMargins:
         return landmarks.kernel(words, combined)[:, 0] - 1
 
     def __call__(self, texts):
-        """Each text's word with the highest margin, its two highest, and its share of positive ones.
+        """Each text's worst word, its two highest margins, and its share of positive ones.
 
         Where a text lacks a word, the witness is null and the margin minus infinity.
         """

@@ -26,7 +26,8 @@ _HASH = ["high", "low"]
 _KEPT_LINES = """
     flatten(transform(
         transform(
-            sequence(0, (size(lines) - 1) >> 6), block -> coalesce(try_element_at(keep, block), -1L)
+            sequence(0, shiftright(size(lines) - 1, 6)),
+            block -> coalesce(try_element_at(keep, block), -1L)
         ),
         (bits, block) -> filter(slice(lines, 64 * block + 1, 64), (line, i) -> getbit(bits, i) = 1)
     ))
@@ -54,7 +55,7 @@ def keep_bitmaps(
         f"coalesce(all_holders, holders) >= {min_docs:d}"
         " AND NOT doc_id <=> coalesce(first_of_all, first_id)"
     )
-    blocks = dropped.groupBy(*KEY, F.expr("position >> 6 AS block")).agg(
+    blocks = dropped.groupBy(*KEY, F.expr("shiftright(position, 6) AS block")).agg(
         F.expr("bit_or(shiftleft(1L, position & 63)) AS gone")
     )
     return blocks.groupBy(*KEY).agg(
@@ -68,13 +69,15 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A text that loses nothing is passed on as it is, null included. One that loses all is empty.
     """
-    rows = with_findings(docs, bitmaps)
-    return rows.withColumn("lines", F.expr(r"split(coalesce(doc.text, ''), '\n')")).selectExpr(
+    lines = r"split(coalesce(doc.text, ''), '\n')"
+    # As the argument of a function, the text is split once and not once for every block.
+    kept = rf"array_join(transform(array({lines}), lines -> {_KEPT_LINES})[0], '\n')"
+    return with_findings(docs, bitmaps).selectExpr(
         "doc",
         "doc_id",
-        "bigint(size(lines)) AS n_lines",
+        f"bigint(size({lines})) AS n_lines",
         "coalesce(n_dropped, 0) AS n_dropped",
-        rf"if(keep IS NULL, doc.text, array_join({_KEPT_LINES}, '\n')) AS kept_text",
+        f"if(keep IS NULL, doc.text, {kept}) AS kept_text",
     )
 
 

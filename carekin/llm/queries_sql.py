@@ -48,7 +48,8 @@ QUALITY_COUNTS = f"""
     WITH {_windows(5)}, {_LINES},
     repeats AS (
         SELECT doc_id, count(DISTINCT start + step) AS n
-        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1), range(5) r(step)
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),
+             range(5) r(step)
         GROUP BY doc_id
     ),
     duplicates AS (

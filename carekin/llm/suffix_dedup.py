@@ -55,7 +55,8 @@ def report_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All rows and columns of ``docs``, with the removed words cut out. A null text stays null."""
-    return with_text(_with_outcome(docs, min_words), "nvl2(doc.text, string(outcome.kept_text), NULL)")
+    rows = _with_outcome(docs, min_words)
+    return with_text(rows, "nvl2(doc.text, string(outcome.kept_text), NULL)")
 
 
 @self_contained
@@ -75,7 +76,8 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     suffixes = materialize(suffixes)
     buckets = suffixes.where("words != X''").repartition("seed").sortWithinPartitions("seed")
     spans = buckets.mapInArrow(
-        partial(repeated_spans, window=min_words), f"{_DOCUMENT}, start INT, end INT, earlier BOOLEAN"
+        partial(repeated_spans, window=min_words),
+        f"{_DOCUMENT}, start INT, end INT, earlier BOOLEAN",
     )
     spans = spans.unionByName(_crowded_spans(suffixes.where("words = X''"), min_words))
     return spans.groupBy(*KEY).agg(F.expr("collect_set(struct(start, end, earlier)) AS spans"))

@@ -102,7 +102,8 @@ class TokenLedger:
 
 def _described(docs: DataFrame, version: str) -> DataFrame:
     n_bytes = F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes")
-    return docs.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"), n_bytes, "text")
+    tokenizer = F.lit(version).alias("tokenizer")
+    return docs.select("doc_id", "source", "lang", tokenizer, n_bytes, "text")
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Toxicity by a support vector machine with a subsequence string kernel and Nystroem landmarks.
 
 The kernel compares words, so that an insult with letters left out, put in or spaced apart is still
-close to the plain one. A sentence is as toxic as its worst word, the **witness**; the machine learns
+close to the plain one. A sentence is as toxic as its worst word, the **witness**; the model learns
 from labelled sentences by finding witnesses and refitting in turn (Andrews et al., NIPS 2002).
 """
 
@@ -88,7 +88,7 @@ def label_sentences(texts: DataFrame) -> DataFrame:
     sentences = _spelled(bags.selectExpr("bag", "toxic", split))
     cues = _cues(sentences).groupBy("bag").agg(F.collect_list("word").alias("cues"))
     telling = sentences.where("toxic").join(cues, "bag").where("arrays_overlap(words, cues)")
-    return sentences.where("NOT toxic").select("text", "toxic").union(telling.select("text", "toxic"))
+    return sentences.where("NOT toxic").unionByName(telling.drop("cues")).select("text", "toxic")
 
 
 def fit_on_sentences(sentences: DataFrame, landmarks: int = LANDMARKS) -> ToxicityModel:

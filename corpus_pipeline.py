@@ -2,15 +2,21 @@
 
 ``sf_dir`` is a folder with the tables ``documents``, ``labels`` and ``benchmark``. Every stage but
 the last returns the columns of the documents that it was given.
+
+As a script: ``python corpus_pipeline.py SOURCE OUTPUT``.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.llm import byte_bpe, decontamination, jaccard_join, line_dedup, quality_rules
 from carekin.llm.corpus import read_table
+from carekin.session import start_session
+from carekin.sources.outputs import Output
 from carekin.sources.scratch import materialize
 
 
@@ -21,8 +27,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut widely shared lines and update ``n_chars``. A document that loses all stays, empty."""
-    cut = line_dedup.drop_shared_lines(docs)
+    """Cut widely shared lines and update ``n_chars``. Documents left without a word go."""
+    cut = line_dedup.drop_shared_lines(docs).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cut
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -67,3 +73,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    source, output = sys.argv[1:]
+    session = start_session("corpus-pipeline")
+    Output(session, output).save("tokens", run(session, source))

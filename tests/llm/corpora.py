@@ -54,7 +54,8 @@ def odd_rows() -> Rows:
         *("x" * 70_000, "again " * 3_000, "dos line\r\n" * 30, "<|endoftext|> <unk> ▁ it's 12"),
         prose("long", 90_000, line=9),
     ]
-    return [*enumerate(texts, 9_000), (-(2**63), prose("least", 60)), (2**63 - 1, prose("most", 60))]
+    extremes = [(-(2**63), prose("least", 60)), (2**63 - 1, prose("most", 60))]
+    return [*enumerate(texts, 9_000), *extremes]
 
 
 def unruly_rows() -> Rows:

@@ -21,7 +21,8 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(ranks: dict[bytes, int]):
-    library = tiktoken.Encoding("", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pattern = byte_bpe.PATTERN
+    library = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: np.array(library.encode_ordinary(text or ""), "<u4").tobytes()
 
 
@@ -73,7 +74,8 @@ def test_a_token_that_no_merges_reach_is_still_used_whole():
 def test_unruly_rows_and_an_empty_table_make_the_round_trip(spark, tokenizer):
     for rows in (unruly_rows(), []):
         expected = as_docs(spark, [(id, text or "") for id, text in rows])
-        decoded = byte_bpe.decode(byte_bpe.encode(as_docs(spark, rows), tokenizer), tokenizer, "text")
+        encoded = byte_bpe.encode(as_docs(spark, rows), tokenizer)
+        decoded = byte_bpe.decode(encoded, tokenizer, "text")
         found = decoded.withColumn("text", decoded["text"].cast("string")).toArrow()
         assert_same(found.select(expected.columns), expected)
 

@@ -82,7 +82,8 @@ def test_no_leak_is_lost_to_templates_or_to_a_full_filter(spark, small_batches,
     draw, phrases = random.Random(0), [prose(n, 2 + n % 5).replace(".", "") for n in range(12)]
 
     def texts(count: int, longest: int) -> Rows:
-        chosen = (draw.choices(phrases, range(12), k=draw.randint(1, longest)) for _ in range(count))
+        lengths = (draw.randint(1, longest) for _ in range(count))
+        chosen = (draw.choices(phrases, range(12), k=length) for length in lengths)
         return list(enumerate(map(" ".join, chosen)))
 
     rows, items, expected = texts(40, 8), texts(25, 5), []
@@ -98,5 +99,6 @@ def test_no_leak_is_lost_to_templates_or_to_a_full_filter(spark, small_batches,
 def test_empty_tables(spark):
     docs, items = [(1, prose(1, 20))], [(1, prose(1, 20))]
     for rows, benchmark in [(docs, []), ([], items)]:
-        found = decontamination.drop_contaminated(as_docs(spark, rows), as_benchmark(spark, benchmark))
+        tables = as_docs(spark, rows), as_benchmark(spark, benchmark)
+        found = decontamination.drop_contaminated(*tables)
         assert_same(found, as_docs(spark, rows))

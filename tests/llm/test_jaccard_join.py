@@ -69,6 +69,19 @@ def test_groups_equal_brute_force_with_every_block_split(spark, small_batches, m
     assert_rows(found.drop("text_hash", "is_first"), groups_of(rows, 5, "0.8"))
 
 
+def test_all_links_are_listed_between_the_first_of_each_set(spark):
+    rows = sorted(families())
+    first = {frozenset(shingle_set(text, 2)): id for id, text in reversed(rows)}
+    sets = sorted(first, key=first.get)
+    expected = [
+        (first[sets[a]], first[sets[b]], brute_force.jaccard(sets[a], sets[b]))
+        for a, b in similar_pairs(sets, Fraction(1, 2))
+    ]
+    originals = [(first[frozenset(shingle_set(text, 2))], id, 1.0) for id, text in rows]
+    expected += [pair for pair in originals if pair[0] != pair[1]]
+    assert_rows(jaccard_join.similar_pairs(as_docs(spark, rows + rows[:9]), 2, 0.5), expected)
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words, others = prose("on", 23).split(), prose("under", 24).split()
     rows = list(enumerate(map(" ".join, [words, words[:20], others, others[:20]])))
@@ -81,7 +94,7 @@ def test_thousands_of_near_copies_take_few_comparisons(spark, monkeypatch):
 
     def store_and_count(frame):
         stored = store(frame)
-        if stored.columns == ["a", "b"]:
+        if stored.columns[:2] == ["a", "b"]:
             counted.append(stored.count())
         return stored
 
@@ -95,7 +108,8 @@ def test_thousands_of_near_copies_take_few_comparisons(spark, monkeypatch):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose("kept", 100)
-    rows = [(3, text), (3, text), (None, text), (7, edited(text, 1, 0)), (1, None), (2, ""), (2, "")]
+    rows = [(3, text), (3, text), (None, text), (7, edited(text, 1, 0))]
+    rows += [(1, None), (2, ""), (2, "")]
     rows += [(None, prose("nameless", 9)), (4, prose("alone", 30))]
     found = jaccard_join.drop_near_duplicates(as_docs(spark, rows))
     assert_same(found, as_docs(spark, [rows[0], *rows[4:6], *rows[7:]]))

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from carekin.llm import kneser_ney
 from carekin.llm.corpus import read_table
@@ -56,23 +57,26 @@ def test_scores_equal_the_plain_recursion(spark, sample, small_batches, monkeypa
     trusted = [(id, text) for id, text in rows[:150] if "!!" not in text]
     plain = PlainModel([text for _, text in trusted], order)
     context = ("of", "the")[: order - 1]
-    assert sum(plain.probability((*context, w)) for w in [*plain.followers[()], ""]) == pytest.approx(1)
+    vocabulary = [*plain.followers[()], " unknown"]
+    assert sum(plain.probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
     model = kneser_ney.fit_ngram_model(as_docs(spark, trusted), order)
     scored = rows[130:] + unruly_rows()
-    found = kneser_ney.perplexities(as_docs(spark, scored), model).select("doc_id", "n_tokens", "score")
+    found = kneser_ney.perplexities(as_docs(spark, scored), model)["doc_id", "n_tokens", "score"]
     assert_rows(found, [(id, len(words_of(text)) + 1, plain.score(text)) for id, text in scored])
 
 
 def test_each_language_loses_its_worst_tenth_which_is_junk(spark, larger_sample):
     docs, labels = (read_table(spark, larger_sample, table) for table in ("documents", "labels"))
-    model = kneser_ney.fit_ngram_model(kneser_ney.trusted_sample(docs, labels.where("doc_id % 2 = 0")))
+    trusted = kneser_ney.trusted_sample(docs, labels.where("doc_id % 2 = 0"))
+    model = kneser_ney.fit_ngram_model(trusted)
     found = kneser_ney.classify_by_perplexity(docs, model)
     for rows in brute_force.grouped(rows_of(found.select("lang", "perplexity", "kept"))).values():
         quantile = rows[math.ceil(0.9 * len(rows)) - 1][0]
-        assert all(kept == (value <= quantile) for value, kept in rows if not 1 < value / quantile < 1.001)
+        clear_cases = [(value, kept) for value, kept in rows if not 1 < value / quantile < 1.001]
+        assert all(kept == (value <= quantile) for value, kept in clear_cases)
     unseen = found.join(labels.where("doc_id % 2 = 1 OR quality = 0"), "doc_id")
-    kept = dict(unseen.selectExpr("quality", "int(kept) kept").groupBy("quality").avg("kept").collect())
+    kept = dict(unseen.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.95 and kept[0] <= 0.5
 
 

@@ -51,7 +51,8 @@ def test_limits_case_and_unruly_rows(spark):
     rows = [(id, "\n".join([*shared, "ÉÈ"[id % 2] * 25, "éè"[id % 2] * 25])) for id in range(4)]
     rows += [(id, f"{FOOTER}\n{n}") for n, id in enumerate([None, 10, 11, 11])]
     rows += [(None, f"only without an id, thrice\n{n}") for n in range(3)] + unruly_rows()
-    rows += [(id, "\n".join(prose(n * (id if n % 3 else 1), 5) for n in range(200))) for id in (5, 6, 7)]
+    for id in (5, 6, 7):
+        rows.append((id, "\n".join(prose(n * (id if n % 3 else 1), 5) for n in range(200))))
     found = line_dedup.drop_shared_lines(as_docs(spark, rows))
     assert_same(found, as_docs(spark, without_shared_lines(rows)))
 

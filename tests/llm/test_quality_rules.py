@@ -45,7 +45,8 @@ def test_line_labels_alone_tell_held_out_junk_from_prose(spark, larger_sample):
 
 def test_training_overrules_the_rules(spark):
     rows = [(id, prose(id, 80, 10).upper() if id % 2 else prose(id, 80, 10)) for id in range(60)]
-    labels = as_labels(spark, "quality", [(id, id % 2) for id in range(40)] + [(None, 1), (41, None)])
+    known = [(id, id % 2) for id in range(40)]
+    labels = as_labels(spark, "quality", [*known, (None, 1), (41, None)])
     docs = as_docs(spark, rows)
     found = quality_rules.drop_low_quality(docs, quality_rules.fit_line_model(docs, labels))
     assert_same(found, as_docs(spark, rows[1::2]))

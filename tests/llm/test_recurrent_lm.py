@@ -61,7 +61,7 @@ def test_gradient_equals_finite_differences(network):
         assert change / 2 == pytest.approx(gradient @ step, rel=1e-5, abs=1e-14)
 
 
-def test_counts_equal_their_statement_when_most_are_joined(spark, corpus, small_batches, monkeypatch):
+def test_joined_counts_equal_their_statement(spark, corpus, small_batches, monkeypatch):
     monkeypatch.setattr(recurrent_lm, "FREQUENT_TOKENS", 300)
     documents = read(corpus, "documents")
     ids = documents["doc_id"].to_pylist()

@@ -40,7 +40,7 @@ def overlapping_excerpts() -> Rows:
     draw, passage = random.Random(0), prose("passage", 260).split()
     starts = [draw.randrange(200) for _ in range(60)]
     parts = [" ".join(passage[start : start + draw.randint(45, 64)]) for start in starts]
-    return [(id, f"{prose(id, id % 40)}\n{part} {prose(-id, id % 7)}") for id, part in enumerate(parts)]
+    return [(n, f"{prose(n, n % 40)}\n{part} {prose(-n, n % 7)}") for n, part in enumerate(parts)]
 
 
 def test_job_equals_its_statement(spark, corpus):

@@ -29,7 +29,7 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path, as_if_huge, m
     for batch in range(4):
         deleted = draw.sample(range(40), 8)
         rows = [
-            (id, draw.choice(["web", "web", None]), draw.choice("ab"), version, draw.randrange(9), 5)
+            (id, draw.choice([*"ww", None]), draw.choice("ab"), version, draw.randrange(9), 5)
             for version in ("v1", "v2")
             for id in draw.sample(range(30), 12)
         ]
@@ -64,7 +64,8 @@ def test_a_batch_counts_once_however_often_it_is_tried(spark, tmp_path, monkeypa
 def test_nulls_rival_counts_and_an_empty_batch(spark):
     ledger = TokenLedger(spark)
     assert ledger.commit("empty")
-    rows = [(None, None, None, None, 2, None)] * 2 + [(1, "a", "x", "v", 4, 1), (1, "b", "x", "v", 5, 1)]
+    rows = [(None, None, None, None, 2, None)] * 2
+    rows += [(1, "a", "x", "v", 4, 1), (1, "b", "x", "v", 5, 1)]
     ledger.commit("odd", as_counts(spark, rows))
     assert_rows(ledger.totals(), [(None, None, "", 2, 4, 0), ("b", "x", "v", 1, 5, 1)])
 

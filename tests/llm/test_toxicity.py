@@ -54,7 +54,8 @@ def test_spelling_sees_through_filler_and_covers_long_words():
 def test_disguised_insults_are_caught_wherever_they_stand(spark):
     sentences = [(prose(n, 10), False) for n in range(600)] + [(None, True), ("unsure", None)]
     sentences += [(f"{prose(n, 4)} {INSULTS[n % 3]} {prose(-n, 4)}", True) for n in range(60)]
-    model = toxicity.fit_on_sentences(spark.createDataFrame(sentences, "text STRING, toxic BOOLEAN"))
+    labelled = spark.createDataFrame(sentences, "text STRING, toxic BOOLEAN")
+    model = toxicity.fit_on_sentences(labelled)
     disguises = ["NUMBSKULL", "numbskxull", "numskull", "bl*ck.head", "blockheaad", "h a l f w i t"]
     toxic = [(n, f"{prose(('new', n), 30)} {word}") for n, word in enumerate(disguises)]
     toxic.append((99, f"{prose('long', 40_000)} halfwit"))
@@ -79,7 +80,8 @@ def test_held_out_documents(spark, larger_sample):
 
 def test_without_toxic_examples_everything_scores_low(spark, small_batches):
     docs = as_docs(spark, unruly_rows())
-    labels = as_labels(spark, "toxic", [(8_000, 0), (8_000, 0), (9_000, 0), (8_001, None), (None, 1)])
+    known = [(8_000, 0), (8_000, 0), (9_000, 0)]
+    labels = as_labels(spark, "toxic", [*known, (8_001, None), (None, 1)])
     model = toxicity.fit_on_documents(docs, labels)
     assert toxicity.score_toxicity(docs, model).where("score < 0.1").count() == len(unruly_rows())
 
