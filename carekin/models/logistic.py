@@ -107,7 +107,9 @@ def _minimize(loss: Callable, point: np.ndarray, curvature: np.ndarray, slope: f
         if new_value > value + 1e-4 * gradient @ step:
             length /= 4
         else:
-            history.append((step, new_gradient - gradient))
+            change = new_gradient - gradient
+            history.append((step, change))
+            curvature = curvature * (change @ (change / curvature)) / (step @ change)
             point, value, gradient, length = point + step, new_value, new_gradient, 1.0
     raise RuntimeError(f"the logistic model didn't converge in {MAX_PASSES} passes")
 
