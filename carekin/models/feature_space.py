@@ -45,14 +45,14 @@ class FeatureSpace:
         learned = self.features.sparkSession.createDataFrame(learned)
         return described(self.features.join(learned, "position").drop("position"))
 
-    def indexed(self, sets: SetTable) -> DataFrame:
+    def indexed(self, sets: SetTable, min_partitions: int = 1) -> DataFrame:
         """The sets with the ``indices`` of their features, which are their positions in order.
 
         Partitions and their order follow from the data alone, so that training gives the same
         model however the source's rows lie and however large the cluster is.
         """
         others = [name for name in sets.frame.columns if name != "features"]
-        partitions = max(math.ceil(sets.entries / _ENTRIES_PER_PARTITION), _MIN_PARTITIONS)
+        partitions = max(math.ceil(sets.entries / _ENTRIES_PER_PARTITION), min_partitions)
         return (
             lookup_join(feature_rows(sets.frame), self.features.drop("holders"), "feature", "left")
             .repartition(partitions, "person_id")
@@ -69,7 +69,7 @@ class FeatureSpace:
                                  'values', array_repeat({value}, size(indices)))"""
         text = F.expr(f"to_json(struct({parts} AS vector))")
         vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
-        return self.indexed(sets).withColumn("vector", vector).drop("indices")
+        return self.indexed(sets, _MIN_PARTITIONS).withColumn("vector", vector).drop("indices")
 
 
 def described(matrix: DataFrame) -> DataFrame:

@@ -22,8 +22,6 @@ from carekin.operators.features import feature_rows
 from carekin.operators.joins import lookup_join
 
 MAX_PASSES = 500
-# The search ends when the gradient proves the weights to be about this close to the best ones.
-_ACCURACY = 1e-3
 _REMEMBERED_STEPS = 8
 
 
@@ -32,11 +30,12 @@ class Model(NamedTuple):
     intercept: float
 
 
-def fit(rows: DataFrame, features: int, penalty: float) -> Model:
+def fit(rows: DataFrame, features: int, penalty: float, accuracy: float = 1e-3) -> Model:
     """Weights and intercept that minimize mean log loss plus ``penalty`` times the squared weights.
 
     ``rows`` has the ``indices`` of a patient's features, and ``dead``. With one class only the
     intercept is infinite, so that class is certain; with no rows it is NaN, and predicts nothing.
+    The search ends when the gradient shows the weights to be within about ``accuracy`` of the best.
     """
     if penalty <= 0:
         raise ValueError(f"the penalty must be positive, not {penalty}")
@@ -53,7 +52,7 @@ def fit(rows: DataFrame, features: int, penalty: float) -> Model:
     holders = _by_index(rows.selectExpr("explode(indices) AS index", "1D AS value"), features + 1)
     curvature = rate * (1 - rate) * holders / patients + ridge
     loss = partial(_loss, rows, patients, ridge)
-    best = _minimize(loss, start, curvature, slope=2 * penalty * _ACCURACY)
+    best = _minimize(loss, start, curvature, slope=2 * penalty * accuracy)
     return Model(best[:-1], float(best[-1]))
 
 

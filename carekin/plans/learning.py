@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,8 @@ def mortality_cross_validated_risk(
     space = FeatureSpace.of(labelled.frame)
     with cached(space.indexed(labelled)) as indexed:
         others = [indexed.where(f"fold != {fold}") for fold in range(FOLDS)]
-        models = run_together(spark, lambda rows: logistic.fit(rows, space.size, penalty), others)
+        fit = partial(logistic.fit, features=space.size, penalty=penalty, accuracy=0.1)
+        models = run_together(spark, fit, others)
 
     weights = materialize(space.table(weights=np.column_stack([model.weights for model in models])))
     summed = times(labelled.frame, weights, "weights", FOLDS)
