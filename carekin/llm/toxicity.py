@@ -18,7 +18,7 @@ from carekin.llm.kernels.subsequences import MAX_LETTERS, Landmarks, WordMargins
 from carekin.llm.steps import per_text, self_contained
 from carekin.operators.joins import counted_join
 from carekin.operators.ranking import top_per_group
-from carekin.sources.scratch import materialize, scratch_scope
+from carekin.sources.scratch import cached, materialize, scratch_scope
 
 MAX_DOCUMENTS = 8_000
 MAX_WITNESSES = 1_000
@@ -155,13 +155,13 @@ def _foremost(witnesses: DataFrame, clean_order: str) -> tuple[dict[bytes, int],
     words = witnesses.groupBy("witness").agg(
         F.expr("sum(if(toxic, 1, -1)) AS votes"), F.expr(f"{clean_order} AS place")
     )
-    words = words.where("witness IS NOT NULL AND votes != 0").selectExpr("*", "votes > 0 AS toxic")
-    order = [F.expr("if(toxic, votes, place)").desc(), "witness"]
-    rows = top_per_group(words, ["toxic"], order, MAX_WITNESSES).collect()
-    sides = {True: {}, False: {}}
-    for row in sorted(rows, key=lambda row: row.rank):
-        sides[row.toxic][bytes(row.witness)] = abs(row.votes)
-    return sides[True], sides[False]
+
+    def first(side: str, order: str) -> dict[bytes, int]:
+        rows = words.dropna().where(side).orderBy(F.desc(order), "witness").take(MAX_WITNESSES)
+        return {bytes(row.witness): abs(row.votes) for row in rows}
+
+    with cached(words):
+        return first("votes > 0", "votes"), first("votes < 0", "place")
 
 
 def _fit_words(toxic: dict[bytes, int], clean: dict[bytes, int], landmarks: int) -> WordMargins:
