@@ -22,7 +22,7 @@ from carekin.llm.kernels.adam import Adam
 from carekin.llm.kernels.arrays import unpacked
 from carekin.llm.kernels.gru import Gru
 from carekin.llm.kernels.lexicon import END_TOKEN, STEMS, Lexicon, count_tokens
-from carekin.llm.steps import per_text, self_contained, sum_over_tasks
+from carekin.llm.steps import most_frequent, per_text, self_contained, sum_over_tasks
 from carekin.operators.joins import lookup_join
 from carekin.sources.scratch import materialize
 
@@ -57,9 +57,11 @@ def count_vocabulary(docs: DataFrame) -> Vocabulary:
     counts = materialize(counts.groupBy("token", "stem").agg(F.sum("count").alias("count")))
     stems = counts.groupBy("stem").agg(F.sum("count"), F.count("*")).toArrow()
     stem, total, different = (column.to_numpy() for column in stems.columns)
-    frequent = counts.orderBy(F.col("token") != END_TOKEN, F.desc("count"), "token")
-    frequent = (column.to_numpy() for column in frequent.limit(FREQUENT_TOKENS).toArrow().columns)
-    lexicon = Lexicon(*frequent, np.bincount(stem, total, STEMS))
+    is_end = F.col("token") == END_TOKEN
+    words = most_frequent(counts.where(~is_end), "count", FREQUENT_TOKENS).toArrow()
+    words = words.sort_by([("count", "descending"), ("token", "ascending")])
+    frequent = pa.concat_tables([counts.where(is_end).toArrow(), words]).columns
+    lexicon = Lexicon(*(column.to_numpy() for column in frequent), np.bincount(stem, total, STEMS))
     return Vocabulary(counts, lexicon, int(total.sum()), int(different.sum()))
 
 
@@ -74,7 +76,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *passed_on: str) -> DataFram
 
 
 def train(encoded: DataFrame, vocabulary: Vocabulary) -> Gru:
-    """In each step, every task trains on its share of the step's rows, and the results are averaged.
+    """In each step, every task trains on its part of the step's rows, and their weights are pooled.
 
     The weights depend a little on how the rows are partitioned. Without rows they stay untrained.
     """
@@ -112,7 +114,7 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, network: Gru) -> DataFrame
         "n_tokens",
         "known + coalesce(rare_known, 0) AS n_known",
         f"{vocabulary.total}L AS train_tokens",
-        f"smoothed + coalesce(rare_smoothed, 0) - n_tokens * log10({smoothed_total}L) AS base_score",
+        f"smoothed + nvl(rare_smoothed, 0) - n_tokens * log10({smoothed_total}L) AS base_score",
         "units + within_units + coalesce(rare_within_units, 0) AS score",
     )
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

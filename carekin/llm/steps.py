@@ -7,7 +7,7 @@ from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carekin.llm.kernels.hashing import BloomFilter
@@ -85,6 +85,17 @@ def sum_over_tasks(
     return add(totals.toArrow().to_batches())
 
 
+def most_frequent(rows: DataFrame, count: str, limit: int) -> DataFrame:
+    """The rows with the highest ``count``: at most ``limit``, and of equal counts all or none.
+
+    The cut comes from a histogram, since a sort with a large limit would end in a single task.
+    """
+    from_the_top = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy(F.desc(count)))
+    histogram = rows.groupBy(count).agg(F.count("*").alias("rows"))
+    too_many = histogram.withColumn("so_far", from_the_top).where(f"so_far > {limit:d}")
+    return rows.where(F.col(count) > (too_many.agg(F.max(count)).first()[0] or 0))
+
+
 def bloom_filter(hashes: DataFrame) -> BloomFilter:
     """A filter of ``FILTER_CELLS`` cells (8 MB) over a one-column table of any number of hashes.
 
