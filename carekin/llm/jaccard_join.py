@@ -21,32 +21,28 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carekin.llm.corpus import JOIN_KEY, KEY, keyed_texts, sift
+from carekin.llm import linking
+from carekin.llm.corpus import KEY, keyed_texts, sift
 from carekin.llm.kernels import shingles
-from carekin.llm.kernels.signature_tree import BOTH, LEFT, RIGHT, candidate_pairs
-from carekin.llm.steps import per_text, self_contained, split_by_filter, sum_over_tasks
+from carekin.llm.kernels.signature_tree import candidate_pairs
+from carekin.llm.linking import IS_FIRST, SHINGLE_WORDS, THRESHOLD, across_labels
+from carekin.llm.steps import per_text, self_contained, sum_over_tasks
 from carekin.operators.components import connected_components
 from carekin.operators.joins import counted_join, lookup_join
 from carekin.sources.scratch import materialize
 
-SHINGLE_WORDS = 5
-THRESHOLD = 0.8
 # Blocks of up to this many members go without a leader.
 SMALL_BLOCK = 4
 TREE_LEAVES = 512
 # A shingle is common if its count in the sketch stands out by this much.
 RARE_HOLDERS = 1_000
-_IS_FIRST = "doc_id <=> first.doc_id AND text_hash = first.text_hash"
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The first document of each group, with all its columns; of repeated rows, one."""
-    groups = near_duplicate_groups(docs, shingle_words, threshold).groupBy(*KEY, "is_first").count()
-    suspects, clear = sift(docs, materialize(groups.where("NOT is_first OR count > 1")))
-    firsts = suspects.where("is_first IS NOT false").dropDuplicates(JOIN_KEY)
-    return clear.select("doc.*").union(firsts.select("doc.*"))
+    return linking.first_of_each_group(docs, near_duplicate_groups(docs, shingle_words, threshold))
 
 
 @self_contained
@@ -59,12 +55,12 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id reachable by links, and null only if all of those are.
     ``is_first`` marks one document per group: that with this id, and then the least text hash.
     """
-    ratio = _as_ratio(threshold)
+    ratio = linking.as_ratio(threshold)
     profiles, members, blocks, sets = _prepare(docs, shingle_words, ratio)
     links = _links(_around_leaders(blocks), sets, ratio).drop("similarity")
-    more_links = _links(_across_labels(blocks, connected_components(links)), sets, ratio)
+    more_links = _links(across_labels(blocks, connected_components(links)), sets, ratio)
     labels = connected_components(links.union(more_links.drop("similarity")))
-    return _per_row(profiles, members, labels)
+    return linking.groups_per_row(profiles, members, labels)
 
 
 @self_contained
@@ -76,33 +72,25 @@ def similar_pairs(
     The first document with a set stands for its copies, each of which is paired with it alone.
     Near copies can have very many links; ``near_duplicate_groups`` doesn't need them all.
     """
-    ratio = _as_ratio(threshold)
+    ratio = linking.as_ratio(threshold)
     profiles, members, blocks, sets = _prepare(docs, shingle_words, ratio)
     links = _links(blocks.selectExpr("*", "member AS label", "true AS probes"), sets, ratio)
     for end in ("a", "b"):
         links = lookup_join(links, members.selectExpr(f"member {end}", f"first first_{end}"), end)
     ends = (f"{pick}(first_a, first_b).doc_id" for pick in ("least", "greatest"))
     copies = counted_join(profiles.select(*KEY, "digest"), members.where("count > 1"), "digest")
-    copies = copies.where(f"NOT ({_IS_FIRST})").selectExpr("first.doc_id", "doc_id", "1D")
+    copies = copies.where(f"NOT ({IS_FIRST})").selectExpr("first.doc_id", "doc_id", "1D")
     pairs = links.selectExpr(*ends, "similarity").union(copies)
     return pairs.toDF("doc_id", "other_id", "similarity").distinct()
 
 
-def _as_ratio(threshold: float) -> Fraction:
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    return Fraction(threshold).limit_denominator(1_000_000)
-
-
 def _prepare(docs: DataFrame, n: int, ratio: Fraction) -> tuple[DataFrame, ...]:
     """The stored tables of the rows' profiles, the members, their blocks and their whole sets."""
     if n < 1:
         raise ValueError("a shingle needs at least one word")
     profiles = materialize(_profiles(keyed_texts(docs), n, ratio))
-    first = "min(struct(doc_id IS NULL AS nameless, doc_id, text_hash)) AS first"
-    members = profiles.where("size > 0").groupBy("digest")
-    members = materialize(members.agg(*map(F.expr, ["min(row) member", "count(*) count", first])))
-    blocks = materialize(_blocks(_without_copies(profiles, members), ratio))
+    members = linking.members_of(profiles)
+    blocks = materialize(_blocks(linking.without_copies(profiles, members), ratio))
     return profiles, members, blocks, materialize(_signed_sets(docs, profiles, blocks, n))
 
 
@@ -119,15 +107,6 @@ def _profiles(texts: DataFrame, n: int, ratio: Fraction) -> DataFrame:
     return profiles.selectExpr(*KEY, "profile.*", "monotonically_increasing_id() AS row")
 
 
-def _without_copies(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's profile. Those of sets that occur once aren't shuffled."""
-    rows = profiles.withColumnRenamed("row", "member")
-    copied = members.where("count > 1").selectExpr("digest", "count", "member AS chosen")
-    suspects, single = split_by_filter(rows, copied, "xxhash64(digest)")
-    suspects = counted_join(suspects, copied, "digest", "left")
-    return single.union(suspects.where("member = nvl(chosen, member)").select(*rows.columns))
-
-
 def _blocks(distinct: DataFrame, ratio: Fraction) -> DataFrame:
     """``(block, member, size, position)`` such that any two similar members share a block."""
     # Holders of a common shingle are taken to share it, so they needn't meet in one task.
@@ -178,19 +157,10 @@ def _around_leaders(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _across_labels(blocks: DataFrame, labels: DataFrame) -> DataFrame:
-    """The blocks that aren't yet one component. All but their largest component's members probe."""
-    rows = blocks.join(labels.toDF("member", "label"), "member", "left")
-    rows = materialize(rows.withColumn("label", F.coalesce("label", "member")))
-    mixed = rows.groupBy("block", "label").count().groupBy("block")
-    mixed = mixed.agg(F.expr("sum(count) AS count"), F.expr("max(struct(count, label)) AS core"))
-    rows = counted_join(rows, materialize(mixed.where("core.count < count")), "block")
-    return rows.selectExpr(*blocks.columns, "label", "label != core.label AS probes")
-
-
 def _links(rows: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """``(a, b, similarity)`` for links across labels within a block, where one end probes."""
-    tiles = _tiles(materialize(rows), sets).repartition("tile")
+    signatures = sets.select("member", "signature")
+    tiles = linking.tiles(materialize(rows), signatures, TREE_LEAVES).repartition("tile")
     pairs = tiles.sortWithinPartitions("tile", "side", "size").mapInArrow(
         partial(candidate_pairs, threshold=ratio), "a BIGINT, b BIGINT"
     )
@@ -203,46 +173,3 @@ def _links(rows: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     similar = f"{ratio.denominator}L * shared >= {ratio.numerator}L * (sizes - shared)"
     links = both.selectExpr("a", "b", *counts).where(similar)
     return materialize(links.selectExpr("a", "b", "shared / (sizes - shared) AS similarity"))
-
-
-def _tiles(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Cut each block into parts of about ``TREE_LEAVES`` members, the probing parts first.
-
-    A tile is a probing part together with itself or with any later part.
-    """
-    parts = rows.groupBy("block").agg(
-        F.expr("count(*) AS count"),
-        F.expr(f"int(ceil(count_if(probes) / {TREE_LEAVES})) AS probing"),
-        F.expr(f"int(ceil(count_if(NOT probes) / {TREE_LEAVES})) AS passive"),
-    )
-    rows = counted_join(rows, materialize(parts), "block")
-    rows = rows.join(sets.select("member", "signature"), "member").selectExpr(
-        "*",
-        "if(probes, pmod(hash(member), probing), probing + pmod(hash(member), passive)) AS part",
-        "explode(sequence(0, probing + if(probes, passive, 0) - 1)) AS other",
-    )
-    return rows.selectExpr(
-        "xxhash64(block, least(part, other), greatest(part, other)) AS tile",
-        f"if(part = other, {BOTH}, if(part < other, {LEFT}, {RIGHT})) AS side",
-        *("member", "size", "position", "label", "signature"),
-    )
-
-
-def _per_row(profiles: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
-    members = members.join(labels.toDF("member", "label"), "member", "left")
-    members = members.selectExpr("digest", "first", "count AS rows", "nvl(label, member) AS label")
-    groups = members.groupBy("label").agg(
-        *map(F.expr, ["count(*) AS count", "min(first) AS first", "sum(rows) AS component_size"])
-    )
-    members = counted_join(members.drop("first"), materialize(groups), "label")
-    members = materialize(members.selectExpr("digest", "first", "component_size", "rows AS count"))
-    rows = profiles.selectExpr(*KEY, "bigint(size) AS n_shingles", "digest")
-    grouped = counted_join(rows.where("n_shingles > 0"), members, "digest").selectExpr(
-        *KEY,
-        "n_shingles",
-        "first.doc_id AS component_id",
-        "component_size",
-        f"{_IS_FIRST} AS is_first",
-    )
-    alone = rows.where("n_shingles = 0").selectExpr(*KEY, "n_shingles", "doc_id", "1L", "true")
-    return grouped.union(alone)

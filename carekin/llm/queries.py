@@ -1,7 +1,7 @@
-"""The operators as jobs over a folder with the tables ``documents``, ``labels`` and ``benchmark``.
+"""The operators as jobs over a folder of corpus tables.
 
-Each returns one row per document. Long outputs, such as texts and ids, are given as digests, so
-that two runs or two corpora are cheap to compare.
+Most return one row per document, conversation or vector. Long outputs, such as texts and ids, are
+given as digests, so that two runs or two corpora are cheap to compare.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from carekin.llm import (
     byte_bpe,
+    clustering,
+    conversation_repair,
     decontamination,
     jaccard_join,
     kneser_ney,
     line_dedup,
+    minhash_dedup,
     quality_rules,
     recurrent_lm,
     suffix_dedup,
@@ -90,6 +93,31 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversation's faults, the cheapest edits that mend it, and a digest of the result."""
+    return conversation_repair.repair_report(read_table(spark, folder, "conversations"))
+
+
+def minhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups linked by a Jaccard similarity of 0.8 on four-word shingles; the first one is kept."""
+    groups = minhash_dedup.duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id kept")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The vector's place among 40 clusters, their inertia, and a digest of its centroid."""
+    embeddings = read_table(spark, folder, "embeddings")
+    found = clustering.cluster_embeddings(embeddings, dimensions=64, clusters=40, seed=2)
+    clusters = found.clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "sum(inertia) OVER (PARTITION BY 0) AS inertia",
+        "sha2(array_join(centroid, ','), 256) AS centroid_sha256",
+    )
+    described = found.members.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by checksum of the id, which any other tool can repeat. A null id is in no fold."""
     return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")

@@ -25,6 +25,30 @@ def _windows(length: int) -> str:
         )"""
 
 
+def _reached(percent: int) -> str:
+    """``sets`` of four-word shingles, and all that each has ``reached`` by such similar ones."""
+    return f"""
+        sets AS (
+            SELECT doc_id, list_distinct([
+                array_to_string(words[i:i + 3], ' ')
+                FOR i IN range(1, greatest(len(words) - 3, least(len(words), 1)) + 1)
+            ]) AS shingles
+            FROM (SELECT doc_id, {_words(_lowered("text"))} AS words FROM documents)
+        ),
+        held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+        links AS MATERIALIZED (
+            SELECT a.doc_id AS one, b.doc_id AS other
+            FROM held a JOIN held b USING (shingle)
+            GROUP BY a.doc_id, b.doc_id, a.size, b.size
+            HAVING 100 * count(*) >= {percent} * (a.size + b.size - count(*))
+        ),
+        reached(doc_id, other) AS (
+            SELECT doc_id, doc_id FROM documents
+            UNION
+            SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
+        )"""
+
+
 _LINES = """
     lines AS (
         SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
@@ -65,30 +89,19 @@ QUALITY_COUNTS = f"""
 """
 
 NEAR_DUPLICATE_COMPONENTS = f"""
-    WITH RECURSIVE sets AS (
-        SELECT doc_id, list_distinct([
-            array_to_string(words[i:i + 3], ' ')
-            FOR i IN range(1, greatest(len(words) - 3, least(len(words), 1)) + 1)
-        ]) AS shingles
-        FROM (SELECT doc_id, {_words(_lowered("text"))} AS words FROM documents)
-    ),
-    held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-    links AS MATERIALIZED (
-        SELECT a.doc_id AS one, b.doc_id AS other
-        FROM held a JOIN held b USING (shingle)
-        GROUP BY a.doc_id, b.doc_id, a.size, b.size
-        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
-    ),
-    reached(doc_id, other) AS (
-        SELECT doc_id, doc_id FROM documents
-        UNION
-        SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
-    )
+    WITH RECURSIVE {_reached(85)}
     SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
            count(*) AS component_size
     FROM reached JOIN sets USING (doc_id) GROUP BY doc_id
 """
 
+MINHASH_COMPONENTS = f"""
+    WITH RECURSIVE {_reached(80)}
+    SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
+           doc_id = component_id AS kept
+    FROM reached JOIN sets USING (doc_id) GROUP BY doc_id
+"""
+
 REPEATED_WORD_COUNTS = f"""
     WITH {_windows(50)},
     repeats AS (

@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from carekin.llm import jaccard_join, queries, queries_sql
+from carekin.llm import jaccard_join, linking, queries, queries_sql
 from carekin.llm.kernels import shingles, signature_tree
 from tests import brute_force
 from tests.comparison import assert_rows, assert_same, rows_of
@@ -98,7 +98,8 @@ def test_thousands_of_near_copies_take_few_comparisons(spark, monkeypatch):
             counted.append(stored.count())
         return stored
 
-    monkeypatch.setattr(jaccard_join, "materialize", store_and_count)
+    for module in (jaccard_join, linking):
+        monkeypatch.setattr(module, "materialize", store_and_count)
     base = prose("base", 150)
     rows = [(id, edited(base, 1, id)) for id in range(3_000)]
     found = jaccard_join.near_duplicate_groups(as_docs(spark, rows))
