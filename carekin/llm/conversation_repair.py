@@ -10,7 +10,7 @@ earlier row has its role and text, as a repeated row does, and *truncated* if it
 of ``.!?``. Blank and duplicate rows must be deleted. Of the cheapest repairs by ``audits.COSTS``,
 the one whose edits' initials come first in the alphabet is chosen.
 
-A conversation of over ``PIECE_BYTES`` is cut into **pieces**, though never within a text. Tasks find
+A conversation of over ``PIECE_BYTES`` is cut into **pieces**, but never within a text. Tasks find
 the best routes through each piece, and the same search then runs over those few numbers. So the
 repair is that of the whole conversation, though no task holds more than a piece of it.
 """

@@ -1,4 +1,4 @@
-"""b-bit minwise hashing (Li and Koenig, WWW 2010): signatures, band keys and the search in tiles."""
+"""b-bit minwise hashing (Li and Koenig, WWW 2010): signatures, bands and the search in tiles."""
 
 import hashlib
 import math
@@ -96,7 +96,7 @@ class Scheme:
                 yield visitors.append_column("visited", pa.array(cells[visited]))
 
     def links(self, batches):
-        """Confirmed links between labels, from visitors with their whole sets, sorted by meeting."""
+        """Confirmed links between labels, from visitors with whole sets, sorted by meeting."""
         for rows in whole_groups(batches, "meeting"):
             meeting, cell, label = _columns(rows, "meeting", "cell", "label")
             signatures, found = self.unpack(rows["signature"]), []
@@ -153,7 +153,7 @@ def _bitmaps(shingles, sizes):
 
 
 def _pairs(firsts, ends):
-    """Each row with every row from its ``firsts`` up to its ``ends``, a bounded number at a time."""
+    """Each row with every row from its ``firsts`` up to its ``ends``, in bounded batches."""
     counts = ends - firsts
     for start, end in pairwise(run_bounds(np.cumsum(counts) // PAIRS_AT_ONCE).tolist()):
         row, nth = expand(counts[start:end])

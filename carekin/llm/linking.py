@@ -30,7 +30,7 @@ def as_ratio(threshold: float) -> Fraction:
 
 
 def members_of(profiles: DataFrame) -> DataFrame:
-    """A stored row per set that isn't empty: its ``member``, ``count`` of rows and ``first`` one."""
+    """A stored row per non-empty set: its ``member``, ``count`` of rows and ``first`` one."""
     first = "min(struct(doc_id IS NULL AS nameless, doc_id, text_hash)) AS first"
     members = profiles.where("size > 0").groupBy("digest")
     return materialize(members.agg(*map(F.expr, ["min(row) member", "count(*) count", first])))
@@ -101,7 +101,7 @@ def groups_per_row(profiles: DataFrame, members: DataFrame, labels: DataFrame) -
 
 
 def first_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that ``groups_per_row`` marks, with all their columns; of repeated rows, one."""
+    """The documents that ``groups_per_row`` marks, with all columns; of repeated rows, one."""
     groups = groups.groupBy(*KEY, "is_first").count()
     suspects, clear = sift(docs, materialize(groups.where("NOT is_first OR count > 1")))
     firsts = suspects.where("is_first IS NOT false").dropDuplicates(JOIN_KEY)

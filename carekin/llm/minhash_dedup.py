@@ -30,7 +30,7 @@ from carekin.sources.scratch import materialize
 
 BITS = 2
 MISS_RATE = 1e-6
-# What a task compares at once is about twice this many members, or sets of twice this many shingles.
+# A task compares two parts at a time by their signatures, or two cells by their whole sets.
 PART_MEMBERS = 512
 CELL_SHINGLES = 250_000
 

@@ -8,7 +8,6 @@ import re
 from collections import defaultdict
 from itertools import pairwise, product
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
