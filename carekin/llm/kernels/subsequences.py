@@ -2,6 +2,9 @@
 
 Two words are alike as far as they hold the same three letters in the same order, next to each other
 or not; each letter skipped multiplies a match by ``DECAY``. Words are NumPy byte strings.
+
+Terms are rounded to a binary grid before they are multiplied and added. The sums are then exact, so
+a word's value doesn't depend on the order of summation, which follows the other words in its batch.
 """
 
 from functools import cached_property
@@ -71,14 +74,15 @@ class Landmarks:
         held = distinct(np.concatenate([codes.ravel() for _, codes, _, _ in terms]))
         self.rows = np.zeros(self.base**3, np.int32)
         self.rows[held] = np.arange(1, len(held) + 1)
-        self.features = np.zeros((len(held) + 1, len(words)), np.float32)
+        self.features = np.zeros((len(held) + 1, len(words)))
         for numbers, codes, weights, norms in terms:
             np.add.at(self.features, (self.rows[codes], numbers), weights[:, None] / norms)
+        self.features = _on_grid(self.features)
 
     def kernel(self, words, features=None):
         """A row per word; a column per landmark, or per weighted sum of them in ``features``."""
         features = self.features if features is None else features
-        values = np.zeros((len(words), features.shape[1]), np.float32)
+        values = np.zeros((len(words), features.shape[1]))
         for numbers, codes, weights, norms in self._terms(words, _TERMS_AT_ONCE // values.shape[1]):
             matched = features.take(self.rows.take(codes), axis=0)
             values[numbers] = np.tensordot(weights, matched, 1) / norms[:, None]
@@ -90,7 +94,7 @@ class Landmarks:
         framed = np.pad(words.view(np.uint8).reshape(-1, words.itemsize), [(0, 0), (1, 1)])
         for length in distinct(lengths):
             first, second, third = _TRIPLES[length]
-            weights = (DECAY ** (third - first - 2)).astype(np.float32)
+            weights = _on_grid(DECAY ** (third - first - 2))
             alike, step = np.flatnonzero(lengths == length), at_once // len(weights) + 8
             for numbers in np.split(alike, range(step, len(alike), step)):
                 letters = framed[numbers, : length + 2].T.copy()
@@ -105,10 +109,14 @@ _TRIPLES = {n: np.array(list(combinations(range(n + 2), 3))).T for n in range(1,
 def _kernel_with_itself(letters):
     """Each pair of equal middle letters, times the decayed matches before it and those after it."""
     gaps = np.subtract.outer(range(len(letters)), range(len(letters))) - 1
-    decay = np.where(gaps >= 0, DECAY**gaps, 0).astype(np.float32)
-    equal = (letters[:, None] == letters).astype(np.float32)
+    decay = _on_grid(np.where(gaps >= 0, DECAY**gaps, 0))
+    equal = (letters[:, None] == letters).astype(float)
     before, after = (np.tensordot(side, side @ equal, 1) for side in (decay, decay.T))
-    return (before * equal * after).sum(axis=(0, 1))
+    return _on_grid(before * equal * after).sum(axis=(0, 1))
+
+
+def _on_grid(values):
+    return np.rint(values * 2.0**20) / 2.0**20
 
 
 class WordMargins:
@@ -127,7 +135,8 @@ class WordMargins:
     def __call__(self, texts):
         """Each text's worst word, its two highest margins, and its share of positive ones.
 
-        Where a text lacks a word, the witness is null and the margin minus infinity.
+        Of equally bad words the first is the witness. Where a text lacks a word, the witness is
+        null and the margin minus infinity.
         """
         spellings = Spellings(texts)
         margins, sizes = self._of_spellings(spellings), np.diff(spellings.bounds)
@@ -161,4 +170,4 @@ class WordMargins:
     @cached_property
     def _combined_landmarks(self):
         landmarks = Landmarks(self.landmark_words)
-        return landmarks, landmarks.features @ self.coefficients.astype(np.float32)[:, None]
+        return landmarks, _on_grid(landmarks.features @ self.coefficients[:, None])

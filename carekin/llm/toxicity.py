@@ -17,17 +17,14 @@ from carekin.llm.corpus import labelled_sample
 from carekin.llm.kernels.subsequences import MAX_LETTERS, Landmarks, WordMargins, spell
 from carekin.llm.steps import per_text, self_contained
 from carekin.operators.joins import counted_join
-from carekin.operators.ranking import top_per_group
 from carekin.sources.scratch import cached, materialize, scratch_scope
 
 MAX_DOCUMENTS = 8_000
-MAX_WITNESSES = 1_000
+MAX_WORDS = 1_000
 LANDMARKS = 512
 REFITS = 3
 COST = 2.0
-MAX_VOTES = 50
 CUE_LETTERS = 5
-MAX_CUES = 5
 STRONG_EVIDENCE = 4
 # What a text's log-odds are made of: its two highest margins, and how dense its toxic words are.
 _TERMS = [
@@ -49,7 +46,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score, witness)`` for every row, from its text alone. Nothing is shuffled.
 
-    The score is from 0 to 1. A text without letters has no witness and scores as a clean one.
+    The score is from 0 to 1. Of equally bad words the first is the witness. A text without letters
+    has none, and scores as a clean one.
     """
     terms = zip(model.calibration, _TERMS)
     log_odds = sum(weight * F.expr(margin) for weight, margin in terms)
@@ -59,16 +57,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_on_documents(
-    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS
+    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS, **options
 ) -> ToxicityModel:
     """Train and calibrate on at most ``max_documents`` documents that have the label ``toxic``.
 
-    Copies of a text count once, and as toxic if any of them is.
+    Copies of a text count once, and as toxic if any of them is. ``options`` are those of
+    ``fit_on_sentences``.
     """
     with scratch_scope(docs.sparkSession):
         sample = labelled_sample(docs, labels, "toxic", max_documents)
         sample = materialize(sample.groupBy("text").agg(F.max("label").alias("toxic")))
-        model = fit_on_sentences(label_sentences(sample))
+        model = fit_on_sentences(label_sentences(sample), **options)
         seen = _with_margins(sample, model.margins).orderBy(F.xxhash64("margin", "second"))
         seen = seen.limit(max_documents).selectExpr(*_TERMS, "double(toxic)").toArrow()
     *features, toxic = (column.to_numpy() for column in seen.columns)
@@ -91,22 +90,25 @@ def label_sentences(texts: DataFrame) -> DataFrame:
     return sentences.where("NOT toxic").unionByName(telling.drop("cues")).select("text", "toxic")
 
 
-def fit_on_sentences(sentences: DataFrame, landmarks: int = LANDMARKS) -> ToxicityModel:
+def fit_on_sentences(
+    sentences: DataFrame, landmarks: int = LANDMARKS, max_words: int = MAX_WORDS
+) -> ToxicityModel:
     """Train on ``(text, toxic)`` rows of any number. Without a toxic one, all texts score low.
 
     Spark finds every sentence's witness, and a word takes the label of most sentences that it is
-    the witness of. Each refit gets at most ``MAX_WITNESSES`` words a side: the most frequent toxic
-    ones, and the worst clean ones on top of those of earlier refits.
+    the witness of, weighted by that majority. ``max_words`` bounds the labelled words that a refit
+    takes of each side: the most frequent toxic ones, and the worst clean ones on top of those of
+    earlier refits.
     """
     rows = sentences.selectExpr("xxhash64(text) AS bag", "boolean(toxic) AS toxic", "text")
     rows = _spelled(rows.where("toxic IS NOT NULL"))
     clean_words = rows.where("NOT toxic").selectExpr("toxic", "explode(words) AS witness")
     cues = _cues(rows).selectExpr("true AS toxic", "word AS witness")
-    toxic, clean = _foremost(cues.union(clean_words), "count(*)")
+    toxic, clean = _foremost(cues.union(clean_words), "count(*)", max_words)
     margins = _fit_words(toxic, clean, landmarks)
     for _ in range(REFITS):
         witnesses = _with_margins(rows.select("toxic", "text"), margins)
-        toxic, worst = _foremost(witnesses, "round(max(margin), 3)")
+        toxic, worst = _foremost(witnesses, "round(max(margin), 3)", max_words)
         clean = {word: count for word, count in (worst | clean).items() if word not in toxic}
         margins = _fit_words(toxic, clean, landmarks)
     return ToxicityModel(margins)
@@ -124,7 +126,7 @@ def _with_margins(rows: DataFrame, margins: WordMargins) -> DataFrame:
 
 
 def _cues(bags: DataFrame) -> DataFrame:
-    """``(bag, word)``: each toxic bag's best words whose evidence is strong, or half the best's.
+    """``(bag, word)``: each toxic bag's words whose evidence is strong, or half the best's.
 
     Evidence is the number of uses in toxic bags, discounted steeply by uses in clean ones. A word
     may borrow that of a run of its letters, so rare insults gain from a stem that they share.
@@ -145,19 +147,18 @@ def _cues(bags: DataFrame) -> DataFrame:
     suspects = suspects.agg(F.expr("max(uses) AS count"), F.expr("max(evidence) AS evidence"))
 
     cues = counted_join(uses.where("toxic").distinct(), materialize(suspects), "word")
-    cues = top_per_group(cues, ["bag"], [F.desc("evidence"), "word"], MAX_CUES)
     cues = cues.withColumn("best", F.max("evidence").over(Window.partitionBy("bag")))
     return cues.where(f"evidence >= least(best / 2, {STRONG_EVIDENCE})").select("bag", "word")
 
 
-def _foremost(witnesses: DataFrame, clean_order: str) -> tuple[dict[bytes, int], dict[bytes, int]]:
+def _foremost(witnesses: DataFrame, clean_order: str, limit: int) -> tuple[dict[bytes, int], ...]:
     """The leading toxic and clean words, each with the size of the majority for its label."""
     words = witnesses.groupBy("witness").agg(
         F.expr("sum(if(toxic, 1, -1)) AS votes"), F.expr(f"{clean_order} AS place")
     )
 
     def first(side: str, order: str) -> dict[bytes, int]:
-        rows = words.dropna().where(side).orderBy(F.desc(order), "witness").take(MAX_WITNESSES)
+        rows = words.dropna().where(side).orderBy(F.desc(order), "witness").take(limit)
         return {bytes(row.witness): abs(row.votes) for row in rows}
 
     with cached(words):
@@ -171,16 +172,16 @@ def _fit_words(toxic: dict[bytes, int], clean: dict[bytes, int], landmarks: int)
     insults = list(toxic)[: landmarks // 4]
     chosen = np.array([*insults, *clean][:landmarks])
     toxic = toxic | {
-        word[:at] + b"?" + word[at:]: min(toxic[word], MAX_VOTES) / len(word)
+        word[:at] + b"?" + word[at:]: toxic[word] / len(word)
         for word in insults
         for at in range(1, len(word))
     }
     basis = Landmarks(chosen)
-    values, vectors = np.linalg.eigh(basis.kernel(chosen).astype(float))
+    values, vectors = np.linalg.eigh(basis.kernel(chosen))
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
     features = basis.kernel(np.array([*toxic, *clean], f"S{MAX_LETTERS}")) @ whitening
     sides = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    costs = COST * np.minimum([*toxic.values(), *clean.values()], MAX_VOTES)
+    costs = COST * np.array([*toxic.values(), *clean.values()])
     return WordMargins(chosen, whitening @ _svm(features, sides, costs))
 
 

@@ -51,6 +51,24 @@ def test_spelling_sees_through_filler_and_covers_long_words():
     assert subsequences.spell(pa.array(texts)).to_pylist() == expected
 
 
+def test_scores_equal_the_plain_decision_function(spark):
+    landmarks = {b"halfwit": 1.5, b"abc": 1.25, b"def": 1.25, b"half": -0.5}
+    margins = subsequences.WordMargins(np.array([*landmarks]), np.array([*landmarks.values()]))
+    model = toxicity.ToxicityModel(margins, (-1.0, 3.0, 0.5, 2.0))
+    texts = ["a halfwxit wrote half", "def or abc", "abc or def", "all is well", "halfwit"]
+    found = sorted(rows_of(toxicity.score_toxicity(as_docs(spark, list(enumerate(texts))), model)))
+
+    def margin(word: str) -> float:
+        return sum(weight * plain_kernel(word.encode(), w) for w, weight in landmarks.items()) - 1
+
+    for words, (_, score, witness) in zip(map(str.split, texts), found):
+        *_, second, first = np.clip(sorted([-1, *map(margin, words)]), -1, 1)
+        density = np.mean([margin(word) > 0 for word in words])
+        log_odds = np.dot(model.calibration, [1, first, second, min((100 * density) ** 0.5, 1.5)])
+        assert np.isclose(score, 1 / (1 + np.exp(-log_odds)), atol=1e-5)
+        assert witness == max(words, key=margin)
+
+
 def test_disguised_insults_are_caught_wherever_they_stand(spark):
     sentences = [(prose(n, 10), False) for n in range(600)] + [(None, True), ("unsure", None)]
     sentences += [(f"{prose(n, 4)} {INSULTS[n % 3]} {prose(-n, 4)}", True) for n in range(60)]
