@@ -6,7 +6,8 @@ first, and no token is used twice. An item has **leaked** into a document whose
 ``min_coverage`` of the item. Null, empty and shorter items than ``min_match`` never leak.
 
 Only pairs that share a **seed** of ``min_match`` tokens are tiled. Documents pass a filter of fixed
-size as they are read, so just their few words in possible seeds are stored and shuffled.
+size as they are read, so just their few possible seeds are stored and shuffled. A pair is tiled on
+its own seeds alone, so a page that quotes a whole benchmark is worked on by many tasks.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from carekin.llm.corpus import KEY, keyed_texts, with_findings
 from carekin.llm.kernels.hashing import BloomFilter
-from carekin.llm.kernels.tiling import excerpts, greedy_tiles
+from carekin.llm.kernels.tiling import excerpts, greedy_tiles, matched_runs
 from carekin.llm.steps import bloom_filter, per_text, self_contained
+from carekin.operators.frames import spread
 from carekin.operators.joins import lookup_join
 from carekin.sources.scratch import materialize
 
@@ -80,7 +82,7 @@ def find_leaks(
     items = materialize(items).where("size(seeds) > 0")
 
     wanted = bloom_filter(items.select(F.explode("seeds")))
-    found = materialize(_with_excerpt(keyed_texts(docs), min_match, wanted))
+    found = materialize(_with_excerpt(keyed_texts(docs), min_match, wanted).drop("tokens"))
     found = found.where("size(seeds) > 0").dropDuplicates(KEY)
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()))
 
@@ -89,18 +91,18 @@ def find_leaks(
     pairs = shared.groupBy("row", "item", "missing").count()
     pairs = materialize(pairs.where(f"count * {min_match:d} >= missing").select("row", "item"))
 
-    pairs = lookup_join(pairs, items.drop("seeds"), "item").join(found.drop("seeds"), "row")
-    size = F.size("item_tokens").alias("size")
-    tiled = materialize(pairs.select(*KEY, "item_id", "needed", size, _tiles(min_match)))
+    pairs = lookup_join(materialize(_matches(pairs, found, items)), items.drop("seeds"), "item")
+    pairs = spread(pairs, "row", "item").withColumn("size", F.size("item_tokens"))
+    tiled = materialize(pairs.select("row", "item_id", "needed", "size", _tiles(min_match)))
     tiled = tiled.withColumn("covered", F.expr("aggregate(tiles.length, 0L, (a, b) -> a + b)"))
-    leaks = tiled.where("covered >= needed")
+    leaks = lookup_join(tiled.where("covered >= needed"), found.select("row", *KEY), "row")
     return leaks.selectExpr(*KEY, "item_id", "covered / size AS coverage", "tiles")
 
 
 def _with_excerpt(rows: DataFrame, min_match: int, wanted: BloomFilter | None = None) -> DataFrame:
     excerpt = per_text(
         partial(excerpts, min_match=min_match, wanted=wanted),
-        "seeds ARRAY<BIGINT>, tokens ARRAY<BIGINT>, places ARRAY<BIGINT>",
+        "seeds ARRAY<BIGINT>, starts ARRAY<BIGINT>, tokens ARRAY<BIGINT>",
         F.make_valid_utf8("text"),
     )
     return rows.withColumn("text", excerpt).select("*", "text.*").drop("text")
@@ -114,9 +116,9 @@ def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
     A leak must then get the ``missing`` tokens from the other seeds, so none is overlooked.
     """
     seeds = items.selectExpr("item", "needed", "posexplode(seeds) AS (start, seed)")
-    spread = lookup_join(seeds, materialize(seeds.groupBy("seed").count()), "seed")
+    counted = lookup_join(seeds, materialize(seeds.groupBy("seed").count()), "seed")
     in_order = F.expr("array_sort(collect_list(struct(start, seed, count))) AS seeds")
-    spread = spread.groupBy("item", "needed").agg(in_order).selectExpr("*", "seeds.count AS counts")
+    counted = counted.groupBy("item", "needed").agg(in_order).selectExpr("*", "seeds.count counts")
     # A token's level is the count of the most widespread seed that it lies in.
     levels = f"""
         transform(
@@ -124,7 +126,7 @@ def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
             n -> array_max(slice(counts, greatest(n - {min_match - 1}, 1), least(n, {min_match})))
         )
     """
-    limits = spread.withColumn("levels", F.sort_array(F.expr(levels), asc=False))
+    limits = counted.withColumn("levels", F.sort_array(F.expr(levels), asc=False))
     limits = limits.withColumn("most", F.expr("levels[needed - 1]"))
     limits = limits.withColumn("missing", F.expr("needed - array_position(levels, most) + 1"))
     return limits.selectExpr(
@@ -132,15 +134,27 @@ def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
     )
 
 
+def _matches(pairs: DataFrame, found: DataFrame, items: DataFrame) -> DataFrame:
+    """For each pair and each seed that they share: one place in the item, and all in the row."""
+    in_items = items.selectExpr("item", "posexplode(seeds) AS (start, seed)")
+    in_items = materialize(in_items.groupBy("item", "seed").agg(F.min("start").alias("start")))
+    in_rows = found.selectExpr("row", "inline(arrays_zip(seeds, starts)) AS (seed, start)")
+    in_rows = in_rows.groupBy("row", "seed").agg(F.collect_list("start").alias("starts"))
+    shared = lookup_join(pairs, in_items, "item").join(in_rows, ["row", "seed"])
+    return shared.groupBy("row", "item").agg(F.expr("collect_list(struct(start, starts)) matches"))
+
+
 def _tiles(min_match: int) -> Column:
     fields = ["item_start", "doc_start", "length"]
 
-    def tile(items: pa.Array, tokens: pa.Array, places: pa.Array) -> pa.Array:
-        tiles = [
-            greedy_tiles(*(part.values.to_numpy().tolist() for part in pair), min_match)
-            for pair in zip(items, tokens, places)
-        ]
+    def tile_pair(item: pa.ListScalar, matches: pa.ListScalar) -> list[tuple]:
+        tokens, (start, starts) = item.values.to_numpy(), matches.values.flatten()
+        both = start.to_numpy().repeat(starts.value_lengths()), starts.flatten().to_numpy()
+        return greedy_tiles(tokens.tolist(), *matched_runs(tokens, *both, min_match), min_match)
+
+    def tile(items: pa.Array, matches: pa.Array) -> pa.Array:
+        tiles = list(map(tile_pair, items, matches))
         return pa.array(tiles, pa.list_(pa.struct([(name, pa.int64()) for name in fields])))
 
     kind = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in fields)}>>"
-    return F.arrow_udf(tile, kind)("item_tokens", "tokens", "places").alias("tiles")
+    return F.arrow_udf(tile, kind)("item_tokens", "matches").alias("tiles")

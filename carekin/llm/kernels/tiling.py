@@ -6,8 +6,8 @@ from string import punctuation, whitespace
 import numpy as np
 import pyarrow.compute as pc
 
-from carekin.llm.kernels.arrays import covered, lists, struct
-from carekin.llm.kernels.hashing import GOLDEN, fingerprints
+from carekin.llm.kernels.arrays import covered, expand, lists, run_bounds, struct
+from carekin.llm.kernels.hashing import GOLDEN, fingerprints, mix
 from carekin.llm.kernels.words import Words, byte_class
 
 _SEPARATORS = byte_class((whitespace + punctuation).encode())
@@ -15,7 +15,7 @@ _PRIME = (1 << 61) - 1
 
 
 def excerpts(texts, min_match, wanted=None):
-    """Each text's seeds that the filter ``wanted`` may hold, and the tokens that lie in them."""
+    """Each text's seeds that the filter ``wanted`` may hold, their starts, and their tokens."""
     words = Words(pc.utf8_lower(texts), _SEPARATORS)
     starts = words.windows(min_match)
     seeds = fingerprints(words.hashes, min_match)[starts]
@@ -23,14 +23,32 @@ def excerpts(texts, min_match, wanted=None):
         passes = wanted.may_hold(seeds)
         starts, seeds = starts[passes], seeds[passes]
     places = np.flatnonzero(covered(starts, starts + min_match, len(words)))
-    bounds = np.searchsorted(places, words.bounds)
+    bounds = np.searchsorted(starts, words.bounds)
     return struct(
-        seeds=lists(seeds, np.searchsorted(starts, words.bounds)),
-        tokens=lists(words.hashes[places], bounds),
-        places=lists(places - np.repeat(words.bounds[:-1], np.diff(bounds)), bounds),
+        seeds=lists(seeds, bounds),
+        starts=lists(starts - words.bounds[words.owners[starts]], bounds),
+        tokens=lists(words.hashes[places], np.searchsorted(places, words.bounds)),
     )
 
 
+def matched_runs(item, item_starts, doc_starts, min_match):
+    """The tokens and places of a document that lie in seeds of ``item``, from where both have them.
+
+    Of runs that read the same, the earliest are tiled first. So no more of them are kept than the
+    item has room for tiles, however often the document repeats a phrase.
+    """
+    steps = np.arange(min_match)
+    places, first = np.unique(doc_starts[:, None] + steps, return_index=True)
+    tokens = item[(item_starts[:, None] + steps).ravel()[first]]
+    runs = run_bounds(places - np.arange(len(places)))
+    run, nth = expand(np.diff(runs))
+    contents = np.add.reduceat(mix((tokens ^ nth).view(np.uint64)), runs[:-1])
+    order, copy = np.argsort(contents, kind="stable"), np.empty(len(contents), np.int64)
+    _, copy[order] = expand(np.diff(run_bounds(contents[order])))
+    kept = copy[run] < len(item) // min_match
+    return tokens[kept].tolist(), places[kept].tolist()
+
+
 def greedy_tiles(item, tokens, places, min_match):
     """``(start in item, start in document, length)`` of the tiles, longest first.
 

@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carekin.llm import decontamination, queries, steps
-from carekin.llm.kernels.tiling import greedy_tiles
+from carekin.llm.kernels.tiling import greedy_tiles, matched_runs
 from tests.comparison import assert_rows, assert_same, rows_of
 from tests.llm.corpora import Rows, as_docs, as_table, prose, read, unruly_rows
 
@@ -38,6 +40,24 @@ def test_tiling_equals_the_plain_greedy_one(item, document, shortest):
     assert found == plain_tiles(item, document, shortest)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(tokens, st.lists(st.integers(-1, 2), max_size=80), st.integers(1, 4))
+def test_the_matched_runs_give_the_tiles_of_the_whole_document(item, document, shortest):
+    starts = product(range(len(item) - shortest + 1), range(len(document)))
+    seeds = [(a, b) for a, b in starts if item[a : a + shortest] == document[b : b + shortest]]
+    runs = matched_runs(np.array(item), *np.array(seeds).T, shortest) if seeds else ([], [])
+    assert greedy_tiles(item, *runs, shortest) == plain_tiles(item, document, shortest)
+
+
+def test_a_page_that_quotes_a_thousand_items_of_one_template(spark):
+    template = "answer the following question in one word"
+    items = [(id, f"{template} {prose(id, 33)}") for id in range(1_000)]
+    page = as_docs(spark, [(1, "\n".join(text for _, text in items))])
+    found = decontamination.find_leaks(page, as_benchmark(spark, items))
+    expected = [(id, 0, 40 * id, 40) for id, _ in items]
+    assert_rows(found.selectExpr("item_id", "inline(tiles)"), expected)
+
+
 def test_a_tile_never_bridges_words_left_out_of_the_excerpt():
     assert greedy_tiles([1, 2, 3, 4], [1, 2, 3, 4], [0, 1, 7, 8], 2) == [(0, 0, 2), (2, 7, 2)]
 
