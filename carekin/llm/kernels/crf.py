@@ -47,18 +47,27 @@ class Crf:
         pairs /= pairs.sum((1, 2), keepdims=True)
         return _normalised(forward * backward / emitted)[:, 1], pairs.sum((0, 3))
 
-    def fitted(self, features, labels, penalty, steps=200):
-        """The likeliest model for ``labels[place, sequence]``, pulled towards this one."""
+    def fitted(self, features, labels, length, penalty, steps=200):
+        """The likeliest model, pulled towards this one, for rows cut into sequences of ``length``.
+
+        The rows that are left over make one shorter sequence.
+        """
+        whole, rest = np.split(np.arange(len(labels)), [len(labels) - len(labels) % length])
+        stacks = [rows for rows in (whole.reshape(-1, length).T, rest[:, None]) if rows.size]
+        stacks = [(np.ascontiguousarray(features[rows]), labels[rows]) for rows in stacks]
         prior = np.concatenate([self.weights, self.transitions.ravel()])
         adam = Adam(prior.copy(), rate=0.1)
         model = Crf(adam.weights[:-4], adam.weights[-4:].reshape(2, 2))
-        moves = np.bincount((2 * labels[:-1] + labels[1:]).ravel(), minlength=4)
         for _ in range(steps):
-            ones, expected_moves = model.marginals(features)
-            gradient = [np.tensordot(ones - labels, features, 2), expected_moves.ravel() - moves]
-            adam.step(np.concatenate(gradient) + penalty * (adam.weights - prior))
+            gradient = sum(model._gradient(*stack) for stack in stacks)
+            adam.step(gradient + penalty * (adam.weights - prior))
         return model
 
+    def _gradient(self, features, labels):
+        ones, expected = self.marginals(features)
+        moves = np.bincount((2 * labels[:-1] + labels[1:]).ravel(), minlength=4)
+        return np.concatenate([np.tensordot(ones - labels, features, 2), expected.ravel() - moves])
+
 
 def _normalised(values):
     return values / values.sum(-2, keepdims=True)

@@ -56,11 +56,9 @@ def fit_line_model(
         .limit(max_lines)
         .toArrow()
     )
-    spliced = spliced.slice(0, spliced.num_rows - spliced.num_rows % SEQUENCE_LINES)
-    features = spliced["features"].combine_chunks().flatten().to_numpy()
-    features = features.reshape(-1, SEQUENCE_LINES, len(RULES)).swapaxes(0, 1).copy()
-    content = spliced["label"].to_numpy().astype(int).reshape(-1, SEQUENCE_LINES).T
-    return UNTRAINED.fitted(features, content, penalty=1.0)
+    features = spliced["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(RULES))
+    content = spliced["label"].to_numpy().astype(int)
+    return UNTRAINED.fitted(features, content, SEQUENCE_LINES, penalty=1.0)
 
 
 def assess_quality(

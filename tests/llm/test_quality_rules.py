@@ -3,13 +3,15 @@ from __future__ import annotations
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carekin.llm import quality_rules, queries, queries_sql
 from carekin.llm.corpus import read_table
 from carekin.llm.kernels.crf import Crf
-from tests.comparison import assert_rows, assert_same
-from tests.llm.corpora import as_docs, as_labels, prose, read, run_sql, unruly_rows
+from carekin.llm.kernels.lines import Lines
+from tests.comparison import assert_rows, assert_same, rows_of
+from tests.llm.corpora import as_docs, as_labels, prose, read, run_sql, unruly_rows, words_of
 
 
 def test_counts_equal_their_statement(spark, corpus):
@@ -34,6 +36,31 @@ def test_viterbi_and_marginals_equal_enumeration(seed):
     assert np.isclose(moves[0, 1], chances @ (np.diff(paths) == 1).sum(axis=1))
 
 
+def test_a_tie_between_labels_goes_to_content():
+    assert Crf(np.zeros(1), np.zeros((2, 2))).viterbi(np.ones((5, 1)), np.array([0, 1, 5])).all()
+
+
+def test_verdicts_equal_those_of_the_best_of_all_labellings(spark, sample):
+    model, expected = quality_rules.UNTRAINED, []
+    rows = [row[:2] for row in rows_of(read(sample, "documents")) if row[1].count("\n") < 10]
+    for id, text in rows:
+        chars = [len("".join(words)) for words in map(words_of, text.split("\n")) if words]
+        paths = np.array(list(product([1, 0], repeat=len(chars))))
+        scores = paths @ Lines(pa.array([text])).features() @ model.weights
+        scores += model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        expected.append((id, float(paths[scores.argmax()] @ chars / sum(chars))))
+    found = quality_rules.assess_quality(as_docs(spark, rows))
+    assert_rows(found.select("doc_id", "content_share"), expected)
+    assert found.where("kept != (content_share >= 0.5 AND NOT base_failed)").isEmpty()
+
+
+@pytest.mark.parametrize("lines", [1, 5, 17])
+def test_the_last_line_of_a_partial_sequence_is_learned(lines):
+    features, labels = np.eye(lines), np.zeros(lines, int)
+    fitted = Crf(np.zeros(lines), np.zeros((2, 2))).fitted(features, labels, 16, penalty=1.0)
+    assert fitted.weights[-1] < -0.05
+
+
 def test_line_labels_alone_tell_held_out_junk_from_prose(spark, larger_sample):
     docs, labels = (read_table(spark, larger_sample, table) for table in ("documents", "labels"))
     model = quality_rules.fit_line_model(docs, labels.where("doc_id % 2 = 0"))
