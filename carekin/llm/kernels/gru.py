@@ -1,53 +1,66 @@
 """A gated recurrent network (Cho et al., 2014) that predicts the next unit of a text.
 
-The softmax is factored: one over ``SIDE`` classes, then one over the ``SIDE`` units of the class.
+The softmax is factored: one over ``side`` classes, then one over the ``side`` units of the class.
 Texts run side by side in lanes, a window of steps at a time. The state is carried from window to
 window and cleared only after the unit ``END``.
 """
 
+import math
 from itertools import pairwise
 
 import numpy as np
 
+from carekin.llm.kernels.adam import Adam
 from carekin.llm.kernels.arrays import bounds_of, distinct
 
-SIDE = 16
-UNITS = SIDE * SIDE
+SIDE = 64
+UNIT = np.uint16
 HIDDEN = 16
 END = 0
 WINDOW = 16
 MAX_LANES = 512
-MIN_UPDATES = 100
-
-_SHAPES = {
-    "inputs": (3, UNITS, HIDDEN),
-    "recurrent": (3, HIDDEN, HIDDEN),
-    "outputs": (SIDE + 1, SIDE, HIDDEN),
-    "biases": (SIDE + 1, SIDE, 1),
-}
-_BOUNDS = bounds_of([np.prod(shape) for shape in _SHAPES.values()])
-_CLASS_LAYER = SIDE
+# Every shard of the training texts is learned in this many windows.
+UPDATES = 128
+# Changes of weights are added up as whole multiples of this, and so alike in any order.
+CHANGE_UNIT = 2.0**-16
 
 
 class Gru:
-    """The parts named in ``_SHAPES`` are views of the flat array ``weights``."""
+    """The parts named in ``_shapes`` are views of the flat array ``weights``."""
 
-    def __init__(self, weights):
-        self.weights = weights
-        parts = zip(np.split(weights, _BOUNDS[1:-1]), _SHAPES.values())
+    def __init__(self, weights, side):
+        self.weights, self.side, shapes = weights, side, _shapes(side).values()
+        parts = zip(np.split(weights, np.cumsum(list(map(math.prod, shapes)))), shapes)
         self.inputs, self.recurrent, self.outputs, self.biases = (p.reshape(s) for p, s in parts)
 
+    def __reduce__(self):
+        return type(self), (self.weights, self.side)
+
     @classmethod
     def untrained(cls, frequencies, seed=0):
-        """A network that gives each unit its share of the positive ``frequencies``."""
-        network = cls(np.random.default_rng(seed).normal(0, 0.2, _BOUNDS[-1]).astype(np.float32))
-        by_class = frequencies.reshape(SIDE, SIDE, 1)
+        """A network that gives each of a square number of units its share of ``frequencies``."""
+        side = math.isqrt(len(frequencies))
+        size = sum(map(math.prod, _shapes(side).values()))
+        network = cls(np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32), side)
+        by_class = frequencies.reshape(side, side, 1)
         network.outputs[:] = 0
         network.biases[:] = np.log(np.concatenate([by_class, by_class.sum(1)[None]]))
         # Half of the state starts out slow to change, to hold what is true of a whole text.
         network.inputs[0, :, ::2] += 2.5
         return network
 
+    def changes(self, batches, rate, shard_units):
+        """How each ``shard`` moves the weights, times its length, and last the total length."""
+        total = np.zeros(len(self.weights) + 1, np.int64)
+        for units in _shards(batches, 2 * shard_units):
+            adam = Adam(self.weights.copy(), rate)
+            lanes = math.ceil(len(units) / (WINDOW * UPDATES))
+            for gradient in Gru(adam.weights, self.side).gradients(units, lanes):
+                adam.step(gradient)
+            change = np.rint((adam.weights - self.weights) / CHANGE_UNIT).astype(np.int64)
+            total += len(units) * np.append(change, 1)
+        return total
+
     def log_likelihoods(self, units, bounds):
         """The natural log of each text's probability. Lanes start only where a text does."""
         cuts = distinct(bounds[np.searchsorted(bounds, np.linspace(0, len(units), MAX_LANES + 1))])
@@ -56,12 +69,11 @@ class Gru:
             found[places[live]], _ = self._predict(states[live], units[places[live]])
         return np.add.reduceat(found, bounds[:-1], dtype=np.float64)
 
-    def gradients(self, units, lanes=None):
+    def gradients(self, units, lanes):
         """The gradient of the mean loss in each window, propagated back to the window's start."""
-        lanes = lanes or np.clip(len(units) // (WINDOW * MIN_UPDATES), 32, MAX_LANES)
         cuts = np.linspace(0, len(units), lanes + 1).astype(np.int64)
         for places, live, states, tape in self._run(units, cuts):
-            gradient, at_states = Gru(np.zeros_like(self.weights)), np.zeros_like(states)
+            gradient, at_states = Gru(np.zeros_like(self.weights), self.side), np.zeros_like(states)
             _, at_states[live] = self._predict(states[live], units[places[live]], gradient)
             self._propagate_back(units[places - 1], tape, at_states, gradient)
             yield gradient.weights / int(live.sum())
@@ -88,30 +100,35 @@ class Gru:
 
     def _predict(self, states, targets, gradient=None):
         """Each target's log-probability, and the loss's gradient at the states if one is wanted."""
-        classes, slots = np.divmod(targets, SIDE)
-        found, at_states = self._softmax(_CLASS_LAYER, states, classes, gradient)
-        by_class = np.argsort(classes, kind="stable")
-        for layer, (start, end) in enumerate(pairwise(bounds_of(np.bincount(classes)))):
-            rows = by_class[start:end]
-            within, at_rows = self._softmax(layer, states.take(rows, 0), slots[rows], gradient)
-            found[rows] += within
-            if gradient:
-                at_states[rows] = at_states.take(rows, 0) + at_rows
-        return found, at_states
-
-    def _softmax(self, layer, states, targets, gradient):
-        logits = self.outputs[layer] @ states.T + self.biases[layer]
-        logits -= logits.max(axis=0)
-        odds, chosen = np.exp(logits), (targets, np.arange(len(targets)))
-        total = odds.sum(axis=0)
-        found = logits[chosen] - np.log(total)
-        if not gradient:
-            return found, None
-        odds /= total
-        odds[chosen] -= 1
-        gradient.outputs[layer] = odds @ states
-        gradient.biases[layer] = odds.sum(axis=1, keepdims=True)
-        return found, odds.T @ self.outputs[layer]
+        classes, slots = np.divmod(targets, self.side)
+        order = np.argsort(classes, kind="stable")
+        states = np.column_stack([states.take(order, 0), np.ones(len(order), states.dtype)])
+        ends = enumerate(pairwise(bounds_of(np.bincount(classes)).tolist()))
+        by_class = {layer: slice(start, end) for layer, (start, end) in ends if start < end}
+        coarse = self._softmax({self.side: slice(None)}, states, classes[order], gradient)
+        fine = self._softmax(by_class, states, slots[order], gradient)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return [(one + other).take(back, 0) for one, other in zip(coarse, fine)]
+
+    def _softmax(self, layers, states, targets, gradient):
+        """``layers`` says which rows each output layer takes. States end in a 1 for the bias."""
+        affine = np.concatenate([self.outputs, self.biases], axis=2)
+        odds = np.empty((self.side, len(states)), states.dtype)
+        for layer, rows in layers.items():
+            np.matmul(affine[layer], states[rows].T, out=odds[:, rows])
+        odds -= odds.max(axis=0)
+        logits = odds[chosen := (targets, np.arange(len(targets)))]
+        total = np.exp(odds, out=odds).sum(axis=0)
+        at_states = np.empty((len(states), HIDDEN if gradient else 0), states.dtype)
+        if gradient:
+            odds[chosen] -= total
+            states = states / total[:, None]
+            for layer, rows in layers.items():
+                at_layer = odds[:, rows] @ states[rows]
+                gradient.outputs[layer], gradient.biases[layer] = at_layer[:, :-1], at_layer[:, -1:]
+                np.matmul(odds[:, rows].T, self.outputs[layer], out=at_states[rows])
+        return logits - np.log(total), at_states / total[:, None]
 
     def _propagate_back(self, previous, tape, at_states, gradient):
         at_inputs, carried = np.empty((3, *at_states.shape), at_states.dtype), 0
@@ -129,3 +146,27 @@ class Gru:
         cells = (previous.reshape(-1, 1).astype(np.intp) * HIDDEN + np.arange(HIDDEN)).ravel()
         for total, at_input in zip(gradient.inputs, at_inputs):
             total.flat = np.bincount(cells, at_input.ravel(), total.size)
+
+
+def _shapes(side):
+    """The last output layer is that of the classes."""
+    return {
+        "inputs": (3, side * side, HIDDEN),
+        "recurrent": (3, HIDDEN, HIDDEN),
+        "outputs": (side + 1, side, HIDDEN),
+        "biases": (side + 1, side, 1),
+    }
+
+
+def _shards(batches, limit):
+    """The units of each shard in turn. One that a much repeated row has swollen comes in parts."""
+    current, units = None, bytearray()
+    for batch in batches:
+        for shard, text in zip(batch["shard"].to_pylist(), batch["units"].to_pylist()):
+            if units and (shard != current or len(units) >= limit * UNIT().itemsize):
+                yield np.frombuffer(units, UNIT)
+                units = bytearray()
+            current = shard
+            units += text
+    if units:
+        yield np.frombuffer(units, UNIT)

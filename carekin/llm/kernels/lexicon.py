@@ -6,11 +6,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from carekin.llm.kernels.arrays import bounds_of, lists, packed, struct, sums
-from carekin.llm.kernels.gru import END, UNITS
+from carekin.llm.kernels.gru import END, SIDE, UNIT
 from carekin.llm.kernels.words import Words, text_slices
 
 END_TOKEN = 0
-OWN_UNITS = UNITS // 2
+UNITS_PER_STEM = 16
 STEMS = 1 << 16
 TOKENS_PER_COUNT = 2_000_000
 
@@ -49,18 +49,19 @@ def _counted(parts):
 class Lexicon:
     """The most frequent tokens, the end first, and the unit of every token there can be.
 
-    The first ``OWN_UNITS`` tokens are units by themselves. Any other belongs to the unit of its
+    The first ``own_units`` tokens are units by themselves. Any other belongs to the unit of its
     stem, its first two bytes, which tell much of the language; rare stems share the last unit.
     """
 
-    def __init__(self, tokens, stems, counts, stem_counts):
-        own = min(len(tokens), OWN_UNITS)
+    def __init__(self, tokens, stems, counts, stem_counts, units=SIDE * SIDE):
+        self.own_units = units - max(units // UNITS_PER_STEM, 1)
+        own = min(len(tokens), self.own_units)
         shared = stem_counts - np.bincount(stems[:own], counts[:own], STEMS)
-        self.unit_of_stem = np.full(STEMS, UNITS - 1, np.uint8)
-        frequent_stems = np.argsort(-shared, kind="stable")[: UNITS - OWN_UNITS]
-        self.unit_of_stem[frequent_stems] = np.arange(OWN_UNITS, UNITS)
+        self.unit_of_stem = np.full(STEMS, units - 1, UNIT)
+        frequent_stems = np.argsort(-shared, kind="stable")[: units - self.own_units]
+        self.unit_of_stem[frequent_stems] = np.arange(self.own_units, units)
         # A shared unit has room for one token more, which stands for all that were never seen.
-        self.unit_counts = np.bincount(self.unit_of_stem, shared, UNITS) + 1
+        self.unit_counts = np.bincount(self.unit_of_stem, shared, units) + 1
         self.unit_counts[:own] = counts[:own]
         self.tokens, self.counts = pd.Index(tokens), np.append(counts, 0)
 
@@ -69,11 +70,11 @@ class Lexicon:
         tokens, stems, bounds = _tokens(texts)
         rank = self.tokens.get_indexer(tokens)
         rare, counts = rank < 0, self.counts[rank]
-        units = np.where(rare | (rank >= OWN_UNITS), self.unit_of_stem[stems], rank)
+        units = np.where(rare | (rank >= self.own_units), self.unit_of_stem[stems], rank)
         units[bounds[1:] - 1] = END
         within_unit = np.maximum(counts, 1) / self.unit_counts[units]
         return struct(
-            units=packed(units.astype(np.uint8), bounds),
+            units=packed(units.astype(UNIT), bounds),
             known=sums(~rare, bounds),
             smoothed=np.add.reduceat(np.log10(counts + 1), bounds[:-1]),
             within_units=np.add.reduceat(np.log10(within_unit), bounds[:-1]),

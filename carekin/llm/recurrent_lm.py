@@ -3,7 +3,8 @@
 Tokens are the words, with A-Z in lower case, and one end per text; a null or empty text is just an
 end. A token's probability is that of its **unit**, which a gated recurrent network predicts from
 all earlier tokens of the text, times the token's share of that unit in the training counts.
-Frequent tokens are units of their own. A token that training never saw counts as seen once.
+With 64 classes there are 4,096 units, and the 3,840 most frequent tokens have one each. A token
+that training never saw counts as seen once.
 
 The vocabulary has no limit: it is a table, of which only the most frequent tokens go to the tasks.
 """
@@ -12,24 +13,26 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carekin.llm.kernels.adam import Adam
 from carekin.llm.kernels.arrays import unpacked
-from carekin.llm.kernels.gru import Gru
+from carekin.llm.kernels.gru import CHANGE_UNIT, SIDE, UNIT, Gru
 from carekin.llm.kernels.lexicon import END_TOKEN, STEMS, Lexicon, count_tokens
 from carekin.llm.steps import most_frequent, per_text, self_contained, sum_over_tasks
+from carekin.operators.frames import shuffle_partitions
 from carekin.operators.joins import lookup_join
 from carekin.sources.scratch import materialize
 
 # This many tokens (8 MB) are looked up in the tasks, which takes the hot keys out of the join.
 FREQUENT_TOKENS = 1 << 19
-# Training makes one pass over all texts, in as many steps as there are learning rates.
-LEARNING_RATES = (0.02, 0.015, 0.01, 0.004)
+ROUNDS = 6
+SHARD_UNITS = 1 << 20
+LEARNING_RATE = 0.02
 
 
 @dataclass(frozen=True)
@@ -43,16 +46,23 @@ class Vocabulary:
 
 
 @self_contained
-def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Train on every row for which ``held_out`` isn't true, and ``score`` all rows."""
+def score_corpus(
+    docs: DataFrame, held_out: Column, classes: int = SIDE, rounds: int = ROUNDS
+) -> DataFrame:
+    """Train on every row for which ``held_out`` isn't true, and ``score`` all rows.
+
+    The softmax has ``classes`` classes of as many units each.
+    """
     docs = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
-    vocabulary = count_vocabulary(docs.where("NOT held_out"))
+    vocabulary = count_vocabulary(docs.where("NOT held_out"), classes)
     encoded = encode(docs, vocabulary, "held_out")
-    return score(encoded, vocabulary, train(encoded.where("NOT doc.held_out"), vocabulary))
+    return score(encoded, vocabulary, train(encoded.where("NOT doc.held_out"), vocabulary, rounds))
 
 
-def count_vocabulary(docs: DataFrame) -> Vocabulary:
+def count_vocabulary(docs: DataFrame, classes: int = SIDE) -> Vocabulary:
     """Count the tokens of all rows, repeated ones too."""
+    if not 2 <= classes <= 256:
+        raise ValueError(f"the softmax takes 2 to 256 classes, not {classes}")
     counts = docs.select("text").mapInArrow(count_tokens, "token BIGINT, stem INT, count BIGINT")
     counts = materialize(counts.groupBy("token", "stem").agg(F.sum("count").alias("count")))
     stems = counts.groupBy("stem").agg(F.sum("count"), F.count("*")).toArrow()
@@ -61,12 +71,12 @@ def count_vocabulary(docs: DataFrame) -> Vocabulary:
     words = most_frequent(counts.where(~is_end), "count", FREQUENT_TOKENS).toArrow()
     words = words.sort_by([("count", "descending"), ("token", "ascending")])
     frequent = pa.concat_tables([counts.where(is_end).toArrow(), words]).columns
-    lexicon = Lexicon(*(column.to_numpy() for column in frequent), np.bincount(stem, total, STEMS))
+    lexicon = Lexicon(*map(np.asarray, frequent), np.bincount(stem, total, STEMS), classes**2)
     return Vocabulary(counts, lexicon, int(total.sum()), int(different.sum()))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *passed_on: str) -> DataFrame:
-    """A stored table of the rows as units, one byte a token, for ``train`` and ``score``."""
+    """A stored table of the rows as units, two bytes a token, for ``train`` and ``score``."""
     encoded = per_text(
         vocabulary.lexicon.encode,
         "units BINARY, known BIGINT, smoothed DOUBLE, within_units DOUBLE, rare ARRAY<BIGINT>",
@@ -75,16 +85,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *passed_on: str) -> DataFram
     return materialize(rows.selectExpr("doc", "encoded.*", "monotonically_increasing_id() AS row"))
 
 
-def train(encoded: DataFrame, vocabulary: Vocabulary) -> Gru:
-    """In each step, every task trains on its part of the step's rows, and their weights are pooled.
+def train(encoded: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Gru:
+    """One pass over all rows. In each round, shards are learned side by side and then averaged.
 
-    The weights depend a little on how the rows are partitioned. Without rows they stay untrained.
+    A row's round, shard and place follow from its id and text, so the weights don't depend on how
+    the rows are partitioned. The learning rate falls evenly. Without rows nothing is learned.
     """
-    weights = Gru.untrained(vocabulary.lexicon.unit_counts).weights
-    for step, rate in enumerate(LEARNING_RATES):
-        share = encoded.where(f"pmod(xxhash64(row), {len(LEARNING_RATES)}) = {step}")
-        weights = _trained(weights, share.select("units"), rate)
-    return Gru(weights)
+    network = Gru.untrained(vocabulary.lexicon.unit_counts)
+    drawn = encoded.selectExpr("units", "xxhash64(doc.doc_id, units) AS draw")
+    for number in range(rounds):
+        shards = max(math.ceil(vocabulary.total / (rounds * SHARD_UNITS)), 1)
+        rows = drawn.where(f"pmod(draw, {rounds}) = {number}")
+        rows = rows.selectExpr("*", f"int(pmod(draw DIV {rounds}, {shards})) AS shard")
+        rows = rows.repartitionById(min(shards, shuffle_partitions(rows.sparkSession)), "shard")
+        rate = LEARNING_RATE * (1 - number / rounds)
+        network = _trained(network, rows.sortWithinPartitions("shard", "draw"), rate)
+    return network
 
 
 def score(encoded: DataFrame, vocabulary: Vocabulary, network: Gru) -> DataFrame:
@@ -93,10 +109,9 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, network: Gru) -> DataFrame
     ``score`` is the log10 probability of the whole text. ``base_score`` is that of a unigram model
     with add-one smoothing, as a yardstick.
     """
-    weights = network.weights
 
     def log_likelihood(units: pa.Array) -> pa.Array:
-        return pa.array(Gru(weights).log_likelihoods(*unpacked(units, np.uint8)) / math.log(10))
+        return pa.array(network.log_likelihoods(*unpacked(units, UNIT)) / math.log(10))
 
     rare = encoded.selectExpr("row", "explode(rare) AS token")
     rare = lookup_join(rare, vocabulary.counts.drop("stem"), "token").groupBy("row")
@@ -106,7 +121,7 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, network: Gru) -> DataFrame
         F.expr("sum(log10(count)) AS rare_within_units"),
     )
     of_units = F.arrow_udf(log_likelihood, "DOUBLE")("units")
-    rows = encoded.withColumns({"n_tokens": F.length("units").cast("bigint"), "units": of_units})
+    rows = encoded.withColumns({"n_tokens": F.expr("length(units) DIV 2"), "units": of_units})
     rows = materialize(rows.drop("rare")).join(rare, "row", "left")
     smoothed_total = vocabulary.total + vocabulary.different + 1
     scored = rows.selectExpr(
@@ -120,15 +135,8 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, network: Gru) -> DataFrame
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _trained(weights: np.ndarray, units: DataFrame, rate: float) -> np.ndarray:
-    def weighted_change(batches):
-        adam, tokens = Adam(weights.copy(), rate), 0
-        for batch in batches:
-            stream, _ = unpacked(batch["units"], np.uint8)
-            tokens += len(stream)
-            for gradient in Gru(adam.weights).gradients(stream):
-                adam.step(gradient)
-        return tokens * np.append(adam.weights - weights, 1)
-
-    total = sum_over_tasks(units, weighted_change, len(weights) + 1)
-    return (weights + total[:-1] / max(total[-1], 1)).astype(np.float32)
+def _trained(network: Gru, shards: DataFrame, rate: float) -> Gru:
+    changes = partial(network.changes, rate=rate, shard_units=SHARD_UNITS)
+    total = sum_over_tasks(shards, changes, len(network.weights) + 1, np.int64)
+    mean = total[:-1] / max(total[-1], 1) * CHANGE_UNIT
+    return Gru((network.weights + mean).astype(np.float32), network.side)

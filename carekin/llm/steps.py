@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from functools import wraps
 
 import numpy as np
@@ -22,20 +23,20 @@ STRIPES = 256
 def self_contained(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator of many steps run at once and leave only its result, as a scratch table.
 
-    Every step ends in a table, so its shuffle files are freed as soon as it is done.
+    Every step ends in a table, so its shuffle files can be freed as soon as it is done. That takes
+    the session-wide setting ``SHUFFLE_CLEANUP``, which is left alone if the session has it set.
     """
 
     @wraps(operator)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
-        path, cleanup = scratch_path(spark), spark.conf.get(SHUFFLE_CLEANUP)
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
-            with scratch_scope(spark):
-                result = operator(rows, *args, **options)
-                result.write.parquet(path)
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP, cleanup)
+        path = scratch_path(spark)
+        with scratch_scope(spark), ExitStack() as afterwards:
+            if spark.conf.get(SHUFFLE_CLEANUP, None) is None:
+                spark.conf.set(SHUFFLE_CLEANUP, "true")
+                afterwards.callback(spark.conf.unset, SHUFFLE_CLEANUP)
+            result = operator(rows, *args, **options)
+            result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run
@@ -55,25 +56,29 @@ def per_text(
 
 
 def sum_over_tasks(
-    rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], np.ndarray], length: int
+    rows: DataFrame,
+    compute: Callable[[Iterable[pa.RecordBatch]], np.ndarray],
+    length: int,
+    dtype: type = np.float32,
 ) -> np.ndarray:
     """The sum of the vectors that ``compute`` makes of each partition.
 
-    The vectors are added up in stripes on the executors, so only the total is collected.
+    The vectors are added up in stripes on the executors, so only the total is collected. They
+    travel as ``dtype``; with whole numbers the sum is exact.
     """
     schema = "start BIGINT, stripe BINARY"
     width = -(-length // STRIPES)
 
     def add(batches):
-        vector = np.zeros(length)
+        vector = np.zeros(length, np.result_type(dtype, np.int64))
         for batch in batches:
             for start, stripe in zip(*batch.to_pydict().values()):
-                vector[start : start + width] += np.frombuffer(stripe, np.float32)
+                vector[start : start + width] += np.frombuffer(stripe, dtype)
         return vector
 
     def striped(make):
         def cut(batches):
-            vector = make(batches).astype(np.float32)
+            vector = make(batches).astype(dtype)
             if starts := [at for at in range(0, length, width) if vector[at : at + width].any()]:
                 stripes = [vector[at : at + width].tobytes() for at in starts]
                 yield pa.record_batch({"start": starts, "stripe": stripes})

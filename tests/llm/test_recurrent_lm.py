@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +13,21 @@ from pyspark.sql import functions as F
 from carekin.llm import queries, queries_sql, recurrent_lm
 from carekin.llm.kernels import gru
 from carekin.llm.kernels.arrays import bounds_of
-from tests.comparison import assert_rows, assert_same
-from tests.llm.corpora import as_docs, read, run_sql, unruly_rows, words_of
+from tests.comparison import assert_rows, assert_same, rows_of
+from tests.llm.corpora import as_docs, lowered, read, run_sql, unruly_rows, words_of
+
+UNITS = gru.SIDE**2
 
 
 @pytest.fixture
 def network() -> gru.Gru:
-    size = len(gru.Gru.untrained(np.ones(gru.UNITS)).weights)
-    return gru.Gru(np.random.default_rng(0).normal(0, 0.4, size))
+    size = len(gru.Gru.untrained(np.ones(UNITS)).weights)
+    return gru.Gru(np.random.default_rng(0).normal(0, 0.4, size), gru.SIDE)
 
 
 def texts_of(lengths: list[int]) -> list[np.ndarray]:
     draw = np.random.default_rng(1)
-    return [np.append(draw.integers(1, gru.UNITS, n), gru.END).astype(np.uint8) for n in lengths]
+    return [np.append(draw.integers(1, UNITS, n), gru.END).astype(gru.UNIT) for n in lengths]
 
 
 def plain_log_likelihood(network: gru.Gru, units: np.ndarray) -> float:
@@ -54,7 +57,7 @@ def test_gradient_equals_finite_differences(network):
     (gradient,) = network.gradients(np.concatenate(texts), lanes=2)
 
     def loss(weights: np.ndarray) -> float:
-        return -sum(plain_log_likelihood(gru.Gru(weights), text) for text in texts) / 24
+        return -sum(plain_log_likelihood(gru.Gru(weights, gru.SIDE), text) for text in texts) / 24
 
     for step in np.random.default_rng(2).normal(0, 1e-6, (8, len(gradient))):
         change = loss(network.weights + step) - loss(network.weights - step)
@@ -71,6 +74,25 @@ def test_joined_counts_equal_their_statement(spark, corpus, small_batches, monke
     assert_same(found.select(*expected.column_names), expected)
 
 
+def test_scores_equal_a_plain_pass_and_ignore_the_partitioning(spark, sample, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "SHARD_UNITS", 1_500)
+    rows = [row[:2] for row in rows_of(read(sample, "documents"))[:40]]
+    docs = as_docs(spark, rows).coalesce(1)
+    vocabulary = recurrent_lm.count_vocabulary(docs)
+    encoded = recurrent_lm.encode(docs, vocabulary)
+    network = recurrent_lm.train(encoded, vocabulary, rounds=2)
+
+    units = {id: np.frombuffer(text, gru.UNIT) for id, text in rows_of(encoded["doc.*", "units"])}
+    tokens = {id: [*words_of(lowered(text)), ""] for id, text in rows}
+    counts = Counter(token for text in tokens.values() for token in text)
+    scattered = as_docs(spark, rows[::-1]).repartition(5)
+    for row in recurrent_lm.score_corpus(scattered, F.lit(False), rounds=2).collect():
+        own, seen = units[row.doc_id], [counts[token] for token in tokens[row.doc_id]]
+        shares = seen / vocabulary.lexicon.unit_counts[own]
+        plain = plain_log_likelihood(network, own) / math.log(10) + np.log10(shares).sum()
+        assert row.score == pytest.approx(plain, rel=1e-5)
+
+
 def test_held_out_texts_are_likelier_than_under_the_unigram_model(spark, larger_sample):
     found = queries.language_model_scores(spark, larger_sample).where("held_out")
     gain, better = found.selectExpr(
@@ -98,5 +120,5 @@ def test_unruly_rows_no_training_rows_and_no_rows(spark):
 
     untrained = recurrent_lm.score_corpus(as_docs(spark, [(1, "a b")]), F.lit(True)).first()
     assert (untrained.train_tokens, untrained.n_known, untrained.base_score) == (0, 0, 0)
-    assert untrained.perplexity == pytest.approx(gru.UNITS, rel=1e-5)
+    assert untrained.perplexity == pytest.approx(UNITS, rel=1e-5)
     assert_rows(recurrent_lm.score_corpus(as_docs(spark, []), F.lit(False)), [])
