@@ -23,12 +23,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("--source", required=True, help="the folder of the corpus tables")
+        for option in list(inspect.signature(job).parameters)[2:]:
+            command.add_argument(f"--{option}", help=f"the folder of the {option}")
         command.add_argument("--output", help="store the result in this folder")
         command.add_argument("--master", help="Spark master, if spark-submit doesn't set it")
-    options = parser.parse_args(argv)
-    spark = start_session(options.job, options.master)
-    result = JOBS[options.job](spark, options.source)
-    (Output(spark, options.output).save("result", result) if options.output else result).show()
+    options = vars(parser.parse_args(argv))
+    name, source, output, master = map(options.pop, ["job", "source", "output", "master"])
+    spark = start_session(name, master)
+    result = JOBS[name](spark, source, **options)
+    (Output(spark, output).save("result", result) if output else result).show()
 
 
 if __name__ == "__main__":

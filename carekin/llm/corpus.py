@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.llm.steps import split_by_filter
-from carekin.operators.frames import union_all
+from carekin.operators.frames import estimated_bytes, shuffle_partitions, union_all
 
 # The columns that identify a document where its text isn't at hand.
 KEY = ["doc_id", "text_hash"]
 # The same without nulls; the hash of a long is one to one.
 JOIN_KEY = ["id_hash", "text_hash"]
+# A hash join spares sorting the texts but can't spill, so it takes only so much of findings a task.
+HASHED_BYTES = 16 << 20
 _KEY_VALUES = ["bigint(doc_id) AS doc_id", "xxhash64(coalesce(text, '')) AS text_hash"]
 
 
@@ -38,7 +40,9 @@ def sift(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     findings = findings.selectExpr("*", "xxhash64(doc_id) AS id_hash", "true AS found")
     rows = docs.selectExpr("struct(*) AS doc", *_KEY_VALUES, "xxhash64(bigint(doc_id)) AS id_hash")
     suspects, clear = split_by_filter(rows, findings, "id_hash")
-    return suspects.join(findings.drop("doc_id").hint("shuffle_hash"), JOIN_KEY, "left"), clear
+    if estimated_bytes(findings) <= HASHED_BYTES * shuffle_partitions(docs.sparkSession):
+        findings = findings.hint("shuffle_hash")
+    return suspects.join(findings.drop("doc_id"), JOIN_KEY, "left"), clear
 
 
 def with_text(rows: DataFrame, text: str) -> DataFrame:

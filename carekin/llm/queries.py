@@ -21,9 +21,11 @@ from carekin.llm import (
     quality_rules,
     recurrent_lm,
     suffix_dedup,
+    token_counts,
     toxicity,
 )
 from carekin.llm.corpus import read_table
+from carekin.sources import files
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +71,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_dedup.report_repeats(read_table(spark, folder, "documents"))
 
 
+def token_totals(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Words and BPE tokens by source and language, in a ledger that follows the corpus."""
+    docs, kept = read_table(spark, folder, "documents"), token_counts.TokenLedger(spark, ledger)
+    tokens = token_counts.count_tokens(docs, byte_bpe.Tokenizer.load(), byte_bpe.MULTILINGUAL_RANKS)
+    state = files.signature(spark, f"{folder}/documents.parquet")
+    kept.reconcile(repr(state), docs, token_counts.count_words(docs).unionByName(tokens))
+    return kept.totals()
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that the text is toxic, learned without the labels of a third of the ids."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")

@@ -74,6 +74,11 @@ class TokenLedger:
             self._apply(version, *(nothing if rows is None else rows for rows in (counts, deleted)))
         return True
 
+    def reconcile(self, batch_id: str, docs: DataFrame, counts: DataFrame) -> bool:
+        """``commit`` the ``counts`` of a whole corpus, deleting the ids that ``docs`` has lost."""
+        held = self.counts.read().select("doc_id")
+        return self.commit(batch_id, counts, held.join(docs[["doc_id"]], "doc_id", "left_anti"))
+
     def _apply(self, version: Version, counts: DataFrame, deleted: DataFrame) -> None:
         counts = counts.selectExpr(
             "bigint(doc_id) AS doc_id",

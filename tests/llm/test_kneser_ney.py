@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from carekin.llm import kneser_ney
+from carekin.llm import kneser_ney, queries
 from carekin.llm.corpus import read_table
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
@@ -66,6 +66,13 @@ def test_scores_equal_the_plain_recursion(spark, sample, small_batches, monkeypa
     assert_rows(found, [(id, len(words_of(text)) + 1, plain.score(text)) for id, text in scored])
 
 
+def test_job_scores_every_document_by_the_plain_model_of_the_good_ones(spark, sample):
+    texts = dict(row[:2] for row in rows_of(read(sample, "documents")))
+    good = {texts[id] for id, quality, _ in rows_of(read(sample, "labels")) if quality}
+    plain, found = PlainModel(list(good), 3), queries.perplexity_verdicts(spark, sample)
+    assert_rows(found["doc_id", "score"], [(id, plain.score(text)) for id, text in texts.items()])
+
+
 def test_each_language_loses_its_worst_tenth_which_is_junk(spark, larger_sample):
     docs, labels = (read_table(spark, larger_sample, table) for table in ("documents", "labels"))
     trusted = kneser_ney.trusted_sample(docs, labels.where("doc_id % 2 = 0"))

@@ -8,7 +8,7 @@ import corpus_pipeline
 from carekin.llm import byte_bpe
 from carekin.sources.scratch import materialize
 from tests.comparison import assert_rows
-from tests.llm.corpora import as_docs, as_table, edited, prose, unruly_rows
+from tests.llm.corpora import as_docs, as_table, edited, prose, unruly_rows, words_of
 
 FOOTER = "This made-up footer is on many pages."
 ITEM = prose("item", 30)
@@ -42,9 +42,17 @@ def test_each_stage_takes_unruly_rows_and_keeps_the_columns(spark, folder):
     rows = ROWS + unruly_rows()
     docs = materialize(as_docs(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars"))
     *filters, (_, encode) = corpus_pipeline.STAGES
+    sentences = [row for row in rows if (row[1] or "").endswith(".") and row != ROWS[-1]]
+    survivors = {
+        "quality_rules": sentences,
+        "line_dedup": [row for row in rows if words_of(row[1])],
+        "near_duplicates": set(rows) - {ROWS[6], (9_006, "One")},
+        "decontamination": [row for row in rows if row != ROWS[7]],
+    }
     for name, stage in filters:
         found = materialize(stage(spark, docs, folder))
         assert found.dtypes == docs.dtypes, name
+        assert_rows(found.select("doc_id"), [(id,) for id, _ in survivors[name]])
         assert found.where("NOT n_chars <=> length(text)").isEmpty(), name
         assert_rows(found.where("doc_id = 1").select("doc_id", "text"), ROWS[:1])
     assert encode(spark, docs, folder).where("round_trip").count() == len(rows)

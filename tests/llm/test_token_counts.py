@@ -5,8 +5,10 @@ from collections import defaultdict
 
 import pytest
 
+from carekin.llm import queries
 from carekin.llm.token_counts import WORDS, TokenLedger, count_tokens, count_words
 from carekin.sources import keyed_table
+from carekin.sources.outputs import Output
 from tests.comparison import assert_rows
 from tests.llm.corpora import as_docs, unruly_rows, words_of
 
@@ -70,6 +72,20 @@ def test_nulls_rival_counts_and_an_empty_batch(spark):
     assert_rows(ledger.totals(), [(None, None, "", 2, 4, 0), ("b", "x", "v", 1, 5, 1)])
 
 
+def test_job_follows_a_corpus_through_inserts_revisions_and_deletes(spark, tmp_path):
+    def word_totals(name: str, rows: list[tuple]):
+        as_docs(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet", "ignore")
+        totals = queries.token_totals(spark, tmp_path / name, tmp_path / "ledger")
+        return totals.where(f"tokenizer = '{WORDS}'").select("lang", "n_docs", "n_tokens")
+
+    first = [(0, "a b"), (0, "a b"), (1, None), (2, "c")]
+    assert_rows(word_totals("first", first), [("lang0", 2, 3), ("lang1", 1, 0)])
+    for _ in range(2):
+        assert_rows(word_totals("second", [(1, "now three words"), (3, "")]), [("lang1", 2, 3)])
+    assert_rows(word_totals("emptied", []), [])
+    assert len(list(Output(spark, tmp_path / "ledger").history())) == 3
+
+
 def test_counting_unruly_rows(spark, tokenizer):
     rows = unruly_rows()
     expected = [(id, WORDS, len(words_of(text)), len((text or "").encode())) for id, text in rows]
