@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 ``sf_dir`` is a folder with the tables ``documents``, ``labels`` and ``benchmark``. Every stage but
-the last returns the columns of the documents that it was given.
+the last returns the columns of the documents that it was given, whatever their names and nulls. In
+all stages a text of any length is taken whole, a null id is kept like any other, and an empty table
+gives an empty one.
 
 As a script: ``python corpus_pipeline.py SOURCE OUTPUT``.
 """
@@ -21,13 +23,17 @@ from carekin.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, null and empty texts too. Repeated rows fare alike."""
     model = quality_rules.fit_line_model(docs, read_table(spark, sf_dir, "labels"))
     return quality_rules.drop_low_quality(docs, model)
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut widely shared lines and update ``n_chars``. Documents left without a word go."""
+    """Cut widely shared lines from all but the largest id, and update ``n_chars``.
+
+    Texts left without a word go, null and empty ones too. Repeated rows count as one document and
+    fare alike.
+    """
     cut = line_dedup.drop_shared_lines(docs).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cut
@@ -36,17 +42,27 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles.
+
+    Null and empty texts link with nothing and stay. Of repeated rows one stays, and of similar
+    texts under one id that with the least hash.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item."""
+    """Drop the documents that hold half or more of a benchmark item.
+
+    Null and empty texts hold none and stay. Repeated rows fare alike.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, round_trip)``; the last says that the ids decode to the text."""
+    """``(doc_id, n_tokens, ids, round_trip)``; the last says that the ids decode to the text.
+
+    Every row gives one, repeated or not. A null or empty text has no tokens.
+    """
     tokenizer = byte_bpe.Tokenizer.load()
     texts = docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256) AS digest", "text")
     encoded = byte_bpe.encode(texts, tokenizer).selectExpr("*", "ids AS tokens")

@@ -31,10 +31,11 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         # The tests run many short jobs, for which the JVM's quick compiler alone is faster.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        f" -XX:+UseParallelGC -Dderby.system.home={home}",
+        f" -XX:+UseParallelGC -Xmn400m -Dderby.system.home={home}",
     }
     return start_session("tests", "local[*]", settings)
 
