@@ -24,6 +24,8 @@ from carekin.plans import (
     population,
     quality,
     report,
+    sensitivity,
+    studies,
     updates,
     vocabulary,
     walks,
@@ -35,7 +37,7 @@ from carekin.streaming import neighbours, predictions, records
 from carekin.streaming.arrivals import Arrivals
 
 _QUESTIONS = report, lookup, cohort, mortality, outcomes, evaluation
-_STUDIES = population, walks, concepts, learning
+_STUDIES = studies, sensitivity, population, walks, concepts, learning
 _UPKEEP = ingest, quality, vocabulary, graph, updates
 _STREAMS = records, neighbours, predictions
 
@@ -52,6 +54,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 DATABASE = "database"
 _PARSING = {
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "str": {},

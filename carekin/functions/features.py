@@ -1,16 +1,16 @@
-"""Features as single 64-bit keys, so that a patient's features fit one primitive array.
-
-A concept's key is its id. An age decade's key lies in a narrow reserved range far below zero, so an
-age never equals the concept with the same number.
-"""
+"""Features as single 64-bit keys, so that a patient's features fit one primitive array."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_AGE_ZERO = -7_654_321_000_000_000_000
-_AGE_RANGE = f"BETWEEN {_AGE_ZERO - 2**33} AND {_AGE_ZERO + 2**33}"
+# Keys fall into blocks by their high bits. A block has room for the age of any 32-bit birth year.
+_BLOCK_BITS = 34
+_HALF_BLOCK = 1 << _BLOCK_BITS - 1
+_USUAL_AGE_BLOCK = -445_540_111
 
 
 def age_decade(year_of_birth: str, as_of_year: int) -> Column:
@@ -18,25 +18,50 @@ def age_decade(year_of_birth: str, as_of_year: int) -> Column:
     return F.expr(f"({as_of_year:d}L - {year_of_birth}) div 10 * 10")
 
 
-def feature_key(feature_type: str, feature_id: str) -> Column:
-    """The key of an 'age' or a 'concept'. A concept id in the reserved range stops the job."""
-    return F.expr(
-        f"""CASE WHEN {feature_type} = 'age' THEN {feature_id} + {_AGE_ZERO}
-                 WHEN {feature_id} {_AGE_RANGE}
-                     THEN raise_error(concat('concept id is reserved for ages: ', {feature_id}))
-                 ELSE {feature_id} END"""
-    )
+@dataclass(frozen=True)
+class FeatureKeys:
+    """A concept's key is its id, and the ages' keys lie in a block that holds no concept id.
+
+    So keys need no dictionary and no join, and yet an age never equals a concept.
+    """
+
+    age_block: int = _USUAL_AGE_BLOCK
+
+    @classmethod
+    def avoiding(cls, concept_ids: DataFrame) -> FeatureKeys:
+        """The keys for data with this column of ids: the first free block from the usual one on.
+
+        That lies far below zero, so Parquet's statistics mostly show it free without a scan.
+        """
+        ids = concept_ids.toDF("id")
+        if not ids.where(cls().is_age("id")).count():
+            return cls()
+        taken = ids.selectExpr(f"id >> {_BLOCK_BITS} AS block").distinct()
+        free = taken.where(f"block >= {_USUAL_AGE_BLOCK}").selectExpr("block + 1").subtract(taken)
+        return cls(free.toDF("block").agg(F.min("block")).first()[0])
 
+    def is_age(self, key: str) -> Column:
+        return F.col(key).between(self._age_zero - _HALF_BLOCK, self._age_zero + _HALF_BLOCK - 1)
 
-def feature_type(key: str) -> Column:
-    return F.expr(f"if({key} {_AGE_RANGE}, 'age', 'concept')")
+    def key(self, feature_type: str, feature_id: str) -> Column:
+        """The key of an 'age' or a 'concept'."""
+        return F.expr(f"{feature_id} + if({feature_type} = 'age', {self._age_zero}L, 0)")
 
+    def decoded(self, key: str, prefix: str = "feature") -> list[Column]:
+        """A key as the two columns ``<prefix>_type`` and ``<prefix>_id``."""
+        kind = F.when(self.is_age(key), "age").otherwise("concept")
+        number = F.col(key) - F.when(self.is_age(key), self._age_zero).otherwise(0)
+        return [kind.alias(f"{prefix}_type"), number.alias(f"{prefix}_id")]
 
-def feature_id(key: str) -> Column:
-    """The concept id or the decade behind a key."""
-    return F.expr(f"if({key} {_AGE_RANGE}, {key} - {_AGE_ZERO}, {key})")
+    def described(self, rows: DataFrame) -> DataFrame:
+        """Rows with a ``feature``, led by its type and id, which mean the same in any source."""
+        return rows.select(*self.decoded("feature"), "*")
 
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """Rows with ``feature_type`` and ``feature_id``, with a ``feature`` in their place."""
+        described = "feature_type", "feature_id"
+        return rows.withColumn("feature", self.key(*described)).drop(*described)
 
-def decoded(key: str, prefix: str = "feature") -> list[Column]:
-    """A key as the two columns ``<prefix>_type`` and ``<prefix>_id``."""
-    return [feature_type(key).alias(f"{prefix}_type"), feature_id(key).alias(f"{prefix}_id")]
+    @property
+    def _age_zero(self) -> int:
+        return (self.age_block << _BLOCK_BITS) + _HALF_BLOCK

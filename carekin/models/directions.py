@@ -22,7 +22,9 @@ MAX_PASSES = 20
 _SETTLED = 0.002
 
 
-def principal_directions(sets: DataFrame, count: int, seed: int = 0) -> DataFrame:
+def principal_directions(
+    sets: DataFrame, count: int, seed: int = 0, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """A table ``(feature, directions)`` of ``count`` orthonormal columns; zeros if fewer exist.
 
     This is subspace iteration (Halko et al., 2011). Each pass multiplies a thin basis by the
@@ -35,7 +37,7 @@ def principal_directions(sets: DataFrame, count: int, seed: int = 0) -> DataFram
     drawn = f"transform(sequence(1, {width}), n -> {noise} * holders)"
     basis = tables.store(feature_holders(sets).selectExpr("feature", f"{drawn} AS directions"))
     kept = 0.0
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         image = totals(times(sets, basis, "directions", width), "directions", width)
         both = basis.join(image.toDF("feature", "image"), "feature")
         both = tables.store(both.selectExpr("feature", "concat(directions, image) AS values"))
@@ -48,7 +50,7 @@ def principal_directions(sets: DataFrame, count: int, seed: int = 0) -> DataFram
         onward = np.pad(_orthonormalising(products[width:, width:]), [(width, 0), (0, 0)])
         basis = tables.store(_combined(both, onward))
     else:
-        LOG.warning("the directions were still improving after %d passes", MAX_PASSES)
+        LOG.warning("the directions were still improving after %d passes", max_passes)
     best = (unit @ rotation * (lengths > 1e-9 * lengths.max()))[:, ::-1][:, :count]
     return tables.store(_combined(both, np.pad(best, [(0, width), (0, 0)])))
 

@@ -11,11 +11,11 @@ from carekin.models.feature_space import FeatureSpace
 from carekin.operators.features import SetTable
 from carekin.sources.scratch import cached, materialize
 
-_UPDATES = 24
+UPDATES = 24
 
 
 def learn(
-    sets: SetTable, space: FeatureSpace, count: int, seed: int
+    sets: SetTable, space: FeatureSpace, count: int, seed: int, updates: int = UPDATES
 ) -> tuple[DataFrame, np.ndarray]:
     """``(person_id, weights)`` over the topics, and the topics as columns that each sum to 1."""
     if not sets.count:
@@ -24,7 +24,7 @@ def learn(
         featuresCol="vector",
         k=count,
         seed=seed,
-        maxIter=_UPDATES,
+        maxIter=updates,
         # Every update sees every patient.
         subsamplingRate=1.0,
         # The default offset suits thousands of tiny updates. These are few and large.

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.features import feature_key
+from carekin.functions.features import FeatureKeys
 from carekin.operators.frames import union_all
 from carekin.operators.joins import fits_broadcast, lookup_join
 from carekin.operators.patients import listed
@@ -41,12 +41,6 @@ def patient_links(patients: DataFrame, records: DataFrame) -> DataFrame:
     return union_all([demographic_links(patients), clinical_links(records)])
 
 
-def keyed(links: DataFrame) -> DataFrame:
-    """Links as ``(person_id, link_type, feature)``, the feature as one 64-bit key."""
-    key = feature_key("feature_type", "feature_id").alias("feature")
-    return links.select("person_id", "link_type", key)
-
-
 def records_of(records: DataFrame, patients: DataFrame) -> DataFrame:
     """Drop other persons' records in the scan, if ``patients`` is small enough to broadcast.
 
@@ -58,7 +52,9 @@ def records_of(records: DataFrame, patients: DataFrame) -> DataFrame:
     return records.join(F.broadcast(ids), "person_id", "left_semi")
 
 
-def sets_from_links(links: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+def sets_from_links(
+    links: DataFrame, keys: FeatureKeys, columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Gather each patient's distinct ``features``, in one shuffle.
 
     Repeats collapse before the shuffle, so a patient with a huge record costs their distinct
@@ -67,7 +63,7 @@ def sets_from_links(links: DataFrame, columns: Mapping[str, str] | None = None)
     """
     sets = _collect_where("feature", columns or {"features": "true"})
     known = F.expr("bool_or(link_type = 'age') AS known")
-    return keyed(links).groupBy("person_id").agg(*sets, known).where("known").drop("known")
+    return keys.keyed(links).groupBy("person_id").agg(*sets, known).where("known").drop("known")
 
 
 def concept_sets(person: DataFrame, records: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.features import decoded, feature_key
+from carekin.functions.features import FeatureKeys
 from carekin.operators.components import connected_components
-from carekin.operators.features import feature_rows, keyed
+from carekin.operators.features import feature_rows
 from carekin.operators.frames import union_all
 from carekin.operators.joins import lookup_join
 from carekin.operators.vocabulary import VOCABULARY_IDS, concepts_of
@@ -181,20 +181,22 @@ def _with_kind(edges: DataFrame, recorded: DataFrame, end: str) -> DataFrame:
     return lookup_join(edges, kinds, key, "left", costly=True).fillna(DANGLING, kind)
 
 
-def label_components(named: DataFrame, links: DataFrame, concept_edges: DataFrame) -> DataFrame:
+def label_components(
+    named: DataFrame, links: DataFrame, concept_edges: DataFrame, keys: FeatureKeys
+) -> DataFrame:
     """Every vertex with a ``component`` that is equal for the vertices which edges connect.
 
     Each person is first folded into one of their own features, their anchor, which leaves a graph
     the size of the vocabulary to be searched.
     """
-    persons = keyed(links).groupBy("person_id").agg(F.expr("collect_set(feature) AS features"))
+    persons = keys.keyed(links).groupBy("person_id").agg(F.expr("collect_set(feature) AS features"))
     persons = materialize(persons.selectExpr("*", "array_min(features) AS anchor"))
     folded = feature_rows(persons).select("anchor", "feature")
     between = concept_edges.selectExpr("src_id AS anchor", "dst_id AS feature")
     labels = connected_components(union_all([folded, between])).toDF("anchor", "component")
 
-    keys = folded.select("feature").union(named.select(feature_key(*VERTEX_KEY))).distinct()
-    features = keys.select(F.col("feature").alias("anchor"), *decoded("feature", "vertex"))
+    features = folded.select("feature").union(named.select(keys.key(*VERTEX_KEY))).distinct()
+    features = features.toDF("anchor").select("*", *keys.decoded("anchor", "vertex"))
     patients = persons.selectExpr("anchor", "'patient' AS vertex_type", "person_id AS vertex_id")
     labelled = lookup_join(union_all([features, patients]), labels, "anchor", "left")
     return labelled.selectExpr(*VERTEX_KEY, "coalesce(component, anchor) AS component")

@@ -145,6 +145,10 @@ def by_tile(rows: DataFrame, tile: str, tiles: int) -> GroupedData:
     Tiles are costly and of even size, so they are dealt out in turn and not by hash.
     """
     placed = rows.withColumn("tile", F.expr(tile)).withColumn("tile", F.col("tile").cast("bigint"))
-    tasks = min(tiles, MAX_TILE_TASKS)
-    placed = placed.withColumn("task", F.expr(f"int(tile % {tasks})"))
-    return placed.repartitionById(tasks, "task").groupBy("task", "tile")
+    return deal(placed, "tile", tiles).groupBy("task", "tile")
+
+
+def deal(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Send the rows of each ``number``, from 0 to below ``count``, to a ``task`` of their own."""
+    tasks = min(count, MAX_TILE_TASKS)
+    return rows.selectExpr("*", f"int({number} % {tasks}) AS task").repartitionById(tasks, "task")

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from carekin.operators.kernels.ragged import ranges
 from carekin.operators.kernels.selection import nine_digits
 
 MATCH_SCHEMA = (
@@ -72,7 +73,7 @@ class _Index(_Sets):
         masks, self.profile, counts = np.unique(masks, return_inverse=True, return_counts=True)
         self.profile_bits = (masks >> np.arange(len(common))[:, None] & 1).astype(float)
 
-        leading = _ranges(np.cumsum(counts) - counts + np.minimum(counts, k), np.minimum(counts, k))
+        leading = ranges(np.cumsum(counts) - counts + np.minimum(counts, k), np.minimum(counts, k))
         by_size = np.lexsort((nine_digits(self.sizes), self.profile))
         leaders = np.union1d(by_size[leading], np.argsort(self.profile, kind="stable")[leading])
         self.leaders = leaders[np.argsort(self.profile[leaders])]
@@ -82,7 +83,7 @@ class _Index(_Sets):
 
 def best_matches(query_table, candidate_table, measures, k):
     """Per measure and query, the ``k`` best candidates that share a feature with it."""
-    found = [[np.empty(0, dtype) for dtype in _MATCH_TYPES.values()]]
+    found = []
     if query_table.num_rows and candidate_table.num_rows:
         queries, index = _Sets(query_table), _Index(candidate_table, k)
         for chunk, *overlaps in _overlaps(queries, index):
@@ -91,7 +92,13 @@ def best_matches(query_table, candidate_table, measures, k):
                 row, column, shared = _choose(measure, sizes, *overlaps, index, k)
                 pair = (np.full(len(row), number, np.int32), ids[row], index.ids[column])
                 found.append([*pair, shared, sizes[row], index.sizes[column]])
-    return pa.table(dict(zip(_MATCH_TYPES, map(np.concatenate, zip(*found)))))
+    return as_matches(found)
+
+
+def as_matches(parts):
+    """One table of ``MATCH_SCHEMA`` from any number of parts, each a list of its columns."""
+    none = [np.empty(0, dtype) for dtype in _MATCH_TYPES.values()]
+    return pa.table(dict(zip(_MATCH_TYPES, map(np.concatenate, zip(none, *parts)))))
 
 
 def _overlaps(queries, index):
@@ -110,7 +117,7 @@ def _overlaps(queries, index):
         on_profile = wanted[:, :-1] @ index.profile_bits
 
         hits = index.holders[slot]
-        holders = index.postings[_ranges(index.posting_ends[slot], hits)]
+        holders = index.postings[ranges(index.posting_ends[slot], hits)]
         keys = np.repeat(row << shift, hits) | holders
         if queries.weighted:
             keys, pair_no = np.unique(keys, return_inverse=True)
@@ -135,7 +142,7 @@ def _choose(measure, sizes, on_profile, row, column, shared, index, k):
 
     asker, profile = np.nonzero(heads > bar[:, None])
     counts = index.leader_counts[profile]
-    leader = index.leaders[_ranges(np.cumsum(index.leader_counts)[profile], counts)]
+    leader = index.leaders[ranges(np.cumsum(index.leader_counts)[profile], counts)]
     alone = np.repeat(asker, counts), leader, np.repeat(on_profile[asker, profile], counts)
     clears = np.flatnonzero(values > bar[row])
     paired = row[clears], column[clears], shared[clears]
@@ -156,8 +163,3 @@ def _choose(measure, sizes, on_profile, row, column, shared, index, k):
 def _kth(values, k):
     """Each row's ``k``-th largest value, or 0 if rows are shorter."""
     return np.partition(values, -k)[:, -k] if values.shape[1] >= k else np.zeros(len(values))
-
-
-def _ranges(ends, lengths):
-    """All places of the ranges with these ends and lengths, one range after the other."""
-    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)

@@ -1,10 +1,8 @@
-"""Matrices with one row per table row: to and from Arrow, and weighted sums of their rows."""
+"""Matrices with one row per table row, to and from Arrow."""
 
 import numpy as np
 import pyarrow as pa
 
-_TERMS_AT_ONCE = 2048
-
 
 def as_lists(matrix):
     """The rows of a matrix as an Arrow array of lists."""
@@ -14,19 +12,3 @@ def as_lists(matrix):
 
 def as_matrix(lists, width):
     return lists.flatten().to_numpy().reshape(-1, width)
-
-
-def weighted_sums(targets, sources, weights, matrix, height):
-    """Add ``weights[n]`` times row ``sources[n]`` of ``matrix`` to row ``targets[n]`` of a new one.
-
-    Targets with equally many terms are stacked, which makes their sums one batched product.
-    """
-    sums = np.zeros((height, matrix.shape[1]))
-    terms = np.bincount(targets, minlength=height)[targets]
-    order = np.argsort(terms * height + targets)
-    for count, first, total in zip(*np.unique(terms[order], True, return_counts=True)):
-        stack = order[first : first + total].reshape(-1, count)
-        for part in np.array_split(stack, min(total // _TERMS_AT_ONCE + 1, len(stack))):
-            product = weights[part][:, None] @ matrix.take(sources[part], axis=0)
-            sums[targets[part[:, 0]]] = product[:, 0]
-    return sums

@@ -58,6 +58,12 @@ class Ranking:
         shared = F.col("shared").cast("double" if self.weighted else "bigint")
         return others.select(metric, "person_id", "rank", "neighbour_id", shared, "score")
 
+    def lists_of_one(self, person_id: int, size: int, overlaps: DataFrame) -> DataFrame:
+        """``lists`` for a set of ``size`` features, from other sets' ids, overlaps and sizes."""
+        others = overlaps.toDF("neighbour_id", "shared", "neighbour_size").where("shared > 0")
+        each = f"explode(sequence(0, {len(self.measures) - 1})) AS measure_no"
+        return self.lists(others.selectExpr("*", f"{person_id}L person_id", f"{size} size", each))
+
     def _per_measure(self, formula: Callable[..., Column]) -> Column:
         values = [formula(measure, *OVERLAP) for measure in self.measures]
         return F.get(F.array(*values), "measure_no")

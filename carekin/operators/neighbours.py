@@ -1,4 +1,4 @@
-"""Nearest neighbours by set overlap: for one patient, for many, and approximately.
+"""Nearest neighbours by set overlap: exactly, for one patient or for many.
 
 Every search returns ``(metric, person_id, rank, neighbour_id, shared, score)``: the at most ``k``
 other candidates with the highest positive score, ties going to the lower id.
@@ -7,18 +7,17 @@ other candidates with the highest positive score, ties going to the lower id.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.measures import JACCARD, score_formula
+from carekin.functions.measures import MINIMUM, score_formula
 from carekin.operators.features import SetTable, set_size
 from carekin.operators.frames import parallelism, union_all
-from carekin.operators.hashing import search_windows
 from carekin.operators.joins import by_tile
-from carekin.operators.kernels import overlap
+from carekin.operators.kernels import containment, overlap
 from carekin.operators.matches import Ranking
 from carekin.operators.ranking import running_totals
 from carekin.sources.scratch import materialize
@@ -26,8 +25,8 @@ from carekin.sources.scratch import materialize
 NEIGHBOURS = 10
 # The most set entries that one task holds of either side: 32 MB of keys.
 BLOCK_ENTRIES = 4_000_000
-# The effort of an approximate search: in how many MinHash orders the sets are lined up.
-ORDERS = 32
+# Blocks in the order of ids are visited in waves, each reaching this many times as far.
+WAVE_GROWTH = 8
 
 
 def nearest_to_one(
@@ -37,15 +36,9 @@ def nearest_to_one(
     ranking = Ranking(measures, k)
     person_id, wanted = query.select("person_id", "features").first() or (0, [])
     is_wanted = f"feature IN ({', '.join(f'{key}L' for key in wanted)})" if wanted else "false"
-    matches = candidates.selectExpr(
-        f"{person_id}L AS person_id",
-        "person_id AS neighbour_id",
-        f"size(filter(features, feature -> {is_wanted})) AS shared",
-        f"{len(wanted)} AS size",
-        "size(features) AS neighbour_size",
-    )
-    measure_no = f"explode(sequence(0, {len(measures) - 1})) AS measure_no"
-    return ranking.lists(matches.where("shared > 0").selectExpr("*", measure_no))
+    shared = f"size(filter(features, feature -> {is_wanted}))"
+    overlaps = candidates.selectExpr("person_id", shared, "size(features)")
+    return ranking.lists_of_one(person_id, len(wanted), overlaps)
 
 
 def nearest(
@@ -56,14 +49,19 @@ def nearest(
     Candidates are cut into blocks by size, and a task searches an inverted index of one block. Each
     query first visits the block of its own size. It goes on only to the blocks whose sizes and ids
     could beat what it found there. At worst that is all of them: the search has no cap.
+
+    Sizes don't bound the minimum overlap. Asked for alone, it has the blocks cut by id instead and
+    visited from the lowest on, where a containment join settles most lists for good.
     """
     ranking = Ranking(measures, k, queries.weighted)
-    roomy = ranking.with_room_for_self()
+    roomy, by_id = ranking.with_room_for_self(), [*measures] == [MINIMUM] and not queries.weighted
     blocks = max(math.ceil(candidates.entries / BLOCK_ENTRIES), 1)
     to_fill_cluster = min(parallelism(queries.frame.sparkSession) // blocks, queries.count)
     parts = max(math.ceil(queries.entries / BLOCK_ENTRIES), to_fill_cluster, 1)
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        if by_id:
+            return containment.best_matches(asked, block, k + 1)
         return overlap.best_matches(asked, block, measures, k + 1)
 
     def visit(visitors: DataFrame, offered: DataFrame) -> DataFrame:
@@ -73,14 +71,17 @@ def nearest(
         tiles = asked.cogroup(by_tile(offered, all_parts, blocks * parts))
         return tiles.applyInArrow(search, overlap.MATCH_SCHEMA)
 
-    offered, extents = _blocks_by_size(candidates, blocks)
+    offered, extents = _blocks(candidates, blocks, [] if by_id else ["size"])
     asking = queries.frame.withColumn("size", F.expr(set_size(queries.frame)))
-    home = "get(filter(extents, e -> e.largest >= size).block, 0)"
+    home = "0L" if by_id else "get(filter(extents, e -> e.largest >= size).block, 0)"
     asking = asking.withColumn("extents", extents).selectExpr("*", f"nvl({home}, 0) AS block")
     matches = visit(asking.drop("extents"), offered)
-    if blocks > 1:
+    for first, end in _waves(blocks, by_id):
         matches = materialize(roomy.best(matches))
-        matches = union_all([matches, visit(_further_visits(asking, matches, roomy), offered)])
+        in_wave = F.filter("extents", lambda extent: extent.block.between(first, end - 1))
+        visitors = _further_visits(asking.withColumn("extents", in_wave), matches, roomy)
+        found = visit(visitors, offered.where(F.col("block").between(first, end - 1)))
+        matches = union_all([matches, found])
     return ranking.lists(matches)
 
 
@@ -89,25 +90,21 @@ def nearest_within(sets: SetTable, measure: str, k: int = NEIGHBOURS) -> DataFra
     return nearest(sets, sets, [measure], k).drop("metric", "shared")
 
 
-def nearest_approximately(sets: SetTable, k: int = NEIGHBOURS, orders: int = ORDERS) -> DataFrame:
-    """Near-best Jaccard neighbours of every set among the others, with exact scores.
-
-    The work is linear in the sets and in ``orders``, and more orders never give a worse list.
-    """
-    if orders < 1:
-        raise ValueError(f"an approximate search takes at least one order, not {orders}")
-    ranking = Ranking([JACCARD], k)
-    matches = search_windows(sets.frame, ranking.with_room_for_self(), orders)
-    return ranking.lists(materialize(matches))
+def _waves(blocks: int, by_id: bool) -> Iterator[tuple[int, int]]:
+    """The ranges of blocks that are visited together, after each query's first."""
+    first, end = (1, WAVE_GROWTH) if by_id else (0, blocks)
+    while blocks > max(first, 1):
+        yield first, end
+        first, end = end, end * WAVE_GROWTH
 
 
-def _blocks_by_size(sets: SetTable, blocks: int) -> tuple[DataFrame, Column]:
+def _blocks(sets: SetTable, blocks: int, order: Sequence[str]) -> tuple[DataFrame, Column]:
     """The sets with their ``block``, and an array of each block's sizes and lowest id."""
     if blocks == 1:
         whole = F.expr("array(struct(0L AS block, double('inf') AS largest))")
         return sets.frame.selectExpr("*", "0L AS block"), whole
     sized = sets.frame.withColumn("size", F.expr(set_size(sets.frame)))
-    placed = running_totals(sized, [], ["size", "person_id"], {"entries": "size(features)"})
+    placed = running_totals(sized, [], [*order, "person_id"], {"entries": "size(features)"})
     block = f"(entries - 1) DIV {BLOCK_ENTRIES} AS block"
     placed = materialize(placed.selectExpr(*sized.columns, block))
     extents = ["min(size) AS smallest", "max(size) AS largest", "min(person_id) AS lowest_id"]

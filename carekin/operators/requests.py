@@ -25,11 +25,17 @@ def questions(requests: DataFrame) -> DataFrame:
 def answers(questions: DataFrame, sets: SetTable, graph: WalkGraph, k: int) -> DataFrame:
     """The neighbours for each question. A patient asked about often is searched for once."""
     wants_walk = F.col("metric_used") == RANDOM_WALK
-    queries = sets.only(questions.where(~wants_walk))
-    starts = listed(sets.frame, questions.where(wants_walk))
-    by_overlap = nearest(queries, sets, SET_MEASURES, k)
-    by_walk = nearest_by_walk(graph, starts, sets.frame, k).withColumn("metric", F.lit(RANDOM_WALK))
-
-    lists = materialize(union_all([by_overlap, by_walk]).withColumnRenamed("metric", "metric_used"))
+    by_sets, by_walk = questions.where(~wants_walk), questions.where(wants_walk)
+    lists = neighbours_by_all_measures(by_sets, by_walk, sets, graph, k)
+    lists = lists.withColumnRenamed("metric", "metric_used")
     answered = lookup_join(questions, lists, ["person_id", "metric_used"])
     return answered.select("request_id", "rank", "metric_used", "neighbour_id", "score")
+
+
+def neighbours_by_all_measures(
+    by_sets: DataFrame, by_walk: DataFrame, sets: SetTable, graph: WalkGraph, k: int
+) -> DataFrame:
+    """Stored lists by the set measures for some patients, and by the walk for some."""
+    overlapping = nearest(sets.only(by_sets), sets, SET_MEASURES, k)
+    walked = nearest_by_walk(graph, listed(sets.frame, by_walk), sets.frame, k)
+    return materialize(union_all([overlapping, walked.withColumn("metric", F.lit(RANDOM_WALK))]))

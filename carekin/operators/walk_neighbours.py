@@ -6,29 +6,15 @@ candidates with the highest positive score at nine significant digits, ties goin
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from operator import methodcaller
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.functions.measures import nine_digits
-from carekin.operators.frames import parallelism, spread, union_all
-from carekin.operators.joins import by_tile, lookup_join
-from carekin.operators.kernels.walk_step import Step, add_up
-from carekin.operators.ranking import row_numbers, running_totals, top_per_group
+from carekin.operators.folded_graph import FoldedGraph
+from carekin.operators.ranking import top_per_group
+from carekin.operators.recall import RECALL, check_recall, probes_of
 from carekin.operators.walks import RESTART, STEPS, WalkGraph, check_walk, walk
-from carekin.sources.scratch import LoopTables, materialize
-
-# A task holds one shard's links, and for each of its features one number per walk of one block.
-WALKS_PER_BLOCK = 80
-LINKS_PER_SHARD = 400_000
-MIN_WALKS_PER_BLOCK = 16
-WALKERS = 4096
-_SLOTS_PER_ROW = 1 << 16
-_SCORES = "block BIGINT, feature BIGINT, scores BINARY"
+from carekin.sources.scratch import materialize
 
 
 def nearest_to_one_by_walk(
@@ -42,11 +28,11 @@ def nearest_to_one_by_walk(
     """The neighbours of the one patient in ``start``, if there is any."""
     check_walk(steps, restart)
     if not (patient := start.first()):
-        return _closest(start.selectExpr("person_id", "person_id neighbour_id", "0D AS score"), k)
+        return closest(start.selectExpr("person_id", "person_id neighbour_id", "0D AS score"), k)
     seed = start.sparkSession.sql(f"VALUES ({patient.person_id}L, 1D) AS seed(person_id, score)")
     reached = walk(graph, seed, steps, restart).patients.join(candidates, "person_id", "left_semi")
     ends = f"{patient.person_id}L AS person_id", "person_id AS neighbour_id"
-    return _closest(reached.selectExpr(*ends, "score"), k)
+    return closest(reached.selectExpr(*ends, "score"), k)
 
 
 def nearest_by_walk(
@@ -57,142 +43,37 @@ def nearest_by_walk(
     steps: int = STEPS,
     restart: float = RESTART,
 ) -> DataFrame:
-    """The neighbours from a separate, exact walk per start, all of which advance together.
-
-    The walks are cut into blocks and the graph into shards. In a step, each block meets each shard
-    in a task of its own, and the features' partial scores are added up by block. The work is starts
-    times edges, as it must be, but the number of Spark jobs depends on ``steps`` alone.
-    """
+    """The neighbours from a separate, exact walk per start."""
     check_walk(steps, restart)
-    spark = starts.sparkSession
-    starts = row_numbers(starts.select("person_id"), [], ["person_id"], "place")
-    starts = materialize(starts.selectExpr("person_id", "place - 1 AS walk_no"))
-    walks = max(starts.count(), 1)
-    width = min(max(math.ceil(walks / parallelism(spark)), MIN_WALKS_PER_BLOCK), WALKS_PER_BLOCK)
-    blocks, shards = math.ceil(walks / width), max(math.ceil(graph.link_count / LINKS_PER_SHARD), 1)
-
-    lists = materialize(_adjacency_lists(graph, starts, candidates, shards))
-    copies = lists.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-    needed = "explode(if(is_patient, features, array(vertex))) AS feature"
-    routes = lists.selectExpr("shard", "is_patient", needed).distinct()
-    routes = materialize(routes.join(graph.features, "feature"))
-
-    def tiled(rows: DataFrame, shard: str = "shard") -> GroupedData:
-        return by_tile(rows, f"block * {shards} + {shard}", blocks * shards)
-
-    def advance(sent: list[DataFrame], finish: Callable[[Step], pa.Table], kind: str) -> DataFrame:
-        """Bring the first scores to the shards' patients, and the second to their concepts."""
-
-        def run(scores: pa.Table, shard: pa.Table) -> pa.Table:
-            return finish(Step(scores, shard, width, 1 - restart))
+    folded = FoldedGraph.of(graph)
+    return closest(folded.best(folded.walk(starts, steps, restart), candidates, k), k)
 
-        scores = (rows.withColumn("is_patient", F.lit(n == 0)) for n, rows in enumerate(sent))
-        routed = union_all(scores).join(routes, ["feature", "is_patient"])
-        return tiled(routed).cogroup(tiled(copies)).applyInArrow(run, kind)
 
-    # Scores need two steps to pass through patients, so those of the last two decide the next.
-    tables = LoopTables(spark, keep=2)
-    before = now = spark.createDataFrame([], _SCORES).limit(0)
-    for step in range(1, steps):
-        to_features = methodcaller("to_features", 1.0 if step == 1 else restart)
-        parts = advance([before, now], to_features, _SCORES)
-        by_feature = tiled(parts, f"pmod(hash(feature), {shards})")
-        before, now = now, tables.store(by_feature.applyInArrow(add_up, _SCORES))
-    schema = "walk_no BIGINT, neighbour_id BIGINT, score DOUBLE"
-    best = advance([now], methodcaller("best_patients", k), schema)
-    return _closest(best.join(starts, "walk_no"), k)
-
-
-def nearest_by_sampled_walks(
-    graph: WalkGraph,
-    starts: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    walkers: int = WALKERS,
-    steps: int = STEPS,
-    restart: float = RESTART,
+def nearest_by_walk_approximately(
+    graph: WalkGraph, starts: DataFrame, candidates: DataFrame, k: int, recall: float = RECALL
 ) -> DataFrame:
-    """Near-best neighbours by an unbiased estimate of the whole walk, over all kinds of edge.
+    """The neighbours, with exact scores, among only the candidates that are likely to be any.
 
-    A start's score is split evenly over a vertex's edges for as long as no part falls below
-    ``1 / walkers``. Then it takes fewer edges, evenly spaced from one picked by a hash of its path.
-    So a start costs ``walkers`` times ``steps`` however large the graph, the error falls with
-    the root of ``walkers``, and a rerun gives the same rows.
+    Just the last step of a walk costs more as the population grows. By the Cauchy-Schwarz
+    inequality, what a patient can get in it is bounded by their **pull**: their edges to each
+    feature, squared, over the feature's degree. A sample of starts is searched exactly, and the
+    bar on the pull is set so that the share ``recall`` of their true neighbours clears it.
     """
-    check_walk(steps, restart)
-    spans, slots = _numbered_edges(graph)
-    paths = spans.where("is_patient").selectExpr("vertex AS person_id", "first", "degree")
-    paths = spread(paths.join(starts, "person_id", "left_semi"), "person_id")
-    paths = paths.selectExpr("*", "1D AS mass", "xxhash64(person_id) AS seed")
-    visits = []
-    for step in range(1, steps + 1):
-        ways = f"greatest(least(degree, floor(mass * {walkers:d})), 1) AS ways"
-        paths = paths.selectExpr("*", ways).selectExpr("*", "explode(sequence(0, ways - 1)) AS way")
-        # A path that has met a dead end asks for edges that don't exist, each for another.
-        edge = "first + (way * degree + pmod(seed, degree)) DIV ways"
-        slot = f"if(degree > 0, {edge}, seed | 1L << 63)"
-        onward = "mass / ways AS mass", "xxhash64(seed, way) AS seed", f"{slot} AS slot"
-        paths = paths.selectExpr("person_id", *visits, *onward).join(slots, "slot", "left")
-        visits.append(f"visit_{step}")
-        paths = paths.withColumnRenamed("patient", visits[-1])
-
-    # The chance that the last restart was so many steps ago, or that there was none.
-    chances = [(1 - restart) ** n * (restart if n < steps else 1) for n in range(1, steps + 1)]
-    weighed = ", ".join(f"{visit}, {float(chance)}D" for visit, chance in zip(visits, chances))
-    stacked = f"stack({steps}, {weighed}) AS (neighbour_id, chance)"
-    seen = paths.selectExpr("person_id", "mass", stacked)
-    # Whole numbers add up the same in any order, which keeps ties and ranks the same on every run.
-    total = F.expr("sum(ceil(mass * chance * 1e18)) / 1e18 AS score")
-    scores = seen.where("neighbour_id IS NOT NULL").groupBy("person_id", "neighbour_id").agg(total)
-    wanted = candidates.selectExpr("person_id AS neighbour_id")
-    scores = lookup_join(scores, wanted, "neighbour_id", "left_semi", costly=True)
-    return _closest(scores, k).withColumn("score", nine_digits("score"))
-
-
-def _closest(scores: DataFrame, k: int) -> DataFrame:
+    check_recall(recall)
+    folded = FoldedGraph.of(graph)
+    if recall < 1:
+        pulls = folded.links.groupBy("person_id").agg(F.expr("sum(edges * inflow) AS pull"))
+        pulls = pulls.join(candidates, "person_id", "left_semi")
+        pulls = materialize(pulls.withColumn("pull", nine_digits("pull")))
+        true = closest(folded.best(folded.walk(probes_of(starts)), pulls, k), k)
+        needed = pulls.join(F.broadcast(true.selectExpr("neighbour_id AS person_id")), "person_id")
+        quantile = f"percentile_disc({recall}D) WITHIN GROUP (ORDER BY pull DESC)"
+        candidates = pulls.where(F.col("pull") >= (needed.selectExpr(quantile).first()[0] or 0))
+    return closest(folded.best(folded.walk(starts), candidates, k), k)
+
+
+def closest(scores: DataFrame, k: int) -> DataFrame:
+    """The lists that rows of ``(person_id, neighbour_id, score)`` make."""
     reached = scores.where("score > 0 AND person_id != neighbour_id")
     ranked = top_per_group(reached, ["person_id"], [nine_digits("score").desc(), "neighbour_id"], k)
     return materialize(ranked.select("person_id", "rank", "neighbour_id", "score"))
-
-
-def _adjacency_lists(
-    graph: WalkGraph, starts: DataFrame, candidates: DataFrame, shards: int
-) -> DataFrame:
-    def lists(links: DataFrame, owner: str, far_end: str) -> DataFrame:
-        return links.groupBy(F.col(owner).alias("vertex")).agg(
-            F.collect_list(far_end).alias("features"), F.collect_list("edges").alias("edges")
-        )
-
-    patients = (
-        lists(graph.links, "person_id", "feature")
-        .join(candidates.selectExpr("person_id AS vertex", "true is_candidate"), "vertex", "left")
-        .join(starts.withColumnRenamed("person_id", "vertex"), "vertex", "left")
-        .withColumn("is_patient", F.lit(True))
-    )
-    everything = union_all([patients, lists(graph.concept_links, "feature", "target")])
-    return everything.fillna(False).withColumn("shard", F.expr(f"pmod(xxhash64(vertex), {shards})"))
-
-
-def _numbered_edges(graph: WalkGraph) -> tuple[DataFrame, DataFrame]:
-    """Each vertex's ``first`` edge number and ``degree``, and for each edge those of its far end.
-
-    Parallel edges have a ``slot`` each. Paths are joined to slots, so a hub is not a hot key.
-    """
-    near, far = ["is_patient", "vertex"], ["to_patient", "target"]
-    both_ways = "stack(2, true, person_id, false, feature, false, feature, true, person_id)"
-    between = graph.concept_links.selectExpr("false", "feature", "false", "target", "bigint(edges)")
-    arcs = graph.links.selectExpr(both_ways, "bigint(edges)").union(between)
-    arcs = running_totals(arcs.toDF(*near, *far, "edges"), [], near + far, {"last": "edges"})
-    arcs = materialize(arcs.select(*near, *far, "edges", "last"))
-    span = F.expr("min(last - edges) AS first"), F.expr("sum(edges) AS degree")
-    spans = materialize(arcs.groupBy(*near).agg(*span))
-
-    runs = lookup_join(arcs, spans.toDF(*far, "first", "degree"), far, "left")
-    runs = runs.selectExpr("*", f"explode(sequence(last - edges, last - 1, {_SLOTS_PER_ROW})) low")
-    slots = runs.selectExpr(
-        f"explode(sequence(low, least(low + {_SLOTS_PER_ROW}, last) - 1)) AS slot",
-        "if(to_patient, target, NULL) AS patient",
-        "first",
-        "coalesce(degree, 0) AS degree",
-    )
-    return spans, materialize(slots)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.features import feature_id, feature_type
+from carekin.functions.features import FeatureKeys
 from carekin.functions.measures import nine_digits
 from carekin.operators.frames import spread
 from carekin.operators.joins import lookup_join
@@ -40,7 +40,7 @@ def heaviest_paths(
     paths = graph.links.join(matches, "person_id", "left_semi").selectExpr(
         "person_id", "feature", f"share * {damping}D AS value", "array(feature) AS stops"
     )
-    paths = materialize(paths.withColumn("path", _name("feature")))
+    paths = materialize(paths.withColumn("path", _name(graph.keys, "feature")))
     tables, found, marks = LoopTables(spark, keep=4), None, None
     for length in range(2, steps + 1):
         contribution = F.expr("value * weight") * (restart if length < steps else 1)
@@ -59,7 +59,8 @@ def heaviest_paths(
         bars = best_exits.join(found.where(f"rank = {n:d}"), _MATCH, "left").groupBy("person_id")
         bars = bars.agg(F.expr(f"min(nvl(contribution, 0) / best_exit) * {_SLACK} AS bar"))
         most = max(restart, damping ** (steps - length - 1))
-        longer = _extended(paths.join(bars, "person_id"), onward).where(f"value * {most}D >= bar")
+        longer = _extended(paths.join(bars, "person_id"), onward, graph.keys)
+        longer = longer.where(f"value * {most}D >= bar")
         longer = _best(longer, ["person_id", "feature"], "value", n)
         longer = longer.join(marks, ["person_id", "feature"], "left")
         longer = longer.where(f"value >= nvl(mark, 0) * {restart * _SLACK}D")
@@ -69,14 +70,14 @@ def heaviest_paths(
     return found.withColumnRenamed("rank", "path_rank")
 
 
-def _extended(paths: DataFrame, onward: DataFrame) -> DataFrame:
+def _extended(paths: DataFrame, onward: DataFrame, keys: FeatureKeys) -> DataFrame:
     return lookup_join(spread(paths, "person_id", "feature"), onward, "feature").select(
         "person_id",
         "bar",
         F.col("target").alias("feature"),
         F.expr("value * weight AS value"),
         F.expr("array_append(stops, target) AS stops"),
-        F.concat_ws(",", "path", _name("target")).alias("path"),
+        F.concat_ws(",", "path", _name(keys, "target")).alias("path"),
     )
 
 
@@ -84,5 +85,5 @@ def _best(paths: DataFrame, groups: list[str], value: str, n: int) -> DataFrame:
     return top_per_group(paths, groups, [nine_digits(value).desc(), "path"], n)
 
 
-def _name(key: str) -> Column:
-    return F.concat_ws(":", feature_type(key), feature_id(key))
+def _name(keys: FeatureKeys, key: str) -> Column:
+    return F.concat_ws(":", *keys.decoded(key))

@@ -19,15 +19,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carekin.functions.features import decoded, feature_key
-from carekin.operators.features import keyed
+from carekin.functions.features import FeatureKeys
 from carekin.operators.frames import estimated_bytes, parallelism, union_all
 from carekin.operators.joins import broadcast_limit, hot_keys, salted_join
+from carekin.sources.outputs import Version
 from carekin.sources.scratch import checkpoint, materialize
 
 STEPS = 10
 RESTART = 0.15
 _STORED_BYTES_PER_PARTITION = 16 << 20
+# The most that Spark allows a table by default.
+_MAX_BUCKETS = 100_000
 _BLENDED_STEPS = 5
 
 
@@ -37,12 +39,13 @@ class Scores:
 
     patients: DataFrame
     features: DataFrame
+    keys: FeatureKeys
 
     def by_vertex(self) -> DataFrame:
         """All scores in one table, under ``vertex_type`` and ``vertex_id``."""
         as_vertex = "'patient' AS vertex_type", "person_id AS vertex_id"
         patients = self.patients.selectExpr(*as_vertex, "*")
-        features = self.features.select(*decoded("feature", "vertex"), "*")
+        features = self.features.select(*self.keys.decoded("feature", "vertex"), "*")
         return union_all([patients.drop("person_id"), features.drop("feature")])
 
 
@@ -60,43 +63,56 @@ class WalkGraph:
     concept_links: DataFrame
     features: DataFrame
     feature_count: int
-    link_count: int
+    partitions: int
+    keys: FeatureKeys
 
     @classmethod
-    def build(cls, links: DataFrame, concept_edges: DataFrame) -> WalkGraph:
+    def build(cls, links: DataFrame, concept_edges: DataFrame, keys: FeatureKeys) -> WalkGraph:
         """From ``features.patient_links`` and ``graph.concept_edges``."""
         between = concept_edges.selectExpr("src_id AS feature", "dst_id AS target")
-        merged = union_all([keyed(links), between]).groupBy("person_id", "feature", "target")
-        return cls._of_merged(materialize(merged.agg(F.expr("double(count(*)) AS edges"))))
+        merged = union_all([keys.keyed(links), between]).groupBy("person_id", "feature", "target")
+        return cls._of_merged(materialize(merged.agg(F.expr("double(count(*)) AS edges"))), keys)
 
     @classmethod
-    def from_transitions(cls, transitions: DataFrame) -> WalkGraph:
+    def from_transitions(cls, transitions: DataFrame, keys: FeatureKeys) -> WalkGraph:
         """From a stored table of ``graph.transitions``, whose parallel edges are merged already."""
         outward = transitions.where("src_type = 'patient'").select(
             F.col("src_id").alias("person_id"),
-            feature_key("dst_type", "dst_id").alias("feature"),
+            keys.key("dst_type", "dst_id").alias("feature"),
             F.col("edges").cast("double"),
         )
         between = transitions.where("src_type = 'concept' AND dst_type = 'concept'")
         between = between.selectExpr("src_id AS feature", "dst_id AS target", "double(edges) edges")
-        return cls._of_merged(union_all([outward, between]))
+        return cls._of_merged(union_all([outward, between]), keys)
 
     @classmethod
-    def _of_merged(cls, merged: DataFrame) -> WalkGraph:
-        figures = F.expr("sum(edges) AS degree"), F.expr("count(*) AS links")
-        features = materialize(merged.groupBy("feature").agg(*figures))
-        counts = features.selectExpr("count(*)", "coalesce(sum(links), 0)").first()
+    def read(cls, version: Version, keys: FeatureKeys) -> WalkGraph:
+        """What ``write`` stored. The links come in their buckets, so they are never shuffled."""
+        links = version.read("links").sortWithinPartitions("person_id").persist()
+        tables = map(version.read, ["concept_links", "feature_degrees"])
+        return cls(links, *tables, **version.read_facts("walks"), keys=keys)
 
+    @classmethod
+    def _of_merged(cls, merged: DataFrame, keys: FeatureKeys) -> WalkGraph:
+        features = materialize(merged.groupBy("feature").agg(F.expr("sum(edges) AS degree")))
         needed = math.ceil(estimated_bytes(merged) / _STORED_BYTES_PER_PARTITION)
-        by_patient = (
+        partitions = min(max(parallelism(merged.sparkSession), needed), _MAX_BUCKETS)
+        links = (
             merged.where("person_id IS NOT NULL")
             .drop("target")
-            .repartition(max(parallelism(merged.sparkSession), needed), "person_id")
+            .repartition(partitions, "person_id")
             .selectExpr("*", "sum(edges) OVER (PARTITION BY person_id) AS degree")
             .selectExpr("*", "edges / degree AS share")
         )
         concept_links = merged.where("target IS NOT NULL").drop("person_id")
-        return cls(by_patient.persist(), concept_links, features.drop("links"), *counts)
+        return cls(links.persist(), concept_links, features, features.count(), partitions, keys)
+
+    def write(self, version: Version) -> None:
+        """Store the graph ready for walking, its links bucketed and sorted by patient."""
+        version.write_bucketed("links", self.links, "person_id", self.partitions)
+        version.write("concept_links", self.concept_links)
+        version.write("feature_degrees", self.features)
+        version.write_facts("walks", feature_count=self.feature_count, partitions=self.partitions)
 
     def __enter__(self) -> WalkGraph:
         return self
@@ -185,7 +201,7 @@ def propagate(
 
     sent = flow.per_edge(state)
     features = _total("feature", arrivals(state, sent) + last_return).select("feature", *columns)
-    return Scores(_total("person_id", [flow.to_patients(sent), *restarts]), features)
+    return Scores(_total("person_id", [flow.to_patients(sent), *restarts]), features, graph.keys)
 
 
 def converged_walk(

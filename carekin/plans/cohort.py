@@ -90,7 +90,7 @@ def cohort_summary(
     """The top diagnoses, medications, labs, races, genders and ages of dead and living members."""
     inputs = Inputs(spark, source, as_of_year)
     sets = with_death_flag(inputs.feature_sets(inputs.members(study_list)), inputs["death"])
-    return top_names(sets, inputs["concept"], ["dead"])
+    return top_names(sets, inputs.feature_names(), ["dead"])
 
 
 def cohort_neighbours(
@@ -196,7 +196,8 @@ def cohort_neighbour_summaries(
     """For every member, the six top-five lists of what their nearest fellow members have."""
     inputs = Inputs(spark, source, as_of_year)
     members = inputs.member_sets(study_list)
-    return top_names_of_neighbours(nearest_within(members, measure, k), members, inputs["concept"])
+    lists = nearest_within(members, measure, k)
+    return top_names_of_neighbours(lists, members, inputs.feature_names())
 
 
 def neighbour_diagnosis_suggestions(

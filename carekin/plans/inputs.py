@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carekin.functions.features import FeatureKeys
 from carekin.operators import features, graph, vocabulary
+from carekin.operators.feature_index import FeatureIndex
 from carekin.operators.frames import union_all
 from carekin.operators.patients import (
     DOMAINS,
@@ -21,8 +23,9 @@ from carekin.operators.patients import (
     with_death_flag,
 )
 from carekin.operators.walks import WalkGraph
-from carekin.sources.schemas import MissingTable
-from carekin.sources.tables import Source, as_source
+from carekin.sources.outputs import Version
+from carekin.sources.schemas import MissingTable, SourceError
+from carekin.sources.tables import FolderSource, Source, as_source
 from carekin.sources.text_files import read_study_list
 
 # Ages are taken as of a stated year, never from the clock, so that a rerun gives the same result.
@@ -30,7 +33,14 @@ AS_OF_YEAR = 2024
 
 FEATURE_TABLES = ("person", *(domain.table for domain in DOMAINS))
 PATIENT_TABLES = (*FEATURE_TABLES, "death")
-GRAPH_TABLES = ("vertices", "edges", "feature_sets")
+GRAPH_TABLES = ("vertices", "edges", "feature_sets", "links", "postings")
+_CONCEPT_COLUMNS = {
+    "person": ["gender_concept_id", "race_concept_id"],
+    "condition_occurrence": ["condition_concept_id"],
+    "drug_exposure": ["drug_concept_id"],
+    "observation": ["observation_concept_id"],
+    "concept": ["concept_id"],
+}
 
 # A table with person_id, the path of a text file with one id per line, or None for cohort_list.
 StudyList = DataFrame | str | None
@@ -41,12 +51,20 @@ class Inputs:
 
     If the source holds a stored graph or its transition weights, edges, sets and walks come from
     those, with the ages that they were built with, and the clinical tables aren't needed.
+    With ``drop_unmapped``, concept 0 is in no feature set and has no edge.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, as_of_year: int = AS_OF_YEAR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        as_of_year: int = AS_OF_YEAR,
+        drop_unmapped: bool = False,
+    ):
         self.spark = spark
         self.source = as_source(source)
         self.as_of_year = as_of_year
+        self.drop_unmapped = drop_unmapped
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -70,15 +88,45 @@ class Inputs:
             raise MissingTable(f"the source holds no complete graph: {missing[0]} is missing")
 
     @cached_property
-    def _graph(self) -> dict[str, DataFrame]:
+    def _graph(self) -> dict[str, Version]:
         return self.source.stored(self.spark, [*GRAPH_TABLES, "transitions"])
 
+    def _stored(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._graph[name].read(name)
+        return self._tables[name]
+
+    @cached_property
+    def keys(self) -> FeatureKeys:
+        """The feature keys that a stored graph was built with, or else such as fit the tables."""
+        if "links" in self._graph:
+            return FeatureKeys(**self._graph["links"].read_facts("keys"))
+        if "transitions" in self._graph:
+            return FeatureKeys.avoiding(self._stored("transitions").select("dst_id"))
+        tables = tuple(filter(self._has, _CONCEPT_COLUMNS))
+        if isinstance(self.source, FolderSource):
+            return _remembered_keys(self.spark, self.source, tables, self.signature(tables))
+        return _fitting_keys(self, tables)
+
+    def _has(self, table: str) -> bool:
+        try:
+            self.require([table])
+        except SourceError:
+            return False
+        return True
+
+    @cached_property
+    def index(self) -> FeatureIndex | None:
+        """The inverted index of ``feature_sets``, if the source has one."""
+        usable = "postings" in self._graph and not self.drop_unmapped
+        return FeatureIndex(self._graph["postings"]) if usable else None
+
     @cached_property
     def _known_from_graph(self) -> dict[str, DataFrame]:
         if "vertices" in self._graph:
-            return graph.tables_behind(self._graph["vertices"])
+            return graph.tables_behind(self._stored("vertices"))
         if "transitions" in self._graph:
-            with_age = self._graph["transitions"].where("src_type = 'patient' AND dst_type = 'age'")
+            with_age = self._stored("transitions").where("dst_type = 'age'")
             return {"person": with_age.selectExpr("src_id AS person_id")}
         return {}
 
@@ -104,11 +152,15 @@ class Inputs:
             study_list = read_study_list(self.spark, str(study_list))
         return listed(self.patients, study_list)
 
-    def query_patient(self, person_id: int | str | None) -> DataFrame:
-        """The row of the patient asked about, by default the lowest id; no row if unknown."""
+    def query_id(self, person_id: int | str | None) -> int:
+        """The id asked about, by default the lowest."""
         if person_id is None:
             person_id = self["person"].selectExpr("coalesce(min(person_id), 0)").first()[0]
-        return self.patients.where(f"person_id = {parse_person_id(person_id)}L")
+        return parse_person_id(person_id)
+
+    def query_patient(self, person_id: int | str | None) -> DataFrame:
+        """The row of the patient with the ``query_id``; no row if unknown."""
+        return self.patients.where(f"person_id = {self.query_id(person_id)}L")
 
     def records(self, domains: Iterable[Domain] = DOMAINS) -> DataFrame:
         """The rows of the given clinical tables, by default all three, under common names."""
@@ -122,7 +174,9 @@ class Inputs:
     ) -> DataFrame:
         """The feature sets of some or all patients, from all records or those ``before`` a date."""
         if "feature_sets" in self._graph and before is None and columns is None:
-            sets = self._graph["feature_sets"]
+            sets = self._stored("feature_sets")
+            if self.drop_unmapped:
+                sets = sets.withColumn("features", F.expr("array_remove(features, 0L)"))
             return sets if patients is None else listed(sets, patients)
         records = self.records()
         if before is not None:
@@ -131,7 +185,14 @@ class Inputs:
             patients = self.patients
         else:
             records = features.records_of(records, patients)
-        return features.sets_from_links(features.patient_links(patients, records), columns)
+        links = self._wanted(features.patient_links(patients, records))
+        return features.sets_from_links(links, self.keys, columns)
+
+    def feature_names(self) -> DataFrame:
+        """``(feature, facet, name)`` for the features whose vertex has a kind, its facet."""
+        key = self.keys.key(*graph.VERTEX_KEY)
+        named = graph.named_features(self["concept"]).select(key, "kind", "name")
+        return named.toDF("feature", "facet", "name")
 
     def member_sets(self, study_list: StudyList = None) -> features.SetTable:
         return features.SetTable.store(self.feature_sets(self.members(study_list)))
@@ -142,8 +203,12 @@ class Inputs:
 
     def links(self) -> DataFrame:
         if "edges" in self._graph:
-            return graph.split_edges(self._graph["edges"])[0]
-        return features.patient_links(self.patients, self.records())
+            return self._wanted(graph.split_edges(self._stored("edges"))[0])
+        return self._wanted(features.patient_links(self.patients, self.records()))
+
+    def _wanted(self, links: DataFrame) -> DataFrame:
+        mapped = "feature_id != 0 OR feature_type = 'age'"
+        return links.where(mapped) if self.drop_unmapped else links
 
     def ancestors(self) -> DataFrame:
         pairs = self._concept_links("concept_ancestor")
@@ -159,8 +224,10 @@ class Inputs:
 
     def concept_edges(self) -> DataFrame:
         if "edges" in self._graph:
-            return graph.split_edges(self._graph["edges"])[1]
-        return graph.concept_edges(self.ancestors(), self.relations())
+            _, edges = graph.split_edges(self._stored("edges"))
+        else:
+            edges = graph.concept_edges(self.ancestors(), self.relations())
+        return edges.where("src_id != 0 AND dst_id != 0") if self.drop_unmapped else edges
 
     def edges(self) -> DataFrame:
         return graph.edges(self.links(), self.concept_edges())
@@ -169,9 +236,27 @@ class Inputs:
         return graph.recorded_vertices(self.patients, self["concept"])
 
     def walk_graph(self) -> WalkGraph:
+        if "links" in self._graph and not self.drop_unmapped:
+            return WalkGraph.read(self._graph["links"], self.keys)
         if "transitions" in self._graph:
-            return WalkGraph.from_transitions(self._graph["transitions"])
-        return WalkGraph.build(self.links(), self.concept_edges())
+            steps = self._stored("transitions")
+            for end in ("src", "dst") if self.drop_unmapped else ():
+                steps = steps.where(f"{end}_id != 0 OR {end}_type != 'concept'")
+            return WalkGraph.from_transitions(steps, self.keys)
+        return WalkGraph.build(self.links(), self.concept_edges(), self.keys)
+
+
+def _fitting_keys(inputs: Inputs, tables: Iterable[str]) -> FeatureKeys:
+    columns = (inputs[table].select(name) for table in tables for name in _CONCEPT_COLUMNS[table])
+    return FeatureKeys.avoiding(union_all(column.toDF("id") for column in columns))
+
+
+@lru_cache(maxsize=64)
+def _remembered_keys(
+    spark: SparkSession, source: FolderSource, tables: tuple[str, ...], signature: tuple
+) -> FeatureKeys:
+    """Finding the keys takes a Spark job, so it is done once per state of the files."""
+    return _fitting_keys(Inputs(spark, source), tables)
 
 
 def parse_person_id(value: int | str) -> int:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekin.models import clusters, logistic, medications, topics
-from carekin.models.directions import principal_directions
-from carekin.models.feature_space import FeatureSpace, described, times
+from carekin.models.directions import MAX_PASSES, principal_directions
+from carekin.models.feature_space import FeatureSpace, times
 from carekin.models.vertex_vectors import vertex_vectors
 from carekin.operators import roc
 from carekin.operators.features import MAPPED, SetTable
@@ -43,7 +43,8 @@ def mortality_logistic_model(
     Patients whose id is divisible by five are held out. They are scored from the stored model, and
     their AUC is stored beside it.
     """
-    labelled = _labelled_sets(Inputs(spark, source, as_of_year))
+    inputs = Inputs(spark, source, as_of_year)
+    labelled = _labelled_sets(inputs)
     held_out = labelled.where("fold = 0")
     training = SetTable.measure(labelled.where("fold != 0"))
     space = FeatureSpace.of(training.frame)
@@ -51,9 +52,9 @@ def mortality_logistic_model(
         model = logistic.fit(rows, space.size, penalty)
 
     with Output(spark, output).publish() as version:
-        version.write("weights", space.table(weight=model.weights))
+        version.write("weights", space.table(inputs.keys, weight=model.weights))
         version.write("intercept", constant_table(spark, intercept=[model.intercept]))
-        scores = version.write("scores", _predict(held_out, version))
+        scores = version.write("scores", _predict(inputs, held_out, version))
         _report(version, "auc", _auc_by_fold(scores))
     return scores.select("person_id", "dead", "probability")
 
@@ -62,8 +63,8 @@ def apply_mortality_model(
     spark: SparkSession, source: Source, model: str, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
     """Score a source's patients by the logistic model stored in the output folder ``model``."""
-    sets = Inputs(spark, source, as_of_year).feature_sets()
-    return _predict(sets, Output(spark, model).current())
+    inputs = Inputs(spark, source, as_of_year)
+    return _predict(inputs, inputs.feature_sets(), Output(spark, model).current())
 
 
 def mortality_cross_validated_risk(
@@ -74,14 +75,16 @@ def mortality_cross_validated_risk(
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Give every patient a death risk from a model that never saw their fold; store the AUCs."""
-    labelled = SetTable.measure(_labelled_sets(Inputs(spark, source, as_of_year)))
+    inputs = Inputs(spark, source, as_of_year)
+    labelled = SetTable.measure(_labelled_sets(inputs))
     space = FeatureSpace.of(labelled.frame)
     with cached(space.indexed(labelled)) as indexed:
         others = [indexed.where(f"fold != {fold}") for fold in range(FOLDS)]
         fit = partial(logistic.fit, features=space.size, penalty=penalty, accuracy=0.1)
         models = run_together(spark, fit, others)
 
-    weights = materialize(space.table(weights=np.column_stack([model.weights for model in models])))
+    by_fold = np.column_stack([model.weights for model in models])
+    weights = materialize(space.table(inputs.keys, weights=by_fold))
     summed = times(labelled.frame, weights, "weights", FOLDS)
     intercepts = F.lit([model.intercept for model in models])
     risk = logistic.probability(F.get("weights", "fold") + F.get(intercepts, "fold"))
@@ -103,9 +106,9 @@ def patient_phenotype_clusters(
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Cluster all patients by their features, and store the centres for assigning new patients."""
-    sets = SetTable.store(Inputs(spark, source, as_of_year).feature_sets())
-    placed, centres = clusters.cluster(sets, count, seed)
-    Output(spark, output).save("centres", described(centres))
+    inputs = Inputs(spark, source, as_of_year)
+    placed, centres = clusters.cluster(SetTable.store(inputs.feature_sets()), count, seed)
+    Output(spark, output).save("centres", inputs.keys.described(centres))
     return placed.selectExpr("person_id", _FEATURE_COUNT, "cluster_no", "distance")
 
 
@@ -116,7 +119,8 @@ def assign_phenotypes(
     centres = Output(spark, model).current().read("centres")
     if centres.isEmpty():
         raise ValueError("the stored model was learned from no patients")
-    placed = clusters.assign(materialize(Inputs(spark, source, as_of_year).feature_sets()), centres)
+    inputs = Inputs(spark, source, as_of_year)
+    placed = clusters.assign(materialize(inputs.feature_sets()), inputs.keys.keyed(centres))
     return placed.selectExpr("person_id", "nearest AS cluster_no", "distances[nearest] AS distance")
 
 
@@ -125,15 +129,17 @@ def patient_embeddings(
     source: Source,
     output: str | None = None,
     dimensions: int = 16,
+    max_passes: int = MAX_PASSES,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Store a short vector per patient, such that dot products approximate their overlaps."""
-    sets = materialize(Inputs(spark, source, as_of_year).feature_sets())
-    directions = principal_directions(sets, dimensions)
+    inputs = Inputs(spark, source, as_of_year)
+    sets = materialize(inputs.feature_sets())
+    directions = principal_directions(sets, dimensions, max_passes=max_passes)
     embedded = times(sets, directions, "directions", dimensions)
     embedded = embedded.selectExpr("person_id", _FEATURE_COUNT, "directions AS embedding")
     with Output(spark, output).publish() as version:
-        version.write("directions", described(directions))
+        version.write("directions", inputs.keys.described(directions))
         return version.write("embeddings", embedded)
 
 
@@ -162,16 +168,18 @@ def phenotype_topics(
     count: int = 20,
     top_concepts: int = 15,
     seed: int = 0,
+    updates: int = topics.UPDATES,
 ) -> DataFrame:
     """Learn overlapping phenotypes as weighted lists of concepts, and each patient's mix of them.
 
     Rows of element 'concept' are each topic's heaviest concepts. Rows of element 'patient' are the
     share of every topic in a patient with records, summing to 1. The whole model is stored.
     """
-    sets = SetTable.store(Inputs(spark, source).concept_sets(DOMAINS, features=MAPPED))
+    inputs = Inputs(spark, source)
+    sets = SetTable.store(inputs.concept_sets(DOMAINS, features=MAPPED))
     space = FeatureSpace.of(sets.frame)
-    mixes, matrix = topics.learn(sets, space, count, seed)
-    concepts = space.table(weights=matrix).selectExpr("feature_id AS concept_id", "weights")
+    mixes, matrix = topics.learn(sets, space, count, seed, updates)
+    concepts = space.table(inputs.keys, weights=matrix).selectExpr("feature concept_id", "weights")
     with Output(spark, output).publish() as version:
         concepts = version.write("topics", concepts)
         mixes = version.write("patient_topics", mixes)
@@ -221,8 +229,9 @@ def _labelled_sets(inputs: Inputs) -> DataFrame:
     return materialize(labelled.selectExpr("*", f"int(pmod(person_id, {FOLDS})) AS fold"))
 
 
-def _predict(sets: DataFrame, model: Version) -> DataFrame:
-    return logistic.predict(sets, model.read("weights"), model.read("intercept").first()[0])
+def _predict(inputs: Inputs, sets: DataFrame, model: Version) -> DataFrame:
+    weights = inputs.keys.keyed(model.read("weights"))
+    return logistic.predict(sets, weights, model.read("intercept").first()[0])
 
 
 def _auc_by_fold(scores: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carekin.functions.features import feature_key
 from carekin.functions.measures import nine_digits
 from carekin.operators import walks
-from carekin.operators.graph import DANGLING, VERTEX_KEY, named_features
+from carekin.operators.graph import DANGLING, VERTEX_KEY
 from carekin.operators.neighbours import NEIGHBOURS
 from carekin.operators.patients import with_death_flag
 from carekin.operators.ranking import top_per_group
-from carekin.operators.walk_neighbours import WALKERS, nearest_by_sampled_walks
+from carekin.operators.recall import RECALL
+from carekin.operators.walk_neighbours import nearest_by_walk_approximately
 from carekin.operators.walks import RESTART, STEPS
 from carekin.plans.inputs import AS_OF_YEAR, Inputs, StudyList
 from carekin.sources.scratch import materialize
@@ -28,7 +28,7 @@ def pagerank_top_vertices(
 ) -> DataFrame:
     """The most central vertices of each kind, by PageRank with every vertex starting at 1."""
     inputs = Inputs(spark, source, as_of_year)
-    named = named_features(inputs["concept"]).select(feature_key(*VERTEX_KEY))
+    named = inputs.feature_names().select("feature")
     with inputs.walk_graph() as graph:
         keys = graph.features.select("feature").union(named).distinct()
         features = keys.selectExpr("feature", "1D AS score")
@@ -104,14 +104,15 @@ def cohort_walk_neighbours_approx(
     source: Source,
     study_list: StudyList = None,
     k: int = NEIGHBOURS,
-    walkers: int = WALKERS,
+    recall: float = RECALL,
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Near-best walk neighbours among all patients for every member, by sampled walks.
+    """Near-best walk neighbours among all patients for every member, without scoring everyone.
 
-    ``walkers`` is the effort per member: scores well above its inverse are told apart reliably.
+    Patients on whom walks have too little pull are skipped, as far as still leaves the share
+    ``recall`` of a sample's true neighbours.
     """
     inputs = Inputs(spark, source, as_of_year)
     members = inputs.members(study_list)
     with inputs.walk_graph() as graph:
-        return nearest_by_sampled_walks(graph, members, inputs.patients, k, walkers)
+        return nearest_by_walk_approximately(graph, members, inputs.patients, k, recall)

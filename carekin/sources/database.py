@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,17 @@ SETTINGS_PREFIX = "spark.carekin.database."
 DEFAULT_RANGES = 10
 # Without a fetch size PostgreSQL sends a whole range to the task at once.
 FETCH_ROWS = 10_000
+HISTOGRAM_BINS = 4_096
+# A cut may miss its place by this share of one range's rows.
+CUT_TOLERANCE = 0.05
+
+
+class _Bin(NamedTuple):
+    """The least and the greatest of some neighbouring keys, and their number of rows."""
+
+    low: int
+    high: int
+    rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -44,22 +58,42 @@ class Database:
         query = f"(SELECT MIN({key}) AS least_key, MAX({key}) AS greatest_key FROM {table}) bounds"
         return tuple(spark.read.jdbc(self.url, query, properties=self.properties).first())
 
-    def key_quantiles(self, spark: SparkSession, table: str, key: str, ranges: int) -> list[int]:
-        """Rising keys that cut ``table`` into ``ranges`` of equal rows, found by the database."""
-        counted = f"(SELECT COUNT({key}) AS key_count FROM {table}) counted"
-        (rows,) = spark.read.jdbc(self.url, counted, properties=self.properties).first()
-        picks = [
-            f"""SELECT cut FROM (
-                    SELECT {key} AS cut FROM {table} WHERE {key} IS NOT NULL
-                    ORDER BY {key} OFFSET {rows * n // ranges} ROWS FETCH FIRST 1 ROW ONLY
-                ) pick_{n}"""
-            for n in range(1, ranges)
-        ]
-        if not picks:
+    def key_quantiles(
+        self, spark: SparkSession, table: str, key: str, ranges: int, bounds: tuple | None = None
+    ) -> list[int]:
+        """Rising keys that cut ``table``, or its keys within ``bounds``, into about equal ranges.
+
+        The database counts its keys in bins of equal width, in one pass. Where ids bunch, a cut
+        falls into a crowded bin, and only such bins are counted again, more finely.
+        """
+        low, high = bounds or self.key_bounds(spark, table, key)
+        if ranges < 2 or low is None or isinstance(low, str):
             return []
-        query = f"({' UNION '.join(picks)}) cuts"
+        bins, crowded = [], {_Bin(int(low), int(high))}
+        while crowded:
+            bins = sorted({*bins} - crowded | self._histogram(spark, table, key, crowded))
+            ends = list(accumulate(found.rows for found in bins))
+            at_cuts = {bins[bisect_right(ends, ends[-1] * n // ranges)] for n in range(1, ranges)}
+            enough = CUT_TOLERANCE * ends[-1] / ranges
+            crowded = {found for found in at_cuts if found.rows > enough and found.low < found.high}
+        return sorted(found.low for found in at_cuts)
+
+    def _histogram(
+        self, spark: SparkSession, table: str, key: str, spans: Iterable[_Bin]
+    ) -> set[_Bin]:
+        """Keys are measured from the middle of their span, where no difference can overflow."""
+        counts = (
+            f"""SELECT MIN(id) AS low_id, MAX(id) AS high_id, SUM(CAST(1 AS BIGINT)) AS id_count
+                FROM (SELECT {key} AS id,
+                             FLOOR(({key} - ({(low + high + 1) // 2}))
+                                   / {(high - low) // HISTOGRAM_BINS + 1}) AS bin_no
+                      FROM {table} WHERE {key} BETWEEN {low} AND {high}) binned
+                GROUP BY bin_no"""
+            for low, high, _ in spans
+        )
+        query = f"({' UNION ALL '.join(counts)}) bins"
         found = spark.read.jdbc(self.url, query, properties=self.properties).collect()
-        return sorted(cut for (cut,) in found)
+        return {_Bin(*map(int, row)) for row in found}
 
     def read(self, spark: SparkSession, table: str, key: str, cuts: Sequence[int]) -> DataFrame:
         """Read ``table`` with one task per key range. Each of the rising ``cuts`` starts a range.

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and absolute."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     system, location = _resolve(spark, path)
     return system.getFileStatus(location).getModificationTime()

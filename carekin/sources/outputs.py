@@ -8,6 +8,7 @@ overwritten or deleted, so this works on object stores and while others are read
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import re
 from collections.abc import Callable, Iterator
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from carekin.sources import files
+from carekin.sources import files, layouts
 from carekin.sources.scratch import new_folder
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -32,8 +33,8 @@ class Version:
 
     spark: SparkSession
     path: str
-    number: int
-    label: str | None
+    number: int = 0
+    label: str | None = None
 
     @property
     def name(self) -> str:
@@ -46,13 +47,29 @@ class Version:
         return files.exists(self.spark, self.path_of(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path_of(name))
+        return layouts.read_parquet(self.spark, self.path_of(name))
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store ``frame`` as a Parquet table and return what was stored."""
         frame.write.parquet(self.path_of(name))
         return self.spark.read.schema(frame.schema).parquet(self.path_of(name))
 
+    def write_bucketed(self, name: str, frame: DataFrame, key: str, buckets: int) -> None:
+        layouts.write_bucketed(frame, self.path_of(name), key, buckets)
+
+    def write_partitioned(self, name: str, frame: DataFrame, column: str, order: str) -> None:
+        layouts.write_partitioned(frame, self.path_of(name), column, order)
+
+    def write_facts(self, name: str, **facts: object) -> None:
+        """Store a few values that describe the version's tables."""
+        files.write_text(self.spark, self.path_of(f"{name}.json"), json.dumps(facts))
+
+    def has_facts(self, name: str) -> bool:
+        return self.has(f"{name}.json")
+
+    def read_facts(self, name: str) -> dict:
+        return json.loads(files.read_text(self.spark, self.path_of(f"{name}.json")))
+
     def write_lines(self, name: str, lines: DataFrame) -> None:
         lines.write.text(self.path_of(name))
 

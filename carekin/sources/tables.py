@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -17,7 +18,8 @@ from pyspark.sql.types import StructType
 from carekin.sources import files
 from carekin.sources.csv_tables import read_csv
 from carekin.sources.database import DEFAULT_RANGES, Database, equal_width_ranges
-from carekin.sources.outputs import COMPLETE_MARKER, Output
+from carekin.sources.outputs import COMPLETE_MARKER, Output, Version
+from carekin.sources.replicas import Replica
 from carekin.sources.schemas import (
     TABLES,
     VOCABULARY_TABLES,
@@ -37,8 +39,8 @@ class TableSource(Protocol):
         of a known kind between two different concepts of one vocabulary.
         """
 
-    def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
-        """Those of the named results of earlier jobs that the source holds complete."""
+    def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, Version]:
+        """Where the source holds those of the named results of earlier jobs that are complete."""
 
     def signature(self, spark: SparkSession, table: str) -> object:
         """A value that changes with the table, so that stale results aren't reused."""
@@ -52,7 +54,7 @@ class FolderSource:
     """Folders with ``<table>.parquet``, ``<table>.csv`` or a Parquet folder ``<table>``.
 
     The first folder that has a table gives it. A job's output folder stands for its current
-    version, so what one job loaded or extracted is a source for the next.
+    version, so what one job loaded, extracted or synced is a source for the next.
     """
 
     folders: Sequence[str]
@@ -61,15 +63,17 @@ class FolderSource:
         path = self._locate(spark, table)
         if path.endswith(".csv"):
             return conform(read_csv(spark, path, schema_of(table)), table)
+        if not path.endswith(".parquet") and (replica := Replica(Output(spark, path))).state:
+            return conform(replica.read(), table)
         stored = _parquet_schema(spark, path, files.modified_at(spark, path))
         return conform(spark.read.schema(stored).parquet(path), table)
 
-    def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
+    def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, Version]:
         found = {}
         for folder in self._places(spark):
             for name in names if files.exists(spark, f"{folder}/{COMPLETE_MARKER}") else ():
                 if name not in found and files.exists(spark, f"{folder}/{name}"):
-                    found[name] = spark.read.parquet(f"{folder}/{name}")
+                    found[name] = Version(spark, folder)
         return found
 
     def signature(self, spark: SparkSession, table: str) -> object:
@@ -94,12 +98,14 @@ class DatabaseSource:
 
     ``stored_names`` gives the tables that are called otherwise there. A table is read in ``ranges``
     key ranges of about equal rows, so ids that bunch together don't leave one task with them all.
+    The ``append_only`` tables are promised never to change but by rows with ever higher keys.
     """
 
     database: Database
     ranges: int = DEFAULT_RANGES
     stored_names: Mapping[str, str] = field(default_factory=dict)
     vocabulary_database: Database | None = None
+    append_only: Sequence[str] = ()
 
     @classmethod
     def from_settings(cls, spark: SparkSession, ranges: int = DEFAULT_RANGES) -> DatabaseSource:
@@ -108,7 +114,8 @@ class DatabaseSource:
         prefix = "spark.carekin.vocabularies."
         separate = spark.conf.get(f"{prefix}url", None)
         second = Database.from_settings(spark, prefix) if separate else None
-        return cls(Database.from_settings(spark), ranges, names, second)
+        growing = re.findall(r"\w+", spark.conf.get("spark.carekin.database.appendOnly", ""))
+        return cls(Database.from_settings(spark), ranges, names, second, growing)
 
     def read(self, spark: SparkSession, table: str, vocabularies: Sequence[int] = ()) -> DataFrame:
         database, name = self._locate(table)
@@ -120,9 +127,29 @@ class DatabaseSource:
         rows = f"({self._within(table, vocabularies)}) wanted" if vocabularies else name
         return conform(database.read(spark, rows, key_of(table), cuts), table)
 
-    def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
+    def stored(self, spark: SparkSession, names: Sequence[str]) -> dict[str, Version]:
         return {}
 
+    def sync(self, table: str, key: str, folder: Output) -> tuple[Replica, DataFrame]:
+        """Bring the table's copy in ``folder`` up to date; also return the rows that this took.
+
+        The greatest key is fixed before the ranges are read. Rows that are appended meanwhile are
+        thus all left to the next run, whichever range was read when.
+        """
+        spark, (database, name) = folder.spark, self._locate(table)
+
+        def fetch(mark: int | None) -> DataFrame:
+            newer = f"(SELECT {key} FROM {name} WHERE {key} > {mark}) newer"
+            low, high = database.key_bounds(spark, name if mark is None else newer, key)
+            wanted = "1 = 0" if low is None else f"{key} BETWEEN {low} AND {high}"
+            wanted += f" OR {key} IS NULL" if mark is None else ""
+            cuts = database.key_quantiles(spark, name, key, self.ranges, (low, high))
+            rows = database.read(spark, f"(SELECT * FROM {name} WHERE {wanted}) fresh", key, cuts)
+            return conform(rows, table) if table in TABLES else rows
+
+        replica = Replica(folder.child(table))
+        return replica, replica.catch_up(key, fetch)
+
     def key_ranges(self, spark: SparkSession, table: str, key: str) -> list[tuple[int, int]]:
         """Ranges of equal width, which cost the database no more than its greatest key."""
         database, name = self._locate(table)
@@ -137,7 +164,10 @@ class DatabaseSource:
         return conform(rows, table) if table in TABLES else rows
 
     def signature(self, spark: SparkSession, table: str) -> object:
-        """A database keeps no modification time, so this is a checksum of the rows."""
+        """The key bounds if the table is append-only. Any other takes a checksum of its rows."""
+        if table in self.append_only:
+            database, name = self._locate(table)
+            return database.key_bounds(spark, name, key_of(table))
         rows = self.read(spark, table)
         return tuple(rows.selectExpr("count(*)", "sum(cast(xxhash64(*) AS DECIMAL(28)))").first())
 

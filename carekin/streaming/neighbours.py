@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carekin.functions.features import FeatureKeys
 from carekin.functions.measures import JACCARD, MINIMUM
 from carekin.operators import features, requests
 from carekin.operators.features import SetTable
@@ -51,11 +52,15 @@ def watch_neighbours(
     folder = Output(spark, output)
     lists = KeyedTable(folder, LISTS, ["person_id", "rank"])
     sets = KeyedTable(folder.child("sets"), SETS, ["person_id"])
+    # The ids to come are unknown, so the ages keep their usual keys. A clash stops the stream.
+    keys = FeatureKeys()
     if not lists.exists:
-        sets.merge(features.sets_from_links(features.demographic_links(inputs.patients)))
+        sets.merge(features.sets_from_links(features.demographic_links(inputs.patients), keys))
         lists.merge(_search_everyone(sets, watched, k))
 
-    links = features.keyed(features.clinical_links(arrivals.records(spark))).drop("link_type")
+    clash = F.raise_error(F.lit("a concept id lies among the keys of the ages"))
+    feature = F.when(keys.is_age("concept_id"), clash).otherwise(F.col("concept_id"))
+    links = arrivals.records(spark).select("person_id", feature.alias("feature"))
     # Overlaps never shrink and so neither do lists: writing by rank displaces all old entries.
     arrivals.upsert_batches(links, lists, partial(_update_lists, sets, lists, watched, k))
     return lists.read()

@@ -9,13 +9,14 @@ from carekin.operators import (
     comparators,
     components,
     cooccurrence,
+    folded_graph,
     hashing,
     joins,
     neighbours,
     set_join,
     summaries,
-    walk_neighbours,
 )
+from carekin.operators.kernels import slabs
 from carekin.session import start_session
 from tests import odd_tables
 from tests.brute_force import Population
@@ -94,8 +95,12 @@ def as_if_huge(spark, monkeypatch):
         (components, "REMAINDER_EDGES", 3),
         (cooccurrence, "PAIRS_PER_ROW", 10),
         (summaries, "LONG_RECORD", 15),
-        (walk_neighbours, "WALKS_PER_BLOCK", 7),
-        (walk_neighbours, "LINKS_PER_SHARD", 300),
+        (folded_graph, "LONG_RECORD", 12),
+        (folded_graph, "MAX_RELAYS", 5),
+        (folded_graph, "BLOCK_CELLS", 2_000),
+        (folded_graph, "LINKS_PER_SHARD", 300),
+        (slabs, "TILE_TARGETS", 40),
+        (slabs, "TILE_SOURCES", 60),
     ]
     for module, name, value in limits:
         monkeypatch.setattr(module, name, value)

@@ -18,6 +18,7 @@ from carekin.plans import (
     lookup,
     outcomes,
     population,
+    studies,
     vocabulary,
     walks,
 )
@@ -68,6 +69,7 @@ def test_without_broadcasts_and_with_every_group_split(spark, odd, as_if_huge):
         walks.mortality_label_spreading,
         walks.pagerank_top_vertices,
         outcomes.medication_matched_outcomes,
+        studies.treatment_pathways,
         lookup.neighbour_summary,
         cohort.cohort_neighbour_summaries,
         vocabulary.retired_concept_remap,

@@ -3,18 +3,20 @@ from __future__ import annotations
 import random
 from collections import Counter
 from functools import partial
+from itertools import permutations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carekin.functions.measures import SET_MEASURES
-from carekin.operators import hashing, neighbours
+from carekin.operators import descent, hashing, neighbours, recall
 from carekin.operators.communities import communities
 from carekin.operators.duplicates import overlapping_pairs
 from carekin.operators.features import SetTable
-from carekin.operators.kernels import overlap
+from carekin.operators.kernels import containment, local_join, overlap
 from carekin.operators.set_join import connecting_pairs
 from carekin.plans import population
 from carekin.session import run_together
@@ -52,12 +54,43 @@ def test_block_search_agrees_with_exact_fractions(queries, candidates, measure,
     assert_rows(found.select(["person_id", "neighbour_id"]), [(row[1], row[3]) for row in expected])
 
 
-def check_search(spark, queries: dict, candidates: dict) -> None:
+nested_sets = st.dictionaries(st.integers(-99, 99), st.sets(st.integers(0, 6), min_size=1))
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(nested_sets.filter(len), nested_sets.filter(len), st.integers(1, 4), st.integers(1, 9))
+def test_queries_with_enough_subsets_or_supersets_are_settled(queries, candidates, k, wave):
+    queries = {id + 1000: features for id, features in queries.items()}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(containment, "FIRST_WAVE", wave)
+        patch.setattr(containment, "_CELLS_AT_ONCE", 20)
+        _, unsettled = containment.settle(as_arrow(queries), as_arrow(candidates), k)
+        found = containment.best_matches(as_arrow(queries), as_arrow(candidates), k)
+    expected = brute_force.neighbours(queries, candidates, "Minimum", k)
+    assert_rows(found.select(["person_id", "neighbour_id"]), [(row[1], row[3]) for row in expected])
+    settled = {id for _, id, rank, _, score in expected if (rank, score) == (k, 1)}
+    assert set(unsettled["person_id"].to_pylist()) == set(queries) - settled
+
+
+@settings(deadline=None, database=None)
+@given(small_sets)
+def test_local_join_finds_what_beats_a_bar_around_each_pivot(sets):
+    columns = {"pivot": [id % 2 for id in sets], "is_new": [id % 3 == 0 for id in sets]}
+    rows = pa.table(as_arrow(sets).to_pydict() | columns | {"bar": [0.1] * len(sets)})
+    expected = [
+        (a, b, len(sets[a] & sets[b]))
+        for a, b in permutations(sets, 2)
+        if a % 2 == b % 2 and 0 in (a % 3, b % 3) and brute_force.jaccard(sets[a], sets[b]) > 0.1
+    ]
+    assert_rows(local_join.improvements(rows).select([1, 2, 3]), expected)
+
+
+def check_search(spark, queries: dict, candidates: dict, measures=SET_MEASURES) -> None:
     asked = offered = SetTable.store(spark.createDataFrame(as_arrow(queries)))
     if candidates is not queries:
         offered = SetTable.store(spark.createDataFrame(as_arrow(candidates)))
-    found = neighbours.nearest(asked, offered, SET_MEASURES, k=4)
-    expected = [brute_force.neighbours(queries, candidates, measure, 4) for measure in SET_MEASURES]
+    found = neighbours.nearest(asked, offered, measures, k=4)
+    expected = [brute_force.neighbours(queries, candidates, measure, 4) for measure in measures]
     assert_rows(found.drop("shared"), sum(expected, []))
 
 
@@ -66,6 +99,7 @@ def check_searches(spark) -> None:
     some = dict(list(everyone.items())[:40])
     few = {0: {-5}, 1: {0, 1, 2}}
     cases = [(everyone, everyone), (some, everyone), (everyone, some), (few, some)]
+    cases.append((everyone, everyone, ["Minimum"]))
     run_together(spark, lambda sides: check_search(spark, *sides), cases)
 
 
@@ -90,7 +124,7 @@ def test_queries_skip_the_blocks_that_cannot_help(spark, as_if_huge, monkeypatch
     stored = SetTable.store(spark.createDataFrame(as_arrow(sets)))
     found = neighbours.nearest(stored, stored, [measure], k=2)
     assert_rows(found.drop("shared"), brute_force.neighbours(sets, sets, measure, 2))
-    assert visits[0] < {"Jaccard": 2, "Minimum": 5}[measure] * len(sets)
+    assert sum(visits) < {"Jaccard": 2 * len(sets), "Minimum": 1}[measure]
 
 
 def test_thousands_of_near_copies_are_grouped_by_few_links(spark):
@@ -139,8 +173,15 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, odd_population):
 
 
 def test_approximate_neighbours_are_near_best_and_repeatable(spark, larger_population, monkeypatch):
-    monkeypatch.setattr(hashing, "WINDOW_SETS", 24)
-    monkeypatch.delattr(neighbours, "nearest")
+    def for_the_sample_only(queries, *rest):
+        assert queries.count == 100
+        return neighbours.nearest(queries, *rest)
+
+    # The first windows show each of the thousand patients 24 others at most.
+    monkeypatch.setattr(hashing, "WINDOW_SETS", 13)
+    monkeypatch.setattr(descent, "FIRST_ORDERS", 2)
+    monkeypatch.setattr(recall, "PROBES", 100)
+    monkeypatch.setattr(descent, "nearest", for_the_sample_only)
     sets, job = larger_population.sets, population.all_patient_neighbours_approx
     found, again = run_together(
         spark, lambda _: rows_of(job(spark, larger_population.folder)), range(2)
@@ -158,10 +199,20 @@ def test_approximate_neighbours_are_near_best_and_repeatable(spark, larger_popul
         )
     shared = larger_population.matrix @ larger_population.matrix.T
     scores = shared / (shared.diagonal()[:, None] + shared.diagonal() - shared)
+    ids = np.array(larger_population.ids)
+    best = ids[np.argsort(2 * np.eye(len(ids)) - scores, kind="stable")[:, :10]]
+    true = set(zip(ids.repeat(10).tolist(), best.ravel().tolist()))
+    assert np.mean([(row[0], row[2]) in true for row in found]) >= 0.9
     scores.sort(axis=1)
     assert sum(row[3] for row in found) >= 0.9 * scores[:, -11:-1].sum()
 
 
+def test_full_recall_gives_the_exact_neighbours(spark, odd_population):
+    found = population.all_patient_neighbours_approx(spark, odd_population.folder, recall=1)
+    sets = odd_population.sets
+    assert_rows(found, [row[1:] for row in brute_force.neighbours(sets, sets, "Jaccard", 10)])
+
+
 def test_communities_recover_planted_groups(spark):
     draw = random.Random(0)
     links = [

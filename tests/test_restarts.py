@@ -26,13 +26,13 @@ def stop(*_):
 
 def test_report_goes_on_from_finished_stages(spark, odd, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(report, "nearest_to_one_by_walk", stop)
+        patch.setattr(report, "_by_walk", stop)
         report.similarity_report_run(spark, odd, tmp_path)
     assert not any(Output(spark, tmp_path).history())
 
     monkeypatch.setattr(report, "write_graph", stop)
     with monkeypatch.context() as patch:
-        patch.setattr(report, "nearest_to_one", stop)
+        patch.setattr(report, "_by_overlap", stop)
         assert_same(
             report.similarity_report_run(spark, odd, tmp_path), run_sql(odd, SIMILARITY_REPORT_RUN)
         )

@@ -6,12 +6,14 @@ from dataclasses import replace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from carekin.plans import graph, ingest, lookup, report, vocabulary_sql
 from carekin.plans.graph_sql import GRAPH_BUILD
 from carekin.plans.inputs import PATIENT_TABLES, Inputs
 from carekin.plans.report_sql import SIMILARITY_REPORT_RUN
+from carekin.sources import files
 from carekin.sources.csv_tables import read_csv, register_csv, table_name_from_path, write_csv
 from carekin.sources.database import Database, equal_width_ranges
 from carekin.sources.outputs import Output
@@ -114,11 +116,57 @@ def test_bunched_ids_are_read_in_even_ranges(spark, database):
         assert max(sizes) <= sum(sizes) / 5
 
 
+def test_keys_in_bunches_within_bunches_are_cut_by_a_few_histograms(spark, database, monkeypatch):
+    bunches = "id * id + if(id % 2 = 0, 1L << 60, -5) + if(id % 4 = 0, 1L << 40, 0)"
+    keys = spark.range(2_000).selectExpr(f"if(id = 7, {LEAST}L, {bunches}) AS ID")
+    keys.write.jdbc(database.url, "bunched")
+    asked, read = [], DataFrameReader.jdbc
+
+    def read_and_note(reader, url, table, **options):
+        asked.append(table)
+        return read(reader, url, table, **options)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read_and_note)
+    cuts, in_order = database.key_quantiles(spark, "bunched", "id", 10), sorted(rows_of(keys))
+    assert [in_order.index((cut,)) for cut in cuts] == pytest.approx(range(200, 2_000, 200), abs=10)
+    assert len(asked) <= 6 and not any("ORDER BY" in query for query in asked)
+
+
+def test_a_sync_fetches_only_new_keys_and_survives_a_stop(spark, odd, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def append(condition: str) -> int:
+        added = rows.where(condition)
+        added.toDF(*map(str.upper, rows.columns)).write.jdbc(growing.url, table, mode="append")
+        return added.count()
+
+    def sync() -> tuple:
+        found = ingest.sync_tables(spark, [table], tmp_path, database=growing, ranges=3)
+        return tuple(found.select("rows_fetched", "rows_stored", "high_mark").first())
+
+    table, growing = "drug_exposure", new_database(spark, odd, {})
+    rows = Inputs(spark, odd)[table]
+    assert (append("false"), sync()) == (0, (0, 0, None))
+    early = append("drug_exposure_id < 0")
+    assert sync() == (early, early, -1)
+    written = {path: path.stat().st_mtime for path in tmp_path.rglob("*.parquet")}
+
+    late = append("drug_exposure_id >= 0")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "create_marker", stop)
+        sync()
+    assert [sync(), sync()] == [(late, early + late, GREATEST), (0, early + late, GREATEST)]
+    assert_same(Inputs(spark, tmp_path)[table], rows)
+    assert all(path.stat().st_mtime == then for path, then in written.items())
+
+
 def test_graph_and_report_come_from_two_databases(spark, odd, database):
     names = {table: table.removesuffix("_type") for table in VOCABULARY_TABLES}
     session = spark.newSession()
     session.conf.set("spark.carekin.database.url", database.url)
     session.conf.set("spark.carekin.vocabularies.url", new_database(spark, odd, names).url)
+    session.conf.set("spark.carekin.database.appendOnly", "observation, drug_exposure")
     session.conf.set("spark.carekin.table.relationship_type", "relationship")
     source = DatabaseSource.from_settings(session, ranges=2)
     assert_same(graph.graph_build(spark, source), graph.graph_build(spark, odd))

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
-from carekin.plans import graph, lookup, population, report, walks
-from carekin.sources.outputs import Output
+from carekin.functions.measures import SET_MEASURES
+from carekin.operators import feature_index, walks
+from carekin.plans import graph, lookup, population, report
+from carekin.plans.inputs import Inputs
+from carekin.plans.walks import pagerank_top_vertices
 from carekin.session import run_together
+from carekin.sources.outputs import Output
 from carekin.sources.schemas import SourceError
-from tests.comparison import assert_same, run_sql
+from tests import brute_force
+from tests.comparison import assert_same, rows_of, run_sql
+from tests.odd_tables import LONER
 from tests.test_jobs_against_sql import STATEMENTS
+from tests.test_neighbour_search import as_arrow, awkward_sets
 
 
 def check(spark, jobs: list, stored: str, tables: str) -> None:
@@ -19,18 +29,65 @@ def check(spark, jobs: list, stored: str, tables: str) -> None:
     run_together(spark, compare, jobs)
 
 
-def test_jobs_read_the_stored_graph(spark, odd, tmp_path):
-    graph.graph_build(spark, odd, tmp_path)
+@pytest.fixture(scope="module")
+def stored(spark, odd, tmp_path_factory) -> Path:
+    graph.graph_build(spark, odd, folder := tmp_path_factory.mktemp("graph"))
+    return folder
+
+
+def test_jobs_read_the_stored_graph(spark, odd, stored):
     jobs = [
         lookup.similar_minimum,
         lookup.knn_mortality_vote,
         lookup.neighbour_summary,
-        walks.pagerank_top_vertices,
+        pagerank_top_vertices,
         population.all_patient_neighbours,
     ]
-    check(spark, jobs, tmp_path, odd)
+    check(spark, jobs, stored, odd)
     with pytest.raises(SourceError, match="table cohort_list is missing"):
-        lookup.similar_within_cohort(spark, tmp_path)
+        lookup.similar_within_cohort(spark, stored)
+
+
+def test_the_unmapped_concept_can_be_left_out_of_a_stored_graph(spark, odd, stored):
+    def lists(source):
+        inputs = Inputs(spark, source, drop_unmapped=True)
+        return lookup.neighbours_of_one(inputs, 1000, ["Cosine", "RandomWalk"], 10)
+
+    assert_same(*run_together(spark, lists, [stored, odd]))
+
+
+def test_a_look_up_reads_only_its_own_postings_and_the_leaders(spark, stored, capsys):
+    found = lookup.similar_jaccard(spark, stored, LONER)
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert set(re.findall(r"Location: .*/v\d+/(\w+)", plan)) == {"postings", "leaders"}
+    # The patient has two features, which pick at most two folders of postings.
+    assert re.search(r"PartitionFilters: \[.*shard#\d+ (IN \(\d+,\d+\)|= \d+)", plan)
+    assert re.search(r"PushedFilters: \[In\(feature, \[-?\d+,-?\d+\]", plan)
+
+
+def test_a_walk_from_the_store_never_shuffles_its_links(spark, stored, capsys):
+    with Inputs(spark.newSession(), stored).walk_graph() as opened:
+        flow = walks._Flow(opened, ["score"], damping=0.85)
+        step = flow.through_patients(flow.per_edge(opened.features.selectExpr("*", "1D AS score")))
+        step.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and not re.search(r"\bExchange", plan)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_an_index_with_few_leaders_gives_exact_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_index, "PROFILE_FEATURES", 3)
+    monkeypatch.setattr(feature_index, "LEADERS", 4)
+    sets = awkward_sets(150)
+    with Output(spark, tmp_path).publish() as version:
+        version.write("feature_sets", spark.createDataFrame(as_arrow(sets)))
+        index = feature_index.FeatureIndex.write(version)
+    asked = dict(list(sets.items())[:12])
+    found = run_together(spark, lambda n: rows_of(index.nearest(n, SET_MEASURES, 3)), [*asked, -9])
+    expected = [brute_force.neighbours(asked, sets, measure, 3) for measure in SET_MEASURES]
+    assert sorted(row[:4] for row in sum(found, [])) == sorted(row[:4] for row in sum(expected, []))
+    assert not index.can_list(4)
 
 
 def test_a_half_written_graph_is_refused(spark, tmp_path):

@@ -7,9 +7,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carekin.functions.measures import SET_MEASURES
-from carekin.operators import walk_neighbours, walks
+from carekin.operators import folded_graph, recall, walk_neighbours, walks
 from carekin.plans.inputs import Inputs
 from carekin.plans.lookup import walk_match_paths
 from carekin.plans.mortality import cohort_mortality_auc, prediction_auc_difference
@@ -44,8 +45,25 @@ def test_separate_walks_in_many_blocks_over_many_shards(spark, odd_population, a
     check_separate_walks(spark, odd_population, 5)
 
 
+def test_more_patients_leave_the_folded_matrix_as_large_as_it_was(spark, odd, monkeypatch):
+    monkeypatch.setattr(folded_graph, "MAX_RELAYS", 1)
+    inputs = Inputs(spark, odd)
+    huge = spark.range(3_000).selectExpr("1L", "'diagnosis'", "'concept'", "10000 + id")
+
+    def stored_bytes(copies: int) -> int:
+        ids = F.expr(f"explode(transform(sequence(1, {copies}), n -> xxhash64(person_id, n)))")
+        links = inputs.links().withColumn("person_id", ids).union(huge)
+        with walks.WalkGraph.build(links, inputs.concept_edges(), inputs.keys) as graph:
+            matrix = folded_graph.FoldedGraph.of(graph).matrix
+        return matrix.selectExpr("sum(length(weights))").first()[0]
+
+    few, many = run_together(spark, stored_bytes, [1, 20])
+    # Folded, the huge record alone would take nine million weights.
+    assert few == many < 8 * 30_000
+
+
 def test_more_starts_take_no_more_spark_jobs(spark, odd, monkeypatch):
-    monkeypatch.setattr(walk_neighbours, "WALKS_PER_BLOCK", 8)
+    monkeypatch.setattr(folded_graph, "BLOCK_CELLS", 2_000)
     inputs, context, jobs = Inputs(spark, odd), spark.sparkContext, []
     with inputs.walk_graph() as graph:
         graph.links.count()
@@ -173,11 +191,12 @@ def cousins(tmp_path) -> Population:
 
 
 @pytest.mark.parametrize("tables", ["odd_population", "larger_population", "cousins"])
-def test_approximate_walk_neighbours_are_reachable_and_near_best(spark, tables, request):
+def test_approximate_walk_neighbours_are_mostly_the_true_ones(spark, tables, request, monkeypatch):
+    monkeypatch.setattr(recall, "PROBES", 30)
     population = request.getfixturevalue(tables)
     lists = grouped(rows_of(cohort_walk_neighbours_approx(spark, population.folder)))
     assert set(lists) == set(population.members) - {LONER}
-    qualities, ratios = [], []
+    qualities, ratios, hits = [], [], []
     for member, entries in lists.items():
         true = population.walk(member) | {member: 0}
         assert [rank for rank, *_ in entries] == list(range(1, 11))
@@ -185,13 +204,14 @@ def test_approximate_walk_neighbours_are_reachable_and_near_best(spark, tables,
         assert all(score > 0 and true[id] > 0 for _, id, score in entries)
         qualities.append(sum(true[id] for _, id, _ in entries) / sum(sorted(true.values())[-10:]))
         ratios += [score / true[id] for _, id, score in entries]
-    assert np.mean(qualities) >= 0.9 and 0.95 < np.median(ratios) < 1.15
+        hits += [true[id] >= sorted(true.values())[-10] * (1 - 1e-9) for _, id, _ in entries]
+    assert np.mean(qualities) >= 0.9 and np.allclose(ratios, 1) and np.mean(hits) >= 0.9
 
 
-def test_sampled_walks_do_not_depend_on_row_order(spark, odd, tmp_path, as_if_huge):
+def test_approximate_walk_neighbours_do_not_depend_on_row_order(spark, odd, tmp_path, as_if_huge):
     sources = [odd, odd_tables.write(tmp_path, odd_tables.shuffled(odd_tables.build()))]
     first, second = run_together(
-        spark, lambda s: rows_of(cohort_walk_neighbours_approx(spark, s, walkers=50)), sources
+        spark, lambda s: rows_of(cohort_walk_neighbours_approx(spark, s, recall=0.5)), sources
     )
     assert sorted(first) == sorted(second)
 

@@ -39,6 +39,13 @@ def test_a_missing_race_is_shared_as_the_unmapped_concept(spark, clinic):
     assert_rows(lookup.similar_jaccard(spark, clinic, person_id=4), [(1, 3, 2, 2 / 5)])
 
 
+def test_the_unmapped_concept_can_be_left_out_of_sets_and_walks(spark, clinic):
+    assert_rows(lookup.similar_jaccard(spark, clinic, 4, drop_unmapped=True), [(1, 3, 1, 1 / 4)])
+    # Patient 4 then has two edges, and M has two.
+    found = lookup.similar_random_walk(spark, clinic, 4, steps=2, restart=0.5, drop_unmapped=True)
+    assert_rows(found, [(1, 3, 1 / 2 / 2 / 4)])
+
+
 def test_two_steps_of_the_walk_count_parallel_edges(spark, clinic):
     # Patient 1 has six edges, two of them to flu. F and white have two edges, 70 and flu three.
     to_second = (1 / 2 + 1 / 2 + 1 / 3) / 6
