@@ -29,7 +29,7 @@ from carekin.sources.scratch import materialize
 # Of the records with more features than this, the longest become relays. The others are folded.
 LONG_RECORD = 32
 MAX_RELAYS = 2_048
-# A task holds this many scores (128 MB) of its block of walks, or this many links of candidates.
+# A task holds this many scores (128 MB) and as many of the matrix's weights, or so many links.
 BLOCK_CELLS = 16_000_000
 LINKS_PER_SHARD = 2_000_000
 MIN_BLOCK_WALKS = 16
@@ -72,8 +72,8 @@ class FoldedGraph:
         """The **sheets** of one walk per start, for ``best`` or ``scores``.
 
         A task takes a block of walks through all steps but the last, so no score is shuffled on
-        the way. It gets one copy of the matrix, which Spark's sort replays to it for each step and
-        spills if need be. Only the block's scores must fit in memory.
+        the way. It gets one copy of the matrix and holds a bounded part of it. Spark's sort, which
+        can spill, brings it the rest again for each step.
         """
         check_walk(steps, restart)
         walks = starts.count()
@@ -86,10 +86,11 @@ class FoldedGraph:
             "person_id", "slot", "share AS weight", f"pmod(xxhash64(person_id), {blocks}) AS block"
         )
         copies = self.matrix.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-        inner_steps = f"array_remove(sequence(1, {max(steps - 1, 1)}), 1)"
-        step = f"explode(if(slot IS NULL, {inner_steps}, array(1))) AS step"
+        cells = self.matrix.selectExpr("nvl(sum(cells), 1)").first()[0]
+        replayed = f"slot IS NULL AND pmod(xxhash64(targets, cells), {cells}) >= {BLOCK_CELLS}"
+        step = f"explode(if({replayed}, sequence(2, {max(steps - 1, 2)}), array(1))) AS step"
         rows = deal(union_all([first, copies]), "block", blocks).selectExpr("*", step)
-        sizes = {"features": self.features, "relays": self.relays}
+        sizes = {"features": self.features, "relays": self.relays, "steps": steps}
         return rows.sortWithinPartitions("block", "step").mapInArrow(
             partial(walk_blocks.walk_blocks, **sizes, restart=restart), walk_blocks.SHEET_SCHEMA
         )

@@ -5,10 +5,12 @@ A slab is a stack of small dense matrices: ``targets[n, rows]``, ``sources[n, co
 left of each row is a matrix of its own, stacked with those of about its length.
 """
 
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 
-SLAB_SCHEMA = "stacked BIGINT, targets BINARY, sources BINARY, weights BINARY"
+SLAB_SCHEMA = "cells BIGINT, stacked BIGINT, targets BINARY, sources BINARY, weights BINARY"
 TILE_TARGETS = 256
 TILE_SOURCES = 16_384
 _DENSE_SHARE = 1 / 8
@@ -50,15 +52,16 @@ def product(slabs, matrix, height):
 def pack(entries):
     """A row per slab, from a tile's rows of ``target``, ``source`` and ``weight``."""
     slabs = list(slabs_of(*(entries[name].to_numpy() for name in ("target", "source", "weight"))))
-    columns = {"stacked": [len(targets) for targets, _, _ in slabs]}
+    columns = {"cells": [w.size for *_, w in slabs], "stacked": [len(w) for *_, w in slabs]}
     for (name, dtype), parts in zip(_PARTS.items(), zip(*slabs)):
         columns[name] = [part.astype(dtype).tobytes() for part in parts]
     return pa.table(columns)
 
 
 def unpack(batches):
+    """The slabs in rows of ``SLAB_SCHEMA``, without copying them. Other rows are skipped."""
     for batch in batches:
-        for row, stacked in enumerate(batch["stacked"].to_pylist()):
+        for row, stacked in filter(itemgetter(1), enumerate(batch["stacked"].to_pylist())):
             parts = (np.frombuffer(batch[name][row].as_buffer(), _PARTS[name]) for name in _PARTS)
             targets, sources, weights = (part.reshape(stacked, -1) for part in parts)
             yield targets, sources, weights.reshape(*targets.shape, -1)

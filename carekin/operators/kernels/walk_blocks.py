@@ -4,6 +4,8 @@ Links come as ``(person_id, slot, weight)``. A **sheet** holds the features' ``s
 last step, as a packed matrix with a row per slot and a column for each of its sorted ``starts``.
 """
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,23 +18,22 @@ SCORE_SCHEMA = "person_id BIGINT, neighbour_id BIGINT, score DOUBLE"
 _SHEET_WALKS = 64
 
 
-def walk_blocks(batches, features, relays, restart):
-    """Each block's sheets, from its starts' links as step 1 and the slabs of each later step.
+def walk_blocks(batches, features, relays, steps, restart):
+    """Each block's sheets. Its rows of step 1 are the starts' links and the slabs to hold on to.
 
-    The state has this step's scores of features and relays, and below them the features' earlier
-    scores, which are on their way through the folded patients.
+    Each later step brings the other slabs anew. The state has this step's scores of features and
+    relays, and below them the features' earlier scores, which are on their way through patients.
     """
     damping, height = 1 - restart, features + relays
     for _, block in split_by(batches, "block"):
-        steps = split_by(block, "step")
-        step, links = next(steps)
-        if step > 1:
+        by_step = (rows for _, rows in split_by(block, "step"))
+        starts, walk, slot, share = _links(first := list(next(by_step)))
+        if not len(starts):
             continue
-        starts, walk, slot, share = _links(links)
-        state = np.zeros((height + features, len(starts)))
+        held, state = list(unpack(first)), np.zeros((height + features, len(starts)))
         state[slot, walk] = damping * share
-        for _, slabs in steps:
-            received = product(unpack(slabs), state, height)
+        for _ in range(2, steps):
+            received = product(chain(held, unpack(next(by_step, ()))), state, height)
             received[slot, walk] += restart * share
             np.multiply(state[:features], damping, out=state[height:])
             np.multiply(received, damping, out=state[:height])
@@ -67,7 +68,7 @@ def link_scores(sheets, links):
 
 def _links(batches):
     """The persons in order, and each link's person by number, slot and weight."""
-    links = pa.Table.from_batches(batches).select(["person_id", "slot", "weight"])
+    links = pa.Table.from_batches(batches).select(["person_id", "slot", "weight"]).drop_null()
     person_id, slot, weight = map(np.asarray, links.sort_by("person_id").columns)
     return *np.unique(person_id, return_inverse=True), slot, weight
 

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark sets this on a cluster only. Without it, local tasks' NumPy threads fight over cores.
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
     # Loops run the same generated code in every step.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -63,7 +63,7 @@ def test_a_look_up_reads_only_its_own_postings_and_the_leaders(spark, stored, ca
     assert set(re.findall(r"Location: .*/v\d+/(\w+)", plan)) == {"postings", "leaders"}
     # The patient has two features, which pick at most two folders of postings.
     assert re.search(r"PartitionFilters: \[.*shard#\d+ (IN \(\d+,\d+\)|= \d+)", plan)
-    assert re.search(r"PushedFilters: \[In\(feature, \[-?\d+,-?\d+\]", plan)
+    assert re.search(r"PushedFilters: \[.*In\(feature, \[-?\d+,-?\d+\]", plan)
 
 
 def test_a_walk_from_the_store_never_shuffles_its_links(spark, stored, capsys):
