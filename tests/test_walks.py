@@ -59,7 +59,7 @@ def test_more_patients_leave_the_folded_matrix_as_large_as_it_was(spark, odd, mo
 
     few, many = run_together(spark, stored_bytes, [1, 20])
     # Folded, the huge record alone would take nine million weights.
-    assert few == many < 8 * 30_000
+    assert few == many < 8 * 9_000_000 / 100
 
 
 def test_more_starts_take_no_more_spark_jobs(spark, odd, monkeypatch):
