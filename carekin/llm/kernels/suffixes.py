@@ -2,7 +2,8 @@
 
 A **window** is as many words as a repeat must have. Its minimiser is the least **seed** that starts
 at one of its first ``reach`` words, a seed being just short enough to end within the window. Equal
-windows thus choose the same place, wherever they stand.
+windows thus choose the same place, wherever they stand. A suffix is kept as its seed and the words
+that its windows cover ``leftwards`` and ``rightwards`` of that, nearest first.
 """
 
 import numpy as np
@@ -18,12 +19,15 @@ from carekin.llm.kernels.arrays import (
     struct,
     sums,
     unpacked,
-    whole_groups,
 )
 from carekin.llm.kernels.hashing import fingerprints
 from carekin.llm.kernels.words import Words, slices
 
+# The most sorted suffixes that are compared at once, however many have the same seed.
+RANGE_ROWS = 1 << 13
 _PLACE_BITS = 31
+_SUFFIX = {"seed": "int64", "place": "int32", "leftwards": "binary", "rightwards": "binary"}
+_SPAN = {"start": "int32", "end": "int32", "earlier": "bool"}
 
 
 def reach_of(window):
@@ -53,61 +57,50 @@ def minimisers(texts, window):
 
 
 def cut_suffixes(batches, window):
-    """The ``chosen`` suffixes of each text with the words around them, as 32-bit hashes.
-
-    A ``crowded`` one is extended here instead: it gives a row without words for each of its
-    windows, with the window's fingerprint as the seed.
-    """
+    """The ``chosen`` suffixes of each text, with their words as 32-bit hashes."""
+    skipped = window - reach_of(window) + 1
     for batch in batches:
         for rows in (batch[part] for part in slices(batch["text"])):
             words, owner = Words(rows["text"]), rows["chosen"].value_parent_indices().to_numpy()
-            chosen = [field.to_numpy(False) for field in rows["chosen"].flatten().flatten()]
-            seed, place, left, right, crowded = chosen
-            source, nth = expand(np.where(crowded, left + right - window + 1, 1))
-            owner, seed, place, left, right, crowded = (a[source] for a in (owner, *chosen))
-            start = words.bounds[owner] + place - left + nth
-            if crowded.any():
-                seed[crowded] = fingerprints(words.hashes, window).view(np.int64)[start[crowded]]
-            sizes = np.where(crowded, 0, left + right)
-            suffix, offset = expand(sizes)
-            around = words.hashes[start[suffix] + offset].astype(np.uint32)
-            columns = {
-                "seed": seed,
-                "start": (start - words.bounds[owner]).astype(np.int32),
-                "left": left,
-                "words": packed(around, bounds_of(sizes)),
-            }
-            yield _of_documents(rows, owner, columns)
-
-
-def repeated_spans(batches, window):
-    """Spans of windows that occur twice, and whether also ``earlier``, from rows sorted by seed.
+            seed, place, left, right = map(np.asarray, rows["chosen"].flatten().flatten())
+            hashes, at = words.hashes.astype(np.uint32), words.bounds[owner] + place
+            sides = _read(hashes, at - 1, left, -1), _read(hashes, at + skipped, right - skipped)
+            yield _of_documents(rows, owner, dict(zip(_SUFFIX, (seed, place, *sides))))
+
+
+def compare_neighbours(batches, window, side):
+    """Spans of repeated windows, and the suffixes left open, from rows sorted by seed and ``side``.
 
     Two suffixes match in the window that starts ``d`` words to their left if they agree on ``d``
-    words leftwards and on ``window - d`` rightwards. Each holds for a run of sorted neighbours.
+    words leftwards and on the rest of the window rightwards. Each holds for a run of sorted
+    neighbours. If the run on ``side`` reaches an end of the range at hand, the window may also
+    occur beyond it. Its first suffix then stays **open**, cut down to such windows.
     """
-    shifts = np.arange(reach_of(window))
-    for rows in whole_groups(batches, "seed"):
-        words, bounds = unpacked(rows["words"], np.uint32)
-        start, left = rows["start"].to_numpy(), rows["left"].to_numpy()
-        at = (bounds[:-1] + left)[:, None]
-        rightwards = _runs(words.take(at + np.arange(window), mode="clip"), window - shifts)
-        leftwards = _runs(words.take(at - 1 - shifts, mode="clip"), shifts)
-
-        row, nth = expand(np.diff(bounds) - window + 1)
+    reach = reach_of(window)
+    lengths = {"leftwards": np.arange(reach), "rightwards": reach - 1 - np.arange(reach)}
+    ranges = (b.slice(at, RANGE_ROWS) for b in batches for at in range(0, len(b), RANGE_ROWS))
+    for rows in ranges:
+        seed, place = rows["seed"].to_numpy(), rows["place"].to_numpy()
+        words = {name: unpacked(rows[name], np.uint32) for name in lengths}
+        runs = {name: _runs(seed, *words[name], lengths[name]) for name in lengths}
+        left, right = (np.diff(bounds) for _, bounds in words.values())
+
+        row, nth = expand(left + right - reach + 2)
         shift = left[row] - nth
-        match = (rightwards[row, shift] * len(at) + leftwards[row, shift]) * len(shifts) + shift
-        order = np.argsort(match)
-        groups, rank = run_bounds(match[order]), _corpus_order(rows, start + left)[row]
-        first, last = np.empty((2, len(row)), np.int64)
-        first[order] = np.repeat(np.minimum.reduceat(rank[order], groups[:-1]), np.diff(groups))
-        last[order] = np.repeat(np.maximum.reduceat(rank[order], groups[:-1]), np.diff(groups))
+        run = {name: numbers[row, shift] for name, numbers in runs.items()}
+        match = (run["leftwards"] * len(rows) + run["rightwards"]) * reach + shift
+        leads, repeated, earlier = _standing(match, _corpus_order(rows, place)[row], len(rows))
+
+        opens, closes = _stretches(repeated, row, earlier)
+        starts = (place[row] - shift).astype(np.int32)
+        spans = starts[opens], starts[closes] + window, earlier[opens]
+        yield _of_documents(rows, row[opens], dict(zip(_SPAN, spans)))
 
-        spans = run_bounds(row, first < last, first < rank)
-        opens, closes = (ends[(first < last)[spans[:-1]]] for ends in (spans[:-1], spans[1:] - 1))
-        starts = (start[row] + nth).astype(np.int32)
-        columns = {"start": starts[opens], "end": starts[closes] + window}
-        yield _of_documents(rows, row[opens], {**columns, "earlier": (first < rank)[opens]})
+        at_an_end = (run[side] == runs[side][0, shift]) | (run[side] == runs[side][-1, shift])
+        opens, closes = _stretches(leads & at_an_end, row)
+        kept, sizes = row[opens], (shift[opens], reach - 1 - shift[closes])
+        sides = (_read(own, at[kept], size) for (own, at), size in zip(words.values(), sizes))
+        yield _of_documents(rows, kept, dict(zip(_SUFFIX, (seed[kept], place[kept], *sides))))
 
 
 def remove_spans(texts, spans):
@@ -136,16 +129,40 @@ def remove_spans(texts, spans):
     )
 
 
-def _runs(sides, lengths):
-    """Sort the rows; for each length, number the runs of neighbours that agree that far."""
-    order = np.argsort(sides.view(f"S{sides[0].nbytes}").ravel())
-    differs = sides[order[1:]] != sides[order[:-1]]
-    common = np.where(differs.any(axis=1), differs.argmax(axis=1), sides.shape[1])
-    runs = np.zeros((len(sides), len(lengths)), np.int64)
+def _read(words, starts, sizes, step=1):
+    """So many words from each start on, packed."""
+    owner, nth = expand(sizes)
+    return packed(words[starts[owner] + step * nth], bounds_of(sizes))
+
+
+def _runs(seeds, words, bounds, lengths):
+    """Sort by seed and words; for each length, number the runs of neighbours that agree so far."""
+    keys = np.zeros((len(seeds), 1 + len(lengths)), np.uint32)
+    keys[:, 0], _ = expand(np.diff(run_bounds(seeds)))
+    keys[:, 1:][np.arange(len(lengths)) < np.diff(bounds)[:, None]] = words
+    order = np.argsort(keys.view(f"S{keys[0].nbytes}").ravel())
+    differs = keys[order[1:]] != keys[order[:-1]]
+    common = np.where(differs.any(axis=1), differs.argmax(axis=1), keys.shape[1]) - 1
+    runs = np.zeros((len(keys), len(lengths)), np.int64)
     runs[order[1:]] = np.cumsum(common[:, None] < lengths, axis=0)
     return runs
 
 
+def _standing(match, rank, ranks):
+    """For each window: whether it stands for all that match it, recurs, and occurs earlier."""
+    order = np.argsort(match * ranks + rank)
+    groups, (first, last) = run_bounds(match[order]), np.empty((2, len(order)), np.int64)
+    first[order] = np.repeat(order[groups[:-1]], np.diff(groups))
+    last[order] = np.repeat(order[groups[1:] - 1], np.diff(groups))
+    return first == np.arange(len(order)), rank[first] < rank[last], rank[first] < rank
+
+
+def _stretches(wanted, *constant):
+    """The first and last place of each run of ``wanted`` ones in which the others stay the same."""
+    bounds = run_bounds(wanted, *constant)
+    return bounds[:-1][wanted[bounds[:-1]]], bounds[1:][wanted[bounds[:-1]]] - 1
+
+
 def _corpus_order(rows, places):
     """Ranks by id, with null last, text and place. Those of a repeated row are equal."""
     ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -156,5 +173,7 @@ def _corpus_order(rows, places):
 
 
 def _of_documents(rows, numbers, columns):
+    """Suffixes or spans. Both go into one table, each with nulls in the other's columns."""
     key = {name: rows[name].take(numbers) for name in ("doc_id", "text_hash")}
-    return pa.record_batch({**key, **columns})
+    nulls = {name: pa.nulls(len(numbers), kind) for name, kind in (_SUFFIX | _SPAN).items()}
+    return pa.record_batch(key | nulls | columns)

@@ -8,6 +8,10 @@ kind of white space doesn't. A row that is repeated whole, id included, is no re
 Only suffixes at minimiser positions are kept, about one word in 16, and only those whose opening
 words occur twice are sorted. Extending the matches of neighbours both ways finds every repeat to
 the word, as a full suffix array would.
+
+The array is compared in ranges of bounded size, so a passage may be in any share of the documents.
+The suffixes whose matches could go on beyond their range are sorted once more, by the words to
+their left. What is open even then lies at range ends in both orders, and is matched directly.
 """
 
 from __future__ import annotations
@@ -16,21 +20,30 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carekin.llm.corpus import KEY, keyed_texts, sift, with_findings, with_text
-from carekin.llm.kernels.suffixes import cut_suffixes, minimisers, remove_spans, repeated_spans
+from carekin.llm.kernels.suffixes import (
+    compare_neighbours,
+    cut_suffixes,
+    minimisers,
+    reach_of,
+    remove_spans,
+)
 from carekin.llm.kernels.words import slices
 from carekin.llm.steps import per_text, self_contained
+from carekin.operators.frames import union_all
 from carekin.operators.joins import counted_join
 from carekin.sources.scratch import materialize
 
 MIN_WORDS = 50
-# More suffixes than this with the same opening words are not sorted in one task.
-MAX_BUCKET = 1_000
 
-_DOCUMENT = "doc_id BIGINT, text_hash BIGINT"
+_SIDES = ["rightwards", "leftwards"]
+_SUFFIX_OR_SPAN = """
+    doc_id BIGINT, text_hash BIGINT, seed BIGINT, place INT, leftwards BINARY, rightwards BINARY,
+    start INT, end INT, earlier BOOLEAN
+"""
 _OUTCOME = """
     n_words BIGINT, repeated_words BIGINT, removed_words BIGINT,
     removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_text BINARY
@@ -69,17 +82,12 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         raise ValueError("a repeat needs at least one word")
     docs = docs.select("doc_id", "text")
     texts, _ = sift(docs, _shared_minimisers(docs, min_words))
-    suffixes = texts.where("found").select(*KEY, "doc.text", "chosen").mapInArrow(
-        partial(cut_suffixes, window=min_words),
-        f"{_DOCUMENT}, seed BIGINT, start INT, left INT, words BINARY",
-    )
-    suffixes = materialize(suffixes)
-    buckets = suffixes.where("words != X''").repartition("seed").sortWithinPartitions("seed")
-    spans = buckets.mapInArrow(
-        partial(repeated_spans, window=min_words),
-        f"{_DOCUMENT}, start INT, end INT, earlier BOOLEAN",
-    )
-    spans = spans.unionByName(_crowded_spans(suffixes.where("words = X''"), min_words))
+    texts = texts.where("found").select(*KEY, "doc.text", "chosen")
+    cut = partial(cut_suffixes, window=min_words)
+    tables = [materialize(texts.mapInArrow(cut, _SUFFIX_OR_SPAN))]
+    for sides in (_SIDES, _SIDES[::-1]):
+        tables.append(materialize(_sorted_and_compared(tables[-1], sides, min_words)))
+    spans = union_all([*tables[1:], _across_range_ends(tables[-1], min_words)]).where("start >= 0")
     return spans.groupBy(*KEY).agg(F.expr("collect_set(struct(start, end, earlier)) AS spans"))
 
 
@@ -93,19 +101,34 @@ def _shared_minimisers(docs: DataFrame, min_words: int) -> DataFrame:
     chosen = materialize(keyed_texts(docs).select(*KEY, chosen.alias("chosen")))
     chosen = chosen.selectExpr(*KEY, "inline(chosen)")
     shared = materialize(chosen.groupBy("seed").count().where("count > 1"))
-    suffix = f"struct(seed, place, left, right, count > {MAX_BUCKET} AS crowded)"
-    chosen = counted_join(chosen, shared, "seed")
-    return chosen.groupBy(*KEY).agg(F.expr(f"collect_set({suffix}) AS chosen"))
-
-
-def _crowded_spans(windows: DataFrame, min_words: int) -> DataFrame:
-    """The spans for extended suffixes of oversized buckets, by totals that tasks can combine."""
-    place = "struct(doc_id IS NULL AS nameless, doc_id, text_hash, start)"
-    totals = ["count(*) AS count", f"min({place}) AS first", f"max({place}) AS last"]
-    repeated = windows.groupBy("seed").agg(*map(F.expr, totals)).where("first < last")
-    return counted_join(windows, materialize(repeated.drop("last")), "seed").selectExpr(
-        *KEY, "start", f"start + {min_words:d} AS end", f"first < {place} AS earlier"
+    chosen = counted_join(chosen, shared, "seed").groupBy(*KEY)
+    return chosen.agg(F.expr("collect_set(struct(seed, place, left, right)) AS chosen"))
+
+
+def _sorted_and_compared(table: DataFrame, sides: list[str], min_words: int) -> DataFrame:
+    """Sort the table's suffixes across all tasks. Even equal ones may lie in many ranges."""
+    order = ["seed", *sides, *KEY, "place"]
+    in_order = table.where("seed IS NOT NULL").select(*order).repartitionByRange(*order)
+    compare = partial(compare_neighbours, window=min_words, side=sides[0])
+    return in_order.sortWithinPartitions("seed", *sides).mapInArrow(compare, _SUFFIX_OR_SPAN)
+
+
+def _across_range_ends(table: DataFrame, min_words: int) -> DataFrame:
+    """The spans of the few suffixes that both sorts left open; a range has each window once."""
+    spare = reach_of(min_words) - 1
+    shifts = f"explode(sequence({spare} - length(rightwards) DIV 4, length(leftwards) DIV 4)) shift"
+    windows = table.where("seed IS NOT NULL").selectExpr("*", shifts).selectExpr(
+        *KEY,
+        "seed",
+        "int(place - shift) AS start",
+        "substring(leftwards, 1, 4 * shift) AS leftwards",
+        f"substring(rightwards, 1, 4 * ({spare} - shift)) AS rightwards",
     )
+    place = F.struct(F.isnull("doc_id"), *KEY, "start")
+    first, last = (end(place).over(Window.partitionBy("seed", *_SIDES)) for end in (F.min, F.max))
+    spans = windows.withColumns({"repeated": first < last, "earlier": first < place})
+    end = f"start + {min_words:d} AS end"
+    return spans.where("repeated").selectExpr(*KEY, "start", end, "earlier")
 
 
 def _with_outcome(docs: DataFrame, min_words: int) -> DataFrame:

@@ -7,6 +7,8 @@ from collections import defaultdict
 import pytest
 
 from carekin.llm import queries, queries_sql, suffix_dedup
+from carekin.llm.kernels import suffixes
+from carekin.sources.scratch import materialize
 from tests.comparison import assert_rows, assert_same
 from tests.llm.corpora import Rows, as_docs, prose, read, run_sql, unruly_rows, words_of
 
@@ -48,14 +50,35 @@ def test_job_equals_its_statement(spark, corpus):
     assert_same(queries.repeated_passages(spark, corpus).select(*COUNTS), expected)
 
 
-@pytest.mark.parametrize("bucket", [4, 10_000], ids=["with crowded buckets", "all sorted"])
-def test_repeats_are_found_to_the_word(spark, small_batches, monkeypatch, bucket):
-    monkeypatch.setattr(suffix_dedup, "MAX_BUCKET", bucket)
+@pytest.mark.parametrize("range_rows", [4, 10_000])
+def test_repeats_are_found_to_the_word(spark, small_batches, monkeypatch, range_rows):
+    monkeypatch.setattr(suffixes, "RANGE_ROWS", range_rows)
     rows = [*overlapping_excerpts(), (None, prose("passage", 90)), *unruly_rows()]
     found = suffix_dedup.report_repeats(as_docs(spark, rows))
     assert_rows(found.select(*COUNTS, "kept_text"), outcomes(rows, 50))
 
 
+def test_passages_in_thousands_of_documents_cost_rows_in_proportion(spark, monkeypatch):
+    def store_and_count(frame):
+        totals[-1] += (stored := materialize(frame)).count()
+        return stored
+
+    def text(id: int) -> str:
+        """The line makes a repeat only together with the right words on both sides."""
+        line = f"a{draw.randrange(60)} {prose('line', 48)} b{draw.randrange(count // 50)}"
+        return f"{prose(id, 5)} {prose('passage', 70)} {prose(-id, 5)} {line}"
+
+    monkeypatch.setattr(suffix_dedup, "materialize", store_and_count)
+    monkeypatch.setattr(suffixes, "RANGE_ROWS", 1_000)
+    draw, totals = random.Random(0), []
+    for count in (600, 3_000):
+        totals.append(0)
+        rows = [(id, text(id)) for id in range(count)]
+        found = suffix_dedup.report_repeats(as_docs(spark, rows))
+    assert_rows(found.select(*COUNTS, "kept_text"), outcomes(rows, 50))
+    assert 4 < totals[1] / totals[0] < 6
+
+
 @pytest.mark.parametrize("length", [1, 13])
 def test_texts_of_two_words_in_random_order(spark, length):
     draw = random.Random(length)
