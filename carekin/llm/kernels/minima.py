@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from carekin.llm.kernels.arrays import (
     bounds_of,
+    distinct,
     expand,
     lists,
     packed,
@@ -84,6 +85,7 @@ class Scheme:
             signatures = self.unpack(rows["signature"])
             cells, cell = np.unique(rows["cell"].to_numpy(), return_inverse=True)
             firsts = np.where(side == BOTH, np.arange(len(side)) + 1, _run_ends(tile, side))
+            found = np.empty(0, np.int64)
             for one, other in _pairs(firsts, _run_ends(tile)):
                 sizes = size[one], size[other]
                 fit = (label[one] != label[other]) & self._reach(np.minimum(*sizes), *sizes)
@@ -91,9 +93,10 @@ class Scheme:
                 estimates = self.estimate(signatures.take(one, 2), signatures.take(other, 2))
                 one, other = (ends[estimates >= self.least_estimate] for ends in (one, other))
                 both_ways = np.append(one, other) * len(cells) + cell[np.append(other, one)]
-                visitor, visited = np.divmod(np.unique(both_ways), len(cells))
-                visitors = rows.select(["member", "label", "cell"]).take(visitor)
-                yield visitors.append_column("visited", pa.array(cells[visited]))
+                found = distinct(np.append(found, both_ways))
+            visitor, visited = np.divmod(found, len(cells))
+            visitors = rows.select(["member", "label", "cell"]).take(visitor)
+            yield visitors.append_column("visited", pa.array(cells[visited]))
 
     def links(self, batches):
         """Confirmed links between labels, from visitors with whole sets, sorted by meeting."""

@@ -45,14 +45,17 @@ def without_copies(profiles: DataFrame, members: DataFrame) -> DataFrame:
     return single.union(suspects.where("member = nvl(chosen, member)").select(*rows.columns))
 
 
-def across_labels(blocks: DataFrame, labels: DataFrame) -> DataFrame:
-    """The blocks that aren't yet one component. All but their largest component's members probe."""
+def across_labels(blocks: DataFrame, labels: DataFrame, *also: str) -> DataFrame:
+    """The blocks that aren't yet one component. All but their largest component's members probe.
+
+    ``also`` are further expressions over the block's ``count`` and that ``core`` component.
+    """
     rows = blocks.join(labels.toDF("member", "label"), "member", "left")
     rows = materialize(rows.withColumn("label", F.coalesce("label", "member")))
     mixed = rows.groupBy("block", "label").count().groupBy("block")
     mixed = mixed.agg(F.expr("sum(count) AS count"), F.expr("max(struct(count, label)) AS core"))
     rows = counted_join(rows, materialize(mixed.where("core.count < count")), "block")
-    return rows.selectExpr(*blocks.columns, "label", "label != core.label AS probes")
+    return rows.selectExpr(*blocks.columns, "label", "label != core.label AS probes", *also)
 
 
 def tiles(rows: DataFrame, described: DataFrame, part_size: int) -> DataFrame:

@@ -63,10 +63,10 @@ def duplicate_groups(
     profiles = materialize(_profiles(docs, scheme))
     members = linking.members_of(profiles)
     blocks = materialize(_blocks(linking.without_copies(profiles, members)))
-    candidates = materialize(_with_sets(docs, profiles, _cells(blocks), scheme))
+    candidates = materialize(_with_sets(docs, profiles, _followers(blocks), scheme))
 
     links = _links(_around_leaders(candidates), candidates, scheme)
-    still_apart = linking.across_labels(blocks["block", "member"], connected_components(links))
+    still_apart = _still_apart(blocks, connected_components(links))
     links = links.union(_links(still_apart, candidates, scheme))
     return linking.groups_per_row(profiles, members, connected_components(links))
 
@@ -90,22 +90,16 @@ def _blocks(members: DataFrame) -> DataFrame:
     return placed.withColumn("standing", F.sum("count").over(Window.partitionBy("member")))
 
 
-def _cells(blocks: DataFrame) -> DataFrame:
-    """``(member, leader, cell)`` for the members of all blocks."""
+def _followers(blocks: DataFrame) -> DataFrame:
+    """``(member, leader)`` for the members of all blocks."""
     leaders = blocks.groupBy("block", "count").agg(F.expr("max(struct(standing, member)) AS head"))
     choices = counted_join(blocks.drop("count"), materialize(leaders), "block")
-    chosen = F.expr("max(struct(count, head)).head.member AS leader")
-    followers = materialize(choices.groupBy("member", "size").agg(chosen))
-
-    cells = f"ceil(sum(size) / {CELL_SHINGLES} + count(*) / {PART_MEMBERS}) AS cells"
-    followings = followers.groupBy("leader").agg(F.expr("count(*) AS count"), F.expr(cells))
-    placed = counted_join(followers, materialize(followings), "leader")
-    return placed.selectExpr("member", "leader", "xxhash64(leader, pmod(hash(member), cells)) cell")
+    return choices.groupBy("member").agg(F.expr("max(struct(count, head)).head.member AS leader"))
 
 
-def _with_sets(docs: DataFrame, profiles: DataFrame, cells: DataFrame, scheme: Scheme) -> DataFrame:
-    """The rows of ``cells`` with each member's ``size``, ``signature`` and ``shingles``."""
-    wanted = profiles.selectExpr(*KEY, "row AS member", "size", "signature").join(cells, "member")
+def _with_sets(docs: DataFrame, profiles: DataFrame, led: DataFrame, scheme: Scheme) -> DataFrame:
+    """The rows of ``led`` with each member's ``size``, ``signature`` and ``shingles``."""
+    wanted = profiles.selectExpr(*KEY, "row AS member", "size", "signature").join(led, "member")
     texts, _ = sift(docs.select("doc_id", "text"), materialize(wanted))
     carried = wanted.drop(*KEY).columns
     texts = texts.where("found").dropDuplicates(JOIN_KEY).select(*carried, "doc.text")
@@ -118,15 +112,36 @@ def _around_leaders(candidates: DataFrame) -> DataFrame:
     return rows.distinct().selectExpr("*", "member AS label", "member = block AS probes")
 
 
+def _still_apart(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """The blocks of more than one component. Those that the same one dominates become one block.
+
+    A crowd fills a block in every band, and would otherwise meet its few stragglers in each.
+    """
+    merged = "if(2 * core.count > count, core.label, block) AS merged"
+    rows = linking.across_labels(blocks.select("block", "member"), labels, merged)
+    return rows.selectExpr("merged AS block", "member", "label", "probes").distinct()
+
+
+def _in_cells(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(member, size, signature, cell)``. The followers who probe have their few cells apart."""
+    roles = blocks.groupBy("member").agg(F.bool_or("probes").alias("probes"))
+    roles = roles.join(candidates, "member").withColumn("party", F.xxhash64("leader", "probes"))
+    cells = f"ceil(sum(size) / {CELL_SHINGLES} + count(*) / {PART_MEMBERS}) AS cells"
+    parties = roles.groupBy("party").agg(F.expr("count(*) AS count"), F.expr(cells))
+    return counted_join(roles, materialize(parties), "party").selectExpr(
+        "member", "size", "signature", "xxhash64(party, pmod(hash(member), cells)) AS cell"
+    )
+
+
 def _links(blocks: DataFrame, candidates: DataFrame, scheme: Scheme) -> DataFrame:
     """Stored links between the labels of similar members of a block, of whom one probes."""
-    signed = candidates.select("member", "size", "cell", "signature")
-    tiles = spread(linking.tiles(materialize(blocks), signed, PART_MEMBERS), "tile")
+    blocks = materialize(blocks)
+    tiles = spread(linking.tiles(blocks, _in_cells(blocks, candidates), PART_MEMBERS), "tile")
     visits = tiles.sortWithinPartitions("tile", "side").mapInArrow(
         scheme.visits, "member BIGINT, label BIGINT, cell BIGINT, visited BIGINT"
     )
     meeting = "xxhash64(least(cell, visited), greatest(cell, visited)) AS meeting"
-    visits = materialize(visits.selectExpr(meeting, "member", "label").distinct())
+    visits = materialize(visits.selectExpr(meeting, "member", "label", "cell").distinct())
     visitors = spread(lookup_join(visits, candidates.drop("leader", "size"), "member"), "meeting")
     links = visitors.sortWithinPartitions("meeting").mapInArrow(scheme.links, "a BIGINT, b BIGINT")
     return materialize(links)
