@@ -26,7 +26,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within the session's broadcast limit.
 
     The optimizer overrates whatever comes out of a filter or a join, so where its estimate is too
-    high the rows are counted, up to the limit. That says nothing about rows that hold arrays.
+    high the rows are counted, up to the limit. That says nothing about arrays or binary values.
     """
     limit = broadcast_limit(frame.sparkSession)
     if limit < 0:
@@ -34,7 +34,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     if estimated_bytes(frame) <= limit:
         return True
     types = [kind for _, kind in frame.dtypes]
-    if any(kind.startswith("array") for kind in types):
+    if any("array<" in kind or "binary" in kind for kind in types):
         return False
     row_bytes = 16 + sum(128 if kind == "string" else 8 for kind in types)
     rows = limit // row_bytes

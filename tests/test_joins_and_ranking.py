@@ -71,3 +71,9 @@ def test_scans_read_only_what_they_need(spark, sample, capsys):
 def test_edges_need_no_shuffle_and_feature_sets_one(spark, sample, capsys):
     assert plan_of(graph.graph_edges(spark, sample), capsys).count("hashpartitioning") == 0
     assert plan_of(graph.patient_features(spark, sample), capsys).count("hashpartitioning") == 1
+
+
+def test_few_rows_of_binary_values_are_not_taken_to_be_small(spark):
+    few = spark.range(10**7).where("id % 1000000 = 0")
+    assert fits_broadcast(few)
+    assert not fits_broadcast(few.selectExpr("binary(repeat('x', int(id)))"))
