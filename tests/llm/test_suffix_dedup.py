@@ -69,7 +69,8 @@ def test_passages_in_thousands_of_documents_cost_rows_in_proportion(spark, monke
         return f"{prose(id, 5)} {prose('passage', 70)} {prose(-id, 5)} {line}"
 
     monkeypatch.setattr(suffix_dedup, "materialize", store_and_count)
-    monkeypatch.setattr(suffixes, "RANGE_ROWS", 1_000)
+    # At both sizes, each seed of the passages then fills several ranges.
+    monkeypatch.setattr(suffixes, "RANGE_ROWS", 200)
     draw, totals = random.Random(0), []
     for count in (600, 3_000):
         totals.append(0)
