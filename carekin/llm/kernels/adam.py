@@ -12,7 +12,10 @@ class Adam:
 
     def step(self, gradient):
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.01 * (gradient * gradient - self.square)
-        spread = np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-6
-        self.weights -= self.rate / (1 - 0.9**self.steps) * self.mean / spread
+        work = gradient - self.mean
+        self.mean += np.multiply(work, 0.1, out=work)
+        np.subtract(np.square(gradient, out=work), self.square, out=work)
+        self.square += np.multiply(work, 0.01, out=work)
+        np.sqrt(np.multiply(self.square, 1 / (1 - 0.99**self.steps), out=work), out=work)
+        np.divide(self.mean, np.add(work, 1e-6, out=work), out=work)
+        self.weights -= np.multiply(work, self.rate / (1 - 0.9**self.steps), out=work)

@@ -23,6 +23,10 @@ MAX_LANES = 512
 UPDATES = 128
 # Changes of weights are added up as whole multiples of this, and so alike in any order.
 CHANGE_UNIT = 2.0**-16
+# So many rows' logits stay in the processor's cache.
+_STRIPE = 512
+# Logits up to this size need no shift before they are exponentiated.
+_SAFE_LOGIT = 60
 
 
 class Gru:
@@ -104,31 +108,36 @@ class Gru:
         order = np.argsort(classes, kind="stable")
         states = np.column_stack([states.take(order, 0), np.ones(len(order), states.dtype)])
         ends = enumerate(pairwise(bounds_of(np.bincount(classes)).tolist()))
-        by_class = {layer: slice(start, end) for layer, (start, end) in ends if start < end}
-        coarse = self._softmax({self.side: slice(None)}, states, classes[order], gradient)
-        fine = self._softmax(by_class, states, slots[order], gradient)
+        by_class = [(layer, slice(start, end)) for layer, (start, end) in ends if start < end]
+        affine = np.concatenate([self.outputs.mT, self.biases.mT], axis=1).copy()
+        stripes = [(self.side, slice(at, at + _STRIPE)) for at in range(0, len(order), _STRIPE)]
+        coarse = self._softmax(affine, stripes, states, classes[order], gradient)
+        fine = self._softmax(affine, by_class, states, slots[order], gradient)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return [(one + other).take(back, 0) for one, other in zip(coarse, fine)]
 
-    def _softmax(self, layers, states, targets, gradient):
-        """``layers`` says which rows each output layer takes. States end in a 1 for the bias."""
-        affine = np.concatenate([self.outputs, self.biases], axis=2)
-        odds = np.empty((self.side, len(states)), states.dtype)
-        for layer, rows in layers.items():
-            np.matmul(affine[layer], states[rows].T, out=odds[:, rows])
-        odds -= odds.max(axis=0)
-        logits = odds[chosen := (targets, np.arange(len(targets)))]
-        total = np.exp(odds, out=odds).sum(axis=0)
+    def _softmax(self, affine, groups, states, targets, gradient):
+        """``groups`` pairs an output layer with its rows. States end in a 1 for the bias."""
+        logits, totals = np.empty((2, len(states)), states.dtype)
         at_states = np.empty((len(states), HIDDEN if gradient else 0), states.dtype)
-        if gradient:
-            odds[chosen] -= total
-            states = states / total[:, None]
-            for layer, rows in layers.items():
-                at_layer = odds[:, rows] @ states[rows]
-                gradient.outputs[layer], gradient.biases[layer] = at_layer[:, :-1], at_layer[:, -1:]
-                np.matmul(odds[:, rows].T, self.outputs[layer], out=at_states[rows])
-        return logits - np.log(total), at_states / total[:, None]
+        ones, numbers = np.ones(self.side, states.dtype), np.arange(len(states)) * self.side
+        # No state lies outside -1 to 1, which bounds the logits.
+        shift = (np.ones_like(states[0]) @ np.abs(affine)).max() > _SAFE_LOGIT
+        for layer, rows in groups:
+            odds = states[rows] @ affine[layer]
+            if shift:
+                odds -= odds.max(axis=1, keepdims=True)
+            chosen = numbers[: len(odds)] + targets[rows]
+            logits[rows] = odds.take(chosen)
+            totals[rows] = total = np.exp(odds, out=odds) @ ones
+            if gradient:
+                odds.ravel()[chosen] -= total
+                at_layer = odds.T @ (states[rows] / total[:, None])
+                gradient.outputs[layer] += at_layer[:, :-1]
+                gradient.biases[layer] += at_layer[:, -1:]
+                np.matmul(odds, self.outputs[layer], out=at_states[rows])
+        return logits - np.log(totals), at_states / totals[:, None]
 
     def _propagate_back(self, previous, tape, at_states, gradient):
         at_inputs, carried = np.empty((3, *at_states.shape), at_states.dtype), 0
@@ -145,7 +154,7 @@ class Gru:
             carried[previous[step] == END] = 0
         cells = (previous.reshape(-1, 1).astype(np.intp) * HIDDEN + np.arange(HIDDEN)).ravel()
         for total, at_input in zip(gradient.inputs, at_inputs):
-            total.flat = np.bincount(cells, at_input.ravel(), total.size)
+            total[:] = np.bincount(cells, at_input.ravel(), total.size).reshape(total.shape)
 
 
 def _shapes(side):

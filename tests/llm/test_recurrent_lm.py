@@ -52,6 +52,13 @@ def test_state_is_carried_across_windows_but_not_across_texts(network, monkeypat
     assert np.allclose(found, [plain_log_likelihood(network, text) for text in texts])
 
 
+def test_huge_logits_do_not_overflow(network):
+    (text,) = texts_of([40])
+    expected = plain_log_likelihood(network, text)
+    network.biases += 1_000
+    assert network.log_likelihoods(text, bounds_of([len(text)])) == pytest.approx([expected])
+
+
 def test_gradient_equals_finite_differences(network):
     texts = texts_of([4, 6, 11])
     (gradient,) = network.gradients(np.concatenate(texts), lanes=2)
