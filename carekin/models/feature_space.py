@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carekin.functions.features import FeatureKeys
 from carekin.operators.features import SetTable, feature_holders, feature_rows
 from carekin.operators.joins import lookup_join
 from carekin.operators.kernels import products
@@ -38,12 +37,12 @@ class FeatureSpace:
         numbered = materialize(numbered.selectExpr("feature", "holders", "int(place - 1) position"))
         return cls(numbered, numbered.count())
 
-    def table(self, keys: FeatureKeys, **columns: np.ndarray) -> DataFrame:
+    def table(self, **columns: np.ndarray) -> DataFrame:
         """What was learned by position, as a row per feature; a matrix gives arrays."""
         arrays = {n: products.as_lists(v) if v.ndim > 1 else v for n, v in columns.items()}
         learned = pa.table({"position": np.arange(self.size, dtype=np.int32), **arrays})
         learned = self.features.sparkSession.createDataFrame(learned)
-        return keys.described(self.features.join(learned, "position").drop("position"))
+        return self.features.join(learned, "position").drop("position")
 
     def indexed(self, sets: SetTable, min_partitions: int = 1) -> DataFrame:
         """The sets with the ``indices`` of their features, which are their positions in order.

@@ -52,7 +52,7 @@ def mortality_logistic_model(
         model = logistic.fit(rows, space.size, penalty)
 
     with Output(spark, output).publish() as version:
-        version.write("weights", space.table(inputs.keys, weight=model.weights))
+        version.write("weights", inputs.keys.described(space.table(weight=model.weights)))
         version.write("intercept", constant_table(spark, intercept=[model.intercept]))
         scores = version.write("scores", _predict(inputs, held_out, version))
         _report(version, "auc", _auc_by_fold(scores))
@@ -75,16 +75,14 @@ def mortality_cross_validated_risk(
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Give every patient a death risk from a model that never saw their fold; store the AUCs."""
-    inputs = Inputs(spark, source, as_of_year)
-    labelled = SetTable.measure(_labelled_sets(inputs))
+    labelled = SetTable.measure(_labelled_sets(Inputs(spark, source, as_of_year)))
     space = FeatureSpace.of(labelled.frame)
     with cached(space.indexed(labelled)) as indexed:
         others = [indexed.where(f"fold != {fold}") for fold in range(FOLDS)]
         fit = partial(logistic.fit, features=space.size, penalty=penalty, accuracy=0.1)
         models = run_together(spark, fit, others)
 
-    by_fold = np.column_stack([model.weights for model in models])
-    weights = materialize(space.table(inputs.keys, weights=by_fold))
+    weights = materialize(space.table(weights=np.column_stack([model.weights for model in models])))
     summed = times(labelled.frame, weights, "weights", FOLDS)
     intercepts = F.lit([model.intercept for model in models])
     risk = logistic.probability(F.get("weights", "fold") + F.get(intercepts, "fold"))
@@ -175,11 +173,10 @@ def phenotype_topics(
     Rows of element 'concept' are each topic's heaviest concepts. Rows of element 'patient' are the
     share of every topic in a patient with records, summing to 1. The whole model is stored.
     """
-    inputs = Inputs(spark, source)
-    sets = SetTable.store(inputs.concept_sets(DOMAINS, features=MAPPED))
+    sets = SetTable.store(Inputs(spark, source).concept_sets(DOMAINS, features=MAPPED))
     space = FeatureSpace.of(sets.frame)
     mixes, matrix = topics.learn(sets, space, count, seed, updates)
-    concepts = space.table(inputs.keys, weights=matrix).selectExpr("feature concept_id", "weights")
+    concepts = space.table(weights=matrix).selectExpr("feature AS concept_id", "weights")
     with Output(spark, output).publish() as version:
         concepts = version.write("topics", concepts)
         mixes = version.write("patient_topics", mixes)
