@@ -51,7 +51,7 @@ def nearest(
     could beat what it found there. At worst that is all of them: the search has no cap.
 
     Sizes don't bound the minimum overlap. Asked for alone, it has the blocks cut by id instead and
-    visited from the lowest on, where a containment join settles most lists for good.
+    visited from the lowest on, and a query that a containment join settles goes no further.
     """
     ranking = Ranking(measures, k, queries.weighted)
     roomy, by_id = ranking.with_room_for_self(), [*measures] == [MINIMUM] and not queries.weighted
