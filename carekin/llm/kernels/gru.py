@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 
 from carekin.llm.kernels.adam import Adam
-from carekin.llm.kernels.arrays import bounds_of, distinct
+from carekin.llm.kernels.arrays import distinct
 
 SIDE = 64
 UNIT = np.uint16
@@ -25,8 +25,8 @@ UPDATES = 128
 CHANGE_UNIT = 2.0**-16
 # So many rows' logits stay in the processor's cache.
 _STRIPE = 512
-# Logits up to this size need no shift before they are exponentiated.
-_SAFE_LOGIT = 60
+# Logits up to this size, in bits, need no shift before they are exponentiated.
+_SAFE_LOGIT = 80
 
 
 class Gru:
@@ -69,94 +69,138 @@ class Gru:
         """The natural log of each text's probability. Lanes start only where a text does."""
         cuts = distinct(bounds[np.searchsorted(bounds, np.linspace(0, len(units), MAX_LANES + 1))])
         found = np.zeros(len(units), self.weights.dtype)
-        for places, live, states, _ in self._run(units, cuts, WINDOW * MAX_LANES):
-            found[places[live]], _ = self._predict(states[live], units[places[live]])
+        for places, live, states, _ in self._run(units, cuts, learning=False):
+            rows, log_probabilities, _ = self._predict(states, units[places], live)
+            found[places.take(rows)] = log_probabilities
         return np.add.reduceat(found, bounds[:-1], dtype=np.float64)
 
     def gradients(self, units, lanes):
         """The gradient of the mean loss in each window, propagated back to the window's start."""
         cuts = np.linspace(0, len(units), lanes + 1).astype(np.int64)
-        for places, live, states, tape in self._run(units, cuts):
+        for places, live, states, tape in self._run(units, cuts, learning=True):
             gradient, at_states = Gru(np.zeros_like(self.weights), self.side), np.zeros_like(states)
-            _, at_states[live] = self._predict(states[live], units[places[live]], gradient)
+            rows, _, at_rows = self._predict(states, units[places], live, gradient)
+            at_states.reshape(-1, HIDDEN)[rows] = at_rows
             self._propagate_back(units[places - 1], tape, at_states, gradient)
-            yield gradient.weights / int(live.sum())
+            gradient.weights /= len(rows)
+            yield gradient.weights
 
-    def _run(self, units, cuts, window_units=0):
-        """For each window: its places in ``units``, which of them count, and the states there."""
+    def _run(self, units, cuts, learning):
+        """For each window: its places in ``units``, which of them count, and the states there.
+
+        Only learning keeps a tape of the gates. Without one, windows grow as lanes run out.
+        """
         longest_first = np.argsort(-np.diff(cuts), kind="stable")
         starts, lengths = cuts[longest_first], np.diff(cuts)[longest_first]
         state, done = np.zeros((len(starts), HIDDEN), self.weights.dtype), 0
         while lanes := np.count_nonzero(lengths > done):
-            steps = np.arange(done, min(done + max(WINDOW, window_units // lanes), lengths[0]))
+            window = WINDOW if learning else WINDOW * max(MAX_LANES // lanes, 1)
+            steps = np.arange(done, min(done + window, lengths[0]))
             places = np.minimum(starts[:lanes] + steps[:, None], len(units) - 1)
             states, tape = np.empty((*places.shape, HIDDEN), state.dtype), []
             for step, previous in enumerate(units[places - 1]):
                 before = state[:lanes]
                 before[previous == END] = 0
-                given, recalled = self.inputs.take(previous, axis=1), before @ self.recurrent
-                keep, reset = 0.5 + 0.5 * np.tanh(0.5 * (given[:2] + recalled[:2]))
-                new = np.tanh(given[2] + reset * recalled[2])
-                states[step] = state = new + keep * (before - new)
-                tape.append((before, keep, reset, new, recalled[2]))
+                state, gates = self._step(before, previous)
+                states[step] = state
+                if learning:
+                    tape.append((before, *gates))
             yield places, steps[:, None] < lengths[:lanes], states, tape
             done += len(steps)
 
-    def _predict(self, states, targets, gradient=None):
-        """Each target's log-probability, and the loss's gradient at the states if one is wanted."""
-        classes, slots = np.divmod(targets, self.side)
-        order = np.argsort(classes, kind="stable")
-        states = np.column_stack([states.take(order, 0), np.ones(len(order), states.dtype)])
-        ends = enumerate(pairwise(bounds_of(np.bincount(classes)).tolist()))
-        by_class = [(layer, slice(start, end)) for layer, (start, end) in ends if start < end]
-        affine = np.concatenate([self.outputs.mT, self.biases.mT], axis=1).copy()
-        stripes = [(self.side, slice(at, at + _STRIPE)) for at in range(0, len(order), _STRIPE)]
-        coarse = self._softmax(affine, stripes, states, classes[order], gradient)
-        fine = self._softmax(affine, by_class, states, slots[order], gradient)
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return [(one + other).take(back, 0) for one, other in zip(coarse, fine)]
-
-    def _softmax(self, affine, groups, states, targets, gradient):
+    def _step(self, before, previous):
+        """The next state and its gates. Working in place keeps a step in the processor's cache."""
+        given, recalled = self.inputs.take(previous, axis=1), before @ self.recurrent
+        gates, new = given[:2], given[2]
+        gates += recalled[:2]
+        _sigmoid(gates)
+        keep, reset = gates
+        new += np.multiply(reset, recalled[2], out=recalled[1])
+        state = np.subtract(before, np.tanh(new, out=new), out=recalled[0])
+        state *= keep
+        state += new
+        return state, (keep, reset, new, recalled[2])
+
+    def _predict(self, states, targets, live, gradient=None):
+        """A window's live rows by class, and their targets' log-probabilities.
+
+        Last comes the loss's gradient at their states, if one is wanted.
+        """
+        rows = np.flatnonzero(live)
+        rows = rows[np.argsort((targets.take(rows) // self.side).astype(np.uint8), kind="stable")]
+        classes = targets.take(rows) // self.side
+        slots = targets.take(rows) - classes * self.side
+        states = states.reshape(-1, HIDDEN).take(rows, 0)
+        states = np.column_stack([states, np.ones(len(rows), states.dtype)])
+        ends = enumerate(pairwise(np.searchsorted(classes, np.arange(self.side + 1)).tolist()))
+        by_class = [(layer, stripe) for layer, span in ends for stripe in _stripes(*span)]
+        together = [(self.side, stripe) for stripe in _stripes(0, len(rows))]
+        at_states = np.zeros((len(rows), HIDDEN), states.dtype) if gradient else None
+        # Logits are in bits, since powers of two are the cheaper to take.
+        affine = np.concatenate([self.outputs.mT, self.biases.mT], axis=1).copy() / math.log(2)
+        coarse = self._softmax(affine, together, states, classes, gradient, at_states)
+        fine = self._softmax(affine, by_class, states, slots, gradient, at_states)
+        return rows, coarse + fine, at_states
+
+    def _softmax(self, affine, groups, states, targets, gradient, at_states):
         """``groups`` pairs an output layer with its rows. States end in a 1 for the bias."""
         logits, totals = np.empty((2, len(states)), states.dtype)
-        at_states = np.empty((len(states), HIDDEN if gradient else 0), states.dtype)
-        ones, numbers = np.ones(self.side, states.dtype), np.arange(len(states)) * self.side
+        ones, numbers = np.ones(self.side, states.dtype), np.arange(_STRIPE) * self.side
         # No state lies outside -1 to 1, which bounds the logits.
         shift = (np.ones_like(states[0]) @ np.abs(affine)).max() > _SAFE_LOGIT
+        at_affine = np.zeros_like(affine) if gradient else None
         for layer, rows in groups:
             odds = states[rows] @ affine[layer]
             if shift:
                 odds -= odds.max(axis=1, keepdims=True)
             chosen = numbers[: len(odds)] + targets[rows]
             logits[rows] = odds.take(chosen)
-            totals[rows] = total = np.exp(odds, out=odds) @ ones
+            totals[rows] = total = np.exp2(odds, out=odds) @ ones
             if gradient:
-                odds.ravel()[chosen] -= total
-                at_layer = odds.T @ (states[rows] / total[:, None])
-                gradient.outputs[layer] += at_layer[:, :-1]
-                gradient.biases[layer] += at_layer[:, -1:]
-                np.matmul(odds, self.outputs[layer], out=at_states[rows])
-        return logits - np.log(totals), at_states / totals[:, None]
+                odds *= np.reciprocal(total)[:, None]
+                odds.ravel()[chosen] -= 1
+                at_affine[layer] += states[rows].T @ odds
+                at_states[rows] += odds @ self.outputs[layer]
+        if gradient:
+            gradient.outputs += at_affine[:, :-1].mT
+            gradient.biases += at_affine[:, -1:].mT
+        return logits * math.log(2) - np.log(totals)
 
     def _propagate_back(self, previous, tape, at_states, gradient):
         at_inputs, carried = np.empty((3, *at_states.shape), at_states.dtype), 0
+        backwards = self.recurrent.mT.copy()
         for step, (before, keep, reset, new, recalled) in reversed(list(enumerate(tape))):
-            at_state = at_states[step] + carried
-            replaced = at_state * (1 - keep)
+            at_keep, at_reset, at_recalled = at_gates = at_inputs[:, step]
+            replaced = at_states[step] + carried
+            carried = replaced * keep
+            replaced -= carried
             at_new = replaced * (1 - new * new)
-            at_recalled = at_new * reset
-            at_keep = replaced * keep * (before - new)
-            at_gates = np.stack([at_keep, at_recalled * recalled * (1 - reset), at_recalled])
-            at_inputs[:2, step], at_inputs[2, step] = at_gates[:2], at_new
+            np.multiply(replaced * keep, before - new, out=at_keep)
+            np.multiply(at_new, reset, out=at_recalled)
+            np.multiply(at_recalled * recalled, 1 - reset, out=at_reset)
             gradient.recurrent += before.T @ at_gates
-            carried = at_state * keep + (at_gates @ self.recurrent.swapaxes(1, 2)).sum(axis=0)
+            for through_gate in at_gates @ backwards:
+                carried += through_gate
             carried[previous[step] == END] = 0
+            # The input reaches the candidate state without passing the reset gate.
+            at_inputs[2, step] = at_new
         cells = (previous.reshape(-1, 1).astype(np.intp) * HIDDEN + np.arange(HIDDEN)).ravel()
         for total, at_input in zip(gradient.inputs, at_inputs):
             total[:] = np.bincount(cells, at_input.ravel(), total.size).reshape(total.shape)
 
 
+def _sigmoid(values):
+    """In place, and through ``tanh``, which can't overflow."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+
+
+def _stripes(start, end):
+    return [slice(at, min(at + _STRIPE, end)) for at in range(start, end, _STRIPE)]
+
+
 def _shapes(side):
     """The last output layer is that of the classes."""
     return {
