@@ -2,8 +2,8 @@
 
 Patients link only to features, so score that enters a patient is back at the features two steps
 after it left them. Summed over all patients, that is one sparse matrix from features to features,
-whose size is bounded by the vocabulary however large the population. It is multiplied out once.
-Patients' links then matter only to a walk's first step and to its last.
+whose size is bounded by the vocabulary however large the population. It is multiplied out once, and
+can be stored with the graph. Patients' links then matter only to a walk's first step and its last.
 
 A record of n features adds n * n terms to the matrix. The longest records therefore stay in the
 graph as **relays**: vertices of their own, at 2 * n entries each.
@@ -12,7 +12,7 @@ graph as **relays**: vertices of their own, at 2 * n entries each.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,8 @@ from carekin.operators.kernels import slabs, walk_blocks
 from carekin.operators.ranking import row_numbers
 from carekin.operators.walks import RESTART, STEPS, WalkGraph, check_walk
 from carekin.session import run_together
-from carekin.sources.scratch import materialize
+from carekin.sources.outputs import Version
+from carekin.sources.scratch import materialize, scratch_path
 
 # Of the records with more features than this, the longest become relays. The others are folded.
 LONG_RECORD = 32
@@ -33,6 +34,7 @@ MAX_RELAYS = 2_048
 BLOCK_CELLS = 16_000_000
 LINKS_PER_SHARD = 2_000_000
 MIN_BLOCK_WALKS = 16
+_SLOTS = "feature BIGINT, slot INT, leaving DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -40,33 +42,25 @@ class FoldedGraph:
     """Valid for as long as the ``WalkGraph`` that it was made of.
 
     ``links`` is ``(person_id, slot, edges, share, inflow)``. A slot numbers a feature, the busiest
-    first, and ``inflow`` is the link's part of the feature's edges. ``matrix`` holds stored slabs.
+    first, and ``inflow`` is the link's part of the feature's edges. ``matrix`` holds stored slabs,
+    with ``cells`` weights in all.
     """
 
     links: DataFrame
     matrix: DataFrame
     features: int
     relays: int
+    cells: int
 
     @classmethod
     def of(cls, graph: WalkGraph) -> FoldedGraph:
-        spark, features = graph.links.sparkSession, graph.feature_count
-        slots, relays = run_together(spark, lambda number: number(graph), [_slots, _relays])
-        links = lookup_join(graph.links, slots, "feature")
-        links = links.selectExpr("person_id", "slot", "edges", "share", "edges / leaving AS inflow")
-
-        relay_count = relays.count()
-        folded = _folded(links.join(F.broadcast(relays), "person_id", "left_anti"))
-        both_ways = "stack(2, relay, slot, inflow, slot, relay, share) AS (target, source, weight)"
-        entries = [
-            folded.withColumn("source", F.col("source") + features + relay_count),
-            links.join(F.broadcast(relays), "person_id").selectExpr(both_ways),
-            _between_concepts(graph.concept_links, slots),
-        ]
-        tile = f"xxhash64(target DIV {slabs.TILE_TARGETS}, source DIV {slabs.TILE_SOURCES}) AS tile"
-        tiles = spread(union_all(entries).selectExpr("*", tile), "tile").groupBy("tile")
-        matrix = materialize(tiles.applyInArrow(slabs.pack, slabs.SLAB_SCHEMA))
-        return cls(links, matrix, features, relay_count)
+        """From the graph's stored fold, which is made now if there is none."""
+        fold = with_fold(graph).fold
+        slots, matrix = (
+            fold.spark.read.schema(schema).parquet(fold.path_of(name))
+            for name, schema in {"fold_slots": _SLOTS, "fold_matrix": slabs.SLAB_SCHEMA}.items()
+        )
+        return cls(_in_slots(graph, slots), matrix, graph.feature_count, **fold.read_facts("fold"))
 
     def walk(self, starts: DataFrame, steps: int = STEPS, restart: float = RESTART) -> DataFrame:
         """The **sheets** of one walk per start, for ``best`` or ``scores``.
@@ -86,8 +80,7 @@ class FoldedGraph:
             "person_id", "slot", "share AS weight", f"pmod(xxhash64(person_id), {blocks}) AS block"
         )
         copies = self.matrix.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-        cells = self.matrix.selectExpr("nvl(sum(cells), 1)").first()[0]
-        replayed = f"slot IS NULL AND pmod(xxhash64(targets, cells), {cells}) >= {BLOCK_CELLS}"
+        replayed = f"slot IS NULL AND pmod(xxhash64(targets, cells), {self.cells}) >= {BLOCK_CELLS}"
         step = f"explode(if({replayed}, sequence(2, {max(steps - 1, 2)}), array(1))) AS step"
         rows = deal(union_all([first, copies]), "block", blocks).selectExpr("*", step)
         sizes = {"features": self.features, "relays": self.relays, "steps": steps}
@@ -127,17 +120,52 @@ class FoldedGraph:
         return self.links.join(patients.select("person_id"), "person_id", "left_semi")
 
 
+def with_fold(graph: WalkGraph) -> WalkGraph:
+    """The graph with a stored fold, for a caller that will walk from many starts more than once."""
+    if graph.fold:
+        return graph
+    spark = graph.links.sparkSession
+    write_fold(graph, fold := Version(spark, scratch_path(spark)))
+    return replace(graph, fold=fold)
+
+
+def write_fold(graph: WalkGraph, version: Version) -> None:
+    """Multiply the matrix out and store it. Neither it nor its slots hold a person's id."""
+    steps = [lambda: version.write("fold_slots", _slots(graph)), lambda: _relays(graph)]
+    slots, (relays, relay_count) = run_together(version.spark, lambda step: step(), steps)
+    links = _in_slots(graph, slots)
+
+    folded = _folded(links.join(F.broadcast(relays), "person_id", "left_anti"))
+    both_ways = "stack(2, relay, slot, inflow, slot, relay, share) AS (target, source, weight)"
+    entries = [
+        folded.withColumn("source", F.col("source") + graph.feature_count + relay_count),
+        links.join(F.broadcast(relays), "person_id").selectExpr(both_ways),
+        _between_concepts(graph.concept_links, slots),
+    ]
+    tile = f"xxhash64(target DIV {slabs.TILE_TARGETS}, source DIV {slabs.TILE_SOURCES}) AS tile"
+    tiles = spread(union_all(entries).selectExpr("*", tile), "tile").groupBy("tile")
+    matrix = version.write("fold_matrix", tiles.applyInArrow(slabs.pack, slabs.SLAB_SCHEMA))
+    (cells,) = matrix.selectExpr("nvl(sum(cells), 1)").first()
+    version.write_facts("fold", relays=relay_count, cells=cells)
+
+
 def _slots(graph: WalkGraph) -> DataFrame:
     numbered = row_numbers(graph.features, [], [F.desc("degree"), "feature"], "place")
-    return materialize(numbered.selectExpr("feature", "int(place - 1) slot", "degree AS leaving"))
+    return numbered.selectExpr("feature", "int(place - 1) AS slot", "degree AS leaving")
+
+
+def _in_slots(graph: WalkGraph, slots: DataFrame) -> DataFrame:
+    links = lookup_join(graph.links, slots, "feature")
+    return links.selectExpr("person_id", "slot", "edges", "share", "edges / leaving AS inflow")
 
 
-def _relays(graph: WalkGraph) -> DataFrame:
-    """At most ``MAX_RELAYS`` persons, with the slots that follow those of the features."""
+def _relays(graph: WalkGraph) -> tuple[DataFrame, int]:
+    """At most ``MAX_RELAYS`` persons, with the slots that follow the features', and how many."""
     long = graph.links.groupBy("person_id").count().where(f"count > {LONG_RECORD}")
     longest = long.orderBy(F.desc("count"), "person_id").limit(MAX_RELAYS)
     slot = f"{graph.feature_count - 1} + row_number() OVER (PARTITION BY 0 ORDER BY person_id)"
-    return materialize(longest.selectExpr("person_id", f"{slot} AS relay"))
+    relays = materialize(longest.selectExpr("person_id", f"{slot} AS relay"))
+    return relays, relays.count()
 
 
 def _folded(links: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ class WalkGraph:
     ``links`` is ``(person_id, feature, edges, degree, share)``, where ``degree`` counts the
     person's edges and ``share`` is the link's part of them. ``concept_links`` is
     ``(feature, target, edges)``, and ``features`` is ``(feature, degree)`` for outgoing edges.
-    All three rest on stored tables, from which Spark rebuilds what an executor loses.
+    All three rest on stored tables, from which Spark rebuilds what an executor loses. ``fold`` is
+    where ``folded_graph`` has stored the matrix for walks from many starts, if it has.
     """
 
     links: DataFrame
@@ -65,6 +66,7 @@ class WalkGraph:
     feature_count: int
     partitions: int
     keys: FeatureKeys
+    fold: Version | None = None
 
     @classmethod
     def build(cls, links: DataFrame, concept_edges: DataFrame, keys: FeatureKeys) -> WalkGraph:
@@ -90,7 +92,8 @@ class WalkGraph:
         """What ``write`` stored. The links come in their buckets, so they are never shuffled."""
         links = version.read("links").sortWithinPartitions("person_id").persist()
         tables = map(version.read, ["concept_links", "feature_degrees"])
-        return cls(links, *tables, **version.read_facts("walks"), keys=keys)
+        fold = version if version.has_facts("fold") else None
+        return cls(links, *tables, **version.read_facts("walks"), keys=keys, fold=fold)
 
     @classmethod
     def _of_merged(cls, merged: DataFrame, keys: FeatureKeys) -> WalkGraph:
@@ -123,7 +126,7 @@ class WalkGraph:
     def reversed(self) -> WalkGraph:
         """For averaging over where edges lead: links turned about, degrees as they were."""
         turned = self.concept_links.selectExpr("target AS feature", "feature AS target", "edges")
-        return replace(self, concept_links=turned)
+        return replace(self, concept_links=turned, fold=None)
 
     def feature_sets(self, patients: DataFrame) -> DataFrame:
         """The sets of ``patients``, without reading or shuffling their records again."""

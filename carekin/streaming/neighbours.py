@@ -11,6 +11,7 @@ from carekin.functions.features import FeatureKeys
 from carekin.functions.measures import JACCARD, MINIMUM
 from carekin.operators import features, requests
 from carekin.operators.features import SetTable
+from carekin.operators.folded_graph import with_fold
 from carekin.operators.frames import union_all
 from carekin.operators.joins import lookup_join
 from carekin.operators.neighbours import NEIGHBOURS, nearest, nearest_within
@@ -119,10 +120,10 @@ def answer_requests(
     questions = requests.questions(arrivals.stream(spark, "lookup_request"))
     folder = Output(spark, output)
     with inputs.walk_graph() as graph:
-        sets = SetTable.store(graph.feature_sets(inputs.patients))
+        sets, folded = SetTable.store(graph.feature_sets(inputs.patients)), with_fold(graph)
 
         def append(batch: DataFrame, version: Version) -> None:
-            folder.append(version, "answers", _answers(inputs, graph, sets, k, batch))
+            folder.append(version, "answers", _answers(inputs, folded, sets, k, batch))
 
         arrivals.publish_batches(questions, folder, append)
     return folder.read_appended("answers", ANSWERS)

@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from carekin.functions.measures import SET_MEASURES
-from carekin.operators import feature_index, walks
+from carekin.operators import feature_index, folded_graph, walks
+from carekin.operators.walk_neighbours import nearest_by_walk
 from carekin.plans import graph, lookup, population, report
 from carekin.plans.inputs import Inputs
 from carekin.plans.walks import pagerank_top_vertices
@@ -16,7 +17,7 @@ from carekin.session import run_together
 from carekin.sources.outputs import Output
 from carekin.sources.schemas import SourceError
 from tests import brute_force
-from tests.comparison import assert_same, rows_of, run_sql
+from tests.comparison import assert_rows, assert_same, rows_of, run_sql
 from tests.odd_tables import LONER
 from tests.test_jobs_against_sql import STATEMENTS
 from tests.test_neighbour_search import as_arrow, awkward_sets
@@ -76,6 +77,19 @@ def test_a_walk_from_the_store_never_shuffles_its_links(spark, stored, capsys):
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_walks_from_many_starts_use_the_stored_fold(spark, odd_population, tmp_path, monkeypatch):
+    people = odd_population
+    graph.graph_build(spark, people.folder, tmp_path, fold=True)
+    monkeypatch.delattr(folded_graph, "write_fold")
+    inputs = Inputs(spark, tmp_path)
+    with inputs.walk_graph() as opened:
+        found = nearest_by_walk(opened, inputs.patients, inputs.patients, 3)
+    assert_rows(found, people.walk_neighbours(people.ids, people.ids, 3))
+    # The stored fold includes the unmapped concept, so it doesn't fit a graph without it.
+    with Inputs(spark, tmp_path, drop_unmapped=True).walk_graph() as mapped_only:
+        assert mapped_only.fold is None
+
+
 def test_an_index_with_few_leaders_gives_exact_lists(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feature_index, "PROFILE_FEATURES", 3)
     monkeypatch.setattr(feature_index, "LEADERS", 4)

@@ -5,6 +5,7 @@ with the rest. Its result must equal the batch computation over all rows.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from carekin.operators import folded_graph
 from carekin.operators.patients import DOMAINS
 from carekin.sources.outputs import Output
 from carekin.streaming import neighbours, neighbours_sql, predictions, records, records_sql
@@ -112,6 +114,17 @@ def test_requests_are_answered_once(spark, odd, interrupted):
     assert_same(found, run_sql(odd, neighbours_sql.REQUEST_VOTES))
 
 
+def test_the_graph_is_folded_once_for_all_batches_of_requests(spark, odd, tmp_path, monkeypatch):
+    requests = odd_tables.build()["lookup_request"]
+    (inbox := tmp_path / "lookup_request").mkdir()
+    for n in range(2):
+        pq.write_table(odd_tables.as_arrow(inbox.name, requests[n::2]), inbox / f"{n}.parquet")
+    monkeypatch.setattr(folded_graph, "write_fold", fold := Mock(wraps=folded_graph.write_fold))
+    found = neighbours.answer_requests(spark, odd, Arrivals(str(tmp_path), files_per_batch=1))
+    assert_same(found, run_sql(odd, neighbours_sql.REQUEST_VOTES))
+    assert fold.call_count == 1
+
+
 def test_death_votes(spark, odd, interrupted):
     found = interrupted(neighbours.track_death_votes, spark, odd, tables=odd_rows("death"))
     assert_same(found, run_sql(odd, neighbours_sql.DEATH_VOTES))
