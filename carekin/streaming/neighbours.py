@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carekin.functions.features import FeatureKeys
 from carekin.functions.measures import JACCARD, MINIMUM
-from carekin.operators import features, requests
+from carekin.operators import requests
 from carekin.operators.features import SetTable
 from carekin.operators.folded_graph import with_fold
 from carekin.operators.frames import union_all
@@ -25,7 +25,7 @@ from carekin.sources.scratch import materialize
 from carekin.sources.tables import Source
 from carekin.streaming.arrivals import Arrivals
 
-SETS = "person_id BIGINT, features ARRAY<BIGINT>"
+SETS = "person_id BIGINT, age_decade INT, concepts ARRAY<BIGINT>"
 LISTS = "person_id BIGINT, rank INT, neighbour_id BIGINT, score DOUBLE"
 ANSWERS = """request_id BIGINT, status STRING, metric_used STRING, neighbour_ids ARRAY<BIGINT>,
              probability DOUBLE"""
@@ -53,15 +53,12 @@ def watch_neighbours(
     folder = Output(spark, output)
     lists = KeyedTable(folder, LISTS, ["person_id", "rank"])
     sets = KeyedTable(folder.child("sets"), SETS, ["person_id"])
-    # The ids to come are unknown, so the ages keep their usual keys. A clash stops the stream.
-    keys = FeatureKeys()
     if not lists.exists:
-        sets.merge(features.sets_from_links(features.demographic_links(inputs.patients), keys))
+        at_first = F.array_distinct(F.array("gender_concept_id", "race_concept_id"))
+        sets.merge(inputs.patients.withColumn("concepts", at_first))
         lists.merge(_search_everyone(sets, watched, k))
 
-    clash = F.raise_error(F.lit("a concept id lies among the keys of the ages"))
-    feature = F.when(keys.is_age("concept_id"), clash).otherwise(F.col("concept_id"))
-    links = arrivals.records(spark).select("person_id", feature.alias("feature"))
+    links = arrivals.records(spark).select("person_id", "concept_id")
     # Overlaps never shrink and so neither do lists: writing by rank displaces all old entries.
     arrivals.upsert_batches(links, lists, partial(_update_lists, sets, lists, watched, k))
     return lists.read()
@@ -74,8 +71,7 @@ def _update_lists(
     settled = materialize(watched.join(grown, "person_id", "left_anti"))
     old = lists.read(only=settled)
     unchanged = old.join(grown.selectExpr("person_id AS neighbour_id"), "neighbour_id", "left_anti")
-    queries = SetTable.store(sets.read(only=settled))
-    rescored = nearest(queries, SetTable.measure(grown), [JACCARD], k)
+    rescored = _search(sets.read(only=settled), grown, k)
     order = [F.desc("score"), "neighbour_id"]
     patched = materialize(top_per_group(union_all([unchanged, rescored]), ["person_id"], order, k))
 
@@ -90,18 +86,26 @@ def _update_lists(
 
 
 def _extend_sets(sets: KeyedTable, links: DataFrame) -> DataFrame:
-    """Add features to patients' sets and return those. A repeated batch gives the same again."""
-    arrived = links.groupBy("person_id").agg(F.expr("collect_set(feature) AS arrived"))
+    """Add concepts to patients' sets and return those. A repeated batch gives the same again."""
+    arrived = links.groupBy("person_id").agg(F.expr("collect_set(concept_id) AS arrived"))
     stored = sets.read(only=arrived.select("person_id")).join(arrived, "person_id")
-    extended = stored.selectExpr("person_id", "array_union(features, arrived) AS features")
-    extended = materialize(extended)
+    extended = stored.withColumn("concepts", F.array_union("concepts", "arrived"))
+    extended = materialize(extended.drop("arrived"))
     sets.merge(extended)
     return extended
 
 
 def _search_everyone(sets: KeyedTable, patients: DataFrame, k: int) -> DataFrame:
-    queries = SetTable.store(sets.read(only=patients))
-    return nearest(queries, SetTable.measure(sets.read()), [JACCARD], k)
+    return _search(sets.read(only=patients), sets.read(), k)
+
+
+def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The ids to come are unknown, so ages get their keys anew, clear of these sets' concepts."""
+    sides = materialize(queries), candidates
+    keys = FeatureKeys.avoiding(union_all(sides).select(F.explode("concepts")))
+    features = F.array_append("concepts", keys.key("'age'", "age_decade")).alias("features")
+    asked, offered = (SetTable.measure(side.select("person_id", features)) for side in sides)
+    return nearest(asked, offered, [JACCARD], k)
 
 
 def answer_requests(

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from carekin.functions.features import FeatureKeys
 from carekin.operators import folded_graph
 from carekin.operators.patients import DOMAINS
 from carekin.sources.outputs import Output
@@ -79,6 +80,19 @@ def test_watched_neighbours(spark, odd, interrupted):
     assert_same(found, run_sql(odd, neighbours_sql.WATCHED_NEIGHBOURS))
 
 
+def test_a_concept_may_arrive_with_the_id_that_an_age_would_get(spark, tmp_path):
+    (seventy,) = spark.range(1).select(FeatureKeys().key("'age'", "70")).first()
+    person = [row("person", 1, 1, 1990), row("person", 2, 1, 1950), row("person", 3, 1, 1950)]
+    source = odd_tables.write(tmp_path / "in", {"person": person})
+    for table in CLINICAL:
+        (tmp_path / table).mkdir()
+        rows = [row(table, id, id, seventy) for id in (1, 3)]
+        pq.write_table(odd_tables.as_arrow(table, rows), tmp_path / table / "first.parquet")
+    watched = spark.range(1, 2).toDF("person_id")
+    found = neighbours.watch_neighbours(spark, source, Arrivals(str(tmp_path)), watched=watched)
+    assert_rows(found, [(1, 1, 3, 3 / 5), (1, 2, 2, 2 / 5)])
+
+
 def test_a_newcomer_enters_lists_without_a_search_of_everyone(spark, tmp_path, monkeypatch):
     tables = {"person": [row("person", id, 1, 1950) for id in (1, 2)] + [row("person", 3, 9, 1950)]}
     tables["person"] += [row("person", id, 8, 1990) for id in range(100, 200)]
