@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -40,7 +41,13 @@ def start_session(
 
 
 def run_together(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """``work(item)`` for each item, with their Spark jobs sharing the cluster at the same time."""
+    """``work(item)`` for each item, with their Spark jobs sharing the cluster at the same time.
+
+    Each runs in the caller's context, so its scratch tables are removed along with the caller's.
+    """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

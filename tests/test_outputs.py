@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from carekin.session import run_together
 from carekin.sources import keyed_table, outputs, scratch
 from carekin.sources.keyed_table import KeyedTable
 from carekin.sources.outputs import Output
@@ -93,6 +94,14 @@ def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_tables_of_jobs_that_run_together_go_with_their_scope(spark):
+    with scratch.scratch_scope(spark):
+        tables = run_together(spark, scratch.materialize, [spark.range(3)] * 2)
+        written = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+        assert all(file.exists() for file in written)
+    assert not any(file.exists() for file in written)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
