@@ -29,6 +29,7 @@ from carekin.plans import (
     updates,
     vocabulary,
     walks,
+    withdrawal,
 )
 from carekin.session import start_session
 from carekin.sources.outputs import Output
@@ -38,7 +39,7 @@ from carekin.streaming.arrivals import Arrivals
 
 _QUESTIONS = report, lookup, cohort, mortality, outcomes, evaluation
 _STUDIES = studies, sensitivity, population, walks, concepts, learning
-_UPKEEP = ingest, quality, vocabulary, graph, updates
+_UPKEEP = ingest, quality, vocabulary, graph, updates, withdrawal
 _STREAMS = records, neighbours, predictions
 
 # A job is a public function of one of those modules whose first parameter is the session.

@@ -128,6 +128,14 @@ class WalkGraph:
         turned = self.concept_links.selectExpr("target AS feature", "feature AS target", "edges")
         return replace(self, concept_links=turned, fold=None)
 
+    def without(self, persons: DataFrame) -> WalkGraph:
+        """The graph less all edges of the persons in a table of ``person_id``."""
+        lost = self.links.join(persons, "person_id", "left_semi").selectExpr("feature", "-edges")
+        degrees = self.features.union(lost).groupBy("feature").agg(F.expr("sum(degree) AS degree"))
+        kept = materialize(degrees.where("degree > 0"))
+        links = self.links.join(persons, "person_id", "left_anti")
+        return replace(self, links=links, features=kept, feature_count=kept.count(), fold=None)
+
     def feature_sets(self, patients: DataFrame) -> DataFrame:
         """The sets of ``patients``, without reading or shuffling their records again."""
         sets = self.links.groupBy("person_id").agg(F.expr("collect_list(feature) AS features"))

@@ -93,6 +93,11 @@ class Output:
             return version
         raise FileNotFoundError(f"{self.folder} holds no complete output")
 
+    def superseded(self) -> list[Version]:
+        """All versions but the current one, with those that a stopped run left unfinished."""
+        current = self.current()
+        return [version for version in self._started() if version != current]
+
     def find(self, label: str) -> Version | None:
         """The newest complete version that was published under ``label``."""
         labelled = (version for version in self._started() if version.label == label)
