@@ -19,7 +19,7 @@ from carekin.session import run_together
 from carekin.sources.scratch import materialize
 from tests import odd_tables
 from tests.brute_force import Population, auc, grouped, neighbours
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, rows_shuffled
 from tests.odd_tables import LONER, row
 
 
@@ -76,6 +76,59 @@ def test_more_starts_take_no_more_spark_jobs(spark, odd, monkeypatch):
     assert 0 < jobs[1] <= jobs[0] + 2
 
 
+def test_more_steps_shuffle_no_more_of_a_matrix_too_large_to_hold(spark, odd, monkeypatch):
+    inputs = Inputs(spark, odd)
+    with inputs.walk_graph() as graph:
+        folded = folded_graph.FoldedGraph.of(graph)
+        monkeypatch.setattr(folded_graph, "BLOCK_CELLS", folded.cells // 10)
+        starts = materialize(inputs.patients.limit(8))
+        few, many = (
+            rows_shuffled(spark, lambda steps=steps: materialize(folded.walk(starts, steps)))
+            for steps in (3, 10)
+        )
+    assert 0 < few == many
+
+
+def test_many_starts_are_blended_from_a_walk_per_feature(spark, tmp_path, monkeypatch):
+    held = [(id, 100 + id * n % 67) for id in range(1, 151) for n in range(1, 2 + id % 5)]
+    tables = dict.fromkeys(odd_tables.build(), []) | {
+        "person": [row("person", id, 1 + id % 2, 1950) for id in range(1, 151)],
+        "condition_occurrence": [row("condition_occurrence", n, *p) for n, p in enumerate(held)],
+        "concept": [row("concept", id, vocabulary_id=1) for id in range(100, 167)],
+        "concept_ancestor": [row("concept_ancestor", 100 + n // 3, 101 + n) for n in range(60)],
+        "cohort_list": [row("cohort_list", id) for id in range(1, 151)],
+    }
+    walked, walk = [], folded_graph.FoldedGraph._walked
+
+    def counted(folded, first, *rest):
+        walked.append((first.count(), folded.features))
+        return walk(folded, first, *rest)
+
+    monkeypatch.setattr(folded_graph.FoldedGraph, "_walked", counted)
+    monkeypatch.setattr(folded_graph, "BLOCK_CELLS", 3_000)
+    monkeypatch.setattr(folded_graph, "LINKS_PER_SHARD", 150)
+    check_separate_walks(spark, Population(odd_tables.write(tmp_path, tables)), 6)
+    ((count, features),) = walked
+    assert count == features < 150
+
+
+def test_folding_shuffles_each_pair_of_features_once(spark, odd, monkeypatch):
+    monkeypatch.setattr(folded_graph, "MAX_RELAYS", 1)
+    inputs = Inputs(spark, odd)
+    links = spark.range(60 * 200).selectExpr("id % 60", "'diagnosis'", "'concept'", "id DIV 60")
+    links = links.toDF(*inputs.links().columns)
+    with walks.WalkGraph.build(links, inputs.concept_edges(), inputs.keys) as graph:
+        graph.links.count()
+        assert rows_shuffled(spark, lambda: folded_graph.with_fold(graph)) < 1.5 * 200 * 200
+
+
+def test_busy_and_rare_features_fold_into_one_matrix(spark, odd_population, monkeypatch):
+    monkeypatch.setattr(folded_graph, "BUSY_FEATURES", 9)
+    monkeypatch.setattr(folded_graph, "LINKS_PER_SHARD", 300)
+    monkeypatch.setattr(folded_graph, "SHARDS_PER_SUM", 1)
+    check_separate_walks(spark, odd_population, 5)
+
+
 def test_whole_evaluation_with_the_walk_as_its_measure(spark, odd_population):
     people, expected = odd_population, []
     for name, pool in {"all": people.ids, "cohort": people.members}.items():
