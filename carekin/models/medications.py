@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carekin.operators.cooccurrence import frequent_pairs, holder_counts
-from carekin.operators.frames import union_all
-from carekin.operators.joins import lookup_join
+from carekin.operators.frames import parallelism, union_all
+from carekin.operators.joins import by_tile, lookup_join
+from carekin.operators.kernels import rule_sums
 from carekin.operators.ranking import row_numbers, top_per_group
+from carekin.sources.scratch import materialize
 
 # Added to a drug's patients, so that a rule resting on a handful of them weighs little.
 _SHRINKAGE = 10
+# A task holds about so many rules, and histories with so many drugs in all.
+RULES_PER_SHARD = 4_000_000
+TAKEN_PER_PART = 1_000_000
+# A confidence has seven decimals, so in these units its sums are whole numbers.
+_UNITS = 10_000_000
 
 
 def learn_popularity(histories: DataFrame) -> DataFrame:
@@ -48,10 +58,10 @@ def suggest(
     popular = lookup_join(places, chart, "place")
     options = [
         taken.selectExpr("person_id", "taken AS drug_concept_id", "true AS known"),
-        popular.selectExpr("person_id", "drug_concept_id", "0BD AS confidence"),
+        popular.selectExpr("person_id", "drug_concept_id", "0L AS confidence"),
     ]
     if rules is not None:
-        options.append(lookup_join(taken, rules, "taken").drop("taken"))
+        options.append(_best_by_rules(histories, chart, rules, n))
 
     scored = (
         union_all(options)
@@ -62,3 +72,32 @@ def suggest(
     new = lookup_join(scored.where("known = 0"), chart, "drug_concept_id", costly=True)
     ranked = top_per_group(new, ["person_id"], [F.desc("confidence"), "place"], n)
     return ranked.select("person_id", "rank", "drug_concept_id")
+
+
+def _best_by_rules(histories: DataFrame, chart: DataFrame, rules: DataFrame, n: int) -> DataFrame:
+    """``(person_id, drug_concept_id, confidence)``: the ``n`` best new drugs of each shard.
+
+    A shard has all rules that point to its drugs. So a task that holds it and a part of the
+    histories has whole sums, and only the best of them become rows, counted in ``_UNITS``.
+    """
+    shards = max(math.ceil(rules.count() / RULES_PER_SHARD), 1)
+    (taken,) = histories.selectExpr("nvl(sum(size(concepts)), 0)").first()
+    parts = max(math.ceil(taken / TAKEN_PER_PART), parallelism(rules.sparkSession) // shards, 1)
+    tiles = shards * parts
+
+    own_places = chart.selectExpr("drug_concept_id AS taken", "place")
+    placed = union_all([lookup_join(rules, chart, "drug_concept_id"), own_places])
+    rule = f"struct(place, double(confidence * {_UNITS}) AS units)"
+    packed = placed.groupBy("taken", F.expr(f"place % {shards} AS shard"))
+    packed = packed.agg(F.expr(f"collect_list({rule}) AS rules"))
+    packed = packed.selectExpr("taken", "shard", "rules.place AS places", "rules.units AS units")
+
+    def best(part: pa.Table, shard: pa.Table) -> pa.Table:
+        return rule_sums.best_sums(part, shard, n)
+
+    all_shards = f"explode(sequence(pmod(hash(person_id), {parts}), {tiles - 1}, {parts}))"
+    all_parts = f"explode(sequence(shard * {parts}, (shard + 1) * {parts} - 1))"
+    asking = by_tile(histories.select("person_id", "concepts").dropna(), all_shards, tiles)
+    met = asking.cogroup(by_tile(materialize(packed), all_parts, tiles))
+    sums = lookup_join(met.applyInArrow(best, rule_sums.SUM_SCHEMA), chart, "place", costly=True)
+    return sums.selectExpr("person_id", "drug_concept_id", "units AS confidence")

@@ -14,7 +14,7 @@ from carekin.plans import learning
 from carekin.session import run_together
 from carekin.sources.outputs import Output
 from tests import brute_force, odd_tables
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, rows_shuffled
 from tests.odd_tables import row
 
 
@@ -214,6 +214,28 @@ def test_a_drug_is_suggested_however_far_down_the_rules_it_comes(spark):
     assert_rows(medications.suggest(past, *model, n=1).where("person_id = 0"), [(0, 1, 77)])
 
 
+def test_only_the_best_sums_of_rules_become_rows(spark, as_if_huge, monkeypatch):
+    drugs, histories = range(300), [[id % 3, 3 + id % 7] for id in range(600)]
+    past = spark.createDataFrame(enumerate(histories), "person_id BIGINT, concepts ARRAY<BIGINT>")
+    chart = spark.range(len(drugs)).selectExpr("id AS drug_concept_id", "300 - id AS place")
+    units = {(a, b): 1 + (a + 1) * b % 13 for a in range(10) for b in drugs if a < 3 or b < 9}
+    rules = spark.createDataFrame([(*pair, n) for pair, n in units.items()]).selectExpr(
+        "_1 AS taken", "_2 AS drug_concept_id", "cast(_3 / 100 AS DECIMAL(8,7)) AS confidence"
+    )
+    expected, found = [], []
+    for id, own in enumerate(histories):
+        sums = [(sum(units.get((a, b), 0) for a in own), b) for b in drugs if b not in own]
+        expected += [(id, rank, b) for rank, (_, b) in enumerate(sorted(sums)[:-3:-1], 1)]
+
+    def suggest() -> None:
+        found.extend(rows_of(medications.suggest(past, chart, rules, n=2)))
+
+    monkeypatch.setattr(medications, "RULES_PER_SHARD", 500, raising=False)
+    monkeypatch.setattr(medications, "TAKEN_PER_PART", 700, raising=False)
+    assert rows_shuffled(spark, suggest) < len(histories) * len(drugs) / 3
+    assert sorted(found) == expected
+
+
 def check_suggestions(population, found: list[tuple]) -> None:
     exposures = "SELECT person_id, drug_concept_id, drug_exposure_start_date FROM drug_exposure"
     taken = [
