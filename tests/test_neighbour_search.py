@@ -16,7 +16,7 @@ from carekin.operators import descent, hashing, neighbours, recall
 from carekin.operators.communities import communities
 from carekin.operators.duplicates import overlapping_pairs
 from carekin.operators.features import SetTable
-from carekin.operators.kernels import containment, local_join, overlap
+from carekin.operators.kernels import containment, local_join, overlap, tally
 from carekin.operators.set_join import connecting_pairs
 from carekin.plans import population
 from carekin.session import run_together
@@ -54,6 +54,31 @@ def test_block_search_agrees_with_exact_fractions(queries, candidates, measure,
     assert_rows(found.select(["person_id", "neighbour_id"]), [(row[1], row[3]) for row in expected])
 
 
+@settings(deadline=None, database=None)
+@given(small_sets, small_sets, st.sampled_from(SET_MEASURES), st.integers(1, 6), st.integers(1, 3))
+def test_tallied_search_agrees_with_exact_fractions(queries, candidates, measure, k, stack):
+    queries = {id + 1000: features for id, features in queries.items()}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(overlap, "TALLY_SETS", 1)
+        patch.setattr(tally, "_STACK", stack)
+        found = overlap.best_matches(as_arrow(queries), as_arrow(candidates), [measure], k)
+    expected = brute_force.neighbours(queries, candidates, measure, k)
+    assert_rows(found.select(["person_id", "neighbour_id"]), [(row[1], row[3]) for row in expected])
+
+
+@pytest.mark.parametrize("measure", SET_MEASURES)
+def test_queries_that_meet_most_of_a_large_block_form_no_pairs(monkeypatch, measure):
+    draw = random.Random(3)
+    sets = [set(draw.sample(range(400), draw.randint(8, 14))) for _ in range(3500)]
+    sets += [set(range(300)), set(range(20, 330)), *[set(range(40))] * 1000]
+    candidates = dict(zip(draw.sample(range(10_000), len(sets)), sets))
+    queries = dict(enumerate(sets[3490:3503], 10_000))
+    monkeypatch.delattr(overlap, "_overlaps")
+    found = overlap.best_matches(as_arrow(queries), as_arrow(candidates), [measure], 5)
+    expected = brute_force.neighbours(queries, candidates, measure, 5)
+    assert_rows(found.select(["person_id", "neighbour_id"]), [(row[1], row[3]) for row in expected])
+
+
 nested_sets = st.dictionaries(st.integers(-99, 99), st.sets(st.integers(0, 6), min_size=1))
 
 
