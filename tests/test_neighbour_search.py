@@ -232,6 +232,17 @@ def test_approximate_neighbours_are_near_best_and_repeatable(spark, larger_popul
     assert sum(row[3] for row in found) >= 0.9 * scores[:, -11:-1].sum()
 
 
+def test_descent_hands_over_before_it_costs_more_than_the_exact_search(spark, monkeypatch):
+    draw = random.Random(4)
+    sets = {id: set(draw.sample(range(150), 8)) for id in range(300)}
+    monkeypatch.setattr(hashing, "WINDOW_SETS", 8)
+    monkeypatch.setattr(descent, "FIRST_ORDERS", 1)
+    monkeypatch.setattr(descent, "FREE_VISITS", 1_000, raising=False)
+    monkeypatch.delattr(descent, "_neighbours_of_neighbours")
+    found = descent.nearest_approximately(SetTable.store(spark.createDataFrame(as_arrow(sets))), 3)
+    assert_rows(found.drop("shared"), brute_force.neighbours(sets, sets, "Jaccard", 3))
+
+
 def test_full_recall_gives_the_exact_neighbours(spark, odd_population):
     found = population.all_patient_neighbours_approx(spark, odd_population.folder, recall=1)
     sets = odd_population.sets
