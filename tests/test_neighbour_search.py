@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carekin.functions.measures import SET_MEASURES
-from carekin.operators import descent, hashing, neighbours, recall
+from carekin.operators import descent, hashing, joins, neighbours, recall
 from carekin.operators.communities import communities
 from carekin.operators.duplicates import overlapping_pairs
 from carekin.operators.features import SetTable
@@ -265,6 +265,21 @@ def test_communities_recover_planted_groups(spark):
     ]
 
 
+def test_community_sweeps_store_nothing_per_link(spark, as_if_huge, monkeypatch):
+    stored, store = [], joins.materialize
+
+    def counted(frame):
+        stored.append((table := store(frame)).count())
+        return table
+
+    monkeypatch.setattr(joins, "materialize", counted)
+    links = [(a, b, 1.0) for a, b in permutations(range(16), 2) if a // 8 == b // 8]
+    found = communities(spark.createDataFrame(links, "a BIGINT, b BIGINT, weight DOUBLE"))
+    groups = brute_force.grouped((community, vertex) for vertex, community in rows_of(found))
+    assert sorted(groups.values()) == [[(v,) for v in range(first, first + 8)] for first in (0, 8)]
+    assert max(stored) <= 16
+
+
 def test_communities_grow_until_modularity_stops_rising(spark):
     # The best split of a ring of 400 is into 20 arcs, with a modularity of 0.9.
     ring = spark.range(400).selectExpr("id", "(id + 1) % 400", "1D")
