@@ -16,7 +16,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carekin.llm.corpus import labelled_sample
 from carekin.llm.kernels.ngrams import ROTATION, WeightLookup, ngrams
 from carekin.llm.steps import bloom_filter, most_frequent, per_text, self_contained
 from carekin.operators.frames import union_all
@@ -24,7 +23,6 @@ from carekin.operators.joins import counted_join, lookup_join
 from carekin.sources.scratch import materialize
 
 ORDER = 3
-MAX_TRUSTED = 4_000
 KEEP_SHARE = 0.9
 # This many weights (8 MB) are looked up in the tasks, which takes the hot keys out of the join.
 FREQUENT_KEYS = 1 << 19
@@ -42,9 +40,9 @@ class NgramModel:
     weights: DataFrame
 
 
-def trusted_sample(docs: DataFrame, labels: DataFrame, size: int = MAX_TRUSTED) -> DataFrame:
-    """At most ``size`` of the documents whose label ``quality`` is 1."""
-    return labelled_sample(docs, labels.where("quality = 1"), "quality", size)
+def trusted_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The training text: ``(doc_id, text)`` of every document that has a label ``quality`` of 1."""
+    return docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
 
 
 def fit_ngram_model(trusted: DataFrame, order: int = ORDER) -> NgramModel:

@@ -73,6 +73,16 @@ def test_job_scores_every_document_by_the_plain_model_of_the_good_ones(spark, sa
     assert_rows(found["doc_id", "score"], [(id, plain.score(text)) for id, text in texts.items()])
 
 
+def test_every_trusted_document_trains_the_model_once(spark):
+    docs = spark.range(9_000).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 3 > 0, 1, nullif(doc_id % 2, 1)) AS quality")
+    trusted = kneser_ney.trusted_sample(docs, labels.union(labels))
+    assert_rows(trusted.select("doc_id"), [(id,) for id in range(9_000) if id % 3])
+    model = kneser_ney.fit_ngram_model(trusted, order=1)
+    found = kneser_ney.perplexities(trusted.withColumn("lang", F.lit("en")), model)
+    assert found.selectExpr("max(score) - min(score)").first()[0] == pytest.approx(0)
+
+
 def test_each_language_loses_its_worst_tenth_which_is_junk(spark, larger_sample):
     docs, labels = (read_table(spark, larger_sample, table) for table in ("documents", "labels"))
     trusted = kneser_ney.trusted_sample(docs, labels.where("doc_id % 2 = 0"))
