@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carekin.operators.frames import spread
 from carekin.operators.joins import lookup_join
-from carekin.sources.scratch import materialize
 
-_COURSE = ["person_id", "skipped"]
+_BRANCH = ["concept_id", "first_step"]
 
 
 def histories(records: DataFrame) -> DataFrame:
@@ -28,35 +26,39 @@ def pathways(entries: DataFrame, histories: DataFrame, min_support: int) -> Data
     """Each ``concept_id``'s pathways that ``min_support`` or more of its entries follow.
 
     An entry is a ``person_id`` with an ``index_date`` and a ``dead`` flag. Its course is the
-    stored history from that date on, and it follows every beginning of its course. Beginnings are
-    counted by 128-bit fingerprints, all depths at once, and only those that stay are spelled out.
+    stored history from that date on, and it follows every beginning of its course. Courses are
+    shuffled once, by their first step. In sorted order each shares most with one next to it, and
+    only beginnings that are shared are spelled out, unless a single follower is enough.
     """
-    skipped = "size(filter(onsets, onset -> onset < index_date)) AS skipped"
-    entries = lookup_join(entries, histories.drop("steps"), "person_id", costly=True)
-    entries = materialize(entries.selectExpr("concept_id", "person_id", "dead", skipped))
-    beginnings = _beginnings(spread(entries.select(*_COURSE).distinct(), "person_id"), histories)
-    counted = entries.join(beginnings, _COURSE).groupBy("concept_id", "depth", "high", "low")
-    counted = counted.agg(
-        F.expr("count(*) AS patients"),
-        F.expr("count_if(depth = length) AS ended"),
-        F.expr("count_if(dead = 1) AS dead_patients"),
-        F.expr("min((person_id, skipped)) AS example"),
+    skipped = "size(filter(onsets, onset -> onset < index_date))"
+    entries = lookup_join(entries, histories, "person_id", costly=True)
+    courses = entries.where("element_at(onsets, -1) >= index_date OR index_date IS NULL").selectExpr(
+        "concept_id", "dead", f"slice(steps, {skipped} + 1, size(steps)) AS course"
     )
-    kept = materialize(counted.where(F.col("patients") >= min_support).select("*", "example.*"))
-    return lookup_join(kept, histories.drop("onsets"), "person_id").selectExpr(
-        "concept_id",
-        "array_join(slice(steps, skipped + 1, depth), '>') AS pathway",
-        *("depth", "patients", "ended", "dead_patients"),
+    courses = courses.withColumn("first_step", F.expr("hash(course[0])")).repartition(*_BRANCH)
+    courses = courses.groupBy(*_BRANCH, "course").agg(
+        F.expr("count(*) AS patients"), F.expr("count_if(dead = 1) AS dead_patients")
     )
+    in_order = Window.partitionBy(*_BRANCH).orderBy("course")
+    courses = courses.withColumns(
+        {"before": F.lag("course").over(in_order), "after": F.lead("course").over(in_order)}
+    )
+    shared = f"greatest({_steps_shared('before')}, {_steps_shared('after')}, 0)"
+    reach = f"if(patients >= {min_support}, size(course), {shared})"
+    beginnings = courses.selectExpr("*", f"posexplode(slice(course, 1, {reach})) AS (place, step)")
+    counted = beginnings.groupBy(
+        *_BRANCH,
+        F.expr("array_join(slice(course, 1, place + 1), '>') AS pathway"),
+        F.expr("place + 1 AS depth"),
+    ).agg(
+        F.expr("sum(patients) AS patients"),
+        F.expr("sum(if(place + 1 = size(course), patients, 0)) AS ended"),
+        F.expr("sum(dead_patients) AS dead_patients"),
+    )
+    return counted.where(F.col("patients") >= min_support).drop("first_step")
 
 
-def _beginnings(courses: DataFrame, histories: DataFrame) -> DataFrame:
-    steps = courses.join(histories, "person_id").selectExpr(
-        *_COURSE,
-        "size(steps) - skipped AS length",
-        "posexplode(slice(steps, skipped + 1, size(steps))) AS (place, step)",
-    )
-    so_far = Window.partitionBy(*_COURSE).orderBy("place")
-    halves = (F.expr(f"bit_xor(xxhash64({half}, place, step))").over(so_far) for half in (0, 1))
-    steps = steps.select(*_COURSE, "length", F.col("place") + 1, *halves)
-    return steps.toDF(*_COURSE, "length", "depth", "high", "low")
+def _steps_shared(other: str) -> str:
+    """How many steps ``course`` and another begin with alike; null if there is no other."""
+    alike = f"array_append(zip_with(course, {other}, (one, two) -> one <=> two), false)"
+    return f"int(array_position({alike}, false) - 1)"
