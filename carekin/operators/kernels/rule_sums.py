@@ -12,7 +12,7 @@ _SUMS_AT_ONCE = 1 << 19
 
 
 def best_sums(histories, rules, n):
-    """Each history's ``n`` new drugs with the greatest positive sums, ties to the lower place.
+    """Each history's ``n`` new drugs with the greatest positive sums; lower places win ties.
 
     ``rules`` has a row per ``taken`` drug, with the ``places`` that it points to and their ``units``
     of confidence. Null units mark the drug's own place.
