@@ -32,7 +32,8 @@ def pathways(entries: DataFrame, histories: DataFrame, min_support: int) -> Data
     """
     skipped = "size(filter(onsets, onset -> onset < index_date))"
     entries = lookup_join(entries, histories, "person_id", costly=True)
-    courses = entries.where("element_at(onsets, -1) >= index_date OR index_date IS NULL").selectExpr(
+    treated = entries.where("element_at(onsets, -1) >= index_date OR index_date IS NULL")
+    courses = treated.selectExpr(
         "concept_id", "dead", f"slice(steps, {skipped} + 1, size(steps)) AS course"
     )
     courses = courses.withColumn("first_step", F.expr("hash(course[0])")).repartition(*_BRANCH)
