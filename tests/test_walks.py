@@ -4,8 +4,10 @@ from collections import defaultdict
 from functools import partial
 from itertools import combinations, product
 from statistics import NormalDist
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from carekin.plans.lookup import walk_match_paths
 from carekin.plans.mortality import cohort_mortality_auc, prediction_auc_difference
 from carekin.plans.walks import cohort_walk_neighbours_approx, walk_scores_converged
 from carekin.session import run_together
-from carekin.sources.scratch import materialize
+from carekin.sources.scratch import materialize, scratch_path, scratch_scope
 from tests import odd_tables
 from tests.brute_force import Population, auc, grouped, neighbours
 from tests.comparison import assert_rows, rows_of, rows_shuffled
@@ -122,6 +124,14 @@ def test_folding_shuffles_each_pair_of_features_once(spark, odd, monkeypatch):
         assert rows_shuffled(spark, lambda: folded_graph.with_fold(graph)) < 1.5 * 200 * 200
 
 
+def test_a_search_by_walks_stores_no_score_per_start_and_feature(spark, odd_population):
+    with scratch_scope(spark):
+        check_separate_walks(spark, odd_population, 4)
+        tables = Path(scratch_path(spark)).parent.rglob("*.parquet")
+        stored = {name for table in tables for name in pq.read_schema(table).names}
+    assert "rank" in stored and "scores" not in stored
+
+
 def test_busy_and_rare_features_fold_into_one_matrix(spark, odd_population, monkeypatch):
     monkeypatch.setattr(folded_graph, "BUSY_FEATURES", 9)
     monkeypatch.setattr(folded_graph, "LINKS_PER_SHARD", 300)
