@@ -124,6 +124,15 @@ def test_folding_shuffles_each_pair_of_features_once(spark, odd, monkeypatch):
         assert rows_shuffled(spark, lambda: folded_graph.with_fold(graph)) < 1.5 * 200 * 200
 
 
+def test_sums_that_one_task_completes_are_not_shuffled(spark, odd, monkeypatch):
+    monkeypatch.setattr(folded_graph, "MAX_RELAYS", 1)
+    inputs = Inputs(spark, odd)
+    links = spark.range(5 * 600).selectExpr("id % 5", "'diagnosis'", "'concept'", "id DIV 5")
+    links = links.toDF(*inputs.links().columns)
+    with walks.WalkGraph.build(links, inputs.concept_edges(), inputs.keys) as graph:
+        assert rows_shuffled(spark, lambda: folded_graph.with_fold(graph)) < 600 * 600 / 10
+
+
 def test_a_search_by_walks_stores_no_score_per_start_and_feature(spark, odd_population):
     with scratch_scope(spark):
         check_separate_walks(spark, odd_population, 4)
