@@ -16,7 +16,9 @@ from carekin.operators.kernels.slabs import TILE_TARGETS, pack, product, slabs_o
 
 ENTRY_SCHEMA = "target INT, source INT, weight DOUBLE"
 SHEET_SCHEMA = "sheet BIGINT, starts ARRAY<BIGINT>, scores BINARY"
+BUNDLE_SCHEMA = "lengths BINARY, slots BINARY, shares BINARY, inflows BINARY"
 SCORE_SCHEMA = "person_id BIGINT, neighbour_id BIGINT, score DOUBLE"
+_BUNDLE_TYPES = {"lengths": np.int32, "slots": np.int32, "shares": float, "inflows": float}
 _SHEET_WALKS = 64
 _TERMS_AT_ONCE = 1 << 15
 _SLABS_AT_ONCE = 4
@@ -81,6 +83,52 @@ def walk_block(batches, features, relays, cells, passes, steps, restart):
     yield from _as_sheets(starts, damping * state[:features])
 
 
+def first_sheet(batches, features, factor):
+    """One sheet for a whole group of starts: ``factor`` times their shares."""
+    for records in chain.from_iterable(batch["records"] for batch in batches):
+        starts, walk, slot, share = _links(records)
+        scores = np.zeros((features, len(starts)))
+        scores[slot, walk] = factor * share
+        yield _as_sheet(starts, scores)
+
+
+def bundle(batches):
+    """Runs of whole records, each as one row of flat arrays."""
+    for batch in batches:
+        lengths = batch["slots"].value_lengths()
+        for rows in runs(np.cumsum(lengths) // _TERMS_AT_ONCE):
+            flat = [lengths[rows], *(lists.flatten() for lists in batch[rows].columns)]
+            yield pa.record_batch([[part.to_numpy().tobytes()] for part in flat], [*_BUNDLE_TYPES])
+
+
+def carry(batches):
+    """A sheet of what bundles of records take from the sheet that they pass, and give back."""
+    if (first := next(batches, None)) is None:
+        return
+    ((starts, sheet),) = _sheets([first[:1]])
+    by_walk = np.ascontiguousarray(sheet.T)
+    returned = np.zeros_like(by_walk)
+    for batch in chain([first], batches):
+        for row in zip(*batch.select([*_BUNDLE_TYPES]).columns):
+            buffers = (value.as_buffer() for value in row)
+            lengths, slot, share, inflow = map(np.frombuffer, buffers, _BUNDLE_TYPES.values())
+            slot, firsts = slot.astype(np.intp), np.cumsum(lengths) - lengths
+            for scores, sums in zip(by_walk, returned):
+                taken = np.add.reduceat(scores.take(slot) * inflow, firsts)
+                sums += np.bincount(slot, taken.repeat(lengths) * share, len(sums))
+    yield _as_sheet(starts, returned.T)
+
+
+def add_sheets(batches):
+    """The sum of sheets of the same starts, each times its ``factor``."""
+    starts, total = None, 0
+    for batch in batches:
+        for (starts, sheet), factor in zip(_sheets([batch]), batch["factor"].to_pylist()):
+            total += factor * sheet
+    if starts is not None:
+        yield _as_sheet(starts, total)
+
+
 def blend_block(batches, features):
     """The sheets of one group of starts, as weighted sums of the walks from single slots."""
     if (first := next(batches, None)) is None:
@@ -169,8 +217,11 @@ def _best(ids, slabs, starts, sheet, k):
 
 def _as_sheets(starts, scores):
     for walks in runs(np.arange(len(starts)) // _SHEET_WALKS):
-        ids, packed = starts[walks], scores[:, walks].tobytes()
-        yield pa.record_batch({"sheet": ids[:1], "starts": [ids], "scores": [packed]})
+        yield _as_sheet(starts[walks], scores[:, walks])
+
+
+def _as_sheet(starts, scores):
+    return pa.record_batch({"sheet": starts[:1], "starts": [starts], "scores": [scores.tobytes()]})
 
 
 def _sheets(batches):

@@ -133,6 +133,19 @@ def test_sums_that_one_task_completes_are_not_shuffled(spark, odd, monkeypatch):
         assert rows_shuffled(spark, lambda: folded_graph.with_fold(graph)) < 600 * 600 / 10
 
 
+@pytest.fixture
+def without_matrix(monkeypatch):
+    """Treat any vocabulary as a large one, and fail if the graph is folded."""
+    monkeypatch.setattr(folded_graph, "FEW_FEATURES", 0, raising=False)
+    monkeypatch.delattr(folded_graph, "write_fold")
+
+
+def test_a_few_walks_need_no_matrix(spark, odd_population, without_matrix):
+    run_together(
+        spark, lambda steps: check_separate_walks(spark, odd_population, steps), [1, 2, 3, 4, 7]
+    )
+
+
 def test_a_search_by_walks_stores_no_score_per_start_and_feature(spark, odd_population):
     with scratch_scope(spark):
         check_separate_walks(spark, odd_population, 4)
