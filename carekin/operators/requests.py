@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carekin.functions.measures import RANDOM_WALK, SET_MEASURES, requested_measure
 from carekin.operators.features import SetTable
+from carekin.operators.folded_graph import FoldedGraph
 from carekin.operators.frames import union_all
 from carekin.operators.joins import lookup_join
 from carekin.operators.neighbours import nearest
@@ -22,7 +23,9 @@ def questions(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "person_id", measure).dropDuplicates(["request_id"])
 
 
-def answers(questions: DataFrame, sets: SetTable, graph: WalkGraph, k: int) -> DataFrame:
+def answers(
+    questions: DataFrame, sets: SetTable, graph: WalkGraph | FoldedGraph, k: int
+) -> DataFrame:
     """The neighbours for each question. A patient asked about often is searched for once."""
     wants_walk = F.col("metric_used") == RANDOM_WALK
     by_sets, by_walk = questions.where(~wants_walk), questions.where(wants_walk)
@@ -33,7 +36,7 @@ def answers(questions: DataFrame, sets: SetTable, graph: WalkGraph, k: int) -> D
 
 
 def neighbours_by_all_measures(
-    by_sets: DataFrame, by_walk: DataFrame, sets: SetTable, graph: WalkGraph, k: int
+    by_sets: DataFrame, by_walk: DataFrame, sets: SetTable, graph: WalkGraph | FoldedGraph, k: int
 ) -> DataFrame:
     """Stored lists by the set measures for some patients, and by the walk for some."""
     overlapping = nearest(sets.only(by_sets), sets, SET_MEASURES, k)

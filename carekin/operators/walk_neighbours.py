@@ -36,7 +36,7 @@ def nearest_to_one_by_walk(
 
 
 def nearest_by_walk(
-    graph: WalkGraph,
+    graph: WalkGraph | FoldedGraph,
     starts: DataFrame,
     candidates: DataFrame,
     k: int,
@@ -45,7 +45,8 @@ def nearest_by_walk(
 ) -> DataFrame:
     """The neighbours from a separate, exact walk per start."""
     check_walk(steps, restart)
-    return closest(FoldedGraph.of(graph).reach(starts, candidates, k, steps, restart), k)
+    folded = graph if isinstance(graph, FoldedGraph) else FoldedGraph.of(graph)
+    return closest(folded.reach(starts, candidates, k, steps, restart), k)
 
 
 def nearest_by_walk_approximately(

@@ -11,13 +11,12 @@ from carekin.functions.features import FeatureKeys
 from carekin.functions.measures import JACCARD, MINIMUM
 from carekin.operators import requests
 from carekin.operators.features import SetTable
-from carekin.operators.folded_graph import with_fold
+from carekin.operators.folded_graph import FoldedGraph
 from carekin.operators.frames import union_all
 from carekin.operators.joins import lookup_join
 from carekin.operators.neighbours import NEIGHBOURS, nearest, nearest_within
 from carekin.operators.ranking import top_per_group
 from carekin.operators.votes import vote
-from carekin.operators.walks import WalkGraph
 from carekin.plans.inputs import AS_OF_YEAR, Inputs, StudyList
 from carekin.sources.keyed_table import KeyedTable
 from carekin.sources.outputs import Output, Version
@@ -124,7 +123,7 @@ def answer_requests(
     questions = requests.questions(arrivals.stream(spark, "lookup_request"))
     folder = Output(spark, output)
     with inputs.walk_graph() as graph:
-        sets, folded = SetTable.store(graph.feature_sets(inputs.patients)), with_fold(graph)
+        sets, folded = SetTable.store(graph.feature_sets(inputs.patients)), FoldedGraph.of(graph)
 
         def append(batch: DataFrame, version: Version) -> None:
             folder.append(version, "answers", _answers(inputs, folded, sets, k, batch))
@@ -134,7 +133,7 @@ def answer_requests(
 
 
 def _answers(
-    inputs: Inputs, graph: WalkGraph, sets: SetTable, k: int, questions: DataFrame
+    inputs: Inputs, graph: FoldedGraph, sets: SetTable, k: int, questions: DataFrame
 ) -> DataFrame:
     found = requests.answers(questions, sets, graph, k)
     known = inputs["person"].selectExpr("person_id", "'answered' AS status")

@@ -139,6 +139,21 @@ def test_the_graph_is_folded_once_for_all_batches_of_requests(spark, odd, tmp_pa
     assert fold.call_count == 1
 
 
+def test_small_batches_of_requests_share_records_and_need_no_fold(
+    spark, odd, tmp_path, monkeypatch
+):
+    requests = odd_tables.build()["lookup_request"]
+    (inbox := tmp_path / "lookup_request").mkdir()
+    for n in range(2):
+        pq.write_table(odd_tables.as_arrow(inbox.name, requests[n::2]), inbox / f"{n}.parquet")
+    monkeypatch.setattr(folded_graph, "FEW_FEATURES", 0)
+    monkeypatch.delattr(folded_graph, "write_fold")
+    monkeypatch.setattr(folded_graph, "_records", records := Mock(wraps=folded_graph._records))
+    found = neighbours.answer_requests(spark, odd, Arrivals(str(tmp_path), files_per_batch=1))
+    assert_same(found, run_sql(odd, neighbours_sql.REQUEST_VOTES))
+    assert records.call_count == 1
+
+
 def test_death_votes(spark, odd, interrupted):
     found = interrupted(neighbours.track_death_votes, spark, odd, tables=odd_rows("death"))
     assert_same(found, run_sql(odd, neighbours_sql.DEATH_VOTES))
