@@ -65,7 +65,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """
     tokenizer = byte_bpe.Tokenizer.load()
     texts = docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256) AS digest", "text")
-    encoded = byte_bpe.encode(texts, tokenizer).selectExpr("*", "ids AS tokens")
+    # Chained in one job, encoding and decoding would each keep a Python worker for every core.
+    encoded = materialize(byte_bpe.encode(texts, tokenizer)).selectExpr("*", "ids AS tokens")
     return byte_bpe.decode(encoded, tokenizer).selectExpr(
         "doc_id",
         "length(tokens) DIV 4 AS n_tokens",

@@ -62,3 +62,11 @@ def test_empty_corpus(spark, folder):
     pq.write_table(as_table([]), f"{folder}/documents.parquet")
     found = corpus_pipeline.run(spark, folder)
     assert found.columns == ["doc_id", "n_tokens", "ids", "round_trip"] and found.isEmpty()
+
+
+def test_a_task_of_the_encoding_stage_needs_one_python_worker(spark, capsys):
+    docs = spark.createDataFrame([(1, "two words"), (2, None)], "doc_id BIGINT, text STRING")
+    (encoded := corpus_pipeline.encode_texts(spark, docs, "")).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    found = encoded.selectExpr("doc_id", "n_tokens > 0", "round_trip").collect()
+    assert sorted(found) == [(1, True, True), (2, False, True)]
