@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carekin.operators.kernels.ragged import ranges, runs
+from carekin.operators.kernels.ragged import ranges, runs, split_by
 from carekin.operators.kernels.selection import nine_digits
 from carekin.operators.kernels.tally import Tally
 
@@ -40,6 +40,7 @@ _MAX_PROFILE_FEATURES = 12
 _PAIRS_PER_CHUNK = 1 << 16
 _MAX_CHUNK_QUERIES = 256
 _QUERY_ENTRIES_AT_ONCE = 1 << 18
+_MATCHES_AT_ONCE = 1 << 16
 # A tally pays in blocks of so many sets, where a pair costs as much as so many of its counters.
 TALLY_SETS = 4096
 COUNTERS_PER_PAIR = 32
@@ -100,6 +101,35 @@ def best_matches(query_table, candidate_table, measures, k):
     return pa.concat_tables(found)
 
 
+def search_tiles(batches, search, entries):
+    """Matches from rows sorted by ``turn``: even for a block, and the next for its queries.
+
+    Only the block is held. Queries are searched for, and let go of, about ``entries`` at a time.
+    """
+    block, its_turn = None, None
+    for turn, rows in split_by(batches, "turn"):
+        if turn % 2 == 0:
+            block, its_turn = pa.Table.from_batches(rows).combine_chunks(), turn
+        elif turn - 1 == its_turn:
+            for asked in portions(rows, entries):
+                yield from search(asked, block).to_batches(_MATCHES_AT_ONCE)
+                pa.default_memory_pool().release_unused()
+
+
+def portions(batches, entries):
+    """Tables of whole sets, each with about so many ``entries``."""
+    held, count = [], 0
+    for batch in batches:
+        lengths = pc.list_value_length(batch["features"]).to_numpy()
+        for rows in runs((count + np.cumsum(lengths) - lengths) // entries):
+            held.append(batch[rows])
+            if (count := count + lengths[rows].sum()) >= entries:
+                yield pa.Table.from_batches(held)
+                held, count = [], count % entries
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def as_matches(parts):
     """One table of ``MATCH_SCHEMA`` from any number of parts, each a list of its columns."""
     none = [np.empty(0, dtype) for dtype in _MATCH_TYPES.values()]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,15 +17,17 @@ from pyspark.sql import functions as F
 from carekin.functions.measures import MINIMUM, score_formula
 from carekin.operators.features import SetTable, set_size
 from carekin.operators.frames import parallelism, union_all
-from carekin.operators.joins import by_tile
+from carekin.operators.joins import deal
 from carekin.operators.kernels import containment, overlap
 from carekin.operators.matches import Ranking
 from carekin.operators.ranking import running_totals
 from carekin.sources.scratch import materialize
 
 NEIGHBOURS = 10
-# The most set entries that one task holds of either side: 32 MB of keys.
+# The most set entries that one task gets of either side: 32 MB of keys.
 BLOCK_ENTRIES = 4_000_000
+# Of its queries, a task holds only so many entries at a time, with their matches.
+QUERY_ENTRIES = 1_000_000
 # Blocks in the order of ids are visited in waves, each reaching this many times as far.
 WAVE_GROWTH = 8
 
@@ -58,6 +61,7 @@ def nearest(
     blocks = max(math.ceil(candidates.entries / BLOCK_ENTRIES), 1)
     to_fill_cluster = min(parallelism(queries.frame.sparkSession) // blocks, queries.count)
     parts = max(math.ceil(queries.entries / BLOCK_ENTRIES), to_fill_cluster, 1)
+    carried = ["person_id", "features", *["weights"] * queries.weighted]
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
         if by_id:
@@ -66,10 +70,15 @@ def nearest(
 
     def visit(visitors: DataFrame, offered: DataFrame) -> DataFrame:
         one_part = f"block * {parts} + pmod(hash(person_id), {parts})"
-        asked = by_tile(visitors, one_part, blocks * parts)
         all_parts = f"explode(sequence(block * {parts}, (block + 1) * {parts} - 1))"
-        tiles = asked.cogroup(by_tile(offered, all_parts, blocks * parts))
-        return tiles.applyInArrow(search, overlap.MATCH_SCHEMA)
+        sides = [
+            offered.selectExpr(*carried, f"{all_parts} AS tile", "0 AS asks"),
+            visitors.selectExpr(*carried, f"{one_part} AS tile", "1 AS asks"),
+        ]
+        rows = deal(union_all(sides), "tile", blocks * parts)
+        rows = rows.withColumn("turn", F.expr("2 * tile + asks")).sortWithinPartitions("turn")
+        in_turn = partial(overlap.search_tiles, search=search, entries=QUERY_ENTRIES)
+        return rows.mapInArrow(in_turn, overlap.MATCH_SCHEMA)
 
     offered, extents = _blocks(candidates, blocks, [] if by_id else ["size"])
     asking = queries.frame.withColumn("size", F.expr(set_size(queries.frame)))

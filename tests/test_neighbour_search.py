@@ -136,6 +136,18 @@ def test_search_in_many_blocks(spark, as_if_huge):
     check_searches(spark)
 
 
+def test_a_task_holds_only_a_portion_of_its_queries(spark, monkeypatch):
+    search = overlap.best_matches
+
+    def bounded(asked, *rest):
+        assert sum(map(len, asked["features"].to_pylist()[:-1])) < 20
+        return search(asked, *rest)
+
+    monkeypatch.setattr(neighbours, "QUERY_ENTRIES", 20, raising=False)
+    monkeypatch.setattr(overlap, "best_matches", bounded)
+    check_search(spark, sets := awkward_sets(150), sets)
+
+
 @pytest.mark.parametrize("measure", ["Jaccard", "Minimum"])
 def test_queries_skip_the_blocks_that_cannot_help(spark, as_if_huge, monkeypatch, measure):
     visits, plan_visits = [], neighbours._further_visits
