@@ -8,12 +8,14 @@ part of it that this takes.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from carekin.operators.kernels import overlap
 from carekin.operators.kernels.ragged import places_in_runs, ranges, runs
 
 FIRST_WAVE = 4096
 _CELLS_AT_ONCE = 1 << 22
+_ENTRIES_AT_ONCE = 1 << 17
 _PROBES_AT_ONCE = 512
 
 
@@ -59,15 +61,17 @@ class _Sets:
     """Each row's features as rising ``codes``, the rarest first; ``original`` is its first copy."""
 
     def __init__(self, table):
-        lists = table["features"].combine_chunks()
         self.ids = table["person_id"].to_numpy()
-        self.sizes = lists.value_lengths().to_numpy().astype(np.intp)
+        self.sizes = pc.list_value_length(table["features"]).to_numpy().astype(np.intp)
         self.ends = np.cumsum(self.sizes)
-        features = lists.flatten().dictionary_encode().indices.to_numpy()
-        by_rarity = np.argsort(np.argsort(np.bincount(features)))
-        self.alphabet = len(by_rarity)
-        bases = np.repeat(np.arange(len(self.ids)) * self.alphabet, self.sizes)
-        self.codes = np.sort(bases + by_rarity[features]) - bases
+        keys, holders = pc.value_counts(pc.list_flatten(table["features"])).flatten()
+        by_rarity, self.alphabet = keys.take(np.argsort(holders.to_numpy())), len(keys)
+        self.codes = np.empty(self.ends[-1], np.int32)
+        for rows in runs(self.ends // max(_ENTRIES_AT_ONCE, self.alphabet)):
+            codes = pc.index_in(pc.list_flatten(table["features"][rows]), by_rarity).to_numpy()
+            bases = np.repeat(np.arange(rows.stop - rows.start) * self.alphabet, self.sizes[rows])
+            end = self.ends[rows][-1]
+            self.codes[end - len(codes) : end] = np.sort(bases + codes) - bases
 
         buffers = map(pa.py_buffer, [np.append(0, self.ends) * self.codes.itemsize, self.codes])
         spelled = pa.Array.from_buffers(pa.large_binary(), len(self.ids), [None, *buffers])

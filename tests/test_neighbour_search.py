@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from functools import partial
 from itertools import permutations
@@ -97,6 +98,19 @@ def test_queries_with_enough_subsets_or_supersets_are_settled(queries, candidate
     assert set(unsettled["person_id"].to_pylist()) == set(queries) - settled
 
 
+def test_sets_are_coded_in_less_memory_than_their_keys_take():
+    entries = np.arange(2_000_000)
+    features = pa.ListArray.from_arrays(np.arange(0, len(entries) + 1, 100), entries % 997)
+    table = pa.table({"person_id": range(len(features)), "features": features})
+    tracemalloc.start()
+    try:
+        sets = containment._Sets(table)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < entries.nbytes and (sets.original == sets.ids % 997).all()
+
+
 @settings(deadline=None, database=None)
 @given(small_sets)
 def test_local_join_finds_what_beats_a_bar_around_each_pivot(sets):
