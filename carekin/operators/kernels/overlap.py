@@ -44,6 +44,8 @@ _MATCHES_AT_ONCE = 1 << 16
 # A tally pays in blocks of so many sets, where a pair costs as much as so many of its counters.
 TALLY_SETS = 4096
 COUNTERS_PER_PAIR = 32
+# Pairs need an index of their own, which costs as much as so many counters per entry of the block.
+COUNTERS_PER_ENTRY = 128
 
 
 class _Sets:
@@ -143,21 +145,29 @@ def _parts(table):
 
 def _by_tally(query_table, tally, measures, k):
     """Tables of matches for the queries that a tally answers faster, and the other queries."""
-    paired, found, others = tally.holders.copy(), [], []
+    paired, suited = tally.holders.copy(), []
     common = np.argsort(-paired)[:_MAX_PROFILE_FEATURES]
     paired[common[paired[common] > tally.ids.size * _PROFILE_SHARE]] = 0
     for table in _parts(query_table):
-        lists, ids, parts = table["features"].combine_chunks(), table["person_id"].to_numpy(), []
-        sizes, (rows, slots) = lists.value_lengths().to_numpy().astype(float), tally.slots_of(lists)
-        suited = np.bincount(rows, paired[slots], len(ids)) * COUNTERS_PER_PAIR >= tally.ids.size
-        for asked, *counts in tally.overlaps(np.flatnonzero(suited), rows, slots):
-            for number, measure in enumerate(measures):
-                row, other, shared, size = tally.best(_ORDERS[measure], sizes[asked], *counts, k)
-                pair = np.full(len(row), number, np.int32), ids[asked[row]], other
-                parts.append([*pair, shared, sizes[asked[row]], size])
-        found.append(as_matches(parts))
-        others.append(table.filter(~suited))
-    return found, pa.concat_tables(others)
+        rows, slots = tally.slots_of(table["features"].combine_chunks())
+        pairs = np.bincount(rows, paired[slots], len(table))
+        suited.append(pairs * COUNTERS_PER_PAIR >= tally.ids.size)
+    suited = np.concatenate(suited)
+    if np.count_nonzero(~suited) * tally.ids.size <= tally.holders.sum() * COUNTERS_PER_ENTRY:
+        suited[:] = True
+    found = [_tallied(part, tally, measures, k) for part in _parts(query_table.filter(suited))]
+    return [as_matches([]), *found], query_table.filter(~suited)
+
+
+def _tallied(table, tally, measures, k):
+    lists, ids, parts = table["features"].combine_chunks(), table["person_id"].to_numpy(), []
+    sizes = lists.value_lengths().to_numpy().astype(float)
+    for asked, *counts in tally.overlaps(np.arange(len(ids)), *tally.slots_of(lists)):
+        for number, measure in enumerate(measures):
+            row, other, shared, size = tally.best(_ORDERS[measure], sizes[asked], *counts, k)
+            pair = np.full(len(row), number, np.int32), ids[asked[row]], other
+            parts.append([*pair, shared, sizes[asked[row]], size])
+    return as_matches(parts)
 
 
 def _by_pairs(queries, index, measures, k):

@@ -80,6 +80,15 @@ def test_queries_that_meet_most_of_a_large_block_form_no_pairs(monkeypatch, meas
     assert_rows(found.select(["person_id", "neighbour_id"]), [(row[1], row[3]) for row in expected])
 
 
+def test_a_few_queries_of_rare_features_get_no_index_of_their_own(monkeypatch):
+    candidates = {id: {id % 7, 10 + id // 3, 9_000 + id} for id in range(5_000)}
+    queries = {-1: {10, 11}, -2: {3, 9_004}, -3: {-8}}
+    monkeypatch.delattr(overlap, "_Index")
+    found = overlap.best_matches(as_arrow(queries), as_arrow(candidates), ["Jaccard"], 5)
+    expected = brute_force.neighbours(queries, candidates, "Jaccard", 5)
+    assert_rows(found.select(["person_id", "neighbour_id"]), [(row[1], row[3]) for row in expected])
+
+
 nested_sets = st.dictionaries(st.integers(-99, 99), st.sets(st.integers(0, 6), min_size=1))
 
 
