@@ -89,6 +89,22 @@ def test_a_few_queries_of_rare_features_get_no_index_of_their_own(monkeypatch):
     assert_rows(found.select(["person_id", "neighbour_id"]), [(row[1], row[3]) for row in expected])
 
 
+@settings(deadline=None, database=None)
+@given(small_sets, small_sets, st.sampled_from([0, 0.2, 1 / 3, 0.5, 1]))
+def test_later_blocks_return_only_matches_that_reach_the_bar(queries, candidates, bar):
+    queries = {id + 1000: features for id, features in queries.items()}
+    bars = [bar / (n + 1) for n in range(len(SET_MEASURES))]
+    asked = as_arrow(queries).append_column("bars", pa.array([bars] * len(queries)))
+    expected = [
+        (n, id, other)
+        for n, measure in enumerate(SET_MEASURES)
+        for _, id, _, other, score in brute_force.neighbours(queries, candidates, measure, 3)
+        if score >= bars[n] - 1e-12
+    ]
+    found = overlap.contenders(asked, as_arrow(candidates), SET_MEASURES, 3)
+    assert_rows(found.select([0, 1, 2]), expected)
+
+
 nested_sets = st.dictionaries(st.integers(-99, 99), st.sets(st.integers(0, 6), min_size=1))
 
 
