@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 from functools import partial
 from itertools import permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,22 @@ def test_later_blocks_return_only_matches_that_reach_the_bar(queries, candidates
     assert_rows(found.select([0, 1, 2]), expected)
 
 
+def test_outsiders_of_all_groups_are_found_with_one_tally(monkeypatch):
+    sets = awkward_sets(150)
+    groups = {id: [n for n in range(1, 9) if id % n == 0] for id in sets}
+    block = as_arrow(sets).append_column("groups", pa.array(list(groups.values())))
+    lists = block["groups"].combine_chunks()
+    asked = block.take(lists.value_parent_indices()).append_column("group", lists.flatten())
+    monkeypatch.setattr(overlap, "Tally", built := Mock(wraps=tally.Tally))
+    expected = []
+    for n in range(2, 9):
+        sides = ({id: sets[id] for id in sets if bool(id % n) == out} for out in (False, True))
+        expected += ((n, row[1], row[3]) for row in brute_force.neighbours(*sides, "Jaccard", 1))
+    found = overlap.best_outsiders(asked, block, "Jaccard")
+    assert_rows(found.select(["group", "person_id", "neighbour_id"]), expected)
+    assert built.call_count == 1
+
+
 nested_sets = st.dictionaries(st.integers(-99, 99), st.sets(st.integers(0, 6), min_size=1))
 
 
