@@ -132,6 +132,12 @@ def search_tiles(batches, search, entries):
                 pa.default_memory_pool().release_unused()
 
 
+def scan(batches, asked, measures, k, entries):
+    """The best matches of the queries ``asked`` in each portion of a stream of candidates."""
+    for block in portions(batches, entries):
+        yield from best_matches(asked, block, measures, k).to_batches(_MATCHES_AT_ONCE)
+
+
 def contenders(queries, candidates, measures, k):
     """Those ``best_matches`` that come up to their query's ``bars``, a score for each measure."""
     found = best_matches(queries, candidates, measures, k)

@@ -28,6 +28,8 @@ NEIGHBOURS = 10
 BLOCK_ENTRIES = 4_000_000
 # Of its queries, a task holds only so many entries at a time, with their matches.
 QUERY_ENTRIES = 1_000_000
+# Queries that fill at most this share of a block are sent to the candidates' own partitions.
+FEW_QUERIES = 1 / 256
 # Blocks in the order of ids are visited in waves, each reaching this many times as far.
 WAVE_GROWTH = 8
 
@@ -55,6 +57,8 @@ def nearest(
 
     Sizes don't bound the minimum overlap. Asked for alone, it has the blocks cut by id instead and
     visited from the lowest on, and a query that a containment join settles goes no further.
+
+    For a few queries, cutting blocks costs more than it saves: one scan compares them with all.
     """
     ranking = Ranking(measures, k, queries.weighted)
     roomy, by_id = ranking.with_room_for_self(), [*measures] == [MINIMUM] and not queries.weighted
@@ -63,6 +67,12 @@ def nearest(
     parts = max(math.ceil(queries.entries / BLOCK_ENTRIES), to_fill_cluster, 1)
     carried = ["person_id", "features", *["weights"] * queries.weighted]
 
+    if blocks > 1 and queries.entries <= BLOCK_ENTRIES * FEW_QUERIES:
+        asked = queries.frame.select(carried).toArrow()
+        scan = partial(overlap.scan, asked=asked, measures=measures, k=k + 1, entries=BLOCK_ENTRIES)
+        found = candidates.frame.select(carried).mapInArrow(scan, overlap.MATCH_SCHEMA)
+        return ranking.lists(found)
+
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
         if by_id:
             return containment.best_matches(asked, block, k + 1)

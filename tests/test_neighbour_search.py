@@ -192,6 +192,13 @@ def test_search_in_many_blocks(spark, as_if_huge):
     check_searches(spark)
 
 
+def test_a_few_queries_leave_many_candidates_where_they_are(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(neighbours, "FEW_QUERIES", 50, raising=False)
+    monkeypatch.delattr(neighbours, "_blocks")
+    everyone = awkward_sets(150)
+    check_search(spark, dict(list(everyone.items())[:12]), everyone)
+
+
 def test_a_task_holds_only_a_portion_of_its_queries(spark, monkeypatch):
     search = overlap.best_matches
 
