@@ -14,6 +14,8 @@ from carekin.operators.kernels import overlap
 from carekin.operators.kernels.ragged import places_in_runs, ranges, runs
 
 FIRST_WAVE = 4096
+# Beyond so many of the lowest ids, settling queries costs more than counting their overlaps.
+SETTLING_SETS = 4096
 _CELLS_AT_ONCE = 1 << 22
 _ENTRIES_AT_ONCE = 1 << 17
 _PROBES_AT_ONCE = 512
@@ -21,7 +23,8 @@ _PROBES_AT_ONCE = 512
 
 def best_matches(queries, candidates, k):
     """``overlap.best_matches`` by minimum overlap, which only the unsettled queries go through."""
-    matches, unsettled = settle(queries, candidates, k)
+    lowest = candidates.take(pc.sort_indices(candidates["person_id"])[:SETTLING_SETS])
+    matches, unsettled = settle(queries, lowest, k)
     return pa.concat_tables([matches, overlap.best_matches(unsettled, candidates, ["Minimum"], k)])
 
 

@@ -5,6 +5,7 @@ up a candidate's **profile**, and of the candidates with one profile only a few
 on that alone: the smallest and, where sizes tie, those with the lowest ids.
 
 A query that would still pair with a good part of a large block is answered by a ``Tally`` instead.
+Many such queries under one measure are counted together, in ``Lanes``.
 """
 
 from itertools import pairwise
@@ -13,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carekin.operators.kernels.ragged import ranges, runs, split_by
+from carekin.operators.kernels.lanes import LANES, Lanes, Panel
+from carekin.operators.kernels.ragged import places_in_runs, ranges, runs, split_by
 from carekin.operators.kernels.selection import nine_digits
 from carekin.operators.kernels.tally import Tally
 
@@ -46,6 +48,11 @@ TALLY_SETS = 4096
 COUNTERS_PER_PAIR = 32
 # Pairs need an index of their own, which costs as much as so many counters per entry of the block.
 COUNTERS_PER_ENTRY = 128
+# Lanes pay from so many queries on. Their floors rise after each of a few growing waves of ids.
+LANE_QUERIES = 256
+_FIRST_WAVE, _WAVE_GROWTH = 32, 4
+# A score times these lies just below it, and between it and the next higher score.
+_JUST_BELOW, _JUST_ABOVE = 1 - 1e-7, 1 + 1e-14
 
 
 class _Sets:
@@ -91,10 +98,16 @@ class _Index(_Sets):
         self.smallest = self.sizes[by_size[np.cumsum(counts) - counts]]
 
 
-def best_matches(query_table, candidate_table, measures, k):
-    """Per measure and query, the ``k`` best candidates that share a feature with it."""
+def best_matches(query_table, candidate_table, measures, k, floors=None):
+    """Per measure and query, the ``k`` best candidates that share a feature with it.
+
+    Matches that don't score above ``floors``, a row of scores per query, may be left out.
+    """
     found = [as_matches([])]
     countable = candidate_table.num_rows >= TALLY_SETS and "weights" not in query_table.column_names
+    if countable and len(measures) == 1 and _suit_lanes(query_table, candidate_table):
+        floors = np.zeros(query_table.num_rows) if floors is None else floors[:, 0]
+        return as_matches(_by_lanes(query_table, candidate_table, measures[0], k, floors))
     if query_table.num_rows and countable:
         found, query_table = _by_tally(query_table, Tally(candidate_table), measures, k)
     if query_table.num_rows and candidate_table.num_rows:
@@ -138,16 +151,20 @@ def scan(batches, asked, measures, k, entries):
         yield from best_matches(asked, block, measures, k).to_batches(_MATCHES_AT_ONCE)
 
 
-def contenders(queries, candidates, measures, k):
-    """Those ``best_matches`` that come up to their query's ``bars``, a score for each measure."""
-    found = best_matches(queries, candidates, measures, k)
-    number, _, _, *counts = (column.to_numpy() for column in found.columns)
+def contenders(queries, candidates, measures, k, ties=True):
+    """Those ``best_matches`` that come up to their query's ``bars``, a score for each measure.
+
+    Without ``ties`` they must beat them.
+    """
     bars = pc.list_flatten(queries["bars"]).to_numpy().reshape(-1, len(measures))
+    bars = bars * (_JUST_BELOW if ties else _JUST_ABOVE)
+    found = best_matches(queries, candidates, measures, k, bars)
+    number, _, _, *counts = (column.to_numpy() for column in found.columns)
     bars = bars[pc.index_in(found["person_id"], queries["person_id"]).to_numpy(), number]
     kept = np.zeros(len(found), bool)
     for n, measure in enumerate(measures):
         bar = bars**2 if measure == "Cosine" else bars
-        kept |= (number == n) & (_ORDERS[measure](*counts) >= bar * (1 - 1e-7))
+        kept |= (number == n) & (_ORDERS[measure](*counts) > bar)
     return found.filter(kept)
 
 
@@ -176,11 +193,62 @@ def _parts(table):
     return (table[rows] for rows in runs(np.cumsum(lengths) // _QUERY_ENTRIES_AT_ONCE))
 
 
+def _paired(holders, sets):
+    """How many pairs each feature brings a query: none if it belongs to the profile."""
+    paired, common = holders.copy(), np.argsort(-holders)[:_MAX_PROFILE_FEATURES]
+    paired[common[paired[common] > sets * _PROFILE_SHARE]] = 0
+    return paired
+
+
+def _suit_lanes(queries, candidates):
+    if queries.num_rows < LANE_QUERIES:
+        return False
+    (keys, holders), (wanted, askers) = (
+        pc.value_counts(pc.list_flatten(side["features"])).flatten()
+        for side in (candidates, queries)
+    )
+    askers = askers.take(pc.index_in(keys, wanted)).fill_null(0).to_numpy()
+    pairs = _paired(holders.to_numpy(), candidates.num_rows) @ askers
+    return pairs * COUNTERS_PER_PAIR >= queries.num_rows * candidates.num_rows
+
+
+def _by_lanes(queries, candidates, measure, k, floors):
+    """Columns of matches. Candidates come in the order of their ids, so a later one loses a tie."""
+    lists, ids = candidates["features"], candidates["person_id"].to_numpy()
+    keys, sizes = pc.unique(pc.list_flatten(lists)), pc.list_value_length(lists).to_numpy() * 1.0
+    waves = np.split(np.argsort(ids), _FIRST_WAVE * _WAVE_GROWTH ** np.arange(16))
+    panels = [Panel(lists, rows, keys) for rows in waves if len(rows)]
+
+    def leading(found):
+        lane, row, shared = map(np.concatenate, zip(*found))
+        values = _ORDERS[measure](shared, lanes.sizes[lane], sizes[row])
+        kept = np.argsort(ids[row])
+        place = np.unique(-values, return_inverse=True)[1]
+        kept = kept[np.argsort((lane * len(row) + place)[kept] * len(row) + np.arange(len(row)))]
+        kept = kept[places_in_runs(lane[kept]) < k]
+        return lane[kept], row[kept], shared[kept]
+
+    entries = np.cumsum(pc.list_value_length(queries["features"]).to_numpy())
+    for part in runs(np.arange(len(floors)) // LANES + entries // _QUERY_ENTRIES_AT_ONCE):
+        lanes, own = Lanes(queries["features"][part], keys), floors[part].copy()
+        lane = row = shared = np.empty(0, np.intp)
+        for panel in panels:
+            found, held = [(lane, row, shared)], 0
+            for pairs in lanes.above(panel, measure, own):
+                found.append(pairs)
+                if (held := held + len(pairs[0])) > 2 * _MATCHES_AT_ONCE:
+                    found, held = [leading(found)], 0
+            lane, row, shared = leading(found)
+            last = places_in_runs(lane) == k - 1
+            scores = _ORDERS[measure](shared[last], lanes.sizes[lane[last]], sizes[row[last]])
+            own[lane[last]] = (np.sqrt(scores) if measure == "Cosine" else scores) * _JUST_ABOVE
+        pair = np.zeros(len(row), np.int32), queries["person_id"][part].to_numpy()[lane], ids[row]
+        yield *pair, shared, lanes.sizes[lane], sizes[row]
+
+
 def _by_tally(query_table, tally, measures, k):
     """Tables of matches for the queries that a tally answers faster, and the other queries."""
-    paired, suited = tally.holders.copy(), []
-    common = np.argsort(-paired)[:_MAX_PROFILE_FEATURES]
-    paired[common[paired[common] > tally.ids.size * _PROFILE_SHARE]] = 0
+    paired, suited = _paired(tally.holders, tally.ids.size), []
     for table in _parts(query_table):
         rows, slots = tally.slots_of(table["features"].combine_chunks())
         pairs = np.bincount(rows, paired[slots], len(table))
