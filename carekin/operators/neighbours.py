@@ -56,15 +56,15 @@ def nearest(
     could beat what it found there. At worst that is all of them: the search has no cap.
 
     Sizes don't bound the minimum overlap. Asked for alone, it has the blocks cut by id instead and
-    visited from the lowest on, and a query that a containment join settles goes no further.
+    visited from the lowest on, and a query that a containment join settles goes no further. The
+    others look only for what beats their last match, as a later id loses a tie.
 
     For a few queries, cutting blocks costs more than it saves: one scan compares them with all.
     """
     ranking = Ranking(measures, k, queries.weighted)
     roomy, by_id = ranking.with_room_for_self(), [*measures] == [MINIMUM] and not queries.weighted
     blocks = max(math.ceil(candidates.entries / BLOCK_ENTRIES), 1)
-    to_fill_cluster = min(parallelism(queries.frame.sparkSession) // blocks, queries.count)
-    parts = max(math.ceil(queries.entries / BLOCK_ENTRIES), to_fill_cluster, 1)
+    cores = parallelism(queries.frame.sparkSession)
     carried = ["person_id", "features", *["weights"] * queries.weighted]
 
     if blocks > 1 and queries.entries <= BLOCK_ENTRIES * FEW_QUERIES:
@@ -78,14 +78,19 @@ def nearest(
             return containment.best_matches(asked, block, k + 1)
         return overlap.best_matches(asked, block, measures, k + 1)
 
-    def visit(visitors: DataFrame, offered: DataFrame, search: Callable, *more: str) -> DataFrame:
+    def visit(
+        visitors: DataFrame, offered: DataFrame, width: int, search: Callable, *more: str
+    ) -> DataFrame:
+        """Search ``width`` adjacent blocks, with the queries in enough parts to fill the cores."""
+        to_fill_cluster = min(cores // width, queries.count)
+        parts = max(math.ceil(queries.entries / BLOCK_ENTRIES), to_fill_cluster, 1)
         one_part = f"block * {parts} + pmod(hash(person_id), {parts})"
         all_parts = f"explode(sequence(block * {parts}, (block + 1) * {parts} - 1))"
         sides = [
             offered.selectExpr(*carried, f"{all_parts} AS tile", "0 AS asks"),
             visitors.selectExpr(*carried, *more, f"{one_part} AS tile", "1 AS asks"),
         ]
-        rows = deal(union_all(sides), "tile", blocks * parts)
+        rows = deal(union_all(sides), "tile", width * parts)
         rows = rows.withColumn("turn", F.expr("2 * tile + asks")).sortWithinPartitions("turn")
         in_turn = partial(overlap.search_tiles, search=search, entries=QUERY_ENTRIES)
         return rows.mapInArrow(in_turn, overlap.MATCH_SCHEMA)
@@ -94,15 +99,17 @@ def nearest(
     asking = queries.frame.withColumn("size", F.expr(set_size(queries.frame)))
     home = "0L" if by_id else "get(filter(extents, e -> e.largest >= size).block, 0)"
     asking = asking.withColumn("extents", extents).selectExpr("*", f"nvl({home}, 0) AS block")
-    matches = visit(asking, offered, search)
+    homes = 1 if by_id else blocks
+    matches = visit(asking, offered.where(f"block < {homes}"), homes, search)
     # A query that its first block didn't settle is rarely settled by any one other block.
-    improve = partial(overlap.contenders, measures=measures, k=k + 1)
+    improve = partial(overlap.contenders, measures=measures, k=k + 1, ties=not by_id)
     for first, end in _waves(blocks, by_id):
         matches = materialize(roomy.best(matches))
         in_wave = F.filter("extents", lambda extent: extent.block.between(first, end - 1))
         visitors = _further_visits(asking.withColumn("extents", in_wave), matches, roomy)
         visited = offered.where(F.col("block").between(first, end - 1))
-        matches = union_all([matches, visit(visitors, visited, improve, "bars")])
+        width = min(end, blocks) - first
+        matches = union_all([matches, visit(visitors, visited, width, improve, "bars")])
     return ranking.lists(matches)
 
 

@@ -227,6 +227,20 @@ def test_queries_skip_the_blocks_that_cannot_help(spark, as_if_huge, monkeypatch
     assert sum(visits) < {"Jaccard": 2 * len(sets), "Minimum": 1}[measure]
 
 
+def test_the_first_of_many_blocks_is_searched_on_all_cores(spark, monkeypatch):
+    tiles = []
+
+    def counted(rows, *rest):
+        tiles.append(rows.where("asks = 1").select("tile").distinct().count())
+        return joins.deal(rows, *rest)
+
+    monkeypatch.setattr(neighbours, "BLOCK_ENTRIES", 200)
+    monkeypatch.setattr(neighbours, "deal", counted)
+    sets = {id: {id % 2, 2 + id % 5, 7 + id % 11, 18 + id % 13} for id in range(200)}
+    check_search(spark, dict(list(sets.items())[::7]), sets, ["Minimum"])
+    assert tiles[0] == spark.sparkContext.defaultParallelism
+
+
 def test_thousands_of_near_copies_are_grouped_by_few_links(spark):
     sets = {id: {*range(id % 2, 40, 2), 100 + id // 4} - {id % 37} for id in range(3000)}
     links = rows_of(connecting_pairs(spark.createDataFrame(as_arrow(sets)), 0.5))
