@@ -17,6 +17,7 @@ from carekin.operators.kernels.slabs import TILE_TARGETS, pack, product, slabs_o
 ENTRY_SCHEMA = "target INT, source INT, weight DOUBLE"
 SHEET_SCHEMA = "sheet BIGINT, starts ARRAY<BIGINT>, scores BINARY"
 BUNDLE_SCHEMA = "lengths BINARY, slots BINARY, shares BINARY, inflows BINARY"
+PERSON_BUNDLE_SCHEMA = f"ids ARRAY<BIGINT>, {BUNDLE_SCHEMA}"
 SCORE_SCHEMA = "person_id BIGINT, neighbour_id BIGINT, score DOUBLE"
 _BUNDLE_TYPES = {"lengths": np.int32, "slots": np.int32, "shares": float, "inflows": float}
 _SHEET_WALKS = 64
@@ -101,6 +102,19 @@ def bundle(batches):
             yield pa.record_batch([[part.to_numpy().tobytes()] for part in flat], [*_BUNDLE_TYPES])
 
 
+def bundle_links(batches):
+    """Bundles with their persons' ``ids``, from ``(person_id, slot, share, inflow)`` by person."""
+    held = []
+    for batch in batches:
+        ids = batch["person_id"].to_numpy()
+        if sum(map(len, held)) + len(ids) >= _TERMS_AT_ONCE and (cut := ids.searchsorted(ids[-1])):
+            yield _as_bundle([*held, batch[:cut]])
+            held, batch = [], batch[cut:]
+        held.append(batch)
+    if held:
+        yield _as_bundle(held)
+
+
 def carry(batches):
     """A sheet of what bundles of records take from the sheet that they pass, and give back."""
     if (first := next(batches, None)) is None:
@@ -109,9 +123,7 @@ def carry(batches):
     by_walk = np.ascontiguousarray(sheet.T)
     returned = np.zeros_like(by_walk)
     for batch in chain([first], batches):
-        for row in zip(*batch.select([*_BUNDLE_TYPES]).columns):
-            buffers = (value.as_buffer() for value in row)
-            lengths, slot, share, inflow = map(np.frombuffer, buffers, _BUNDLE_TYPES.values())
+        for lengths, slot, share, inflow in _bundles(batch):
             slot, firsts = slot.astype(np.intp), np.cumsum(lengths) - lengths
             for scores, sums in zip(by_walk, returned):
                 taken = np.add.reduceat(scores.take(slot) * inflow, firsts)
@@ -153,6 +165,23 @@ def best_candidates(batches, k):
             yield _best(*shards[group], starts, sheet, k)
 
 
+def best_in_bundles(batches, k):
+    """For each walk of the sheet that bundles pass, their ``k`` best who aren't ``barred``."""
+    if (first := next(batches, None)) is None:
+        return
+    ((starts, sheet),) = _sheets([first[:1]])
+    by_walk = np.ascontiguousarray(sheet.T)
+    for batch in chain([first], batches):
+        persons = zip(batch["ids"], batch["barred"].to_pylist())
+        for (ids, barred), (lengths, slot, _, inflow) in zip(persons, _bundles(batch)):
+            slot, firsts = slot.astype(np.intp), np.cumsum(lengths) - lengths
+            scores = np.stack([np.add.reduceat(own.take(slot) * inflow, firsts) for own in by_walk])
+            ids = ids.values.to_numpy()
+            scores *= (starts[:, None] != ids) & ~np.isin(ids, barred or [])
+            walk, row = largest(scores, k, nine_digits)
+            yield _scores(starts[walk], ids[row], scores[walk, row])
+
+
 def best_after_walk(batches, walk, k):
     """For each walk of one group of starts, the ``k`` best of each row of ``candidates``.
 
@@ -189,6 +218,19 @@ def _split(terms):
     return parts
 
 
+def _as_bundle(batches):
+    ids, *links = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    ids, lengths = np.unique(ids, return_counts=True)
+    order = np.argsort(np.arange(len(ids)).repeat(lengths) << 32 | links[0])
+    flat = [lengths.astype(np.int32), *(column[order] for column in links)]
+    return pa.record_batch([[ids], *([part.tobytes()] for part in flat)], ["ids", *_BUNDLE_TYPES])
+
+
+def _bundles(batch):
+    for row in zip(*batch.select([*_BUNDLE_TYPES]).columns):
+        yield map(np.frombuffer, (value.as_buffer() for value in row), _BUNDLE_TYPES.values())
+
+
 def _one_pass(slabs, cells):
     while cells:
         yield (slab := next(slabs))

@@ -123,7 +123,8 @@ def answer_requests(
     questions = requests.questions(arrivals.stream(spark, "lookup_request"))
     folder = Output(spark, output)
     with inputs.walk_graph() as graph:
-        sets, folded = SetTable.store(graph.feature_sets(inputs.patients)), FoldedGraph.of(graph)
+        sets = SetTable.store(graph.feature_sets(inputs.patients))
+        folded = FoldedGraph.of(graph, reused=True)
 
         def append(batch: DataFrame, version: Version) -> None:
             folder.append(version, "answers", _answers(inputs, folded, sets, k, batch))

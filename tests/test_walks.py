@@ -7,12 +7,14 @@ from statistics import NormalDist
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from carekin.functions.measures import SET_MEASURES
 from carekin.operators import folded_graph, recall, walk_neighbours, walks
+from carekin.operators.kernels import walk_blocks
 from carekin.plans.inputs import Inputs
 from carekin.plans.lookup import walk_match_paths
 from carekin.plans.mortality import cohort_mortality_auc, prediction_auc_difference
@@ -146,6 +148,26 @@ def test_a_few_walks_need_no_matrix(spark, odd_population, without_matrix):
     )
 
 
+def test_a_few_walks_store_no_table_of_all_records(spark, odd_population, without_matrix):
+    people, inputs = odd_population, Inputs(spark, odd_population.folder)
+    with scratch_scope(spark), inputs.walk_graph() as graph:
+        found = walk_neighbours.nearest_by_walk(graph, inputs.members(), inputs.members(), 3, 4)
+        assert_rows(found, people.walk_neighbours(people.members, people.members, 3, steps=4))
+        tables = Path(scratch_path(spark)).parent.rglob("*.parquet")
+        assert not any({"person_id", "slots"} <= {*pq.read_schema(t).names} for t in tables)
+
+
+def test_no_bundle_cuts_a_record(monkeypatch):
+    monkeypatch.setattr(walk_blocks, "_TERMS_AT_ONCE", 5)
+    lengths = [1, 17, 2, 4, 4, 1, 9]
+    ids = np.arange(len(lengths)).repeat(lengths)
+    columns = ids, np.arange(len(ids), dtype=np.int32), ids / 9, ids / 7
+    links = pa.table(columns, ["person_id", "slot", "share", "inflow"])
+    bundles = pa.Table.from_batches(walk_blocks.bundle_links(links.to_batches(4))).to_pydict()
+    assert len(bundles["ids"]) > 1 and sum(bundles["ids"], []) == list(range(len(lengths)))
+    assert np.frombuffer(b"".join(bundles["lengths"]), np.int32).tolist() == lengths
+
+
 def test_a_search_by_walks_stores_no_score_per_start_and_feature(spark, odd_population):
     with scratch_scope(spark):
         check_separate_walks(spark, odd_population, 4)
