@@ -26,17 +26,17 @@ _SLABS_AT_ONCE = 4
 
 
 def fold_stripe(batches, width, stripes, tile, offset):
-    """What records carry between the first ``width`` slots, to the targets of one ``stripe``.
+    """What bundles carry between the first ``width`` slots, to the targets of one ``stripe``.
 
     Targets are dealt to the stripes ``tile`` at a time, and each tile's entries come as one batch,
     with ``offset`` added to their sources.
     """
     sums, stripe = np.zeros((-(-width // (tile * stripes)), min(tile, width) * width), complex), 0
-    for batch in batches:
-        stripe, lists = batch["stripe"][0].as_py(), batch.select(["slots", "shares", "inflows"])
-        links = [lists[0].value_parent_indices(), *(column.flatten() for column in lists.columns)]
-        inside = links[1].to_numpy() < width
-        person, slot, share, inflow = (column.to_numpy()[inside] for column in links)
+    bundles = ((batch["stripe"][0].as_py(), *row) for batch in batches for row in _bundles(batch))
+    for stripe, lengths, *links in bundles:
+        links = [np.arange(len(lengths)).repeat(lengths), *links]
+        inside = links[1] < width
+        person, slot, share, inflow = links if inside.all() else (part[inside] for part in links)
         lengths, own = np.bincount(person), np.flatnonzero(slot // tile % stripes == stripe)
         ends, lengths = np.cumsum(lengths)[person[own]], lengths[person[own]]
         rows = slot[own] // (tile * stripes) * tile + slot[own] % tile
