@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from carekin.functions.measures import JACCARD, set_score
 from carekin.operators.components import connected_components
 from carekin.operators.features import feature_holders, feature_rows
-from carekin.operators.joins import counted_join, lookup_join, tiled_join
+from carekin.operators.joins import counted_join, lookup_join, pair_tiles, tiled_join
+from carekin.operators.kernels import meetings
 from carekin.operators.matches import OVERLAP
 from carekin.sources.scratch import materialize
 
@@ -124,24 +125,25 @@ def _meet_leaders(listed: DataFrame, threshold: float) -> DataFrame:
 def _meet(listed: DataFrame, threshold: float) -> DataFrame:
     """Join postings of different labels on their feature, unless both are in its core.
 
-    A common feature's holders are banded by the share of their set that is left. With shares x and
-    y left, the best score is that of sets of sizes y and x with x * y in common.
+    A common feature, with more than one band of holders, is compared a tile at a time in arrays.
+    Its postings travel once per tile that way, and not once per band that they might meet.
     """
-    left, other_left = "rest / size", "band / bands"
-    best = set_score(JACCARD, f"{left} * {other_left}", other_left, left)
-    probes = listed.withColumn("band", F.expr("explode(sequence(1, bands))"))
-    probes = probes.where(best >= threshold * _SLACK).drop("bands")
-    probes = probes.withColumn("lane", F.expr("explode(sequence(0, int(NOT in_core)))"))
+    crowded = pair_tiles(listed.where("bands > 1"), "feature", "person_id").applyInArrow(
+        lambda tile: meetings.hopeful_pairs(tile, threshold), meetings.PAIR_SCHEMA
+    )
+    listed = listed.where("bands = 1").drop("bands")
+    probes = listed.withColumn("lane", F.expr("explode(sequence(0, int(NOT in_core)))"))
     # The larger set probes. The smaller one must then lie mostly inside the overlap.
-    index = listed.where(F.expr(left) >= 2 * threshold / (1 + threshold) * _SLACK).selectExpr(
+    inside = F.expr("rest / size") >= 2 * threshold / (1 + threshold) * _SLACK
+    index = listed.where(inside).selectExpr(
         "feature",
-        "int(least(ceil(rest / size * bands), bands)) AS band",
         "int(in_core) AS lane",
-        *(f"{name} AS other_{name}" for name in listed.drop("feature", "bands", "in_core").columns),
+        *(f"{name} AS other_{name}" for name in listed.drop("feature", "in_core").columns),
     )
     larger = F.expr("size > other_size OR size = other_size AND person_id > other_person_id")
     wanted = larger & F.expr("label != other_label") & _may_reach(threshold)
-    return distinct_pairs(tiled_join(probes, index, ["feature", "band", "lane"], wanted))
+    met = tiled_join(probes, index, ["feature", "lane"], wanted)
+    return distinct_pairs(met.select(crowded.columns).union(crowded))
 
 
 def _may_reach(threshold: float) -> Column:
