@@ -1,61 +1,155 @@
-"""The n-grams of texts, and the keys under which a back-off model stores them."""
+"""The n-grams of texts, the buckets that they belong to, and their counts.
+
+A token's **code** is its rank if it is frequent, and otherwise its hash. The most frequent tokens
+are **hubs**. An n-gram's record has its count or its text's row, and then its codes, last first.
+
+An **ending** is a counted record of a token after a hub, or of a token alone.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carekin.llm.kernels.arrays import bounds_of, expand, lists, struct
+from carekin.llm.kernels import packets
+from carekin.llm.kernels.arrays import bounds_of, packed, struct, unpacked
 from carekin.llm.kernels.hashing import MULTIPLIERS
-from carekin.llm.kernels.words import Words, text_slices
+from carekin.llm.kernels.words import Words, slices, text_slices
+
+START, END, FIRST_WORD = range(3)
+HUBS = 512
+# What an ending has in place of a hub if its token stands alone.
+ALONE = HUBS
+# The kinds of packets, in the order in which a task needs them.
+GRAMS, ENDINGS, TOKENS, SUMS = range(4)
 
-START, END = MULTIPLIERS
-# An n-gram's key is the XOR of its tokens, each rotated by this many bits per place from the end.
-ROTATION = 13
 
+@dataclass(frozen=True)
+class Layout:
+    """N-grams lie in ``shards`` of ``width`` buckets each, and endings in ``width`` buckets."""
 
-def _tokens(texts, order):
-    """Each text's tokens after ``order - 1`` starts, with the text and place of every token."""
-    words = Words(pc.ascii_lower(texts))
-    owners, places = expand(words.counts + order)
-    tokens = np.full(len(owners), START, np.uint64)
-    tokens[bounds_of(words.counts + order)[1:] - 1] = END
-    tokens[np.arange(len(words)) + (words.owners + 1) * order - 1] = words.hashes
-    return tokens, owners, places - (order - 1)
+    order: int
+    shards: int
+    width: int
 
+    def homes(self, records):
+        """Buckets, numbered through all shards, by the context's last token, or two after a hub.
 
-def ngrams(batches, order):
-    """A row per token: ``w0`` is the token, ``w1`` the one before, and so on."""
-    for texts in text_slices(batches):
-        tokens, _, places = _tokens(texts, order)
-        at = np.flatnonzero(places >= 0)
-        yield pa.record_batch({f"w{i}": tokens[at - i].view(np.int64) for i in range(order)})
+        An n-gram too short for that is looked up only as an ending, and may go anywhere.
+        """
+        first, second = (records[at] for at in {1: (1, 0), 2: (2, 1)}.get(self.order, (2, 3)))
+        return _buckets([first, second * (first < HUBS)], self.shards * self.width)
 
+    def by_value(self, values):
+        return _buckets([values], self.width)
 
-class WeightLookup:
-    """The weights of a model's most used keys, and a filter of all its keys."""
 
-    def __init__(self, order, keys, weights, known):
-        self.order, self.keys, self.weights, self.known = order, pd.Index(keys), weights, known
+class Encoder:
+    """Each text's words and its end, as codes. ``vocabulary`` has the frequent words' hashes."""
+
+    def __init__(self, vocabulary):
+        self.vocabulary = pd.Index(vocabulary)
 
     def __call__(self, texts):
-        """Each text's number of tokens, its sum of the weights at hand, and the keys to look up."""
-        tokens, owners, places = _tokens(texts, self.order)
-        keys = np.empty((len(tokens), self.order), np.uint64)
-        keys[:, 0] = tokens
-        for length in range(1, self.order):
-            earlier = np.roll(keys[:, length - 1], 1)
-            keys[:, length] = tokens ^ (earlier << ROTATION | earlier >> (64 - ROTATION))
-        # The last start isn't predicted, but it is the context of the first token.
-        used = np.flatnonzero(places >= -1)
-        keys = keys.take(used, axis=0).ravel()
-        maybe = np.flatnonzero(self.known.may_hold(keys))
-        keys, holders = keys[maybe].view(np.int64), owners[used[maybe // self.order]]
-        rank = self.keys.get_indexer(keys)
-        at_hand = rank >= 0
-        partial = np.bincount(holders[at_hand], self.weights[rank[at_hand]], len(texts))
+        words = Words(pc.ascii_lower(texts))
+        rank = self.vocabulary.get_indexer(words.hashes.view(np.int64))
+        codes = np.where(rank < 0, words.hashes | 1 << 63, (rank + FIRST_WORD).astype(np.uint64))
+        short, long = packets.narrowed(np.insert(codes, words.bounds[1:], END))
+        bounds = bounds_of(words.counts + 1)
+        long_bounds = bounds_of(short == packets.LONG)[bounds]
         return struct(
-            n_tokens=np.bincount(owners) - (self.order - 1),
-            partial=partial.astype(np.float64),
-            rare=lists(keys[~at_hand], np.searchsorted(holders[~at_hand], range(len(texts) + 1))),
+            n_tokens=np.diff(bounds), ranks=packed(short, bounds), hashes=packed(long, long_bounds)
         )
+
+
+def recurring_words(batches):
+    """Counts of the words that recur within a portion of text: enough to rank the frequent ones."""
+    hashes = (Words(pc.ascii_lower(texts)).hashes for texts in text_slices(batches))
+    for portion in packets.portions(hashes):
+        words, counts = np.unique(portion.view(np.int64), return_counts=True)
+        yield pa.record_batch({"word": words[counts > 1], "uses": counts[counts > 1]})
+
+
+def send_ngrams(batches, layout, shard, kind):
+    """Packets of the encoded texts' n-grams in one shard, to count or as ``TOKENS`` to score."""
+
+    def own(texts):
+        (short, bounds), before = unpacked(texts["ranks"], np.uint16), layout.order - 1
+        codes = packets.widened(short, unpacked(texts["hashes"], np.uint64)[0])
+        codes = np.insert(codes, bounds[:-1].repeat(before), START)
+        marks = texts["row"].to_numpy() if kind == TOKENS else np.ones(len(texts))
+        records = [marks.astype(np.uint64).repeat(np.diff(bounds) + before)[before:]]
+        records += (codes[before - back : len(codes) - back] for back in range(layout.order))
+        buckets = layout.homes(records) - shard * layout.width
+        kept = np.flatnonzero((buckets >= 0) & (buckets < layout.width) & (records[1] != START))
+        return np.stack([values[kept] for values in (buckets.view(np.uint64), *records)])
+
+    texts = (batch[rows] for batch in batches for rows in slices(batch["ranks"]))
+    for portion in packets.portions(map(own, texts)):
+        yield from packets.dealt(portion[0], kind, portion[1:])
+
+
+def count_buckets(batches):
+    """One packet per bucket, with the counts of equal n-grams or endings added up."""
+    for bucket, contents in packets.by_bucket(batches):
+        held = []
+        for kind, records in contents:
+            held = [_merged(np.hstack([*held, records]))]
+        if kind == ENDINGS:
+            after_hubs = held[0][:, held[0][2] != ALONE]
+            held = [_merged(np.hstack([*held, _alone(_shortened(after_hubs))]))]
+        yield packets.as_row(bucket, kind, *held)
+
+
+def send_endings(batches, layout):
+    """Packets of what each bucket of counted n-grams adds to the endings."""
+    for _, _, grams in packets.opened(batches):
+        _, endings = levels(grams)
+        yield from packets.dealt(layout.by_value(endings[1]), ENDINGS, endings)
+
+
+def levels(grams):
+    """The counts of each length whose contexts lie whole in a bucket, and its part of the endings.
+
+    Below the top order, an n-gram counts the different tokens that came before it.
+    """
+    if len(grams) == 2:
+        return [], _alone(grams)
+    whole = []
+    while len(grams) > 3:
+        whole.append(grams)
+        grams = _shortened(grams)
+    after_hubs, others = grams[:, grams[2] < HUBS], grams[:, grams[2] >= HUBS]
+    return [*whole, others], np.hstack([after_hubs, _alone(_shortened(others))])
+
+
+def keys_of(codes):
+    """A 64-bit key for each sequence of codes."""
+    keys = 0
+    for values in codes:
+        keys = (keys + values) * MULTIPLIERS[0]
+        keys ^= keys >> 32
+    return keys
+
+
+def _buckets(codes, count):
+    return ((keys_of(codes) >> 32) * count >> 32).view(np.int64)
+
+
+def _merged(records):
+    numbers, keys = pd.factorize(keys_of(records[1:]))
+    examples = np.empty(len(keys), np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    merged = records.take(examples, 1)
+    merged[0] = np.bincount(numbers, records[0])
+    return merged
+
+
+def _shortened(grams):
+    return _merged(np.vstack([np.ones_like(grams[0]), grams[1:-1]]))
+
+
+def _alone(tokens):
+    return np.vstack([tokens, np.full_like(tokens[0], ALONE)])

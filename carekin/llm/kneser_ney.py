@@ -3,53 +3,93 @@
 The model is interpolated modified Kneser-Ney (Chen and Goodman, 1998). Tokens are the words, with
 A-Z in lower case, and one end per text; a null or empty text is just an end.
 
-A text's log-probability is a plain sum. Every token gets the ``floor`` of an unknown word, and each
-n-gram of the text that the model knows adds a weight: what it gains over backing off, plus its own
-back-off weight as the context of the next token. So scoring is one join on n-gram keys.
+Only counts are stored, in buckets by context, and a task works out the probabilities of its bucket
+when it needs them. To be scored, a token is shuffled to the bucket of its context, and from there
+to that of its own word unless every task knows enough of that word. One part of the texts meets one
+shard of the buckets at a time, so only a fraction of the tokens is ever on disk.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carekin.llm.kernels.ngrams import ROTATION, WeightLookup, ngrams
-from carekin.llm.steps import bloom_filter, most_frequent, per_text, self_contained
-from carekin.operators.frames import union_all
-from carekin.operators.joins import counted_join, lookup_join
-from carekin.sources.scratch import materialize
+from carekin.llm.kernels import backoff, ngrams, packets
+from carekin.llm.steps import (
+    most_frequent,
+    per_text,
+    self_contained,
+    split_by_filter,
+    sum_over_tasks,
+    workspace,
+)
+from carekin.operators.frames import estimated_bytes, parallelism, union_all
+from carekin.operators.joins import counted_join, deal
+from carekin.sources.scratch import materialize, scratch_path
 
 ORDER = 3
 KEEP_SHARE = 0.9
-# This many weights (8 MB) are looked up in the tasks, which takes the hot keys out of the join.
-FREQUENT_KEYS = 1 << 19
-# The discounts for counts of 1, 2 and more where there is too little text to estimate them.
-DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# So many words get a code of two bytes and are looked up in the tasks. No score depends on which.
+FREQUENT_KEYS = packets.LONG - ngrams.FIRST_WORD
+# A task holds the counts of about so many tokens of trusted text.
+BUCKET_TOKENS = 500_000
+# The model is cut into up to so many shards, and parts of the texts meet them in so many passes.
+SHARDS = 4
+PASSES = 16
+PART_BYTES = 16 << 20
 BINS_PER_DECADE = 10_000
-_NO_CONTEXT = 0
+# Spark reads thousands of a file's rows at once, and a bucket takes about 3 MB.
+_BUCKETS_PER_FILE = 4
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` is a stored table ``(key, weight, uses)``; the empty key holds the floor."""
+    """``grams``, one per shard, and ``endings`` are stored tables with a packet per bucket."""
 
-    order: int
-    weights: DataFrame
+    layout: ngrams.Layout
+    encoder: ngrams.Encoder
+    grams: list[DataFrame]
+    endings: DataFrame
+    smoothing: backoff.Smoothing
+
+    @property
+    def order(self) -> int:
+        return self.layout.order
 
 
 def trusted_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The training text: ``(doc_id, text)`` of every document that has a label ``quality`` of 1."""
-    return docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id", "left_semi")
+    good = labels.where("quality = 1")
+    likely, _ = split_by_filter(docs.select("doc_id", "text"), good, "xxhash64(string(doc_id))")
+    return likely.join(good, "doc_id", "left_semi")
 
 
 def fit_ngram_model(trusted: DataFrame, order: int = ORDER) -> NgramModel:
     """Train on all distinct texts of ``trusted``. Without any, every text has perplexity 1."""
-    if not 1 <= order <= 5:
-        raise ValueError("the order must be from 1 to 5")
-    return NgramModel(order, _weights(trusted, order))
+    if not 1 <= order <= backoff.MAX_ORDER:
+        raise ValueError(f"the order must be from 1 to {backoff.MAX_ORDER}")
+    spark, texts = trusted.sparkSession, trusted.selectExpr("coalesce(text, '') AS text")
+    folder = scratch_path(spark)
+    with workspace(spark):
+        encoder = ngrams.Encoder(_frequent_words(texts))
+        rows = _encoded(texts.distinct(), encoder)
+        layout = _layout(rows, order)
+        grams = [
+            _counted(_ngrams(rows, layout, shard, ngrams.GRAMS), layout, f"{folder}/{shard}")
+            for shard in range(layout.shards)
+        ]
+        send = partial(ngrams.send_endings, layout=layout)
+        endings = union_all(grams).mapInArrow(send, packets.SCHEMA)
+        endings = _counted(endings, layout, f"{folder}/endings")
+        cells = math.prod(backoff.TALLY_SHAPE)
+        tally = sum_over_tasks(union_all([*grams, endings]), backoff.tally, cells, np.int64)
+        busiest = endings.mapInArrow(backoff.busiest_endings, packets.SCHEMA).toArrow().to_batches()
+    return NgramModel(layout, encoder, grams, endings, backoff.Smoothing(tally, busiest))
 
 
 @self_contained
@@ -86,79 +126,62 @@ def classify_by_perplexity(
 @self_contained
 def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     """``(doc_id, lang, n_tokens, score, perplexity)``; the score is a log10 probability."""
-    floor = model.weights.where(f"key = {_NO_CONTEXT}").first()
-    frequent = most_frequent(model.weights, "uses", FREQUENT_KEYS).toArrow()
-    known = bloom_filter(model.weights.select("key"))
-    keys, weights = frequent["key"].to_numpy(), frequent["weight"].to_numpy()
-    found = per_text(
-        WeightLookup(model.order, keys, weights, known),
-        "n_tokens BIGINT, partial DOUBLE, rare ARRAY<BIGINT>",
-    )
-    rows = docs.select("doc_id", "lang", found.alias("found"))
-    rows = materialize(
-        rows.selectExpr("doc_id", "lang", "found.*", "monotonically_increasing_id() AS row")
-    )
-    rare = rows.selectExpr("row", "explode(rare) AS key")
-    rare = lookup_join(rare, model.weights.drop("uses"), "key")
-    rest = rare.groupBy("row").agg(F.sum("weight").alias("rest"))
-    floors = F.col("n_tokens") * (floor.weight if floor else 0)
-    score = F.expr("partial + coalesce(rest, 0)") + floors
-    rows = rows.join(rest, "row", "left").select("doc_id", "lang", "n_tokens", score.alias("score"))
+    count = min(estimated_bytes(docs) // PART_BYTES + 1, PASSES // model.layout.shards)
+    parts = (docs.where(f"pmod(xxhash64(doc_id), {count}) = {part}") for part in range(count))
+    rows = union_all(_scored(part.select("doc_id", "lang", "text"), model) for part in parts)
     return rows.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 @self_contained
-def _weights(trusted: DataFrame, order: int) -> DataFrame:
-    words = [f"w{i}" for i in range(order)]
-    texts = trusted.selectExpr("coalesce(text, '') AS text").distinct()
-    rows = texts.mapInArrow(partial(ngrams, order=order), ", ".join(f"{w} BIGINT" for w in words))
-    # Below the top order, an n-gram counts the different words that came before it.
-    counts = {}
-    for n in range(order, 0, -1):
-        counts[n] = rows = materialize(rows.groupBy(*words[:n]).count())
-
-    parts, shorter = [], None
-    for n in range(1, order + 1):
-        tally = dict(counts[n].groupBy(F.least("count", F.lit(5))).agg(F.count("*")).collect())
-        discount = F.element_at(F.lit(_discounts(tally)), F.expr("int(least(count, 3))"))
-        grams = counts[n].withColumn("discount", discount).selectExpr(
-            f"{_key(words[:n])} AS key",
-            f"{_key(words[1:n])} AS context",
-            f"{_key(words[: n - 1])} AS ending",
-            "count AS seen",
-            "discount",
-        )
-        totals = ["count(*) AS count", "sum(seen) AS total", "sum(discount) / sum(seen) AS backoff"]
-        contexts = materialize(grams.groupBy("context").agg(*map(F.expr, totals)))
-        grams = counted_join(grams, contexts, "context").drop("count")
-        if shorter is None:
-            uniform = 1 / (sum(tally.values()) + 1)
-            grams = grams.withColumn("shorter", F.lit(uniform))
-            contexts = contexts.withColumn("backoff", F.col("backoff") * uniform)
-        else:
-            grams = counted_join(grams, shorter, "ending")
-        grams = grams.withColumn("p", F.expr("(seen - discount) / total + backoff * shorter"))
-        grams = materialize(grams.selectExpr("key", "p", "seen", "p / backoff / shorter AS gain"))
-        shorter = grams.selectExpr("key AS ending", "p AS shorter", "seen AS count")
-        parts.append(grams.selectExpr("key", "gain AS factor", "seen"))
-        parts.append(contexts.selectExpr("context AS key", "backoff AS factor", "total AS seen"))
-    totals = ["sum(log10(factor)) AS weight", "max(seen) AS uses"]
-    return union_all(parts).groupBy("key").agg(*map(F.expr, totals))
-
-
-def _discounts(tally: dict[int, int]) -> list[float]:
-    """The discounts for counts of 1, 2 and more, from how many n-grams have each count."""
-    if all(count in tally for count in (1, 2, 3, 4)):
-        base = tally[1] / (tally[1] + 2 * tally[2])
-        found = [n - (n + 1) * base * tally[n + 1] / tally[n] for n in (1, 2, 3)]
-        if min(found) > 0:
-            return found
-    return list(DEFAULT_DISCOUNTS)
-
-
-def _key(words: list[str]) -> str:
-    rotated = (
-        f"(shiftleft({word}, {i * ROTATION}) | shiftrightunsigned({word}, {-i * ROTATION % 64}))"
-        for i, word in enumerate(words)
+def _scored(docs: DataFrame, model: NgramModel) -> DataFrame:
+    rows, layout, sums = _encoded(docs, model.encoder), model.layout, []
+    by_context = partial(backoff.through_contexts, layout=layout, smoothing=model.smoothing)
+    by_ending = partial(backoff.through_endings, smoothing=model.smoothing)
+    total = F.sum("score").alias("score")
+    for shard, grams in enumerate(model.grams):
+        tokens = _gathered(grams.union(_ngrams(rows, layout, shard, ngrams.TOKENS)), layout)
+        onward = model.endings.union(tokens.mapInArrow(by_context, packets.SCHEMA))
+        terms = _gathered(onward, layout).mapInArrow(by_ending, "row BIGINT, score DOUBLE")
+        sums.append(materialize(terms.groupBy("row").agg(total)))
+    scores = union_all(sums).groupBy("row").agg(total)
+    return rows.join(scores, "row").select("doc_id", "lang", "n_tokens", "score")
+
+
+def _frequent_words(texts: DataFrame) -> np.ndarray:
+    """The hashes of at most ``FREQUENT_KEYS`` words, the most used first."""
+    counts = texts.mapInArrow(ngrams.recurring_words, "word BIGINT, uses BIGINT")
+    counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+    frequent = most_frequent(counts, "uses", FREQUENT_KEYS).toArrow()
+    return frequent.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
+
+
+def _encoded(docs: DataFrame, encoder: ngrams.Encoder) -> DataFrame:
+    """The rows, stored with their tokens in place of the text and a number ``row`` of their own."""
+    tokens = per_text(encoder, "n_tokens BIGINT, ranks BINARY, hashes BINARY")
+    rows = docs.withColumn("tokens", tokens).selectExpr(
+        *docs.drop("text").columns, "tokens.*", "monotonically_increasing_id() AS row"
     )
-    return " ^ ".join(rotated) or f"{_NO_CONTEXT}L"
+    return materialize(rows, compression="zstd")
+
+
+def _layout(rows: DataFrame, order: int) -> ngrams.Layout:
+    (tokens,) = rows.selectExpr("nvl(sum(n_tokens), 1)").first()
+    buckets = math.ceil(tokens / BUCKET_TOKENS)
+    shards = min(math.ceil(buckets / SHARDS), SHARDS)
+    width = max(math.ceil(buckets / shards), parallelism(rows.sparkSession))
+    return ngrams.Layout(order, shards, width)
+
+
+def _ngrams(rows: DataFrame, layout: ngrams.Layout, shard: int, kind: int) -> DataFrame:
+    send = partial(ngrams.send_ngrams, layout=layout, shard=shard, kind=kind)
+    return rows.select("row", "ranks", "hashes").mapInArrow(send, packets.SCHEMA)
+
+
+def _gathered(sent: DataFrame, layout: ngrams.Layout) -> DataFrame:
+    return deal(sent, "bucket", layout.width).sortWithinPartitions("bucket", "kind")
+
+
+def _counted(sent: DataFrame, layout: ngrams.Layout, path: str) -> DataFrame:
+    counts = _gathered(sent, layout).mapInArrow(ngrams.count_buckets, packets.SCHEMA)
+    counts.write.option("maxRecordsPerFile", _BUCKETS_PER_FILE).parquet(path)
+    return sent.sparkSession.read.schema(counts.schema).parquet(path)

@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from carekin.llm import kneser_ney, queries
 from carekin.llm.corpus import read_table
+from carekin.sources.scratch import scratch_path, scratch_scope
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import as_docs, lowered, read, unruly_rows, words_of
@@ -66,6 +68,31 @@ def test_scores_equal_the_plain_recursion(spark, sample, small_batches, monkeypa
     assert_rows(found, [(id, len(words_of(text)) + 1, plain.score(text)) for id, text in scored])
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_many_shards_and_parts_give_the_plain_scores(spark, sample, monkeypatch, order):
+    limits = {"BUCKET_TOKENS": 8_000, "PART_BYTES": 1, "SHARDS": 2, "PASSES": 4}
+    for name, value in limits.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    rows = [row[:2] for row in rows_of(read(sample, "documents"))]
+    trusted = [(id, text) for id, text in rows[:150] if "!!" not in text]
+    plain = PlainModel([text for _, text in trusted], order)
+    model = kneser_ney.fit_ngram_model(as_docs(spark, trusted * 2), order)
+    assert len(model.grams) == 2
+
+    scored = rows[130:] + rows[140:160] + unruly_rows()
+    found = kneser_ney.perplexities(as_docs(spark, scored), model)["doc_id", "score"]
+    assert_rows(found, [(id, plain.score(text)) for id, text in scored])
+
+
+def test_the_stored_model_takes_a_few_bytes_a_token(spark, sample):
+    tokens = sum(len(words_of(row[1])) + 1 for row in rows_of(read(sample, "documents")))
+    with scratch_scope(spark):
+        folder = Path(scratch_path(spark).removeprefix("file:")).parent
+        kneser_ney.fit_ngram_model(read_table(spark, sample, "documents"))
+        stored = sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+    assert tokens < stored < 14 * tokens
+
+
 def test_job_scores_every_document_by_the_plain_model_of_the_good_ones(spark, sample):
     texts = dict(row[:2] for row in rows_of(read(sample, "documents")))
     good = {texts[id] for id, quality, _ in rows_of(read(sample, "labels")) if quality}
