@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carekin.operators.kernels import overlap
+from carekin.operators.kernels import overlap, prefixes
 from carekin.operators.kernels.ragged import places_in_runs, ranges, runs
 
 FIRST_WAVE = 4096
@@ -22,10 +22,10 @@ _PROBES_AT_ONCE = 512
 
 
 def best_matches(queries, candidates, k):
-    """``overlap.best_matches`` by minimum overlap, which only the unsettled queries go through."""
+    """``prefixes.best_matches``, which only the unsettled queries go through."""
     lowest = candidates.take(pc.sort_indices(candidates["person_id"])[:SETTLING_SETS])
     matches, unsettled = settle(queries, lowest, k)
-    return pa.concat_tables([matches, overlap.best_matches(unsettled, candidates, ["Minimum"], k)])
+    return pa.concat_tables([matches, prefixes.best_matches(unsettled, candidates, k)])
 
 
 def settle(queries, candidates, k):

@@ -18,7 +18,7 @@ from carekin.functions.measures import MINIMUM, score_formula
 from carekin.operators.features import SetTable, set_size
 from carekin.operators.frames import parallelism, union_all
 from carekin.operators.joins import deal
-from carekin.operators.kernels import containment, overlap
+from carekin.operators.kernels import containment, overlap, prefixes
 from carekin.operators.matches import Ranking
 from carekin.operators.ranking import running_totals
 from carekin.sources.scratch import materialize
@@ -55,9 +55,9 @@ def nearest(
     query first visits the block of its own size. It goes on only to the blocks whose sizes and ids
     could beat what it found there. At worst that is all of them: the search has no cap.
 
-    Sizes don't bound the minimum overlap. Asked for alone, it has the blocks cut by id instead and
-    visited from the lowest on, and a query that a containment join settles goes no further. The
-    others look only for what beats their last match, as a later id loses a tie.
+    Sizes don't bound the minimum overlap. Asked for alone, it has the short sets visited first,
+    which score highest, and then the others by id. A query whose list is full of top scores needs
+    only a containment join from there on, and no block beyond the id of its last match.
 
     For a few queries, cutting blocks costs more than it saves: one scan compares them with all.
     """
@@ -78,6 +78,11 @@ def nearest(
             return containment.best_matches(asked, block, k + 1)
         return overlap.best_matches(asked, block, measures, k + 1)
 
+    def improve(asked: pa.Table, block: pa.Table) -> pa.Table:
+        if by_id:
+            return prefixes.best_matches(asked, block, k + 1)
+        return overlap.contenders(asked, block, measures, k + 1)
+
     def visit(
         visitors: DataFrame, offered: DataFrame, width: int, search: Callable, *more: str
     ) -> DataFrame:
@@ -91,18 +96,18 @@ def nearest(
             visitors.selectExpr(*carried, *more, f"{one_part} AS tile", "1 AS asks"),
         ]
         rows = deal(union_all(sides), "tile", width * parts)
-        rows = rows.withColumn("turn", F.expr("2 * tile + asks")).sortWithinPartitions("turn")
+        rows = rows.selectExpr("*", "2 * tile + asks AS turn").sortWithinPartitions("turn", *more)
         in_turn = partial(overlap.search_tiles, search=search, entries=QUERY_ENTRIES)
         return rows.mapInArrow(in_turn, overlap.MATCH_SCHEMA)
 
-    offered, extents = _blocks(candidates, blocks, [] if by_id else ["size"])
+    order = F.col("size") > prefixes.SHORT if by_id else F.col("size")
+    offered, extents = _blocks(candidates, blocks, [order])
     asking = queries.frame.withColumn("size", F.expr(set_size(queries.frame)))
     home = "0L" if by_id else "get(filter(extents, e -> e.largest >= size).block, 0)"
     asking = asking.withColumn("extents", extents).selectExpr("*", f"nvl({home}, 0) AS block")
     homes = 1 if by_id else blocks
     matches = visit(asking, offered.where(f"block < {homes}"), homes, search)
     # A query that its first block didn't settle is rarely settled by any one other block.
-    improve = partial(overlap.contenders, measures=measures, k=k + 1, ties=not by_id)
     for first, end in _waves(blocks, by_id):
         matches = materialize(roomy.best(matches))
         in_wave = F.filter("extents", lambda extent: extent.block.between(first, end - 1))
@@ -126,7 +131,7 @@ def _waves(blocks: int, by_id: bool) -> Iterator[tuple[int, int]]:
         first, end = end, end * WAVE_GROWTH
 
 
-def _blocks(sets: SetTable, blocks: int, order: Sequence[str]) -> tuple[DataFrame, Column]:
+def _blocks(sets: SetTable, blocks: int, order: Sequence[Column]) -> tuple[DataFrame, Column]:
     """The sets with their ``block``, and an array of each block's sizes and lowest id."""
     if blocks == 1:
         whole = F.expr("array(struct(0L AS block, double('inf') AS largest))")
