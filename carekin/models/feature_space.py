@@ -19,7 +19,7 @@ from carekin.operators.ranking import row_numbers
 from carekin.sources.scratch import materialize
 
 _ENTRIES_PER_PARTITION = 2_000_000
-_MIN_PARTITIONS = 8
+MIN_PARTITIONS = 8
 # Terms are rounded to this many binary places, so that equal sets get equal sums in any order.
 _EXACT_SCALE = f"{2**40}D"
 
@@ -68,7 +68,7 @@ class FeatureSpace:
                                  'values', array_repeat({value}, size(indices)))"""
         text = F.expr(f"to_json(struct({parts} AS vector))")
         vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
-        return self.indexed(sets, _MIN_PARTITIONS).withColumn("vector", vector).drop("indices")
+        return self.indexed(sets, MIN_PARTITIONS).withColumn("vector", vector).drop("indices")
 
 
 def times(sets: DataFrame, matrix: DataFrame, column: str, width: int) -> DataFrame:

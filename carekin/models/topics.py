@@ -1,17 +1,26 @@
-"""Phenotypes as topics: latent Dirichlet allocation with patients as documents of concepts."""
+"""Phenotypes as topics: latent Dirichlet allocation with patients as documents of concepts.
+
+The model is the one that MLlib's online learner fits from the same settings and seed. That learner
+refines one patient at a time, which is slow, so its updates are worked out on whole arrays here.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 
-from carekin.models.feature_space import FeatureSpace
+from carekin.models.feature_space import MIN_PARTITIONS, FeatureSpace
 from carekin.operators.features import SetTable
+from carekin.operators.kernels import mixtures
 from carekin.sources.scratch import cached, materialize
 
 UPDATES = 24
+# Mixes start from a gamma distribution of this shape and a mean of 1.
+_START_SHAPE = 100.0
 
 
 def learn(
@@ -25,15 +34,58 @@ def learn(
         k=count,
         seed=seed,
         maxIter=updates,
-        # Every update sees every patient.
+        # Every update draws from all patients, with replacement, as many as there are.
         subsamplingRate=1.0,
         # The default offset suits thousands of tiny updates. These are few and large.
         learningOffset=1.0,
         optimizeDocConcentration=False,
     )
-    with cached(space.vectors(sets)) as vectors:
-        model = learner.fit(vectors)
-        weights = vector_to_array("topicDistribution").alias("weights")
-        mixes = materialize(model.transform(vectors).select("person_id", weights))
-    topics = model.topicsMatrix().toArray()
+    spark = sets.frame.sparkSession
+    blank = spark.createDataFrame([(Vectors.sparse(space.size, {}),)], ["vector"]).coalesce(1)
+    untrained = learner.fit(blank, {learner.maxIter: 0})
+    # A model infers mixes from a seed of its own, whatever the learner's.
+    start = _starting_mix(spark, count, untrained._java_obj.oldLocalModel().seed())
+    rows = space.indexed(sets, MIN_PARTITIONS)
+    rows = rows.selectExpr("person_id", "indices AS features", "spark_partition_id() AS part")
+    with cached(rows):
+        topics = _updated(untrained.topicsMatrix().toArray(), learner, rows)
+        infer = partial(mixtures.mixes, weights=_weights(topics), prior=1 / count, start=start)
+        mixes = materialize(rows.mapInArrow(infer, mixtures.MIX_SCHEMA))
     return mixes, topics / topics.sum(axis=0)
+
+
+def _updated(topics: np.ndarray, learner: LDA, rows: DataFrame) -> np.ndarray:
+    """The topics after all of the learner's updates, each a pass and a sum by stripes."""
+    spark, count, rate = rows.sparkSession, learner.getK(), learner.getSubsamplingRate()
+    (parts,) = rows.selectExpr("max(part) + 1").first()
+    seeds, prior = spark._jvm.java.util.Random(learner.getSeed()), 1 / count
+    # The first seed has gone into the starting topics.
+    seeds.nextLong()
+    for update in range(1, learner.getMaxIter() + 1):
+        drawn, seed = rows.sample(True, rate, seeds.nextLong()), seeds.nextLong()
+        starts = [_starting_mix(spark, count, seed + part) for part in range(parts)]
+        counts = _expected_counts(drawn, weights=_weights(topics), prior=prior, starts=starts)
+        step = (learner.getLearningOffset() + update) ** -learner.getLearningDecay()
+        topics = (1 - step) * topics + step * (counts.reshape(topics.shape) / rate + prior)
+    return topics
+
+
+def _expected_counts(rows: DataFrame, **model) -> np.ndarray:
+    parts = rows.mapInArrow(partial(mixtures.expected_counts, **model), mixtures.COUNT_SCHEMA)
+    totals = parts.groupBy("stripe").applyInArrow(mixtures.add_stripes, mixtures.COUNT_SCHEMA)
+    return np.frombuffer(b"".join(totals.toArrow().sort_by("stripe")["counts"].to_pylist()))
+
+
+def _weights(topics: np.ndarray) -> np.ndarray:
+    return mixtures.exp_digamma(topics) / mixtures.exp_digamma(topics.sum(axis=0))
+
+
+def _starting_mix(spark: SparkSession, count: int, seed: int) -> np.ndarray:
+    """Drawn by the generator that MLlib uses, so that a seed means the same to both."""
+    jvm = spark._jvm
+    halves = spark.sparkContext._gateway.new_array(jvm.int, 2)
+    halves[0], halves[1] = np.frombuffer((seed % 2**64).to_bytes(8), ">i4").tolist()
+    generator = getattr(jvm, "org.apache.commons.math3.random.MersenneTwister")(halves)
+    basis = getattr(jvm, "breeze.stats.distributions.RandBasis")(generator)
+    gamma = getattr(jvm, "breeze.stats.distributions.Gamma")(_START_SHAPE, 1 / _START_SHAPE, basis)
+    return np.array([gamma.draw() for _ in range(count)])
