@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carekin.functions.measures import MINIMUM, score_formula
 from carekin.operators.features import SetTable, set_size
-from carekin.operators.frames import parallelism, union_all
+from carekin.operators.frames import constant_table, parallelism, union_all
 from carekin.operators.joins import deal
 from carekin.operators.kernels import containment, overlap, prefixes
 from carekin.operators.matches import Ranking
@@ -87,15 +88,19 @@ def nearest(
         visitors: DataFrame, offered: DataFrame, width: int, search: Callable, *more: str
     ) -> DataFrame:
         """Search ``width`` adjacent blocks, with the queries in enough parts to fill the cores."""
-        to_fill_cluster = min(cores // width, queries.count)
-        parts = max(math.ceil(queries.entries / BLOCK_ENTRIES), to_fill_cluster, 1)
-        one_part = f"block * {parts} + pmod(hash(person_id), {parts})"
-        all_parts = f"explode(sequence(block * {parts}, (block + 1) * {parts} - 1))"
+        if width == 1 and not more:
+            loads = {0: queries.count}
+        else:
+            loads = dict(visitors.groupBy("block").count().collect())
+        parts = _parts(loads, queries.entries / max(queries.count, 1), cores)
+        offered, visitors = (_with_tiles(side, parts) for side in (offered, visitors))
+        one_part = "first_tile + pmod(hash(person_id), parts)"
+        all_parts = "explode(sequence(first_tile, first_tile + parts - 1))"
         sides = [
             offered.selectExpr(*carried, f"{all_parts} AS tile", "0 AS asks"),
             visitors.selectExpr(*carried, *more, f"{one_part} AS tile", "1 AS asks"),
         ]
-        rows = deal(union_all(sides), "tile", width * parts)
+        rows = deal(union_all(sides), "tile", sum(parts.values()))
         rows = rows.selectExpr("*", "2 * tile + asks AS turn").sortWithinPartitions("turn", *more)
         in_turn = partial(overlap.search_tiles, search=search, entries=QUERY_ENTRIES)
         return rows.mapInArrow(in_turn, overlap.MATCH_SCHEMA)
@@ -123,6 +128,26 @@ def nearest_within(sets: SetTable, measure: str, k: int = NEIGHBOURS) -> DataFra
     return nearest(sets, sets, [measure], k).drop("metric", "shared")
 
 
+def _parts(loads: dict[int, int], mean_size: float, cores: int) -> dict[int, int]:
+    """How many tasks share each block's load of queries: whole rounds of about equal tasks."""
+    loads = dict(sorted(loads.items())) or {0: 0}
+    parts = {block: max(math.ceil(n * mean_size / BLOCK_ENTRIES), 1) for block, n in loads.items()}
+    for _ in range(-sum(parts.values()) % cores):
+        busiest = max(parts, key=lambda block: loads[block] / parts[block])
+        parts[busiest] += parts[busiest] < loads[busiest]
+    return parts
+
+
+def _with_tiles(rows: DataFrame, parts: dict[int, int]) -> DataFrame:
+    """The rows of the blocks in ``parts``, with their block's ``parts`` and ``first_tile``."""
+    if len(parts) == 1:
+        ((block, count),) = parts.items()
+        return rows.where(f"block = {block}").selectExpr("*", f"{count}L parts", "0L first_tile")
+    *firsts, _ = accumulate(parts.values(), initial=0)
+    tiles = constant_table(rows.sparkSession, block=parts, parts=parts.values(), first_tile=firsts)
+    return rows.join(F.broadcast(tiles), "block")
+
+
 def _waves(blocks: int, by_id: bool) -> Iterator[tuple[int, int]]:
     """The ranges of blocks that are visited together, after each query's first."""
     first, end = (1, WAVE_GROWTH) if by_id else (0, blocks)

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+from carekin.operators import neighbours
+from carekin.operators.features import SetTable
 from carekin.operators.kernels import containment, overlap
 from tests import brute_force
 from tests.comparison import assert_rows
@@ -27,3 +29,23 @@ def test_a_search_by_minimum_overlap_compares_few_of_the_pairs(monkeypatch):
     expected = brute_force.neighbours(checked, sets, "Minimum", 5)
     found = found.filter([id in checked for id in found["person_id"].to_pylist()])
     assert_rows(found.select(["person_id", "neighbour_id"]), [(row[1], row[3]) for row in expected])
+
+
+def test_tasks_get_equal_shares_however_unequal_the_blocks_visitors(spark, monkeypatch):
+    draw, loads, deal = random.Random(0), [], neighbours.deal
+    sets = {id: {*draw.sample(range(300), 5 if id < 1200 else 100)} for id in range(1260)}
+    rows = [(id, sorted(features)) for id, features in sets.items()]
+    table = SetTable.store(spark.createDataFrame(rows, "person_id BIGINT, features ARRAY<BIGINT>"))
+
+    def counting(rows, *more):
+        loads.append([count for _, count in rows.groupBy("tile").sum("asks").collect()])
+        return deal(rows, *more)
+
+    monkeypatch.setattr(neighbours, "deal", counting)
+    monkeypatch.setattr(neighbours, "parallelism", lambda _: 12)
+    monkeypatch.setattr(neighbours, "BLOCK_ENTRIES", 6000)
+    found = neighbours.nearest_within(table, "Jaccard", 3).where("person_id % 20 = 0")
+    assert max(loads[0]) < 1.5 * len(sets) / 12
+
+    expected = brute_force.neighbours(dict(list(sets.items())[::20]), sets, "Jaccard", 3)
+    assert_rows(found, [row[1:] for row in expected])
